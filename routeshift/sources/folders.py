@@ -1,0 +1,70 @@
+"""Folders on any file system that Spark can reach, and the shared workspace for intermediate tables."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _open(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, hadoop_path = _open(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if there is one already."""
+    file_system, hadoop_path = _open(spark, path)
+    file_system.create(hadoop_path, False).close()
+
+
+def workspace(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="routeshift-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the workspace that nothing has used yet."""
+    return f"{workspace(spark).rstrip('/')}/routeshift/{purpose}-{uuid4().hex}"
+
+
+class StagedTable:
+    """A result written to a fresh workspace folder and read back.
+
+    Staging cuts the lineage, survives the loss of any executor, lets several consumers share one pass over
+    the input, and tells the planner the result's true size.
+    """
+
+    def __init__(self, rows: DataFrame, purpose: str) -> None:
+        spark = rows.sparkSession
+        self._folder = fresh_folder(spark, purpose)
+        rows.write.parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made. Its rows cannot be read afterwards."""
+        file_system, hadoop_path = _open(self.rows.sparkSession, self._folder)
+        file_system.delete(hadoop_path, True)
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows of a :class:`StagedTable` that stays in the workspace."""
+    return StagedTable(rows, purpose).rows
