@@ -1,5 +1,9 @@
 """Stop names and their similarity. Lengths and edits count Unicode code points."""
 
+from routeshift.functions.literals import literal
+
+_WORD = literal(r"[\p{L}\p{N}]+")
+
 
 def trigrams(text: str) -> str:
     """The set of all runs of three characters; empty for a shorter text."""
@@ -21,3 +25,8 @@ def flipped_intersection(name: str) -> str:
     """``B / A`` for the name ``A / B``; null for a name that is not two streets."""
     streets = f"split({name}, ' / ', -1)"
     return f"CASE WHEN size({streets}) = 2 THEN array_join(reverse({streets}), ' / ') END"
+
+
+def sorted_words(name: str) -> str:
+    """The name's lower-cased words in alphabetical order, so that case, punctuation and flips do not count."""
+    return f"array_join(sort_array(regexp_extract_all(lower({name}), {_WORD}, 0)), ' ')"

@@ -82,15 +82,20 @@ def name_correction_worksheet(stops: DataFrame, stations: DataFrame, version: st
     )
 
 
-def carry_forward_name_fixes(sheet: DataFrame, worksheet: DataFrame) -> DataFrame:
-    """The distinct rows of the name sheet, plus ``carried`` rows for stations that it no longer matches.
-
-    Such a station gets the display name that the sheet gives its code most often, in any version.
-    """
-    existing = sheet.distinct()
-    votes = summarize(existing.where("stop_name_corrected != ''"), ["stop_code", "stop_name_corrected"], votes="count(*)")
-    known_names = best_per_group(votes, ["stop_code"], ["-votes", "stop_name_corrected"]).drop("votes")
+def unfixed_stations(worksheet: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The worksheet rows, less the blank name, that a fix could match but none does."""
     named = worksheet.where("stop_name_normalized IS NOT NULL").drop("stop_name_corrected")
-    unmatched = lookup_join(named, existing, ["source", *_NAME_KEY], "anti")
-    carried = lookup_join(unmatched, known_names, ["stop_code"]).selectExpr("*", "true AS carried")
-    return existing.selectExpr("*", "false AS carried").unionByName(carried)
+    return lookup_join(named, sheet, [*_NAME_KEY, "source"], "anti")
+
+
+def known_names(sheet: DataFrame) -> DataFrame:
+    """For each code, the display name on the most distinct rows of the sheet, in any version."""
+    named = sheet.where("stop_name_corrected != ''").distinct()
+    votes = summarize(named, ["stop_code", "stop_name_corrected"], votes="count(*)")
+    return best_per_group(votes, ["stop_code"], ["-votes", "stop_name_corrected"]).drop("votes")
+
+
+def carry_forward_name_fixes(sheet: DataFrame, worksheet: DataFrame) -> DataFrame:
+    """The distinct rows of the name sheet, plus ``carried`` rows that give unfixed stations their known name."""
+    carried = lookup_join(unfixed_stations(worksheet, sheet), known_names(sheet), ["stop_code"])
+    return sheet.distinct().selectExpr("*", "false AS carried").unionByName(carried.selectExpr("*", "true AS carried"))

@@ -10,12 +10,11 @@ from routeshift.functions.literals import literal
 from routeshift.operators.journeys import JOURNEY
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.graphs import connected_components, least_costs
-from routeshift.primitives.groups import EARLIER_ROWS, over, summarize
+from routeshift.primitives.groups import EARLIER_ROWS, over, stretch, summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.sources.folders import stage
 
 _STATION = (*LABEL, "stop_code")
-_SEQUENCES_PER_STRETCH = 65_536
 
 
 def busiest_station(rows: DataFrame, count: str) -> DataFrame:
@@ -69,9 +68,9 @@ def earliest_arrivals(arrivals: DataFrame, origins: DataFrame, day: str, start_s
         )
         # A boarding adds nothing unless it is earlier than all those before it. Pruning stretch by stretch
         # bounds the window and at worst keeps a few needless ones.
-        stretch = over([*trip, f"stop_sequence DIV {_SEQUENCES_PER_STRETCH}"], ["stop_sequence"], EARLIER_ROWS)
+        before = over([*trip, stretch("stop_sequence")], ["stop_sequence"], EARLIER_ROWS)
         useful = boardings.selectExpr(
-            *trip, "stop_sequence AS boarded", "boarded_s", f"min(boarded_s) {stretch} <= boarded_s AS dominated"
+            *trip, "stop_sequence AS boarded", "boarded_s", f"min(boarded_s) {before} <= boarded_s AS dominated"
         ).where("dominated IS NOT TRUE")
         reached = lookup_join(later_calls, useful, trip, "semi", where="stop_sequence > boarded AND arrival_s >= boarded_s")
         return reached.withColumnRenamed("arrival_s", "cost")

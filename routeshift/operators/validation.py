@@ -8,7 +8,7 @@ from routeshift.functions.clock import clock_seconds, feed_date, is_clock_time
 from routeshift.functions.geo import is_position
 from routeshift.functions.literals import literal
 from routeshift.operators.services import ADDED, REMOVED
-from routeshift.primitives.groups import over, summarize
+from routeshift.primitives.groups import over, stretch, summarize
 from routeshift.primitives.joins import lookup_join, union_all
 from routeshift.sources.feed import Feed
 from routeshift.sources.folders import stage
@@ -27,8 +27,6 @@ RULES = {
     "backward_trip": "a trip arrives somewhere earlier than at a lower stop_sequence",
 }
 
-_SEQUENCES_PER_STRETCH = 65_536
-
 
 def find_violations(feed: Feed) -> DataFrame:
     """The offending rows of all rules, ready for a quarantine.
@@ -114,7 +112,7 @@ def _suspect_trips(stop_times: DataFrame) -> DataFrame:
     timed = stop_times.selectExpr("trip_id", "stop_sequence", f"{clock_seconds('arrival_time')} AS arrival_s")
     spans = summarize(
         timed, ["trip_id", "stop_sequence"], first_s="min(arrival_s)", last_s="max(arrival_s)", crowded="count(*) > 1"
-    ).selectExpr("*", f"stop_sequence DIV {_SEQUENCES_PER_STRETCH} AS stretch", "false AS backward")
+    ).selectExpr("*", f"{stretch('stop_sequence')} AS stretch", "false AS backward")
     for keys, order in ((["trip_id", "stretch"], "stop_sequence"), (["trip_id"], "stretch")):
         spans = summarize(
             spans.selectExpr("*", f"lag(last_s) IGNORE NULLS {over(keys, [order])} AS previous_s"),

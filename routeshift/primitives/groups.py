@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeshift.primitives.joins import lookup_join
+from routeshift.sources.folders import stage
+
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -25,7 +28,9 @@ def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     return f"OVER ({partition} ORDER BY {', '.join(f'{term} NULLS LAST' for term in order)} {frame})"
 
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+def stretch(position: str) -> str:
+    """The block of 65,536 values that a 32-bit position lies in; there are at most as many blocks."""
+    return f"shiftright({position}, 16)"
 
 
 def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -92,3 +97,18 @@ def dense_rank_integers(rows: DataFrame, keys: Sequence[str], value: str, name:
     return lookup_join(worded, masks, [*keys, "_word"]).selectExpr(
         "* EXCEPT (_word, _mask, _before_word)", f"{rank} AS {name}"
     )
+
+
+def with_successor(rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str) -> DataFrame:
+    """Add the non-null ``value`` of the group's next row by a 32-bit ``position`` that is unique in the group.
+
+    Rows find their successor within their :func:`stretch` first. Only the two ends of each stretch then go
+    through a window over the whole group. The first step is staged.
+    """
+    near = over([*keys, "_stretch"], [position])
+    linked = rows.selectExpr("*", f"{stretch(position)} AS _stretch").selectExpr(
+        "* EXCEPT (_stretch)", f"lag({position}) {near} IS NULL AS _opens", f"lead({value}) {near} AS {name}"
+    )
+    linked = stage(linked.selectExpr("*", f"{name} IS NULL AS _closes"), "successors")
+    ends = linked.where("_opens OR _closes").withColumn(name, F.expr(f"lead({value}) {over(keys, [position])}"))
+    return linked.where("NOT _closes").union(ends.where("_closes")).drop("_opens", "_closes")

@@ -5,13 +5,50 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.sources.schemas import TABLES
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
 
+def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
+    """Write rows of an input table as one Parquet file; short rows end in nulls."""
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write a whole feed; tables that are not given are empty."""
+    for table in TABLES:
+        write_rows(folder / f"{table}.parquet", table, tables.get(table, ()))
+    return str(folder)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of an input table's name, or of a schema string; short rows end in nulls."""
+    columns = TABLES.get(schema) or dict(column.split() for column in schema.split(", "))
+    arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], arrow_schema))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that a run of the DataFrame ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Column names with Spark's names for their types, and rows, of a DuckDB query over a folder of tables."""
     with duckdb.connect() as connection:
