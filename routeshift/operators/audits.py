@@ -9,6 +9,7 @@ from routeshift.primitives.diameters import diameters
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.proximity import pairs_within
+from routeshift.primitives.skew import pair_join
 
 
 def uncoded_stops(stops: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def suggest_stop_codes(stops: DataFrame, nearby_m: float = 100) -> DataFrame:
     nearby = f"(distance_m <= {literal(float(nearby_m))}) IS TRUE"
     spellings = uncoded.selectExpr("*", "explode(array_distinct(array(stop_name, flipped))) AS spelling")
     namesakes_farther_off = (
-        lookup_join(coded.selectExpr("*", "candidate_name AS spelling"), spellings, ["spelling"], growth=2)
+        pair_join(coded.selectExpr("*", "candidate_name AS spelling"), spellings, ["spelling"], growth=2)
         .selectExpr("* EXCEPT (spelling)", f"{distance_m('lat', 'lon', 'other_lat', 'other_lon')} AS distance_m")
         .where(f"NOT {nearby}")
     )

@@ -12,6 +12,7 @@ from routeshift.operators.arrivals import with_stop_code
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import count_earlier, number_by_count, summarize
 from routeshift.primitives.joins import lookup_join, spread
+from routeshift.primitives.skew import pair_join
 
 JOURNEY = (*LABEL, "trip_id")
 
@@ -63,9 +64,8 @@ def _on_same_journey(calls: DataFrame, others: DataFrame) -> DataFrame:
 
     These pairs are the result that is asked for; none is formed only to be thrown away.
     """
-    focus = calls.selectExpr(*JOURNEY, "stop_code AS focus_stop_code")
-    focus = spread(focus, *JOURNEY, "focus_stop_code").distinct()
-    return lookup_join(focus, others, JOURNEY, where="stop_code != focus_stop_code")
+    focus = spread(calls.selectExpr(*JOURNEY, "stop_code AS focus_stop_code").distinct(), "trip_id", "focus_stop_code")
+    return pair_join(focus, others, JOURNEY, where="stop_code != focus_stop_code")
 
 
 def related_stops(calls: DataFrame, stops: DataFrame) -> DataFrame:

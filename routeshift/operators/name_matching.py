@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from routeshift.config import Study
 from routeshift.functions.literals import literal
 from routeshift.primitives.groups import over, summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, spread
+from routeshift.primitives.skew import pair_join
 from routeshift.primitives.text_joins import EditRule, edit_distance_pairs, trigram_pairs
 
 WITHIN_FEED = EditRule(min_similarity=0.8)
@@ -18,10 +19,8 @@ _BEST_FIRST = ("-similarity", "distance", "id1", "id2", "source1", "source2")
 
 
 def _attach_stops(name_pairs: DataFrame, stops: DataFrame, fields: dict[str, str]) -> DataFrame:
-    pairs = name_pairs
-    for side in "12":
-        described = stops.selectExpr(*(f"{column} AS {field}{side}" for field, column in fields.items()))
-        pairs = lookup_join(pairs, described, [f"name{side}"])
+    first, second = (stops.selectExpr(*(f"{column} AS {field}{side}" for field, column in fields.items())) for side in "12")
+    pairs = pair_join(spread(lookup_join(name_pairs, first, ["name1"]), "id1"), second, ["name2"])
     return pairs.selectExpr(*(f"{field}{side}" for side in "12" for field in fields), "distance", "similarity")
 
 

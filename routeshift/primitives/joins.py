@@ -63,7 +63,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over all cores ahead of work that costs much more than their size suggests."""
     spark = rows.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    # Plain keys could match an earlier shuffle; Spark would then drop this one and coalesce that one.
+    return rows.repartition(partitions, F.expr(f"xxhash64({', '.join(keys)})"))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

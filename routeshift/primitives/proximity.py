@@ -8,6 +8,7 @@ from routeshift.functions.geo import cartesian_m, distance_m, is_position
 from routeshift.functions.literals import literal
 from routeshift.primitives.groups import best_per_group, over, summarize
 from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.skew import pair_join
 
 TIE_M = 0.001
 
@@ -28,7 +29,7 @@ def _pairs(points: DataFrame, others: DataFrame, radius: str, keys: Sequence[str
         probes = probes.selectExpr("*", f"explode(array({lower}, {lower} + 1)) AS {cell}")
     index = others.where(is_position("other_lat", "other_lon")).selectExpr("*", *_cells("other_lat", "other_lon", width))
     return (
-        lookup_join(probes, index, [*_CELL, *keys], growth=growth)
+        pair_join(probes, index, [*_CELL, *keys], growth=growth)
         .drop(*_CELL)
         .selectExpr("*", f"{distance_m('lat', 'lon', 'other_lat', 'other_lon')} AS distance_m")
         .where(f"distance_m <= {radius}")

@@ -7,7 +7,9 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 
 from routeshift.functions.text import jaccard, rounded_similarity, trigrams
-from routeshift.primitives.joins import lookup_join, spread
+from routeshift.primitives.groups import summarize
+from routeshift.primitives.joins import spread
+from routeshift.primitives.skew import pair_join
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def edit_distance_pairs(names: DataFrame, rule: EditRule) -> DataFrame:
         AND (name < other OR length(folded) < length(other_folded))"""
     longer = "greatest(length(name1), length(name2))"
     return (
-        lookup_join(probes, index, ["segment_key"], where=comparable, growth=rule.max_distance + 2)
+        pair_join(probes, index, ["segment_key"], where=comparable, growth=rule.max_distance + 2)
         .selectExpr(
             "least(name, other) AS name1",
             "greatest(name, other) AS name2",
@@ -96,22 +98,35 @@ def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> Dat
     missed with probability ``miss_rate``, and a closer one far less often.
     """
     bands = ceil(log(miss_rate) / log(1 - min_jaccard**_HASHES_PER_BAND)) if min_jaccard < 1 else 1
-    minima = ", ".join(
-        f"array_min(transform(grams, gram -> xxhash64(gram, band * {_HASHES_PER_BAND} + {row})))"
-        for row in range(_HASHES_PER_BAND)
-    )
-    buckets = (
-        spread(names.where("length(lower(name)) >= 3"), "name")
-        .selectExpr("*", f"transform({trigrams('lower(name)')}, gram -> xxhash64(gram)) AS grams")
+    grams = (
+        spread(names.where("name IS NOT NULL"), "name")
+        .selectExpr("*", "xxhash64(name) AS name_hash", f"explode_outer({trigrams('lower(name)')}) AS gram")
+        .where("gram IS NOT NULL")
+        .selectExpr("* EXCEPT (gram)", "xxhash64(gram) AS gram")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("name", "on_left", "on_right", f"xxhash64(band, {minima}) AS bucket")
     )
-    left = buckets.where("on_left").selectExpr("name AS left_name", "bucket")
-    right = buckets.where("on_right").selectExpr("name AS right_name", "bucket")
-    candidates = lookup_join(left, right, ["bucket"], where="left_name != right_name", growth=bands)
+    minima = ", ".join(f"min(xxhash64(gram, band, {row}))" for row in range(_HASHES_PER_BAND))
+    buckets = summarize(
+        grams,
+        ["name_hash", "band", "name", "on_left", "on_right"],
+        bucket=f"xxhash64({minima})",
+        size="count(*)",
+        low="bit_or(if(gram < 0, shiftleft(1L, int(gram & 63)), 0))",
+        high="bit_or(if(gram < 0, 0, shiftleft(1L, int(gram & 63))))",
+    )
+    left, right = (
+        buckets.where(f"on_{side}").selectExpr("bucket", *(f"{name} AS {side}_{name}" for name in ("name", "size", "low", "high")))
+        for side in ("left", "right")
+    )
+    # Each trigram sets one of 128 bits. Every bit in which two names differ proves a trigram that they do not
+    # share, which rules out nearly all false candidates inside the join, and never a true pair.
+    differing = "bit_count(left_low ^ right_low) + bit_count(left_high ^ right_high)"
+    tolerance = (1 - Fraction(str(min_jaccard))) / (1 + Fraction(str(min_jaccard)))
+    plausible = f"({differing}) * {tolerance.denominator}L <= (left_size + right_size) * {tolerance.numerator}"
+    candidates = pair_join(left, right, ["bucket"], where=f"{plausible} AND left_name != right_name", growth=bands)
     similarity = jaccard(trigrams("lower(left_name)"), trigrams("lower(right_name)"))
     return (
-        candidates.drop("bucket")
+        candidates.select("left_name", "right_name")
         .distinct()
         .selectExpr("*", f"{similarity} AS jaccard")
         .where(f"jaccard >= {min_jaccard}D")
