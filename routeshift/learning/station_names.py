@@ -49,7 +49,7 @@ def fit_name_rules(sheet: DataFrame) -> DataFrame:
         .selectExpr("*", "substring(chosen, length(stem) + 1) AS suffix")
     )
     votes = summarize(explained, [*_CONTEXT, *_RULE], votes="count(DISTINCT stop_code)")
-    best = best_per_group(votes.where(f"votes >= {_MIN_STATIONS}"), _CONTEXT, ["-votes", "length(suffix)", *_RULE])
+    best = best_per_group(votes.where(f"votes >= {_MIN_STATIONS}"), _CONTEXT, ["-votes", "length(suffix)", "casing = 'same'", *_RULE])
     voters = summarize(examples, _CONTEXT, n_stations="count(DISTINCT stop_code)")
     return lookup_join(best, voters, _CONTEXT, growth=4).selectExpr(*_CONTEXT, *_RULE, "try_divide(votes, n_stations) AS confidence")
 

@@ -1,23 +1,28 @@
 """Telling real service changes from those that data faults produce.
 
-Arrivals are counted twice: as the model reports them, and repaired, meaning on the days on which their service
-really runs and with doubled arrivals counted once. The repaired counts teach what a normal change is. A
-reported change far outside that norm is suspect if the repair removes most of what makes it unusual.
+Arrivals are counted as the model reports them, and again after each of three repairs. The fully repaired counts
+teach what a normal change is. A reported change far outside that norm is suspect if the repairs remove most of
+what makes it unusual, and the repair that moves it most names the likely fault.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from routeshift.config import Study
 from routeshift.functions.literals import literal
-from routeshift.operators.arrivals import with_stop_code, with_windows
+from routeshift.operators.arrivals import with_windows
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.sources.folders import stage
 
+# Each view after the first repairs one more fault than the one before it.
+_VIEWS = ("reported", "running", "single", "repaired")
+_FAULTS = ("mislabelled_calendar", "doubled_arrivals", "missing_code")
+
+_SIDES = ("old", "new")
 _PEERS = ("entity_kind", "service_id")
-# Counts as reported, with only the calendar put right, and fully repaired.
-_COUNTS = [f"{view}_{side}" for view in ("reported", "running", "repaired") for side in ("old", "new")]
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -25,33 +30,56 @@ _NORMAL_IQR = 1.349
 _MIN_SPREAD = 0.05
 
 
-def service_counts(
-    stop_times: DataFrame, reported_trips: DataFrame, running_trips: DataFrame, stops: DataFrame, study: Study
-) -> DataFrame:
-    """Arrivals of every route and station per service day, in each version and each of the three views.
-
-    The two trip tables are ``arrival_trips`` of the model under review and of one with the exact calendar.
-    """
-    views = reported_trips.selectExpr("*", "true AS as_reported").unionByName(running_trips.selectExpr("*", "false AS as_reported"))
+def _platform_counts(stop_times: DataFrame, reported_trips: DataFrame, running_trips: DataFrame, study: Study) -> DataFrame:
+    """Arrivals per day, route and platform: as reported, on the days they really run, and without doubles."""
+    views = reported_trips.selectExpr("*", "true AS as_reported").union(running_trips.selectExpr("*", "false"))
     trips = summarize(
-        views, ["trip_id", *LABEL, "route_id", "direction_id"], reported="bool_or(as_reported)", running="bool_or(NOT as_reported)"
+        views,
+        ["trip_id", *LABEL, "route_id", "direction_id"],
+        reported="bool_or(as_reported)",
+        running="bool_or(NOT as_reported)",
     )
     # Arrivals of one route and direction at one platform in one second are the same vehicle listed twice.
     calls = with_windows(lookup_join(stop_times, trips, ["trip_id"]), study).selectExpr(
         "*", "coalesce(arrival_s, xxhash64(trip_id, stop_sequence)) AS moment"
     )
     moments = summarize(
-        calls, [*LABEL, "route_id", "direction_id", "stop_id", "moment"], reported="count_if(reported)", running="count_if(running)"
+        calls,
+        [*LABEL, "route_id", "direction_id", "stop_id", "moment"],
+        reported="count_if(reported)",
+        running="count_if(running)",
+        single="least(count_if(running), 1)",
     )
-    sides = {
-        f"{view}_{side}": f"sum(if(source = {literal(source)}, {value}, 0))"
-        for view, value in (("reported", "reported"), ("running", "running"), ("repaired", "least(running, 1)"))
-        for side, source in zip(("old", "new"), study.sources)
+    totals = {
+        f"{view}_{side}": f"sum(if(source = {literal(source)}, {view}, 0))"
+        for view in _VIEWS[:-1]
+        for side, source in zip(_SIDES, study.sources)
     }
-    entities = with_stop_code(summarize(moments, ["service_id", "route_id", "stop_id"], **sides), stops).selectExpr(
-        "*", "stack(2, 'route', route_id, 'station', stop_code) AS (entity_kind, entity_id)"
+    return summarize(moments, ["service_id", "route_id", "stop_id"], **totals)
+
+
+def service_counts(
+    stop_times: DataFrame, reported_trips: DataFrame, running_trips: DataFrame, stops: DataFrame, study: Study
+) -> DataFrame:
+    """Arrivals of every route and station per service day, in each version and each view.
+
+    The two trip tables are ``arrival_trips`` of the model under review and of one with the exact calendar. In
+    the last view an uncoded platform counts for the station of the same name, if there is only one.
+    """
+    namesakes = summarize(stops, ["stop_name"], sole_code="if(min(stop_code) = max(stop_code), min(stop_code), NULL)")
+    platforms = lookup_join(stops, namesakes, ["stop_name"], "left").selectExpr(
+        "stop_id", "coalesce(stop_code, sole_code) AS station", "stop_code IS NULL AS uncoded"
+    )
+    counts = _platform_counts(stop_times, reported_trips, running_trips, study)
+    entities = lookup_join(counts, platforms, ["stop_id"], "left").selectExpr(
+        "*", "stack(2, 'route', route_id, false, 'station', station, uncoded) AS (entity_kind, entity_id, adopted)"
+    )
+    return summarize(
+        entities.where("entity_id IS NOT NULL"),
+        [*_PEERS, "entity_id"],
+        **{f"{view}_{side}": f"sum(if(adopted, 0, {view}_{side}))" for view in _VIEWS[:-1] for side in _SIDES},
+        **{f"repaired_{side}": f"sum(single_{side})" for side in _SIDES},
     )
-    return summarize(entities.where("entity_id IS NOT NULL"), [*_PEERS, "entity_id"], **{name: f"sum({name})" for name in _COUNTS})
 
 
 def _log_change(view: str) -> str:
@@ -61,9 +89,9 @@ def _log_change(view: str) -> str:
 def flag_suspect_changes(counts: DataFrame, study: Study, threshold: float = 3.0) -> DataFrame:
     """Judge each row of :func:`service_counts` against the other routes, or stations, of its service day.
 
-    ``score`` is the reported change in robust standard deviations from the norm. ``verdict`` is ``normal`` up
-    to the threshold; beyond it, ``suspect`` if a fault explains at least half of the excess and ``unusual``
-    if not. A suspect's ``likely_fault`` is ``mislabelled_calendar`` or ``doubled_arrivals``.
+    ``score`` is the reported change in robust standard deviations from the norm, and ``verdict`` is ``normal``
+    up to the threshold. Beyond it, a change is ``suspect``, with a ``likely_fault``, if the repairs at least
+    halve it. Otherwise it is probably real: ``added``, ``withdrawn`` or ``unusual``.
     """
     counts = stage(counts, "service-counts")
     # Rounding bounds the number of distinct values that the exact percentile has to count.
@@ -74,21 +102,25 @@ def flag_suspect_changes(counts: DataFrame, study: Study, threshold: float = 3.0
     )
     scored = lookup_join(counts, norms, _PEERS, "left").selectExpr(
         "*",
-        *(f"{_log_change(view)} - coalesce(quartiles[1], 0) AS {view}" for view in ("reported", "running", "repaired")),
+        *(f"{_log_change(view)} - coalesce(quartiles[1], 0) AS {view}" for view in _VIEWS),
         f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}D, {_MIN_SPREAD}D) AS spread",
     )
     verdict = f"""CASE WHEN abs(reported) <= {literal(float(threshold))} * spread THEN 'normal'
-                       WHEN abs(repaired) <= abs(reported) / 2 THEN 'suspect' ELSE 'unusual' END"""
-    fault = "if(abs(reported - running) >= abs(running - repaired), 'mislabelled_calendar', 'doubled_arrivals')"
+                       WHEN abs(repaired) <= abs(reported) / 2 THEN 'suspect'
+                       WHEN reported_old = 0 AND reported_new > 0 THEN 'added'
+                       WHEN reported_old > 0 AND reported_new = 0 THEN 'withdrawn'
+                       ELSE 'unusual' END"""
+    effects = ", ".join(
+        f"struct(abs({before} - {after}) AS effect, '{fault}' AS fault)"
+        for fault, (before, after) in zip(_FAULTS, pairwise(_VIEWS))
+    )
     return scored.selectExpr(
         "entity_kind",
         "entity_id",
         "service_id",
-        f"reported_old AS n_{study.old_source}",
-        f"reported_new AS n_{study.new_source}",
-        f"repaired_old AS n_{study.old_source}_repaired",
-        f"repaired_new AS n_{study.new_source}_repaired",
+        *(f"reported_{side} AS n_{source}" for side, source in zip(_SIDES, study.sources)),
+        *(f"repaired_{side} AS n_{source}_repaired" for side, source in zip(_SIDES, study.sources)),
         "reported / spread AS score",
         f"{verdict} AS verdict",
-        f"if({verdict} = 'suspect', {fault}, NULL) AS likely_fault",
+        f"if({verdict} = 'suspect', array_max(array({effects})).fault, NULL) AS likely_fault",
     )

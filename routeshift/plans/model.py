@@ -28,8 +28,8 @@ class Model:
         self.spark = feed.spark
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> Model:
-        return cls(Feed.from_parquet(spark, folder), study)
+    def from_folder(cls, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> Model:
+        return cls(Feed.from_folder(spark, folder), study)
 
     @cached_property
     def _service_labels(self) -> DataFrame:

@@ -16,24 +16,24 @@ from routeshift.sources.folders import stage
 
 def uncoded_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The stops that still lack a code after the corrections."""
-    return audits.uncoded_stops(Model.from_parquet(spark, data_dir, study).stops)
+    return audits.uncoded_stops(Model.from_folder(spark, data_dir, study).stops)
 
 
 def unused_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Stops without service on the sample days, with the number of calls that they get on other days."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return audits.unused_stops(model.stops, model.feed.stop_times, model.selected_trips)
 
 
 def orphan_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls whose trip is missing from the feed."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return audits.orphan_stop_times(feed.stop_times, feed.trips)
 
 
 def empty_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that have no calls."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return audits.empty_trips(feed.trips, feed.stop_times)
 
 
@@ -49,7 +49,7 @@ def dropped_trips(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Unsampled trips that serve stops which the sample leaves bare; both id lists are written as CSV."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     stranded = stage(_stranded_stops(model), "stranded-stops")
     dropped = stage(audits.dropped_trips(stranded, model.feed.stop_times, model.feed.trips), "dropped-trips")
     reports = {"stranded_stop_ids": stranded, "dropped_trip_ids": dropped.select("trip_id")}
@@ -60,43 +60,43 @@ def dropped_trips(
 
 def dropped_routes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The routes of the dropped trips, from which a study's forced routes are chosen."""
-    return audits.dropped_routes(_dropped_trips(Model.from_parquet(spark, data_dir, study)))
+    return audits.dropped_routes(_dropped_trips(Model.from_folder(spark, data_dir, study)))
 
 
 def recover_dropped_trips(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Write the sheet of trips to force into the sample: one dropped trip per route and start time."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     sheet = audits.representative_trips(_dropped_trips(model), model.feed.stop_times)
     return with_csv_report(sheet, "forced_trips", out_dir, ["route_id", "arrival_time"])
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Trips of one route and direction that start at the same time on one service day."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return trips.duplicate_trips(trips.trip_stats(model.trips, model.feed.stop_times))
 
 
 def triage_uncoded_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stop that came without a code, how much service it has and whether it looks like a lay-up."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return audits.triage_uncoded_stops(feed.stops, feed.stop_times)
 
 
 def suggest_stop_codes(spark: SparkSession, data_dir: str, nearby_m: float = 100) -> DataFrame:
     """Candidate codes for each uncoded stop, from namesakes and neighbours."""
-    return audits.suggest_stop_codes(Feed.from_parquet(spark, data_dir).stops, nearby_m)
+    return audits.suggest_stop_codes(Feed.from_folder(spark, data_dir).stops, nearby_m)
 
 
 def stop_code_collisions(spark: SparkSession, data_dir: str, max_spread_m: float = 300) -> DataFrame:
     """Codes shared by stops too far apart to be one station."""
-    return audits.stop_code_collisions(Feed.from_parquet(spark, data_dir).stops, max_spread_m)
+    return audits.stop_code_collisions(Feed.from_folder(spark, data_dir).stops, max_spread_m)
 
 
 def audit_code_fixes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which rows of the two code sheets take effect on this feed, and why the others do not."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return corrections.audit_code_fixes(feed.stops, feed.null_code_fixes, feed.errant_code_fixes, study.fix_version)
 
 
@@ -104,7 +104,7 @@ def name_correction_worksheet(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Write the worksheet on which a person names the stations that have several platforms."""
-    worksheet = Model.from_parquet(spark, data_dir, study).name_worksheet
+    worksheet = Model.from_folder(spark, data_dir, study).name_worksheet
     return with_csv_report(worksheet, "name_worksheet", out_dir, ["stop_code"])
 
 
@@ -112,7 +112,7 @@ def carry_forward_name_fixes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Write the name sheet for this export, reusing chosen names where a station's platform has changed."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     merged = stage(corrections.carry_forward_name_fixes(model.feed.station_name_fixes, model.name_worksheet), "names")
     with output_release(spark, out_dir) as release:
         write_csv_report(merged.drop("carried"), f"{release}/station_name_fixes.csv", ["stop_code", "source"])

@@ -20,20 +20,20 @@ def _quarantine_bad_lines(lines: DataFrame, out_dir: str | None) -> DataFrame:
 
 def read_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The good lines of all delivered stop files; the bad ones go to a quarantine."""
-    return _quarantine_bad_lines(deliveries.parse_stop_files(Feed.from_parquet(spark, data_dir).feed_files), out_dir)
+    return _quarantine_bad_lines(deliveries.parse_stop_files(Feed.from_folder(spark, data_dir).feed_files), out_dir)
 
 
 def read_correction_sheets(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """The active lines of all delivered missing-code sheets; the bad ones go to a quarantine."""
-    lines = deliveries.parse_correction_sheets(Feed.from_parquet(spark, data_dir).feed_files)
+    lines = deliveries.parse_correction_sheets(Feed.from_folder(spark, data_dir).feed_files)
     return active_fixes(_quarantine_bad_lines(lines, out_dir), study.fix_version)
 
 
 def upsert_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivered stop files into a stored stop table, and tell what became of each stop."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     table = stop_updates.open_stop_table(spark, output_folder(spark, out_dir), feed.stops)
     stored = stop_updates.upsert_stop_lines(table, deliveries.accepted(deliveries.parse_stop_files(feed.feed_files)))
     return stop_updates.merge_outcomes(stored, feed.stops)
@@ -41,4 +41,4 @@ def upsert_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def validate_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the violations of each feed rule, and write the offending rows to a quarantine."""
-    return ingest.validate_feed(Feed.from_parquet(spark, data_dir), output_folder(spark, out_dir))
+    return ingest.validate_feed(Feed.from_folder(spark, data_dir), output_folder(spark, out_dir))

@@ -16,7 +16,7 @@ from routeshift.sources.folders import stage
 
 def learned_run_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every hop of the new schedule with its running time and the one that the old schedule suggests."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     hops = run_times.hops(model.arrivals, model.feed.stops, study)
     old, new = (hops.where(f"source = {literal(source)}") for source in study.sources)
     predicted = run_times.predict_run_times(new, run_times.fit_run_times(old))
@@ -25,19 +25,19 @@ def learned_run_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
 def station_profile_clusters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, k: int = 6) -> DataFrame:
     """Each station's kind of weekday service in each version, such as all day or peak only."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     profiles = station_kinds.daily_profiles(relabel_source(stop_frequency(model.arrivals, model.stops), study), study)
     return station_kinds.cluster_profiles(profiles, study, k).select("source", "stop_code", "n_stop_times", "cluster_id")
 
 
 def learned_stop_matcher(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The likely successor of each stop whose id disappeared, judged by name, position and platform."""
-    return stop_matcher.match_vanished_stops(Feed.from_parquet(spark, data_dir).stop_versions, study)
+    return stop_matcher.match_vanished_stops(Feed.from_folder(spark, data_dir).stop_versions, study)
 
 
 def suggest_station_names(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The name worksheet's stations that have no fix yet, prefilled in the style of the existing fixes."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return station_names.suggest_station_names(stage(model.name_worksheet, "worksheet"), model.feed.station_name_fixes)
 
 
@@ -45,7 +45,7 @@ def flag_suspect_service_changes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, threshold: float = 3.0
 ) -> DataFrame:
     """Every route's and station's change per service day, judged normal, unusual or the likely work of a fault."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     exact = Model(model.feed, replace(study, calendar_mode="exact"))
     counts = suspect_changes.service_counts(model.feed.stop_times, model.arrival_trips, exact.arrival_trips, model.stops, study)
     return suspect_changes.flag_suspect_changes(counts, study, threshold)

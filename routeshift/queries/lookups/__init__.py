@@ -26,29 +26,29 @@ def _only(rows: DataFrame, column: str, value: str | None, *reading_order: str)
 
 def search_stops(spark: SparkSession, data_dir: str, pattern: str = EXAMPLE_NAME_PATTERN) -> DataFrame:
     """Stops whose name matches a ``LIKE`` pattern."""
-    return lookups.search_stops(Feed.from_parquet(spark, data_dir).stops, pattern)
+    return lookups.search_stops(Feed.from_folder(spark, data_dir).stops, pattern)
 
 
 def search_trips(spark: SparkSession, data_dir: str, pattern: str = EXAMPLE_ROUTE_PATTERN) -> DataFrame:
     """Trips whose route id matches a ``LIKE`` pattern, which finds a route's suffixed variants too."""
-    return lookups.search_trips(Feed.from_parquet(spark, data_dir).trips, pattern)
+    return lookups.search_trips(Feed.from_folder(spark, data_dir).trips, pattern)
 
 
 def stop_times_for_stop(spark: SparkSession, data_dir: str, stop_id: str | None = None) -> DataFrame:
     """All calls at a platform, by default at every uncoded one."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return lookups.stop_times_for_stop(feed.stop_times, _focus(feed, stop_id))
 
 
 def trips_for_stop(spark: SparkSession, data_dir: str, stop_id: str | None = None) -> DataFrame:
     """The trips that call at a platform, by default at every uncoded one."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return lookups.trips_for_stop(feed.trips, feed.stop_times, _focus(feed, stop_id))
 
 
 def journeys_for_stop(spark: SparkSession, data_dir: str, stop_id: str | None = None, n_stops: int = 3) -> DataFrame:
     """How the trips through a platform begin, with stop names; by default for every uncoded platform."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return lookups.journeys_for_stop(feed.stop_times, feed.stops, _focus(feed, stop_id), n_stops)
 
 
@@ -56,7 +56,7 @@ def journey_segment(
     spark: SparkSession, data_dir: str, stop_id: str | None = None, after: int = 60, before: int = 66
 ) -> DataFrame:
     """A mid-route stretch of the trips through a platform, by default through every uncoded one."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return lookups.journey_segment(feed.stop_times, _focus(feed, stop_id), after, before)
 
 
@@ -64,7 +64,7 @@ def route_trip_details(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, route_id: str | None = None
 ) -> DataFrame:
     """The sampled trips of each route, numbered in timetable order, with their calls and start time."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     timed = stage(trips.trip_stats(model.trips, model.feed.stop_times), "timed-trips")
     return _only(trips.order_route_trips(timed), "route_id", route_id, "trip_order")
 
@@ -73,7 +73,7 @@ def trip_stop_details(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, trip_id: str | None = None
 ) -> DataFrame:
     """The calls of each sampled trip, numbered in order, under the stop names of its version."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return _only(lookups.trip_stop_details(model.stop_times, model.stop_versions), "trip_id", trip_id, "call_order")
 
 
@@ -81,7 +81,7 @@ def related_stops(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, stop_code: str | None = None
 ) -> DataFrame:
     """For each station, the other stations that share a trip with it."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return _only(journeys.related_stops(model.journey_calls, model.stops), "focus_stop_code", stop_code, "stop_code")
 
 
@@ -89,7 +89,7 @@ def related_stops_ranked(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, stop_code: str | None = None
 ) -> DataFrame:
     """For each station and version, the other stops of its trips, ranked by how often those trips call there."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     ranked = journeys.related_stops_ranked(model.journey_calls, model.stop_versions)
     return _only(ranked, "focus_stop_code", stop_code, "source", "visit_rank", "stop_code")
 
@@ -98,7 +98,7 @@ def sql_lookups(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, pattern: str = EXAMPLE_NAME_PATTERN
 ) -> DataFrame:
     """Register the SQL interface, call each table function with its heaviest argument, and count the rows."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     sql_api.register_sql(model)
     arguments = sql_api.heaviest_arguments(spark, uncoded_stops(model.feed.stops))
     return sql_api.count_lookup_rows(spark, {**arguments, "search_stops": pattern})

@@ -13,34 +13,34 @@ from routeshift.sources.geojson import parse_zones
 
 def model_services(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The services that stand for the sample dates, each with its service days and versions."""
-    return Model.from_parquet(spark, data_dir, study).services
+    return Model.from_folder(spark, data_dir, study).services
 
 
 def sampled_exceptions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The calendar exceptions on the sample dates; many of them mean that a date is not representative."""
-    return services.label_exceptions(Feed.from_parquet(spark, data_dir).calendar_dates, study)
+    return services.label_exceptions(Feed.from_folder(spark, data_dir).calendar_dates, study)
 
 
 def exact_service_days(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """What really runs on each sample date by the GTFS rules, and whether the model agrees."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     running = services.exact_service_days(model.feed.calendar, model.feed.calendar_dates, study)
     return services.mark_modelled(running, model.services)
 
 
 def model_trips(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The sampled and hand-listed trips, once per service day and version."""
-    return Model.from_parquet(spark, data_dir, study).trips
+    return Model.from_folder(spark, data_dir, study).trips
 
 
 def model_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The stop list after missing codes are filled in and wrong ones replaced."""
-    return Model.from_parquet(spark, data_dir, study).stops
+    return Model.from_folder(spark, data_dir, study).stops
 
 
 def arrival_windows(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every call with its time in seconds and hours, and its window of the day."""
-    calls = Feed.from_parquet(spark, data_dir).stop_times
+    calls = Feed.from_folder(spark, data_dir).stop_times
     return arrivals.with_windows(calls.select("trip_id", "stop_id", "stop_sequence", "arrival_time"), study)
 
 
@@ -49,29 +49,29 @@ def model_stop_times(
 ) -> DataFrame:
     """Store the sampled and the unused calls as two tables, and return the sampled ones."""
     with output_release(spark, out_dir) as release:
-        kept, _ = write_arrival_tables(Model.from_parquet(spark, data_dir, study).enriched_stop_times, release)
+        kept, _ = write_arrival_tables(Model.from_folder(spark, data_dir, study).enriched_stop_times, release)
     return kept
 
 
 def restore_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The distinct calls of the whole feed, put back together from the model's two halves."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return arrivals.restore_unfiltered(*arrivals.split_used_stop_times(model.enriched_stop_times))
 
 
 def model_stations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One station per served code, represented by its busiest platform, under its display name."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return model.with_display_names(model.stations)
 
 
 def stop_wards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ward that strictly contains each stop."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return wards.assign_zones(feed.stops, parse_zones(feed.wards)).select("stop_id", "ward_id", "ward_number")
 
 
 def stops_by_source(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each version's stop list, derived from the stops that it serves."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return stations.stops_by_source(model.stops, model.arrivals)

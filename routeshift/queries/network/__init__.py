@@ -9,12 +9,12 @@ from routeshift.plans.model import Model
 
 def network_components(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The groups of stations that transit connects, per version and service day."""
-    return network.network_components(Model.from_parquet(spark, data_dir, study).journey_calls)
+    return network.network_components(Model.from_folder(spark, data_dir, study).journey_calls)
 
 
 def rides_from_hub(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The fewest vehicles needed to reach each station from the busiest one."""
-    calls = Model.from_parquet(spark, data_dir, study).journey_calls
+    calls = Model.from_folder(spark, data_dir, study).journey_calls
     return network.rides_from(calls, network.busiest_station(calls, "n_calls"))
 
 
@@ -22,6 +22,6 @@ def earliest_arrivals(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, day: str = "weekday", start_s: int = 8 * 3600
 ) -> DataFrame:
     """How early each station can be reached from the busiest one, by default from 08:00 on a weekday."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     hub = network.busiest_station(model.usage([]), "n_stops")
     return network.earliest_arrivals(model.coded_arrivals, hub, day, start_s)

@@ -20,28 +20,28 @@ def web_stations(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Publish one named and located station per code, with its ward."""
-    return _publish("stops_normalized", Model.from_parquet(spark, data_dir, study), out_dir)
+    return _publish("stops_normalized", Model.from_folder(spark, data_dir, study), out_dir)
 
 
 def web_stop_frequency(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the number of distinct arrivals per version, service day, window and station."""
-    return _publish("stop_times_by_stop", Model.from_parquet(spark, data_dir, study), out_dir)
+    return _publish("stop_times_by_stop", Model.from_folder(spark, data_dir, study), out_dir)
 
 
 def web_headways(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Publish every sampled arrival with the wait for the next vehicle of its route and direction."""
-    return _publish("stop_times", Model.from_parquet(spark, data_dir, study), out_dir)
+    return _publish("stop_times", Model.from_folder(spark, data_dir, study), out_dir)
 
 
 def web_routes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Publish trip totals and usual headsigns per route and direction; the result also has their ``sort_rank``."""
-    return order_routes(_publish("routes", Model.from_parquet(spark, data_dir, study), out_dir))
+    return order_routes(_publish("routes", Model.from_folder(spark, data_dir, study), out_dir))
 
 
 def export_web_datasets(
@@ -49,7 +49,7 @@ def export_web_datasets(
 ) -> DataFrame:
     """Store the model under ``model``, export it under ``web``, and return control totals of the files."""
     folder = output_folder(spark, out_dir)
-    stored = store_model(Model.from_parquet(spark, data_dir, study), f"{folder}/model")
+    stored = store_model(Model.from_folder(spark, data_dir, study), f"{folder}/model")
     return export.control_totals(export.export_web(stored, f"{folder}/web"))
 
 
@@ -58,7 +58,7 @@ def web_datasets_to_csv(
 ) -> DataFrame:
     """Export under ``web``, convert to CSV under ``csv``, and profile each column of the CSV files."""
     folder = output_folder(spark, out_dir)
-    export.export_web(Model.from_parquet(spark, data_dir, study), f"{folder}/web")
+    export.export_web(Model.from_folder(spark, data_dir, study), f"{folder}/web")
     return profile_columns(export.export_to_csv(spark, f"{folder}/web", f"{folder}/csv")).selectExpr(
         "table_name AS dataset",
         "column_name",

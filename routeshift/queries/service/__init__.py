@@ -26,7 +26,7 @@ def compare_stop_frequency(
     days: Sequence[str] = HEADLINE_DAYS,
 ) -> DataFrame:
     """Every station with its arrivals before and after the redesign, in the chosen windows and service days."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     counts = relabel_source(frequency.stop_frequency(model.arrivals, model.stops), study)
     return frequency.compare_stop_frequency(model.stops_normalized, counts, windows, days, study)
 
@@ -39,31 +39,31 @@ def frequency_pivot(
     days: Sequence[str] = HEADLINE_DAYS,
 ) -> DataFrame:
     """The two versions' arrivals side by side, for the codes served in the chosen windows and service days."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     counts = relabel_source(frequency.stop_frequency(model.arrivals, model.stops), study)
     return frequency.frequency_pivot(counts, windows, days, study)
 
 
 def raw_stop_frequency(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Arrivals per version, service day, window and station, repeated rows included."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return frequency.raw_stop_frequency(model.arrivals, model.stops)
 
 
 def ward_service_change(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which wards gain or lose arrivals, by service day and window, with subtotals."""
-    return frequency.ward_service_change(published_frequency(Model.from_parquet(spark, data_dir, study)), study)
+    return frequency.ward_service_change(published_frequency(Model.from_folder(spark, data_dir, study)), study)
 
 
 def approx_ward_trips(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """About how many different trips serve each ward, and all wards together."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return changes.approx_ward_trips(model.arrivals, model.stops, model.located_stations)
 
 
 def station_service_change(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per station and service day: first and last arrival in each version, and routes lost and gained."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return changes.station_service_change(model.arrivals, model.stops, study)
 
 
@@ -71,7 +71,7 @@ def lost_station_alternatives(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, walk_m: float = 1000
 ) -> DataFrame:
     """For each station that loses a service day, the nearest one within walking distance that has it."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     usage = stage(model.usage(trips.LABEL), "usage")
     places = stations.normalize_stops(model.stops, summarize(usage, ["stop_id"], n_stops="sum(n_stops)"))
     return changes.lost_station_alternatives(usage, places, study, walk_m)
@@ -79,29 +79,29 @@ def lost_station_alternatives(
 
 def headway_change(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Median and longest waits before and after, per route, direction, service day and window."""
-    return headways.headway_change(Model.from_parquet(spark, data_dir, study).coded_arrivals, study)
+    return headways.headway_change(Model.from_folder(spark, data_dir, study).coded_arrivals, study)
 
 
 def approx_headway_percentiles(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The network-wide 50th, 90th and 99th percentile of waits per version, service day and window."""
-    arrivals = Model.from_parquet(spark, data_dir, study).coded_arrivals
+    arrivals = Model.from_folder(spark, data_dir, study).coded_arrivals
     return relabel_source(headways.headway_percentiles(arrivals, study), study)
 
 
 def transfer_waits(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Mean and longest wait at each station for the next vehicle of a different route."""
-    return headways.transfer_waits(Model.from_parquet(spark, data_dir, study).coded_arrivals)
+    return headways.transfer_waits(Model.from_folder(spark, data_dir, study).coded_arrivals)
 
 
 def service_volume(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Trips and arrivals per version and service day, as a check of plausibility."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return trips.service_volume(model.trips, model.arrivals)
 
 
 def daily_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services, trips and calls on every date of the feed, for choosing representative days."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return services.daily_service_levels(feed.calendar, feed.calendar_dates, feed.trips, feed.stop_times)
 
 
@@ -109,18 +109,18 @@ def route_direction_counts(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Report the sampled trips per version, raw route id and direction."""
-    counts = routes.route_direction_counts(Model.from_parquet(spark, data_dir, study).trips)
+    counts = routes.route_direction_counts(Model.from_folder(spark, data_dir, study).trips)
     return with_csv_report(counts, "route_direction_counts", out_dir, routes.ROUTE_DIRECTION)
 
 
 def headsign_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The headsigns of each version, raw route and direction, counted and ranked."""
-    return routes.headsign_counts(Model.from_parquet(spark, data_dir, study).trips)
+    return routes.headsign_counts(Model.from_folder(spark, data_dir, study).trips)
 
 
 def route_stop_pivot(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each route's total number of calls per service day, one column per version."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return routes.route_stop_pivot(trips.trip_stop_counts(model.trips, model.feed.stop_times), study)
 
 
@@ -128,17 +128,17 @@ def route_successors(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, min_overlap: float = 0.3
 ) -> DataFrame:
     """Which new route replaces each old one, judged by the stations that they share."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return routes.route_successors(model.arrivals, model.stops, study, min_overlap)
 
 
 def trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip of the feed that has calls, with their number and its start time."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return trips.trip_stats(feed.trips, feed.stop_times)
 
 
 def trip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different sequences of stops that each route runs: its usual journey, short turns and detours."""
-    feed = Feed.from_parquet(spark, data_dir)
+    feed = Feed.from_folder(spark, data_dir)
     return journeys.trip_patterns(feed.trips, feed.stop_times)

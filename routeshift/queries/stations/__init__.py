@@ -13,52 +13,52 @@ from routeshift.sources.folders import stage
 
 def multiplatform_stops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the platforms of stations that have several within a version."""
-    platforms = stations.multiplatform_stops(Feed.from_parquet(spark, data_dir).stop_versions)
+    platforms = stations.multiplatform_stops(Feed.from_folder(spark, data_dir).stop_versions)
     return with_csv_report(platforms, "multiplatform_stops", out_dir, ["stop_code", "source", "stop_name", "stop_id"])
 
 
 def multiplatform_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the codes that have several platforms in some version."""
-    codes = stations.multiplatform_codes(Feed.from_parquet(spark, data_dir).stop_versions)
+    codes = stations.multiplatform_codes(Feed.from_folder(spark, data_dir).stop_versions)
     return with_csv_report(codes, "multiplatform_codes", out_dir, ["stop_code"])
 
 
 def platform_usage_rank(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The platforms of each station and version, ranked by arrivals."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return stations.platform_usage_rank(model.stop_versions, stage(platform_usage(model.arrivals, ["source"]), "usage"))
 
 
 def stations_by_source(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each version's own stations, described by the platform that is busiest in that version."""
-    return Model.from_parquet(spark, data_dir, study).version_stations
+    return Model.from_folder(spark, data_dir, study).version_stations
 
 
 def canonical_platforms(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every platform of a served station with that station's busiest platform, per version."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     mapped = stations.attach_canonical_stop(model.stop_versions, model.version_stations, ["source"])
     return mapped.select("source", "stop_id", "stop_id_normalized", "stop_code", *stations.PLACE)
 
 
 def renamed_stations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Stations whose representative name differs between the versions."""
-    return stations.renamed_stops(Model.from_parquet(spark, data_dir, study).version_stations, study)
+    return stations.renamed_stops(Model.from_folder(spark, data_dir, study).version_stations, study)
 
 
 def stop_name_rank(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The names under which each station is served in each version, ranked by arrivals."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return stations.stop_name_rank(stage(model.usage(["source"]), "usage"), model.stop_versions)
 
 
 def busiest_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Arrivals at each station per version and service day, under its most used name, busiest first."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return stations.busiest_stops(stage(model.usage(["source", "service_id"]), "usage"), model.stop_versions)
 
 
 def busiest_stop_locations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The name and position at which each station of each version is served most, busiest first."""
-    model = Model.from_parquet(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study)
     return stations.busiest_stop_locations(stage(model.usage(["source"]), "usage"), model.stop_versions)

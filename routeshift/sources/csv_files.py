@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routeshift.sources.parquet_files import order_for_export
 from routeshift.sources.schemas import REQUIRED_COLUMNS, TABLES
@@ -57,10 +58,17 @@ def read_csv_table(spark: SparkSession, path: str, table: str, dialect: CsvDiale
 
 
 def write_csv_report(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """Write UTF-8 CSV with a header to a new folder, in a form that ``LOSSLESS`` reads back unchanged."""
-    order_for_export(rows, order_by).write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Write UTF-8 CSV with a header to a new folder, in a form that ``LOSSLESS`` reads back unchanged.
+
+    There are two exceptions. Lists are written as JSON. And in a report of one column a null is written as
+    ``""``, since every reader would skip a blank line.
+    """
+    kinds = dict(rows.dtypes)
+    cells = {name: f"to_json(`{name}`)" if kind.startswith("array") else f"`{name}`" for name, kind in kinds.items()}
+    if len(cells) == 1:
+        cells = {name: f"coalesce(string({cell}), '')" for name, cell in cells.items()}
+    report = order_for_export(rows, order_by).selectExpr(*(f"{cell} AS `{name}`" for name, cell in cells.items()))
+    report.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def parquet_to_csv(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from routeshift.sources.folders import exists
 from routeshift.sources.geojson import read_zones
 from routeshift.sources.schemas import DATE_COLUMNS, GTFS_TABLES, SHEETS, TABLES, ddl, empty_table
 
+_ESSENTIAL = ("stops", "trips", "stop_times")
+
 
 class _Table:
     """A feed attribute that opens the table of its own name."""
@@ -54,9 +57,24 @@ class Feed:
         return cls(spark, lambda name: _conform(tables[name], name) if name in tables else None)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Feed:
-        """Read ``NAME.parquet`` files or folders that hold the raw tables."""
-        return cls(spark, lambda name: spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet"))
+    def from_folder(cls, spark: SparkSession, folder: str) -> Feed:
+        """Read a folder of raw tables named ``NAME.parquet``, or else of the files of :meth:`from_files`.
+
+        In the second case the sheets lie beside the GTFS files, and the ward map is ``wards.geojson``.
+        """
+        if exists(spark, f"{folder}/stops.txt"):
+            ward_map = f"{folder}/wards.geojson"
+            return cls.from_files(spark, folder, folder, ward_map if exists(spark, ward_map) else None)
+
+        def open_table(name: str) -> DataFrame | None:
+            try:
+                return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
+            except AnalysisException as error:
+                if error.getCondition() == "PATH_NOT_FOUND" and name not in _ESSENTIAL and exists(spark, folder):
+                    return None
+                raise
+
+        return cls(spark, open_table)
 
     @classmethod
     def from_files(
@@ -79,7 +97,7 @@ class Feed:
 
         def open_table(name: str) -> DataFrame | None:
             if name in GTFS_TABLES:
-                return open_csv(f"{gtfs_dir}/{name}.txt", name, dialect, optional=name in DATE_COLUMNS)
+                return open_csv(f"{gtfs_dir}/{name}.txt", name, dialect, optional=name not in _ESSENTIAL)
             if name in SHEETS and sheets_dir:
                 return open_csv(f"{sheets_dir}/{name}.csv", name, LOSSLESS, optional=True)
             if name == "wards" and wards_path:
