@@ -7,7 +7,7 @@ from routeshift.functions.literals import literal
 from routeshift.functions.text import flipped_intersection
 from routeshift.primitives.diameters import diameters
 from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, measured
 from routeshift.primitives.proximity import pairs_within
 from routeshift.primitives.skew import pair_join
 
@@ -37,7 +37,7 @@ def unused_stops(stops: DataFrame, stop_times: DataFrame, sampled_trips: DataFra
 
 def dropped_trips(stranded: DataFrame, stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """The feed's trips that call at stops left without service; by that token none of them is sampled."""
-    calls = lookup_join(stop_times, stranded.select("stop_id"), ["stop_id"], "semi")
+    calls = lookup_join(stop_times, measured(stranded.select("stop_id")), ["stop_id"], "semi")
     counts = summarize(calls, ["trip_id"], n_stranded_stops="count(DISTINCT stop_id)")
     return lookup_join(trips.select("trip_id", "route_id", "service_id"), counts, ["trip_id"])
 
@@ -49,7 +49,8 @@ def dropped_routes(dropped: DataFrame) -> DataFrame:
 
 def representative_trips(dropped: DataFrame, stop_times: DataFrame) -> DataFrame:
     """One dropped trip per route and time at sequence 1, in the layout of the forced trips sheet."""
-    first_calls = lookup_join(stop_times.where("stop_sequence = 1"), dropped.select("trip_id", "route_id"), ["trip_id"])
+    routes = measured(dropped.select("trip_id", "route_id"))
+    first_calls = lookup_join(stop_times.where("stop_sequence = 1"), routes, ["trip_id"])
     return summarize(first_calls, ["route_id", "arrival_time"], representative_trip_id="min(trip_id)")
 
 

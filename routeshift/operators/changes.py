@@ -8,7 +8,7 @@ from routeshift.functions.literals import literal
 from routeshift.operators.arrivals import with_stop_code
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, measured
 from routeshift.primitives.proximity import nearest_within
 from routeshift.sources.folders import stage
 
@@ -70,7 +70,7 @@ def approx_ward_trips(arrivals: DataFrame, stops: DataFrame, stations: DataFrame
     warded = stations.select("stop_code", "ward_number").where("ward_number IS NOT NULL")
     platforms = lookup_join(stops.select("stop_id", "stop_code"), warded, ["stop_code"])
     wards = summarize(
-        lookup_join(arrivals, platforms.drop("stop_code"), ["stop_id"]),
+        lookup_join(arrivals, measured(platforms.drop("stop_code")), ["stop_id"]),
         ["ward_number", *LABEL],
         n="count(*)",
         trips=f"hll_sketch_agg(xxhash64(trip_id), {_SKETCH_PRECISION})",

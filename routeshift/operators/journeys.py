@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from routeshift.operators.arrivals import with_stop_code
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import count_earlier, number_by_count, summarize
-from routeshift.primitives.joins import lookup_join, spread
+from routeshift.primitives.joins import lookup_join, measured, spread
 from routeshift.primitives.skew import pair_join
 
 JOURNEY = (*LABEL, "trip_id")
@@ -37,7 +37,7 @@ def example_calls(stop_times: DataFrame, trips: DataFrame, keys: Sequence[str])
     )
     prints = lookup_join(summarize(hashed, ["trip_id"], **_FINGERPRINT), trips.select("trip_id", *keys), ["trip_id"])
     examples = summarize(prints, [*_FINGERPRINT, *keys], trip_id="min(trip_id)", n_trips="count(*)")
-    return lookup_join(calls, examples.drop(*_FINGERPRINT), ["trip_id"])
+    return lookup_join(calls, measured(examples.drop(*_FINGERPRINT)), ["trip_id"])
 
 
 def journey_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:

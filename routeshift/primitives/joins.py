@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeshift.sources.folders import stage
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything the plan reads, from file listings. Sources of unknown size count as huge."""
@@ -23,6 +25,11 @@ def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
     return growth * input_bytes(table) <= threshold
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Stage a summary of a large input, so that its own size decides whether it is broadcast."""
+    return table if fits_broadcast(table) else stage(table, "summary")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import batched
 from math import ceil, log
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from routeshift.functions.text import jaccard, rounded_similarity, trigrams
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import spread
 from routeshift.primitives.skew import pair_join
+from routeshift.sources.folders import stage
 
 
 @dataclass(frozen=True)
@@ -98,22 +100,7 @@ def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> Dat
     missed with probability ``miss_rate``, and a closer one far less often.
     """
     bands = ceil(log(miss_rate) / log(1 - min_jaccard**_HASHES_PER_BAND)) if min_jaccard < 1 else 1
-    grams = (
-        spread(names.where("name IS NOT NULL"), "name")
-        .selectExpr("*", "xxhash64(name) AS name_hash", f"explode_outer({trigrams('lower(name)')}) AS gram")
-        .where("gram IS NOT NULL")
-        .selectExpr("* EXCEPT (gram)", "xxhash64(gram) AS gram")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    )
-    minima = ", ".join(f"min(xxhash64(gram, band, {row}))" for row in range(_HASHES_PER_BAND))
-    buckets = summarize(
-        grams,
-        ["name_hash", "band", "name", "on_left", "on_right"],
-        bucket=f"xxhash64({minima})",
-        size="count(*)",
-        low="bit_or(if(gram < 0, shiftleft(1L, int(gram & 63)), 0))",
-        high="bit_or(if(gram < 0, 0, shiftleft(1L, int(gram & 63))))",
-    )
+    buckets = stage(_signatures(names, bands), "signatures").selectExpr("*", "explode(buckets) AS bucket")
     left, right = (
         buckets.where(f"on_{side}").selectExpr("bucket", *(f"{name} AS {side}_{name}" for name in ("name", "size", "low", "high")))
         for side in ("left", "right")
@@ -131,3 +118,22 @@ def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> Dat
         .selectExpr("*", f"{similarity} AS jaccard")
         .where(f"jaccard >= {min_jaccard}D")
     )
+
+
+def _signatures(names: DataFrame, bands: int) -> DataFrame:
+    """Per name: its ``size`` in trigrams, the bits ``low`` and ``high`` that they set, and one bucket per band."""
+    grams = (
+        spread(names, "name")
+        .selectExpr("*", f"explode({trigrams('lower(name)')}) AS gram")
+        .selectExpr("* EXCEPT (gram)", "xxhash64(gram) AS gram")
+    )
+    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * _HASHES_PER_BAND)]
+    buckets = ", ".join(f"xxhash64({', '.join(band)})" for band in batched(minima, _HASHES_PER_BAND))
+    return summarize(
+        grams,
+        ["name", "on_left", "on_right"],
+        buckets=f"array({buckets})",
+        size="count(*)",
+        low="bit_or(if(gram < 0, shiftleft(1L, int(gram & 63)), 0))",
+        high="bit_or(if(gram < 0, 0, shiftleft(1L, int(gram & 63))))",
+    )

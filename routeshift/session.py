@@ -12,6 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A central terminal makes one join key huge; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Lookup tables are much smaller than the calls, so hashing them beats sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Timetables compress so well that a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # The JVM's own case mapping avoids building the ICU tables on every executor.

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routeshift.sources.parquet_files import order_for_export
 from routeshift.sources.schemas import REQUIRED_COLUMNS, TABLES
