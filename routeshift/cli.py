@@ -76,7 +76,9 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for positional in positionals:
-            options.add_argument(positional, choices=all_queries() if positional == "name" else None, metavar=positional)
+            options.add_argument(
+                positional, choices=all_queries() if positional == "name" else None, metavar=positional
+            )
         options.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
         options.add_argument(
             "--study",
@@ -84,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
             default=DEFAULT_STUDY,
             help="a JSON file of study settings",
         )
-        options.add_argument("--csv", metavar="FOLDER", help="write the whole result to a new folder instead of showing it")
+        options.add_argument(
+            "--csv", metavar="FOLDER", help="write the whole result to a new folder instead of showing it"
+        )
         options.add_argument("--rows", type=int, default=50, help="how many rows to show")
         return options
 

@@ -22,9 +22,11 @@ def _shares(study: Study) -> dict[str, str]:
 def daily_profiles(frequency: DataFrame, study: Study, day: str = "weekday") -> DataFrame:
     """Per version and station: the day's ``n_stop_times``, and each window's share of it as ``share_N``."""
     shares = {
-        column: f"sum(if(service_window = {literal(window)}, n, 0)) / sum(n)" for column, window in _shares(study).items()
+        column: f"sum(if(service_window = {literal(window)}, n, 0)) / sum(n)"
+        for column, window in _shares(study).items()
     }
-    served = frequency.where(f"service_id = {literal(day)} AND stop_code IS NOT NULL").withColumnRenamed("n_stop_times", "n")
+    counts = frequency.withColumnRenamed("n_stop_times", "n")
+    served = counts.where(f"service_id = {literal(day)} AND stop_code IS NOT NULL")
     return summarize(served, ["source", "stop_code"], n_stop_times="sum(n)", **shares)
 
 
@@ -34,11 +36,15 @@ def fit_kinds(profiles: DataFrame, study: Study, k: int) -> list[tuple[float, ..
     scatter = profiles.selectExpr(f"count(*) * ({' + '.join(f'var_pop({name})' for name in columns)})").first()[0]
     if scatter is None:
         return []
-    vectors = profiles.selectExpr(f"array({', '.join(columns)}) AS shares").select(array_to_vector("shares").alias("features"))
+    vectors = profiles.selectExpr(f"array({', '.join(columns)}) AS shares").select(
+        array_to_vector("shares").alias("features")
+    )
     fits = []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=k, seed=seed, tol=0.002).fit(vectors)
-        fits.append((model.summary.trainingCost, sorted(tuple(map(float, centre)) for centre in model.clusterCenters())))
+        fits.append(
+            (model.summary.trainingCost, sorted(tuple(map(float, centre)) for centre in model.clusterCenters()))
+        )
         if fits[-1][0] <= _GOOD_FIT * scatter:
             break
     return min(fits)[1]

@@ -28,7 +28,11 @@ def _shape(word: str) -> str:
 def _with_endings(rows: DataFrame) -> DataFrame:
     """One row per description of the name's ending, starting with the most specific (``vagueness`` 0)."""
     last, before = (f"coalesce(try_element_at(words, {index}), '')" for index in (-1, -2))
-    endings = (f"concat(upper({before}), ' ', {_shape(last)})", f"concat({_shape(before)}, ' ', {_shape(last)})", _shape(last))
+    endings = (
+        f"concat(upper({before}), ' ', {_shape(last)})",
+        f"concat({_shape(before)}, ' ', {_shape(last)})",
+        _shape(last),
+    )
     return rows.selectExpr("*", f"posexplode(array({', '.join(endings)})) AS (vagueness, ending)")
 
 
@@ -49,9 +53,13 @@ def fit_name_rules(sheet: DataFrame) -> DataFrame:
         .selectExpr("*", "substring(chosen, length(stem) + 1) AS suffix")
     )
     votes = summarize(explained, [*_CONTEXT, *_RULE], votes="count(DISTINCT stop_code)")
-    best = best_per_group(votes.where(f"votes >= {_MIN_STATIONS}"), _CONTEXT, ["-votes", "length(suffix)", "casing = 'same'", *_RULE])
+    best = best_per_group(
+        votes.where(f"votes >= {_MIN_STATIONS}"), _CONTEXT, ["-votes", "length(suffix)", "casing = 'same'", *_RULE]
+    )
     voters = summarize(examples, _CONTEXT, n_stations="count(DISTINCT stop_code)")
-    return lookup_join(best, voters, _CONTEXT, growth=4).selectExpr(*_CONTEXT, *_RULE, "try_divide(votes, n_stations) AS confidence")
+    return lookup_join(best, voters, _CONTEXT, growth=4).selectExpr(
+        *_CONTEXT, *_RULE, "try_divide(votes, n_stations) AS confidence"
+    )
 
 
 def apply_name_rules(stations: DataFrame, rules: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def _candidates(stops: DataFrame) -> DataFrame:
     by_position = lookup_join(searches, nearest, ["lat", "lon", "pool", "block"], growth=4)
 
     # Where distance says nothing, all namesakes with one platform code look the same and one can stand for them.
-    namesakes = summarize(new.selectExpr("*", "lat IS NULL AS lost"), ["name", "pool", "platform", "lost"], label="min(label)")
+    namesakes = summarize(
+        new.selectExpr("*", "lat IS NULL AS lost"), ["name", "pool", "platform", "lost"], label="min(label)"
+    )
     by_name = lookup_join(old, namesakes, ["name", "pool", "platform"], match_nulls=["platform"])
     pair = ("pool", "stop_id AS old_id", "label AS new_id")
     return by_position.selectExpr(*pair).union(by_name.selectExpr(*pair)).distinct()
@@ -89,7 +91,9 @@ def _candidates(stops: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, stops: DataFrame) -> DataFrame:
     """Add ``distance_m`` and ``pattern``, the number of the pair's combination of agreement levels."""
     for side, condition in (("old", "is_old"), ("new", "NOT is_old")):
-        traits = stops.where(condition).selectExpr(f"stop_id AS {side}_id", f"struct(name, lat, lon, platform) AS {side}")
+        traits = stops.where(condition).selectExpr(
+            f"stop_id AS {side}_id", f"struct(name, lat, lon, platform) AS {side}"
+        )
         pairs = lookup_join(pairs, traits, [f"{side}_id"])
 
     def level(value: str, bounds: tuple[float, ...]) -> str:
@@ -118,7 +122,8 @@ def _fit(pairs: DataFrame) -> list[float]:
     fields as independent.
     """
     counts = np.zeros((2, int(np.prod(_LEVELS))))
-    for row in summarize(pairs, ["pattern"], wrong="count_if(old_id != new_id)", right="count_if(old_id = new_id)").collect():
+    record = summarize(pairs, ["pattern"], wrong="count_if(old_id != new_id)", right="count_if(old_id = new_id)")
+    for row in record.collect():
         counts[:, row.pattern] = row.wrong, row.right
     wrong, right = counts.reshape(2, *_LEVELS)
     if not right.any():

@@ -30,7 +30,9 @@ _NORMAL_IQR = 1.349
 _MIN_SPREAD = 0.05
 
 
-def _platform_counts(stop_times: DataFrame, reported_trips: DataFrame, running_trips: DataFrame, study: Study) -> DataFrame:
+def _platform_counts(
+    stop_times: DataFrame, reported_trips: DataFrame, running_trips: DataFrame, study: Study
+) -> DataFrame:
     """Arrivals per day, route and platform: as reported, on the days they really run, and without doubles."""
     views = reported_trips.selectExpr("*", "true AS as_reported").union(running_trips.selectExpr("*", "false"))
     trips = summarize(

@@ -56,7 +56,9 @@ def audit_code_fixes(stops: DataFrame, null_sheet: DataFrame, errant_sheet: Data
     ).union(errant_sheet.selectExpr("'errant_code'", "source", "stop_id", "stop_code_current", "stop_code_corrected"))
     fixes = summarize(listed, [*target, "new_code"], n_rows="count(*)")
     winners = summarize(active_fixes(listed, version), target, winner="min(new_code)")
-    codes = fill_null_stop_codes(stops.selectExpr("stop_id", "stop_code", "stop_code AS feed_code"), null_sheet, version)
+    codes = fill_null_stop_codes(
+        stops.selectExpr("stop_id", "stop_code", "stop_code AS feed_code"), null_sheet, version
+    )
 
     judged = lookup_join(fixes, codes.selectExpr("*", "true AS known"), ["stop_id"], "left")
     return lookup_join(judged, winners, target, "left", match_nulls=["old_code"]).selectExpr(

@@ -43,7 +43,8 @@ def _visits(stop_times: DataFrame, focus: Focus) -> DataFrame:
 
 def _through(rows: DataFrame, stop_times: DataFrame, focus: Focus) -> DataFrame:
     """Each row once per focus platform that its trip calls at, named in ``focus_stop_id``."""
-    return lookup_join(rows, _visits(stop_times, focus), ["trip_id"]).selectExpr("focus_stop_id", "* EXCEPT (focus_stop_id)")
+    visited = lookup_join(rows, _visits(stop_times, focus), ["trip_id"])
+    return visited.selectExpr("focus_stop_id", "* EXCEPT (focus_stop_id)")
 
 
 def trips_for_stop(trips: DataFrame, stop_times: DataFrame, focus: Focus) -> DataFrame:

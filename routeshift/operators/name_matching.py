@@ -19,7 +19,9 @@ _BEST_FIRST = ("-similarity", "distance", "id1", "id2", "source1", "source2")
 
 
 def _attach_stops(name_pairs: DataFrame, stops: DataFrame, fields: dict[str, str]) -> DataFrame:
-    first, second = (stops.selectExpr(*(f"{column} AS {field}{side}" for field, column in fields.items())) for side in "12")
+    first, second = (
+        stops.selectExpr(*(f"{column} AS {field}{side}" for field, column in fields.items())) for side in "12"
+    )
     pairs = pair_join(spread(lookup_join(name_pairs, first, ["name1"]), "id1"), second, ["name2"])
     return pairs.selectExpr(*(f"{field}{side}" for side in "12" for field in fields), "distance", "similarity")
 

@@ -43,7 +43,9 @@ def rides_from(calls: DataFrame, origins: DataFrame) -> DataFrame:
     """The fewest vehicles needed to reach each station from the ``origins``; null if it cannot be reached."""
 
     def ride(frontier: DataFrame) -> DataFrame:
-        boardings = summarize(lookup_join(calls, frontier, _STATION), JOURNEY, boarded="min(stop_sequence)", cost="min(cost) + 1")
+        boardings = summarize(
+            lookup_join(calls, frontier, _STATION), JOURNEY, boarded="min(stop_sequence)", cost="min(cost) + 1"
+        )
         return lookup_join(calls, boardings, JOURNEY, where="stop_sequence > boarded")
 
     return least_costs(_start_at(calls, origins, 0), _STATION, ride).withColumnRenamed("cost", "n_rides")
@@ -63,16 +65,17 @@ def earliest_arrivals(arrivals: DataFrame, origins: DataFrame, day: str, start_s
     def ride(frontier: DataFrame) -> DataFrame:
         # A call is boarded only in the pass in which it first comes within reach.
         in_reach = "arrival_s >= cost AND (previous_cost IS NULL OR arrival_s < previous_cost)"
-        boardings = summarize(
-            lookup_join(later_calls, frontier, station, where=in_reach), [*trip, "stop_sequence"], boarded_s="min(arrival_s)"
-        )
+        boardable = lookup_join(later_calls, frontier, station, where=in_reach)
+        boardings = summarize(boardable, [*trip, "stop_sequence"], boarded_s="min(arrival_s)")
         # A boarding adds nothing unless it is earlier than all those before it. Pruning stretch by stretch
         # bounds the window and at worst keeps a few needless ones.
         before = over([*trip, stretch("stop_sequence")], ["stop_sequence"], EARLIER_ROWS)
         useful = boardings.selectExpr(
             *trip, "stop_sequence AS boarded", "boarded_s", f"min(boarded_s) {before} <= boarded_s AS dominated"
         ).where("dominated IS NOT TRUE")
-        reached = lookup_join(later_calls, useful, trip, "semi", where="stop_sequence > boarded AND arrival_s >= boarded_s")
+        reached = lookup_join(
+            later_calls, useful, trip, "semi", where="stop_sequence > boarded AND arrival_s >= boarded_s"
+        )
         return reached.withColumnRenamed("arrival_s", "cost")
 
     stations = calls.select(*station).distinct()

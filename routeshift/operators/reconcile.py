@@ -55,7 +55,6 @@ def stop_identity_clusters(stop_versions: DataFrame, rule: EditRule = ACROSS_VER
     by_name = lookup_join(stop_versions, matched.distinct(), ["source", "stop_name"]).select("stop_id", "anchor")
 
     components = connected_components(by_code.union(by_name).union(matches.select("id1", "id2")))
-    clustered = lookup_join(stop_versions, components.withColumnRenamed("node", "stop_id"), ["stop_id"], "left").selectExpr(
-        "source", "stop_id", "coalesce(component, stop_id) AS cluster_id"
-    )
+    linked = lookup_join(stop_versions, components.withColumnRenamed("node", "stop_id"), ["stop_id"], "left")
+    clustered = linked.selectExpr("source", "stop_id", "coalesce(component, stop_id) AS cluster_id")
     return lookup_join(clustered, summarize(clustered, ["cluster_id"], cluster_size="count(*)"), ["cluster_id"])

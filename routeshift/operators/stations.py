@@ -52,7 +52,9 @@ def attach_canonical_stop(stops: DataFrame, stations: DataFrame, scope: Sequence
 
 def platform_usage_rank(stop_versions: DataFrame, usage: DataFrame) -> DataFrame:
     """Served platforms numbered by arrivals within their version and code; uncoded ones rank together."""
-    served = lookup_join(usage, stop_versions, _VERSION_PLATFORM).select("stop_id", "stop_code", *PLACE, "source", "n_stops")
+    served = lookup_join(usage, stop_versions, _VERSION_PLATFORM).select(
+        "stop_id", "stop_code", *PLACE, "source", "n_stops"
+    )
     return number_by_count(served, _VERSION_STATION, "n_stops", "stop_id", "n_stops_rank", nullable=["stop_code"])
 
 

@@ -9,7 +9,9 @@ from routeshift.primitives.polygons import bounding_box, containing_zone
 def ward_of_stops(stops: DataFrame, zones: DataFrame) -> DataFrame:
     """``stop_id``, ``ward_id`` and ``ward_number`` for the stops that lie strictly inside a ward."""
     points = stops.selectExpr("stop_id AS point_id", "stop_lon AS lon", "stop_lat AS lat")
-    return containing_zone(points, zones).selectExpr("point_id AS stop_id", "zone_id AS ward_id", "zone_number AS ward_number")
+    return containing_zone(points, zones).selectExpr(
+        "point_id AS stop_id", "zone_id AS ward_id", "zone_number AS ward_number"
+    )
 
 
 def assign_zones(stops: DataFrame, zones: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def ingest_feed(feed: Feed, out_dir: str) -> dict[str, DataFrame]:
 def ingest_wards(spark: SparkSession, geojson_path: str, out_dir: str) -> DataFrame:
     """Store a GeoJSON ward map, with its geometry parsed, as a new release; return it as stored."""
     with new_release(spark, out_dir) as release:
-        return write_parquet(parse_zones(read_zones(spark, geojson_path)), f"{release}/wards.parquet", compression="snappy")
+        return write_parquet(
+            parse_zones(read_zones(spark, geojson_path)), f"{release}/wards.parquet", compression="snappy"
+        )
 
 
 def validate_feed(feed: Feed, quarantine_dir: str) -> DataFrame:

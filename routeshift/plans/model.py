@@ -38,7 +38,9 @@ class Model:
     @cached_property
     def services(self) -> DataFrame:
         """One row per sampled service, service day and version."""
-        return self._service_labels.selectExpr("service_id", "inline(labels)").select("service_id", "day_of_week", "source")
+        return self._service_labels.selectExpr("service_id", "inline(labels)").select(
+            "service_id", "day_of_week", "source"
+        )
 
     @cached_property
     def selected_trips(self) -> DataFrame:
@@ -97,12 +99,16 @@ class Model:
     @cached_property
     def stop_versions(self) -> DataFrame:
         """The published stop lists of the versions if the feed has them, else the stops that each one serves."""
-        return self.feed.stop_versions if self.feed.has("stop_versions") else stations.stops_by_source(self.stops, self.arrivals)
+        return self.feed.stop_versions if self.feed.has("stop_versions") else stations.stops_by_source(
+            self.stops, self.arrivals
+        )
 
     @cached_property
     def version_stations(self) -> DataFrame:
         """Like :attr:`stations`, but for each version apart and from its own stop list."""
-        return stations.normalize_stops(self.stop_versions, arrivals.platform_usage(self.arrivals, ["source"]), ["source"])
+        return stations.normalize_stops(
+            self.stop_versions, arrivals.platform_usage(self.arrivals, ["source"]), ["source"]
+        )
 
     @cached_property
     def stop_wards(self) -> DataFrame:

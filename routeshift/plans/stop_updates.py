@@ -23,7 +23,8 @@ def merge_stop_lines(stored: DataFrame, lines: DataFrame, **totals: str) -> Data
 
     The stored row competes with the lines, so a file that lands late or twice cannot undo a newer export.
     """
-    contenders = lookup_join(stored, lines.select("stop_id"), ["stop_id"], "semi").union(lines.selectExpr(*stored.columns))
+    mentioned = lookup_join(stored, lines.select("stop_id").distinct(), ["stop_id"], "semi")
+    contenders = mentioned.union(lines.selectExpr(*stored.columns))
     newest = f"max_by(struct({', '.join([*_DETAILS, *ORIGIN])}), struct({', '.join(ORIGIN)}))"
     return summarize(contenders, ["stop_id"], newest=newest, **totals).selectExpr("stop_id", "newest.*", *totals)
 
@@ -44,8 +45,6 @@ def upsert_stop_lines(table: UpsertTable, lines: DataFrame) -> DataFrame:
 def merge_outcomes(stored: DataFrame, starting_stops: DataFrame) -> DataFrame:
     """The stored stops with their ``file_id`` and an ``outcome``: inserted, updated or unchanged."""
     details = f"struct({', '.join(_DETAILS)})"
-    return lookup_join(stored, starting_stops.selectExpr("stop_id", f"{details} AS original"), ["stop_id"], "left").selectExpr(
-        *STOPS,
-        "file_id",
-        f"CASE WHEN original IS NULL THEN 'inserted' WHEN original = {details} THEN 'unchanged' ELSE 'updated' END AS outcome",
-    )
+    originals = starting_stops.selectExpr("stop_id", f"{details} AS original")
+    outcome = f"if(original IS NULL, 'inserted', if(original = {details}, 'unchanged', 'updated'))"
+    return lookup_join(stored, originals, ["stop_id"], "left").selectExpr(*STOPS, "file_id", f"{outcome} AS outcome")

@@ -76,7 +76,9 @@ def _cut(points: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
         f"try_divide({axis} - low.{axis}, high.{axis} - low.{axis}) * {_CUTS_PER_AXIS}), 0)))"
         for axis in _AXES
     )
-    return lookup_join(points, boxes, [key, "box"]).selectExpr(key, "lat", "lon", *_AXES, f"concat(box, {digits}) AS box")
+    return lookup_join(points, boxes, [key, "box"]).selectExpr(
+        key, "lat", "lon", *_AXES, f"concat(box, {digits}) AS box"
+    )
 
 
 def _measure_children(pairs: DataFrame, boxes: DataFrame, key: str) -> DataFrame:

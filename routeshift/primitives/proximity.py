@@ -27,7 +27,9 @@ def _pairs(points: DataFrame, others: DataFrame, radius: str, keys: Sequence[str
     for cell, axis in zip(_CELL, cartesian_m("lat", "lon").values()):
         lower = f"floor({axis} / {width} - 0.5D)"
         probes = probes.selectExpr("*", f"explode(array({lower}, {lower} + 1)) AS {cell}")
-    index = others.where(is_position("other_lat", "other_lon")).selectExpr("*", *_cells("other_lat", "other_lon", width))
+    index = others.where(is_position("other_lat", "other_lon")).selectExpr(
+        "*", *_cells("other_lat", "other_lon", width)
+    )
     return (
         pair_join(probes, index, [*_CELL, *keys], growth=growth)
         .drop(*_CELL)
@@ -57,7 +59,8 @@ def nearest_within(points: DataFrame, others: DataFrame, radius_m: float, keys:
     place = [*keys, "lat", "lon"]
     radii = ", ".join(literal(radius_m / 4**step) for step in range(_NARROWING_STEPS + 1))
     at_each_radius = f"explode(array({radii})) AS _radius"
-    targets = summarize(others.where(is_position("lat", "lon")), place, label="min(label)").selectExpr("*", at_each_radius)
+    distinct_others = summarize(others.where(is_position("lat", "lon")), place, label="min(label)")
+    targets = distinct_others.selectExpr("*", at_each_radius)
 
     # Two points in one cube half a radius wide are well within that radius of each other.
     own_cell = _cells("lat", "lon", "(_radius / 2)")
@@ -68,5 +71,7 @@ def nearest_within(points: DataFrame, others: DataFrame, radius_m: float, keys:
 
     index = targets.withColumnsRenamed({"lat": "other_lat", "lon": "other_lon"})
     found = _pairs(searches, index, "_radius", [*keys, "_radius"], growth=_NARROWING_STEPS + 1)
-    closest = found.selectExpr(*place, "label", "distance_m", f"min(distance_m) {over(place, ['distance_m'])} AS _least")
+    closest = found.selectExpr(
+        *place, "label", "distance_m", f"min(distance_m) {over(place, ['distance_m'])} AS _least"
+    )
     return best_per_group(closest.where(f"distance_m <= _least + {TIE_M}D").drop("_least"), place, ["label"])

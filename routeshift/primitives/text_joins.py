@@ -102,7 +102,9 @@ def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> Dat
     bands = ceil(log(miss_rate) / log(1 - min_jaccard**_HASHES_PER_BAND)) if min_jaccard < 1 else 1
     buckets = stage(_signatures(names, bands), "signatures").selectExpr("*", "explode(buckets) AS bucket")
     left, right = (
-        buckets.where(f"on_{side}").selectExpr("bucket", *(f"{name} AS {side}_{name}" for name in ("name", "size", "low", "high")))
+        buckets.where(f"on_{side}").selectExpr(
+            "bucket", *(f"{name} AS {side}_{name}" for name in ("name", "size", "low", "high"))
+        )
         for side in ("left", "right")
     )
     # Each trigram sets one of 128 bits. Every bit in which two names differ proves a trigram that they do not

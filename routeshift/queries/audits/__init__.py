@@ -54,7 +54,9 @@ def dropped_trips(
     dropped = stage(audits.dropped_trips(stranded, model.feed.stop_times, model.feed.trips), "dropped-trips")
     reports = {"stranded_stop_ids": stranded, "dropped_trip_ids": dropped.select("trip_id")}
     with output_release(spark, out_dir) as release:
-        run_together(spark, {name: partial(write_csv_report, ids, f"{release}/{name}.csv") for name, ids in reports.items()})
+        run_together(
+            spark, {name: partial(write_csv_report, ids, f"{release}/{name}.csv") for name, ids in reports.items()}
+        )
     return dropped
 
 

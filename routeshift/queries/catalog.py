@@ -27,7 +27,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 @cache
 def _definitions() -> dict[str, str]:
     entries = (entry for topic in TOPICS for entry in files(f"{__package__}.{topic}").iterdir())
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries if entry.name.endswith(".sql")}
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries if entry.name.endswith(".sql")
+    }
 
 
 def has_definition(name: str) -> bool:

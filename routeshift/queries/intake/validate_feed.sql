@@ -5,7 +5,8 @@ SELECT 'bad_exception', count(*) FROM dated_exceptions WHERE date IS NULL OR coa
 UNION ALL
 SELECT 'bad_position', count(*) FROM stops WHERE (abs(stop_lat) <= 90 AND abs(stop_lon) <= 180) IS NOT TRUE
 UNION ALL
-SELECT 'unknown_service', count(*) FROM trips ANTI JOIN calendar USING (service_id) ANTI JOIN calendar_dates USING (service_id)
+SELECT 'unknown_service', count(*)
+FROM trips ANTI JOIN calendar USING (service_id) ANTI JOIN calendar_dates USING (service_id)
 UNION ALL
 SELECT 'unknown_trip', count(*) FROM stop_times WHERE trip_id NOT IN (SELECT trip_id FROM trips)
 UNION ALL

@@ -27,7 +27,9 @@ def station_profile_clusters(spark: SparkSession, data_dir: str, study: Study =
     """Each station's kind of weekday service in each version, such as all day or peak only."""
     model = Model.from_folder(spark, data_dir, study)
     profiles = station_kinds.daily_profiles(relabel_source(stop_frequency(model.arrivals, model.stops), study), study)
-    return station_kinds.cluster_profiles(profiles, study, k).select("source", "stop_code", "n_stop_times", "cluster_id")
+    return station_kinds.cluster_profiles(profiles, study, k).select(
+        "source", "stop_code", "n_stop_times", "cluster_id"
+    )
 
 
 def learned_stop_matcher(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -47,5 +49,7 @@ def flag_suspect_service_changes(
     """Every route's and station's change per service day, judged normal, unusual or the likely work of a fault."""
     model = Model.from_folder(spark, data_dir, study)
     exact = Model(model.feed, replace(study, calendar_mode="exact"))
-    counts = suspect_changes.service_counts(model.feed.stop_times, model.arrival_trips, exact.arrival_trips, model.stops, study)
+    counts = suspect_changes.service_counts(
+        model.feed.stop_times, model.arrival_trips, exact.arrival_trips, model.stops, study
+    )
     return suspect_changes.flag_suspect_changes(counts, study, threshold)

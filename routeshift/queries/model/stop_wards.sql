@@ -9,7 +9,8 @@ WITH rings AS (
     SELECT stop_id, objectid, ward
     FROM stops JOIN edges ON stop_lat BETWEEN least(py, qy) AND greatest(py, qy)
     GROUP BY stop_id, objectid, ward, part
-    HAVING count_if((py > stop_lat) <> (qy > stop_lat) AND stop_lon < px + (stop_lat - py) * (qx - px) / (qy - py)) % 2 = 1
+    HAVING count_if((py > stop_lat) <> (qy > stop_lat)
+                    AND stop_lon < px + (stop_lat - py) * (qx - px) / (qy - py)) % 2 = 1
        AND NOT bool_or((qx - px) * (stop_lat - py) = (qy - py) * (stop_lon - px)
                        AND stop_lon BETWEEN least(px, qx) AND greatest(px, qx))
 )

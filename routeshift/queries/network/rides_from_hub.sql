@@ -9,7 +9,8 @@ WITH RECURSIVE stations AS (
     UNION ALL
     SELECT DISTINCT r.source, r.service_id, alight, r.n_rides + 1
     FROM reach r JOIN rides USING (source, service_id, stop_code)
-    ANTI JOIN recurring.reach seen ON seen.source = r.source AND seen.service_id = r.service_id AND seen.stop_code = alight
+    ANTI JOIN recurring.reach seen
+           ON seen.source = r.source AND seen.service_id = r.service_id AND seen.stop_code = alight
     WHERE alight IS NOT NULL
 )
 SELECT * FROM stations LEFT JOIN reach USING (source, service_id, stop_code)

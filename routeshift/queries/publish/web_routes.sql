@@ -13,5 +13,8 @@ WITH signs AS (
     FROM signs
     GROUP BY signs.source, line, direction_id
 )
-SELECT *, rank() OVER (ORDER BY if(route_id SIMILAR TO '[0-9]{1,9}', route_id, NULL)::INT, direction_id, source) AS sort_rank
+SELECT *,
+       rank() OVER (
+           ORDER BY if(route_id SIMILAR TO '[0-9]{1,9}', route_id, NULL)::INT, direction_id, source
+       ) AS sort_rank
 FROM lines

@@ -1,6 +1,9 @@
 -- uses: sampled_calls
 WITH routes AS (
-    SELECT source, route_id, list(DISTINCT stop_code) AS codes FROM sampled_calls WHERE stop_code IS NOT NULL GROUP BY ALL
+    SELECT source, route_id, list(DISTINCT stop_code) AS codes
+    FROM sampled_calls
+    WHERE stop_code IS NOT NULL
+    GROUP BY ALL
 )
 SELECT p.route_id, len(p.codes) AS n_stations, q.route_id AS successor_route_id,
        if(q.route_id IS NULL, NULL, len(list_intersect(p.codes, q.codes))) AS n_shared,

@@ -2,7 +2,8 @@
 WITH grams AS (
     SELECT *, count(*) OVER (PARTITION BY source, stop_name) AS size
     FROM (
-        SELECT DISTINCT source, stop_name, substring(lower(stop_name), unnest(range(1, length(stop_name) - 1)), 3) AS gram
+        SELECT DISTINCT source, stop_name,
+                        substring(lower(stop_name), unnest(range(1, length(stop_name) - 1)), 3) AS gram
         FROM stop_versions
     )
 )

@@ -52,7 +52,10 @@ def read_csv_table(spark: SparkSession, path: str, table: str, dialect: CsvDiale
     if missing:
         raise ValueError(f"{path} lacks the {table} columns {missing}")
     return raw.selectExpr(
-        *(f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in TABLES[table].items())
+        *(
+            f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in TABLES[table].items()
+        )
     )
 
 

@@ -51,7 +51,11 @@ TABLES = {
     "feed_files": {"file_id": "bigint", "file_name": "string", "exported_at": "timestamp_ntz", "content": "string"},
 }
 
-_ARRIVALS = {**STOP_TIMES, "arrival_time_frac": "double", **_text("service_window", "source", "service_id", "stop_code")}
+_ARRIVALS = {
+    **STOP_TIMES,
+    "arrival_time_frac": "double",
+    **_text("service_window", "source", "service_id", "stop_code"),
+}
 
 # What the load writes. In ``trips`` and ``stop_times``, ``service_id`` is the service day.
 MODEL_TABLES = {

@@ -13,7 +13,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 
 def read_table_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of an input table as they land. The limit bounds the work of one micro-batch."""
-    return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 @dataclass(frozen=True)

@@ -20,9 +20,25 @@ ROUTES += ["40000", "999999999", "1234567890", "7-1\n"]
 HEADSIGNS = [None, "", "Centre", "centre", "Centre ", 'The "Loop", east', "Two\nlines", "Été", "back\\slash"]
 NAMES = [None, "", "A", "AB", "MILL / OAK", "OAK / MILL", "MILL / OAKS", "Mill / Oak", "MILL/OAK", "MILL / ÖAK"]
 NAMES += ["MILL / OAK / ELM", "OAK / OAK", "HARBOUR STATION 1A", "HARBOUR STATION 1B", "HARBOUR  STATION", "HARBOR STN"]
-NAMES += [" HARBOUR STATION", 'PIER "9", WEST', "\U0001f68c DEPOT GATE", "\U0001f68c DEPOT GATES", "\N{FULLWIDTH TILDE}"]
+NAMES += [
+    " HARBOUR STATION",
+    'PIER "9", WEST',
+    "\U0001f68c DEPOT GATE",
+    "\U0001f68c DEPOT GATES",
+    "\N{FULLWIDTH TILDE}",
+]
 NAMES += ["LONG " * 50 + "ROAD", "LONG " * 50 + "ROAM"]
-BAD_TIMES = [None, "", "TBD", "07:45", "12:61:00", " 09:10:00", "09:10:00\n", "100:00:00", "\N{ARABIC-INDIC DIGIT SEVEN}:05:00"]
+BAD_TIMES = [
+    None,
+    "",
+    "TBD",
+    "07:45",
+    "12:61:00",
+    " 09:10:00",
+    "09:10:00\n",
+    "100:00:00",
+    "\N{ARABIC-INDIC DIGIT SEVEN}:05:00",
+]
 POSITIONS = [(None, None), (45.0, None), (0.0, 0.0), (91.0, 7.0), (45.0, 181.0), (float("nan"), 7.0), (90.0, 0.0)]
 POSITIONS += [(10.0, 179.9997), (10.0, -179.9998), (45.0, 7.0), (45.01, 7.005), (45.005, 7.0), (45.003, 7.003)]
 SEQUENCE_STYLES = [(1, 1)] * 5 + [(0, 1), (10, 10), (58, 1), (-3, 1), (65_530, 2), (-2_000_000_000, 300_000_000)]
@@ -48,11 +64,14 @@ def _wards() -> list[tuple]:
 
 
 def _delivery(random: Random, columns: list[str], values: dict[str, list[str]]) -> str:
-    header = random.sample(columns, len(columns) - random.choice([0, 0, 1])) + random.choice([[], ["extra"], [columns[1]]])
+    header = random.sample(columns, len(columns) - random.choice([0, 0, 1]))
+    header += random.choice([[], ["extra"], [columns[1]]])
     lines = [",".join(random.choice([name, name, f'"{name}"']) for name in header)]
     awkward = ["", '""', "plain", " padded ", '"a, ""b"""', 'bare "quote"', "007"] * 6 + ['"open', '"a"b', "a,b"]
     for _ in range(random.randrange(14)):
-        lines.append(",".join(random.choice(values.get(name, awkward)) for name in header) if random.random() < 0.9 else "")
+        lines.append(
+            ",".join(random.choice(values.get(name, awkward)) for name in header) if random.random() < 0.9 else ""
+        )
     ending = random.choice(["\n", "\r\n"])
     return random.choice(["", chr(0xFEFF)]) + ending.join(lines) + random.choice([ending, "", "\r"])
 
@@ -73,7 +92,10 @@ def _feed_files(random: Random, stop_ids: list[str]) -> list[tuple]:
 
 def _stop_times(random: Random, trip_ids: list[str], stop_ids: list[str]) -> list[tuple]:
     journeys = [
-        (random.choice(SEQUENCE_STYLES), random.choices([*stop_ids[start : start + 9], "ghost"], k=random.randint(1, 9)))
+        (
+            random.choice(SEQUENCE_STYLES),
+            random.choices([*stop_ids[start : start + 9], "ghost"], k=random.randint(1, 9)),
+        )
         for start in random.choices(range(len(stop_ids) - 4), k=45)
     ]
     rows = []
@@ -142,7 +164,13 @@ def write_odd_feed(folder: Path, seed: int) -> str:
             for stop_id in random.choices(stop_ids[:30], k=50)
         ],
         station_name_fixes=[
-            (choice(FIX_VERSIONS), row[1], row[0], choice([row[2], row[2], "OLD"]), choice([None, "", "Mill", "Oak, Old"]))
+            (
+                choice(FIX_VERSIONS),
+                row[1],
+                row[0],
+                choice([row[2], row[2], "OLD"]),
+                choice([None, "", "Mill", "Oak, Old"]),
+            )
             for row in random.choices(stops, k=120)
         ],
         forced_trips=[(choice(ROUTES), None, choice([*trip_ids, None])) for _ in range(300)],

@@ -24,12 +24,14 @@ from tests.support import assert_matches_sql, assert_same_rows, frame
 
 # A made-up feed with shuffled, extra and missing columns, a byte-order mark, CRLF and no final line end.
 FEED_FILES = {
-    "calendar.txt": "service_id,friday,start_date,end_date\nOLD,1,20250301,20250426\nNEW,1,20250427,20250628\nBAD,1,20250230,\n",
-    "stops.txt": chr(0xFEFF) + 'stop_name,zone,stop_id,stop_code,stop_lat,stop_lon\r\n"MILL, ""A""",x,01,0512,1.5,1.5\r\n'
-    " MILL B ,x,02,,1.6,1.6\r\nYARD,x,03,,north,9",
-    "trips.txt": "route_id,service_id,trip_id,trip_headsign,direction_id\n7,OLD,007,Été,0\n7-1,NEW,7-1,,0\n7,BAD,off,,0\n",
-    "stop_times.txt": "trip_id,arrival_time,stop_id,stop_sequence\n007,16:00:00,01,1\n007,16:10:00,02,2\n7-1,9:00:00,01,1\n"
-    "off,10:00:00,03,1\n",
+    "calendar.txt": "service_id,friday,start_date,end_date\n"
+    "OLD,1,20250301,20250426\nNEW,1,20250427,20250628\nBAD,1,20250230,\n",
+    "stops.txt": f"{chr(0xFEFF)}stop_name,zone,stop_id,stop_code,stop_lat,stop_lon\r\n"
+    '"MILL, ""A""",x,01,0512,1.5,1.5\r\n MILL B ,x,02,,1.6,1.6\r\nYARD,x,03,,north,9',
+    "trips.txt": "route_id,service_id,trip_id,trip_headsign,direction_id\n"
+    "7,OLD,007,Été,0\n7-1,NEW,7-1,,0\n7,BAD,off,,0\n",
+    "stop_times.txt": "trip_id,arrival_time,stop_id,stop_sequence\n"
+    "007,16:00:00,01,1\n007,16:10:00,02,2\n7-1,9:00:00,01,1\noff,10:00:00,03,1\n",
     "null_code_fixes.csv": 'source,stop_id,stop_code,notes\nrevised-2025-04,02,0512,sign says "0512"',
     "station_name_fixes.csv": "source,stop_code,stop_id_normalized,stop_name_normalized,stop_name_corrected\n"
     'revised-2025-04,0512,01,"MILL, ""A""",Mill\nrevised-2025-04-OFF,0512,02, MILL B ,""\n',
@@ -99,11 +101,14 @@ def test_csv_conversion_loses_nothing(spark, tmp_path):
     texts = [None, "", " padded ", "007", 'a,"b"', "line\nbreak", "cr\r\nlf", "back\\slash\\", "#hash", "Été", '""']
     rows = frame(spark, "text string, number double", [(text, 0.1 + index / 3e7) for index, text in enumerate(texts)])
     rows.write.parquet(str(tmp_path / "in"))
-    assert sorted(parquet_to_csv(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect(), key=repr) == sorted(rows.collect(), key=repr)
+    read_back = parquet_to_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(read_back.collect(), key=repr) == sorted(rows.collect(), key=repr)
 
 
 def test_from_gtfs_files_to_published_csv(spark, gtfs_dir, tmp_path):
-    model = load_model(spark, gtfs_dir, f"{tmp_path}/model", sheets_dir=gtfs_dir, wards_path=f"{gtfs_dir}/wards.geojson")
+    model = load_model(
+        spark, gtfs_dir, f"{tmp_path}/model", sheets_dir=gtfs_dir, wards_path=f"{gtfs_dir}/wards.geojson"
+    )
     assert [record["stop_id"] for record in csv_records(f"{model.path}/uncoded_stops")] == ["03"]
     assert_same_rows(model.tables["stop_times_unused"].select("trip_id", "source"), [("off", None)])
     export_web(model, f"{tmp_path}/web")
@@ -132,11 +137,23 @@ def test_exported_files_are_compressed_and_sorted_with_nulls_last(spark, data_di
     orders = {
         "stops_normalized": lambda row: [row["stop_code"]],
         "stop_times_by_stop": lambda row: [row["source"], row["service_id"], row["service_window"], row["stop_code"]],
-        "stop_times": lambda row: [row["stop_lat_normalized"], row["stop_lon_normalized"], row["source"], row["service_id"]],
-        "routes": lambda row: [int(row["route_id"]) if row["route_id"].isdigit() else None, row["direction_id"], row["source"]],
+        "stop_times": lambda row: [
+            row["stop_lat_normalized"],
+            row["stop_lon_normalized"],
+            row["source"],
+            row["service_id"],
+        ],
+        "routes": lambda row: [
+            int(row["route_id"]) if row["route_id"].isdigit() else None,
+            row["direction_id"],
+            row["source"],
+        ],
     }
     for name, order in orders.items():
-        parts = [pq.ParquetFile(path) for path in sorted(Path(latest_release(spark, str(tmp_path)), f"{name}.parquet").glob("part-*"))]
+        parts = [
+            pq.ParquetFile(path)
+            for path in sorted(Path(latest_release(spark, str(tmp_path)), f"{name}.parquet").glob("part-*"))
+        ]
         assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"GZIP"}
         keys = [[(value is None, value) for value in order(row)] for part in parts for row in part.read().to_pylist()]
         assert keys and keys == sorted(keys), name
@@ -144,11 +161,16 @@ def test_exported_files_are_compressed_and_sorted_with_nulls_last(spark, data_di
 
 def test_a_filled_in_worksheet_renames_its_stations(spark, odd_dir, tmp_path):
     worksheet = audits.name_correction_worksheet(spark, odd_dir, out_dir=str(tmp_path))
-    sheet = read_csv_table(spark, f"{latest_release(spark, str(tmp_path))}/name_worksheet.csv", "station_name_fixes", LOSSLESS)
+    sheet = read_csv_table(
+        spark, f"{latest_release(spark, str(tmp_path))}/name_worksheet.csv", "station_name_fixes", LOSSLESS
+    )
     assert_same_rows(sheet, worksheet)
     filled = Model(Feed.from_tables(spark, station_name_fixes=sheet.replace("", "Chosen", "stop_name_corrected")))
-    renamed = filled.with_display_names(Model.from_folder(spark, odd_dir).stations).where("stop_name_normalized = 'Chosen'")
-    assert_same_rows(renamed.select("stop_code"), worksheet.where("stop_name_normalized IS NOT NULL").select("stop_code"))
+    unnamed = Model.from_folder(spark, odd_dir).stations
+    renamed = filled.with_display_names(unnamed).where("stop_name_normalized = 'Chosen'")
+    assert_same_rows(
+        renamed.select("stop_code"), worksheet.where("stop_name_normalized IS NOT NULL").select("stop_code")
+    )
 
 
 def test_reports_are_sorted_and_keep_a_null_row(spark, data_dir, tmp_path):
@@ -179,8 +201,15 @@ def stop_lines(spark, *files: tuple[int, int, str]):
 def test_rejected_lines_say_why(spark):
     # Made-up damage, one kind per line.
     lines = stop_lines(spark, (1, 1, 'stop_id,stop_lat\n1,2\n\n"1,2\n1\n,2\n1,1e3'), (2, 1, '"stop_id\n1'))
-    expected = [(1, 4, "broken_quoting"), (1, 5, "wrong_field_count"), (1, 6, "missing_stop_id"), (1, 7, "bad_coordinate")]
-    assert_same_rows(deliveries.rejected(lines).select("file_id", "line_no", "reject_reason"), [*expected, (2, 2, "broken_header")])
+    expected = [
+        (1, 4, "broken_quoting"),
+        (1, 5, "wrong_field_count"),
+        (1, 6, "missing_stop_id"),
+        (1, 7, "bad_coordinate"),
+    ]
+    assert_same_rows(
+        deliveries.rejected(lines).select("file_id", "line_no", "reject_reason"), [*expected, (2, 2, "broken_header")]
+    )
 
 
 def test_late_and_repeated_stop_files_change_nothing(spark, tmp_path):
@@ -190,7 +219,9 @@ def test_late_and_repeated_stop_files_change_nothing(spark, tmp_path):
         table = stop_updates.open_stop_table(spark, str(tmp_path), starting)
         stored = stop_updates.upsert_stop_lines(table, deliveries.accepted(stop_lines(spark, delivery)))
     outcomes = stop_updates.merge_outcomes(stored, starting).select("stop_code", "stop_name", "file_id", "outcome")
-    assert_same_rows(outcomes, [(None, "NEWER", 1, "updated"), ("B", "SECOND", None, "unchanged"), (None, "THIRD", 2, "inserted")])
+    assert_same_rows(
+        outcomes, [(None, "NEWER", 1, "updated"), ("B", "SECOND", None, "unchanged"), (None, "THIRD", 2, "inserted")]
+    )
 
 
 def test_upserts_survive_replays_torn_writes_and_compaction(spark, tmp_path):

@@ -23,11 +23,15 @@ def test_clock_times_pass_midnight_and_reject_anything_irregular(spark):
     valid = {"25:10:30": 90630, "7:05:00": 25500, "00:00:00": 0, "99:59:59": 359999}
     invalid = [None, "", "07:45", "12:60:00", "12:00:60", " 9:00:00", "09:00:00\n", "100:00:00", "-1:00:00"]
     check(spark, clock.clock_seconds("x"), valid | dict.fromkeys(invalid))
-    check(spark, clock.clock_text(clock.clock_seconds("x")), {"7:05:09": "07:05:09", "26:00:00": "26:00:00", None: None})
+    check(
+        spark, clock.clock_text(clock.clock_seconds("x")), {"7:05:09": "07:05:09", "26:00:00": "26:00:00", None: None}
+    )
 
 
 def test_hour_fraction_ignores_seconds(spark):
-    expected = {f"{hour}:{minute:02}:59": round(hour + minute / 60, 2) for hour in (0, 6, 29, 99) for minute in range(60)}
+    expected = {
+        f"{hour}:{minute:02}:59": round(hour + minute / 60, 2) for hour in (0, 6, 29, 99) for minute in range(60)
+    }
     check(spark, clock.hour_fraction(clock.clock_seconds("x")), expected)
 
 

@@ -46,14 +46,17 @@ def test_trip_estimates_are_close_and_arrival_counts_exact(spark, folder):
 
 def test_every_revised_hop_gets_a_prediction(spark, folder):
     predicted = learned.learned_run_times(spark, folder).collect()
-    assert_same_rows([row[:3] for row in predicted], [row[1:] for row in truth(folder, "timed_hops") if row[0] == "revised"])
+    assert_same_rows(
+        [row[:3] for row in predicted], [row[1:] for row in truth(folder, "timed_hops") if row[0] == "revised"]
+    )
     assert predicted and all(0 <= row.predicted_s <= 3600 for row in predicted)
 
 
 def test_run_times_beat_the_overall_median(spark, data_dir):
     baseline = median(run_s for source, *_, run_s in truth(data_dir, "timed_hops") if source == "legacy")
     rows = learned.learned_run_times(spark, data_dir).collect()
-    assert mean(abs(row.run_s - row.predicted_s) for row in rows) < 0.4 * mean(abs(row.run_s - baseline) for row in rows)
+    error = mean(abs(row.run_s - row.predicted_s) for row in rows)
+    assert error < 0.4 * mean(abs(row.run_s - baseline) for row in rows)
 
 
 @pytest.mark.parametrize(("services", "expected"), [(["old", "new"], 60.0), (["new"], None)])
@@ -64,7 +67,9 @@ def test_predictions_never_see_revised_run_times(spark, tmp_path, services, expe
         calendar=CALENDAR,
         stops=[("1", "A", None, 45.0, 7.0), ("2", "B", None, 45.0, 7.01)],
         trips=[(name, "7", name) for name in services],
-        stop_times=[call for name in services for call in ((name, "08:00:00", None, "1", 1), (name, ends[name], None, "2", 2))],
+        stop_times=[
+            call for name in services for call in ((name, "08:00:00", None, "1", 1), (name, ends[name], None, "2", 2))
+        ],
     )
     assert_same_rows(learned.learned_run_times(spark, feed), [("new", 1, 1800, expected)])
 
@@ -92,13 +97,19 @@ def test_the_matcher_recovers_the_pairs_that_hidden_codes_reveal(spark, data_dir
     assert all(row.score is None if row.revised_stop_id is None else 0 <= row.score <= 1 for row in rows)
     matches = {row.legacy_stop_id: row.revised_stop_id for row in rows}
     coded = [row for row in vanished if row.stop_code]
-    assert mean(matches[row.stop_id] == new_ids[row.stop_code] for row in coded if codes[row.stop_code] == 2 and row.stop_code in new_ids) >= 0.9
+    checkable = [row for row in coded if codes[row.stop_code] == 2 and row.stop_code in new_ids]
+    assert mean(matches[row.stop_id] == new_ids[row.stop_code] for row in checkable) >= 0.9
     assert mean(matches[row.stop_id] is not None for row in coded if row.stop_code not in new_ids) <= 0.1
 
 
 def test_a_removed_stop_does_not_take_the_successor_of_the_one_facing_it(spark):
     sources = DEFAULT_STUDY.sources
-    kept = [(f"{n}{side}", None, f"ROAD {n * 7919}", 45 + n / 200, 7 + side / 4000, None, source) for n in range(60) for side in (0, 1) for source in sources]
+    kept = [
+        (f"{n}{side}", None, f"ROAD {n * 7919}", 45 + n / 200, 7 + side / 4000, None, source)
+        for n in range(60)
+        for side in (0, 1)
+        for source in sources
+    ]
     changed = [
         ("north", None, "MILL / OAK", 46.0, 7.0, None, "legacy"),
         ("south", None, "MILL / OAK", 46.0, 7.00025, None, "legacy"),
@@ -116,7 +127,9 @@ def test_name_rules_reproduce_held_out_fixes(spark, data_dir):
         in_fold = f"pmod(hash(stop_code), 3) = {fold}"
         held_out = {f"held-{index}": row for index, row in enumerate(sheet.where(in_fold).collect())}
         blank = [(ACTIVE, code, "1", row.stop_name_normalized, "") for code, row in held_out.items()]
-        filled = station_names.suggest_station_names(frame(spark, "station_name_fixes", blank), sheet.where(f"NOT {in_fold}"))
+        filled = station_names.suggest_station_names(
+            frame(spark, "station_name_fixes", blank), sheet.where(f"NOT {in_fold}")
+        )
         hits += [row.stop_name_corrected == held_out[row.stop_code].stop_name_corrected for row in filled.collect()]
     assert len(hits) == sheet.count()
     assert mean(hits) >= 0.7
@@ -126,7 +139,14 @@ def test_name_rules_follow_the_editor_and_leave_unfamiliar_names_alone(spark):
     places = ["ELM PARK", "OLD FORD", "WEST QUAY"]
     sheet = [("legacy", place, "1", f"{place} 2B", f"{place.title()} Station") for place in places]
     sheet += [(ACTIVE, f"{place}-T", "1", f"{place} TERMINAL C", place.title()) for place in places]
-    names = {"a": "NEW  BARN 14A", "b": "HILL TERMINAL D", "c": "MILL / OAK", "OLD FORD": "FORD 1", "ELM PARK-T": "ELM PARK TERMINAL C", "d": None}
+    names = {
+        "a": "NEW  BARN 14A",
+        "b": "HILL TERMINAL D",
+        "c": "MILL / OAK",
+        "OLD FORD": "FORD 1",
+        "ELM PARK-T": "ELM PARK TERMINAL C",
+        "d": None,
+    }
     worksheet = frame(spark, "station_name_fixes", [(ACTIVE, code, "1", name, "") for code, name in names.items()])
     suggested = station_names.suggest_station_names(worksheet, frame(spark, "station_name_fixes", sheet))
     assert_same_rows(
@@ -172,4 +192,6 @@ def test_planted_faults_are_suspect_and_a_real_increase_is_not(spark, tmp_path):
         ("closed", "withdrawn", None),
     ]
     expected = [(prefix + name, *verdict) for name, *verdict in verdicts for prefix in ("", "at-")]
-    assert_same_rows(flagged.select("entity_id", "verdict", "likely_fault"), [*expected, ("at-recoded", "suspect", "missing_code")])
+    assert_same_rows(
+        flagged.select("entity_id", "verdict", "likely_fault"), [*expected, ("at-recoded", "suspect", "missing_code")]
+    )

@@ -24,7 +24,9 @@ def call(trip_id: str, time: str | None, stop_id: str, sequence: int = 1) -> tup
 
 def test_simple_labels_test_flags_and_dates_apart_while_exact_ones_do_not(spark):
     calendar = [EVERY_DAY, ("SUN", 0, 0, 0, 0, 0, 0, 1, "20250411", "20250411")]
-    assert_same_rows(model_of(spark, calendar=calendar).services, [("D", "weekday", "revised"), ("SUN", "sunday", "legacy")])
+    assert_same_rows(
+        model_of(spark, calendar=calendar).services, [("D", "weekday", "revised"), ("SUN", "sunday", "legacy")]
+    )
     every_label = [("D", day, source) for day in ("weekday", "saturday", "sunday") for source in ("legacy", "revised")]
     assert_same_rows(model_of(spark, EXACT, calendar=calendar).services, every_label)
 
@@ -60,7 +62,11 @@ def test_listed_trips_are_forced_only_on_forced_routes_and_never_relabelled(spar
 
 
 def test_arrivals_take_their_least_label_unless_the_calendar_is_exact(spark):
-    tables = {"calendar_dates": [("W", "20250412", 1)], "trips": [("t", "7", "W")], "stop_times": [call("t", None, "1")]}
+    tables = {
+        "calendar_dates": [("W", "20250412", 1)],
+        "trips": [("t", "7", "W")],
+        "stop_times": [call("t", None, "1")],
+    }
     assert_same_rows(model_of(spark, **tables).stop_times.select("service_id"), [("saturday",)])
     assert_same_rows(model_of(spark, EXACT, **tables).stop_times.select("service_id"), [("saturday",), ("weekday",)])
 
@@ -135,7 +141,8 @@ def test_only_a_stop_that_always_starts_trips_is_a_layup(spark):
 
 
 def test_journeys_filter_on_the_sequence_value_not_its_position(spark):
-    calls = [call("tens", None, "1", number) for number in (10, 20)] + [call("ones", None, "1", number) for number in (0, 4)]
+    calls = [call("tens", None, "1", number) for number in (10, 20)]
+    calls += [call("ones", None, "1", number) for number in (0, 4)]
     found = lookups.journeys_for_stop(frame(spark, "stop_times", calls), frame(spark, "stops", []), "1")
     assert_same_rows(found.select("trip_id", "stop_sequence"), [("ones", 0)])
 
@@ -146,7 +153,10 @@ def test_a_backslash_in_a_pattern_is_an_ordinary_character(spark):
 
 
 def test_separate_stop_lists_are_stacked_and_narrowed_after_counting(spark):
-    lists = {"legacy": frame(spark, "stops", [("1", "both"), ("2", "old")]), "revised": frame(spark, "stops", [("1", "both"), ("3", "new")])}
+    lists = {
+        "legacy": frame(spark, "stops", [("1", "both"), ("2", "old")]),
+        "revised": frame(spark, "stops", [("1", "both"), ("3", "new")]),
+    }
     lone = reconcile.singleton_code_stops(stations.stack_stop_lists(lists), source="revised")
     assert_same_rows(lone.select("stop_id", "source"), [("3", "revised")])
 

@@ -37,7 +37,12 @@ def scored(spark):
     random = Random(1)
     values = [-(2**31), -65, -64, -1, 0, 1, 63, 64, 65_535, 65_536, 2**31 - 1]
     rows = [
-        (random.choice(["hot"] * 4 + ["a", "b", None]), random.choice([None, 1, 2, 3]), str(number), random.choice(values))
+        (
+            random.choice(["hot"] * 4 + ["a", "b", None]),
+            random.choice([None, 1, 2, 3]),
+            str(number),
+            random.choice(values),
+        )
         for number in range(9_900, 10_300)
     ]
     return frame(spark, "key string, score bigint, id string, position int", rows)
@@ -55,9 +60,13 @@ def test_two_level_ranks_equal_plain_windows(scored):
 def test_dense_ranks_and_successors_span_the_whole_integer_range(scored):
     rows = scored.where("key IS NOT NULL")
     window = "OVER (PARTITION BY key ORDER BY position)"
-    assert_same_rows(groups.dense_rank_integers(rows, ["key"], "position", "n"), rows.selectExpr("*", f"dense_rank() {window}"))
+    assert_same_rows(
+        groups.dense_rank_integers(rows, ["key"], "position", "n"), rows.selectExpr("*", f"dense_rank() {window}")
+    )
     unique = groups.summarize(rows, ["key", "position"], id="min(id)")
-    assert_same_rows(groups.with_successor(unique, ["key"], "position", "id", "next"), unique.selectExpr("*", f"lead(id) {window}"))
+    assert_same_rows(
+        groups.with_successor(unique, ["key"], "position", "id", "next"), unique.selectExpr("*", f"lead(id) {window}")
+    )
 
 
 @pytest.mark.parametrize("rule", [EditRule(0.8), EditRule(0.85), EditRule(0.3, max_distance=3, max_length_gap=2)])
@@ -110,7 +119,9 @@ def test_distance_joins_equal_brute_force_everywhere_on_earth(spark):
         least = min((distance for _, distance in near), default=0)
         expected += sorted((*point, label, distance) for label, distance in near if distance <= least + 0.001)[:1]
     assert 60 < len(expected) < len(points)
-    assert_same_rows(nearest_within(point_rows, frame(spark, "lat double, lon double, label string", labelled), 500), expected)
+    assert_same_rows(
+        nearest_within(point_rows, frame(spark, "lat double, lon double, label string", labelled), 500), expected
+    )
 
 
 def test_diameters_are_exact_for_large_groups_of_any_shape(spark):
@@ -122,7 +133,9 @@ def test_diameters_are_exact_for_large_groups_of_any_shape(spark):
         "globe": [(random.uniform(-90, 90), random.uniform(-180, 180)) for _ in range(150)],
         "outlier": [(0.0, 0.0), *((45 + random.random() / 1e4, 7 + random.random() / 1e4) for _ in range(100))],
     }
-    rows = frame(spark, "shape string, lat double, lon double", [(name, *place) for name in shapes for place in shapes[name]])
+    rows = frame(
+        spark, "shape string, lat double, lon double", [(name, *place) for name in shapes for place in shapes[name]]
+    )
     expected = [(name, max(metres(a, b) for a in places for b in places)) for name, places in shapes.items()]
     assert_same_rows(diameters(rows, "shape"), expected)
 
@@ -132,7 +145,9 @@ def test_components_follow_long_chains_and_keep_graphs_apart(spark):
     Random(5).shuffle(chain)
     links = [("chain", a, b) for a, b in pairwise(chain)] + [("stars", "999", node) for node in chain if node >= "100"]
     links += [("stars", "001", "002"), ("stars", "002", "001"), ("stars", "050", "050")]
-    expected = [("chain", node, "000") for node in chain] + [("stars", node, "100") for node in [*chain, "999"] if node >= "100"]
+    expected = [("chain", node, "000") for node in chain] + [
+        ("stars", node, "100") for node in [*chain, "999"] if node >= "100"
+    ]
     expected += [("stars", "001", "001"), ("stars", "002", "001")]
     assert_same_rows(connected_components(frame(spark, "graph string, a string, b string", links), ["graph"]), expected)
 
@@ -142,20 +157,38 @@ def ring(*corners: tuple[float, float]) -> list:
 
 
 def zones_of(spark, shapes: dict[int, list], points: list[tuple]) -> dict:
-    wards = [(key, None, None, json.dumps({"type": "MultiPolygon", "coordinates": shape})) for key, shape in shapes.items()]
-    numbered = frame(spark, "point_id int, lon double, lat double", [(index, *point) for index, point in enumerate(points)])
+    wards = [
+        (key, None, None, json.dumps({"type": "MultiPolygon", "coordinates": shape})) for key, shape in shapes.items()
+    ]
+    numbered = frame(
+        spark, "point_id int, lon double, lat double", [(index, *point) for index, point in enumerate(points)]
+    )
     found = containing_zone(numbered, parse_zones(frame(spark, "wards", wards))).collect()
     return {points[row.point_id]: row.zone_id for row in found}
 
 
 def test_boundaries_and_holes_are_outside_and_the_least_zone_wins(spark):
     shapes = {
-        2: [[ring((0, 0), (4, 0), (4, 4), (0, 4)), ring((1, 1), (2, 1), (2, 2), (1, 2))], [ring((10, 0), (12, 2), (10, 4), (8, 2))]],
+        2: [
+            [ring((0, 0), (4, 0), (4, 4), (0, 4)), ring((1, 1), (2, 1), (2, 2), (1, 2))],
+            [ring((10, 0), (12, 2), (10, 4), (8, 2))],
+        ],
         1: [[ring((3.5, 3.5), (3.5, 3.500001), (3.500001, 3.5))]],
         3: [[ring((-170, -80), (170, -80), (0, -10))]],
     }
     inside = {(3, 3): 2, (0.5, 1): 2, (9, 2): 2, (3.5000001, 3.5000001): 1, (3.5, 3.5): 2, (-100, -70): 3}
-    outside = [(1.5, 1.5), (0, 2), (4, 4), (5, 1), (1.5, 1), (11, 1), (8.5, 0.5), (None, 1), (math.nan, 1), (1, math.inf)]
+    outside = [
+        (1.5, 1.5),
+        (0, 2),
+        (4, 4),
+        (5, 1),
+        (1.5, 1),
+        (11, 1),
+        (8.5, 0.5),
+        (None, 1),
+        (math.nan, 1),
+        (1, math.inf),
+    ]
     assert zones_of(spark, shapes, [*inside, *outside]) == inside
 
 

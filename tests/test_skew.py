@@ -69,7 +69,9 @@ def test_a_very_common_name_needs_no_quadratic_pairs(spark):
     )
     clusters = reconcile.stop_identity_clusters(stops).select("cluster_id", "cluster_size").distinct()
     assert_same_rows(clusters, [("100000", 60_000)])
-    best = name_matching.top_stop_matches(stops.drop("source"), stops, k=2).select("match_kind", "match_rank", "id1", "id2")
+    best = name_matching.top_stop_matches(stops.drop("source"), stops, k=2).select(
+        "match_kind", "match_rank", "id1", "id2"
+    )
     expected = [("across", 1, "100001"), ("across", 2, "100005"), ("within", 1, "100002"), ("within", 2, "100003")]
     assert_same_rows(best, [(kind, rank, "100000", partner) for kind, rank, partner in expected])
 
@@ -86,9 +88,18 @@ def test_successors_of_shuttles_that_share_little_but_the_terminal(spark):
     for (source, route), codes in served.items():
         if source == "legacy" and codes:
             rivals = [(key[1], others) for key, others in served.items() if key[0] == "revised"]
-            ranked = sorted((-len(codes & others) / len(codes | others), rival != route, rival, len(codes & others)) for rival, others in rivals)
+            ranked = sorted(
+                (-len(codes & others) / len(codes | others), rival != route, rival, len(codes & others))
+                for rival, others in rivals
+            )
             overlap, _, rival, shared = ranked[0]
-            expected.append((route, len(codes), *((rival, shared, -overlap) if -overlap >= 0.3 else (None, None, None))))
-    arrivals = frame(spark, "source string, route_id string, stop_id string", [(*key, code) for key in served for code in served[key]])
+            expected.append(
+                (route, len(codes), *((rival, shared, -overlap) if -overlap >= 0.3 else (None, None, None)))
+            )
+    arrivals = frame(
+        spark,
+        "source string, route_id string, stop_id string",
+        [(*key, code) for key in served for code in served[key]],
+    )
     stops = arrivals.selectExpr("stop_id", "stop_id AS stop_code").distinct()
     assert_same_rows(routes.route_successors(arrivals, stops, DEFAULT_STUDY), expected)
