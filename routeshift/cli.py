@@ -19,6 +19,7 @@ from routeshift.queries.catalog import all_queries
 from routeshift.session import build_session
 from routeshift.sources.csv_files import write_csv_report
 from routeshift.sources.feed import Feed
+from routeshift.sources.folders import temporary_staging
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -112,8 +113,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
-    result = args.run(build_session(args.master), args)
-    if args.csv:
-        write_csv_report(result, args.csv)
-    else:
-        result.show(args.rows, truncate=False)
+    with temporary_staging():
+        result = args.run(build_session(args.master), args)
+        if args.csv:
+            write_csv_report(result, args.csv)
+        else:
+            result.show(args.rows, truncate=False)

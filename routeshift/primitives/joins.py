@@ -57,7 +57,7 @@ def lookup_join(
     else:
         # Spark only splits a skewed join whose sides both come straight from a shuffle. This redundant key
         # stops it from reusing the partitioning of a table that was just aggregated on the same keys.
-        conditions.append(f"hash({keys[0]}) = hash({aliases[keys[0]]})")
+        conditions.append(f"(string({keys[0]}) = '') <=> (string({aliases[keys[0]]}) = '')")
         if growth > 1:
             side = side.hint("merge")
     if where:

@@ -28,7 +28,7 @@ def containing_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
 
     A grid pairs each point with the polygons whose box holds it. Each polygon picks a cell size to match its
     own extent, so neither a huge nor a tiny one floods the grid. The point then meets only the edges in its
-    own horizontal strip of the polygon, and is inside if a ray to the east crosses an odd number of them.
+    own horizontal strip of the polygon. A ring encloses it if a ray to the east crosses an odd number of them.
     """
     polygons = _polygons(zones)
     cell_sizes = polygons.select(F.collect_set("cell_size")).scalar()
@@ -42,15 +42,19 @@ def containing_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
         "point_id", "lon", "lat", *_POLYGON, "zone_number", f"{_strip('lat')} AS strip"
     )
     side = "((x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1))"
-    tested = summarize(
-        lookup_join(candidates, _edges(polygons), [*_POLYGON, "strip"], growth=8),
-        ["point_id", *_POLYGON, "zone_number"],
-        crossings=f"count_if((y1 > lat) != (y2 > lat) AND ({side} > 0) = (y2 > y1))",
-        on_boundary=f"""bool_or({side} = 0 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2)
-                                           AND lat BETWEEN least(y1, y2) AND greatest(y1, y2))""",
+    touches = f"""{side} = 0 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2)
+                             AND lat BETWEEN least(y1, y2) AND greatest(y1, y2)"""
+    crosses = f"(y1 > lat) != (y2 > lat) AND ({side} > 0) = (y2 > y1)"
+    pair = ["point_id", *_POLYGON, "zone_number"]
+    # Few edges per point are left after the filter, and one shuffle then serves all three aggregations.
+    hits = (
+        lookup_join(candidates, _edges(polygons), [*_POLYGON, "strip"], where=f"{touches} OR {crosses}", growth=8)
+        .selectExpr(*pair, "ring_no", f"{touches} AS touches")
+        .repartition("point_id")
     )
-    inside = tested.where("crossings % 2 = 1 AND NOT on_boundary").select("point_id", "zone_id", "zone_number")
-    return best_per_group(inside, ["point_id"], ["zone_id"])
+    rings = summarize(hits, [*pair, "ring_no"], touched="bool_or(touches)", encloses="count(*) % 2 = 1")
+    verdicts = summarize(rings.where("touched OR encloses"), pair, inside="bool_and(ring_no = 0 AND NOT touched)")
+    return best_per_group(verdicts.where("inside").drop("inside"), ["point_id"], ["zone_id"])
 
 
 def _polygons(zones: DataFrame) -> DataFrame:
@@ -85,8 +89,9 @@ def _edges(polygons: DataFrame) -> DataFrame:
     edges = """transform(ring, (point, index) -> named_struct(
         'x1', point[0], 'y1', point[1],
         'x2', ring[(index + 1) % size(ring)][0], 'y2', ring[(index + 1) % size(ring)][1]))"""
+    strips = f"sequence({_strip('y1')}, {_strip('y2')})"
     return (
-        polygons.selectExpr(*_POLYGON, "min_lat", "max_lat", "n_strips", "explode_outer(rings) AS ring")
+        polygons.selectExpr(*_POLYGON, "min_lat", "max_lat", "n_strips", "posexplode_outer(rings) AS (ring_no, ring)")
         .selectExpr("* EXCEPT (ring)", f"inline({edges})")
-        .selectExpr(*_POLYGON, "x1", "y1", "x2", "y2", f"explode(sequence({_strip('y1')}, {_strip('y2')})) AS strip")
+        .selectExpr("* EXCEPT (min_lat, max_lat, n_strips)", f"explode({strips}) AS strip")
     )

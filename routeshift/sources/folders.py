@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, and the shared workspace for intermediate tables."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,17 +56,36 @@ class StagedTable:
     """
 
     def __init__(self, rows: DataFrame, purpose: str) -> None:
-        spark = rows.sparkSession
-        self._folder = fresh_folder(spark, purpose)
+        self._spark = rows.sparkSession
+        self._folder = fresh_folder(self._spark, purpose)
+        self._scope = _open_scopes[-1] if _open_scopes else set()
+        self._scope.add(self)
         rows.write.parquet(self._folder)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
     def discard(self) -> None:
         """Remove the folder that this object made. Its rows cannot be read afterwards."""
-        file_system, hadoop_path = _open(self.rows.sparkSession, self._folder)
+        file_system, hadoop_path = _open(self._spark, self._folder)
         file_system.delete(hadoop_path, True)
+        self._scope.discard(self)
+
+
+_open_scopes: list[set[StagedTable]] = []
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows of a :class:`StagedTable` that stays in the workspace."""
+    """The rows of a :class:`StagedTable` that later, lazy results may still need."""
     return StagedTable(rows, purpose).rows
+
+
+@contextmanager
+def temporary_staging() -> Iterator[None]:
+    """Remove the tables that this process stages during the block when it ends. Consume results inside it."""
+    scope: set[StagedTable] = set()
+    _open_scopes.append(scope)
+    try:
+        yield
+    finally:
+        _open_scopes.pop()
+        for table in list(scope):
+            table.discard()

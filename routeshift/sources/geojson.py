@@ -29,8 +29,9 @@ def parse_zones(wards: DataFrame) -> DataFrame:
         WHEN 'MultiPolygon' THEN shape.coordinates END"""
     readable = """size(flatten(flatten(polygons))) > 0 AND forall(
         flatten(flatten(polygons)), point -> abs(get(point, 0)) + abs(get(point, 1)) < double('inf'))"""
+    shape = "from_json(geometry_json, 'type string, coordinates string', map('allowSingleQuotes', 'false'))"
     return (
-        wards.selectExpr("*", "from_json(geometry_json, 'type string, coordinates string') AS shape")
+        wards.selectExpr("*", f"{shape} AS shape")
         .selectExpr("*", f"from_json({coordinates}, '{_MULTIPOLYGON}') AS polygons")
         .selectExpr("objectid AS id", "name", "ward AS number", f"if({readable}, polygons, NULL) AS geometry")
     )

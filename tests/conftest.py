@@ -1,24 +1,20 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from routeshift import build_session
+from routeshift import build_session, temporary_staging
 from tests.odd_feed import write_odd_feed
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = build_session("local[*]", {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with temporary_staging():
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -16,8 +16,11 @@ from routeshift.plans import load, stop_updates
 from routeshift.plans.ingest import ingest_wards
 from routeshift.queries import audits, intake, stations
 from routeshift.queries.catalog import definition_sql
+from routeshift.session import temporary_settings
 from routeshift.sources import deliveries
 from routeshift.sources.csv_files import LOSSLESS, parquet_to_csv, read_csv_table
+from routeshift.sources.folders import stage, temporary_staging
+from routeshift.sources.geojson import parse_zones
 from routeshift.sources.releases import latest_release, list_releases, new_release
 from routeshift.sources.upserts import UpsertTable
 from tests.support import assert_matches_sql, assert_same_rows, frame
@@ -97,6 +100,24 @@ def test_ward_maps_keep_features_without_a_shape(spark, gtfs_dir, tmp_path):
     assert_same_rows(extents, [(1, "Mill", "04", 1, 0, 4, 1.0, 3.0, 1.0, 3.0), (2, None, "5", *[None] * 7)])
 
 
+def test_profiles_and_ward_extents_match_their_definitions(spark, odd_dir, tmp_path):
+    feed = Feed.from_folder(spark, odd_dir)
+    assert_matches_sql(ward_extents(parse_zones(feed.wards)), odd_dir, definition_sql("ward_extents"))
+    without_empty_text = {name: rows.replace("", None) for name, rows in ingest_feed(feed, str(tmp_path)).items()}
+    profile = profile_columns(without_empty_text).drop("n_empty")
+    assert_matches_sql(profile, odd_dir, definition_sql("feed_column_profile"))
+
+
+def test_staged_tables_go_to_the_checkpoint_folder_and_only_they_are_removed(spark, tmp_path):
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            earlier = stage(spark.range(3), "earlier")
+            with temporary_staging():
+                assert stage(earlier, "passing").count() == 3
+                assert len(list(tmp_path.glob("routeshift/*"))) == 2
+    assert [path.name.split("-")[0] for path in tmp_path.glob("routeshift/*")] == ["earlier"]
+
+
 def test_csv_conversion_loses_nothing(spark, tmp_path):
     texts = [None, "", " padded ", "007", 'a,"b"', "line\nbreak", "cr\r\nlf", "back\\slash\\", "#hash", "Été", '""']
     rows = frame(spark, "text string, number double", [(text, 0.1 + index / 3e7) for index, text in enumerate(texts)])

@@ -204,3 +204,9 @@ def test_a_jagged_outline_of_thousands_of_points(spark):
         depth[x, y] = radius(math.atan2(y, x)) - math.hypot(x, y)
     clear = [point for point in depth if abs(depth[point]) > 0.001]
     assert zones_of(spark, {1: [[outline]]}, clear) == {point: 1 for point in clear if depth[point] > 0}
+
+
+def test_overlapping_and_protruding_holes_are_still_holes(spark):
+    shell = ring((0, 0), (9, 0), (9, 9), (0, 9))
+    holes = [ring((1, 1), (4, 1), (4, 4), (1, 4)), ring((3, 3), (12, 3), (12, 5), (3, 5))]
+    assert zones_of(spark, {1: [[shell, *holes]]}, [(3.5, 3.5), (10, 4), (2, 8)]) == {(2, 8): 1}
