@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeshift.config import Study
-from routeshift.functions.geo import distance_m
+from routeshift.functions.geo import distance_m, is_position
 from routeshift.operators.arrivals import window_of_seconds
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize, with_successor
@@ -28,7 +28,8 @@ def hops(arrivals: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
     """
     trip = ["trip_id", *LABEL]
     content = f"xxhash64({', '.join(f'isnull({name}), {name}' for name in _CALL_DETAILS)})"
-    placed = lookup_join(arrivals, stops.select("stop_id", "stop_lat", "stop_lon"), ["stop_id"], "left")
+    positions = stops.where(is_position("stop_lat", "stop_lon")).select("stop_id", "stop_lat", "stop_lon")
+    placed = lookup_join(arrivals, positions, ["stop_id"], "left")
     calls = summarize(
         placed.selectExpr("*", f"{content} AS content"),
         [*trip, "stop_sequence"],
@@ -40,6 +41,7 @@ def hops(arrivals: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
     distance = distance_m("call.lat", "call.lon", "next.lat", "next.lon")
     return (
         lookup_join(linked, ambiguous_trips, ["trip_id"], "anti")
+        .where("call.lat IS NOT NULL AND next.lat IS NOT NULL")
         .selectExpr(
             *trip,
             "stop_sequence",
@@ -47,7 +49,7 @@ def hops(arrivals: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
             "next.time - call.time AS run_s",
             f"floor(6 * log2(100 + {distance})) AS distance_band",
         )
-        .where(f"run_s BETWEEN 0 AND {MAX_RUN_S} AND distance_band IS NOT NULL")
+        .where(f"run_s BETWEEN 0 AND {MAX_RUN_S}")
         .selectExpr("*", window_of_seconds(study))
     )
 

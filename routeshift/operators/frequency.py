@@ -10,7 +10,7 @@ from routeshift.functions.literals import is_in, literal
 from routeshift.operators.arrivals import platform_usage, with_stop_code
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import fits_broadcast, lookup_join
 from routeshift.sources.schemas import STOP_TIMES
 
 SLOT = (*LABEL, "service_window")
@@ -19,7 +19,10 @@ FREQUENCY_KEY = (*SLOT, "stop_code")
 
 def raw_stop_frequency(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
     """``n_stop_times`` per version, service day, window and station, counting every row."""
-    return summarize(with_stop_code(platform_usage(arrivals, SLOT), stops), FREQUENCY_KEY, n_stop_times="sum(n_stops)")
+    # Counting per platform first costs a shuffle, which pays only if the join would shuffle every arrival.
+    counted = arrivals.selectExpr("*", "1L AS n_stops") if fits_broadcast(stops) else platform_usage(arrivals, SLOT)
+    coded = with_stop_code(counted.selectExpr(*SLOT, "stop_id", "n_stops"), stops)
+    return summarize(coded, FREQUENCY_KEY, n_stop_times="sum(n_stops)")
 
 
 def stop_frequency(arrivals: DataFrame, stops: DataFrame) -> DataFrame:

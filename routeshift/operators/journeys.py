@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from routeshift.operators.arrivals import with_stop_code
-from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import count_earlier, number_by_count, summarize
 from routeshift.primitives.joins import lookup_join, measured, spread
 from routeshift.primitives.skew import pair_join
 
-JOURNEY = (*LABEL, "trip_id")
+_JOURNEY = ("trip_id", "source")
 
 # Each 64-bit hash is summed as three pieces of 21 bits, which cannot overflow below 2**42 calls per trip.
 _PIECE_BITS = 21
@@ -40,10 +39,10 @@ def example_calls(stop_times: DataFrame, trips: DataFrame, keys: Sequence[str])
     return lookup_join(calls, measured(examples.drop(*_FINGERPRINT)), ["trip_id"])
 
 
-def journey_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
-    """The distinct coded calls of the sampled journeys; ``n_calls`` is the number of arrivals each stands for."""
-    calls = with_stop_code(example_calls(stop_times, trips, LABEL), stops).where("stop_code IS NOT NULL")
-    return summarize(calls, [*JOURNEY, "stop_sequence", "stop_id", "stop_code"], n_calls="sum(n_trips)")
+def journey_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct coded calls of the journeys within ``keys``; each stands for ``n_calls`` arrivals."""
+    calls = with_stop_code(example_calls(stop_times, trips, keys), stops).where("stop_code IS NOT NULL")
+    return summarize(calls, ["trip_id", *keys, "stop_sequence", "stop_id", "stop_code"], n_calls="sum(n_trips)")
 
 
 def trip_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -62,15 +61,16 @@ def trip_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 def _on_same_journey(calls: DataFrame, others: DataFrame) -> DataFrame:
     """Each station as ``focus_stop_code`` beside the rows of ``others`` at other stations of its journeys.
 
-    These pairs are the result that is asked for; none is formed only to be thrown away.
+    ``calls`` is :func:`journey_calls` by ``source``. These pairs are the result that is asked for; none is formed
+    only to be thrown away.
     """
-    focus = spread(calls.selectExpr(*JOURNEY, "stop_code AS focus_stop_code").distinct(), "trip_id", "focus_stop_code")
-    return pair_join(focus, others, JOURNEY, where="stop_code != focus_stop_code")
+    focus = spread(calls.selectExpr(*_JOURNEY, "stop_code AS focus_stop_code").distinct(), "trip_id", "focus_stop_code")
+    return pair_join(focus, others, _JOURNEY, where="stop_code != focus_stop_code")
 
 
 def related_stops(calls: DataFrame, stops: DataFrame) -> DataFrame:
     """For every station, the other stations that share a trip with it, once per name of their platforms."""
-    pairs = _on_same_journey(calls, calls.select(*JOURNEY, "stop_code").distinct())
+    pairs = _on_same_journey(calls, calls.select(*_JOURNEY, "stop_code").distinct())
     names = stops.select("stop_code", "stop_name").distinct()
     return lookup_join(pairs.select("focus_stop_code", "stop_code").distinct(), names, ["stop_code"])
 
@@ -78,8 +78,9 @@ def related_stops(calls: DataFrame, stops: DataFrame) -> DataFrame:
 def related_stops_ranked(calls: DataFrame, stop_versions: DataFrame) -> DataFrame:
     """For every station and version, the other stops of its trips ranked by calls; ties share a rank."""
     named = lookup_join(calls, stop_versions.select("source", "stop_id", "stop_name"), ["source", "stop_id"])
-    others = summarize(named, [*JOURNEY, "stop_code", "stop_name"], n_calls="sum(n_calls)")
+    others = summarize(named, [*_JOURNEY, "stop_code", "stop_name"], n_calls="sum(n_calls)")
     focus = ["focus_stop_code", "source"]
-    visits = summarize(_on_same_journey(calls, others), [*focus, "stop_code", "stop_name"], visit_count="sum(n_calls)")
+    pairs = _on_same_journey(calls, others)
+    visits = summarize(pairs, [*focus, "stop_code", "stop_name"], visit_count="coalesce(sum(n_calls), 0)")
     ranked = count_earlier(visits, focus, ["-visit_count"], "n_busier")
     return ranked.selectExpr("* EXCEPT (n_busier)", "int(n_busier + 1) AS visit_rank")

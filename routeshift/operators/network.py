@@ -1,19 +1,19 @@
 """The network as a graph: what is connected, and how far stations are from the hub.
 
-``calls`` is a result of :func:`routeshift.operators.journeys.journey_calls`. It is read in every pass, so
-it should be a stored or staged table.
+``calls`` is a result of :func:`routeshift.operators.journeys.journey_calls` by version and service day. It is
+read in every pass, so it should be a stored or staged table.
 """
 
 from pyspark.sql import DataFrame
 
 from routeshift.functions.literals import literal
-from routeshift.operators.journeys import JOURNEY
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.graphs import connected_components, least_costs
 from routeshift.primitives.groups import EARLIER_ROWS, over, stretch, summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, measured
 from routeshift.sources.folders import stage
 
+_JOURNEY = ("trip_id", *LABEL)
 _STATION = (*LABEL, "stop_code")
 
 
@@ -25,8 +25,8 @@ def busiest_station(rows: DataFrame, count: str) -> DataFrame:
 
 def network_components(calls: DataFrame) -> DataFrame:
     """Per version and service day, each station's connected group, named by its least code, and its size."""
-    anchors = summarize(calls, JOURNEY, anchor="min(stop_code)")
-    links = lookup_join(calls, anchors, JOURNEY).selectExpr(*LABEL, "stop_code AS a", "anchor AS b")
+    anchors = summarize(calls, _JOURNEY, anchor="min(stop_code)")
+    links = lookup_join(calls, anchors, _JOURNEY).selectExpr(*LABEL, "stop_code AS a", "anchor AS b")
     components = connected_components(links, LABEL).withColumnRenamed("node", "stop_code")
     sizes = summarize(components, [*LABEL, "component"], size="count(*)")
     sized = lookup_join(components, sizes, [*LABEL, "component"])
@@ -43,10 +43,9 @@ def rides_from(calls: DataFrame, origins: DataFrame) -> DataFrame:
     """The fewest vehicles needed to reach each station from the ``origins``; null if it cannot be reached."""
 
     def ride(frontier: DataFrame) -> DataFrame:
-        boardings = summarize(
-            lookup_join(calls, frontier, _STATION), JOURNEY, boarded="min(stop_sequence)", cost="min(cost) + 1"
-        )
-        return lookup_join(calls, boardings, JOURNEY, where="stop_sequence > boarded")
+        boardable = lookup_join(calls, frontier, _STATION)
+        boardings = summarize(boardable, _JOURNEY, boarded="min(stop_sequence)", cost="min(cost) + 1")
+        return lookup_join(calls, measured(boardings), _JOURNEY, where="stop_sequence > boarded")
 
     return least_costs(_start_at(calls, origins, 0), _STATION, ride).withColumnRenamed("cost", "n_rides")
 
@@ -73,9 +72,8 @@ def earliest_arrivals(arrivals: DataFrame, origins: DataFrame, day: str, start_s
         useful = boardings.selectExpr(
             *trip, "stop_sequence AS boarded", "boarded_s", f"min(boarded_s) {before} <= boarded_s AS dominated"
         ).where("dominated IS NOT TRUE")
-        reached = lookup_join(
-            later_calls, useful, trip, "semi", where="stop_sequence > boarded AND arrival_s >= boarded_s"
-        )
+        on_board = "stop_sequence > boarded AND arrival_s >= boarded_s"
+        reached = lookup_join(later_calls, measured(useful), trip, "semi", where=on_board)
         return reached.withColumnRenamed("arrival_s", "cost")
 
     stations = calls.select(*station).distinct()

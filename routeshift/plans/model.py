@@ -133,10 +133,9 @@ class Model:
         """The stations with several platforms, as blank rows of the name sheet."""
         return corrections.name_correction_worksheet(self.stops, self.stations, self.study.fix_version)
 
-    @cached_property
-    def journey_calls(self) -> DataFrame:
-        """The coded calls of one trip per distinct journey. Staged on first use, as it is read many times."""
-        return stage(journeys.journey_calls(self.feed.stop_times, self.arrival_trips, self.stops), "journeys")
+    def journey_calls(self, keys: Sequence[str]) -> DataFrame:
+        """The coded calls of one trip per distinct journey and ``keys``. Staged, as they are read many times."""
+        return stage(journeys.journey_calls(self.feed.stop_times, self.arrival_trips, self.stops, keys), "journeys")
 
     @property
     def tables(self) -> dict[str, DataFrame]:

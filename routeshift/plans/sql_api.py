@@ -16,13 +16,23 @@ from routeshift.plans.model import Model
 from routeshift.primitives.groups import best_per_group, summarize
 from routeshift.primitives.joins import lookup_join, union_all
 
+DEFAULT_N_STOPS = 3
+
 
 class TableFunction(NamedTuple):
-    """A filter over the view ``all_NAME``. In ``condition``, ``rows`` is the view and ``NAME.x`` a parameter."""
+    """A filter over the view ``all_NAME``.
+
+    Attributes:
+        parameters: The parameter list in SQL.
+        condition: The filter, in which ``rows`` is the view and ``NAME.x`` a parameter.
+        column: The column that the first argument must equal, if it is an id.
+        by_default: What the defaults of the other parameters let through.
+    """
 
     parameters: str
     condition: str
     column: str | None = None
+    by_default: str = "true"
 
 
 def _by_column(name: str, column: str) -> TableFunction:
@@ -34,9 +44,10 @@ TABLE_FUNCTIONS = {
     "stop_times_for_stop": _by_column("stop_times_for_stop", "stop_id"),
     "trips_for_stop": _by_column("trips_for_stop", "focus_stop_id"),
     "journeys_for_stop": TableFunction(
-        "focus_stop_id STRING, n_stops INT DEFAULT 3",
+        f"focus_stop_id STRING, n_stops INT DEFAULT {DEFAULT_N_STOPS}",
         "rows.focus_stop_id = journeys_for_stop.focus_stop_id AND rows.stop_sequence <= journeys_for_stop.n_stops",
         "focus_stop_id",
+        by_default=f"stop_sequence <= {DEFAULT_N_STOPS}",
     ),
     "route_trip_details": _by_column("route_trip_details", "route_id"),
     "trip_stop_details": _by_column("trip_stop_details", "trip_id"),
@@ -53,7 +64,7 @@ def register_sql(model: Model) -> None:
     Each function filters the plan of the Python operator of the same name, so the two cannot drift apart, and
     Spark pushes the argument down to the scans. Registration stages the model's journeys once.
     """
-    feed = model.feed
+    feed, calls = model.feed, model.journey_calls(["source"])
     unfiltered = {
         "search_stops": feed.stops,
         "stop_times_for_stop": feed.stop_times,
@@ -61,8 +72,8 @@ def register_sql(model: Model) -> None:
         "journeys_for_stop": lookups.journeys_for_stop(feed.stop_times, feed.stops, None, n_stops=None),
         "route_trip_details": trips.order_route_trips(trips.trip_stats(model.trips, feed.stop_times)),
         "trip_stop_details": lookups.trip_stop_details(model.stop_times, model.stop_versions),
-        "related_stops": journeys.related_stops(model.journey_calls, model.stops),
-        "related_stops_ranked": journeys.related_stops_ranked(model.journey_calls, model.stop_versions),
+        "related_stops": journeys.related_stops(calls, model.stops),
+        "related_stops_ranked": journeys.related_stops_ranked(calls, model.stop_versions),
     }
     for name, rows in model.tables.items():
         rows.createOrReplaceTempView(name)
@@ -79,7 +90,8 @@ def heaviest_arguments(spark: SparkSession, platforms: DataFrame) -> dict[str, s
     parts = []
     for name, function in TABLE_FUNCTIONS.items():
         if function.column:
-            values = spark.table(f"all_{name}").selectExpr(f"{literal(name)} AS name", f"{function.column} AS argument")
+            rows = spark.table(f"all_{name}").where(function.by_default)
+            values = rows.selectExpr(f"{literal(name)} AS name", f"{function.column} AS argument")
             if function.column in _PLATFORM_COLUMNS:
                 values = lookup_join(values, platforms.selectExpr("stop_id AS argument"), ["argument"], "semi")
             parts.append(values)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, measured
 from routeshift.sources.folders import StagedTable
 
 
@@ -69,14 +69,16 @@ def least_costs(start: DataFrame, keys: Sequence[str], step: Callable[[DataFrame
             nodes reached from them with a ``cost``. A node may be returned many times.
     """
     offers = start.selectExpr(*keys, "cost", "false AS known")
+    improved = "NOT cost <=> previous_cost"
     earlier = None
     while True:
         merged = summarize(offers, keys, cost="min(cost)", previous_cost="min(if(known, cost, NULL))")
-        costs, improving = stage_and_test(merged, "costs", "NOT cost <=> previous_cost")
+        costs, improving = stage_and_test(merged, "costs", improved)
         if earlier:
             earlier.discard()
         if not improving:
             return costs.rows.drop("previous_cost")
-        reached = step(costs.rows.where("NOT cost <=> previous_cost")).selectExpr(*keys, "cost", "false AS known")
+        # Late passes improve few nodes. Knowing that lets the step broadcast them instead of shuffling the graph.
+        reached = step(measured(costs.rows.where(improved))).selectExpr(*keys, "cost", "false AS known")
         offers = costs.rows.selectExpr(*keys, "cost", "true AS known").unionByName(reached)
         earlier = costs

@@ -53,7 +53,9 @@ def count_earlier(
     histogram = summarize(stepped, [*keys, *steps], _size="count(*)")
     earlier = f"coalesce(sum(_size) {over(keys, steps, EARLIER_ROWS)}, 0) AS {name}"
     offsets = histogram.selectExpr(*keys, *steps, earlier)
-    return lookup_join(stepped, offsets, [*keys, *steps], match_nulls=[*nullable, *steps]).drop(*steps)
+    may_be_null = [*nullable, *(step for step in steps if stepped.schema[step].nullable)]
+    # Every row has an offset. As a left join, Spark can skip all of this when the count goes unused.
+    return lookup_join(stepped, offsets, [*keys, *steps], "left", match_nulls=may_be_null).drop(*steps)
 
 
 def number_rows(
@@ -94,7 +96,7 @@ def dense_rank_integers(rows: DataFrame, keys: Sequence[str], value: str, name:
         "*", f"coalesce(sum(bit_count(_mask)) {over(keys, ['_word'], EARLIER_ROWS)}, 0) AS _before_word"
     )
     rank = f"int(_before_word + bit_count(shiftleft(_mask, 63 - ({value} & 63))))"
-    return lookup_join(worded, masks, [*keys, "_word"]).selectExpr(
+    return lookup_join(worded, masks, [*keys, "_word"], "left").selectExpr(
         "* EXCEPT (_word, _mask, _before_word)", f"{rank} AS {name}"
     )
 

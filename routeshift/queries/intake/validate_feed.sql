@@ -1,9 +1,9 @@
--- uses: dated_calendar, dated_exceptions, timed_calls
+-- uses: dated_calendar, dated_exceptions, stop_vectors, timed_calls
 SELECT 'bad_date_range' AS rule_name, count(*) AS n_bad FROM dated_calendar WHERE (start_date <= end_date) IS NOT TRUE
 UNION ALL
 SELECT 'bad_exception', count(*) FROM dated_exceptions WHERE date IS NULL OR coalesce(exception_type, 0) NOT IN (1, 2)
 UNION ALL
-SELECT 'bad_position', count(*) FROM stops WHERE (abs(stop_lat) <= 90 AND abs(stop_lon) <= 180) IS NOT TRUE
+SELECT 'bad_position', count(*) FROM stop_vectors WHERE vector IS NULL
 UNION ALL
 SELECT 'unknown_service', count(*)
 FROM trips ANTI JOIN calendar USING (service_id) ANTI JOIN calendar_dates USING (service_id)

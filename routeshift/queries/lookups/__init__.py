@@ -82,7 +82,8 @@ def related_stops(
 ) -> DataFrame:
     """For each station, the other stations that share a trip with it."""
     model = Model.from_folder(spark, data_dir, study)
-    return _only(journeys.related_stops(model.journey_calls, model.stops), "focus_stop_code", stop_code, "stop_code")
+    related = journeys.related_stops(model.journey_calls(["source"]), model.stops)
+    return _only(related, "focus_stop_code", stop_code, "stop_code")
 
 
 def related_stops_ranked(
@@ -90,7 +91,7 @@ def related_stops_ranked(
 ) -> DataFrame:
     """For each station and version, the other stops of its trips, ranked by how often those trips call there."""
     model = Model.from_folder(spark, data_dir, study)
-    ranked = journeys.related_stops_ranked(model.journey_calls, model.stop_versions)
+    ranked = journeys.related_stops_ranked(model.journey_calls(["source"]), model.stop_versions)
     return _only(ranked, "focus_stop_code", stop_code, "source", "visit_rank", "stop_code")
 
 

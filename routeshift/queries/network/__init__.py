@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators import network
+from routeshift.operators.trips import LABEL
 from routeshift.plans.model import Model
 
 
 def network_components(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The groups of stations that transit connects, per version and service day."""
-    return network.network_components(Model.from_folder(spark, data_dir, study).journey_calls)
+    return network.network_components(Model.from_folder(spark, data_dir, study).journey_calls(LABEL))
 
 
 def rides_from_hub(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The fewest vehicles needed to reach each station from the busiest one."""
-    calls = Model.from_folder(spark, data_dir, study).journey_calls
+    calls = Model.from_folder(spark, data_dir, study).journey_calls(LABEL)
     return network.rides_from(calls, network.busiest_station(calls, "n_calls"))
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from routeshift import Model, register_sql
 from routeshift.queries import lookups
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, write_tables
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -50,3 +50,11 @@ def test_lookups_compose_with_pivots_and_views(spark, model):
     calls = model.trips.where("route_id = '10'").join(model.feed.stop_times, "trip_id")
     assert_same_rows(pivoted, calls.groupBy("service_id").pivot("source", ["legacy", "revised"]).count())
     assert all(spark.table(name).columns == rows.columns for name, rows in model.tables.items())
+
+
+def test_the_heaviest_journey_argument_is_judged_with_the_default_length(spark, tmp_path):
+    calls = [("long", None, None, "1", sequence) for sequence in range(3, 9)]
+    calls += [("short", None, None, "2", sequence) for sequence in (1, 2)]
+    folder = write_tables(tmp_path, stops=[("1",), ("2",)], stop_times=calls)
+    counts = lookups.sql_lookups(spark.newSession(), folder).where("lookup_name = 'journeys_for_stop'")
+    assert_same_rows(counts, [("journeys_for_stop", "2", 2)])
