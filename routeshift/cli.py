@@ -20,6 +20,7 @@ from routeshift.session import build_session
 from routeshift.sources.csv_files import write_csv_report
 from routeshift.sources.feed import Feed
 from routeshift.sources.folders import temporary_staging
+from routeshift.sources.releases import list_releases
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -50,8 +51,9 @@ def _to_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one SQL statement against the model's views and table functions."""
-    register_sql(Model.from_folder(spark, args.data_dir, args.study))
+    """Run one SQL statement against the views and table functions of a stored model or a raw feed."""
+    open_model = StoredModel if list_releases(spark, args.data_dir) else Model.from_folder
+    register_sql(open_model(spark, args.data_dir, args.study))
     return spark.sql(args.statement)
 
 

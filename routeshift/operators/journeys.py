@@ -82,5 +82,5 @@ def related_stops_ranked(calls: DataFrame, stop_versions: DataFrame) -> DataFram
     focus = ["focus_stop_code", "source"]
     pairs = _on_same_journey(calls, others)
     visits = summarize(pairs, [*focus, "stop_code", "stop_name"], visit_count="coalesce(sum(n_calls), 0)")
-    ranked = count_earlier(visits, focus, ["-visit_count"], "n_busier")
+    ranked = count_earlier(visits, focus, ["-visit_count"], "n_busier", growth=None)
     return ranked.selectExpr("* EXCEPT (n_busier)", "int(n_busier + 1) AS visit_rank")

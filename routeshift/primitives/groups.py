@@ -41,12 +41,19 @@ def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def count_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, *, nullable: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    *,
+    nullable: Sequence[str] = (),
+    growth: int | None = 1,
 ) -> DataFrame:
     """Add how many rows of the group come strictly earlier; one more than that is the rank with ties.
 
     Only the histogram of ``order`` goes through a window, so its number of distinct values is what must be
-    moderate. ``nullable`` must name every key that can be null. ``rows`` is read twice.
+    moderate. ``nullable`` must name every key that can be null, and ``growth`` is as in :func:`lookup_join`.
+    ``rows`` is read twice.
     """
     steps = [f"_step{index}" for index in range(len(order))]
     stepped = rows.selectExpr("*", *(f"{term} AS {step}" for term, step in zip(order, steps)))
@@ -55,7 +62,7 @@ def count_earlier(
     offsets = histogram.selectExpr(*keys, *steps, earlier)
     may_be_null = [*nullable, *(step for step in steps if stepped.schema[step].nullable)]
     # Every row has an offset. As a left join, Spark can skip all of this when the count goes unused.
-    return lookup_join(stepped, offsets, [*keys, *steps], "left", match_nulls=may_be_null).drop(*steps)
+    return lookup_join(stepped, offsets, [*keys, *steps], "left", match_nulls=may_be_null, growth=growth).drop(*steps)
 
 
 def number_rows(

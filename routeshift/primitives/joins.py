@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from routeshift.sources.folders import stage
 
+_SPREAD_BYTES = 2**20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything the plan reads, from file listings. Sources of unknown size count as huge."""
@@ -15,14 +17,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
 
 
-def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
+def fits_broadcast(table: DataFrame, growth: int | None = 1) -> bool:
     """Whether ``growth`` times the table's inputs stays within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's own estimate multiplies the sizes of joined tables, so it takes every derived table for huge and
     shuffles the large side before it finds out otherwise. It also ignores ``explode``.
     """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return growth * input_bytes(table) <= threshold
+    return growth is not None and growth * input_bytes(table) <= threshold
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def lookup_join(
     *,
     match_nulls: Collection[str] = (),
     where: str | None = None,
-    growth: int = 1,
+    growth: int | None = 1,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on equal ``keys`` and an optional further condition.
 
@@ -48,6 +50,7 @@ def lookup_join(
     Args:
         match_nulls: The keys in which null matches null.
         growth: How many times larger than its inputs the table can be, if it was made with ``explode``.
+            ``None`` says that there is no such bound, and leaves the choice to its size at run time.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     conditions = [f"{key} {'<=>' if key in match_nulls else '='} {alias}" for key, alias in aliases.items()]
@@ -58,7 +61,8 @@ def lookup_join(
         # Spark only splits a skewed join whose sides both come straight from a shuffle. This redundant key
         # stops it from reusing the partitioning of a table that was just aggregated on the same keys.
         conditions.append(f"(string({keys[0]}) = '') <=> (string({aliases[keys[0]]}) = '')")
-        if growth > 1:
+        if growth not in (1, None):
+            # Left alone, Spark would broadcast an exploded table on the strength of its unexploded size.
             side = side.hint("merge")
     if where:
         conditions.append(f"({where})")
@@ -69,7 +73,8 @@ def lookup_join(
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over all cores ahead of work that costs much more than their size suggests."""
     spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_size = min(input_bytes(rows) // _SPREAD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(spark.sparkContext.defaultParallelism, by_size)
     # Plain keys could match an earlier shuffle; Spark would then drop this one and coalesce that one.
     return rows.repartition(partitions, F.expr(f"xxhash64({', '.join(keys)})"))
 

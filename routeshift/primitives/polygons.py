@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from routeshift.primitives.groups import best_per_group, summarize
 from routeshift.primitives.joins import lookup_join
 
-_VERTICES_PER_STRIP = 8
 _POLYGON = ("zone_id", "part")
 _CELL = ("cell_size", "cell_x", "cell_y")
 
@@ -58,16 +57,23 @@ def containing_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _polygons(zones: DataFrame) -> DataFrame:
-    """One row per polygon with an area. Cell sizes are powers of four, so a box covers 25 cells at most."""
+    """One row per polygon with an area.
+
+    Cell sizes are powers of four, so a box covers 25 cells at most. The more often the outline runs up and
+    down, the fewer strips it gets, so that cutting it into strips adds at most a quarter to its edges.
+    """
     extent = "greatest(max_lon - min_lon, max_lat - min_lat)"
+    climbs = "transform(points, (point, index) -> abs(point[1] - points[(index + 1) % size(points)][1]))"
+    crossings = f"aggregate({climbs}, 0D, (total, climb) -> total + climb) / (max_lat - min_lat)"
     return (
         zones.selectExpr("id AS zone_id", "number AS zone_number", "posexplode_outer(geometry) AS (part, rings)")
-        .selectExpr("*", *bounding_box("flatten(rings)"))
+        .selectExpr("*", "flatten(rings) AS points")
+        .selectExpr("*", *bounding_box("points"))
         .where("min_lon < max_lon AND min_lat < max_lat")
         .selectExpr(
-            "*",
+            "* EXCEPT (points)",
             f"pow(4, floor(log(4, {extent}))) AS cell_size",
-            f"ceil(size(flatten(rings)) / {_VERTICES_PER_STRIP}) AS n_strips",
+            f"ceil(size(points) / (4 * {crossings})) AS n_strips",
         )
     )
 

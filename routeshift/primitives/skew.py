@@ -36,7 +36,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[
 
 
 def pair_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, where: str | None = None, growth: int = 1
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, where: str | None = None, growth: int | None = 1
 ) -> DataFrame:
     """An inner :func:`lookup_join` for keys that repeat on both sides.
 

@@ -7,7 +7,7 @@ from math import ceil, log
 
 from pyspark.sql import DataFrame
 
-from routeshift.functions.text import jaccard, rounded_similarity, trigrams
+from routeshift.functions.text import rounded_similarity, trigrams
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import spread
 from routeshift.primitives.skew import pair_join
@@ -43,11 +43,13 @@ def edit_distance_pairs(names: DataFrame, rule: EditRule) -> DataFrame:
     handled once however many rows carry it.
     """
     distinct = spread(names.select("name").where("name != ''").distinct(), "name")
-    folded = distinct.selectExpr("name", "left(name, 1) AS initial", "lower(name) AS folded")
+    folded = distinct.selectExpr("name", "left(name, 1) AS initial", "lower(name) AS folded").selectExpr(
+        "*", f"{_bigram_bits('folded')} AS bits"
+    )
     key = "xxhash64(initial, full, segment, substring(folded, {start} + 1, width)) AS segment_key"
 
     index = _segments(folded.selectExpr("*", "length(folded) AS full"), rule).selectExpr(
-        "name AS other", "initial AS other_initial", "folded AS other_folded", key.format(start="start")
+        "name AS other", "bits AS other_bits", "folded AS other_folded", key.format(start="start")
     )
     # A name probes for each length that a longer partner could have. Edits before a segment shift it by at
     # most its number, and those after it must make up the rest of the difference in length.
@@ -61,24 +63,30 @@ def edit_distance_pairs(names: DataFrame, rule: EditRule) -> DataFrame:
                                       least(segment, edits - segment - gap))) AS shift""",
         )
         .where("start + shift >= 0 AND start + shift + width <= full - gap")
-        .selectExpr("name", "initial", "folded", key.format(start="start + shift"))
+        .selectExpr("name", "bits", "edits", "gap", "folded", key.format(start="start + shift"))
     )
-    comparable = f"""initial = other_initial AND abs(length(name) - length(other)) <= {rule.max_length_gap}
-        AND (name < other OR length(folded) < length(other_folded))"""
-    longer = "greatest(length(name1), length(name2))"
+    # The conditions run from cheap to dear. An edit destroys two bigrams at most, which rules out most
+    # candidates before any text is compared.
+    allowed = rule.allowed_edits("greatest(length(name), length(other))")
+    alike = f"""bit_count(bits & ~other_bits) <= 2 * edits AND bit_count(other_bits & ~bits) <= 2 * edits
+        AND (name < other OR gap > 0)
+        AND startswith(other, left(name, 1)) AND abs(length(name) - length(other)) <= {rule.max_length_gap}
+        AND levenshtein(folded, other_folded, {allowed}) >= 0"""
     return (
-        pair_join(probes, index, ["segment_key"], where=comparable, growth=rule.max_distance + 2)
-        .selectExpr(
-            "least(name, other) AS name1",
-            "greatest(name, other) AS name2",
-            f"levenshtein(folded, other_folded, {rule.max_distance}) AS distance",
-        )
-        .where(f"distance BETWEEN 0 AND {rule.allowed_edits(longer)}")
+        pair_join(probes, index, ["segment_key"], where=alike, growth=rule.max_distance + 2)
+        .selectExpr("least(name, other) AS name1", "greatest(name, other) AS name2")
         .distinct()
-        .selectExpr("*", f"{rounded_similarity('distance', longer)} AS similarity")
+        .selectExpr("*", f"levenshtein(lower(name1), lower(name2), {rule.max_distance}) AS distance")
+        .selectExpr("*", f"{rounded_similarity('distance', 'greatest(length(name1), length(name2))')} AS similarity")
     )
 
 
+def _bigram_bits(text: str) -> str:
+    """A 64-bit mask in which each pair of neighbouring characters sets one bit."""
+    bigrams = f"regexp_extract_all({text}, '(?s)(?=(..)).', 1)"
+    return f"aggregate({bigrams}, 0L, (bits, bigram) -> bits | shiftleft(1L, int(crc32(bigram) % 1021 % 64)))"
+
+
 def _segments(rows: DataFrame, rule: EditRule) -> DataFrame:
     """One row per ``segment``, with ``start`` and ``width``, of a name that is ``full`` characters long."""
     return (
@@ -110,16 +118,15 @@ def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> Dat
     # Each trigram sets one of 128 bits. Every bit in which two names differ proves a trigram that they do not
     # share, which rules out nearly all false candidates inside the join, and never a true pair.
     differing = "bit_count(left_low ^ right_low) + bit_count(left_high ^ right_high)"
-    tolerance = (1 - Fraction(str(min_jaccard))) / (1 + Fraction(str(min_jaccard)))
+    bound = Fraction(str(min_jaccard))
+    tolerance = (1 - bound) / (1 + bound)
     plausible = f"({differing}) * {tolerance.denominator}L <= (left_size + right_size) * {tolerance.numerator}"
     candidates = pair_join(left, right, ["bucket"], where=f"{plausible} AND left_name != right_name", growth=bands)
-    similarity = jaccard(trigrams("lower(left_name)"), trigrams("lower(right_name)"))
-    return (
-        candidates.select("left_name", "right_name")
-        .distinct()
-        .selectExpr("*", f"{similarity} AS jaccard")
-        .where(f"jaccard >= {min_jaccard}D")
-    )
+    # A pair that meets in several buckets is verified once.
+    pairs = summarize(candidates, ["left_name", "right_name"], sizes="max(left_size + right_size)")
+    shared = f"size(array_intersect({trigrams('lower(left_name)')}, {trigrams('lower(right_name)')}))"
+    verified = pairs.where(f"{shared} * {bound.numerator + bound.denominator}L >= sizes * {bound.numerator}")
+    return verified.selectExpr("left_name", "right_name", f"{shared} / (sizes - {shared}) AS jaccard")
 
 
 def _signatures(names: DataFrame, bands: int) -> DataFrame:

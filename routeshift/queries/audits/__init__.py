@@ -117,5 +117,6 @@ def carry_forward_name_fixes(
     model = Model.from_folder(spark, data_dir, study)
     merged = stage(corrections.carry_forward_name_fixes(model.feed.station_name_fixes, model.name_worksheet), "names")
     with output_release(spark, out_dir) as release:
-        write_csv_report(merged.drop("carried"), f"{release}/station_name_fixes.csv", ["stop_code", "source"])
+        sheet = merged.drop("carried")
+        write_csv_report(sheet, f"{release}/station_name_fixes.csv", order_by=sheet.columns)
     return merged

@@ -7,19 +7,22 @@ from routeshift.operators import stations
 from routeshift.operators.arrivals import platform_usage
 from routeshift.plans.model import Model
 from routeshift.queries.output import with_csv_report
-from routeshift.sources.feed import Feed
 from routeshift.sources.folders import stage
 
 
-def multiplatform_stops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def multiplatform_stops(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
+) -> DataFrame:
     """Report the platforms of stations that have several within a version."""
-    platforms = stations.multiplatform_stops(Feed.from_folder(spark, data_dir).stop_versions)
+    platforms = stations.multiplatform_stops(Model.from_folder(spark, data_dir, study).stop_versions)
     return with_csv_report(platforms, "multiplatform_stops", out_dir, ["stop_code", "source", "stop_name", "stop_id"])
 
 
-def multiplatform_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def multiplatform_codes(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
+) -> DataFrame:
     """Report the codes that have several platforms in some version."""
-    codes = stations.multiplatform_codes(Feed.from_folder(spark, data_dir).stop_versions)
+    codes = stations.multiplatform_codes(Model.from_folder(spark, data_dir, study).stop_versions)
     return with_csv_report(codes, "multiplatform_codes", out_dir, ["stop_code"])
 
 

@@ -4,29 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators import name_matching, reconcile
+from routeshift.plans.model import Model
 from routeshift.queries.output import output_release
 from routeshift.sources.feed import Feed
 from routeshift.sources.parquet_files import write_parquet
 
 
-def singleton_code_stops(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def singleton_code_stops(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, source: str | None = None
+) -> DataFrame:
     """Stops whose code appears only once in the two lists together."""
-    return reconcile.singleton_code_stops(Feed.from_folder(spark, data_dir).stop_versions, source)
+    return reconcile.singleton_code_stops(Model.from_folder(spark, data_dir, study).stop_versions, source)
 
 
-def source_exclusive_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_exclusive_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Stops whose name appears in only one version."""
-    return reconcile.source_exclusive_stops(Feed.from_folder(spark, data_dir).stop_versions)
+    return reconcile.source_exclusive_stops(Model.from_folder(spark, data_dir, study).stop_versions)
 
 
-def exclusive_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusive_code_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per code, the number of stops whose name appears in only one version."""
-    return reconcile.exclusive_code_counts(Feed.from_folder(spark, data_dir).stop_versions)
+    return reconcile.exclusive_code_counts(Model.from_folder(spark, data_dir, study).stop_versions)
 
 
 def stop_presence_diff(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Stop ids that only one of the two versions has."""
-    return reconcile.stop_presence_diff(Feed.from_folder(spark, data_dir).stop_versions, study)
+    return reconcile.stop_presence_diff(Model.from_folder(spark, data_dir, study).stop_versions, study)
 
 
 def similar_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,32 +37,36 @@ def similar_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_matching.similar_stop_pairs(Feed.from_folder(spark, data_dir).stops)
 
 
-def match_stops_across_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_stops_across_sources(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
+) -> DataFrame:
     """Store for review all pairs of stops of different versions with equal or nearly equal names."""
-    pairs = name_matching.match_stops_across_sources(Feed.from_folder(spark, data_dir).stop_versions)
+    pairs = name_matching.match_stops_across_sources(Model.from_folder(spark, data_dir, study).stop_versions)
     with output_release(spark, out_dir) as release:
         return write_parquet(pairs, f"{release}/similar_stops.parquet", compression="snappy")
 
 
-def classify_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_name_matches(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Same-name stops of the two versions, split into those that share a code and those that do not."""
-    pairs = name_matching.match_stops_across_sources(Feed.from_folder(spark, data_dir).stop_versions)
+    pairs = name_matching.match_stops_across_sources(Model.from_folder(spark, data_dir, study).stop_versions)
     return name_matching.classify_name_matches(pairs)
 
 
-def top_stop_matches(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def top_stop_matches(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, k: int = 100) -> DataFrame:
     """The best name matches within the feed and the best across versions."""
-    feed = Feed.from_folder(spark, data_dir)
-    return name_matching.top_stop_matches(feed.stops, feed.stop_versions, k)
+    model = Model.from_folder(spark, data_dir, study)
+    return name_matching.top_stop_matches(model.feed.stops, model.stop_versions, k)
 
 
 def approx_name_matches(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, min_jaccard: float = 0.6
 ) -> DataFrame:
     """Renamed stops that matching by first letter misses, such as flipped intersections."""
-    return name_matching.approx_name_matches(Feed.from_folder(spark, data_dir).stop_versions, study, min_jaccard)
+    return name_matching.approx_name_matches(
+        Model.from_folder(spark, data_dir, study).stop_versions, study, min_jaccard
+    )
 
 
-def stop_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_identity_clusters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The stops of both versions grouped into places by shared ids, shared codes and matching names."""
-    return reconcile.stop_identity_clusters(Feed.from_folder(spark, data_dir).stop_versions)
+    return reconcile.stop_identity_clusters(Model.from_folder(spark, data_dir, study).stop_versions)

@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from routeshift import Feed, Model, StoredModel, export_to_csv, export_web, ingest_feed, load_model, store_model
+from routeshift import Feed, Model, StoredModel, Study, export_to_csv, export_web, ingest_feed, load_model, store_model
 from routeshift.cli import main
 from routeshift.operators.profiling import profile_columns
 from routeshift.operators.wards import ward_extents
 from routeshift.plans import load, stop_updates
+from routeshift.plans.export import DATASETS
 from routeshift.plans.ingest import ingest_wards
 from routeshift.queries import audits, intake, stations
 from routeshift.queries.catalog import definition_sql
@@ -23,7 +24,7 @@ from routeshift.sources.folders import stage, temporary_staging
 from routeshift.sources.geojson import parse_zones
 from routeshift.sources.releases import latest_release, list_releases, new_release
 from routeshift.sources.upserts import UpsertTable
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame
 
 # A made-up feed with shuffled, extra and missing columns, a byte-order mark, CRLF and no final line end.
 FEED_FILES = {
@@ -153,6 +154,16 @@ def test_a_failed_load_leaves_the_previous_model_and_a_rerun_doubles_nothing(spa
     assert_matches_sql(again.row_counts(), small_dir, definition_sql("model_row_counts"))
 
 
+@pytest.mark.parametrize("calendar_mode", ["simple", "exact"])
+def test_a_stored_model_answers_like_the_lazy_one(spark, odd_dir, tmp_path, calendar_mode):
+    lazy = Model.from_folder(spark, odd_dir, Study(calendar_mode=calendar_mode))
+    stored = store_model(lazy, str(tmp_path))
+    for dataset in DATASETS.values():
+        assert_same_rows(dataset.build(stored), dataset.build(lazy))
+    assert_same_rows(stored.journey_calls(["source"]), lazy.journey_calls(["source"]))
+    assert "table=trips" not in final_plan(stored.stations)
+
+
 def test_exported_files_are_compressed_and_sorted_with_nulls_last(spark, data_dir, tmp_path):
     export_web(Model.from_folder(spark, data_dir), str(tmp_path))
     orders = {
