@@ -21,6 +21,8 @@ from routeshift.sources.csv_files import write_csv_report
 from routeshift.sources.feed import Feed
 from routeshift.sources.folders import temporary_staging
 from routeshift.sources.releases import list_releases
+from routeshift.streaming import arrivals, stops
+from routeshift.streaming.files import StreamOptions, read_table_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -57,6 +59,25 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run the streaming job frequency, headways, split or stops on a landing folder of Parquet files."""
+    model, options = Model.from_folder(spark, args.data_dir, args.study), StreamOptions(args.interval)
+    rows = read_table_stream(spark, args.landing_dir, "feed_files" if args.job == "stops" else "stop_times")
+    match args.job:
+        case "frequency":
+            arrivals.keep_stop_frequency(rows, model, args.job_dir, options).awaitTermination()
+            return arrivals.frequency_table(spark, args.job_dir).read()
+        case "headways":
+            arrivals.keep_headway_spans(rows, model, args.job_dir, options).awaitTermination()
+            return arrivals.span_table(spark, args.job_dir).read()
+        case "split":
+            arrivals.split_arrivals(rows, model, args.job_dir, options).awaitTermination()
+            return arrivals.describe_split(arrivals.read_split_arrivals(spark, args.job_dir))
+        case _:
+            stops.keep_stops(rows, model.feed.stops, args.job_dir, options).awaitTermination()
+            return stops.stop_table(spark, args.job_dir).read()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
     query = all_queries()[args.name]
@@ -74,14 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="routeshift", description="Compare two versions of a transit timetable.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
+    choices = {"name": all_queries(), "job": ("frequency", "headways", "split", "stops")}
 
     def command(name: str, run: Command, *positionals: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for positional in positionals:
-            options.add_argument(
-                positional, choices=all_queries() if positional == "name" else None, metavar=positional
-            )
+            options.add_argument(positional, choices=choices.get(positional), metavar=positional)
         options.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
         options.add_argument(
             "--study",
@@ -103,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "model_dir", "out_dir")
     command("to-csv", _to_csv, "export_dir", "csv_dir")
     command("sql", _sql, "data_dir", "statement")
+    command("stream", _stream, "job", "data_dir", "landing_dir", "job_dir").add_argument(
+        "--interval", help="keep running and look for files this often, such as '1 minute'"
+    )
     command("query", _query, "name", "data_dir").add_argument(
         "options", nargs="*", metavar="NAME=VALUE", help="arguments of the query; numbers and lists in JSON"
     )

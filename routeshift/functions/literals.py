@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from fractions import Fraction
 
 Value = str | int | float | date
 
@@ -23,3 +24,8 @@ def is_in(column: str, values: Iterable[Value]) -> str:
     """Whether ``column`` is one of ``values``; false for an empty list."""
     listed = ", ".join(map(literal, values))
     return f"{column} IN ({listed})" if listed else "false"
+
+
+def as_ratio(threshold: float) -> Fraction:
+    """A threshold as small integers, such as 17/20 for 0.85, so that SQL can compare with it exactly."""
+    return Fraction(threshold).limit_denominator(10**6)

@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame
 
 from routeshift.functions.literals import literal
+from routeshift.operators.arrivals import MODEL_COLUMNS, with_stop_code
 from routeshift.primitives.groups import dense_rank_integers
 from routeshift.primitives.joins import lookup_join
 
@@ -63,7 +64,8 @@ def journey_segment(stop_times: DataFrame, focus: Focus, after: int, before: int
     return _through(stop_times.where(f"stop_sequence > {after:d} AND stop_sequence < {before:d}"), stop_times, focus)
 
 
-def trip_stop_details(arrivals: DataFrame, stop_versions: DataFrame) -> DataFrame:
+def trip_stop_details(arrivals: DataFrame, stops: DataFrame, stop_versions: DataFrame) -> DataFrame:
     """Arrivals at stops that their own version lists, with its ``stop_name`` and a gapless ``call_order``."""
-    named = lookup_join(arrivals, stop_versions.select("source", "stop_id", "stop_name"), ["stop_id", "source"])
+    platforms = with_stop_code(stop_versions.select("source", "stop_id", "stop_name"), stops)
+    named = lookup_join(arrivals, platforms, ["stop_id", "source"]).selectExpr(*MODEL_COLUMNS, "stop_name")
     return dense_rank_integers(named, ["trip_id", "source"], "stop_sequence", "call_order")

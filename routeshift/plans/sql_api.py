@@ -71,7 +71,7 @@ def register_sql(model: Model) -> None:
         "trips_for_stop": lookups.trips_for_stop(feed.trips, feed.stop_times, None),
         "journeys_for_stop": lookups.journeys_for_stop(feed.stop_times, feed.stops, None, n_stops=None),
         "route_trip_details": trips.order_route_trips(trips.trip_stats(model.trips, feed.stop_times)),
-        "trip_stop_details": lookups.trip_stop_details(model.stop_times, model.stop_versions),
+        "trip_stop_details": lookups.trip_stop_details(model.arrivals, model.stops, model.stop_versions),
         "related_stops": journeys.related_stops(calls, model.stops),
         "related_stops_ranked": journeys.related_stops_ranked(calls, model.stop_versions),
     }

@@ -54,3 +54,15 @@ def pair_join(
         *right.columns, f"pmod(xxhash64({', '.join(right.columns)}), {salts}) AS _salt"
     )
     return lookup_join(copied, salted, [*keys, "_salt"], where=where, growth=growth).drop("_salt")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, by: str, salts: int) -> DataFrame:
+    """A :func:`lookup_join` for stateful streams, where Spark neither adapts nor can count keys in advance.
+
+    Unless the table is broadcast, it is copied ``salts`` times and each key's rows are dealt out ``by`` a column.
+    """
+    if fits_broadcast(table):
+        return lookup_join(rows, table, keys, how)
+    salted = rows.selectExpr("*", f"pmod(hash({by}), {salts}) AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    return lookup_join(salted, copied, [*keys, "_salt"], how, growth=salts).drop("_salt")

@@ -1,18 +1,20 @@
 """Similarity joins on text that never compare all pairs of a block."""
 
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import batched
 from math import ceil, log
 
 from pyspark.sql import DataFrame
 
+from routeshift.functions.literals import as_ratio
 from routeshift.functions.text import rounded_similarity, trigrams
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import spread
 from routeshift.primitives.skew import pair_join
 from routeshift.sources.folders import stage
 
+_HASHES_PER_BAND = 4
+
 
 @dataclass(frozen=True)
 class EditRule:
@@ -30,7 +32,7 @@ class EditRule:
 
     def allowed_edits(self, length: str) -> str:
         """SQL for the most edits that a pair may need if its longer name has this length."""
-        slack = 1 - Fraction(str(self.min_similarity))
+        slack = 1 - as_ratio(self.min_similarity)
         return f"int(least({self.max_distance}, {length} * {slack.numerator}L DIV {slack.denominator}))"
 
 
@@ -97,9 +99,6 @@ def _segments(rows: DataFrame, rule: EditRule) -> DataFrame:
     )
 
 
-_HASHES_PER_BAND = 4
-
-
 def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
     """Pairs of different names whose lower-cased trigram sets are alike, found by MinHash banding.
 
@@ -118,7 +117,7 @@ def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> Dat
     # Each trigram sets one of 128 bits. Every bit in which two names differ proves a trigram that they do not
     # share, which rules out nearly all false candidates inside the join, and never a true pair.
     differing = "bit_count(left_low ^ right_low) + bit_count(left_high ^ right_high)"
-    bound = Fraction(str(min_jaccard))
+    bound = as_ratio(min_jaccard)
     tolerance = (1 - bound) / (1 + bound)
     plausible = f"({differing}) * {tolerance.denominator}L <= (left_size + right_size) * {tolerance.numerator}"
     candidates = pair_join(left, right, ["bucket"], where=f"{plausible} AND left_name != right_name", growth=bands)

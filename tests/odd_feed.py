@@ -139,6 +139,8 @@ def write_odd_feed(folder: Path, seed: int) -> str:
     calls = _stop_times(random, [*trip_ids[:-10], "lost", "lost-1"], stop_ids)
     calls += [(trip[0], choice(["09:00:00", None]), None, "farm", 1, 0, 0) for trip in rural * 2]
     calls += [(f"twin-{call[0]}", *call[1:]) for call in calls if call[0] in trip_ids[:12]]
+    calls += [("long", None, None, stop_id, sequence) for sequence, stop_id in enumerate(["yard", *stop_ids[:9]], 58)]
+    outliers = [("farm", "F", "FARM", 45.5, 7.5), ("shut", None, "SHUT", 45.6, 7.5), ("yard",)]
     twins = [(f"twin-{trip[0]}", *trip[1:]) for trip in trips[:12]]
     return write_tables(
         folder,
@@ -147,7 +149,7 @@ def write_odd_feed(folder: Path, seed: int) -> str:
             for service in services[:31]
         ],
         calendar_dates=[(choice(services[:34]), day(DATES), choice([1, 1, 2, 2, 3, None])) for _ in range(40)],
-        stops=[*stops, ("farm", "F", "FARM", 45.5, 7.5, None), ("shut", None, "SHUT", 45.6, 7.5, None)],
+        stops=stops + outliers,
         trips=trips + rural + twins,
         stop_times=calls,
         stop_versions=[

@@ -7,10 +7,9 @@ import pytest
 
 from routeshift.queries.catalog import all_queries, definition_sql, has_definition
 from routeshift.session import temporary_settings
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCAST, assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_definition(name)}
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def _compare_selected(spark, folder: str, request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:

@@ -13,7 +13,7 @@ from routeshift.queries import lookups, service
 from routeshift.queries.catalog import all_queries
 from routeshift.session import temporary_settings
 from routeshift.sources.geojson import parse_zones
-from tests.support import final_plan, write_tables
+from tests.support import NO_BROADCAST, final_plan, write_tables
 
 # Queries that report on fixed subjects, with their number of rows.
 FIXED_ROWS = {"validate_feed": 10, "sql_lookups": 8, "web_datasets_to_csv": 27}
@@ -27,7 +27,7 @@ CORE_PLANS = {
 
 @pytest.mark.parametrize("name", CORE_PLANS)
 def test_core_plans_use_equi_joins_bounded_broadcasts_and_no_python(spark, small_dir, name):
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, NO_BROADCAST):
         plan = CORE_PLANS[name](Model.from_folder(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan)
     broadcast = re.findall(r"BroadcastExchange.*\n(.*)", plan)

@@ -10,9 +10,8 @@ from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.skew import ROWS_PER_SALT, pair_join, split_crowded
 from routeshift.session import temporary_settings
 from routeshift.sources.folders import stage
-from tests.support import assert_same_rows, final_plan, frame
+from tests.support import NO_BROADCAST, assert_same_rows, final_plan, frame
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
