@@ -27,35 +27,45 @@ from routeshift.streaming.files import StreamOptions, read_table_stream
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
+def _in_order(summary: DataFrame) -> DataFrame:
+    return summary.orderBy(*summary.columns)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check GTFS files and quarantine the rows that break a rule."""
-    return ingest.validate_feed(Feed.from_files(spark, args.gtfs_dir), args.quarantine_dir)
+    return _in_order(ingest.validate_feed(Feed.from_files(spark, args.gtfs_dir), args.quarantine_dir))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store GTFS files as typed Parquet tables and profile them."""
-    return profile_columns(ingest.ingest_feed(Feed.from_files(spark, args.gtfs_dir), args.out_dir))
+    tables = ingest.ingest_feed(Feed.from_files(spark, args.gtfs_dir), args.out_dir)
+    return _in_order(profile_columns(tables))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build and store the model from GTFS files, correction sheets and a ward map."""
-    return load_model(spark, args.gtfs_dir, args.model_dir, args.sheets, args.wards, args.study).row_counts()
+    model = load_model(spark, args.gtfs_dir, args.model_dir, args.sheets, args.wards, args.study)
+    return _in_order(model.row_counts())
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the four web datasets from a stored model."""
-    return export.control_totals(export.export_web(StoredModel(spark, args.model_dir, args.study), args.out_dir))
+    tables = export.export_web(StoredModel(spark, args.model_dir), args.out_dir)
+    return _in_order(export.control_totals(tables))
 
 
 def _to_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert the newest export to CSV and profile the result."""
-    return profile_columns(export.export_to_csv(spark, args.export_dir, args.csv_dir))
+    tables = export.export_to_csv(spark, args.export_dir, args.csv_dir)
+    return _in_order(profile_columns(tables))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one SQL statement against the views and table functions of a stored model or a raw feed."""
-    open_model = StoredModel if list_releases(spark, args.data_dir) else Model.from_folder
-    register_sql(open_model(spark, args.data_dir, args.study))
+    if list_releases(spark, args.data_dir):
+        register_sql(StoredModel(spark, args.data_dir))
+    else:
+        register_sql(Model.from_folder(spark, args.data_dir, args.study))
     return spark.sql(args.statement)
 
 
@@ -107,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
             "--study",
             type=lambda path: Study.from_json(Path(path).read_text("utf-8")),
             default=DEFAULT_STUDY,
-            help="a JSON file of study settings",
+            help="a JSON file of study settings; a stored model has its own",
         )
         options.add_argument(
             "--csv", metavar="FOLDER", help="write the whole result to a new folder instead of showing it"

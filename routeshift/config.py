@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
@@ -102,6 +102,9 @@ class Study:
     def source_on(self, day: date) -> str:
         return self.old_source if day < self.cutover else self.new_source
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat, indent=2)
+
     @classmethod
     def from_json(cls, text: str) -> Study:
         """Build a study from a JSON object of the settings that differ from the defaults."""

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +26,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if there is one already."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if there is one already."""
     file_system, hadoop_path = _open(spark, path)
-    file_system.create(hadoop_path, False).close()
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _open(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def workspace(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from routeshift.sources.folders import list_names, touch
+from routeshift.sources.folders import list_names, write_text
 
 _MARKERS = "_complete"
 
@@ -44,4 +44,4 @@ def new_release(spark: SparkSession, folder: str, number: int | None = None, kin
         number = 1 + max((release.number for release in list_releases(spark, folder)), default=-1)
     name = f"{number:08d}-{kind}-{uuid4().hex[:12]}"
     yield f"{folder}/{name}"
-    touch(spark, f"{folder}/{_MARKERS}/{name}")
+    write_text(spark, f"{folder}/{_MARKERS}/{name}", "")

@@ -158,6 +158,7 @@ def test_a_failed_load_leaves_the_previous_model_and_a_rerun_doubles_nothing(spa
 def test_a_stored_model_answers_like_the_lazy_one(spark, odd_dir, tmp_path, calendar_mode):
     lazy = Model.from_folder(spark, odd_dir, Study(calendar_mode=calendar_mode))
     stored = store_model(lazy, str(tmp_path))
+    assert stored.study == lazy.study
     for dataset in DATASETS.values():
         assert_same_rows(dataset.build(stored), dataset.build(lazy))
     assert_same_rows(stored.journey_calls(["source"]), lazy.journey_calls(["source"]))
