@@ -5,6 +5,8 @@ position, name and platform code, and the training pairs tell how often each com
 Ids only say which pairs are true and break ties; codes are not read at all.
 """
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -21,20 +23,20 @@ SEARCH_RADIUS_M = 1000
 
 _DISTANCE_BOUNDS_M = (1, 5, 10, 15, 20, 30, 50, 100, 300)
 _NAME_BOUNDS = (0.25, 0.5, 0.75, 0.999)
-# The number of levels of distance, name and platform. Level 0 always means that a value is missing.
-_LEVELS = (len(_DISTANCE_BOUNDS_M) + 2, len(_NAME_BOUNDS) + 2, 4)
+# The number of levels of distance, name, platform and rivalry. In the first three, 0 means a missing value.
+_LEVELS = (len(_DISTANCE_BOUNDS_M) + 2, len(_NAME_BOUNDS) + 2, 4, 2)
 
 _UNMATCHED_POOL = -1
 
 
-def match_vanished_stops(stop_versions: DataFrame, study: Study, min_score: float = 0.5) -> DataFrame:
+def match_vanished_stops(stop_versions: DataFrame, study: Study, min_score: float = 0.25) -> DataFrame:
     """Each old stop whose id is gone, with the new stop that most likely replaces it and a ``score``, or nulls.
 
     A new stop goes to the old one that claims it best, so a removed stop does not take over the successor of
     the stop across the street.
     """
     stops = stage(_describe(stop_versions, study), "matcher-stops")
-    pairs = stage(_compare(_candidates(stops), stops), "matcher-pairs")
+    pairs = _with_rivalry(stage(_compare(_candidates(stops), stops), "matcher-pairs"))
     scores = _fit(pairs.where(f"pool != {_UNMATCHED_POOL}"))
     likely = (
         pairs.where(f"pool = {_UNMATCHED_POOL}")
@@ -65,15 +67,13 @@ def _describe(stop_versions: DataFrame, study: Study) -> DataFrame:
 
 
 def _candidates(stops: DataFrame) -> DataFrame:
-    """For each old stop and pool: the nearest new stop, the nearest namesake, and a namesake wherever it lies.
+    """For each old stop, from its pool: the nearest new stop, the nearest namesake, and a namesake anywhere.
 
-    New stops that kept their id are dealt into two pools and old ones search both, so half of the training
-    searches have no true match to find, just as a vanished stop may have no successor.
+    The old and the new row of a kept id are dealt into two pools independently. So half of the training stops
+    have no partner to find, just as a vanished stop may have no successor and a new one no predecessor.
     """
-    old = stops.where("is_old").selectExpr("*", f"explode(if(kept, array(0, 1), array({_UNMATCHED_POOL}))) AS pool")
-    new = stops.where("NOT is_old").selectExpr(
-        "*", f"if(kept, pmod(hash(stop_id), 2), {_UNMATCHED_POOL}) AS pool", "stop_id AS label"
-    )
+    pooled = stops.selectExpr("*", f"if(kept, pmod(hash(stop_id, is_old), 2), {_UNMATCHED_POOL}) AS pool")
+    old, new = pooled.where("is_old"), pooled.where("NOT is_old").selectExpr("*", "stop_id AS label")
     blocks = "explode(array_compact(array('', name))) AS block"
     searches = old.selectExpr("*", blocks)
     nearest = nearest_within(searches, new.selectExpr("*", blocks), SEARCH_RADIUS_M, ["pool", "block"])
@@ -115,10 +115,18 @@ def _compare(pairs: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def _with_rivalry(pairs: DataFrame) -> DataFrame:
+    """Extend the pattern by whether another old stop lies closer to the new one."""
+    closest = summarize(pairs, ["new_id"], closest_m="min(distance_m)")
+    return lookup_join(pairs, closest, ["new_id"]).selectExpr(
+        "* EXCEPT (pattern, closest_m)", f"pattern * {_LEVELS[3]} + int((distance_m > closest_m) IS TRUE) AS pattern"
+    )
+
+
 def _fit(pairs: DataFrame) -> list[float]:
     """The chance of a true match for each pattern, from two counts per pattern.
 
-    A pattern seen often is judged by its own record. A rare one leans on the estimate that treats the three
+    A pattern seen often is judged by its own record. A rare one leans on the estimate that treats the
     fields as independent.
     """
     counts = np.zeros((2, int(np.prod(_LEVELS))))
@@ -131,7 +139,7 @@ def _fit(pairs: DataFrame) -> list[float]:
 
     def if_independent(seen: np.ndarray) -> np.ndarray:
         expected = np.full(_LEVELS, seen.sum() + 1)
-        for other_fields in ((1, 2), (0, 2), (0, 1)):
+        for other_fields in combinations(range(len(_LEVELS)), len(_LEVELS) - 1):
             per_level = seen.sum(axis=other_fields, keepdims=True) + 0.5
             expected = expected * per_level / per_level.sum()
         return expected

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Lookup tables are much smaller than the calls, so hashing them beats sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Arrivals are written to two or three folders at once, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Timetables compress so well that a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # The JVM's own case mapping avoids building the ICU tables on every executor.

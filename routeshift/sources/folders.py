@@ -40,40 +40,61 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def workspace(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="routeshift-"))
-    return spark.sparkContext.getCheckpointDir()
+    """The library's folder inside ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(shared)
+    return f"{shared.rstrip('/')}/routeshift"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the workspace that nothing has used yet."""
-    return f"{workspace(spark).rstrip('/')}/routeshift/{purpose}-{uuid4().hex}"
+    return OwnFolder(spark, workspace(spark), purpose).path
 
 
-class StagedTable:
-    """A result written to a fresh workspace folder and read back.
+class OwnFolder:
+    """A uniquely named new folder. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
+        self._parent = parent
+        self._name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent}/{self._name}"
+        self._made = [self.path]
+
+    def leave_marker(self, subfolder: str) -> None:
+        """Create an empty file of this folder's name in a subfolder of its parent."""
+        marker = f"{self._parent}/{subfolder}/{self._name}"
+        write_text(self._spark, marker, "")
+        self._made.append(marker)
+
+    def discard(self) -> None:
+        """Remove any marker first, and then the folder."""
+        for path in reversed(self._made):
+            file_system, hadoop_path = _open(self._spark, path)
+            file_system.delete(hadoop_path, True)
+
+
+class StagedTable(OwnFolder):
+    """A result written to a fresh workspace folder and read back as ``rows``.
 
     Staging cuts the lineage, survives the loss of any executor, lets several consumers share one pass over
     the input, and tells the planner the result's true size.
     """
 
     def __init__(self, rows: DataFrame, purpose: str) -> None:
-        self._spark = rows.sparkSession
-        self._folder = fresh_folder(self._spark, purpose)
+        super().__init__(rows.sparkSession, workspace(rows.sparkSession), purpose)
         self._scope = _open_scopes[-1] if _open_scopes else set()
         self._scope.add(self)
-        rows.write.parquet(self._folder)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
+        rows.write.parquet(self.path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self.path)
 
     def discard(self) -> None:
-        """Remove the folder that this object made. Its rows cannot be read afterwards."""
-        file_system, hadoop_path = _open(self._spark, self._folder)
-        file_system.delete(hadoop_path, True)
+        super().discard()
         self._scope.discard(self)
 
 

@@ -8,11 +8,10 @@ nothing has to be renamed or deleted, which also makes it safe on object stores.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from routeshift.sources.folders import list_names, write_text
+from routeshift.sources.folders import OwnFolder, list_names
 
 _MARKERS = "_complete"
 
@@ -37,11 +36,21 @@ def latest_release(spark: SparkSession, folder: str) -> str:
     return releases[-1].path
 
 
+class PendingRelease(OwnFolder):
+    """A release that readers do not see until it is published."""
+
+    def __init__(self, spark: SparkSession, folder: str, number: int, kind: str = "full") -> None:
+        super().__init__(spark, folder, f"{number:08d}-{kind}")
+        self.number = number
+
+    def publish(self) -> None:
+        self.leave_marker(_MARKERS)
+
+
 @contextmanager
-def new_release(spark: SparkSession, folder: str, number: int | None = None, kind: str = "full") -> Iterator[str]:
-    """Yield a fresh path to write to, and publish it if the block ends without an error."""
-    if number is None:
-        number = 1 + max((release.number for release in list_releases(spark, folder)), default=-1)
-    name = f"{number:08d}-{kind}-{uuid4().hex[:12]}"
-    yield f"{folder}/{name}"
-    write_text(spark, f"{folder}/{_MARKERS}/{name}", "")
+def new_release(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a fresh path to write to, and publish it as the next release if the block ends without an error."""
+    number = 1 + max((release.number for release in list_releases(spark, folder)), default=-1)
+    release = PendingRelease(spark, folder, number)
+    yield release.path
+    release.publish()

@@ -22,7 +22,7 @@ from routeshift.sources import deliveries
 from routeshift.sources.csv_files import LOSSLESS, parquet_to_csv, read_csv_table
 from routeshift.sources.folders import stage, temporary_staging
 from routeshift.sources.geojson import parse_zones
-from routeshift.sources.releases import latest_release, list_releases, new_release
+from routeshift.sources.releases import PendingRelease, latest_release, list_releases
 from routeshift.sources.upserts import UpsertTable
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame
 
@@ -263,14 +263,18 @@ def test_upserts_survive_replays_torn_writes_and_compaction(spark, tmp_path):
     assert table.read().count() == 0
     expected = {}
     for version, keys in enumerate([["a", None], ["b", None], ["b"], [], ["a", "c"]]):
-        with pytest.raises(ConnectionError), new_release(spark, folder, version) as torn:
-            frame(spark, schema, [("torn", -1)]).write.parquet(torn)
-            raise ConnectionError
+        never_published = PendingRelease(spark, folder, version)
+        frame(spark, schema, [("torn", -1)]).write.parquet(never_published.path)
         table.upsert(frame(spark, schema, [(key, version) for key in keys]), version)
         table.upsert(frame(spark, schema, [("replayed", -1)]), version)
         expected |= dict.fromkeys(keys, version)
         assert_same_rows(table.read(), expected.items())
-    assert [release.kind for release in list_releases(spark, folder)] == ["full", *["changes", "changes", "full"] * 2]
+    remaining = [release[:2] for release in list_releases(spark, folder)]
+    assert remaining == [(2, "changes"), (2, "full"), (3, "changes"), (4, "changes"), (4, "full")]
+
+    restarted = UpsertTable(spark, folder, {"key": "string", "value": "int"}, ["key"], compact_after=1)
+    restarted.upsert(frame(spark, schema, []), 5)
+    assert [release[:2] for release in list_releases(spark, folder)][:5] == remaining
 
 
 def test_the_command_line_runs_queries_with_arguments_and_a_study(spark, gtfs_dir, tmp_path, capsys):
