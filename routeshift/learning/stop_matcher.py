@@ -33,7 +33,8 @@ def match_vanished_stops(stop_versions: DataFrame, study: Study, min_score: floa
     """Each old stop whose id is gone, with the new stop that most likely replaces it and a ``score``, or nulls.
 
     A new stop goes to the old one that claims it best, so a removed stop does not take over the successor of
-    the stop across the street.
+    the stop across the street. Reissued stops tend to move farther than the kept ones that the model learns
+    from, so scores run low, and so does the default ``min_score``.
     """
     stops = stage(_describe(stop_versions, study), "matcher-stops")
     pairs = _with_rivalry(stage(_compare(_candidates(stops), stops), "matcher-pairs"))

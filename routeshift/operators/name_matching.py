@@ -1,5 +1,7 @@
 """Pairs of stops whose names are spelled alike. Distinct names are matched first and stops attached after."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,37 +14,46 @@ from routeshift.primitives.text_joins import EditRule, edit_distance_pairs, trig
 
 WITHIN_FEED = EditRule(min_similarity=0.8)
 ACROSS_VERSIONS = EditRule(min_similarity=0.85)
+# The least similarity that rounds to 1.00. It allows no edit below 182 characters, so the join is very cheap.
+SAME_NAME = EditRule(min_similarity=0.9945)
 
 _FIELDS = {"name": "stop_name", "code": "stop_code", "id": "stop_id"}
-_VERSION_FIELDS = {**_FIELDS, "source": "source"}
 _BEST_FIRST = ("-similarity", "distance", "id1", "id2", "source1", "source2")
 
 
-def _attach_stops(name_pairs: DataFrame, stops: DataFrame, fields: dict[str, str]) -> DataFrame:
+def _attach_stops(name_pairs: DataFrame, stops: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Turn pairs of names, each within its ``scope``, into the pairs of stops that carry them."""
+    fields = {**_FIELDS, **{name: name for name in scope}}
     first, second = (
         stops.selectExpr(*(f"{column} AS {field}{side}" for field, column in fields.items())) for side in "12"
     )
-    pairs = pair_join(spread(lookup_join(name_pairs, first, ["name1"]), "id1"), second, ["name2"])
+    first_key, second_key = ([f"{field}{side}" for field in ("name", *scope)] for side in "12")
+    pairs = pair_join(spread(lookup_join(name_pairs, first, first_key), "id1"), second, second_key)
     return pairs.selectExpr(*(f"{field}{side}" for side in "12" for field in fields), "distance", "similarity")
 
 
-def matching_names(stops: DataFrame, rule: EditRule) -> DataFrame:
-    """All ordered pairs of names that the rule accepts, each name with itself included."""
-    names = stops.selectExpr("stop_name AS name").where("name != ''")
-    both_ways = edit_distance_pairs(names, rule).selectExpr(
+def matching_spellings(stop_versions: DataFrame, rule: EditRule) -> DataFrame:
+    """Equal or similar names of different versions; ``anchor1`` and ``anchor2`` are their least stop ids."""
+    names = stop_versions.selectExpr("stop_name AS name").where("name != ''")
+    similar = edit_distance_pairs(names, rule).selectExpr(
         "stack(2, name1, name2, name2, name1) AS (name1, name2)", "distance", "similarity"
     )
-    return both_ways.union(names.distinct().selectExpr("name", "name", "0", "1D"))
+    pairs = similar.union(names.distinct().selectExpr("name", "name", "0", "1D"))
+    spellings = summarize(stop_versions, ["stop_name", "source"], anchor="min(stop_id)")
+    for side in "12":
+        used = spellings.toDF(f"name{side}", f"source{side}", f"anchor{side}")
+        pairs = lookup_join(pairs, used, [f"name{side}"])
+    return pairs.where("source1 < source2")
 
 
 def similar_stop_pairs(stops: DataFrame, rule: EditRule = WITHIN_FEED) -> DataFrame:
     """Pairs of stops of one feed with different but similar names."""
-    return _attach_stops(edit_distance_pairs(stops.selectExpr("stop_name AS name"), rule), stops, _FIELDS)
+    return _attach_stops(edit_distance_pairs(stops.selectExpr("stop_name AS name"), rule), stops)
 
 
 def match_stops_across_sources(stop_versions: DataFrame, rule: EditRule = ACROSS_VERSIONS) -> DataFrame:
     """Pairs of stops of different versions with equal or similar names."""
-    return _attach_stops(matching_names(stop_versions, rule), stop_versions, _VERSION_FIELDS).where("source1 < source2")
+    return _attach_stops(matching_spellings(stop_versions, rule), stop_versions, ["source"])
 
 
 def classify_name_matches(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from routeshift.config import Study
 from routeshift.functions.literals import literal
-from routeshift.operators.name_matching import ACROSS_VERSIONS, matching_names
+from routeshift.operators.name_matching import ACROSS_VERSIONS, matching_spellings
 from routeshift.primitives.graphs import connected_components
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
@@ -45,16 +45,13 @@ def stop_identity_clusters(stop_versions: DataFrame, rule: EditRule = ACROSS_VER
     code_anchors = summarize(stop_versions, ["stop_code"], anchor="min(stop_id)")
     by_code = lookup_join(stop_versions, code_anchors, ["stop_code"]).selectExpr("stop_id AS a", "anchor AS b")
 
-    spellings = summarize(stop_versions, ["source", "stop_name"], stop_id="min(stop_id)")
-    matches = matching_names(stop_versions, rule)
-    for side in "12":
-        anchors = spellings.selectExpr(f"stop_name AS name{side}", f"source AS source{side}", f"stop_id AS id{side}")
-        matches = lookup_join(matches, anchors, [f"name{side}"])
-    matches = stage(matches.where("source1 < source2"), "name-matches")
-    matched = matches.selectExpr("stack(2, source1, name1, id1, source2, name2, id2) AS (source, stop_name, anchor)")
+    matches = stage(matching_spellings(stop_versions, rule), "name-matches")
+    matched = matches.selectExpr(
+        "stack(2, source1, name1, anchor1, source2, name2, anchor2) AS (source, stop_name, anchor)"
+    )
     by_name = lookup_join(stop_versions, matched.distinct(), ["source", "stop_name"]).select("stop_id", "anchor")
 
-    components = connected_components(by_code.union(by_name).union(matches.select("id1", "id2")))
+    components = connected_components(by_code.union(by_name).union(matches.select("anchor1", "anchor2")))
     linked = lookup_join(stop_versions, components.withColumnRenamed("node", "stop_id"), ["stop_id"], "left")
     clustered = linked.selectExpr("source", "stop_id", "coalesce(component, stop_id) AS cluster_id")
     return lookup_join(clustered, summarize(clustered, ["cluster_id"], cluster_size="count(*)"), ["cluster_id"])

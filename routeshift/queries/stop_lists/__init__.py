@@ -48,7 +48,8 @@ def match_stops_across_sources(
 
 def classify_name_matches(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Same-name stops of the two versions, split into those that share a code and those that do not."""
-    pairs = name_matching.match_stops_across_sources(Model.from_folder(spark, data_dir, study).stop_versions)
+    stop_versions = Model.from_folder(spark, data_dir, study).stop_versions
+    pairs = name_matching.match_stops_across_sources(stop_versions, name_matching.SAME_NAME)
     return name_matching.classify_name_matches(pairs)
 
 

@@ -10,7 +10,10 @@ _MULTIPOLYGON = "array<array<array<array<double>>>>"
 
 
 def read_zones(spark: SparkSession, path: str, properties: tuple[str, str, str] = WARD_PROPERTIES) -> DataFrame:
-    """Read FeatureCollection files as the ``wards`` table, one row per feature. A damaged file is an error."""
+    """Read FeatureCollection files as the ``wards`` table, one row per feature.
+
+    A damaged file is an error. One task parses each file, so a very large map should come as several.
+    """
     key, name, number = (f"`{field}`" for field in properties)
     feature = f"struct<properties: struct<{key}: string, {name}: string, {number}: string>, geometry: string>"
     files = spark.read.schema(f"features array<{feature}>").json(path, multiLine=True, mode="FAILFAST")

@@ -5,7 +5,8 @@ from datetime import date
 from routeshift import DEFAULT_STUDY, Feed, Model, Study
 from routeshift.operators import audits, frequency, headways, lookups, reconcile, routes, stations
 from routeshift.plans import export
-from tests.support import assert_same_rows, frame
+from routeshift.queries import stop_lists
+from tests.support import assert_same_rows, frame, write_tables
 
 ACTIVE = DEFAULT_STUDY.fix_version
 EXACT = Study(calendar_mode="exact")
@@ -164,3 +165,15 @@ def test_separate_stop_lists_are_stacked_and_narrowed_after_counting(spark):
 def test_without_published_lists_a_version_has_the_stops_it_serves(spark):
     model = model_of(spark, stops=[("1", "A"), ("2", "B")], trips=[("t", "7", "W")], stop_times=[call("t", None, "1")])
     assert_same_rows(model.stop_versions.select("source", "stop_id"), [("legacy", "1")])
+
+
+def test_one_edit_counts_as_the_same_name_from_182_characters(spark, tmp_path):
+    versions = [
+        (f"{length}", "C", initial * (length - 1) + ending, None, None, None, source)
+        for initial, length in (("A", 181), ("B", 182))
+        for ending, source in (("X", "legacy"), ("Y", "revised"))
+    ]
+    folder = write_tables(tmp_path, stop_versions=versions)
+    scores = stop_lists.match_stops_across_sources(spark, folder).select("id1", "similarity")
+    assert_same_rows(scores, [("181", 0.99), ("182", 1.0)])
+    assert_same_rows(stop_lists.classify_name_matches(spark, folder).select("id1"), [("182",)])

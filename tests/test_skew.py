@@ -75,6 +75,16 @@ def test_a_very_common_name_needs_no_quadratic_pairs(spark):
     assert_same_rows(best, [(kind, rank, "100000", partner) for kind, rank, partner in expected])
 
 
+def test_namesakes_within_one_version_are_never_paired(spark):
+    stops = spark.range(200_000).selectExpr(
+        "string(id) AS stop_id",
+        "string(id) AS stop_code",
+        "if(id < 2, 'FERRY', 'UNNAMED STOP') AS stop_name",
+        "if(id = 1, 'revised', 'legacy') AS source",
+    )
+    assert_same_rows(name_matching.match_stops_across_sources(stops).select("id1", "id2"), [("0", "1")])
+
+
 def test_successors_of_shuttles_that_share_little_but_the_terminal(spark):
     random = Random(8)
     served = {
