@@ -41,18 +41,22 @@ def definition_sql(name: str) -> str:
     return with_definitions(_definitions()[name])
 
 
+def _uses(sql: str) -> list[str]:
+    lines = (line.removeprefix(_USES) for line in sql.splitlines() if line.startswith(_USES))
+    return [name.strip() for line in lines for name in line.split(",")]
+
+
 def with_definitions(sql: str) -> str:
-    """Prefix a statement with the definitions that its ``-- uses:`` line names, and with theirs in turn."""
+    """Prefix a statement with the definitions that its ``-- uses:`` lines name, and with theirs in turn."""
     needed: dict[str, str] = {}
 
-    def visit(text: str) -> None:
-        for line in text.splitlines():
-            for name in line.removeprefix(_USES).replace(",", " ").split() if line.startswith(_USES) else ():
-                visit(_definitions()[name])
-                needed.setdefault(name, _definitions()[name])
+    def add(name: str) -> None:
+        if name not in needed:
+            for used in _uses(_definitions()[name]):
+                add(used)
+            needed[name] = _definitions()[name]
 
-    visit(sql)
-    if not needed:
-        return sql
+    for name in _uses(sql):
+        add(name)
     steps = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in needed.items())
-    return f"WITH {steps}\nSELECT * FROM (\n{sql})"
+    return f"WITH {steps}\nSELECT * FROM (\n{sql})" if needed else sql

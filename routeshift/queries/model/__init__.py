@@ -16,6 +16,11 @@ def model_services(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     return Model.from_folder(spark, data_dir, study).services
 
 
+def calendar_labels(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The label that each active calendar row gets, before exceptions add to it or cancel it."""
+    return services.label_services(services.active_services(Feed.from_folder(spark, data_dir).calendar, study), study)
+
+
 def sampled_exceptions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The calendar exceptions on the sample dates; many of them mean that a date is not representative."""
     return services.label_exceptions(Feed.from_folder(spark, data_dir).calendar_dates, study)
@@ -53,6 +58,11 @@ def model_stop_times(
     return kept
 
 
+def unused_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The calls that the sample sets aside, with their window and corrected code."""
+    return Model.from_folder(spark, data_dir, study).stop_times_unused
+
+
 def restore_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The distinct calls of the whole feed, put back together from the model's two halves."""
     model = Model.from_folder(spark, data_dir, study)

@@ -1,14 +1,9 @@
--- uses: dated_calendar, sample_days, sampled_exceptions
+-- uses: calendar_labels, sampled_exceptions
 SELECT *
 FROM (
-    SELECT service_id,
-           ['weekday', 'saturday', 'sunday'][list_position([friday, saturday, sunday], 1)] AS day_of_week,
-           if(end_date < DATE '2025-04-27', 'legacy', 'revised') AS source
-    FROM dated_calendar
-    WHERE EXISTS (SELECT 1 FROM sample_days WHERE day BETWEEN start_date AND end_date)
+    SELECT * FROM calendar_labels
     UNION
     SELECT service_id, day_of_week, source FROM sampled_exceptions WHERE exception_type = 1
 )
-WHERE day_of_week IS NOT NULL
-  AND service_id NOT IN (
-      SELECT service_id FROM sampled_exceptions GROUP BY 1 HAVING bool_and(exception_type IS NOT DISTINCT FROM 2))
+WHERE service_id NOT IN (
+    SELECT service_id FROM sampled_exceptions GROUP BY 1 HAVING bool_and(exception_type IS NOT DISTINCT FROM 2))

@@ -37,11 +37,12 @@ def frequency_pivot(
     study: Study = DEFAULT_STUDY,
     windows: Sequence[str] = HEADLINE_WINDOWS,
     days: Sequence[str] = HEADLINE_DAYS,
+    fill: int | None = None,
 ) -> DataFrame:
     """The two versions' arrivals side by side, for the codes served in the chosen windows and service days."""
     model = Model.from_folder(spark, data_dir, study)
     counts = relabel_source(frequency.stop_frequency(model.arrivals, model.stops), study)
-    return frequency.frequency_pivot(counts, windows, days, study)
+    return frequency.frequency_pivot(counts, windows, days, study, fill)
 
 
 def raw_stop_frequency(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -118,10 +119,19 @@ def headsign_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
     return routes.headsign_counts(Model.from_folder(spark, data_dir, study).trips)
 
 
-def route_stop_pivot(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each route's total number of calls per service day, one column per version."""
-    model = Model.from_folder(spark, data_dir, study)
-    return routes.route_stop_pivot(trips.trip_stop_counts(model.trips, model.feed.stop_times), study)
+def most_common_headsigns(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The usual headsign and the trip total of each version, raw route and direction."""
+    return routes.most_common_headsign(Model.from_folder(spark, data_dir, study).trips)
+
+
+def route_stop_pivot(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, route_id: str | None = None
+) -> DataFrame:
+    """The total number of calls of each route, or of one, per service day, with one column per version."""
+    totals = routes.route_stop_pivot(trip_stop_counts(spark, data_dir, study), study)
+    if route_id is None:
+        return totals
+    return totals.where(totals["route_id"] == route_id).orderBy("service_id", ascending=False)
 
 
 def route_successors(
@@ -132,6 +142,12 @@ def route_successors(
     return routes.route_successors(model.arrivals, model.stops, study, min_overlap)
 
 
+def trip_stop_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Every sampled trip that has calls, with their number."""
+    model = Model.from_folder(spark, data_dir, study)
+    return trips.trip_stop_counts(model.trips, model.feed.stop_times)
+
+
 def trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip of the feed that has calls, with their number and its start time."""
     feed = Feed.from_folder(spark, data_dir)

@@ -5,6 +5,7 @@ marked subfolders, so a second run replaces the first as a whole, an interrupted
 nothing has to be renamed or deleted, which also makes it safe on object stores.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 from routeshift.sources.folders import OwnFolder, list_names
 
 _MARKERS = "_complete"
+_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|changes)-\w+")
 
 
 class Release(NamedTuple):
@@ -23,9 +25,9 @@ class Release(NamedTuple):
 
 
 def list_releases(spark: SparkSession, folder: str) -> list[Release]:
-    """The complete releases in a folder, oldest first."""
-    parts = {name: name.split("-") for name in list_names(spark, f"{folder}/{_MARKERS}")}
-    return sorted(Release(int(part[0]), part[1], f"{folder}/{name}") for name, part in parts.items())
+    """The complete releases in a folder, oldest first; a full copy follows the changes that it includes."""
+    markers = filter(None, map(_NAME.fullmatch, list_names(spark, f"{folder}/{_MARKERS}")))
+    return sorted(Release(int(marker["number"]), marker["kind"], f"{folder}/{marker.string}") for marker in markers)
 
 
 def latest_release(spark: SparkSession, folder: str) -> str:
