@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from routeshift.operators.arrivals import with_stop_code
-from routeshift.primitives.groups import count_earlier, number_by_count, summarize
+from routeshift.primitives.groups import count_earlier, number_rows, summarize
 from routeshift.primitives.joins import lookup_join, measured, spread
 from routeshift.primitives.skew import pair_join
 
@@ -54,7 +54,7 @@ def trip_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
         stop_ids="sort_array(collect_set(struct(stop_sequence, stop_id))).stop_id",
     )
     patterns = summarize(journeys, [*route, "stop_ids"], n_trips="sum(n_trips)", example_trip_id="min(trip_id)")
-    ranked = number_by_count(patterns, route, "n_trips", "example_trip_id", "pattern_rank", nullable=["direction_id"])
+    ranked = number_rows(patterns, route, ["-n_trips", "example_trip_id"], "pattern_rank")
     return ranked.select(*route, "pattern_rank", "stop_ids", "n_trips", "example_trip_id")
 
 

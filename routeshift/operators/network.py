@@ -53,7 +53,7 @@ def rides_from(calls: DataFrame, origins: DataFrame) -> DataFrame:
 def earliest_arrivals(arrivals: DataFrame, origins: DataFrame, day: str, start_s: int) -> DataFrame:
     """Per version, the earliest second at which a rider leaving the ``origins`` can be at each station.
 
-    Each pass adds one ride, as in Delling et al., "Round-Based Public Transit Routing" (2012), but does not
+    Each pass adds one ride, as in the RAPTOR algorithm of Delling, Pajor and Werneck (2012), but does not
     assume that times increase along a trip. ``arrivals`` needs ``stop_code`` and ``arrival_s``.
     """
     station, trip = ("source", "stop_code"), ("source", "trip_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from routeshift.config import Study
 from routeshift.functions.literals import literal
-from routeshift.primitives.groups import best_per_group, number_by_count, summarize
+from routeshift.primitives.groups import best_per_group, number_rows, summarize
 from routeshift.primitives.joins import lookup_join, union_all
 from routeshift.sources.schemas import STOPS
 
@@ -55,7 +55,7 @@ def platform_usage_rank(stop_versions: DataFrame, usage: DataFrame) -> DataFrame
     served = lookup_join(usage, stop_versions, _VERSION_PLATFORM).select(
         "stop_id", "stop_code", *PLACE, "source", "n_stops"
     )
-    return number_by_count(served, _VERSION_STATION, "n_stops", "stop_id", "n_stops_rank", nullable=["stop_code"])
+    return number_rows(served, _VERSION_STATION, ["-n_stops", "stop_id"], "n_stops_rank")
 
 
 def renamed_stops(version_stations: DataFrame, study: Study) -> DataFrame:
@@ -76,7 +76,7 @@ def _served_as(usage: DataFrame, stop_versions: DataFrame, traits: Sequence[str]
 def stop_name_rank(usage: DataFrame, stop_versions: DataFrame) -> DataFrame:
     """The names of each station numbered by arrivals. ``usage`` needs ``source`` and ``stop_code``."""
     names = _served_as(usage, stop_versions, ["stop_name"])
-    return number_by_count(names, _VERSION_STATION, "stop_count", "stop_name", "rn", nullable=["stop_code"])
+    return number_rows(names, _VERSION_STATION, ["-stop_count", "stop_name"], "rn")
 
 
 def _busiest_first(usage: DataFrame, stop_versions: DataFrame, keys: Sequence[str], traits: Sequence[str]) -> DataFrame:

@@ -61,13 +61,7 @@ def trip_stop_counts(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 def order_route_trips(timed_trips: DataFrame) -> DataFrame:
     """Add ``trip_order``: the place in its raw route by version, service day and ``trip_start``."""
-    return number_rows(
-        timed_trips,
-        ["route_id"],
-        [*LABEL, "trip_start", "trip_id"],
-        "trip_order",
-        bands=[*LABEL, "substring_index(trip_start, ':', 2)"],
-    )
+    return number_rows(timed_trips, ["route_id"], [*LABEL, "trip_start", "trip_id"], "trip_order")
 
 
 def duplicate_trips(timed_trips: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ::
 
-    SELECT * FROM journeys_for_stop('7383', n_stops => 5) ORDER BY trip_id, stop_sequence;
-    SELECT source, sum(n_stops) FROM route_trip_details(502) GROUP BY source;
+    SELECT * FROM journeys_for_stop('1042', n_stops => 5) ORDER BY trip_id, stop_sequence;
+    SELECT source, sum(n_stops) FROM route_trip_details(12) GROUP BY source;
 """
 
 from typing import NamedTuple
@@ -62,7 +62,7 @@ def register_sql(model: Model) -> None:
     """Create the views and table functions in the model's session, replacing those of the same names.
 
     Each function filters the plan of the Python operator of the same name, so the two cannot drift apart, and
-    Spark pushes the argument down to the scans. Registration stages the model's journeys once.
+    Spark pushes the argument down to the scans. Registration stages the journeys and the order of trips once.
     """
     feed, calls = model.feed, model.journey_calls(["source"])
     unfiltered = {

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from routeshift.primitives.joins import lookup_join
 from routeshift.sources.folders import stage
+from routeshift.sources.parquet_files import order_for_export
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -65,31 +66,22 @@ def count_earlier(
     return lookup_join(stepped, offsets, [*keys, *steps], "left", match_nulls=may_be_null, growth=growth).drop(*steps)
 
 
-def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    *,
-    bands: Sequence[str],
-    nullable: Sequence[str] = (),
-) -> DataFrame:
-    """Number each group's rows from 1 without gathering the group in one task.
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 by an order without ties, and without gathering the group in one task.
 
-    ``bands`` is a coarser form of ``order``. Each band is numbered on its own, after the rows of all earlier
-    bands have been counted.
+    A range sort spreads the rows evenly, cutting large groups into pieces. It is staged so that positions
+    cannot change on a retry. Each piece then continues the count of the group's earlier pieces.
     """
-    position = f"row_number() {over([*keys, '_before_band'], order)}"
-    banded = count_earlier(rows, keys, bands, "_before_band", nullable=nullable)
-    return banded.selectExpr("* EXCEPT (_before_band)", f"int(_before_band + {position}) AS {name}")
-
-
-def number_by_count(
-    rows: DataFrame, keys: Sequence[str], count: str, tie_break: str, name: str, *, nullable: Sequence[str] = ()
-) -> DataFrame:
-    """Number each group's rows by a count, highest first, and then by a text."""
-    bands = [f"-{count}", f"left({tie_break}, 4)"]
-    return number_rows(rows, keys, [f"-{count}", tie_break], name, bands=bands, nullable=nullable)
+    in_order = order_for_export(rows, [*keys, *order])
+    placed = stage(
+        in_order.selectExpr("*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _place"), "ranks"
+    )
+    pieces = summarize(placed, [*keys, "_piece"], _size="count(*)", _first="min(_place)")
+    earlier = f"coalesce(sum(_size) {over(keys, ['_piece'], EARLIER_ROWS)}, 0)"
+    shifts = pieces.selectExpr(*keys, "_piece", f"{earlier} + 1 - _first AS _shift")
+    return lookup_join(placed, shifts, [*keys, "_piece"], match_nulls=keys).selectExpr(
+        "* EXCEPT (_piece, _place, _shift)", f"int(_place + _shift) AS {name}"
+    )
 
 
 def dense_rank_integers(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -9,7 +9,6 @@ from routeshift.operators.audits import uncoded_stops
 from routeshift.plans import sql_api
 from routeshift.plans.model import Model
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import stage
 
 EXAMPLE_NAME_PATTERN = "MILL / %"
 EXAMPLE_ROUTE_PATTERN = "305%"
@@ -65,7 +64,7 @@ def route_trip_details(
 ) -> DataFrame:
     """The sampled trips of each route, numbered in timetable order, with their calls and start time."""
     model = Model.from_folder(spark, data_dir, study)
-    timed = stage(trips.trip_stats(model.trips, model.feed.stop_times), "timed-trips")
+    timed = trips.trip_stats(model.trips, model.feed.stop_times)
     return _only(trips.order_route_trips(timed), "route_id", route_id, "trip_order")
 
 

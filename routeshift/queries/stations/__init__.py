@@ -29,7 +29,7 @@ def multiplatform_codes(
 def platform_usage_rank(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The platforms of each station and version, ranked by arrivals."""
     model = Model.from_folder(spark, data_dir, study)
-    return stations.platform_usage_rank(model.stop_versions, stage(platform_usage(model.arrivals, ["source"]), "usage"))
+    return stations.platform_usage_rank(model.stop_versions, platform_usage(model.arrivals, ["source"]))
 
 
 def stations_by_source(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -52,7 +52,7 @@ def renamed_stations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
 def stop_name_rank(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The names under which each station is served in each version, ranked by arrivals."""
     model = Model.from_folder(spark, data_dir, study)
-    return stations.stop_name_rank(stage(model.usage(["source"]), "usage"), model.stop_versions)
+    return stations.stop_name_rank(model.usage(["source"]), model.stop_versions)
 
 
 def busiest_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -13,6 +13,7 @@ from routeshift.primitives.graphs import connected_components
 from routeshift.primitives.polygons import containing_zone
 from routeshift.primitives.proximity import nearest_within, pairs_within
 from routeshift.primitives.text_joins import EditRule, edit_distance_pairs
+from routeshift.session import temporary_settings
 from routeshift.sources.geojson import parse_zones
 from tests.support import assert_same_rows, frame
 
@@ -48,9 +49,11 @@ def scored(spark):
     return frame(spark, "key string, score bigint, id string, position int", rows)
 
 
-def test_two_level_ranks_equal_plain_windows(scored):
+def test_two_level_ranks_equal_plain_windows(spark, scored):
     window = "OVER (PARTITION BY key ORDER BY score DESC NULLS LAST"
-    numbered = groups.number_by_count(scored, ["key"], "score", "id", "n", nullable=["key"])
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = groups.number_rows(scored, ["key"], ["-score", "id"], "n")
+    assert len(numbered.inputFiles()) == 8
     assert_same_rows(numbered, scored.selectExpr("*", f"row_number() {window}, id)"))
     earlier = groups.count_earlier(scored, ["key"], ["-score"], "n", nullable=["key"])
     assert_same_rows(earlier, scored.selectExpr("*", f"rank() {window}) - 1"))
