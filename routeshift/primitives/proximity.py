@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from routeshift.functions.geo import cartesian_m, distance_m, is_position
 from routeshift.functions.literals import literal
-from routeshift.primitives.groups import best_per_group, over, summarize
+from routeshift.primitives.groups import best_per_group, summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.skew import pair_join
+from routeshift.sources.folders import stage
 
 TIE_M = 0.001
 
@@ -57,8 +58,9 @@ def nearest_within(points: DataFrame, others: DataFrame, radius_m: float, keys:
     the smallest of several radii that is sure to hold a neighbour, and searches no farther than that.
     """
     place = [*keys, "lat", "lon"]
-    radii = ", ".join(literal(radius_m / 4**step) for step in range(_NARROWING_STEPS + 1))
-    at_each_radius = f"explode(array({radii})) AS _radius"
+    narrower = (radius_m / 4**step for step in range(1, _NARROWING_STEPS + 1))
+    radii = [float(radius_m), *(radius for radius in narrower if radius >= 10 * TIE_M)]
+    at_each_radius = f"explode(array({', '.join(map(literal, radii))})) AS _radius"
     distinct_others = summarize(others.where(is_position("lat", "lon")), place, label="min(label)")
     targets = distinct_others.selectExpr("*", at_each_radius)
 
@@ -66,12 +68,12 @@ def nearest_within(points: DataFrame, others: DataFrame, radius_m: float, keys:
     own_cell = _cells("lat", "lon", "(_radius / 2)")
     occupied = targets.selectExpr(*keys, "_radius", *own_cell, "_radius AS _enough").distinct()
     tries = points.selectExpr(*place, at_each_radius).selectExpr("*", *own_cell)
-    tried = lookup_join(tries, occupied, [*_CELL, *keys, "_radius"], "left", growth=_NARROWING_STEPS + 1)
+    tried = lookup_join(tries, occupied, [*_CELL, *keys, "_radius"], "left", growth=len(radii))
     searches = summarize(tried, place, _radius="coalesce(min(_enough), max(_radius))")
 
     index = targets.withColumnsRenamed({"lat": "other_lat", "lon": "other_lon"})
-    found = _pairs(searches, index, "_radius", [*keys, "_radius"], growth=_NARROWING_STEPS + 1)
-    closest = found.selectExpr(
-        *place, "label", "distance_m", f"min(distance_m) {over(place, ['distance_m'])} AS _least"
-    )
-    return best_per_group(closest.where(f"distance_m <= _least + {TIE_M}D").drop("_least"), place, ["label"])
+    found = _pairs(searches, index, "_radius", [*keys, "_radius"], growth=len(radii))
+    neighbours = stage(found.select(*place, "label", "distance_m"), "neighbours")
+    least = summarize(neighbours, place, _least="min(distance_m)")
+    closest = lookup_join(neighbours, least, place, "semi", where=f"distance_m <= _least + {TIE_M}D")
+    return best_per_group(closest, place, ["label"])

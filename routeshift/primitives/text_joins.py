@@ -13,8 +13,6 @@ from routeshift.primitives.joins import spread
 from routeshift.primitives.skew import pair_join
 from routeshift.sources.folders import stage
 
-_HASHES_PER_BAND = 4
-
 
 @dataclass(frozen=True)
 class EditRule:
@@ -99,15 +97,16 @@ def _segments(rows: DataFrame, rule: EditRule) -> DataFrame:
     )
 
 
-def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float, band_size: int) -> DataFrame:
     """Pairs of different names whose lower-cased trigram sets are alike, found by MinHash banding.
 
     ``names`` has one row per ``name``, with flags ``on_left`` and ``on_right`` for the sides it belongs to.
     Every pair returned is verified and carries its exact ``jaccard``. A pair right at ``min_jaccard`` is
-    missed with probability ``miss_rate``, and a closer one far less often.
+    missed with probability ``miss_rate``, and a closer one far less often. Each further hash in a band keeps
+    that rate, costs about twice the hashing, and lets several times fewer unrelated names meet.
     """
-    bands = ceil(log(miss_rate) / log(1 - min_jaccard**_HASHES_PER_BAND)) if min_jaccard < 1 else 1
-    buckets = stage(_signatures(names, bands), "signatures").selectExpr("*", "explode(buckets) AS bucket")
+    bands = ceil(log(miss_rate) / log(1 - min_jaccard**band_size)) if min_jaccard < 1 else 1
+    buckets = stage(_signatures(names, bands, band_size), "signatures").selectExpr("*", "explode(buckets) AS bucket")
     left, right = (
         buckets.where(f"on_{side}").selectExpr(
             "bucket", *(f"{name} AS {side}_{name}" for name in ("name", "size", "low", "high"))
@@ -128,15 +127,15 @@ def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float) -> Dat
     return verified.selectExpr("left_name", "right_name", f"{shared} / (sizes - {shared}) AS jaccard")
 
 
-def _signatures(names: DataFrame, bands: int) -> DataFrame:
+def _signatures(names: DataFrame, bands: int, band_size: int) -> DataFrame:
     """Per name: its ``size`` in trigrams, the bits ``low`` and ``high`` that they set, and one bucket per band."""
     grams = (
         spread(names, "name")
         .selectExpr("*", f"explode({trigrams('lower(name)')}) AS gram")
         .selectExpr("* EXCEPT (gram)", "xxhash64(gram) AS gram")
     )
-    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * _HASHES_PER_BAND)]
-    buckets = ", ".join(f"xxhash64({', '.join(band)})" for band in batched(minima, _HASHES_PER_BAND))
+    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * band_size)]
+    buckets = ", ".join(f"xxhash64({', '.join(band)})" for band in batched(minima, band_size))
     return summarize(
         grams,
         ["name", "on_left", "on_right"],
