@@ -14,7 +14,7 @@ from routeshift.functions.literals import literal
 from routeshift.operators.arrivals import with_windows
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, measured
 from routeshift.sources.folders import stage
 
 # Each view after the first repairs one more fault than the one before it.
@@ -42,7 +42,7 @@ def _platform_counts(
         running="bool_or(NOT as_reported)",
     )
     # Arrivals of one route and direction at one platform in one second are the same vehicle listed twice.
-    calls = with_windows(lookup_join(stop_times, trips, ["trip_id"]), study).selectExpr(
+    calls = with_windows(lookup_join(stop_times, measured(trips), ["trip_id"]), study).selectExpr(
         "*", "coalesce(arrival_s, xxhash64(trip_id, stop_sequence)) AS moment"
     )
     moments = summarize(
