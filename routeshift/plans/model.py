@@ -137,6 +137,10 @@ class Model:
         """The coded calls of one trip per distinct journey and ``keys``. Staged, as they are read many times."""
         return stage(journeys.journey_calls(self.feed.stop_times, self.arrival_trips, self.stops, keys), "journeys")
 
+    def for_rereading(self, rows: DataFrame) -> DataFrame:
+        """Rows of this model in a form that can be read again without repeating a shuffle."""
+        return stage(rows, "model-rows")
+
     @property
     def tables(self) -> dict[str, DataFrame]:
         """The six tables that make up a stored model, by name."""

@@ -6,6 +6,7 @@
     SELECT source, sum(n_stops) FROM route_trip_details(12) GROUP BY source;
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routeshift.functions.literals import literal
 from routeshift.operators import journeys, lookups, trips
 from routeshift.plans.model import Model
+from routeshift.primitives.concurrency import run_together
 from routeshift.primitives.groups import best_per_group, summarize
 from routeshift.primitives.joins import lookup_join, union_all
 
@@ -64,16 +66,23 @@ def register_sql(model: Model) -> None:
     Each function filters the plan of the Python operator of the same name, so the two cannot drift apart, and
     Spark pushes the argument down to the scans. Registration stages the journeys and the order of trips once.
     """
-    feed, calls = model.feed, model.journey_calls(["source"])
+    feed = model.feed
+    staged = run_together(
+        model.spark,
+        {
+            "journeys": partial(model.journey_calls, ["source"]),
+            "trips": partial(trips.order_route_trips, trips.trip_stats(model.trips, feed.stop_times)),
+        },
+    )
     unfiltered = {
         "search_stops": feed.stops,
         "stop_times_for_stop": feed.stop_times,
         "trips_for_stop": lookups.trips_for_stop(feed.trips, feed.stop_times, None),
         "journeys_for_stop": lookups.journeys_for_stop(feed.stop_times, feed.stops, None, n_stops=None),
-        "route_trip_details": trips.order_route_trips(trips.trip_stats(model.trips, feed.stop_times)),
+        "route_trip_details": staged["trips"],
         "trip_stop_details": lookups.trip_stop_details(model.arrivals, model.stops, model.stop_versions),
-        "related_stops": journeys.related_stops(calls, model.stops),
-        "related_stops_ranked": journeys.related_stops_ranked(calls, model.stop_versions),
+        "related_stops": journeys.related_stops(staged["journeys"], model.stops),
+        "related_stops_ranked": journeys.related_stops_ranked(staged["journeys"], model.stop_versions),
     }
     for name, rows in model.tables.items():
         rows.createOrReplaceTempView(name)

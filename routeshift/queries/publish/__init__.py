@@ -16,6 +16,11 @@ def _publish(name: str, model: Model, out_dir: str | None) -> DataFrame:
         return export.write_dataset(name, export.DATASETS[name].build(model), release)
 
 
+def _load_and_export(spark: SparkSession, data_dir: str, study: Study, folder: str) -> dict[str, DataFrame]:
+    stored = store_model(Model.from_folder(spark, data_dir, study), f"{folder}/model")
+    return export.export_web(stored, f"{folder}/web")
+
+
 def web_stations(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
@@ -48,17 +53,15 @@ def export_web_datasets(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Store the model under ``model``, export it under ``web``, and return control totals of the files."""
-    folder = output_folder(spark, out_dir)
-    stored = store_model(Model.from_folder(spark, data_dir, study), f"{folder}/model")
-    return export.control_totals(export.export_web(stored, f"{folder}/web"))
+    return export.control_totals(_load_and_export(spark, data_dir, study, output_folder(spark, out_dir)))
 
 
 def web_datasets_to_csv(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """Export under ``web``, convert to CSV under ``csv``, and profile each column of the CSV files."""
+    """Run the export, convert it to CSV under ``csv``, and profile each column of the CSV files."""
     folder = output_folder(spark, out_dir)
-    export.export_web(Model.from_folder(spark, data_dir, study), f"{folder}/web")
+    _load_and_export(spark, data_dir, study, folder)
     return profile_columns(export.export_to_csv(spark, f"{folder}/web", f"{folder}/csv")).selectExpr(
         "table_name AS dataset",
         "column_name",

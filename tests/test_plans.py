@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from routeshift import Model
-from routeshift.operators import name_matching, wards
+from routeshift.operators import headways, name_matching, wards
 from routeshift.plans import export
 from routeshift.primitives.skew import MAX_CROWDED_KEYS
 from routeshift.queries import lookups, service
@@ -20,6 +20,7 @@ FIXED_ROWS = {"validate_feed": 10, "sql_lookups": 8, "web_datasets_to_csv": 27}
 
 CORE_PLANS = {
     **{name: dataset.build for name, dataset in export.DATASETS.items()},
+    "headways": lambda model: headways.headways(model.coded_arrivals, model.study),
     "wards": lambda model: wards.assign_zones(model.stops, parse_zones(model.feed.wards)),
     "names": lambda model: name_matching.match_stops_across_sources(model.stop_versions),
 }
