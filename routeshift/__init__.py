@@ -8,7 +8,7 @@ from routeshift.plans.model import Model
 from routeshift.plans.sql_api import register_sql
 from routeshift.session import build_session
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import temporary_staging
+from routeshift.workspace import temporary_staging
 
 __all__ = [
     "DEFAULT_STUDY",

@@ -19,10 +19,10 @@ from routeshift.queries.catalog import all_queries
 from routeshift.session import build_session
 from routeshift.sources.csv_files import write_csv_report
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import temporary_staging
 from routeshift.sources.releases import list_releases
 from routeshift.streaming import arrivals, stops
 from routeshift.streaming.files import StreamOptions, read_table_stream
+from routeshift.workspace import temporary_staging
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 

@@ -9,7 +9,7 @@ from routeshift.operators.arrivals import window_of_seconds
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize, with_successor
 from routeshift.primitives.joins import lookup_join
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 MAX_RUN_S = 3600
 

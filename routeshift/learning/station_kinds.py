@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from routeshift.config import Study
 from routeshift.functions.literals import literal
 from routeshift.primitives.groups import summarize
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 _MAX_STARTS = 8
 # A start that leaves at most this share of the variance unexplained ends the search.

@@ -17,7 +17,7 @@ from routeshift.functions.text import jaccard, sorted_words, trigrams
 from routeshift.primitives.groups import best_per_group, summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.proximity import nearest_within
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 SEARCH_RADIUS_M = 1000
 

@@ -15,7 +15,7 @@ from routeshift.operators.arrivals import with_windows
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join, measured
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 # Each view after the first repairs one more fault than the one before it.
 _VIEWS = ("reported", "running", "single", "repaired")

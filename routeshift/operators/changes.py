@@ -10,7 +10,7 @@ from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join, measured
 from routeshift.primitives.proximity import nearest_within
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_PRECISION = 14

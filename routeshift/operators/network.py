@@ -11,7 +11,7 @@ from routeshift.operators.trips import LABEL
 from routeshift.primitives.graphs import connected_components, least_costs
 from routeshift.primitives.groups import EARLIER_ROWS, over, stretch, summarize
 from routeshift.primitives.joins import lookup_join, measured
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 _JOURNEY = ("trip_id", *LABEL)
 _STATION = (*LABEL, "stop_code")

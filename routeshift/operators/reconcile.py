@@ -9,7 +9,7 @@ from routeshift.primitives.graphs import connected_components
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.text_joins import EditRule
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 
 def singleton_code_stops(stop_versions: DataFrame, source: str | None = None) -> DataFrame:

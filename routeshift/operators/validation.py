@@ -11,8 +11,8 @@ from routeshift.operators.services import ADDED, REMOVED
 from routeshift.primitives.groups import over, stretch, summarize
 from routeshift.primitives.joins import lookup_join, union_all
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import stage
 from routeshift.sources.schemas import GTFS_TABLES, STOP_TIMES
+from routeshift.workspace import stage
 
 RULES = {
     "bad_date_range": "a calendar row lacks a real start or end date, or starts after it ends",

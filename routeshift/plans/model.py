@@ -11,8 +11,8 @@ from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators import arrivals, corrections, journeys, services, stations, trips, wards
 from routeshift.primitives.joins import lookup_join
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import stage
 from routeshift.sources.geojson import parse_zones
+from routeshift.workspace import stage
 
 
 class Model:

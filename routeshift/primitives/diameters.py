@@ -6,7 +6,7 @@ from routeshift.functions.geo import cartesian_m, distance_m
 from routeshift.primitives.graphs import stage_and_test
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 SMALL_GROUP = 32
 _CUTS_PER_AXIS = 3

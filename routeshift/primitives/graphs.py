@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join, measured
-from routeshift.sources.folders import StagedTable
+from routeshift.workspace import StagedTable
 
 
 def stage_and_test(rows: DataFrame, purpose: str, condition: str) -> tuple[StagedTable, bool]:

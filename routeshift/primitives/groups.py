@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeshift.primitives.joins import lookup_join
-from routeshift.sources.folders import stage
-from routeshift.sources.parquet_files import order_for_export
+from routeshift.workspace import stage
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -29,6 +28,10 @@ def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     return f"OVER ({partition} ORDER BY {', '.join(f'{term} NULLS LAST' for term in order)} {frame})"
 
 
+def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.orderBy(*(F.expr(term).asc_nulls_last() for term in order))
+
+
 def stretch(position: str) -> str:
     """The block of 65,536 values that a 32-bit position lies in; there are at most as many blocks."""
     return f"shiftright({position}, 16)"
@@ -72,7 +75,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     A range sort spreads the rows evenly, cutting large groups into pieces. It is staged so that positions
     cannot change on a retry. Each piece then continues the count of the group's earlier pieces.
     """
-    in_order = order_for_export(rows, [*keys, *order])
+    in_order = sort_rows(rows, [*keys, *order])
     placed = stage(
         in_order.selectExpr("*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _place"), "ranks"
     )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 _SPREAD_BYTES = 2**20
 

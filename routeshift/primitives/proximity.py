@@ -9,7 +9,7 @@ from routeshift.functions.literals import literal
 from routeshift.primitives.groups import best_per_group, summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.skew import pair_join
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 TIE_M = 0.001
 

@@ -11,7 +11,7 @@ from routeshift.functions.text import rounded_similarity, trigrams
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import spread
 from routeshift.primitives.skew import pair_join
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 
 @dataclass(frozen=True)

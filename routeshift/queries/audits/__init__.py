@@ -11,7 +11,7 @@ from routeshift.primitives.concurrency import run_together
 from routeshift.queries.output import output_release, with_csv_report
 from routeshift.sources.csv_files import write_csv_report
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 
 def uncoded_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -20,7 +20,10 @@ def uncoded_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
 
 
 def unused_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Stops without service on the sample days, with the number of calls that they get on other days."""
+    """Stops without service on the sample days, with the number of calls that they get on other days.
+
+    Zero means that the feed never serves the stop; anything else, that the sampling lost it.
+    """
     model = Model.from_folder(spark, data_dir, study)
     return audits.unused_stops(model.stops, model.feed.stop_times, model.selected_trips)
 
@@ -75,7 +78,10 @@ def recover_dropped_trips(
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Trips of one route and direction that start at the same time on one service day."""
+    """Trips of one route and direction that start at the same time on one service day.
+
+    Such a group is usually one run listed under several ids, which inflates the frequencies.
+    """
     model = Model.from_folder(spark, data_dir, study)
     return trips.duplicate_trips(trips.trip_stats(model.trips, model.feed.stop_times))
 
@@ -87,17 +93,28 @@ def triage_uncoded_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_stop_codes(spark: SparkSession, data_dir: str, nearby_m: float = 100) -> DataFrame:
-    """Candidate codes for each uncoded stop, from namesakes and neighbours."""
+    """Candidate codes for each uncoded stop, from namesakes and neighbours.
+
+    One row per uncoded and coded stop that have the same name, the same two streets in reverse, or lie within
+    ``nearby_m`` of each other, with a flag for each reason.
+    """
     return audits.suggest_stop_codes(Feed.from_folder(spark, data_dir).stops, nearby_m)
 
 
 def stop_code_collisions(spark: SparkSession, data_dir: str, max_spread_m: float = 300) -> DataFrame:
-    """Codes shared by stops too far apart to be one station."""
+    """Codes shared by stops too far apart to be one station.
+
+    These are the candidates for the sheet of wrong codes. ``spread_m`` is the distance between the farthest two.
+    """
     return audits.stop_code_collisions(Feed.from_folder(spark, data_dir).stops, max_spread_m)
 
 
 def audit_code_fixes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Which rows of the two code sheets take effect on this feed, and why the others do not."""
+    """Which rows of the two code sheets take effect on this feed, and why the others do not.
+
+    ``inactive`` rows belong to another version, ``unknown_stop`` and ``stale`` rows no longer match the feed, and
+    ``overruled`` rows lose to another fix for the same stop. The rest are ``applied``.
+    """
     feed = Feed.from_folder(spark, data_dir)
     return corrections.audit_code_fixes(feed.stops, feed.null_code_fixes, feed.errant_code_fixes, study.fix_version)
 
@@ -113,7 +130,10 @@ def name_correction_worksheet(
 def carry_forward_name_fixes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the name sheet for this export, reusing chosen names where a station's platform has changed."""
+    """Write the name sheet for this export, reusing chosen names where a station's platform has changed.
+
+    Existing rows never change and new ones are marked ``carried``, so merging a second time adds nothing.
+    """
     model = Model.from_folder(spark, data_dir, study)
     merged = stage(corrections.carry_forward_name_fixes(model.feed.station_name_fixes, model.name_worksheet), "names")
     with output_release(spark, out_dir) as release:

@@ -8,7 +8,7 @@ from routeshift.plans import ingest, stop_updates
 from routeshift.queries.output import output_folder, output_release
 from routeshift.sources import deliveries
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 
 def _quarantine_bad_lines(lines: DataFrame, out_dir: str | None) -> DataFrame:
@@ -19,7 +19,11 @@ def _quarantine_bad_lines(lines: DataFrame, out_dir: str | None) -> DataFrame:
 
 
 def read_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The good lines of all delivered stop files; the bad ones go to a quarantine."""
+    """The good lines of all delivered stop files; the bad ones go to a quarantine.
+
+    Each file has its own header. A line is bad if its quoting is broken, its field count differs from the
+    header's, its stop id is empty or a coordinate is no plain decimal.
+    """
     return _quarantine_bad_lines(deliveries.parse_stop_files(Feed.from_folder(spark, data_dir).feed_files), out_dir)
 
 
@@ -32,7 +36,11 @@ def read_correction_sheets(
 
 
 def upsert_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the delivered stop files into a stored stop table, and tell what became of each stop."""
+    """Merge the delivered stop files into a stored stop table, and tell what became of each stop.
+
+    The newest export of a stop wins, then the later file and line, so files may land late or twice. Nothing is
+    deleted. With the same ``out_dir``, a later run merges into the same table.
+    """
     feed = Feed.from_folder(spark, data_dir)
     table = stop_updates.open_stop_table(spark, output_folder(spark, out_dir), feed.stops)
     stored = stop_updates.upsert_stop_lines(table, deliveries.accepted(deliveries.parse_stop_files(feed.feed_files)))
@@ -40,5 +48,8 @@ def upsert_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def validate_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the violations of each feed rule, and write the offending rows to a quarantine."""
+    """Count the violations of each feed rule, and write the offending rows to a quarantine.
+
+    The rules are listed in :data:`routeshift.operators.validation.RULES`.
+    """
     return ingest.validate_feed(Feed.from_folder(spark, data_dir), output_folder(spark, out_dir))

@@ -11,11 +11,15 @@ from routeshift.operators.arrivals import relabel_source
 from routeshift.operators.frequency import stop_frequency
 from routeshift.plans.model import Model
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 
 def learned_run_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Every hop of the new schedule with its running time and the one that the old schedule suggests."""
+    """Every hop of the new schedule with its running time and the one that the old schedule suggests.
+
+    A large difference between ``run_s`` and ``predicted_s`` marks a hop that is timed unusually tightly or
+    loosely.
+    """
     model = Model.from_folder(spark, data_dir, study)
     hops = run_times.hops(model.arrivals, model.feed.stops, study)
     old, new = (hops.where(f"source = {literal(source)}") for source in study.sources)
@@ -24,7 +28,10 @@ def learned_run_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, k: int = 6) -> DataFrame:
-    """Each station's kind of weekday service in each version, such as all day or peak only."""
+    """Each station's kind of weekday service in each version, such as all day or peak only.
+
+    Both versions are clustered together, so a station whose ``cluster_id`` differs between them has changed kind.
+    """
     model = Model.from_folder(spark, data_dir, study)
     profiles = station_kinds.daily_profiles(relabel_source(stop_frequency(model.arrivals, model.stops), study), study)
     return station_kinds.cluster_profiles(profiles, study, k).select(

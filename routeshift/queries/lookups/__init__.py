@@ -98,7 +98,10 @@ def related_stops_ranked(
 def sql_lookups(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, pattern: str = EXAMPLE_NAME_PATTERN
 ) -> DataFrame:
-    """Register the SQL interface, call each table function with its heaviest argument, and count the rows."""
+    """Register the SQL interface, call each table function with its heaviest argument, and count the rows.
+
+    This is a quick check that all eight functions work on a feed, and shows how large their answers can get.
+    """
     model = Model.from_folder(spark, data_dir, study)
     sql_api.register_sql(model)
     arguments = sql_api.heaviest_arguments(spark, uncoded_stops(model.feed.stops))

@@ -12,7 +12,11 @@ from routeshift.sources.geojson import parse_zones
 
 
 def model_services(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The services that stand for the sample dates, each with its service days and versions."""
+    """The services that stand for the sample dates, each with its service days and versions.
+
+    In the simple calendar mode a calendar row gets one label, and each added date on a sample day brings another.
+    A service loses them all if every exception that it has on those days is a removal.
+    """
     return Model.from_folder(spark, data_dir, study).services
 
 
@@ -27,24 +31,38 @@ def sampled_exceptions(spark: SparkSession, data_dir: str, study: Study = DEFAUL
 
 
 def exact_service_days(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """What really runs on each sample date by the GTFS rules, and whether the model agrees."""
+    """What really runs on each sample date by the GTFS rules, and whether the model agrees.
+
+    Rows with ``in_model`` false are service that the simple labels miss or misplace. If there are many, the feed
+    needs the exact calendar mode.
+    """
     model = Model.from_folder(spark, data_dir, study)
     running = services.exact_service_days(model.feed.calendar, model.feed.calendar_dates, study)
     return services.mark_modelled(running, model.services)
 
 
 def model_trips(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The sampled and hand-listed trips, once per service day and version."""
+    """The sampled and hand-listed trips, once per service day and version.
+
+    ``service_id`` becomes the service day, and the feed's key moves to ``service_id_original``. Listed trips of
+    the forced routes are added so that rural stops served once a week do not seem to have no service.
+    """
     return Model.from_folder(spark, data_dir, study).trips
 
 
 def model_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The stop list after missing codes are filled in and wrong ones replaced."""
+    """The stop list after missing codes are filled in and wrong ones replaced.
+
+    Only fixes of the study's version count, each step applies once, and the least replacement wins a conflict.
+    """
     return Model.from_folder(spark, data_dir, study).stops
 
 
 def arrival_windows(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Every call with its time in seconds and hours, and its window of the day."""
+    """Every call with its time in seconds and hours, and its window of the day.
+
+    Hours may pass 24 and never wrap. A missing or malformed time has no seconds and falls in the night window.
+    """
     calls = Feed.from_folder(spark, data_dir).stop_times
     return arrivals.with_windows(calls.select("trip_id", "stop_id", "stop_sequence", "arrival_time"), study)
 
@@ -52,7 +70,11 @@ def arrival_windows(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
 def model_stop_times(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the sampled and the unused calls as two tables, and return the sampled ones."""
+    """Store the sampled and the unused calls as two tables, and return the sampled ones.
+
+    Repeated rows stay, and so do calls at unknown or uncoded stops, with a null code. In the simple calendar mode
+    the two tables together are exactly the feed's calls.
+    """
     with output_release(spark, out_dir) as release:
         kept, _ = write_arrival_tables(Model.from_folder(spark, data_dir, study).enriched_stop_times, release)
     return kept
@@ -70,13 +92,20 @@ def restore_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAUL
 
 
 def model_stations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """One station per served code, represented by its busiest platform, under its display name."""
+    """One station per served code, represented by its busiest platform, under its display name.
+
+    Riders know a station by its code, not by platform ids, so every comparison is made at this level. A display
+    name applies only while the code, platform and name that its editor saw still match.
+    """
     model = Model.from_folder(spark, data_dir, study)
     return model.with_display_names(model.stations)
 
 
 def stop_wards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ward that strictly contains each stop."""
+    """The ward that strictly contains each stop.
+
+    Boundaries and holes are outside, and the least ward id wins an overlap. Stops in no ward get nulls.
+    """
     feed = Feed.from_folder(spark, data_dir)
     return wards.assign_zones(feed.stops, parse_zones(feed.wards)).select("stop_id", "ward_id", "ward_number")
 

@@ -9,12 +9,19 @@ from routeshift.plans.model import Model
 
 
 def network_components(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The groups of stations that transit connects, per version and service day."""
+    """The groups of stations that transit connects, per version and service day.
+
+    Two stations are linked if one trip calls at both. A small group is an area that the version cuts off.
+    """
     return network.network_components(Model.from_folder(spark, data_dir, study).journey_calls(LABEL))
 
 
 def rides_from_hub(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The fewest vehicles needed to reach each station from the busiest one."""
+    """The fewest vehicles needed to reach each station from the busiest one.
+
+    Riders change only within a station, and times play no role. ``n_rides`` is null where no chain of rides
+    leads.
+    """
     calls = Model.from_folder(spark, data_dir, study).journey_calls(LABEL)
     return network.rides_from(calls, network.busiest_station(calls, "n_calls"))
 
@@ -22,7 +29,11 @@ def rides_from_hub(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
 def earliest_arrivals(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, day: str = "weekday", start_s: int = 8 * 3600
 ) -> DataFrame:
-    """How early each station can be reached from the busiest one, by default from 08:00 on a weekday."""
+    """How early each station can be reached from the busiest one, by default from 08:00 on a weekday.
+
+    Changing within a station takes no time, and there is no walking between stations. ``earliest_s`` is null
+    where the rider cannot get that day.
+    """
     model = Model.from_folder(spark, data_dir, study)
     hub = network.busiest_station(model.usage([]), "n_stops")
     return network.earliest_arrivals(model.coded_arrivals, hub, day, start_s)

@@ -6,8 +6,8 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.sources.csv_files import write_csv_report
-from routeshift.sources.folders import fresh_folder, stage
 from routeshift.sources.releases import new_release
+from routeshift.workspace import fresh_folder, stage
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -31,14 +31,21 @@ def web_stations(
 def web_stop_frequency(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the number of distinct arrivals per version, service day, window and station."""
+    """Publish the number of distinct arrivals per version, service day, window and station.
+
+    Exact copies of a call count once. Calls at uncoded stops are pooled under a null code and have no ward.
+    """
     return _publish("stop_times_by_stop", Model.from_folder(spark, data_dir, study), out_dir)
 
 
 def web_headways(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish every sampled arrival with the wait for the next vehicle of its route and direction."""
+    """Publish every sampled arrival with the wait for the next vehicle of its route and direction.
+
+    Waits run across platforms and time windows, and belong to the earlier arrival. The last arrival of a day has
+    none, and a repeated row waits zero seconds for its copy.
+    """
     return _publish("stop_times", Model.from_folder(spark, data_dir, study), out_dir)
 
 
@@ -52,14 +59,21 @@ def web_routes(
 def export_web_datasets(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the model under ``model``, export it under ``web``, and return control totals of the files."""
+    """Store the model under ``model``, export it under ``web``, and return control totals of the files.
+
+    There is one row per dataset and version. ``total`` sums its main figure: stations with a ward, arrivals,
+    seconds of waiting or trips.
+    """
     return export.control_totals(_load_and_export(spark, data_dir, study, output_folder(spark, out_dir)))
 
 
 def web_datasets_to_csv(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the export, convert it to CSV under ``csv``, and profile each column of the CSV files."""
+    """Run the export, convert it to CSV under ``csv``, and profile each column of the CSV files.
+
+    The figures are taken from the files as read back, so they show whether the conversion lost anything.
+    """
     folder = output_folder(spark, out_dir)
     _load_and_export(spark, data_dir, study, folder)
     return profile_columns(export.export_to_csv(spark, f"{folder}/web", f"{folder}/csv")).selectExpr(

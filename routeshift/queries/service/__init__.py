@@ -12,7 +12,7 @@ from routeshift.plans.model import Model
 from routeshift.primitives.groups import summarize
 from routeshift.queries.output import with_csv_report
 from routeshift.sources.feed import Feed
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 HEADLINE_WINDOWS = ("peak_afternoon",)
 HEADLINE_DAYS = ("weekday", "saturday")
@@ -25,7 +25,11 @@ def compare_stop_frequency(
     windows: Sequence[str] = HEADLINE_WINDOWS,
     days: Sequence[str] = HEADLINE_DAYS,
 ) -> DataFrame:
-    """Every station with its arrivals before and after the redesign, in the chosen windows and service days."""
+    """Every station with its arrivals before and after the redesign, in the chosen windows and service days.
+
+    This is the study's main question, answered from the raw feed. Copies of a call count once, and a station
+    without arrivals in the slice stays in the result with zeros.
+    """
     model = Model.from_folder(spark, data_dir, study)
     counts = relabel_source(frequency.stop_frequency(model.arrivals, model.stops), study)
     return frequency.compare_stop_frequency(model.stops_normalized, counts, windows, days, study)
@@ -52,12 +56,19 @@ def raw_stop_frequency(spark: SparkSession, data_dir: str, study: Study = DEFAUL
 
 
 def ward_service_change(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Which wards gain or lose arrivals, by service day and window, with subtotals."""
+    """Which wards gain or lose arrivals, by service day and window, with subtotals.
+
+    Arrivals outside all wards are pooled under a null number. ``pct_change`` is null where there was no service.
+    """
     return frequency.ward_service_change(published_frequency(Model.from_folder(spark, data_dir, study)), study)
 
 
 def approx_ward_trips(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """About how many different trips serve each ward, and all wards together."""
+    """About how many different trips serve each ward, and all wards together.
+
+    Station counts cannot be added up to this, because one trip serves many stations. The row for all wards has a
+    null number.
+    """
     model = Model.from_folder(spark, data_dir, study)
     return changes.approx_ward_trips(model.arrivals, model.stops, model.located_stations)
 
@@ -79,7 +90,10 @@ def lost_station_alternatives(
 
 
 def headway_change(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Median and longest waits before and after, per route, direction, service day and window."""
+    """Median and longest waits before and after, per route, direction, service day and window.
+
+    Stations are pooled. Uncoded stops and the zero waits of simultaneous arrivals are left out.
+    """
     return headways.headway_change(Model.from_folder(spark, data_dir, study).coded_arrivals, study)
 
 
@@ -137,7 +151,11 @@ def route_stop_pivot(
 def route_successors(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, min_overlap: float = 0.3
 ) -> DataFrame:
-    """Which new route replaces each old one, judged by the stations that they share."""
+    """Which new route replaces each old one, judged by the stations that they share.
+
+    Route numbers mean little across a redesign. ``overlap`` is shared stations over the stations of either route;
+    below ``min_overlap`` there is no successor.
+    """
     model = Model.from_folder(spark, data_dir, study)
     return routes.route_successors(model.arrivals, model.stops, study, min_overlap)
 

@@ -7,7 +7,7 @@ from routeshift.operators import stations
 from routeshift.operators.arrivals import platform_usage
 from routeshift.plans.model import Model
 from routeshift.queries.output import with_csv_report
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 
 
 def multiplatform_stops(

@@ -33,21 +33,32 @@ def stop_presence_diff(spark: SparkSession, data_dir: str, study: Study = DEFAUL
 
 
 def similar_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of the feed's stops whose names are spelled almost alike."""
+    """All pairs of the feed's stops whose names are spelled almost alike.
+
+    Names must differ but start with the same character, be within three characters of each other in length, and
+    be at least 80% alike in at most five edits, ignoring case. Such pairs are often typos.
+    """
     return name_matching.similar_stop_pairs(Feed.from_folder(spark, data_dir).stops)
 
 
 def match_stops_across_sources(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """Store for review all pairs of stops of different versions with equal or nearly equal names."""
+    """Store for review all pairs of stops of different versions with equal or nearly equal names.
+
+    The rule is that of :func:`similar_stop_pairs`, but at 85% and with equal names included. It finds stops that
+    changed their id or code with the new schedule.
+    """
     pairs = name_matching.match_stops_across_sources(Model.from_folder(spark, data_dir, study).stop_versions)
     with output_release(spark, out_dir) as release:
         return write_parquet(pairs, f"{release}/similar_stops.parquet", compression="snappy")
 
 
 def classify_name_matches(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Same-name stops of the two versions, split into those that share a code and those that do not."""
+    """Same-name stops of the two versions, split into those that share a code and those that do not.
+
+    Different codes mean either a recoded stop or two stops that face each other.
+    """
     stop_versions = Model.from_folder(spark, data_dir, study).stop_versions
     pairs = name_matching.match_stops_across_sources(stop_versions, name_matching.SAME_NAME)
     return name_matching.classify_name_matches(pairs)
@@ -62,12 +73,19 @@ def top_stop_matches(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
 def approx_name_matches(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, min_jaccard: float = 0.6
 ) -> DataFrame:
-    """Renamed stops that matching by first letter misses, such as flipped intersections."""
+    """Renamed stops that matching by first letter misses, such as flipped intersections.
+
+    Names are compared as sets of trigrams. Every pair returned is true; fewer than one in a hundred are expected
+    to be missed.
+    """
     return name_matching.approx_name_matches(
         Model.from_folder(spark, data_dir, study).stop_versions, study, min_jaccard
     )
 
 
 def stop_identity_clusters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The stops of both versions grouped into places by shared ids, shared codes and matching names."""
+    """The stops of both versions grouped into places by shared ids, shared codes and matching names.
+
+    Links chain without limit, so renumbered stops can be compared. A place is named by its least stop id.
+    """
     return reconcile.stop_identity_clusters(Model.from_folder(spark, data_dir, study).stop_versions)

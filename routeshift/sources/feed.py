@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from routeshift.functions.clock import feed_date
 from routeshift.sources.csv_files import GTFS, LOSSLESS, CsvDialect, read_csv_table
-from routeshift.sources.folders import exists
 from routeshift.sources.geojson import read_zones
 from routeshift.sources.schemas import DATE_COLUMNS, GTFS_TABLES, SHEETS, TABLES, ddl, empty_table
+from routeshift.workspace import exists
 
 _ESSENTIAL = ("stops", "trips", "stop_times")
 

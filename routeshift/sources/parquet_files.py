@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from routeshift.primitives.groups import sort_rows
 
 
 def order_for_export(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls last. Spark sorts by ranges, so part files in name order are in key order."""
-    return rows.orderBy(*(F.expr(key).asc_nulls_last() for key in keys)) if keys else rows
+    return sort_rows(rows, keys) if keys else rows
 
 
 def write_parquet(rows: DataFrame, path: str, compression: str = "gzip") -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from routeshift.sources.folders import OwnFolder, list_names
+from routeshift.workspace import OwnFolder, list_names
 
 _MARKERS = "_complete"
 _NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|changes)-\w+")

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from routeshift.plans.stop_updates import ORIGIN, merge_stop_lines, without_origin
 from routeshift.primitives.concurrency import run_together
 from routeshift.sources.deliveries import QUARANTINE_COLUMNS, accepted, parse_stop_files, rejected
-from routeshift.sources.folders import StagedTable
 from routeshift.sources.schemas import STOPS
 from routeshift.sources.upserts import UpsertTable
 from routeshift.streaming.files import UNTIL_CAUGHT_UP, StreamOptions
+from routeshift.workspace import StagedTable
 
 
 def stop_table(spark: SparkSession, job_dir: str) -> UpsertTable:

@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,10 +21,10 @@ from routeshift.queries.catalog import definition_sql
 from routeshift.session import temporary_settings
 from routeshift.sources import deliveries
 from routeshift.sources.csv_files import LOSSLESS, parquet_to_csv, read_csv_table
-from routeshift.sources.folders import stage, temporary_staging
 from routeshift.sources.geojson import parse_zones
 from routeshift.sources.releases import PendingRelease, latest_release, list_releases
 from routeshift.sources.upserts import UpsertTable
+from routeshift.workspace import stage, temporary_staging, workspace
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame
 
 # A made-up feed with shuffled, extra and missing columns, a byte-order mark, CRLF and no final line end.
@@ -119,6 +120,12 @@ def test_staged_tables_go_to_the_checkpoint_folder_and_only_they_are_removed(spa
     assert [path.name.split("-")[0] for path in tmp_path.glob("routeshift/*")] == ["earlier"]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_csv_conversion_loses_nothing(spark, tmp_path):
     texts = [None, "", " padded ", "007", 'a,"b"', "line\nbreak", "cr\r\nlf", "back\\slash\\", "#hash", "Été", '""']
     rows = frame(spark, "text string, number double", [(text, 0.1 + index / 3e7) for index, text in enumerate(texts)])

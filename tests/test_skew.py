@@ -9,7 +9,7 @@ from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.skew import ROWS_PER_SALT, pair_join, split_crowded
 from routeshift.session import temporary_settings
-from routeshift.sources.folders import stage
+from routeshift.workspace import stage
 from tests.support import NO_BROADCAST, assert_same_rows, final_plan, frame
 
 TINY_PARTITIONS = {
