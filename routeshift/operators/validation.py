@@ -9,7 +9,7 @@ from routeshift.functions.geo import is_position
 from routeshift.functions.literals import literal
 from routeshift.operators.services import ADDED, REMOVED
 from routeshift.primitives.groups import over, stretch, summarize
-from routeshift.primitives.joins import lookup_join, union_all
+from routeshift.primitives.joins import lookup_join, measured, union_all
 from routeshift.sources.feed import Feed
 from routeshift.sources.schemas import GTFS_TABLES, STOP_TIMES
 from routeshift.workspace import stage
@@ -89,8 +89,8 @@ def _bad_calls(feed: Feed) -> DataFrame:
 
 
 def _inconsistent_calls(stop_times: DataFrame) -> DataFrame:
-    """The rules that compare the calls of a trip. Whole rows are shuffled only for suspect trips."""
-    suspects = lookup_join(stop_times, _suspect_trips(stop_times), ["trip_id"])
+    """The rules that compare the calls of a trip. Whole rows are compared only for suspect trips."""
+    suspects = lookup_join(stop_times, measured(_suspect_trips(stop_times)), ["trip_id"])
     variants = stage(summarize(suspects, [*STOP_TIMES, "backward"], copies="count(*)"), "suspect-calls")
     place = ["trip_id", "stop_sequence"]
     return _breaking(

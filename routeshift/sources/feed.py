@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from routeshift.functions.clock import feed_date
 from routeshift.sources.csv_files import GTFS, LOSSLESS, CsvDialect, read_csv_table
 from routeshift.sources.geojson import read_zones
+from routeshift.sources.releases import list_releases
 from routeshift.sources.schemas import DATE_COLUMNS, GTFS_TABLES, SHEETS, TABLES, ddl, empty_table
 from routeshift.workspace import exists
 
@@ -58,13 +59,17 @@ class Feed:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Feed:
-        """Read a folder of raw tables named ``NAME.parquet``, or else of the files of :meth:`from_files`.
+        """Read a folder in whichever of three layouts it has.
 
-        In the second case the sheets lie beside the GTFS files, and the ward map is ``wards.geojson``.
+        These are GTFS files with the sheets and ``wards.geojson`` beside them, the output of an ingest, and raw
+        tables named ``NAME.parquet``.
         """
         if exists(spark, f"{folder}/stops.txt"):
             ward_map = f"{folder}/wards.geojson"
             return cls.from_files(spark, folder, folder, ward_map if exists(spark, ward_map) else None)
+        if ingests := list_releases(spark, folder):
+            typed = {name: spark.read.parquet(f"{ingests[-1].path}/{name}.parquet") for name in GTFS_TABLES}
+            return cls.from_tables(spark, **typed)
 
         def open_table(name: str) -> DataFrame | None:
             try:

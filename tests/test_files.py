@@ -79,7 +79,7 @@ def test_columns_bind_by_name_and_text_stays_as_it_is(spark, gtfs_dir, tmp_path)
     assert len(profile) == 31
     assert profile["stops", "stop_code"] == (3, 2, 0, 1)
     assert profile["calendar_dates", "date"] == (0, 0, 0, 0)
-    assert Model(Feed.from_tables(spark, **tables)).trips.count() == 2
+    assert Model.from_folder(spark, str(tmp_path)).trips.count() == 2
 
 
 def test_sheets_keep_bare_quotes_and_empty_text(spark, gtfs_dir):
