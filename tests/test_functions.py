@@ -1,6 +1,8 @@
 """Row-level expressions on hand-computed cases."""
 
+import csv
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -99,6 +101,17 @@ def test_csv_fields_follow_strict_quoting(spark):
     check(spark, csv_fields.csv_fields("x"), expected)
 
 
+def test_csv_fields_agree_with_a_strict_parser_on_every_short_line(spark):
+    def strictly(line: str) -> list | None:
+        try:
+            return [field or None for field in next(csv.reader([line], strict=True))]
+        except csv.Error:
+            return None
+
+    lines = ["".join(letters) for length in range(1, 7) for letters in product('a," ', repeat=length)]
+    check(spark, csv_fields.csv_fields("x"), {line: strictly(line) for line in lines})
+
+
 def test_distances_cross_the_date_line_and_need_positions(spark):
     found = evaluate(spark, geo.distance_m("0", "179.5", "0", "double(x)"), ["-179.5", "181", "NaN", None])
     assert found == {"-179.5": pytest.approx(111_194.93), "181": None, "NaN": None, None: None}
