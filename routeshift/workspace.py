@@ -26,11 +26,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, which means the same on every machine."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, failing if there is one already."""
     file_system, hadoop_path = _open(spark, path)
     with closing(file_system.create(hadoop_path, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -52,7 +62,12 @@ def workspace(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the workspace that nothing has used yet."""
+    """An unused path in the workspace for intermediate files, which :func:`temporary_staging` removes."""
+    return ScratchFolder(spark, purpose).path
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the workspace that the library never removes."""
     return OwnFolder(spark, workspace(spark), purpose).path
 
 
@@ -79,7 +94,20 @@ class OwnFolder:
             file_system.delete(hadoop_path, True)
 
 
-class StagedTable(OwnFolder):
+class ScratchFolder(OwnFolder):
+    """A workspace folder that lasts until it is discarded or the enclosing :func:`temporary_staging` ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, workspace(spark), purpose)
+        self._scope = _open_scopes[-1] if _open_scopes else set()
+        self._scope.add(self)
+
+    def discard(self) -> None:
+        super().discard()
+        self._scope.discard(self)
+
+
+class StagedTable(ScratchFolder):
     """A result written to a fresh workspace folder and read back as ``rows``.
 
     Staging cuts the lineage, survives the loss of any executor, lets several consumers share one pass over
@@ -87,18 +115,12 @@ class StagedTable(OwnFolder):
     """
 
     def __init__(self, rows: DataFrame, purpose: str) -> None:
-        super().__init__(rows.sparkSession, workspace(rows.sparkSession), purpose)
-        self._scope = _open_scopes[-1] if _open_scopes else set()
-        self._scope.add(self)
+        super().__init__(rows.sparkSession, purpose)
         rows.write.parquet(self.path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self.path)
 
-    def discard(self) -> None:
-        super().discard()
-        self._scope.discard(self)
-
 
-_open_scopes: list[set[StagedTable]] = []
+_open_scopes: list[set[ScratchFolder]] = []
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -108,12 +130,12 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def temporary_staging() -> Iterator[None]:
-    """Remove the tables that this process stages during the block when it ends. Consume results inside it."""
-    scope: set[StagedTable] = set()
+    """Remove the intermediate data that this process writes during the block. Consume results inside it."""
+    scope: set[ScratchFolder] = set()
     _open_scopes.append(scope)
     try:
         yield
     finally:
         _open_scopes.pop()
-        for table in list(scope):
-            table.discard()
+        for folder in list(scope):
+            folder.discard()
