@@ -2,12 +2,12 @@
 
 import json
 import os
-from functools import cached_property
-from pathlib import Path
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from routeshift.llm.ragged import Ragged
 from routeshift.llm.word_cache import WordCache, cut_at, join_parts, spaces_after_words
@@ -15,24 +15,40 @@ from routeshift.llm.word_cache import WordCache, cut_at, join_parts, spaces_afte
 # The library has a high cost per text, so distinct words are handed to it as texts of this many words.
 _WORDS_PER_TEXT = 32
 _TEXTS_PER_CALL = 64
+# A space and Latin or Cyrillic letters, which the byte-level split pattern always leaves in one piece.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# The split pattern always cuts between a letter and one of these.
+_CLAUSE_ENDS = ".,"
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which no token reaches across the space after a word."""
+    """Whether this is plain byte-level BPE, in which nothing reaches across the space after a word."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and model["type"] == "BPE"
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+        and all(_spelled(left)[-1].isspace() for left, right in model["merges"] if _spelled(right[0]) == " ")
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & {" ", *_CLAUSE_ENDS} or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in definition["added_tokens"]
         )
     )
 
 
+@cache
+def _spelled(token: str) -> str:
+    return decoders.ByteLevel().decode([token])
+
+
+def _clause_ends(data: np.ndarray) -> np.ndarray:
+    """The positions of full stops and commas that follow a letter from a to z."""
+    marks = np.flatnonzero(np.logical_or(*(data == ord(mark) for mark in _CLAUSE_ENDS)))
+    return marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+
+
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -41,18 +57,25 @@ class TextEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        self._definition = Path(path).read_text("utf-8")
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._definition = tokenizer.to_str()
         self._word_by_word = _encodes_word_by_word(json.loads(self._definition))
-        self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        self.largest_id = max(tokenizer.get_vocab().values())
         self._cache = WordCache()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one worker per core.
         os.environ.setdefault("RAYON_NUM_THREADS", "1")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _plain_tokenizer(self) -> Tokenizer:
+        """The same model without the split pattern, which is much of the cost and has no effect on plain words."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         return tokenizer
 
     @cached_property
@@ -66,22 +89,29 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._word_by_word:
-            return self._encode_whole(texts)
+            return self._encode_whole(self._tokenizer, texts)
         data = Ragged.of_bytes(texts)
-        distinct, parts = cut_at(data, spaces_after_words(data.values))
+        distinct, parts = cut_at(data, np.concatenate([spaces_after_words(data.values), _clause_ends(data.values)]))
         return join_parts(self._cache.get(distinct, self._encode_words), parts)
 
-    def _encode_whole(self, texts: pa.Array) -> Ragged:
+    def _encode_whole(self, tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
         strings, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
         for start in range(0, len(strings), _TEXTS_PER_CALL):
             portion = strings[start : start + _TEXTS_PER_CALL]
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False)]
+            ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(portion, add_special_tokens=False)]
         return Ragged.of_lists(ids, np.min_scalar_type(self.largest_id))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = self._encode_joined(self._tokenizer, words.filter(~plain))
+        both = pa.concat_arrays([others, self._encode_joined(self._plain_tokenizer, words.filter(plain))])
+        return both.take(np.where(plain, len(others) + np.cumsum(plain), np.cumsum(~plain)) - 1)
+
+    def _encode_joined(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         """Join words wherever they could be cut apart again, and find their ids by the bytes that the ids cover."""
         data = Ragged.of_bytes(words)
         joinable = np.isin(data.bounds, spaces_after_words(data.values), kind="table")
         joinable[::_WORDS_PER_TEXT] = False
-        ids = self._encode_whole(Ragged(data.values, data.bounds[~joinable]).to_binary().view(pa.string())).values
+        joined = Ragged(data.values, data.bounds[~joinable]).to_binary().view(pa.string())
+        ids = self._encode_whole(tokenizer, joined).values
         return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), data.bounds, side="right")).to_lists()

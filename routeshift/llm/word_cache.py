@@ -7,6 +7,39 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from routeshift.llm.ragged import Ragged
+from routeshift.llm.words import hash_strings
+
+
+class WordIndex:
+    """Finds words in a list by bisecting their sorted hashes, at a cost that hardly depends on the list's length."""
+
+    def __init__(self, words: pa.Array) -> None:
+        self.words = words[:0]
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.extend(words, hash_strings(words))
+
+    def extend(self, words: pa.Array, hashes: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, order + len(self.words))
+        self.words = pa.concat_arrays([self.words, words])
+
+    def truncate(self, size: int) -> None:
+        kept = self._places < size
+        self.words, self._hashes, self._places = self.words[:size], self._hashes[kept], self._places[kept]
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The position of each word, or -1. Spellings are compared, so words with equal hashes are told apart."""
+        places, asking = np.full(len(words), -1), np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[asking])
+        while len(asking) and len(self.words):
+            possible = (slots < len(self.words)) & (self._hashes.take(slots, mode="clip") == hashes[asking])
+            asking, slots = asking[possible], slots[possible]
+            equal = pc.equal(self.words.take(self._places[slots]), words.take(asking)).to_numpy(zero_copy_only=False)
+            places[asking[equal]] = self._places[slots[equal]]
+            asking, slots = asking[~equal], slots[~equal] + 1
+        return places
 
 
 class WordCache:
@@ -17,27 +50,23 @@ class WordCache:
 
     def __init__(self, max_bytes: int = 2**25) -> None:
         self._max_bytes = max_bytes
-        self._words: pa.Array | None = None
+        self._index: WordIndex | None = None
         self._results: pa.Array | None = None
 
     def get(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """``compute(words)`` for distinct words; it is only called on those that are not remembered."""
-        places = np.full(len(words), -1)
-        known_words, known_results = [], []
-        if self._words is not None:
-            asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-            places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-            known_words, known_results = [self._words], [self._results]
-        new = words.filter(places < 0)
-        self._words, self._results = (
-            pa.concat_arrays([*known_words, new]),
-            pa.concat_arrays([*known_results, compute(new)]),
-        )
-        places[places < 0] = np.arange(len(self._words) - len(new), len(self._words))
+        if self._index is None:
+            self._index, self._results = WordIndex(words[:0]), compute(words[:0])
+        hashes = hash_strings(words)
+        places = self._index.find(words, hashes)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._results) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, compute(words.take(new))])
+        self._index.extend(words.take(new), hashes[new])
         results = self._results.take(places)
-        while self._words.nbytes + self._results.nbytes > self._max_bytes and len(self._words):
-            fewer = len(self._words) * 3 // 4
-            self._words, self._results = self._words[:fewer], self._results[:fewer]
+        while self._index.words.nbytes + self._results.nbytes > self._max_bytes and len(self._results):
+            self._results = self._results[: len(self._results) * 7 // 8]
+            self._index.truncate(len(self._results))
         return results
 
 

@@ -96,7 +96,13 @@ def mix(keys: np.ndarray) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string that is the same in every process; zero for the empty string."""
+    """A 64-bit hash of each string that is the same in every process. Bytes are taken eight at a time."""
     data = Ragged.of_bytes(strings)
-    places = Ragged.of_ranges(np.ones(len(data), np.int64), data.lengths).values
-    return mix(Ragged(mix(places << 8 | data.values).view(np.int64), data.bounds).sums())
+    padded = np.append(data.values, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data.values) + 1, "<u8", padded, strides=(1,))
+    lanes = Ragged.of_ranges(np.zeros(len(data), np.int64), (data.lengths + 7) // 8)
+    remaining = np.repeat(data.lengths, lanes.lengths) - 8 * lanes.values
+    starts = np.repeat(data.bounds[1:], lanes.lengths) - remaining
+    # The shift pushes out the bytes that belong to the next string.
+    contents = eight_from[starts] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+    return mix(Ragged(mix(contents + mix(remaining)).view(np.int64), lanes.bounds).sums())
