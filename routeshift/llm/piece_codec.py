@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding on the ``tokenizers`` library, checked against ``sentencepiece`` itself."""
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
 
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from routeshift.llm.batches import LARGE_SLICE, Columns, batch_column, column, text_of, with_results
 from routeshift.llm.piece_model import METASPACE, Algorithm, PieceKind, PieceModel
@@ -47,12 +48,16 @@ def _segmenter(model: PieceModel) -> models.Model:
         vocabulary = {piece.text: number for number, piece in enumerate(model.pieces)}
         options = {"unk_token": model.pieces[unknown].text, "fuse_unk": True, "byte_fallback": model.byte_fallback}
         return models.BPE(vocabulary, _merges(scores), **options)
-    # The library would match a text such as "<s>" to the piece of that name unless spelling it out scores better.
-    reserved = [piece.text for piece in model.pieces if piece.kind != PieceKind.NORMAL]
-    never = min(scores.values()) * max(map(len, reserved)) - 1
-    return models.Unigram(
-        [(piece.text, scores.get(piece.text, never)) for piece in model.pieces], unknown, model.byte_fallback
-    )
+    # The worst score also sets the penalty for unknown characters, so the other pieces must not lower it.
+    worst = min(scores.values())
+    scored = [(piece.text, scores.get(piece.text, worst)) for piece in model.pieces]
+    return models.Unigram(scored, unknown, model.byte_fallback)
+
+
+def _name_breaker(model: PieceModel) -> pre_tokenizers.PreTokenizer:
+    """Cuts a text such as ``<s>`` after its first character, or a unigram model would take it for that piece."""
+    names = (piece.text for piece in model.pieces if piece.kind != PieceKind.NORMAL)
+    return pre_tokenizers.Split(Regex(f"(?={'|'.join(map(re.escape, names))})."), "merged_with_previous")
 
 
 def build_tokenizer(model: PieceModel, *, whole_texts: bool = True) -> Tokenizer:
@@ -63,6 +68,8 @@ def build_tokenizer(model: PieceModel, *, whole_texts: bool = True) -> Tokenizer
             have their leading space.
     """
     tokenizer = Tokenizer(_segmenter(model))
+    if model.algorithm == Algorithm.UNIGRAM:
+        tokenizer.pre_tokenizer = _name_breaker(model)
     before = [normalizers.Replace(" ", METASPACE)]
     (unknown,) = model.ids(PieceKind.UNKNOWN)
     after = [
@@ -197,7 +204,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Each row's ``ids``, their number ``n_tokens``, and their ``parity`` with ``sentencepiece``, without a shuffle.
 
-    No control piece is added, and a text such as ``<s>`` is ordinary text. Null and empty texts have no ids.
+    No control piece is added, and a text such as ``<s>`` is ordinary text. Null and empty texts have no ids. Under a
+    unigram model, parity can fail where two segmentations score the same, since the libraries round differently.
 
     Args:
         round_trip: Also decode the ids, and say in a column of this name whether the text came back. It does not
