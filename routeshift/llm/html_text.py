@@ -1,7 +1,7 @@
 """The visible text, title, meta tags and links of an HTML page, in time proportional to its length."""
 
+import html
 import re
-from html import unescape
 from typing import NamedTuple
 
 # Elements that begin or end a line of text.
@@ -20,6 +20,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+))["']?)?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _SEPARATORS = {f"{slash}{name}": "\0" for name in _BLOCKS for slash in ("", "/")}
 
 
@@ -30,9 +31,14 @@ class Page(NamedTuple):
     links: list[str]
 
 
+def _unescape(text: str) -> str:
+    """Python refuses to read a number of thousands of digits, which names no character anyway."""
+    return html.unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
+
+
 def _attributes(source: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _unescape(double or single or bare) for name, double, single, bare in found}
 
 
 def _squeeze(text: str) -> str:
@@ -40,15 +46,15 @@ def _squeeze(text: str) -> str:
     return text.strip() if "  " not in text and text.isprintable() else " ".join(text.split())
 
 
-def parse_page(html: str) -> Page:
+def parse_page(markup: str) -> Page:
     """One line per block of text, the title first. Scripts, styles and comments go; links stay as written."""
-    parts = _MARKUP.split(html.replace("\0", "�"))
+    parts = _MARKUP.split(markup.replace("\0", "�"))
     texts, raw_names, raw_contents, tags, attributes = (parts[group::5] for group in range(5))
     names = [tag and tag.lower() for tag in tags]
     titles = [content for name, content in zip(raw_names, raw_contents) if name and name.lower() == "title"]
-    title = _squeeze(unescape(titles[0])) if titles else None
+    title = _squeeze(_unescape(titles[0])) if titles else None
     flow = "".join([text + _SEPARATORS.get(name, "") for text, name in zip(texts, [*names, None])])
-    lines = [title, *map(_squeeze, filter(None, unescape(flow).split("\0")))]
+    lines = [title, *map(_squeeze, filter(None, _unescape(flow).split("\0")))]
     anchors = [_attributes(source) for name, source in zip(names, attributes) if name == "a"]
     return Page(
         title,

@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.llm.batches import Columns, batch_column, column, with_results
 from routeshift.llm.html_text import Page, parse_page
-from routeshift.llm.warc import Message, digest, digest_matches, format_record, parse_record
+from routeshift.llm.warc import Message, digest, digest_matches, format_record, parse_record, read_archives, write_archives
+from routeshift.primitives.groups import summarize
+from routeshift.workspace import StagedTable, stage
 
 _COLUMNS = {
     "status": "string",
@@ -177,3 +179,15 @@ def build_derivatives(
     fields = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     derive = partial(_derive_all, max_inflated_bytes)
     return with_results(records, keep, batch_column(records.sparkSession, derive, fields, column(record).cast("binary")))
+
+
+def derive_archives(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Turn WARC files into the folders ``metadata`` and ``conversion`` of ``out_dir``; count records by ``status``."""
+    kinds = ("metadata", "conversion")
+    derived = build_derivatives(read_archives(spark, path))
+    staged = StagedTable(derived.select("status", *(f"{kind}_record" for kind in kinds)), "derivatives")
+    for kind in kinds:
+        write_archives(staged.rows, f"{out_dir}/{kind}", record=f"{kind}_record")
+    counts = stage(summarize(staged.rows, ["status"], n_records="count(*)"), "statuses")
+    staged.discard()
+    return counts
