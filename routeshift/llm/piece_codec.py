@@ -16,7 +16,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 from routeshift.llm.batches import LARGE_SLICE, Columns, batch_column, column, text_of, with_results
 from routeshift.llm.piece_model import METASPACE, Algorithm, PieceKind, PieceModel
 from routeshift.llm.ragged import Ragged, nest
-from routeshift.llm.word_cache import WordCache, cut_at, join_parts, spaces_after_words
+from routeshift.llm.word_cache import CLAUSE_ENDS, WordCache, clause_ends, cut_at, join_parts, spaces_after_words
+from routeshift.llm.words import distinct_runs
 
 # Both libraries make several objects per word, so they are given this many words at a time.
 _WORDS_PER_CALL = 4096
@@ -87,12 +88,17 @@ def build_tokenizer(model: PieceModel, *, whole_texts: bool = True) -> Tokenizer
 
 
 class PreTokenizer:
-    """Normalises texts as a model prescribes, and cuts them between words unless some piece spans two words."""
+    """Normalises texts as a model prescribes, and cuts them after words unless some piece reaches beyond a word."""
 
     def __init__(self, model: PieceModel) -> None:
         self._cleaner = _cleaner(model)
         self._prefix = " " if model.add_dummy_prefix else ""
-        self._can_cut = not any(METASPACE in piece.lstrip(METASPACE) for piece in model.scores())
+        pieces = model.scores()
+        self._cutters = [
+            cutter
+            for cutter, before, marks in ((spaces_after_words, f"[^{METASPACE}]", METASPACE), (clause_ends, "[a-z]", CLAUSE_ENDS))
+            if pieces.keys() >= set(marks) and not any(map(re.compile(f"{before}[{marks}]").search, pieces))
+        ]
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
         """The distinct pre-tokens, with their leading spaces, and each text as positions among them."""
@@ -101,7 +107,7 @@ class PreTokenizer:
             texts = pa.array(map(step.normalize_str, texts.to_pylist()), pa.string())
         prefixes = pc.if_else(pc.equal(texts, ""), "", self._prefix)
         data = Ragged.of_bytes(pc.binary_join_element_wise(prefixes, texts, ""))
-        distinct, parts = cut_at(data, spaces_after_words(data.values) if self._can_cut else data.bounds)
+        distinct, parts = cut_at(data, np.concatenate([data.bounds, *(cut(data.values) for cut in self._cutters)]))
         return distinct.view(pa.string()), parts
 
 
@@ -110,7 +116,7 @@ def _portions(items: pa.Array) -> Iterator[pa.Array]:
 
 
 class PieceCodec:
-    """Encodes and decodes batches, giving each distinct word to the libraries once.
+    """Encodes and decodes batches, giving each distinct word or piece to the libraries once.
 
     Args:
         threads: The size of the ``tokenizers`` thread pool in each Python worker. The first use in a process
@@ -121,7 +127,7 @@ class PieceCodec:
         self._serialized = model.serialized
         self._threads = threads
         self._pre_tokenizer = PreTokenizer(model)
-        self._encoded, self._decoded = WordCache(), WordCache()
+        self._encoded = WordCache()
 
     @cached_property
     def _model(self) -> PieceModel:
@@ -136,6 +142,10 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model.without_normalization())
 
+    @cached_property
+    def _piece_texts(self) -> pa.Array:
+        return pa.array(self._tokenizer.decode_batch([[number] for number in range(len(self._model.pieces))]))
+
     @cached_property
     def _opens_word(self) -> np.ndarray:
         return np.array([piece.text.startswith(METASPACE) for piece in self._model.pieces])
@@ -166,20 +176,18 @@ class PieceCodec:
         values[(ids.values < 0) | (ids.values >= len(self._kinds))] = unknown
         silent = np.flatnonzero(self._kinds[values] == PieceKind.CONTROL)
         spoken = Ragged(np.delete(values, silent), ids.bounds - np.searchsorted(silent, ids.bounds))
-        opens_word = self._opens_word[spoken.values]
-        distinct, parts = cut_at(spoken, np.flatnonzero(opens_word))
-        words = self._decoded.get(distinct, self._decode_words)
-        texts = pc.binary_join(nest(words.take(parts.values), parts.bounds), "")
-        prefixed = np.append(opens_word, False)[spoken.bounds[:-1]] & self._model.add_dummy_prefix
-        return pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, ""), texts)
-
-    def _decode_words(self, packed: pa.Array) -> pa.Array:
-        words = []
-        for portion in _portions(packed):
-            ids = Ragged.of_bytes(portion, np.int32)
-            values, bounds = ids.values.tolist(), ids.bounds.tolist()
-            words += self._tokenizer.decode_batch([values[start:end] for start, end in zip(bounds, bounds[1:])])
-        return pa.array(words, pa.string())
+        texts = pc.binary_join(nest(self._surfaces(spoken), spoken.bounds), "")
+        prefixed = self._opens_word[np.append(spoken.values, unknown)[spoken.bounds[:-1]]]
+        return pc.if_else(prefixed & self._model.add_dummy_prefix, pc.binary_replace_slice(texts, 0, 1, ""), texts)
+
+    def _surfaces(self, ids: Ragged) -> pa.Array:
+        """The text of each id. Only byte pieces depend on their neighbours: the first of a run gets the run's text."""
+        is_byte = self._kinds[ids.values] == PieceKind.BYTE
+        runs, of_run, starts, _ = distinct_runs(ids, is_byte)
+        decoded = ["", *self._tokenizer.decode_batch(Ragged.of_bytes(runs, np.int32).to_lists().to_pylist())]
+        places = np.where(is_byte, len(self._piece_texts), ids.values)
+        places[starts] += of_run.values + 1
+        return pa.concat_arrays([self._piece_texts, pa.array(decoded)]).take(places)
 
 
 def _encode(codec: PieceCodec, round_trip: bool, texts: pa.Array) -> Columns:

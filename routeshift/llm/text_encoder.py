@@ -10,19 +10,17 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from routeshift.llm.ragged import Ragged
-from routeshift.llm.word_cache import WordCache, cut_at, join_parts, spaces_after_words
+from routeshift.llm.word_cache import CLAUSE_ENDS, WordCache, clause_ends, cut_at, join_parts, spaces_after_words
 
 # The library has a high cost per text, so distinct words are handed to it as texts of this many words.
 _WORDS_PER_TEXT = 32
 _TEXTS_PER_CALL = 64
 # A space and Latin or Cyrillic letters, which the byte-level split pattern always leaves in one piece.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
-# The split pattern always cuts between a letter and one of these.
-_CLAUSE_ENDS = ".,"
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which nothing reaches across the space after a word."""
+    """Whether this is plain byte-level BPE, in which no token reaches beyond the end of a word."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
@@ -32,7 +30,7 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
         and all(_spelled(left)[-1].isspace() for left, right in model["merges"] if _spelled(right[0]) == " ")
         and not any(
-            set(token["content"]) & {" ", *_CLAUSE_ENDS} or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & {" ", *CLAUSE_ENDS} or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in definition["added_tokens"]
         )
     )
@@ -43,12 +41,6 @@ def _spelled(token: str) -> str:
     return decoders.ByteLevel().decode([token])
 
 
-def _clause_ends(data: np.ndarray) -> np.ndarray:
-    """The positions of full stops and commas that follow a letter from a to z."""
-    marks = np.flatnonzero(np.logical_or(*(data == ord(mark) for mark in _CLAUSE_ENDS)))
-    return marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
-
-
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -91,7 +83,7 @@ class TextEncoder:
         if not self._word_by_word:
             return self._encode_whole(self._tokenizer, texts)
         data = Ragged.of_bytes(texts)
-        distinct, parts = cut_at(data, np.concatenate([spaces_after_words(data.values), _clause_ends(data.values)]))
+        distinct, parts = cut_at(data, np.concatenate([spaces_after_words(data.values), clause_ends(data.values)]))
         return join_parts(self._cache.get(distinct, self._encode_words), parts)
 
     def _encode_whole(self, tokenizer: Tokenizer, texts: pa.Array) -> Ragged:

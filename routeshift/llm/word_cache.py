@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 from routeshift.llm.ragged import Ragged
 from routeshift.llm.words import hash_strings
 
+# Cutting these off a word makes its uses inside and at the end of a clause one and the same.
+CLAUSE_ENDS = ".,"
+
 
 class WordIndex:
     """Finds words in a list by bisecting their sorted hashes, at a cost that hardly depends on the list's length."""
@@ -90,6 +93,12 @@ def spaces_after_words(data: np.ndarray) -> np.ndarray:
     return spaces[(last > ord(" ")) & ((last < 0x80) | harmless_lead)]
 
 
+def clause_ends(data: np.ndarray) -> np.ndarray:
+    """The positions in UTF-8 of the ``CLAUSE_ENDS`` that follow a letter from a to z."""
+    marks = np.flatnonzero(np.logical_or.reduce([data == ord(mark) for mark in CLAUSE_ENDS]))
+    return marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+
+
 def join_parts(results: pa.ListArray, parts: Ragged) -> Ragged:
     """For each row, the lists of its parts one after the other."""
     joined = results.take(parts.values)

@@ -62,8 +62,8 @@ class Words:
     ends: np.ndarray
 
 
-def _cut(units: Ragged, inside: np.ndarray) -> tuple[pa.Array, Ragged, np.ndarray, np.ndarray]:
-    """The fields of :class:`Words` for the longest runs of units that are ``inside`` a word."""
+def distinct_runs(units: Ragged, inside: np.ndarray) -> tuple[pa.Array, Ragged, np.ndarray, np.ndarray]:
+    """The fields of :class:`Words` for the longest runs of units that are ``inside``, with the runs as bytes."""
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[units.bounds] = False
@@ -76,14 +76,14 @@ def blank_separated(texts: pa.Array) -> Words:
     """Words as they stand between ASCII white space."""
     data = Ragged.of_bytes(texts)
     blank = (data.values == 0x20) | ((data.values >= 0x09) & (data.values <= 0x0D))
-    vocabulary, *places = _cut(data, ~blank)
+    vocabulary, *places = distinct_runs(data, ~blank)
     return Words(vocabulary.view(pa.string()), *places)
 
 
 def alphanumeric(characters: Ragged) -> Words:
     """Runs of letters, marks and digits in lower case, so that case and punctuation make no difference."""
     folded = characters.translate(_folded_alphanumerics())
-    vocabulary, *places = _cut(folded, folded.values != 0)
+    vocabulary, *places = distinct_runs(folded, folded.values != 0)
     return Words(_utf8(Ragged.of_bytes(vocabulary, "<u4")).view(pa.string()), *places)
 
 
