@@ -35,32 +35,29 @@ def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int) ->
     A shard stays larger than ``shard_size`` only if four fifths of it lie within ``radius`` of the boundary. At a
     radius of 2 or 3 that takes a set of no more than a few thousand nearly equal fingerprints.
     """
-    distance = "bit_count(fingerprint ^ xxhash64(node)) AS distance"
-    rows, staged = fingerprints.selectExpr("fingerprint", "1L AS node", "0L AS guest"), None
+    open_nodes = StagedTable(fingerprints.selectExpr("fingerprint", "1L AS node", "0L AS guest"), "shards")
     settled = []
     for level in range(_MAX_DEPTH):
-        placed = rows.selectExpr("*", distance)
+        placed = open_nodes.rows.selectExpr("*", "bit_count(fingerprint ^ xxhash64(node)) AS distance")
         nodes, splitting = stage_and_test(_boundaries(placed, radius, shard_size), "nodes", "boundary IS NOT NULL")
         if not splitting:
             break
         judged = lookup_join(placed, nodes.rows, ["node"])
         if not nodes.rows.where("boundary IS NULL").isEmpty():
-            settled.append(stage(judged.where("boundary IS NULL").select(*rows.columns), "shards"))
+            settled.append(stage(judged.where("boundary IS NULL").select(*open_nodes.rows.columns), "shards"))
         sides = judged.selectExpr("*", "explode(array(true, false)) AS inside")
         children = sides.where(f"if(inside, distance <= boundary + {radius}, distance > boundary)").selectExpr(
             "fingerprint",
             "2 * node + int(inside) AS node",
             f"guest | if(inside AND distance > boundary, {1 << level}L, 0L) AS guest",
         )
-        earlier, staged = staged, StagedTable(children, "shards")
-        rows = staged.rows
-        if earlier:
-            earlier.discard()
-    return union_all([*settled, rows])
+        parents, open_nodes = open_nodes, StagedTable(children, "shards")
+        parents.discard()
+    return union_all([*settled, open_nodes.rows])
 
 
 def _boundaries(placed: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """For each node the distance that splits it most evenly, or null to leave it whole. Windows have 65 rows at most."""
+    """For each node the distance that splits it most evenly, or null to leave it whole. A window has 65 rows."""
     histogram = summarize(placed, ["node", "distance"], n="count(*)")
     inside = over(["node"], ["distance"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {radius} FOLLOWING")
     outside = over(["node"], ["distance"], "RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
