@@ -120,7 +120,7 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(files("routeshift"), "routeshift"):
             archive.writestr(name, source)
-    path = f"{lasting_folder(spark, 'code')}/routeshift-workers.zip"
+    path = f"{lasting_folder(spark, 'code')}.zip"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
 

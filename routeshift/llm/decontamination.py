@@ -142,7 +142,9 @@ def _seed_rows(rows: DataFrame, key: str, text: str, rule: OverlapRule, wanted:
 def _windows(rule: OverlapRule) -> str:
     """SQL for where in the two contexts of a hit an overlap begins. ``differs`` has a bit for each unequal word."""
     tolerances = ", ".join(str(rule.tolerance(length)) for length in range(rule.window + 1))
-    ends = " AND ".join(f"{side}[{at}] != 0" for side in ("context", "item_context") for at in ("at", "at + length - 1"))
+    ends = " AND ".join(
+        f"{side}[{at}] != 0" for side in ("context", "item_context") for at in ("at", "at + length - 1")
+    )
     few = f"bit_count(shiftright(differs, at) & (shiftleft(1L, length) - 1)) <= array({tolerances})[length]"
     return f"filter(sequence(0, {rule.lookbehind}), at -> {few} AND {ends})"
 
@@ -174,10 +176,10 @@ def find_overlaps(
         f"if(context[{at}] = item_context[{at}], 0L, {1 << at}L)" for at in range(rule.lookbehind + rule.window)
     )
     hits = pair_join(seeds, items, ["seed"]).selectExpr("*", f"{differs} AS differs")
-    overlaps = hits.selectExpr(
-        "key AS doc_id", "item_id", "length", f"position - {rule.lookbehind} AS origin", f"explode({_windows(rule)}) AS at"
+    overlaps = hits.selectExpr("*", f"explode({_windows(rule)}) AS at").selectExpr(
+        "key AS doc_id", "item_id", "length", f"position - {rule.lookbehind} + at AS start"
     )
-    return summarize(overlaps, ["doc_id", "item_id"], first_word="min(origin + at)", last_word="max(origin + at + length - 1)")
+    return summarize(overlaps, ["doc_id", "item_id"], first_word="min(start)", last_word="max(start + length - 1)")
 
 
 def flag_contamination(

@@ -20,7 +20,7 @@ _MOMENTUM, _VARIANCE_MOMENTUM, _EPSILON = 0.9, 0.99, 1e-7
 
 
 class Weights(NamedTuple):
-    """Views of one flat vector. The three gates are reset, update and candidate; a softmax's last column is its bias."""
+    """Views of one flat vector. The gates are reset, update and candidate; a softmax's last column is its bias."""
 
     inputs: np.ndarray
     recurrent: np.ndarray
@@ -43,8 +43,8 @@ class Network:
 
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
-        units, classes = self.class_bounds[-1], len(self.class_bounds) - 1
-        return [(3, units, self.hidden), (3, self.hidden, self.hidden), (classes, self.hidden + 1), (units, self.hidden + 1)]
+        units, classes, hidden = self.class_bounds[-1], len(self.class_bounds) - 1, self.hidden
+        return [(3, units, hidden), (3, hidden, hidden), (classes, hidden + 1), (units, hidden + 1)]
 
     @cached_property
     def _class_of(self) -> np.ndarray:

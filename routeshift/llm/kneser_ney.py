@@ -129,7 +129,9 @@ def estimate(corpus: DataFrame, order: int, usable: TextTest | None = None) -> D
 
 def _discounts(adjusted: DataFrame) -> DataFrame:
     """What is taken from counts of one, two and more. Half the count stands in where rare n-grams are too few."""
-    seen = summarize(adjusted, ["language", "length"], **{f"n{count}": f"count_if(n = {count})" for count in range(1, 5)})
+    seen = summarize(
+        adjusted, ["language", "length"], **{f"n{count}": f"count_if(n = {count})" for count in range(1, 5)}
+    )
 
     def discount(count: int) -> str:
         value = f"{count} - {count + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{count + 1}, n{count})"

@@ -225,9 +225,9 @@ def score_documents(
 
     rare = lookup_join(documents.selectExpr("row", "explode(rare) AS word").hint("merge"), counts, ["word"])
     rare_sums = summarize(rare, ["row"], n_rare="count(*)", rare_log_counts="sum(log10(n + 1))")
-    log_units = batch_column(
-        spark, partial(_log_units, vocabulary.network, weights), "log_units double", "units", slice_bytes=8 * LARGE_SLICE
-    )
+    # The more documents advance side by side, the less each step of the longest one costs.
+    likelihood = partial(_log_units, vocabulary.network, weights)
+    log_units = batch_column(spark, likelihood, "log_units double", "units", slice_bytes=8 * LARGE_SLICE)
     scored = documents.withColumn("log_units", log_units["log_units"]).drop("units", "rare", "lot")
     log_counts = "log_counts + nvl(rare_log_counts, 0)"
     return with_carried(

@@ -94,9 +94,11 @@ class PreTokenizer:
         self._cleaner = _cleaner(model)
         self._prefix = " " if model.add_dummy_prefix else ""
         pieces = model.scores()
+        # Each way to cut, with the characters before and after its cuts.
+        cuts = (spaces_after_words, f"[^{METASPACE}]", METASPACE), (clause_ends, "[a-z]", CLAUSE_ENDS)
         self._cutters = [
             cutter
-            for cutter, before, marks in ((spaces_after_words, f"[^{METASPACE}]", METASPACE), (clause_ends, "[a-z]", CLAUSE_ENDS))
+            for cutter, before, marks in cuts
             if pieces.keys() >= set(marks) and not any(map(re.compile(f"{before}[{marks}]").search, pieces))
         ]
 
@@ -166,7 +168,9 @@ class PieceCodec:
             strings = portion.to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             differs = np.fromiter(map(list.__ne__, ids, self._original.encode(strings, num_threads=1)), bool)
-            results.append(pa.StructArray.from_arrays([Ragged.of_lists(ids, np.int32).to_lists(), differs], ["ids", "differs"]))
+            results.append(
+                pa.StructArray.from_arrays([Ragged.of_lists(ids, np.int32).to_lists(), differs], ["ids", "differs"])
+            )
         return pa.concat_arrays(results)
 
     def decode(self, ids: Ragged) -> pa.Array:
@@ -221,7 +225,9 @@ def encode_pieces(
     """
     fields = "ids array<int>, n_tokens long, parity boolean" + ", round_trip boolean" * round_trip
     encode = partial(_encode, PieceCodec(model, threads), round_trip)
-    return with_results(docs, keep, batch_column(docs.sparkSession, encode, fields, text_of(text), slice_bytes=LARGE_SLICE))
+    return with_results(
+        docs, keep, batch_column(docs.sparkSession, encode, fields, text_of(text), slice_bytes=LARGE_SLICE)
+    )
 
 
 def decode_pieces(
@@ -234,4 +240,6 @@ def decode_pieces(
     """
     given = F.coalesce(column(ids).cast("array<long>"), F.array())
     decode = partial(_decode, PieceCodec(model, threads))
-    return with_results(rows, keep, batch_column(rows.sparkSession, decode, "text string", given, slice_bytes=LARGE_SLICE))
+    return with_results(
+        rows, keep, batch_column(rows.sparkSession, decode, "text string", given, slice_bytes=LARGE_SLICE)
+    )

@@ -1,6 +1,5 @@
 """Quality filtering: cheap rules on words and repetition, then perplexity bands for each language."""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -133,7 +132,9 @@ def assess_quality(
             5.5 million, exceeds it alone. Larger sets of models are applied in several scans.
     """
     languages = list(commonest_languages(docs, lang, max_languages))
-    corpus = docs.select(*carried(keep), text_of(text).alias("text"), language_number(lang, languages).alias("language"))
+    corpus = docs.select(
+        *carried(keep), text_of(text).alias("text"), language_number(lang, languages).alias("language")
+    )
     entries = StagedTable(kneser_ney.estimate(corpus, rules.order, partial(_is_plain, rules)), "ngrams")
 
     def scores(group: list[int]) -> DataFrame:
@@ -158,7 +159,5 @@ def assess_quality(
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per language. Rounding leaves a few thousand distinct values, which makes exact quantiles cheap."""
     low, high = (f"percentile(round(ln(perplexity), 2), {quantile})" for quantile in rules.quantiles)
-    reach = math.log(rules.margin)
-    return summarize(
-        scored.where("plain"), ["language"], min_perplexity=f"exp({low} - {reach})", max_perplexity=f"exp({high} + {reach})"
-    )
+    bounds = {"min_perplexity": f"exp({low}) / {rules.margin}", "max_perplexity": f"exp({high}) * {rules.margin}"}
+    return summarize(scored.where("plain"), ["language"], **bounds)

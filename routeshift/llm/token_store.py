@@ -58,7 +58,9 @@ def _write_shards(
             for doc_ids, texts in chain([first_slice], slices):
                 ids = encoder.encode(texts)
                 writer.write(np.insert(ids.values.astype(id_type), ids.bounds[1:], end_id).tobytes())
-                listings.append(np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_valid(), ids.lengths + 1], _DOCUMENT))
+                listings.append(
+                    np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_valid(), ids.lengths + 1], _DOCUMENT)
+                )
                 n_tokens += len(ids.values) + len(ids)
                 if n_tokens >= layout.shard_tokens or sum(map(len, listings)) >= _MAX_SHARD_DOCUMENTS:
                     break
@@ -87,7 +89,9 @@ def write_token_store(
     uri = new_folder(docs.sparkSession, folder)
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    shards = map_slices(ordered, partial(_write_shards, encoder, end_id, uri, layout), _MANIFEST, slice_bytes=LARGE_SLICE)
+    shards = map_slices(
+        ordered, partial(_write_shards, encoder, end_id, uri, layout), _MANIFEST, slice_bytes=LARGE_SLICE
+    )
     shards.write.parquet(f"{folder}/_manifest")
 
 
@@ -110,7 +114,8 @@ def read_shard(uri: str, wanted: pa.Array | None = None) -> Iterator[tuple[pa.Ar
             runs = [run for run in np.split(rows, run_starts(rows - np.arange(len(rows)))) if len(run)]
             ranges = ((starts[run[0]], starts[run[-1]] + lengths[run[-1]]) for run in runs)
             content = b"".join(reader.read(start * width, end * width) for start, end in ranges)
-            yield doc_ids.take(rows), starts[rows], Ragged.of_lengths(np.frombuffer(content, f"<u{width}"), lengths[rows])
+            ids = Ragged.of_lengths(np.frombuffer(content, f"<u{width}"), lengths[rows])
+            yield doc_ids.take(rows), starts[rows], ids
 
 
 def _read_shards(folder: str, packed: bool, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:

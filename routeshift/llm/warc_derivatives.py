@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.llm.batches import Columns, batch_column, column, with_results
 from routeshift.llm.html_text import Page, parse_page
-from routeshift.llm.warc import Message, digest, digest_matches, format_record, parse_record, read_archives, write_archives
+from routeshift.llm.warc import (
+    Message,
+    digest,
+    digest_matches,
+    format_record,
+    parse_record,
+    read_archives,
+    write_archives,
+)
 from routeshift.primitives.groups import summarize
 from routeshift.workspace import StagedTable, stage
 
@@ -103,6 +111,25 @@ def _describe(response: Message, http: Message, page: Page | None) -> bytes:
     return json.dumps(description).encode()
 
 
+def _unwrap(response: Message) -> tuple[Message, bytes]:
+    """The HTTP message in a response, and its payload. A block of another protocol is all payload."""
+    if not response.body.startswith(b"HTTP/"):
+        content_type = response.get("Content-Type") or "application/octet-stream"
+        return Message("", [("Content-Type", content_type)], response.body), response.body
+    http = Message.parse(response.body)
+    return http, _dechunk(http.body) if "chunked" in (http.get("Transfer-Encoding") or "").lower() else http.body
+
+
+def _digests_hold(response: Message, http: Message, payload: bytes) -> bool | None:
+    stated = response.get("WARC-Payload-Digest")
+    checks = {
+        digest_matches(response.get("WARC-Block-Digest"), response.body),
+        # Crawlers disagree on whether the payload is digested with its chunk sizes.
+        digest_matches(stated, payload) or digest_matches(stated, http.body),
+    } - {None}
+    return all(checks) if checks else None
+
+
 def _derive(data: bytes | None, limit: int) -> dict:
     try:
         response = parse_record(data or b"")
@@ -112,34 +139,29 @@ def _derive(data: bytes | None, limit: int) -> dict:
     row = {"record_id": record_id, "target_uri": response.get("WARC-Target-URI"), "date": response.get("WARC-Date")}
     if (response.get("WARC-Type") or "").lower() != "response":
         return row | {"status": "not_response"}
+    return row | _derivatives(response, record_id, limit)
 
-    if response.body.startswith(b"HTTP/"):
-        http = Message.parse(response.body)
-    else:
-        http = Message("", [("Content-Type", response.get("Content-Type") or "application/octet-stream")], response.body)
-    payload = _dechunk(http.body) if "chunked" in (http.get("Transfer-Encoding") or "").lower() else http.body
-    stated = response.get("WARC-Payload-Digest")
-    checks = {
-        digest_matches(response.get("WARC-Block-Digest"), response.body),
-        # Crawlers disagree on whether the payload is digested with its chunk sizes.
-        digest_matches(stated, payload) or digest_matches(stated, http.body),
-    } - {None}
+
+def _derivatives(response: Message, record_id: str, limit: int) -> dict:
+    http, payload = _unwrap(response)
     status, page = _read_page(http, payload, limit)
-    row |= {"status": status, "payload_digest": stated or digest(payload), "digests_ok": all(checks) if checks else None}
-    row |= {"metadata_id": _derived_id(f"{record_id}#metadata"), "conversion_id": page and _derived_id(f"{record_id}#text")}
+    row = {
+        "status": status,
+        "payload_digest": response.get("WARC-Payload-Digest") or digest(payload),
+        "digests_ok": _digests_hold(response, http, payload),
+        "metadata_id": _derived_id(f"{record_id}#metadata"),
+        "conversion_id": page and _derived_id(f"{record_id}#text"),
+    }
+    provenance = [
+        *((name, response.get(name)) for name in ("WARC-Date", "WARC-Target-URI")),
+        ("WARC-Refers-To", record_id),
+        ("WARC-Source-Block-Digest", response.get("WARC-Block-Digest")),
+        ("WARC-Source-Payload-Digest", row["payload_digest"]),
+    ]
 
     def derivative(kind: str, block: bytes, block_digest: str, *own_fields: tuple[str, str | None]) -> bytes:
-        fields = [
-            ("WARC-Type", kind),
-            ("WARC-Record-ID", row[f"{kind}_id"]),
-            ("WARC-Date", row["date"]),
-            ("WARC-Target-URI", row["target_uri"]),
-            ("WARC-Refers-To", record_id),
-            ("WARC-Source-Block-Digest", response.get("WARC-Block-Digest")),
-            ("WARC-Source-Payload-Digest", row["payload_digest"]),
-            ("WARC-Block-Digest", block_digest),
-        ]
-        return format_record([*fields, *own_fields], block)
+        identity = ("WARC-Type", kind), ("WARC-Record-ID", row[f"{kind}_id"])
+        return format_record([*identity, *provenance, ("WARC-Block-Digest", block_digest), *own_fields], block)
 
     metadata = _describe(response, http, page)
     links = ("WARC-Concurrent-To", row["conversion_id"]), ("Content-Type", "application/json")
@@ -178,7 +200,9 @@ def build_derivatives(
     """
     fields = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     derive = partial(_derive_all, max_inflated_bytes)
-    return with_results(records, keep, batch_column(records.sparkSession, derive, fields, column(record).cast("binary")))
+    return with_results(
+        records, keep, batch_column(records.sparkSession, derive, fields, column(record).cast("binary"))
+    )
 
 
 def derive_archives(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
