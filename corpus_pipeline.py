@@ -59,7 +59,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = near_duplicate_groups(boxed, doc_id="key", shingle_words=3, max_distance=2)
     leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
     # Both steps go by the key, so the documents are shuffled once.
-    return boxed.select("key", "document").dropDuplicates(["key"]).join(leaders.distinct(), "key", "semi").select("document.*")
+    once = boxed.select("key", "document").dropDuplicates(["key"])
+    return once.join(leaders.distinct(), "key", "semi").select("document.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
