@@ -11,6 +11,7 @@ from routeshift.operators.trips import LABEL
 from routeshift.primitives.graphs import connected_components, least_costs
 from routeshift.primitives.groups import EARLIER_ROWS, over, stretch, summarize
 from routeshift.primitives.joins import lookup_join, measured
+from routeshift.primitives.skew import pair_join
 from routeshift.workspace import stage
 
 _JOURNEY = ("trip_id", *LABEL)
@@ -73,7 +74,7 @@ def earliest_arrivals(arrivals: DataFrame, origins: DataFrame, day: str, start_s
             *trip, "stop_sequence AS boarded", "boarded_s", f"min(boarded_s) {before} <= boarded_s AS dominated"
         ).where("dominated IS NOT TRUE")
         on_board = "stop_sequence > boarded AND arrival_s >= boarded_s"
-        reached = lookup_join(later_calls, measured(useful), trip, "semi", where=on_board)
+        reached = pair_join(later_calls, measured(useful), trip, where=on_board)
         return reached.withColumnRenamed("arrival_s", "cost")
 
     stations = calls.select(*station).distinct()

@@ -15,6 +15,6 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
 
     The caller's job group and scheduler pool carry over. The first failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}

@@ -21,7 +21,8 @@ def fits_broadcast(table: DataFrame, growth: int | None = 1) -> bool:
     """Whether ``growth`` times the table's inputs stays within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's own estimate multiplies the sizes of joined tables, so it takes every derived table for huge and
-    shuffles the large side before it finds out otherwise. It also ignores ``explode``.
+    shuffles the large side before it finds out otherwise. It also ignores ``explode``. As in Spark, files count by
+    their size times ``spark.sql.sources.fileCompressionFactor``; raise that for tables of long, repeated texts.
     """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return growth is not None and growth * input_bytes(table) <= threshold
@@ -41,16 +42,18 @@ def lookup_join(
     match_nulls: Collection[str] = (),
     where: str | None = None,
     growth: int | None = 1,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on equal ``keys`` and an optional further condition.
 
-    The table is broadcast if it provably fits. Otherwise both sides are shuffled in a way that lets adaptive
-    execution split hot keys across tasks.
+    The table is broadcast if the files that it is made from fit the session's threshold. Otherwise both sides are
+    shuffled in a way that lets adaptive execution split hot keys across tasks.
 
     Args:
         match_nulls: The keys in which null matches null.
         growth: How many times larger than its inputs the table can be, if it was made with ``explode``.
             ``None`` says that there is no such bound, and leaves the choice to its size at run time.
+        hot_keys: False promises that a key has only a few rows on either side, which can save a shuffle.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     conditions = [f"{key} {'<=>' if key in match_nulls else '='} {alias}" for key, alias in aliases.items()]
@@ -58,9 +61,10 @@ def lookup_join(
     if fits_broadcast(table, growth):
         side = side.hint("broadcast")
     else:
-        # Spark only splits a skewed join whose sides both come straight from a shuffle. This redundant key
-        # stops it from reusing the partitioning of a table that was just aggregated on the same keys.
-        conditions.append(f"(string({keys[0]}) = '') <=> (string({aliases[keys[0]]}) = '')")
+        if hot_keys:
+            # Spark only splits a skewed join whose sides both come straight from a shuffle. This redundant key
+            # stops it from reusing the partitioning of a table that was just aggregated on the same keys.
+            conditions.append(f"(string({keys[0]}) = '') <=> (string({aliases[keys[0]]}) = '')")
         if growth not in (1, None):
             # Left alone, Spark would broadcast an exploded table on the strength of its unexploded size.
             side = side.hint("merge")

@@ -1,57 +1,37 @@
-"""Finding the few keys that hold very many rows, and giving them a treatment of their own."""
+"""Joins that spread the work of crowded keys over many tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from routeshift.primitives.graphs import stage_and_test
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import fits_broadcast, lookup_join
 
-# This bounds the broadcast of crowded keys. A key that misses the list holds under 1/10,000 of the rows, and
-# takes the ordinary path, which is just as exact.
-MAX_CROWDED_KEYS = 10_000
-
 ROWS_PER_SALT = 1_000
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    sizes = summarize(rows, keys, _crowd="count(*)").where(f"_crowd > {max_rows}")
-    largest = sizes.orderBy(F.expr("-_crowd"), *keys).limit(MAX_CROWDED_KEYS)
-    return largest.selectExpr("_crowd", *(f"{key} AS _crowded_{key}" for key in keys)).hint("broadcast")
-
-
-def _join_crowded(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return rows.join(crowded, F.expr(" AND ".join(f"{key} <=> _crowded_{key}" for key in keys)), how)
-
-
-def split_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups, and those of groups with more than ``max_rows``.
-
-    This costs one counting pass over the keys. If no group is crowded, adaptive execution drops whatever is
-    built on the second result.
-    """
-    crowded = _crowded_keys(rows, keys, max_rows)
-    return _join_crowded(rows, crowded, keys, "anti"), _join_crowded(rows, crowded, keys, "semi")
-
-
 def pair_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, where: str | None = None, growth: int | None = 1
 ) -> DataFrame:
     """An inner :func:`lookup_join` for keys that repeat on both sides.
 
     Such a key costs the product of its two counts, which Spark's skew handling cannot see in their bytes. So
-    unless ``right`` is broadcast, its crowded keys are salted, and the left rows are copied to each salt.
+    unless ``right`` is broadcast, one pass lists all its crowded keys. Their rows are salted, and the left rows
+    are copied to each salt. The list is staged, and is itself broadcast only if it is small.
     """
     if fits_broadcast(right, growth):
         return lookup_join(left, right, keys, where=where, growth=growth)
-    crowded = _crowded_keys(right, keys, ROWS_PER_SALT)
-    salts = f"coalesce(ceil(_crowd / {ROWS_PER_SALT}), 1)"
-    copied = _join_crowded(left, crowded, keys, "left").selectExpr(
-        *left.columns, f"explode(sequence(0L, {salts} - 1)) AS _salt"
+    sizes = summarize(right.dropna(subset=list(keys)), keys, _salts=f"ceil(count(*) / {ROWS_PER_SALT})")
+    crowded, any_crowded = stage_and_test(sizes.where("_salts > 1"), "crowded-keys", "true")
+    if not any_crowded:
+        crowded.discard()
+        return lookup_join(left, right, keys, where=where, growth=growth)
+    copied = lookup_join(left, crowded.rows, keys, "left").selectExpr(
+        *left.columns, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
     )
-    salted = _join_crowded(right, crowded, keys, "left").selectExpr(
-        *right.columns, f"pmod(xxhash64({', '.join(right.columns)}), {salts}) AS _salt"
+    salted = lookup_join(right, crowded.rows, keys, "left").selectExpr(
+        *right.columns, f"pmod(xxhash64({', '.join(right.columns)}), coalesce(_salts, 1)) AS _salt"
     )
     return lookup_join(copied, salted, [*keys, "_salt"], where=where, growth=growth).drop("_salt")
 
