@@ -89,12 +89,10 @@ def _contenders(stops: DataFrame, namesakes: list[str], k: int) -> DataFrame:
     return placed.where(f"place <= {k}").drop("place")
 
 
-def approx_name_matches(
-    stop_versions: DataFrame, study: Study, min_jaccard: float = 0.6, miss_rate: float = 0.01, band_size: int = 4
-) -> DataFrame:
+def approx_name_matches(stop_versions: DataFrame, study: Study, min_jaccard: float = 0.6) -> DataFrame:
     """Old and new names that share most trigrams, which catches flipped streets and added prefixes."""
     old, new = (f"bool_or(source = {literal(source)})" for source in study.sources)
     names = summarize(stop_versions.selectExpr("stop_name AS name", "source"), ["name"], on_left=old, on_right=new)
-    return trigram_pairs(names, min_jaccard, miss_rate, band_size).selectExpr(
+    return trigram_pairs(names, min_jaccard).selectExpr(
         f"left_name AS name_{study.old_source}", f"right_name AS name_{study.new_source}", "jaccard"
     )

@@ -1,18 +1,21 @@
 """Similarity joins on text that never compare all pairs of a block."""
 
 from dataclasses import dataclass
-from itertools import batched
-from math import ceil, log
 
 from pyspark.sql import DataFrame
 
 from routeshift.functions.literals import as_ratio
 from routeshift.functions.text import rounded_similarity, trigrams
-from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import spread
+from routeshift.primitives.groups import over, summarize
+from routeshift.primitives.joins import lookup_join, measured, spread
 from routeshift.primitives.skew import pair_join
 from routeshift.workspace import stage
 
+# Among fewer names of one initial and length, even comparing all with all costs less than tailoring their cuts.
+_MIN_TAILORED_GROUP = 256
+# The masks of a name's characters tell up to this many occurrences apart.
+_COUNTED_OCCURRENCES = 4
+
 
 @dataclass(frozen=True)
 class EditRule:
@@ -40,22 +43,24 @@ def edit_distance_pairs(names: DataFrame, rule: EditRule) -> DataFrame:
     The result is exact. Following Li et al., "Pass-Join" (2011), the longer name of a pair is cut into one
     more segment than the edits allowed, so some segment must appear unchanged, and barely shifted, in the
     other. Only names that share such a segment have their distance computed, and each distinct name is
-    handled once however many rows carry it.
+    handled once however many rows carry it. The cuts are placed where names differ, so that a prefix or suffix
+    which many of them share never makes a segment by itself.
     """
     distinct = spread(names.select("name").where("name != ''").distinct(), "name")
-    folded = distinct.selectExpr("name", "left(name, 1) AS initial", "lower(name) AS folded").selectExpr(
-        "*", f"{_bigram_bits('folded')} AS bits"
-    )
+    folded = distinct.selectExpr("name", "left(name, 1) AS initial", "lower(name) AS folded")
+    cuts = _tailored_cuts(folded.selectExpr("*", "length(folded) AS full"), rule)
+    masks = ["bits", *(f"seen{times}" for times in range(_COUNTED_OCCURRENCES))]
+    folded = folded.selectExpr("*", f"inline(array({_masks('folded')}))")
     key = "xxhash64(initial, full, segment, substring(folded, {start} + 1, width)) AS segment_key"
 
-    index = _segments(folded.selectExpr("*", "length(folded) AS full"), rule).selectExpr(
-        "name AS other", "bits AS other_bits", "folded AS other_folded", key.format(start="start")
+    index = _segments(folded.selectExpr("*", "length(folded) AS full"), cuts, rule).selectExpr(
+        "name AS other", *(f"{column} AS other_{column}" for column in ("folded", *masks)), key.format(start="start")
     )
     # A name probes for each length that a longer partner could have. Edits before a segment shift it by at
     # most its number, and those after it must make up the rest of the difference in length.
     partners = folded.selectExpr("*", f"explode(sequence(0, {rule.max_distance})) AS gap")
     probes = (
-        _segments(partners.selectExpr("*", "length(folded) + gap AS full"), rule)
+        _segments(partners.selectExpr("*", "length(folded) + gap AS full"), cuts, rule)
         .where("gap <= edits")
         .selectExpr(
             "*",
@@ -63,12 +68,14 @@ def edit_distance_pairs(names: DataFrame, rule: EditRule) -> DataFrame:
                                       least(segment, edits - segment - gap))) AS shift""",
         )
         .where("start + shift >= 0 AND start + shift + width <= full - gap")
-        .selectExpr("name", "bits", "edits", "gap", "folded", key.format(start="start + shift"))
+        .selectExpr("name", *masks, "edits", "gap", "folded", key.format(start="start + shift"))
     )
-    # The conditions run from cheap to dear. An edit destroys two bigrams at most, which rules out most
-    # candidates before any text is compared.
+    # The conditions run from cheap to dear. An edit destroys two bigrams and one character at most, which rules
+    # out most candidates before any text is compared.
     allowed = rule.allowed_edits("greatest(length(name), length(other))")
+    lost_characters = " + ".join(f"bit_count(other_{mask} & ~{mask})" for mask in masks[1:])
     alike = f"""bit_count(bits & ~other_bits) <= 2 * edits AND bit_count(other_bits & ~bits) <= 2 * edits
+        AND {lost_characters} <= edits
         AND (name < other OR gap > 0)
         AND startswith(other, left(name, 1)) AND abs(length(name) - length(other)) <= {rule.max_length_gap}
         AND levenshtein(folded, other_folded, {allowed}) >= 0"""
@@ -81,65 +88,117 @@ def edit_distance_pairs(names: DataFrame, rule: EditRule) -> DataFrame:
     )
 
 
-def _bigram_bits(text: str) -> str:
-    """A 64-bit mask in which each pair of neighbouring characters sets one bit."""
-    bigrams = f"regexp_extract_all({text}, '(?s)(?=(..)).', 1)"
-    return f"aggregate({bigrams}, 0L, (bits, bigram) -> bits | shiftleft(1L, int(crc32(bigram) % 1021 % 64)))"
+def _masks(text: str) -> str:
+    """A struct of 64-bit masks: ``bits`` for the text's bigrams, and ``seenN`` for characters that recur N times."""
+    seen = [f"seen{times}" for times in range(_COUNTED_OCCURRENCES)]
+    character = "shiftleft(1L, ascii(bigram) % 64)"
+    grown = [
+        "if(length(bigram) = 2, masks.bits | shiftleft(1L, int(crc32(bigram) % 1021 % 64)), masks.bits) AS bits",
+        *(
+            f"masks.{mask} | {fewer} & {character} AS {mask}"
+            for mask, fewer in zip(seen, ["-1L", *(f"masks.{mask}" for mask in seen)])
+        ),
+    ]
+    empty = ", ".join(f"0L AS {mask}" for mask in ("bits", *seen))
+    bigrams = f"regexp_extract_all({text}, '(?s)(?=(..?)).', 1)"
+    return f"aggregate({bigrams}, struct({empty}), (masks, bigram) -> struct({', '.join(grown)}))"
+
+
+def _tailored_cuts(names: DataFrame, rule: EditRule) -> DataFrame:
+    """For each large group of one ``initial`` and ``full`` length, ``cuts`` that make its segments equally telling.
 
+    A position tells as much as it parts the pairs of names that agree in the two characters before it.
+    """
+    group = ["initial", "full"]
+    large = summarize(names, group, n="count(*)").where(f"n >= {_MIN_TAILORED_GROUP}")
+    if large.isEmpty():
+        return large.selectExpr(*group, "array(0) AS cuts").where("false")
+    places = lookup_join(names, measured(large), group, "semi").selectExpr("*", "explode(sequence(1, full)) AS place")
+    before, through = (f"substring(concat('  ', folded), place, {width})" for width in (2, 3))
+    grams = places.selectExpr(*group, "place", f"stack(2, false, {before}, true, {through}) AS (inclusive, gram)")
+    told = summarize(
+        summarize(grams, [*group, "place", "inclusive", "gram"], pairs="count(*) * (count(*) - 1D)"),
+        [*group, "place"],
+        news="ln((sum(if(inclusive, 0, pairs)) + 1) / (sum(if(inclusive, pairs, 0)) + 1)) + 0.01",
+    )
+    whole = over(group, ["place"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    segments = f"({rule.allowed_edits('full')} + 1)"
+    share = f"(sum(news) {over(group, ['place'])} - news / 2) / sum(news) {whole}"
+    assigned = summarize(told.selectExpr(*group, f"int({share} * {segments}) AS at"), group, at="collect_list(at)")
+    cuts = f"transform(sequence(0, {segments}), cut -> size(filter(at, segment -> segment < cut))) AS cuts"
+    # Both sides of the join must see the very same cuts, which recomputed sums of floats would not promise.
+    return stage(assigned.selectExpr(*group, cuts), "cuts")
 
-def _segments(rows: DataFrame, rule: EditRule) -> DataFrame:
+
+def _segments(rows: DataFrame, cuts: DataFrame, rule: EditRule) -> DataFrame:
     """One row per ``segment``, with ``start`` and ``width``, of a name that is ``full`` characters long."""
+
+    def cut(number: str) -> str:
+        return f"coalesce(cuts[{number}], int(bigint(full) * ({number}) DIV (edits + 1)))"
+
     return (
-        rows.selectExpr("*", f"{rule.allowed_edits('full')} AS edits")
+        lookup_join(rows, cuts, ["initial", "full"], "left")
+        .selectExpr("*", f"{rule.allowed_edits('full')} AS edits")
         .selectExpr("*", "explode(sequence(0, edits)) AS segment")
-        .selectExpr("*", "int(bigint(full) * segment DIV (edits + 1)) AS start")
-        .selectExpr("*", "int(bigint(full) * (segment + 1) DIV (edits + 1)) - start AS width")
+        .selectExpr("*", f"{cut('segment')} AS start")
+        .selectExpr("*", f"{cut('segment + 1')} - start AS width")
     )
 
 
-def trigram_pairs(names: DataFrame, min_jaccard: float, miss_rate: float, band_size: int) -> DataFrame:
-    """Pairs of different names whose lower-cased trigram sets are alike, found by MinHash banding.
+def trigram_pairs(names: DataFrame, min_jaccard: float) -> DataFrame:
+    """All pairs of different names whose lower-cased trigram sets reach ``min_jaccard``, with their ``jaccard``.
 
     ``names`` has one row per ``name``, with flags ``on_left`` and ``on_right`` for the sides it belongs to.
-    Every pair returned is verified and carries its exact ``jaccard``. A pair right at ``min_jaccard`` is
-    missed with probability ``miss_rate``, and a closer one far less often. Each further hash in a band keeps
-    that rate, costs about twice the hashing, and lets several times fewer unrelated names meet.
+
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With
+    all trigrams ordered from rare to common, two such sets must share one of their first few. Names meet only
+    through those, so the trigrams of a street that thousands of them mention bring no pair together.
     """
-    bands = ceil(log(miss_rate) / log(1 - min_jaccard**band_size)) if min_jaccard < 1 else 1
-    buckets = stage(_signatures(names, bands, band_size), "signatures").selectExpr("*", "explode(buckets) AS bucket")
-    left, right = (
-        buckets.where(f"on_{side}").selectExpr(
-            "bucket", *(f"{name} AS {side}_{name}" for name in ("name", "size", "low", "high"))
+    bound = as_ratio(min_jaccard)
+    if not 0 < bound <= 1:
+        raise ValueError("min_jaccard must be above 0 and at most 1")
+    # The share of its trigrams that the larger set of a pair must have in common, and that the smaller one must.
+    of_larger, of_smaller = bound, 2 * bound / (1 + bound)
+    sets = stage(_trigram_sets(names), "trigrams").selectExpr("*", "posexplode(grams) AS (place, gram)").drop("grams")
+    large, small = (
+        sets.where(f"(size - place) * {share.denominator}L >= size * {share.numerator}L").selectExpr(
+            "gram", *(f"{column} AS {side}_{column}" for column in sets.columns if column != "gram")
         )
-        for side in ("left", "right")
+        for side, share in (("large", of_larger), ("small", of_smaller))
+    )
+
+    def suffices(shared: str, sizes: str = "(large_size + small_size)") -> str:
+        return f"({shared}) * {bound.numerator + bound.denominator}L >= {sizes} * {bound.numerator}L"
+
+    # Each trigram sets one of 128 bits, and every bit in which two names differ proves one that they do not share.
+    differing = "bit_count(large_low ^ small_low) + bit_count(large_high ^ small_high)"
+    plausible = f"""{suffices("least(large_size - large_place, small_size - small_place)")}
+        AND {suffices(f"(large_size + small_size - ({differing})) DIV 2")}
+        AND (small_size < large_size OR small_size = large_size AND small_name < large_name)"""
+    candidates = pair_join(spread(large, "large_name"), small, ["gram"], where=plausible, growth=8).selectExpr(
+        "large_size + small_size AS sizes",
+        """stack(2, large_name, small_name, large_on_left AND small_on_right,
+                    small_name, large_name, small_on_left AND large_on_right) AS (left_name, right_name, wanted)""",
     )
-    # Each trigram sets one of 128 bits. Every bit in which two names differ proves a trigram that they do not
-    # share, which rules out nearly all false candidates inside the join, and never a true pair.
-    differing = "bit_count(left_low ^ right_low) + bit_count(left_high ^ right_high)"
-    bound = as_ratio(min_jaccard)
-    tolerance = (1 - bound) / (1 + bound)
-    plausible = f"({differing}) * {tolerance.denominator}L <= (left_size + right_size) * {tolerance.numerator}"
-    candidates = pair_join(left, right, ["bucket"], where=f"{plausible} AND left_name != right_name", growth=bands)
-    # A pair that meets in several buckets is verified once.
-    pairs = summarize(candidates, ["left_name", "right_name"], sizes="max(left_size + right_size)")
     shared = f"size(array_intersect({trigrams('lower(left_name)')}, {trigrams('lower(right_name)')}))"
-    verified = pairs.where(f"{shared} * {bound.numerator + bound.denominator}L >= sizes * {bound.numerator}")
-    return verified.selectExpr("left_name", "right_name", f"{shared} / (sizes - {shared}) AS jaccard")
+    # A pair that meets through several trigrams is verified once.
+    pairs = summarize(candidates.where("wanted"), ["left_name", "right_name"], sizes="max(sizes)")
+    return pairs.where(suffices(shared, "sizes")).selectExpr(
+        "left_name", "right_name", f"{shared} / (sizes - {shared}) AS jaccard"
+    )
 
 
-def _signatures(names: DataFrame, bands: int, band_size: int) -> DataFrame:
-    """Per name: its ``size`` in trigrams, the bits ``low`` and ``high`` that they set, and one bucket per band."""
+def _trigram_sets(names: DataFrame) -> DataFrame:
+    """Per name: its hashed trigrams ``grams``, rarest first, their ``size``, and their bits ``low`` and ``high``."""
     grams = (
         spread(names, "name")
         .selectExpr("*", f"explode({trigrams('lower(name)')}) AS gram")
         .selectExpr("* EXCEPT (gram)", "xxhash64(gram) AS gram")
     )
-    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * band_size)]
-    buckets = ", ".join(f"xxhash64({', '.join(band)})" for band in batched(minima, band_size))
     return summarize(
-        grams,
+        lookup_join(grams, measured(summarize(grams, ["gram"], uses="count(*)")), ["gram"]),
         ["name", "on_left", "on_right"],
-        buckets=f"array({buckets})",
+        grams="sort_array(collect_list(struct(uses, gram))).gram",
         size="count(*)",
         low="bit_or(if(gram < 0, shiftleft(1L, int(gram & 63)), 0))",
         high="bit_or(if(gram < 0, 0, shiftleft(1L, int(gram & 63))))",
