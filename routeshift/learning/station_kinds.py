@@ -1,5 +1,8 @@
 """Kinds of daily service, found by clustering how stations' arrivals spread over the windows of a day."""
 
+import warnings
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,9 +12,16 @@ from routeshift.functions.literals import literal
 from routeshift.primitives.groups import summarize
 from routeshift.workspace import stage
 
-_MAX_STARTS = 8
-# A start that leaves at most this share of the variance unexplained ends the search.
-_GOOD_FIT = 0.5
+
+class PoorFitWarning(UserWarning):
+    """The kinds that were found leave more of the variance unexplained than was asked for."""
+
+
+class Kinds(NamedTuple):
+    """The share of the profiles' variance that some kinds leave ``unexplained``, and their ``centres``."""
+
+    unexplained: float
+    centres: list[tuple[float, ...]]
 
 
 def _shares(study: Study) -> dict[str, str]:
@@ -30,32 +40,38 @@ def daily_profiles(frequency: DataFrame, study: Study, day: str = "weekday") ->
     return summarize(served, ["source", "stop_code"], n_stop_times="sum(n)", **shares)
 
 
-def fit_kinds(profiles: DataFrame, study: Study, k: int) -> list[tuple[float, ...]]:
-    """The centres of at most ``k`` kinds, by k-means with restarts. ``profiles`` is read several times."""
+def fit_kinds(profiles: DataFrame, study: Study, k: int, max_starts: int = 8, good_fit: float = 0.5) -> Kinds:
+    """At most ``k`` kinds, by k-means over all profiles, which are read several times.
+
+    The search starts afresh until it leaves at most the share ``good_fit`` of the variance unexplained. After
+    ``max_starts`` it gives the best fit that it found, with a :class:`PoorFitWarning`.
+    """
     columns = list(_shares(study))
     scatter = profiles.selectExpr(f"count(*) * ({' + '.join(f'var_pop({name})' for name in columns)})").first()[0]
     if scatter is None:
-        return []
+        return Kinds(0.0, [])
     vectors = profiles.selectExpr(f"array({', '.join(columns)}) AS shares").select(
         array_to_vector("shares").alias("features")
     )
     fits = []
-    for seed in range(_MAX_STARTS):
+    for seed in range(max_starts):
         model = KMeans(k=k, seed=seed, tol=0.002).fit(vectors)
-        fits.append(
-            (model.summary.trainingCost, sorted(tuple(map(float, centre)) for centre in model.clusterCenters()))
-        )
-        if fits[-1][0] <= _GOOD_FIT * scatter:
-            break
-    return min(fits)[1]
+        centres = sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
+        fits.append(Kinds(model.summary.trainingCost / scatter if scatter else 0.0, centres))
+        if fits[-1].unexplained <= good_fit:
+            return fits[-1]
+    best = min(fits)
+    message = f"After {max_starts} starts, {k} kinds leave {best.unexplained:.0%} of the variance unexplained"
+    warnings.warn(message, PoorFitWarning, stacklevel=2)
+    return best
 
 
-def cluster_profiles(profiles: DataFrame, study: Study, k: int = 6) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, study: Study, k: int = 6, max_starts: int = 8) -> DataFrame:
     """Add ``cluster_id``, the number of the nearest kind. Both versions share the kinds, so they compare."""
     profiles = stage(profiles, "profiles")
     distances = ", ".join(
         " + ".join(f"pow({name} - {literal(share)}, 2)" for name, share in zip(_shares(study), centre))
-        for centre in fit_kinds(profiles, study, k)
+        for centre in fit_kinds(profiles, study, k, max_starts).centres
     )
     return profiles.selectExpr("*", f"array({distances or '0D'}) AS distances").selectExpr(
         "* EXCEPT (distances)", "int(array_position(distances, array_min(distances)) - 1) AS cluster_id"

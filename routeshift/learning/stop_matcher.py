@@ -19,8 +19,6 @@ from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.proximity import nearest_within
 from routeshift.workspace import stage
 
-SEARCH_RADIUS_M = 1000
-
 _DISTANCE_BOUNDS_M = (1, 5, 10, 15, 20, 30, 50, 100, 300)
 _NAME_BOUNDS = (0.25, 0.5, 0.75, 0.999)
 # The number of levels of distance, name, platform and rivalry. In the first three, 0 means a missing value.
@@ -29,16 +27,25 @@ _LEVELS = (len(_DISTANCE_BOUNDS_M) + 2, len(_NAME_BOUNDS) + 2, 4, 2)
 _UNMATCHED_POOL = -1
 
 
-def match_vanished_stops(stop_versions: DataFrame, study: Study, min_score: float = 0.25) -> DataFrame:
+def match_vanished_stops(
+    stop_versions: DataFrame, study: Study, radius_m: float = 1000, min_score: float | None = None
+) -> DataFrame:
     """Each old stop whose id is gone, with the new stop that most likely replaces it and a ``score``, or nulls.
 
     A new stop goes to the old one that claims it best, so a removed stop does not take over the successor of
-    the stop across the street. Reissued stops tend to move farther than the kept ones that the model learns
-    from, so scores run low, and so does the default ``min_score``.
+    the stop across the street.
+
+    Args:
+        radius_m: How far a stop is looked for by position. Namesakes are found at any distance.
+        min_score: The least score of a match. By default it is the one that best tells true from false pairs among
+            kept ids that the scores were not fitted on.
     """
     stops = stage(_describe(stop_versions, study), "matcher-stops")
-    pairs = _with_rivalry(stage(_compare(_candidates(stops), stops), "matcher-pairs"))
-    scores = _fit(pairs.where(f"pool != {_UNMATCHED_POOL}"))
+    pairs = _with_rivalry(stage(_compare(_candidates(stops, radius_m), stops), "matcher-pairs"))
+    record = _record(pairs.where(f"pool != {_UNMATCHED_POOL}"))
+    scores = _fit(record.sum(axis=0)).tolist()
+    if min_score is None:
+        min_score = _best_threshold(record)
     likely = (
         pairs.where(f"pool = {_UNMATCHED_POOL}")
         .selectExpr("old_id", "new_id", "distance_m", f"array({', '.join(map(literal, scores))})[pattern] AS score")
@@ -67,18 +74,27 @@ def _describe(stop_versions: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def _candidates(stops: DataFrame) -> DataFrame:
-    """For each old stop, from its pool: the nearest new stop, the nearest namesake, and a namesake anywhere.
+def _candidates(stops: DataFrame, radius_m: float) -> DataFrame:
+    """For each old stop, from its pool: a namesake anywhere, the nearest new stop, and the nearest with each trait.
+
+    The traits are its name, its platform code, both together, and each word of its name. So of the platforms at one
+    position, every one that has something of its own in common with the old stop is a candidate, and yet the work
+    stays in proportion to the number of stops however crowded the position is.
 
     The old and the new row of a kept id are dealt into two pools independently. So half of the training stops
     have no partner to find, just as a vanished stop may have no successor and a new one no predecessor.
     """
     pooled = stops.selectExpr("*", f"if(kept, pmod(hash(stop_id, is_old), 2), {_UNMATCHED_POOL}) AS pool")
     old, new = pooled.where("is_old"), pooled.where("NOT is_old").selectExpr("*", "stop_id AS label")
-    blocks = "explode(array_compact(array('', name))) AS block"
-    searches = old.selectExpr("*", blocks)
-    nearest = nearest_within(searches, new.selectExpr("*", blocks), SEARCH_RADIUS_M, ["pool", "block"])
-    by_position = lookup_join(searches, nearest, ["lat", "lon", "pool", "block"], growth=4)
+    traits = "array('', '=' || name, '#' || platform, name || '#' || platform)"
+    blocks = f"explode(array_compact(array_union({traits}, split(coalesce(name, ''), ' ')))) AS trait"
+    searches, targets = (
+        side.selectExpr("*", blocks).selectExpr("* EXCEPT (trait)", "xxhash64(pool, trait) AS block")
+        for side in (old, new)
+    )
+    searches, targets = (stage(side.drop("name", "platform"), "matcher-blocks") for side in (searches, targets))
+    nearest = nearest_within(searches, targets, radius_m, ["block"])
+    by_position = lookup_join(searches, nearest, ["lat", "lon", "block"])
 
     # Where distance says nothing, all namesakes with one platform code look the same and one can stand for them.
     namesakes = summarize(
@@ -124,19 +140,35 @@ def _with_rivalry(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _fit(pairs: DataFrame) -> list[float]:
-    """The chance of a true match for each pattern, from two counts per pattern.
+def _record(pairs: DataFrame) -> np.ndarray:
+    """The number of training pairs by pool, by whether they are true matches, and by pattern."""
+    record = np.zeros((2, 2, int(np.prod(_LEVELS))))
+    counts = summarize(
+        pairs, ["pool", "pattern"], wrong="count_if(old_id != new_id)", right="count_if(old_id = new_id)"
+    )
+    for row in counts.collect():
+        record[row.pool, :, row.pattern] = row.wrong, row.right
+    return record
+
+
+def _best_threshold(record: np.ndarray) -> float:
+    """The score that gives the best F1 when each pool is judged by the other's scores; the lowest if several do."""
+    scores = np.concatenate([_fit(record[1]), _fit(record[0])])
+    wrong, right = np.concatenate(record, axis=1)
+    thresholds = np.linspace(0.05, 0.95, 19)
+    accepted = scores >= thresholds[:, None]
+    return float(thresholds[np.argmax(accepted @ right / np.maximum(accepted @ (right + wrong) + right.sum(), 1))])
+
+
+def _fit(counts: np.ndarray) -> np.ndarray:
+    """The chance of a true match for each pattern, from its numbers of false and true pairs.
 
     A pattern seen often is judged by its own record. A rare one leans on the estimate that treats the
     fields as independent.
     """
-    counts = np.zeros((2, int(np.prod(_LEVELS))))
-    record = summarize(pairs, ["pattern"], wrong="count_if(old_id != new_id)", right="count_if(old_id = new_id)")
-    for row in record.collect():
-        counts[:, row.pattern] = row.wrong, row.right
     wrong, right = counts.reshape(2, *_LEVELS)
     if not right.any():
-        return [0.0] * counts.shape[1]
+        return np.zeros(counts.shape[1])
 
     def if_independent(seen: np.ndarray) -> np.ndarray:
         expected = np.full(_LEVELS, seen.sum() + 1)
@@ -146,4 +178,4 @@ def _fit(pairs: DataFrame) -> list[float]:
         return expected
 
     prior = if_independent(right) / (if_independent(right) + if_independent(wrong))
-    return ((right + 2 * prior) / (right + wrong + 2)).ravel().tolist()
+    return ((right + 2 * prior) / (right + wrong + 2)).ravel()

@@ -1,6 +1,6 @@
 """Telling real service changes from those that data faults produce.
 
-Arrivals are counted as the model reports them, and again after each of three repairs. The fully repaired counts
+Arrivals are counted as the model reports them, and again after each of four repairs. The fully repaired counts
 teach what a normal change is. A reported change far outside that norm is suspect if the repairs remove most of
 what makes it unusual, and the repair that moves it most names the likely fault.
 """
@@ -15,11 +15,16 @@ from routeshift.operators.arrivals import with_windows
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join, measured
+from routeshift.primitives.proximity import nearest_within
 from routeshift.workspace import stage
 
 # Each view after the first repairs one more fault than the one before it.
-_VIEWS = ("reported", "running", "single", "repaired")
-_FAULTS = ("mislabelled_calendar", "doubled_arrivals", "missing_code")
+_COUNTED_VIEWS = ("reported", "running", "single")
+_VIEWS = (*_COUNTED_VIEWS, "coded", "repaired")
+_FAULTS = ("mislabelled_calendar", "doubled_arrivals", "missing_code", "wrong_code")
+
+# A platform that appears this close to a namesake that disappears is taken for the same one.
+_SAME_PLACE_M = 15
 
 _SIDES = ("old", "new")
 _PEERS = ("entity_kind", "service_id")
@@ -54,33 +59,58 @@ def _platform_counts(
     )
     totals = {
         f"{view}_{side}": f"sum(if(source = {literal(source)}, {view}, 0))"
-        for view in _VIEWS[:-1]
+        for view in _COUNTED_VIEWS
         for side, source in zip(_SIDES, study.sources)
     }
     return summarize(moments, ["service_id", "route_id", "stop_id"], **totals)
 
 
+def _recoded_platforms(platforms: DataFrame, counts: DataFrame) -> DataFrame:
+    """Platforms that replace one of their name and position but not of its ``station``, with that ``old_station``."""
+    served = summarize(counts, ["stop_id"], is_old="sum(single_old) > 0", is_new="sum(single_new) > 0")
+    placed = platforms.where("station IS NOT NULL AND stop_name IS NOT NULL AND (lat != 0 OR lon != 0)")
+    changed = stage(lookup_join(served.where("is_old != is_new"), placed, ["stop_id"], hot_keys=False), "platforms")
+    gone = changed.where("is_old")
+    strangers = lookup_join(
+        changed.where("is_new"), gone.select("station", "stop_name"), ["station", "stop_name"], "anti"
+    )
+    nearest = nearest_within(strangers, gone.selectExpr("*", "station AS label"), _SAME_PLACE_M, ["stop_name"])
+    return lookup_join(strangers, nearest, ["stop_name", "lat", "lon"]).selectExpr("stop_id", "label AS old_station")
+
+
 def service_counts(
     stop_times: DataFrame, reported_trips: DataFrame, running_trips: DataFrame, stops: DataFrame, study: Study
 ) -> DataFrame:
     """Arrivals of every route and station per service day, in each version and each view.
 
     The two trip tables are ``arrival_trips`` of the model under review and of one with the exact calendar. In
-    the last view an uncoded platform counts for the station of the same name, if there is only one.
+    the last two views an uncoded platform counts for the station of the same name, if there is only one. In the last,
+    a platform that takes the name and place of one that is no longer served counts for that one's station, whatever
+    its own code says: it may have lost a leading zero, or been given another stop's code.
     """
     namesakes = summarize(stops, ["stop_name"], sole_code="if(min(stop_code) = max(stop_code), min(stop_code), NULL)")
     platforms = lookup_join(stops, namesakes, ["stop_name"], "left").selectExpr(
-        "stop_id", "coalesce(stop_code, sole_code) AS station", "stop_code IS NULL AS uncoded"
+        "*", "stop_lat AS lat", "stop_lon AS lon", "coalesce(stop_code, sole_code) AS station"
     )
-    counts = _platform_counts(stop_times, reported_trips, running_trips, study)
-    entities = lookup_join(counts, platforms, ["stop_id"], "left").selectExpr(
-        "*", "stack(2, 'route', route_id, false, 'station', station, uncoded) AS (entity_kind, entity_id, adopted)"
+    counts = stage(_platform_counts(stop_times, reported_trips, running_trips, study), "platform-counts")
+    recoded = lookup_join(platforms, _recoded_platforms(platforms, counts), ["stop_id"], "left", hot_keys=False)
+    entities = lookup_join(counts, recoded, ["stop_id"], "left").selectExpr(
+        "*",
+        """stack(3, 'route', route_id, true, true, true,
+                    'station', station, stop_code IS NOT NULL, true, old_station IS NULL,
+                    'station', old_station, false, false, true)
+           AS (entity_kind, entity_id, as_given, once_coded, once_repaired)""",
     )
+    sums = {view: ("as_given", view) for view in _COUNTED_VIEWS}
+    sums |= {"coded": ("once_coded", "single"), "repaired": ("once_repaired", "single")}
     return summarize(
         entities.where("entity_id IS NOT NULL"),
         [*_PEERS, "entity_id"],
-        **{f"{view}_{side}": f"sum(if(adopted, 0, {view}_{side}))" for view in _VIEWS[:-1] for side in _SIDES},
-        **{f"repaired_{side}": f"sum(single_{side})" for side in _SIDES},
+        **{
+            f"{view}_{side}": f"sum(if({counts_here}, {counted}_{side}, 0))"
+            for view, (counts_here, counted) in sums.items()
+            for side in _SIDES
+        },
     )
 
 

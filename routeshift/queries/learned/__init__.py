@@ -27,21 +27,26 @@ def learned_run_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT
     return predicted.select("trip_id", "stop_sequence", "run_s", "predicted_s")
 
 
-def station_profile_clusters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, k: int = 6) -> DataFrame:
+def station_profile_clusters(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, k: int = 6, max_starts: int = 8
+) -> DataFrame:
     """Each station's kind of weekday service in each version, such as all day or peak only.
 
     Both versions are clustered together, so a station whose ``cluster_id`` differs between them has changed kind.
+    If none of ``max_starts`` searches explains half of the variance, the best is used and a warning says so.
     """
     model = Model.from_folder(spark, data_dir, study)
     profiles = station_kinds.daily_profiles(relabel_source(stop_frequency(model.arrivals, model.stops), study), study)
-    return station_kinds.cluster_profiles(profiles, study, k).select(
+    return station_kinds.cluster_profiles(profiles, study, k, max_starts).select(
         "source", "stop_code", "n_stop_times", "cluster_id"
     )
 
 
-def learned_stop_matcher(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def learned_stop_matcher(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, radius_m: float = 1000
+) -> DataFrame:
     """The likely successor of each stop whose id disappeared, judged by name, position and platform."""
-    return stop_matcher.match_vanished_stops(Feed.from_folder(spark, data_dir).stop_versions, study)
+    return stop_matcher.match_vanished_stops(Feed.from_folder(spark, data_dir).stop_versions, study, radius_m)
 
 
 def suggest_station_names(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
