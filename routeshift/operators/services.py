@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from routeshift.config import WEEKDAY_FLAGS, Study, service_day
 from routeshift.functions.literals import is_in, literal
-from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.groups import over, summarize
+from routeshift.primitives.joins import lookup_join, spread
 
 # GTFS exception types.
 ADDED, REMOVED = 1, 2
@@ -114,13 +114,12 @@ def daily_service_levels(
 ) -> DataFrame:
     """Services, trips and calls on every date on which anything runs.
 
-    Volumes are summed per service and then per weekly pattern, so only the distinct patterns are expanded
-    into dates. Exceptions then add or take back one service's volume on one date.
+    A service's volume starts and ends once on each of its days of the week, and an exception does so for one date.
+    Running totals of these changes give the levels, so each date is made once however far the services reach.
     """
     calls = summarize(stop_times, ["trip_id"], n_calls="count(*)")
-    volumes = summarize(
-        lookup_join(trips, calls, ["trip_id"], "left"), ["service_id"], trips="count(*)", calls="sum(n_calls)"
-    )
+    sized = lookup_join(trips, calls, ["trip_id"], "left", hot_keys=False)
+    volumes = summarize(sized, ["service_id"], trips="count(*)", calls="sum(n_calls)")
     exceptions = summarize(_exception_effects(calendar_dates), ["service_id", "service_date"], runs="bool_and(runs)")
     # An exception is a one-day pattern whose weight undoes or supplies the regular service.
     corrections = lookup_join(exceptions, calendar, ["service_id"], "left").selectExpr(
@@ -131,20 +130,24 @@ def daily_service_levels(
         f"int(runs) - int({_pattern_covers('service_date')} IS TRUE) AS weight",
     )
     regular = calendar.where("start_date <= end_date").selectExpr("service_id", *_PATTERN, "1 AS weight")
-    patterns = summarize(
-        lookup_join(regular.unionByName(corrections), volumes, ["service_id"], "left"),
-        _PATTERN,
-        services="sum(weight)",
-        trips="sum(weight * coalesce(trips, 0))",
-        calls="sum(weight * coalesce(calls, 0))",
+    patterns = lookup_join(regular.unionByName(corrections), volumes, ["service_id"], "left")
+    weekdays = patterns.selectExpr("*", f"posexplode(array({', '.join(WEEKDAY_FLAGS)})) AS (weekday, flag)")
+    first, beyond = (
+        f"unix_date({day}) + pmod(weekday - weekday({day}), 7)" for day in ("start_date", "date_add(end_date, 1)")
+    )
+    changes = summarize(
+        weekdays.where("flag = 1").selectExpr("*", f"stack(2, {first}, weight, {beyond}, -weight) AS (day, change)"),
+        ["weekday", "day"],
+        n_services="sum(change)",
+        n_trips="sum(change * coalesce(trips, 0))",
+        n_stop_times="sum(change * coalesce(calls, 0))",
+    )
+    # The calendar bounds this window: it has one row per week at most.
+    so_far, measures = over(["weekday"], ["day"]), ("n_services", "n_trips", "n_stop_times")
+    levels = changes.selectExpr(
+        "day", f"lead(day) {so_far} AS next_change", *(f"sum({name}) {so_far} AS {name}" for name in measures)
     )
-    days = patterns.selectExpr("*", "explode(sequence(unix_date(start_date), unix_date(end_date))) AS day").selectExpr(
-        "*", "date_from_unix_date(day) AS service_date"
+    days = spread(levels.where("n_services > 0"), "day").selectExpr(
+        "explode(sequence(day, next_change - 7, 7)) AS day", *measures
     )
-    return summarize(
-        days.where(_pattern_covers("service_date")),
-        ["service_date"],
-        n_services="sum(services)",
-        n_trips="sum(trips)",
-        n_stop_times="sum(calls)",
-    ).where("n_services > 0")
+    return days.selectExpr("date_from_unix_date(day) AS service_date", *measures)
