@@ -1,10 +1,12 @@
 """Before-and-after analysis of public transit timetables on Apache Spark."""
 
 from routeshift.config import DEFAULT_STUDY, ServiceWindow, Study
+from routeshift.plans.correction_loop import republish
 from routeshift.plans.export import export_to_csv, export_web
 from routeshift.plans.ingest import ingest_feed, validate_feed
-from routeshift.plans.load import StoredModel, load_model, store_model
-from routeshift.plans.model import Model
+from routeshift.plans.load import load_model, store_model
+from routeshift.plans.model import Model, StoredModel
+from routeshift.plans.reports import write_reports
 from routeshift.plans.sql_api import register_sql
 from routeshift.session import build_session
 from routeshift.sources.feed import Feed
@@ -23,7 +25,9 @@ __all__ = [
     "ingest_feed",
     "load_model",
     "register_sql",
+    "republish",
     "store_model",
     "temporary_staging",
     "validate_feed",
+    "write_reports",
 ]

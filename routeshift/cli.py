@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import json
+import logging
+import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import get_args
@@ -11,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators.profiling import profile_columns
-from routeshift.plans import export, ingest
-from routeshift.plans.load import StoredModel, load_model
-from routeshift.plans.model import Model
+from routeshift.plans import export, ingest, reports
+from routeshift.plans.load import store_model
+from routeshift.plans.model import Model, StoredModel, stored_study
 from routeshift.plans.sql_api import register_sql
 from routeshift.queries.catalog import all_queries
 from routeshift.session import build_session
 from routeshift.sources.csv_files import write_csv_report
 from routeshift.sources.feed import Feed
-from routeshift.sources.releases import list_releases
 from routeshift.streaming import arrivals, stops
 from routeshift.streaming.files import StreamOptions, read_table_stream
 from routeshift.workspace import temporary_staging
@@ -31,21 +32,34 @@ def _in_order(summary: DataFrame) -> DataFrame:
     return summary.orderBy(*summary.columns)
 
 
+def _feed_files(spark: SparkSession, args: argparse.Namespace) -> Feed:
+    return Feed.from_files(spark, args.gtfs_dir, args.sheets, args.wards, keep_empty_text=args.keep_empty_text)
+
+
+def _study(spark: SparkSession, args: argparse.Namespace) -> Study:
+    return args.study or stored_study(spark, args.data_dir) or DEFAULT_STUDY
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check GTFS files and quarantine the rows that break a rule."""
     return _in_order(ingest.validate_feed(Feed.from_files(spark, args.gtfs_dir), args.quarantine_dir))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store GTFS files as typed Parquet tables and profile them."""
-    tables = ingest.ingest_feed(Feed.from_files(spark, args.gtfs_dir), args.out_dir)
-    return _in_order(profile_columns(tables))
+    """Store GTFS files, correction sheets and a ward map as typed Parquet tables, and profile the feed."""
+    return _in_order(profile_columns(ingest.ingest_feed(_feed_files(spark, args), args.out_dir)))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build and store the model from GTFS files, correction sheets and a ward map."""
-    model = load_model(spark, args.gtfs_dir, args.model_dir, args.sheets, args.wards, args.study)
-    return _in_order(model.row_counts())
+    model = Model(_feed_files(spark, args), args.study or DEFAULT_STUDY)
+    return _in_order(store_model(model, args.model_dir).row_counts())
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the standard analyses of a stored model as CSV reports."""
+    written = reports.write_reports(spark, args.model_dir, args.out_dir, args.only, args.windows, args.days)
+    return _in_order(profile_columns({name: report.rows for name, report in written.items()}))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -55,23 +69,20 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _to_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Convert the newest export to CSV and profile the result."""
+    """Convert an export to CSV and profile the result."""
     tables = export.export_to_csv(spark, args.export_dir, args.csv_dir)
     return _in_order(profile_columns(tables))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one SQL statement against the views and table functions of a stored model or a raw feed."""
-    if list_releases(spark, args.data_dir):
-        register_sql(StoredModel(spark, args.data_dir))
-    else:
-        register_sql(Model.from_folder(spark, args.data_dir, args.study))
+    """Run one SQL statement against the views and table functions of a stored model or any other data folder."""
+    register_sql(Model.from_folder(spark, args.data_dir, _study(spark, args)))
     return spark.sql(args.statement)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the streaming job frequency, headways, split or stops on a landing folder of Parquet files."""
-    model, options = Model.from_folder(spark, args.data_dir, args.study), StreamOptions(args.interval)
+    model, options = Model.from_folder(spark, args.data_dir, _study(spark, args)), StreamOptions(args.interval)
     rows = read_table_stream(spark, args.landing_dir, "feed_files" if args.job == "stops" else "stop_times")
     match args.job:
         case "frequency":
@@ -92,7 +103,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
     query = all_queries()[args.name]
     parameters = inspect.signature(query).parameters
-    options = {"study": args.study} if "study" in parameters else {}
+    options = {"study": _study(spark, args)} if "study" in parameters else {}
     for name, _, text in (option.partition("=") for option in args.options):
         if name not in parameters:
             raise SystemExit(f"{args.name} takes {list(parameters)[2:]}, not {name!r}")
@@ -116,8 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--study",
             type=lambda path: Study.from_json(Path(path).read_text("utf-8")),
-            default=DEFAULT_STUDY,
-            help="a JSON file of study settings; a stored model has its own",
+            help="a JSON file of study settings; by default a stored model's own",
         )
         options.add_argument(
             "--csv", metavar="FOLDER", help="write the whole result to a new folder instead of showing it"
@@ -126,10 +136,14 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("validate", _validate, "gtfs_dir", "quarantine_dir")
-    command("ingest", _ingest, "gtfs_dir", "out_dir")
-    load = command("load", _load, "gtfs_dir", "model_dir")
-    load.add_argument("--sheets", help="the folder of correction sheets")
-    load.add_argument("--wards", help="the GeoJSON ward map")
+    for intake in (command("ingest", _ingest, "gtfs_dir", "out_dir"), command("load", _load, "gtfs_dir", "model_dir")):
+        intake.add_argument("--sheets", help="the folder of correction sheets")
+        intake.add_argument("--wards", help="the GeoJSON ward map")
+        intake.add_argument("--keep-empty-text", action="store_true", help='read "" as empty text rather than null')
+    report = command("report", _report, "model_dir", "out_dir")
+    report.add_argument("--only", nargs="+", choices=reports.REPORTS, default=list(reports.REPORTS), metavar="REPORT")
+    report.add_argument("--windows", nargs="+", default=reports.HEADLINE_WINDOWS, help="the windows to compare")
+    report.add_argument("--days", nargs="+", default=reports.HEADLINE_DAYS, help="the service days to compare")
     command("export", _export, "model_dir", "out_dir")
     command("to-csv", _to_csv, "export_dir", "csv_dir")
     command("sql", _sql, "data_dir", "statement")
@@ -148,6 +162,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
+    # The library logs the path of everything that it publishes.
+    log = logging.getLogger(__package__)
+    log.handlers = [logging.StreamHandler(sys.stdout)]
+    log.setLevel(logging.INFO)
     with temporary_staging():
         result = args.run(build_session(args.master), args)
         if args.csv:

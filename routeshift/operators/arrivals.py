@@ -10,7 +10,7 @@ from routeshift.functions.clock import clock_seconds, hour_fraction, service_win
 from routeshift.functions.labels import normalize_route_id, published_source
 from routeshift.operators.trips import LABEL
 from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, union_all
 from routeshift.sources.schemas import STOP_TIMES
 
 MODEL_COLUMNS = (*STOP_TIMES, "arrival_time_frac", "service_window", *LABEL, "stop_code")
@@ -50,9 +50,9 @@ def split_used_stop_times(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     return enriched.where("service_id IS NOT NULL"), enriched.where("service_id IS NULL")
 
 
-def restore_unfiltered(used: DataFrame, unused: DataFrame) -> DataFrame:
-    """Rebuild a table, as a set, from its kept and set-aside halves."""
-    return used.unionByName(unused).distinct()
+def restore_unfiltered(*parts: DataFrame) -> DataFrame:
+    """Rebuild a table, as a set, from its kept and set-aside parts."""
+    return union_all(parts).distinct()
 
 
 def relabel_source(rows: DataFrame, study: Study) -> DataFrame:

@@ -24,14 +24,14 @@ def orphan_stop_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 
 def empty_trips(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Trips without any call."""
-    return lookup_join(trips, stop_times.select("trip_id").distinct(), ["trip_id"], "anti")
+    return lookup_join(trips, stop_times.select("trip_id").distinct(), ["trip_id"], "anti", hot_keys=False)
 
 
 def unused_stops(stops: DataFrame, stop_times: DataFrame, sampled_trips: DataFrame) -> DataFrame:
     """Stops that no sampled trip serves; ``n_unused_arrivals`` is zero if no other trip does either."""
     marked = lookup_join(stop_times, sampled_trips.selectExpr("trip_id", "true AS sampled"), ["trip_id"], "left")
     usage = summarize(marked, ["stop_id"], n_calls="count(*)", served="bool_or(sampled)")
-    unused = lookup_join(stops, usage, ["stop_id"], "left").where("served IS NULL")
+    unused = lookup_join(stops, usage, ["stop_id"], "left", hot_keys=False).where("served IS NULL")
     return unused.selectExpr(*stops.columns, "coalesce(n_calls, 0) AS n_unused_arrivals")
 
 
@@ -39,7 +39,7 @@ def dropped_trips(stranded: DataFrame, stop_times: DataFrame, trips: DataFrame)
     """The feed's trips that call at stops left without service; by that token none of them is sampled."""
     calls = lookup_join(stop_times, measured(stranded.select("stop_id")), ["stop_id"], "semi")
     counts = summarize(calls, ["trip_id"], n_stranded_stops="count(DISTINCT stop_id)")
-    return lookup_join(trips.select("trip_id", "route_id", "service_id"), counts, ["trip_id"])
+    return lookup_join(trips.select("trip_id", "route_id", "service_id"), counts, ["trip_id"], hot_keys=False)
 
 
 def dropped_routes(dropped: DataFrame) -> DataFrame:

@@ -17,12 +17,17 @@ SLOT = (*LABEL, "service_window")
 FREQUENCY_KEY = (*SLOT, "stop_code")
 
 
+def station_totals(platforms: DataFrame, stops: DataFrame) -> DataFrame:
+    """The sum ``n_stop_times`` of the ``n_stops`` of platforms, per version, service day, window and station."""
+    coded = with_stop_code(platforms.selectExpr(*SLOT, "stop_id", "n_stops"), stops)
+    return summarize(coded, FREQUENCY_KEY, n_stop_times="sum(n_stops)")
+
+
 def raw_stop_frequency(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
     """``n_stop_times`` per version, service day, window and station, counting every row."""
     # Counting per platform first costs a shuffle, which pays only if the join would shuffle every arrival.
     counted = arrivals.selectExpr("*", "1L AS n_stops") if fits_broadcast(stops) else platform_usage(arrivals, SLOT)
-    coded = with_stop_code(counted.selectExpr(*SLOT, "stop_id", "n_stops"), stops)
-    return summarize(coded, FREQUENCY_KEY, n_stop_times="sum(n_stops)")
+    return station_totals(counted, stops)
 
 
 def stop_frequency(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
@@ -30,6 +35,12 @@ def stop_frequency(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
     return raw_stop_frequency(arrivals.selectExpr(*STOP_TIMES, *SLOT).distinct(), stops)
 
 
+def platform_frequency(arrivals: DataFrame) -> DataFrame:
+    """Per version, service day, window and platform: distinct arrivals ``n_stops``, and ``n_rows`` with copies."""
+    distinct = summarize(arrivals, [*STOP_TIMES, *SLOT], copies="count(*)")
+    return summarize(distinct, [*SLOT, "stop_id"], n_stops="count(*)", n_rows="sum(copies)")
+
+
 def with_ward(frequency: DataFrame, stations: DataFrame) -> DataFrame:
     """Put each station's ``ward_number`` between the key and the count."""
     located = lookup_join(frequency, stations.select("stop_code", "ward_number"), ["stop_code"], "left")

@@ -14,6 +14,7 @@ from routeshift.primitives.joins import lookup_join, measured, spread
 from routeshift.primitives.skew import pair_join
 
 _JOURNEY = ("trip_id", "source")
+_FOCUS = ("focus_stop_code", "source")
 
 # Each 64-bit hash is summed as three pieces of 21 bits, which cannot overflow below 2**42 calls per trip.
 _PIECE_BITS = 21
@@ -34,7 +35,8 @@ def example_calls(stop_times: DataFrame, trips: DataFrame, keys: Sequence[str])
     hashed = calls.selectExpr(
         "trip_id", "xxhash64(1, stop_sequence, stop_id) AS hash_a", "xxhash64(2, stop_sequence, stop_id) AS hash_b"
     )
-    prints = lookup_join(summarize(hashed, ["trip_id"], **_FINGERPRINT), trips.select("trip_id", *keys), ["trip_id"])
+    sums = summarize(hashed, ["trip_id"], **_FINGERPRINT)
+    prints = lookup_join(sums, trips.select("trip_id", *keys), ["trip_id"], hot_keys=False)
     examples = summarize(prints, [*_FINGERPRINT, *keys], trip_id="min(trip_id)", n_trips="count(*)")
     return lookup_join(calls, measured(examples.drop(*_FINGERPRINT)), ["trip_id"])
 
@@ -70,17 +72,44 @@ def _on_same_journey(calls: DataFrame, others: DataFrame) -> DataFrame:
 
 def related_stops(calls: DataFrame, stops: DataFrame) -> DataFrame:
     """For every station, the other stations that share a trip with it, once per name of their platforms."""
-    pairs = _on_same_journey(calls, calls.select(*_JOURNEY, "stop_code").distinct())
-    names = stops.select("stop_code", "stop_name").distinct()
-    return lookup_join(pairs.select("focus_stop_code", "stop_code").distinct(), names, ["stop_code"])
+    return name_related_stops(_on_same_journey(calls, calls.select(*_JOURNEY, "stop_code").distinct()), stops)
 
 
 def related_stops_ranked(calls: DataFrame, stop_versions: DataFrame) -> DataFrame:
     """For every station and version, the other stops of its trips ranked by calls; ties share a rank."""
-    named = lookup_join(calls, stop_versions.select("source", "stop_id", "stop_name"), ["source", "stop_id"])
-    others = summarize(named, [*_JOURNEY, "stop_code", "stop_name"], n_calls="sum(n_calls)")
-    focus = ["focus_stop_code", "source"]
-    pairs = _on_same_journey(calls, others)
-    visits = summarize(pairs, [*focus, "stop_code", "stop_name"], visit_count="coalesce(sum(n_calls), 0)")
-    ranked = count_earlier(visits, focus, ["-visit_count"], "n_busier", growth=None)
+    others = summarize(_named(calls, stop_versions), [*_JOURNEY, "stop_code", "stop_name"], n_calls="sum(n_calls)")
+    return _rank_visits(_on_same_journey(calls, others))
+
+
+def fellow_platforms(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per ``focus_stop_code`` and version, the platforms of other stations on its trips, with their ``n_calls``.
+
+    This plan is meant to be filtered to a few stations. It stages nothing, and the filter picks their trips before
+    any call is aggregated. For all stations at once, starting from :func:`journey_calls` is far cheaper.
+    """
+    coded = stops.where("stop_code IS NOT NULL").select("stop_id", "stop_code")
+    calls = arrivals.select(*_JOURNEY, "stop_id")
+    visits = lookup_join(calls, coded, ["stop_id"]).selectExpr(*_JOURNEY, "stop_code AS focus_stop_code").distinct()
+    counts = summarize(lookup_join(calls, visits, _JOURNEY), [*_FOCUS, "stop_id"], n_calls="count(*)")
+    return lookup_join(counts, coded, ["stop_id"], where="stop_code != focus_stop_code")
+
+
+def name_related_stops(pairs: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows of :func:`related_stops` for the stations in :func:`fellow_platforms`."""
+    names = stops.select("stop_code", "stop_name").distinct()
+    return lookup_join(pairs.select("focus_stop_code", "stop_code").distinct(), names, ["stop_code"])
+
+
+def rank_related_stops(pairs: DataFrame, stop_versions: DataFrame) -> DataFrame:
+    """The rows of :func:`related_stops_ranked` for the stations in :func:`fellow_platforms`."""
+    return _rank_visits(_named(pairs, stop_versions))
+
+
+def _named(calls: DataFrame, stop_versions: DataFrame) -> DataFrame:
+    return lookup_join(calls, stop_versions.select("source", "stop_id", "stop_name"), ["source", "stop_id"])
+
+
+def _rank_visits(pairs: DataFrame) -> DataFrame:
+    visits = summarize(pairs, [*_FOCUS, "stop_code", "stop_name"], visit_count="coalesce(sum(n_calls), 0)")
+    ranked = count_earlier(visits, _FOCUS, ["-visit_count"], "n_busier", growth=None)
     return ranked.selectExpr("* EXCEPT (n_busier)", "int(n_busier + 1) AS visit_rank")

@@ -1,6 +1,7 @@
 """Drill-downs for a person who is investigating a stop, trip or route.
 
-``focus`` chooses the platforms: one ``stop_id``, a DataFrame with a ``stop_id`` column, or ``None`` for all.
+``focus`` chooses the platforms: one ``stop_id``, a DataFrame with a ``stop_id`` column, or ``None`` for a
+plan over all of them that the caller goes on to filter.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame
 from routeshift.functions.literals import literal
 from routeshift.operators.arrivals import MODEL_COLUMNS, with_stop_code
 from routeshift.primitives.groups import dense_rank_integers
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, measured
+from routeshift.primitives.skew import pair_join
 
 Focus = str | DataFrame | None
 
@@ -39,12 +41,15 @@ def stop_times_for_stop(stop_times: DataFrame, focus: Focus) -> DataFrame:
 
 
 def _visits(stop_times: DataFrame, focus: Focus) -> DataFrame:
-    return stop_times_for_stop(stop_times, focus).selectExpr("stop_id AS focus_stop_id", "trip_id").distinct()
+    visits = stop_times_for_stop(stop_times, focus).selectExpr("stop_id AS focus_stop_id", "trip_id").distinct()
+    return measured(visits) if isinstance(focus, DataFrame) else visits
 
 
 def _through(rows: DataFrame, stop_times: DataFrame, focus: Focus) -> DataFrame:
     """Each row once per focus platform that its trip calls at, named in ``focus_stop_id``."""
-    visited = lookup_join(rows, _visits(stop_times, focus), ["trip_id"])
+    # Only with a table of platforms can a trip repeat on both sides; a plan for all is filtered to one later.
+    join = pair_join if isinstance(focus, DataFrame) else lookup_join
+    visited = join(rows, _visits(stop_times, focus), ["trip_id"])
     return visited.selectExpr("focus_stop_id", "* EXCEPT (focus_stop_id)")
 
 

@@ -34,7 +34,7 @@ def normalize_stops(stops: DataFrame, usage: DataFrame, scope: Sequence[str] = (
 
     With ``scope=["source"]``, and ``stop_versions`` for ``stops``, each version has its own stations.
     """
-    served = lookup_join(usage, stops.where("stop_code IS NOT NULL"), [*scope, "stop_id"])
+    served = lookup_join(usage, stops.where("stop_code IS NOT NULL"), [*scope, "stop_id"], hot_keys=False)
     platforms = served.selectExpr(*scope, "stop_code", "stop_id", *PLACE, "n_stops")
     busiest = best_per_group(platforms, [*scope, "stop_code"], ["-n_stops", "stop_id"])
     return busiest.selectExpr(*scope, "stop_code", *(f"{name} AS {name}_normalized" for name in ("stop_id", *PLACE)))
@@ -109,3 +109,11 @@ def multiplatform_stops(stop_versions: DataFrame) -> DataFrame:
 def multiplatform_codes(stop_versions: DataFrame) -> DataFrame:
     """The codes, null among them, that several platforms of one version share."""
     return _shared_codes(stop_versions).select("stop_code").distinct()
+
+
+def name_worksheet_by_source(stop_versions: DataFrame, version_stations: DataFrame) -> DataFrame:
+    """Each version's row for the stations that have several platforms in any version, laid out as the name sheet."""
+    shared = lookup_join(version_stations, multiplatform_codes(stop_versions), ["stop_code"], "semi", hot_keys=False)
+    return shared.selectExpr(
+        *_VERSION_STATION, "stop_id_normalized", "stop_name_normalized", "'' AS stop_name_corrected"
+    )

@@ -5,21 +5,28 @@ from pyspark.sql import DataFrame
 from routeshift.config import Study
 from routeshift.functions.clock import clock_seconds, clock_text
 from routeshift.functions.literals import is_in, literal
-from routeshift.primitives.groups import number_rows, summarize
+from routeshift.primitives.groups import count_earlier, number_rows, over, summarize
 from routeshift.primitives.joins import lookup_join
 
 LABEL = ("source", "service_id")
 
 
-def select_trips(trips: DataFrame, services: DataFrame, forced_trips: DataFrame, study: Study) -> DataFrame:
-    """The trips of the sampled services and the hand-listed trips of the forced routes, with their ``labels``."""
+def select_trips(
+    trips: DataFrame, services: DataFrame, forced_trips: DataFrame, study: Study, more_routes: DataFrame | None = None
+) -> DataFrame:
+    """The trips of the sampled services and the hand-listed trips of the forced routes, with their ``labels``.
+
+    The forced routes are those of the study in both versions, and exactly the ids in ``more_routes``.
+    """
     listed = forced_trips.selectExpr("representative_trip_id AS trip_id", "true AS listed").distinct()
-    routes = [route + marker for route in study.forced_routes for marker in ("", study.new_marker)]
-    candidates = lookup_join(trips, services, ["service_id"], "left").where(
-        f"labels IS NOT NULL OR {is_in('route_id', routes)}"
-    )
-    chosen = lookup_join(candidates, listed, ["trip_id"], "left").where("labels IS NOT NULL OR listed")
-    return label_forced_trips(chosen.drop("listed"), study)
+    forced = is_in("route_id", [route + marker for route in study.forced_routes for marker in ("", study.new_marker)])
+    labelled = lookup_join(trips, services, ["service_id"], "left")
+    if more_routes is not None:
+        added = more_routes.selectExpr("route_id", "true AS added").distinct()
+        labelled, forced = lookup_join(labelled, added, ["route_id"], "left"), f"{forced} OR added"
+    candidates = labelled.where(f"labels IS NOT NULL OR {forced}")
+    marked = lookup_join(candidates, listed, ["trip_id"], "left", hot_keys=False)
+    return label_forced_trips(marked.where("labels IS NOT NULL OR listed").drop("listed", "added"), study)
 
 
 def label_forced_trips(trips: DataFrame, study: Study) -> DataFrame:
@@ -49,7 +56,7 @@ def trips_per_label(selected: DataFrame, least_only: bool = False) -> DataFrame:
 def trip_stats(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Trips that have calls, with their number ``n_stops`` and the earliest valid time ``trip_start``."""
     calls = summarize(stop_times, ["trip_id"], n_stops="count(*)", start_s=f"min({clock_seconds('arrival_time')})")
-    return lookup_join(calls, trips, ["trip_id"]).selectExpr(
+    return lookup_join(calls, trips, ["trip_id"], hot_keys=False).selectExpr(
         *trips.columns, "n_stops", f"{clock_text('start_s')} AS trip_start"
     )
 
@@ -64,6 +71,21 @@ def order_route_trips(timed_trips: DataFrame) -> DataFrame:
     return number_rows(timed_trips, ["route_id"], [*LABEL, "trip_start", "trip_id"], "trip_order")
 
 
+def route_timetable(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """:func:`order_route_trips` of :func:`trip_stats`, as a plan that is meant to be filtered to a few routes.
+
+    Nothing is staged, and calls are counted only after they have met their trip, so a filter on ``route_id``
+    restricts them before any aggregate. Only trips that start in the same second share a window.
+    """
+    calls = lookup_join(stop_times.select("trip_id", "arrival_time"), trips, ["trip_id"])
+    stats = summarize(calls, trips.columns, n_stops="count(*)", start_s=f"min({clock_seconds('arrival_time')})")
+    timed = stats.selectExpr("* EXCEPT (start_s)", f"{clock_text('start_s')} AS trip_start")
+    start = [*LABEL, "trip_start"]
+    return count_earlier(timed, ["route_id"], start, "n_earlier", growth=None).selectExpr(
+        *timed.columns, f"int(n_earlier + row_number() {over(['route_id', *start], ['trip_id'])}) AS trip_order"
+    )
+
+
 def duplicate_trips(timed_trips: DataFrame) -> DataFrame:
     """Groups of sampled trips that share version, service day, raw route, direction and ``trip_start``."""
     return summarize(

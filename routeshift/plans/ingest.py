@@ -8,31 +8,27 @@ from routeshift.operators.validation import count_violations, find_violations
 from routeshift.primitives.concurrency import run_together
 from routeshift.sources.feed import Feed
 from routeshift.sources.geojson import parse_zones, read_zones
-from routeshift.sources.parquet_files import write_parquet
+from routeshift.sources.parquet_files import publish_parquet, write_parquet
 from routeshift.sources.releases import new_release
-from routeshift.sources.schemas import GTFS_TABLES
+from routeshift.sources.schemas import GTFS_TABLES, TABLES
 
 
 def ingest_feed(feed: Feed, out_dir: str) -> dict[str, DataFrame]:
-    """Store the five GTFS tables, typed and with no row dropped, as a new release; return them as stored."""
+    """Store all of a feed's tables, typed and with no row dropped, as a new release; return the five of GTFS."""
     with new_release(feed.spark, out_dir) as release:
 
         def copy(name: str) -> DataFrame:
             return write_parquet(feed.table(name), f"{release}/{name}.parquet", compression="snappy")
 
-        return run_together(feed.spark, {name: partial(copy, name) for name in GTFS_TABLES})
+        stored = run_together(feed.spark, {name: partial(copy, name) for name in {*GTFS_TABLES, *feed.present(TABLES)}})
+    return {name: stored[name] for name in GTFS_TABLES}
 
 
 def ingest_wards(spark: SparkSession, geojson_path: str, out_dir: str) -> DataFrame:
-    """Store a GeoJSON ward map, with its geometry parsed, as a new release; return it as stored."""
-    with new_release(spark, out_dir) as release:
-        return write_parquet(
-            parse_zones(read_zones(spark, geojson_path)), f"{release}/wards.parquet", compression="snappy"
-        )
+    """Store a GeoJSON ward map, with its geometry parsed, as ``ward_shapes.parquet``; return it as stored."""
+    return publish_parquet(parse_zones(read_zones(spark, geojson_path)), out_dir, "ward_shapes")
 
 
 def validate_feed(feed: Feed, quarantine_dir: str) -> DataFrame:
-    """Write the rows that break a rule as a new release of the quarantine, and count the violations per rule."""
-    with new_release(feed.spark, quarantine_dir) as release:
-        quarantine = write_parquet(find_violations(feed), f"{release}/violations.parquet", compression="snappy")
-    return count_violations(quarantine)
+    """Write the rows that break a rule as ``violations.parquet``, and count the violations per rule."""
+    return count_violations(publish_parquet(find_violations(feed), quarantine_dir, "violations"))

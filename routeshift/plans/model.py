@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
-from routeshift.operators import arrivals, corrections, journeys, services, stations, trips, wards
-from routeshift.primitives.joins import lookup_join
+from routeshift.functions.clock import clock_seconds
+from routeshift.functions.literals import literal
+from routeshift.operators import arrivals, audits, corrections, journeys, services, stations, trips, wards
+from routeshift.primitives.concurrency import run_together
+from routeshift.primitives.groups import summarize
+from routeshift.primitives.joins import lookup_join, union_all
 from routeshift.sources.feed import Feed
 from routeshift.sources.geojson import parse_zones
-from routeshift.workspace import stage
+from routeshift.sources.releases import latest_release, list_releases
+from routeshift.sources.schemas import MODEL_TABLES, TABLES, ddl
+from routeshift.workspace import exists, read_text, stage
+
+STUDY_FILE = "study.json"
+
+_SERVICE_DAY_COLUMN = {"service_ids_oi": "day_of_week", "trips": "service_id", "stop_times": "service_id"}
 
 
 class Model:
@@ -27,9 +37,12 @@ class Model:
         self.study = study
         self.spark = feed.spark
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> Model:
-        return cls(Feed.from_folder(spark, folder), study)
+    @staticmethod
+    def from_folder(spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> Model:
+        """The model of a feed in any layout. A stored model is used as it is if it was loaded for this study."""
+        if stored_study(spark, folder) == study:
+            return StoredModel(spark, folder)
+        return Model(Feed.from_folder(spark, folder), study)
 
     @cached_property
     def _service_labels(self) -> DataFrame:
@@ -45,7 +58,9 @@ class Model:
     @cached_property
     def selected_trips(self) -> DataFrame:
         """One row per sampled trip, with all its ``labels``."""
-        return trips.select_trips(self.feed.trips, self._service_labels, self.feed.forced_trips, self.study)
+        feed = self.feed
+        more_routes = feed.forced_routes if feed.has("forced_routes") else None
+        return trips.select_trips(feed.trips, self._service_labels, feed.forced_trips, self.study, more_routes)
 
     @cached_property
     def trips(self) -> DataFrame:
@@ -87,6 +102,11 @@ class Model:
     def stop_times_unused(self) -> DataFrame:
         return arrivals.split_used_stop_times(self.enriched_stop_times)[1]
 
+    @property
+    def call_tables(self) -> tuple[DataFrame, ...]:
+        """Tables that between them hold :attr:`stop_times` and :attr:`stop_times_unused`."""
+        return (self.enriched_stop_times,)
+
     def usage(self, keys: Sequence[str]) -> DataFrame:
         """Arrivals per platform and ``keys``, with the platform's corrected ``stop_code``."""
         return arrivals.with_stop_code(arrivals.platform_usage(self.arrivals, keys), self.stops)
@@ -120,6 +140,16 @@ class Model:
         """:attr:`stations` with ``ward_number``."""
         return wards.locate_stations(self.stations, self.stop_wards)
 
+    def with_stations(self, rows: DataFrame, count: str) -> tuple[DataFrame, DataFrame]:
+        """Rows that account for all arrivals by ``stop_id``, and :attr:`located_stations`, from one pass.
+
+        The rows are staged, and the sum of their ``count`` tells which platforms are the busiest.
+        """
+        staging = {"rows": partial(stage, rows, "arrivals"), "wards": partial(stage, self.stop_wards, "stop-wards")}
+        staged = run_together(self.spark, staging)
+        usage = summarize(staged["rows"], ["stop_id"], n_stops=f"sum({count})")
+        return staged["rows"], wards.locate_stations(stations.normalize_stops(self.stops, usage), staged["wards"])
+
     @cached_property
     def stops_normalized(self) -> DataFrame:
         """The stations as published: code, display name, position and ward."""
@@ -133,14 +163,19 @@ class Model:
         """The stations with several platforms, as blank rows of the name sheet."""
         return corrections.name_correction_worksheet(self.stops, self.stations, self.study.fix_version)
 
+    @cached_property
+    def stranded_stops(self) -> DataFrame:
+        """The ids of the stops that no sampled trip serves."""
+        return audits.unused_stops(self.feed.stops, self.feed.stop_times, self.selected_trips).select("stop_id")
+
+    def dropped_trips(self) -> DataFrame:
+        """The trips outside the sample that call at :attr:`stranded_stops`."""
+        return audits.dropped_trips(self.stranded_stops, self.feed.stop_times, self.feed.trips)
+
     def journey_calls(self, keys: Sequence[str]) -> DataFrame:
         """The coded calls of one trip per distinct journey and ``keys``. Staged, as they are read many times."""
         return stage(journeys.journey_calls(self.feed.stop_times, self.arrival_trips, self.stops, keys), "journeys")
 
-    def for_rereading(self, rows: DataFrame) -> DataFrame:
-        """Rows of this model in a form that can be read again without repeating a shuffle."""
-        return stage(rows, "model-rows")
-
     @property
     def tables(self) -> dict[str, DataFrame]:
         """The six tables that make up a stored model, by name."""
@@ -152,3 +187,77 @@ class Model:
             "stop_times_unused": self.stop_times_unused,
             "stops_normalized": self.stops_normalized,
         }
+
+
+def table_path(release: str, name: str) -> str:
+    return f"{release}/table={name}"
+
+
+def read_model_table(spark: SparkSession, release: str, name: str) -> DataFrame:
+    return spark.read.schema(ddl(MODEL_TABLES[name])).parquet(table_path(release, name))
+
+
+def stored_study(spark: SparkSession, folder: str) -> Study | None:
+    """The study of the newest load in a folder; ``None`` if it is no model folder."""
+    releases = list_releases(spark, folder)
+    if releases and exists(spark, path := f"{releases[-1].path}/{STUDY_FILE}"):
+        return Study.from_json(read_text(spark, path))
+    return None
+
+
+class StoredModel(Model):
+    """The newest complete load in a model folder. Its ``feed`` is the raw feed, which the load keeps whole."""
+
+    def __init__(self, spark: SparkSession, model_dir: str) -> None:
+        study = stored_study(spark, model_dir)
+        if study is None:
+            raise FileNotFoundError(f"No stored model in {model_dir}")
+        super().__init__(Feed.from_folder(spark, model_dir), study)
+        self.path = latest_release(spark, model_dir)
+        self.services = read_model_table(spark, self.path, "service_ids_oi")
+        self.trips = read_model_table(spark, self.path, "trips")
+        self.stops = read_model_table(spark, self.path, "stops")
+        self.stop_times = read_model_table(spark, self.path, "stop_times")
+        self.stop_times_unused = read_model_table(spark, self.path, "stop_times_unused")
+        self.stops_normalized = self.located_stations = read_model_table(spark, self.path, "stops_normalized")
+
+    @cached_property
+    def selected_trips(self) -> DataFrame:
+        as_in_feed = self.trips.withColumnsRenamed({"service_id": "day_of_week", "service_id_original": "service_id"})
+        return summarize(as_in_feed, list(TABLES["trips"]), labels="collect_set(struct(source, day_of_week))")
+
+    @property
+    def call_tables(self) -> tuple[DataFrame, ...]:
+        return self.stop_times, self.stop_times_unused
+
+    @cached_property
+    def enriched_stop_times(self) -> DataFrame:
+        return union_all(self.call_tables)
+
+    @cached_property
+    def coded_arrivals(self) -> DataFrame:
+        # Grouping changes no row, but shows Spark that the key is unique, so it skips the join where unneeded.
+        key = ["trip_id", *trips.LABEL]
+        details = {name: f"first({name})" for name in ("route_id", "direction_id", "trip_headsign")}
+        labelled = summarize(arrivals.public_trips(self.trips, self.study), key, **details)
+        routed = lookup_join(self.stop_times, labelled, key, "left")
+        return routed.selectExpr("*", f"{clock_seconds('arrival_time')} AS arrival_s")
+
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        return self.coded_arrivals.drop("stop_code")
+
+    def with_stations(self, rows: DataFrame, count: str) -> tuple[DataFrame, DataFrame]:
+        return rows, self.located_stations
+
+    def row_counts(self) -> DataFrame:
+        """Rows per table, and per version and service day where a table has them."""
+        parts = []
+        for name, rows in self.tables.items():
+            source, day = ("source", _SERVICE_DAY_COLUMN[name]) if name in _SERVICE_DAY_COLUMN else ("NULL", "NULL")
+            parts.append(
+                rows.selectExpr(
+                    f"{literal(name)} AS table_name", f"string({source}) AS source", f"string({day}) AS service_day"
+                )
+            )
+        return summarize(union_all(parts), ["table_name", "source", "service_day"], n_rows="count(*)")

@@ -6,7 +6,6 @@
     SELECT source, sum(n_stops) FROM route_trip_details(12) GROUP BY source;
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from routeshift.functions.literals import literal
 from routeshift.operators import journeys, lookups, trips
 from routeshift.plans.model import Model
-from routeshift.primitives.concurrency import run_together
 from routeshift.primitives.groups import best_per_group, summarize
-from routeshift.primitives.joins import lookup_join, union_all
+from routeshift.primitives.joins import union_all
 
 DEFAULT_N_STOPS = 3
 
@@ -28,13 +26,11 @@ class TableFunction(NamedTuple):
         parameters: The parameter list in SQL.
         condition: The filter, in which ``rows`` is the view and ``NAME.x`` a parameter.
         column: The column that the first argument must equal, if it is an id.
-        by_default: What the defaults of the other parameters let through.
     """
 
     parameters: str
     condition: str
     column: str | None = None
-    by_default: str = "true"
 
 
 def _by_column(name: str, column: str) -> TableFunction:
@@ -49,7 +45,6 @@ TABLE_FUNCTIONS = {
         f"focus_stop_id STRING, n_stops INT DEFAULT {DEFAULT_N_STOPS}",
         "rows.focus_stop_id = journeys_for_stop.focus_stop_id AND rows.stop_sequence <= journeys_for_stop.n_stops",
         "focus_stop_id",
-        by_default=f"stop_sequence <= {DEFAULT_N_STOPS}",
     ),
     "route_trip_details": _by_column("route_trip_details", "route_id"),
     "trip_stop_details": _by_column("trip_stop_details", "trip_id"),
@@ -57,32 +52,23 @@ TABLE_FUNCTIONS = {
     "related_stops_ranked": _by_column("related_stops_ranked", "focus_stop_code"),
 }
 
-_PLATFORM_COLUMNS = ("stop_id", "focus_stop_id")
-
 
 def register_sql(model: Model) -> None:
     """Create the views and table functions in the model's session, replacing those of the same names.
 
-    Each function filters the plan of the Python operator of the same name, so the two cannot drift apart, and
-    Spark pushes the argument down to the scans. Registration stages the journeys and the order of trips once.
+    Each function filters the plan of a Python operator, so the two cannot drift apart, and Spark pushes the
+    argument down to the scans. Registration reads no data.
     """
-    feed = model.feed
-    staged = run_together(
-        model.spark,
-        {
-            "journeys": partial(model.journey_calls, ["source"]),
-            "trips": partial(trips.order_route_trips, trips.trip_stats(model.trips, feed.stop_times)),
-        },
-    )
+    feed, fellows = model.feed, journeys.fellow_platforms(model.arrivals, model.stops)
     unfiltered = {
         "search_stops": feed.stops,
         "stop_times_for_stop": feed.stop_times,
         "trips_for_stop": lookups.trips_for_stop(feed.trips, feed.stop_times, None),
         "journeys_for_stop": lookups.journeys_for_stop(feed.stop_times, feed.stops, None, n_stops=None),
-        "route_trip_details": staged["trips"],
+        "route_trip_details": trips.route_timetable(model.trips, feed.stop_times),
         "trip_stop_details": lookups.trip_stop_details(model.arrivals, model.stops, model.stop_versions),
-        "related_stops": journeys.related_stops(staged["journeys"], model.stops),
-        "related_stops_ranked": journeys.related_stops_ranked(staged["journeys"], model.stop_versions),
+        "related_stops": journeys.name_related_stops(fellows, model.stops),
+        "related_stops_ranked": journeys.rank_related_stops(fellows, model.stop_versions),
     }
     for name, rows in model.tables.items():
         rows.createOrReplaceTempView(name)
@@ -94,16 +80,25 @@ def register_sql(model: Model) -> None:
         )
 
 
-def heaviest_arguments(spark: SparkSession, platforms: DataFrame) -> dict[str, str]:
-    """For each function that takes an id, the one with the most rows; stop ids are drawn from ``platforms``."""
-    parts = []
-    for name, function in TABLE_FUNCTIONS.items():
-        if function.column:
-            rows = spark.table(f"all_{name}").where(function.by_default)
-            values = rows.selectExpr(f"{literal(name)} AS name", f"{function.column} AS argument")
-            if function.column in _PLATFORM_COLUMNS:
-                values = lookup_join(values, platforms.selectExpr("stop_id AS argument"), ["argument"], "semi")
-            parts.append(values)
+def heaviest_arguments(model: Model, platforms: DataFrame) -> dict[str, str]:
+    """For each function that takes an id, the one with the most rows; stop ids are drawn from ``platforms``.
+
+    This asks about all ids at once, so it uses the operators that are built for that.
+    """
+    feed, calls = model.feed, model.journey_calls(["source"])
+    answers = {
+        "stop_times_for_stop": lookups.stop_times_for_stop(feed.stop_times, platforms),
+        "trips_for_stop": lookups.trips_for_stop(feed.trips, feed.stop_times, platforms),
+        "journeys_for_stop": lookups.journeys_for_stop(feed.stop_times, feed.stops, platforms, DEFAULT_N_STOPS),
+        "route_trip_details": trips.trip_stats(model.trips, feed.stop_times),
+        "trip_stop_details": lookups.trip_stop_details(model.arrivals, model.stops, model.stop_versions),
+        "related_stops": journeys.related_stops(calls, model.stops),
+        "related_stops_ranked": journeys.related_stops_ranked(calls, model.stop_versions),
+    }
+    parts = (
+        rows.selectExpr(f"{literal(name)} AS name", f"{TABLE_FUNCTIONS[name].column} AS argument")
+        for name, rows in answers.items()
+    )
     sizes = summarize(union_all(parts), ["name", "argument"], n="count(*)")
     return {row.name: row.argument for row in best_per_group(sizes, ["name"], ["-n", "argument"]).collect()}
 

@@ -1,8 +1,8 @@
-"""Ready-made queries over a folder of raw Parquet tables.
+"""Ready-made queries over a data folder: GTFS files, Parquet tables, an ingested feed or a stored model.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame; further arguments are optional. Queries
-that write files take an ``out_dir``, of which they make a new release; without one they use a fresh folder in
-the shared workspace.
+that write files take an ``out_dir``, in which they replace the files of the same names; without one they use a
+new folder in the shared workspace.
 
 Beside the code of each topic, ``NAME.sql`` states the result of query ``NAME`` in plain DuckDB SQL, written
 for clarity rather than speed. The tests compare the two; see :mod:`routeshift.queries.catalog`.

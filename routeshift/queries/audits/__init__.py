@@ -1,15 +1,12 @@
 """Audits of the feed and its sample, and the upkeep of the correction sheets."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
-from routeshift.operators import audits, corrections, trips
+from routeshift.operators import audits, corrections, triage, trips
 from routeshift.plans.model import Model
-from routeshift.primitives.concurrency import run_together
-from routeshift.queries.output import output_release, with_csv_report
-from routeshift.sources.csv_files import write_csv_report
+from routeshift.queries.output import output_folder, with_csv_report
+from routeshift.sources.csv_files import Report, publish_csv_reports
 from routeshift.sources.feed import Feed
 from routeshift.workspace import stage
 
@@ -40,32 +37,24 @@ def empty_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.empty_trips(feed.trips, feed.stop_times)
 
 
-def _stranded_stops(model: Model) -> DataFrame:
-    return audits.unused_stops(model.feed.stops, model.feed.stop_times, model.selected_trips).select("stop_id")
-
-
-def _dropped_trips(model: Model) -> DataFrame:
-    return audits.dropped_trips(_stranded_stops(model), model.feed.stop_times, model.feed.trips)
-
-
 def dropped_trips(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
     """Unsampled trips that serve stops which the sample leaves bare; both id lists are written as CSV."""
     model = Model.from_folder(spark, data_dir, study)
-    stranded = stage(_stranded_stops(model), "stranded-stops")
+    stranded = stage(model.stranded_stops, "stranded-stops")
     dropped = stage(audits.dropped_trips(stranded, model.feed.stop_times, model.feed.trips), "dropped-trips")
-    reports = {"stranded_stop_ids": stranded, "dropped_trip_ids": dropped.select("trip_id")}
-    with output_release(spark, out_dir) as release:
-        run_together(
-            spark, {name: partial(write_csv_report, ids, f"{release}/{name}.csv") for name, ids in reports.items()}
-        )
+    reports = {
+        "stranded_stop_ids": Report(stranded, ["stop_id"]),
+        "dropped_trip_ids": Report(dropped.select("trip_id"), ["trip_id"]),
+    }
+    publish_csv_reports(spark, reports, output_folder(spark, out_dir))
     return dropped
 
 
 def dropped_routes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The routes of the dropped trips, from which a study's forced routes are chosen."""
-    return audits.dropped_routes(_dropped_trips(Model.from_folder(spark, data_dir, study)))
+    return audits.dropped_routes(Model.from_folder(spark, data_dir, study).dropped_trips())
 
 
 def recover_dropped_trips(
@@ -73,7 +62,7 @@ def recover_dropped_trips(
 ) -> DataFrame:
     """Write the sheet of trips to force into the sample: one dropped trip per route and start time."""
     model = Model.from_folder(spark, data_dir, study)
-    sheet = audits.representative_trips(_dropped_trips(model), model.feed.stop_times)
+    sheet = audits.representative_trips(model.dropped_trips(), model.feed.stop_times)
     return with_csv_report(sheet, "forced_trips", out_dir, ["route_id", "arrival_time"])
 
 
@@ -101,6 +90,22 @@ def suggest_stop_codes(spark: SparkSession, data_dir: str, nearby_m: float = 100
     return audits.suggest_stop_codes(Feed.from_folder(spark, data_dir).stops, nearby_m)
 
 
+def draft_null_code_fixes(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, nearby_m: float = 100, out_dir: str | None = None
+) -> DataFrame:
+    """Judge every stop that the sheets leave without a code, and draft the missing-code sheet for review.
+
+    Lay-up points and temporary stops get the codes ``LAYUP`` and ``TEMP``, and a twin of a coded stop gets its code.
+    """
+    model = Model.from_folder(spark, data_dir, study)
+    verdicts = stage(
+        triage.judge_uncoded_stops(model.stops, model.feed.trips, model.feed.stop_times, nearby_m), "triage"
+    )
+    sheet = Report(triage.draft_code_sheet(verdicts, study.fix_version), ["stop_id"])
+    publish_csv_reports(spark, {"null_code_fixes": sheet}, output_folder(spark, out_dir))
+    return verdicts
+
+
 def stop_code_collisions(spark: SparkSession, data_dir: str, max_spread_m: float = 300) -> DataFrame:
     """Codes shared by stops too far apart to be one station.
 
@@ -136,7 +141,6 @@ def carry_forward_name_fixes(
     """
     model = Model.from_folder(spark, data_dir, study)
     merged = stage(corrections.carry_forward_name_fixes(model.feed.station_name_fixes, model.name_worksheet), "names")
-    with output_release(spark, out_dir) as release:
-        sheet = merged.drop("carried")
-        write_csv_report(sheet, f"{release}/station_name_fixes.csv", order_by=sheet.columns)
+    sheet = merged.drop("carried")
+    publish_csv_reports(spark, {"station_name_fixes": Report(sheet, sheet.columns)}, output_folder(spark, out_dir))
     return merged

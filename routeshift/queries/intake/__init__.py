@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators.corrections import active_fixes
 from routeshift.plans import ingest, stop_updates
-from routeshift.queries.output import output_folder, output_release
+from routeshift.queries.output import output_folder
 from routeshift.sources import deliveries
 from routeshift.sources.feed import Feed
+from routeshift.sources.parquet_files import publish_parquet
 from routeshift.workspace import stage
 
 
 def _quarantine_bad_lines(lines: DataFrame, out_dir: str | None) -> DataFrame:
     parsed = stage(lines, "delivered-lines")
-    with output_release(lines.sparkSession, out_dir) as release:
-        deliveries.rejected(parsed).write.parquet(f"{release}/quarantine.parquet")
+    publish_parquet(deliveries.rejected(parsed), output_folder(lines.sparkSession, out_dir), "quarantine")
     return deliveries.accepted(parsed).drop("exported_at")
 
 

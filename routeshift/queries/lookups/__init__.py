@@ -64,8 +64,9 @@ def route_trip_details(
 ) -> DataFrame:
     """The sampled trips of each route, numbered in timetable order, with their calls and start time."""
     model = Model.from_folder(spark, data_dir, study)
-    timed = trips.trip_stats(model.trips, model.feed.stop_times)
-    return _only(trips.order_route_trips(timed), "route_id", route_id, "trip_order")
+    if route_id is None:
+        return trips.order_route_trips(trips.trip_stats(model.trips, model.feed.stop_times))
+    return _only(trips.route_timetable(model.trips, model.feed.stop_times), "route_id", route_id, "trip_order")
 
 
 def trip_stop_details(
@@ -82,7 +83,9 @@ def related_stops(
 ) -> DataFrame:
     """For each station, the other stations that share a trip with it."""
     model = Model.from_folder(spark, data_dir, study)
-    related = journeys.related_stops(model.journey_calls(["source"]), model.stops)
+    if stop_code is None:
+        return journeys.related_stops(model.journey_calls(["source"]), model.stops)
+    related = journeys.name_related_stops(journeys.fellow_platforms(model.arrivals, model.stops), model.stops)
     return _only(related, "focus_stop_code", stop_code, "stop_code")
 
 
@@ -91,7 +94,9 @@ def related_stops_ranked(
 ) -> DataFrame:
     """For each station and version, the other stops of its trips, ranked by how often those trips call there."""
     model = Model.from_folder(spark, data_dir, study)
-    ranked = journeys.related_stops_ranked(model.journey_calls(["source"]), model.stop_versions)
+    if stop_code is None:
+        return journeys.related_stops_ranked(model.journey_calls(["source"]), model.stop_versions)
+    ranked = journeys.rank_related_stops(journeys.fellow_platforms(model.arrivals, model.stops), model.stop_versions)
     return _only(ranked, "focus_stop_code", stop_code, "source", "visit_rank", "stop_code")
 
 
@@ -104,5 +109,5 @@ def sql_lookups(
     """
     model = Model.from_folder(spark, data_dir, study)
     sql_api.register_sql(model)
-    arguments = sql_api.heaviest_arguments(spark, uncoded_stops(model.feed.stops))
+    arguments = sql_api.heaviest_arguments(model, uncoded_stops(model.feed.stops))
     return sql_api.count_lookup_rows(spark, {**arguments, "search_stops": pattern})

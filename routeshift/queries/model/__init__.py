@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators import arrivals, services, stations, wards
 from routeshift.plans.load import write_arrival_tables
-from routeshift.plans.model import Model
-from routeshift.queries.output import output_release
+from routeshift.plans.model import Model, read_model_table
+from routeshift.queries.output import output_folder
 from routeshift.sources.feed import Feed
 from routeshift.sources.geojson import parse_zones
+from routeshift.sources.releases import publishing
 
 
 def model_services(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -75,9 +76,10 @@ def model_stop_times(
     Repeated rows stay, and so do calls at unknown or uncoded stops, with a null code. In the simple calendar mode
     the two tables together are exactly the feed's calls.
     """
-    with output_release(spark, out_dir) as release:
-        kept, _ = write_arrival_tables(Model.from_folder(spark, data_dir, study).enriched_stop_times, release)
-    return kept
+    folder = output_folder(spark, out_dir)
+    with publishing(spark, folder) as pending:
+        write_arrival_tables(Model.from_folder(spark, data_dir, study).enriched_stop_times, pending)
+    return read_model_table(spark, folder, "stop_times")
 
 
 def unused_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -87,8 +89,7 @@ def unused_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
 def restore_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The distinct calls of the whole feed, put back together from the model's two halves."""
-    model = Model.from_folder(spark, data_dir, study)
-    return arrivals.restore_unfiltered(*arrivals.split_used_stop_times(model.enriched_stop_times))
+    return arrivals.restore_unfiltered(*Model.from_folder(spark, data_dir, study).call_tables)
 
 
 def model_stations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -1,26 +1,20 @@
 """Where queries put the files that they write."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeshift.sources.csv_files import write_csv_report
-from routeshift.sources.releases import new_release
-from routeshift.workspace import fresh_folder, stage
+from routeshift.sources.csv_files import Report, publish_csv_reports
+from routeshift.workspace import lasting_folder, stage
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    return out_dir or fresh_folder(spark, "output")
-
-
-def output_release(spark: SparkSession, out_dir: str | None) -> AbstractContextManager[str]:
-    return new_release(spark, output_folder(spark, out_dir))
+    """The folder asked for, or else a new one in the workspace. Whatever is published there is logged by its path."""
+    return out_dir or lasting_folder(spark, "output")
 
 
 def with_csv_report(rows: DataFrame, name: str, out_dir: str | None, order_by: Sequence[str]) -> DataFrame:
     """Compute the rows once, write them as the sorted report ``NAME.csv`` and return them."""
-    result = stage(rows, name)
-    with output_release(rows.sparkSession, out_dir) as release:
-        write_csv_report(result, f"{release}/{name}.csv", order_by)
+    spark, result = rows.sparkSession, stage(rows, name)
+    publish_csv_reports(spark, {name: Report(result, order_by)}, output_folder(spark, out_dir))
     return result

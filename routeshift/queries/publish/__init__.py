@@ -1,19 +1,20 @@
 """The published datasets, singly and as a whole export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
-from routeshift.operators.profiling import profile_columns
+from routeshift.operators.profiling import profile_filled_cells
 from routeshift.operators.routes import order_routes
-from routeshift.plans import export
+from routeshift.plans import correction_loop, export, reports
 from routeshift.plans.load import store_model
-from routeshift.plans.model import Model
-from routeshift.queries.output import output_folder, output_release
+from routeshift.plans.model import Model, StoredModel
+from routeshift.queries.output import output_folder
 
 
 def _publish(name: str, model: Model, out_dir: str | None) -> DataFrame:
-    with output_release(model.spark, out_dir) as release:
-        return export.write_dataset(name, export.DATASETS[name].build(model), release)
+    return export.export_web(model, output_folder(model.spark, out_dir), [name])[name]
 
 
 def _load_and_export(spark: SparkSession, data_dir: str, study: Study, folder: str) -> dict[str, DataFrame]:
@@ -76,10 +77,34 @@ def web_datasets_to_csv(
     """
     folder = output_folder(spark, out_dir)
     _load_and_export(spark, data_dir, study, folder)
-    return profile_columns(export.export_to_csv(spark, f"{folder}/web", f"{folder}/csv")).selectExpr(
-        "table_name AS dataset",
-        "column_name",
-        "n_rows",
-        "n_rows - n_null - n_empty AS n_filled",
-        "n_distinct - int(n_empty > 0) AS n_distinct",
-    )
+    profile = profile_filled_cells(export.export_to_csv(spark, f"{folder}/web", f"{folder}/csv"))
+    return profile.withColumnRenamed("table_name", "dataset").drop("total")
+
+
+def analyze_stored_model(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    out_dir: str | None = None,
+    names: Sequence[str] = tuple(reports.REPORTS),
+    windows: Sequence[str] = reports.HEADLINE_WINDOWS,
+    days: Sequence[str] = reports.HEADLINE_DAYS,
+) -> DataFrame:
+    """Write the standard reports of a stored model as CSV, and profile each column of the files as read back.
+
+    A data folder that is not a stored model yet is first loaded, under ``model`` in the output folder.
+    """
+    folder, model = output_folder(spark, out_dir), Model.from_folder(spark, data_dir, study)
+    if not isinstance(model, StoredModel):
+        data_dir = f"{folder}/model"
+        store_model(model, data_dir)
+    written = reports.write_reports(spark, data_dir, folder, names, windows, days)
+    profile = profile_filled_cells({name: report.rows for name, report in written.items()})
+    return profile.withColumnRenamed("table_name", "report")
+
+
+def republish_after_corrections(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
+) -> DataFrame:
+    """Publish, extend the correction sheets, load and publish again, and show what changed for each station."""
+    return correction_loop.republish(Model.from_folder(spark, data_dir, study), output_folder(spark, out_dir))

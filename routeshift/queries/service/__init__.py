@@ -1,22 +1,21 @@
 """How much service there is, and how the redesign changes it."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
-from routeshift.operators import changes, frequency, headways, journeys, routes, services, stations, trips
-from routeshift.operators.arrivals import relabel_source
+from routeshift.operators import changes, effort, frequency, headways, journeys, routes, services, stations, trips
+from routeshift.operators.arrivals import public_trips, relabel_source
 from routeshift.plans.export import published_frequency
 from routeshift.plans.model import Model
+from routeshift.plans.reports import HEADLINE_DAYS, HEADLINE_WINDOWS, station_comparison
 from routeshift.primitives.groups import summarize
 from routeshift.queries.output import with_csv_report
 from routeshift.sources.feed import Feed
 from routeshift.workspace import stage
 
-HEADLINE_WINDOWS = ("peak_afternoon",)
-HEADLINE_DAYS = ("weekday", "saturday")
-
 
 def compare_stop_frequency(
     spark: SparkSession,
@@ -27,12 +26,10 @@ def compare_stop_frequency(
 ) -> DataFrame:
     """Every station with its arrivals before and after the redesign, in the chosen windows and service days.
 
-    This is the study's main question, answered from the raw feed. Copies of a call count once, and a station
-    without arrivals in the slice stays in the result with zeros.
+    This is the study's main question. Copies of a call count once, and a station without arrivals in the slice
+    stays in the result with zeros.
     """
-    model = Model.from_folder(spark, data_dir, study)
-    counts = relabel_source(frequency.stop_frequency(model.arrivals, model.stops), study)
-    return frequency.compare_stop_frequency(model.stops_normalized, counts, windows, days, study)
+    return station_comparison(Model.from_folder(spark, data_dir, study), windows, days)
 
 
 def frequency_pivot(
@@ -55,6 +52,16 @@ def raw_stop_frequency(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     return frequency.raw_stop_frequency(model.arrivals, model.stops)
 
 
+def exact_stop_frequency(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Distinct arrivals per version, service day, window and station under the exact calendar.
+
+    A trip counts under every label on which it really runs, so a service that runs all week or spans the cutover
+    is no longer credited to one day of one version.
+    """
+    model = Model.from_folder(spark, data_dir, replace(study, calendar_mode="exact"))
+    return relabel_source(frequency.stop_frequency(model.arrivals, model.stops), study)
+
+
 def ward_service_change(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which wards gain or lose arrivals, by service day and window, with subtotals.
 
@@ -160,6 +167,16 @@ def route_successors(
     return routes.route_successors(model.arrivals, model.stops, study, min_overlap)
 
 
+def route_operating_effort(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Trips, vehicle hours, kilometres and the most vehicles under way at once, per route, version and service day.
+
+    The rows with a null route are those of the whole network. They show whether the redesign cuts service or only
+    moves it.
+    """
+    model = Model.from_folder(spark, data_dir, study)
+    return effort.operating_effort(public_trips(model.trips, study), model.feed.stop_times, model.feed.stops)
+
+
 def trip_stop_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every sampled trip that has calls, with their number."""
     model = Model.from_folder(spark, data_dir, study)

@@ -26,6 +26,15 @@ def multiplatform_codes(
     return with_csv_report(codes, "multiplatform_codes", out_dir, ["stop_code"])
 
 
+def name_worksheet_by_source(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
+) -> DataFrame:
+    """Write the naming worksheet that shows what each version calls a station with several platforms."""
+    model = Model.from_folder(spark, data_dir, study)
+    worksheet = stations.name_worksheet_by_source(model.stop_versions, model.version_stations)
+    return with_csv_report(worksheet, "name_worksheet_by_source", out_dir, ["stop_code", "source"])
+
+
 def platform_usage_rank(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The platforms of each station and version, ranked by arrivals."""
     model = Model.from_folder(spark, data_dir, study)

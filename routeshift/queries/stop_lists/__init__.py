@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators import name_matching, reconcile
 from routeshift.plans.model import Model
-from routeshift.queries.output import output_release
+from routeshift.queries.output import output_folder
 from routeshift.sources.feed import Feed
-from routeshift.sources.parquet_files import write_parquet
+from routeshift.sources.parquet_files import publish_parquet
 
 
 def singleton_code_stops(
@@ -50,8 +50,7 @@ def match_stops_across_sources(
     changed their id or code with the new schedule.
     """
     pairs = name_matching.match_stops_across_sources(Model.from_folder(spark, data_dir, study).stop_versions)
-    with output_release(spark, out_dir) as release:
-        return write_parquet(pairs, f"{release}/similar_stops.parquet", compression="snappy")
+    return publish_parquet(pairs, output_folder(spark, out_dir), "similar_stops")
 
 
 def classify_name_matches(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -75,8 +74,8 @@ def approx_name_matches(
 ) -> DataFrame:
     """Renamed stops that matching by first letter misses, such as flipped intersections.
 
-    Names are compared as sets of trigrams. Every pair returned is true; fewer than one in a hundred are expected
-    to be missed.
+    Names are compared as sets of trigrams. The names may differ a lot, but the search is exact: every pair that
+    reaches ``min_jaccard`` is returned.
     """
     return name_matching.approx_name_matches(
         Model.from_folder(spark, data_dir, study).stop_versions, study, min_jaccard

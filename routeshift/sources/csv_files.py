@@ -1,52 +1,60 @@
 """CSV in and out: GTFS files, correction sheets and reports."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from routeshift.functions.literals import literal
+from routeshift.primitives.concurrency import run_together
 from routeshift.sources.parquet_files import order_for_export
+from routeshift.sources.releases import publishing
 from routeshift.sources.schemas import REQUIRED_COLUMNS, TABLES
 
 # Spark reads a quoted empty field as null unless some other text stands for null. U+FFFF is not a character.
 _NEVER_A_VALUE = chr(0xFFFF)
-
-
-@dataclass(frozen=True)
-class CsvDialect:
-    """How literally to take a CSV file.
-
-    Attributes:
-        multiline: Allow line breaks in quoted fields. Each file is then read by one task. GTFS forbids such
-            breaks, so feeds are split across tasks by default.
-        keep_empty_text: Read ``""`` as empty text rather than null. A field left blank is always null.
-    """
-
-    multiline: bool = False
-    keep_empty_text: bool = False
-
-    @property
-    def options(self) -> dict[str, str | bool]:
-        return {
-            "header": True,
-            "escape": '"',
-            "enforceSchema": False,
-            "multiLine": self.multiline,
-            "nullValue": _NEVER_A_VALUE if self.keep_empty_text else "",
-        }
-
-
-GTFS = CsvDialect()
-LOSSLESS = CsvDialect(multiline=True, keep_empty_text=True)
-
-
-def read_csv_table(spark: SparkSession, path: str, table: str, dialect: CsvDialect = GTFS) -> DataFrame:
+_QUOTED = '"(?:[^"]++|"")*+'
+# A line that ends inside a quoted field.
+_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+{_QUOTED}\z'
+
+
+def _options(multiline: bool, keep_empty_text: bool) -> dict[str, str | bool]:
+    return {
+        "header": True,
+        "escape": '"',
+        "enforceSchema": False,
+        "multiLine": multiline,
+        "nullValue": _NEVER_A_VALUE if keep_empty_text else "",
+    }
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Scan the lines, which any number of tasks can do. A field that spans lines leaves two with unpaired quotes."""
+    quoting = spark.read.text(path).where("""contains(value, '"')""")
+    opened, unpaired = quoting.selectExpr(
+        f"count_if(value RLIKE {literal(_OPEN_QUOTE)})",
+        """count_if((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",
+    ).first()
+    if opened and unpaired % 2:
+        raise ValueError(f"{path} has a quoted field that is never closed")
+    return opened > 0
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str, *, keep_empty_text: bool = False) -> DataFrame:
     """Read a file, or a folder of files with one header, as the named input table.
 
     Columns bind by header name and are cast to their declared types; nothing is inferred, so ``0512`` stays
     ``0512``. Extra columns are ignored. Missing optional columns and unreadable numbers become null.
+
+    A large file is split across tasks. Only if it has a line break inside a quoted field, which GTFS forbids, is it
+    read from start to end by one task, so that the field survives. A quote that is never closed is an error.
+
+    Args:
+        keep_empty_text: Read ``""`` as empty text rather than null. A field left blank is always null.
     """
-    raw = spark.read.options(**dialect.options).csv(path)
+    raw = spark.read.options(**_options(_has_quoted_line_breaks(spark, path), keep_empty_text)).csv(path)
     present = set(raw.columns)
     missing = [name for name in REQUIRED_COLUMNS[table] if name not in present]
     if missing:
@@ -60,7 +68,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str, dialect: CsvDiale
 
 
 def write_csv_report(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """Write UTF-8 CSV with a header to a new folder, in a form that ``LOSSLESS`` reads back unchanged.
+    """Write UTF-8 CSV with a header to a new folder, in a form that :func:`read_csv_report` reads back unchanged.
 
     There are two exceptions. Lists are written as JSON. And in a report of one column a null is written as
     ``""``, since every reader would skip a blank line.
@@ -73,8 +81,30 @@ def write_csv_report(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -
     report.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+class Report(NamedTuple):
+    rows: DataFrame
+    order_by: Sequence[str] = ()
+
+
+def publish_csv_reports(spark: SparkSession, reports: Mapping[str, Report], folder: str) -> dict[str, str]:
+    """Write or replace each report as ``NAME.csv`` in a folder, and return their paths."""
+    with publishing(spark, folder) as pending:
+        run_together(
+            spark,
+            {
+                name: partial(write_csv_report, rows, f"{pending}/{name}.csv", order_by)
+                for name, (rows, order_by) in reports.items()
+            },
+        )
+    return {name: f"{folder}/{name}.csv" for name in reports}
+
+
+def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**_options(multiline=True, keep_empty_text=True), lineSep="\n").csv(path)
+
+
 def parquet_to_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite a Parquet dataset as CSV, and return the CSV as read back with the dataset's types."""
     rows = spark.read.parquet(source)
     write_csv_report(rows, target)
-    return spark.read.schema(rows.schema).options(**LOSSLESS.options, lineSep="\n").csv(target)
+    return read_csv_report(spark, target, rows.schema)

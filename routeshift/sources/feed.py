@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Iterable
+from functools import cache, partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeshift.functions.clock import feed_date
-from routeshift.sources.csv_files import GTFS, LOSSLESS, CsvDialect, read_csv_table
+from routeshift.primitives.concurrency import run_together
+from routeshift.sources.csv_files import read_csv_table
 from routeshift.sources.geojson import read_zones
 from routeshift.sources.releases import list_releases
 from routeshift.sources.schemas import DATE_COLUMNS, GTFS_TABLES, SHEETS, TABLES, ddl, empty_table
-from routeshift.workspace import exists
+from routeshift.workspace import exists, list_names
 
 _ESSENTIAL = ("stops", "trips", "stop_times")
+# The folders in which a stored model has the feed's calls, divided between them.
+_STORED_CALLS = ("table=stop_times", "table=stop_times_unused")
 
 
 class _Table:
@@ -42,6 +44,7 @@ class Feed:
     errant_code_fixes = _Table()
     station_name_fixes = _Table()
     forced_trips = _Table()
+    forced_routes = _Table()
     wards = _Table()
     feed_files = _Table()
 
@@ -59,25 +62,26 @@ class Feed:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Feed:
-        """Read a folder in whichever of three layouts it has.
+        """Read a folder of GTFS files or of Parquet tables, or the output of an ingest or a load.
 
-        These are GTFS files with the sheets and ``wards.geojson`` beside them, the output of an ingest, and raw
-        tables named ``NAME.parquet``.
+        Each table is looked for by itself: in the folder's newest release, then as ``NAME.parquet``, and then as
+        ``NAME.txt``, ``NAME.csv`` or ``wards.geojson``. So sheets and wards count beside a feed of any layout.
         """
-        if exists(spark, f"{folder}/stops.txt"):
-            ward_map = f"{folder}/wards.geojson"
-            return cls.from_files(spark, folder, folder, ward_map if exists(spark, ward_map) else None)
-        if ingests := list_releases(spark, folder):
-            typed = {name: spark.read.parquet(f"{ingests[-1].path}/{name}.parquet") for name in GTFS_TABLES}
-            return cls.from_tables(spark, **typed)
+        places = [*(release.path for release in list_releases(spark, folder)[-1:]), folder]
+        contents = {place: set(list_names(spark, place)) for place in places}
 
         def open_table(name: str) -> DataFrame | None:
-            try:
-                return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
-            except AnalysisException as error:
-                if error.getCondition() == "PATH_NOT_FOUND" and name not in _ESSENTIAL and exists(spark, folder):
-                    return None
-                raise
+            for place, names in contents.items():
+                if f"{name}.parquet" in names:
+                    return _read_parquet(spark, name, f"{place}/{name}.parquet", typed_dates=place != folder)
+                if name == "stop_times" and names.issuperset(_STORED_CALLS):
+                    kept, unused = (_read_parquet(spark, name, f"{place}/{part}") for part in _STORED_CALLS)
+                    return kept.union(unused)
+                if _file_name(name) in names:
+                    return _read_file(spark, name, f"{place}/{_file_name(name)}")
+            if name in _ESSENTIAL or not contents[folder]:
+                raise FileNotFoundError(f"No table {name} in {folder}")
+            return None
 
         return cls(spark, open_table)
 
@@ -88,29 +92,37 @@ class Feed:
         gtfs_dir: str,
         sheets_dir: str | None = None,
         wards_path: str | None = None,
-        dialect: CsvDialect = GTFS,
+        *,
+        keep_empty_text: bool = False,
     ) -> Feed:
         """Read GTFS ``NAME.txt`` files, correction sheets named ``NAME.csv`` and a GeoJSON ward map.
 
-        As GTFS allows, either calendar file may be missing. So may any sheet.
+        As GTFS allows, either calendar file may be missing. So may any sheet, and ``stop_versions.csv``
+        beside them. ``keep_empty_text`` reads ``""`` in the GTFS files as empty text, as it always is in a sheet.
         """
         if sheets_dir and not exists(spark, sheets_dir):
             raise FileNotFoundError(f"No folder of correction sheets at {sheets_dir}")
 
-        def open_csv(path: str, name: str, flavour: CsvDialect, optional: bool) -> DataFrame | None:
-            return None if optional and not exists(spark, path) else read_csv_table(spark, path, name, flavour)
-
         def open_table(name: str) -> DataFrame | None:
-            if name in GTFS_TABLES:
-                return open_csv(f"{gtfs_dir}/{name}.txt", name, dialect, optional=name not in _ESSENTIAL)
-            if name in SHEETS and sheets_dir:
-                return open_csv(f"{sheets_dir}/{name}.csv", name, LOSSLESS, optional=True)
-            if name == "wards" and wards_path:
-                return read_zones(spark, wards_path)
+            if name == "wards":
+                return read_zones(spark, wards_path) if wards_path else None
+            folder = gtfs_dir if name in GTFS_TABLES else sheets_dir
+            if name in _ESSENTIAL or folder and exists(spark, f"{folder}/{_file_name(name)}"):
+                return _read_file(spark, name, f"{folder}/{_file_name(name)}", keep_empty_text)
             return None
 
         return cls(spark, open_table)
 
+    def replacing(self, **tables: DataFrame) -> Feed:
+        """The same feed with some tables exchanged, such as amended sheets."""
+        replacements = Feed.from_tables(self.spark, **tables)
+        return Feed(self.spark, lambda name: (replacements if name in tables else self)._open_table(name))
+
+    def present(self, names: Iterable[str]) -> list[str]:
+        """Those of the named tables that the feed has. Opening a CSV file takes jobs, so they run side by side."""
+        found = run_together(self.spark, {name: partial(self.has, name) for name in names})
+        return [name for name in found if found[name]]
+
     def has(self, name: str) -> bool:
         return self._open_table(name) is not None
 
@@ -124,6 +136,22 @@ class Feed:
         return self.raw_table(name).withColumns(dates) if dates else self.raw_table(name)
 
 
+def _file_name(table: str) -> str:
+    return f"{table}.{'txt' if table in GTFS_TABLES else 'geojson' if table == 'wards' else 'csv'}"
+
+
+def _read_file(spark: SparkSession, table: str, path: str, keep_empty_text: bool = False) -> DataFrame:
+    if table == "wards":
+        return read_zones(spark, path)
+    return read_csv_table(spark, path, table, keep_empty_text=keep_empty_text or table in SHEETS)
+
+
+def _read_parquet(spark: SparkSession, table: str, path: str, typed_dates: bool = False) -> DataFrame:
+    if typed_dates and table in DATE_COLUMNS:
+        return _conform(spark.read.parquet(path), table)
+    return spark.read.schema(ddl(TABLES[table])).parquet(path)
+
+
 def _conform(rows: DataFrame, table: str) -> DataFrame:
     """Just the table's own columns, in their raw types."""
     dates = {name for name, kind in rows.dtypes if kind == "date"}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from routeshift.primitives.groups import sort_rows
+from routeshift.sources.releases import publishing
 
 
 def order_for_export(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,3 +17,10 @@ def write_parquet(rows: DataFrame, path: str, compression: str = "gzip") -> Data
     """Write a dataset to a new folder, and return it as read back from there."""
     rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_parquet(rows: DataFrame, folder: str, name: str, compression: str = "snappy") -> DataFrame:
+    """Write or replace the dataset ``NAME.parquet`` in a folder, and return it as read back from there."""
+    with publishing(rows.sparkSession, folder) as pending:
+        rows.write.parquet(f"{pending}/{name}.parquet", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet")

@@ -1,10 +1,11 @@
-"""All-or-nothing publication of several tables.
+"""Replacing the output of an earlier run, without ever leaving a reader half of the new one.
 
-A job writes into a new subfolder and, last of all, leaves a marker for it in ``_complete``. Readers only see
-marked subfolders, so a second run replaces the first as a whole, an interrupted run changes nothing, and
-nothing has to be renamed or deleted, which also makes it safe on object stores.
+:func:`new_release` is for tables that the library reads back and that must change together. :func:`publishing` is
+for files that people and other programs look for under fixed names. Both remove what they wrote if the job fails,
+and remove superseded output only if this same process wrote it. That of other runs is left for its owner to clear.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from routeshift.workspace import OwnFolder, list_names
+from routeshift.workspace import OwnFolder, exists, list_files, list_names, move
+
+_log = logging.getLogger(__name__)
 
 _MARKERS = "_complete"
 _NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|changes)-\w+")
@@ -49,10 +52,56 @@ class PendingRelease(OwnFolder):
         self.leave_marker(_MARKERS)
 
 
+# What this process has written: its releases by path, and the files behind each path that it published.
+_own_releases: dict[str, PendingRelease] = {}
+_own_files: dict[str, set[str]] = {}
+
+
 @contextmanager
 def new_release(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a fresh path to write to, and publish it as the next release if the block ends without an error."""
-    number = 1 + max((release.number for release in list_releases(spark, folder)), default=-1)
-    release = PendingRelease(spark, folder, number)
-    yield release.path
+    """Yield a fresh path to write to, and publish it as the next release if the block ends without an error.
+
+    Readers only see subfolders that have a marker in ``_complete``, which is written last. Nothing is renamed, so
+    this is all-or-nothing on object stores too.
+    """
+    earlier = list_releases(spark, folder)
+    release = PendingRelease(spark, folder, earlier[-1].number + 1 if earlier else 0)
+    try:
+        yield release.path
+    except BaseException:
+        release.discard()
+        raise
     release.publish()
+    for path in _own_releases.keys() & {superseded.path for superseded in earlier}:
+        _own_releases.pop(path).discard()
+    _own_releases[release.path] = release
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a hidden folder to write to. If the block succeeds, each entry moves to its own name in ``folder``.
+
+    What had that name before goes to ``_superseded``. Spark and most other readers skip names that begin with an
+    underscore, so they see exactly one copy of everything.
+    """
+    pending = OwnFolder(spark, folder, "_pending")
+    try:
+        yield pending.path
+        for name in list_names(spark, pending.path):
+            if not name.startswith(("_", ".")):
+                _replace(spark, f"{pending.path}/{name}", folder, name)
+    finally:
+        pending.discard()
+
+
+def _replace(spark: SparkSession, source: str, folder: str, name: str) -> None:
+    target, aside = f"{folder}/{name}", OwnFolder(spark, f"{folder}/_superseded", name)
+    is_own = False
+    if exists(spark, target):
+        is_own = list_files(spark, target) == _own_files.get(target)
+        move(spark, target, aside.path)
+    move(spark, source, target)
+    _own_files[target] = list_files(spark, target)
+    if is_own:
+        aside.discard()
+    _log.info("Wrote %s", target)

@@ -41,6 +41,7 @@ SHEETS = {
         "source", "stop_code", "stop_id_normalized", "stop_name_normalized", "stop_name_corrected"
     ),
     "forced_trips": _text("route_id", "arrival_time", "representative_trip_id"),
+    "forced_routes": _text("route_id"),
 }
 
 TABLES = {
@@ -90,6 +91,9 @@ REQUIRED_COLUMNS = {
     "errant_code_fixes": ("source", "stop_id", "stop_code_current", "stop_code_corrected"),
     "station_name_fixes": tuple(SHEETS["station_name_fixes"]),
     "forced_trips": ("representative_trip_id",),
+    "forced_routes": ("route_id",),
+    "stop_versions": ("stop_id", "source"),
+    "feed_files": tuple(TABLES["feed_files"]),
 }
 
 

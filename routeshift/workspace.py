@@ -1,10 +1,10 @@
 """Folders on any file system that Spark can reach, and the shared workspace for intermediate tables."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,16 +49,38 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def list_files(spark: SparkSession, path: str) -> set[str]:
+    """The URIs of all files at or below a path."""
+    file_system, hadoop_path = _open(spark, path)
+    found, statuses = set(), list(file_system.listStatus(hadoop_path))
+    while statuses:
+        if (status := statuses.pop()).isDirectory():
+            statuses += file_system.listStatus(status.getPath())
+        else:
+            found.add(status.getPath().toString())
+    return found
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    (file_system, source_path), (_, target_path) = _open(spark, source), _open(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def workspace(spark: SparkSession) -> str:
     """The library's folder inside ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/routeshift"
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(shared or _session_folder()).rstrip('/')}/routeshift"
+
+
+def _session_folder() -> str:
+    """A place inside the folder that a local session has anyway, and that Spark removes when the session ends."""
+    return f"file:{SparkFiles.getRootDirectory()}/workspace"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
