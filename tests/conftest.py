@@ -11,20 +11,29 @@ from tests.odd_feed import write_odd_feed
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
+    folders = {"spark.sql.warehouse.dir": "warehouse", "spark.checkpoint.dir": "workspace"}
+    session = build_session(
+        "local[*]", {setting: str(tmp_path_factory.mktemp(name)) for setting, name in folders.items()}
+    )
     session.sparkContext.setLogLevel("ERROR")
     with temporary_staging():
         yield session
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}/", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -45,16 +49,47 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], arrow_schema))
 
 
+def edits(a: str, b: str) -> int:
+    """The Levenshtein distance by the plain table method."""
+    row = list(range(len(b) + 1))
+    for index, letter in enumerate(a, 1):
+        previous, row = row, [index]
+        for other, diagonal, above in zip(b, previous, previous[1:]):
+            row.append(min(row[-1] + 1, above + 1, diagonal + (letter != other)))
+    return row[-1]
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that a run of the DataFrame ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that holds, once the block has ended, the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def csv_lines(folder: str | Path) -> list[list[str]]:
+    """The header and then the records of a CSV report, with its files in the order of their names."""
+    texts = (part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+    parts = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+    assert len({tuple(part[0]) for part in parts}) == 1
+    return [parts[0][0], *(record for part in parts for record in part[1:])]
+
+
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Column names with Spark's names for their types, and rows, of a DuckDB query over a folder of tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in (table for table in TABLES if Path(data_dir, f"{table}.parquet").exists()):
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         result = connection.execute(sql)
         columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]

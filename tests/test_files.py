@@ -1,9 +1,7 @@
 """Readers, writers and the jobs that go from files to files."""
 
-import csv
 import json
 from datetime import date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -20,12 +18,13 @@ from routeshift.queries import audits, intake, stations
 from routeshift.queries.catalog import definition_sql
 from routeshift.session import temporary_settings
 from routeshift.sources import deliveries
-from routeshift.sources.csv_files import LOSSLESS, parquet_to_csv, read_csv_table
+from routeshift.sources.csv_files import parquet_to_csv, read_csv_table
 from routeshift.sources.geojson import parse_zones
-from routeshift.sources.releases import PendingRelease, latest_release, list_releases
+from routeshift.sources.parquet_files import publish_parquet
+from routeshift.sources.releases import PendingRelease, list_releases
 from routeshift.sources.upserts import UpsertTable
-from routeshift.workspace import stage, temporary_staging, workspace
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame
+from routeshift.workspace import fresh_folder, stage, temporary_staging, workspace
+from tests.support import assert_matches_sql, assert_same_rows, csv_lines, final_plan, frame
 
 # A made-up feed with shuffled, extra and missing columns, a byte-order mark, CRLF and no final line end.
 FEED_FILES = {
@@ -66,8 +65,8 @@ def gtfs_dir(tmp_path_factory) -> str:
 
 
 def csv_records(folder: str) -> list[dict]:
-    parts = sorted(Path(folder).glob("part-*"))
-    return [record for part in parts for record in csv.DictReader(part.read_bytes().decode().splitlines(keepends=True))]
+    header, *records = csv_lines(folder)
+    return [dict(zip(header, record)) for record in records]
 
 
 def test_columns_bind_by_name_and_text_stays_as_it_is(spark, gtfs_dir, tmp_path):
@@ -88,6 +87,27 @@ def test_sheets_keep_bare_quotes_and_empty_text(spark, gtfs_dir):
     assert_same_rows(feed.station_name_fixes.select("stop_name_corrected"), [("Mill",), ("",)])
 
 
+def test_one_large_file_of_calls_is_read_by_several_tasks(spark, tmp_path):
+    lines = (f'"trip, ""{number}""",08:00:00,5" pole,{number}' for number in range(100_000))
+    (tmp_path / "stop_times.txt").write_text("\n".join(["trip_id,arrival_time,stop_id,stop_sequence", *lines]))
+    for feed in (Feed.from_folder(spark, str(tmp_path)), Feed.from_files(spark, str(tmp_path), keep_empty_text=True)):
+        calls = feed.stop_times.selectExpr("*", "spark_partition_id() AS task")
+        figures = calls.selectExpr("count(DISTINCT task) > 2", "count(stop_sequence)", "min(trip_id)", "max(stop_id)")
+        assert tuple(figures.first()) == (True, 100_000, 'trip, "0"', '5" pole')
+
+
+def test_a_quoted_line_break_survives_and_an_unclosed_quote_is_reported(spark, tmp_path):
+    # Made-up files with damage that the feed standard forbids.
+    (tmp_path / "stops.txt").write_text('stop_id,stop_name,stop_lat\n1,"MILL\nNORTH",45.0\n2,OAK,46.0\n')
+    (tmp_path / "trips.txt").write_text('trip_id,route_id,service_id\n1,"7,W\n2,7,W\n')
+    feed = Feed.from_files(spark, str(tmp_path))
+    assert_same_rows(
+        feed.stops.select("stop_id", "stop_name", "stop_lat"), [("1", "MILL\nNORTH", 45.0), ("2", "OAK", 46.0)]
+    )
+    with pytest.raises(ValueError, match="never closed"):
+        feed.table("trips")
+
+
 def test_wrong_files_and_folders_are_errors(spark, gtfs_dir, tmp_path):
     with pytest.raises(ValueError, match="stop_id"):
         read_csv_table(spark, f"{gtfs_dir}/trips.txt", "stops")
@@ -116,12 +136,14 @@ def test_staged_tables_go_to_the_checkpoint_folder_and_only_they_are_removed(spa
             earlier = stage(spark.range(3), "earlier")
             with temporary_staging():
                 assert stage(earlier, "passing").count() == 3
-                assert len(list(tmp_path.glob("routeshift/*"))) == 2
+                earlier.write.parquet(fresh_folder(spark, "scratch"))
+                assert len(list(tmp_path.glob("routeshift/*"))) == 3
     assert [path.name.split("-")[0] for path in tmp_path.glob("routeshift/*")] == ["earlier"]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -158,6 +180,7 @@ def test_a_failed_load_leaves_the_previous_model_and_a_rerun_doubles_nothing(spa
     assert StoredModel(spark, folder).path == first.path
     again = store_model(Model.from_folder(spark, small_dir), folder)
     assert again.path != first.path
+    assert [str(path) for path in tmp_path.glob("*-full-*")] == [again.path]
     assert_matches_sql(again.row_counts(), small_dir, definition_sql("model_row_counts"))
 
 
@@ -190,20 +213,41 @@ def test_exported_files_are_compressed_and_sorted_with_nulls_last(spark, data_di
         ],
     }
     for name, order in orders.items():
-        parts = [
-            pq.ParquetFile(path)
-            for path in sorted(Path(latest_release(spark, str(tmp_path)), f"{name}.parquet").glob("part-*"))
-        ]
+        parts = [pq.ParquetFile(path) for path in sorted(tmp_path.glob(f"{name}.parquet/part-*"))]
         assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"GZIP"}
         keys = [[(value is None, value) for value in order(row)] for part in parts for row in part.read().to_pylist()]
         assert keys and keys == sorted(keys), name
 
 
+def test_exports_replace_each_other_under_fixed_names_and_a_failed_one_changes_nothing(
+    spark, gtfs_dir, tmp_path, monkeypatch
+):
+    def published_versions() -> list[str]:
+        return pq.read_table(tmp_path / "routes.parquet")["source"].to_pylist()
+
+    export_web(Model.from_folder(spark, gtfs_dir), str(tmp_path))
+    renamed = Model.from_folder(spark, gtfs_dir, Study(old_published="before", new_published="later"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setitem(DATASETS, "stop_times", DATASETS["stop_times"]._replace(build=lambda model: 1 / 0))
+        export_web(renamed, str(tmp_path))
+    assert published_versions() == ["current", "new"]
+    export_web(renamed, str(tmp_path))
+    assert published_versions() == ["before", "later"]
+    assert {path.parent for path in tmp_path.rglob("part-*")} == {tmp_path / f"{name}.parquet" for name in DATASETS}
+
+
+def test_files_of_other_runs_are_moved_aside_and_never_removed(spark, tmp_path):
+    (tmp_path / "numbers.parquet").mkdir()
+    (tmp_path / "numbers.parquet" / "theirs").touch()
+    publish_parquet(spark.range(1), str(tmp_path), "numbers")
+    (tmp_path / "numbers.parquet" / "added by hand").touch()
+    assert publish_parquet(spark.range(2), str(tmp_path), "numbers").count() == 2
+    assert {"theirs", "added by hand"} <= {path.name for path in tmp_path.glob("_superseded/*/*")}
+
+
 def test_a_filled_in_worksheet_renames_its_stations(spark, odd_dir, tmp_path):
     worksheet = audits.name_correction_worksheet(spark, odd_dir, out_dir=str(tmp_path))
-    sheet = read_csv_table(
-        spark, f"{latest_release(spark, str(tmp_path))}/name_worksheet.csv", "station_name_fixes", LOSSLESS
-    )
+    sheet = read_csv_table(spark, f"{tmp_path}/name_worksheet.csv", "station_name_fixes", keep_empty_text=True)
     assert_same_rows(sheet, worksheet)
     filled = Model(Feed.from_tables(spark, station_name_fixes=sheet.replace("", "Chosen", "stop_name_corrected")))
     unnamed = Model.from_folder(spark, odd_dir).stations
@@ -215,7 +259,7 @@ def test_a_filled_in_worksheet_renames_its_stations(spark, odd_dir, tmp_path):
 
 def test_reports_are_sorted_and_keep_a_null_row(spark, data_dir, tmp_path):
     codes = [row.stop_code for row in stations.multiplatform_codes(spark, data_dir, out_dir=str(tmp_path)).collect()]
-    written = csv_records(f"{latest_release(spark, str(tmp_path))}/multiplatform_codes.csv")
+    written = csv_records(f"{tmp_path}/multiplatform_codes.csv")
     assert [record["stop_code"] for record in written] == [*sorted(filter(None, codes)), ""]
 
 
@@ -229,7 +273,7 @@ def test_the_quarantine_holds_the_offending_rows_as_they_came(spark, gtfs_dir, t
     counts = dict(map(tuple, intake.validate_feed(spark, gtfs_dir, out_dir=str(tmp_path)).collect()))
     assert len(counts) == 10
     assert {rule for rule in counts if counts[rule]} == {"bad_date_range", "bad_position"}
-    quarantine = spark.read.parquet(f"{latest_release(spark, str(tmp_path))}/violations.parquet")
+    quarantine = spark.read.parquet(f"{tmp_path}/violations.parquet")
     assert json.loads(quarantine.where("table_name = 'calendar'").first().record)["start_date"] == "20250230"
 
 
@@ -293,3 +337,21 @@ def test_the_command_line_runs_queries_with_arguments_and_a_study(spark, gtfs_di
     options = ['windows=["off_peak_midday"]', "--study", f"{tmp_path}/study.json", "--csv", f"{tmp_path}/answer"]
     main(["query", "compare_stop_frequency", gtfs_dir, *options])
     assert [(row["n_stops_before"], row["n_stops_after"]) for row in csv_records(f"{tmp_path}/answer")] == [("0", "1")]
+
+
+def test_the_command_line_asks_ingests_and_models_and_tells_where_reports_are(spark, gtfs_dir, tmp_path, capsys):
+    side_files = ["--sheets", gtfs_dir, "--wards", f"{gtfs_dir}/wards.geojson"]
+    (tmp_path / "study.json").write_text('{"old_published": "before", "new_published": "after"}')
+    main(["ingest", gtfs_dir, f"{tmp_path}/feed", *side_files])
+    main(["load", gtfs_dir, f"{tmp_path}/model", *side_files, "--study", f"{tmp_path}/study.json"])
+    capsys.readouterr()
+    main(["sql", f"{tmp_path}/feed", "SELECT stop_name_normalized || ward_number FROM stops_normalized"])
+    assert "Mill04" in capsys.readouterr().out
+    main(["query", "compare_stop_frequency", f"{tmp_path}/model"])
+    assert "n_stops_before" in capsys.readouterr().out
+    choice = ["--only", "compare_stop_frequency", "--windows", "off_peak_midday"]
+    main(["report", f"{tmp_path}/model", f"{tmp_path}/out", *choice])
+    assert f"Wrote {tmp_path}/out/compare_stop_frequency.csv" in capsys.readouterr().out
+    assert csv_lines(f"{tmp_path}/out/compare_stop_frequency.csv")[1:] == [
+        ["0512", "Mill", "1.5", "1.5", "04", "0", "1"]
+    ]

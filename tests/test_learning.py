@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 
 from routeshift import DEFAULT_STUDY, Feed
-from routeshift.learning import station_names, stop_matcher
+from routeshift.learning import station_kinds, station_names, stop_matcher
 from routeshift.queries import learned, service, stop_lists
 from routeshift.queries.catalog import definition_sql
-from tests.support import assert_same_rows, frame, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, write_tables
 
 ACTIVE = DEFAULT_STUDY.fix_version
 CALENDAR = [
@@ -30,11 +30,10 @@ def truth(folder: str, name: str) -> list[tuple]:
     return run_sql(folder, definition_sql(name))[1]
 
 
-def test_approximate_name_matches_are_true_and_nearly_complete(spark, folder):
-    expected = truth(folder, "trigram_name_pairs")
-    found = [tuple(row) for row in stop_lists.approx_name_matches(spark, folder).collect()]
-    assert len(found) == len(set(found)) >= int(0.95 * len(expected)) > 0
-    assert set(found) <= set(expected)
+def test_approximate_name_matches_are_true_and_complete(spark, folder):
+    assert assert_matches_sql(
+        stop_lists.approx_name_matches(spark, folder), folder, definition_sql("trigram_name_pairs")
+    ) > 0
 
 
 def test_trip_estimates_are_close_and_arrival_counts_exact(spark, folder):
@@ -86,6 +85,12 @@ def test_station_kinds_explain_half_the_variance_and_equal_profiles_agree(spark,
     assert unexplained <= 0.5 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
+def test_a_poor_fit_of_station_kinds_is_reported(spark):
+    corners = spark.range(60).selectExpr(*(f"double(id % 6 = {index}) AS share_{index}" for index in range(6)))
+    with pytest.warns(station_kinds.PoorFitWarning, match="After 2 starts, 2 kinds leave 80%"):
+        assert station_kinds.fit_kinds(corners, DEFAULT_STUDY, k=2, max_starts=2).unexplained == pytest.approx(0.8)
+
+
 def test_the_matcher_recovers_the_pairs_that_hidden_codes_reveal(spark, data_dir):
     versions = Feed.from_folder(spark, data_dir).stop_versions
     stops = versions.collect()
@@ -120,6 +125,18 @@ def test_a_removed_stop_does_not_take_the_successor_of_the_one_facing_it(spark):
     assert_same_rows(matches.drop("score"), [("north", "reissued"), ("south", None), ("blank", None)])
 
 
+def test_platforms_at_one_position_are_told_apart_by_code_or_by_a_word_of_the_name(spark):
+    def platform(station: int, letter: str, source: str) -> tuple:
+        stop_id = f"{station}{letter}" + "-new" * (station < 20 and source == "revised")
+        name = f"PLACE {station * 7919} {'STATION' if source == 'legacy' else 'STN'}"
+        traits = (name, letter) if station % 2 else (f"{name} {letter}", None)
+        return stop_id, None, traits[0], 45 + station / 200, 7.0, traits[1], source
+
+    rows = [platform(n, letter, source) for n in range(150) for letter in "ABCD" for source in DEFAULT_STUDY.sources]
+    matches = stop_matcher.match_vanished_stops(frame(spark, "stop_versions", rows), DEFAULT_STUDY)
+    assert_same_rows(matches.drop("score"), [(f"{n}{at}", f"{n}{at}-new") for n in range(20) for at in "ABCD"])
+
+
 def test_name_rules_reproduce_held_out_fixes(spark, data_dir):
     sheet = Feed.from_folder(spark, data_dir).station_name_fixes.where("stop_name_corrected != ''").dropna()
     hits = []
@@ -195,3 +212,23 @@ def test_planted_faults_are_suspect_and_a_real_increase_is_not(spark, tmp_path):
     assert_same_rows(
         flagged.select("entity_id", "verdict", "likely_fault"), [*expected, ("at-recoded", "suspect", "missing_code")]
     )
+
+
+def test_wrong_codes_are_suspect_and_a_real_closure_is_not(spark, tmp_path):
+    # Each stop is reissued with the new schedule under these codes; the closed one faces one that stays.
+    codes = {f"ROAD {number}": (str(number),) * 2 for number in range(30)}
+    codes |= {"MILL": ("0512", "512"), "OAK": ("0777", "7"), "FORD": ("0900", "0900")}
+    stops = [
+        (f"{name}/{service}", code, name, 45 + place / 100, 7.0)
+        for place, name in enumerate(codes)
+        for service, code in zip(("old", "new"), codes[name])
+    ]
+    stops.append(("FORD SOUTH/old", "0901", "FORD", stops[-1][3], 7.0001))
+    calls = [(f"{stop[0]}/{minute}", f"08:{minute:02}:00", None, stop[0], 1) for stop in stops for minute in range(20)]
+    trips = [(call[0], "7", call[0].split("/")[1]) for call in calls]
+    feed = write_tables(tmp_path, calendar=CALENDAR, stops=stops, trips=trips, stop_times=calls)
+    flagged = learned.flag_suspect_service_changes(spark, feed).where("verdict != 'normal'")
+    assert_same_rows(
+        flagged.select("entity_id", "verdict", "likely_fault"),
+        [*((code, "suspect", "wrong_code") for code in ("0512", "512", "0777", "7")), ("0901", "withdrawn", None)],
+    )

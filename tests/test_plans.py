@@ -8,7 +8,6 @@ import pytest
 from routeshift import Model
 from routeshift.operators import headways, name_matching, wards
 from routeshift.plans import export
-from routeshift.primitives.skew import MAX_CROWDED_KEYS
 from routeshift.queries import lookups, service
 from routeshift.queries.catalog import all_queries
 from routeshift.session import temporary_settings
@@ -16,7 +15,7 @@ from routeshift.sources.geojson import parse_zones
 from tests.support import NO_BROADCAST, final_plan, write_tables
 
 # Queries that report on fixed subjects, with their number of rows.
-FIXED_ROWS = {"validate_feed": 10, "sql_lookups": 8, "web_datasets_to_csv": 27}
+FIXED_ROWS = {"validate_feed": 10, "sql_lookups": 8, "web_datasets_to_csv": 27, "analyze_stored_model": 57}
 
 CORE_PLANS = {
     **{name: dataset.build for name, dataset in export.DATASETS.items()},
@@ -27,12 +26,31 @@ CORE_PLANS = {
 
 
 @pytest.mark.parametrize("name", CORE_PLANS)
-def test_core_plans_use_equi_joins_bounded_broadcasts_and_no_python(spark, small_dir, name):
+def test_core_plans_use_equi_joins_no_unchecked_broadcast_and_no_python(spark, small_dir, name):
     with temporary_settings(spark, NO_BROADCAST):
         plan = CORE_PLANS[name](Model.from_folder(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan)
-    broadcast = re.findall(r"BroadcastExchange.*\n(.*)", plan)
-    assert all(f"TakeOrderedAndProject(limit={MAX_CROWDED_KEYS}" in source for source in broadcast)
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|Broadcast", plan)
+
+
+@pytest.mark.parametrize("name", ["web_headways", "web_stop_frequency", "ward_service_change", "restore_stop_times"])
+def test_the_raw_calls_are_scanned_once(spark, small_dir, name):
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 20, 0), 20)
+        return [recent.apply(index) for index in range(recent.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    with temporary_settings(spark, NO_BROADCAST | {"spark.sql.ui.explainMode": "simple"}):
+        all_queries()[name](spark, small_dir).collect()
+    plans = [run.physicalPlanDescription() for run in executions() if run.executionId() not in earlier]
+    final_plans = "".join(re.split(r"\n\+- == Initial Plan ==", plan)[0] for plan in plans)
+    assert len(re.findall(r"FileScan parquet \[trip_id#\d+,(?:arrival_time|stop_id)#", final_plans)) == 1
+
+
+def test_a_join_of_unique_keys_reuses_the_shuffle_of_an_aggregate(spark, small_dir):
+    with temporary_settings(spark, NO_BROADCAST):
+        assert final_plan(service.trip_stats(spark, small_dir)).count("Exchange") == 2
 
 
 def test_counting_calls_reads_one_column(spark, small_dir):

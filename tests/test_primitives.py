@@ -2,20 +2,20 @@
 
 import json
 import math
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 from random import Random
 
 import pytest
 
-from routeshift.primitives import groups
+from routeshift.primitives import groups, text_joins
 from routeshift.primitives.diameters import diameters
 from routeshift.primitives.graphs import connected_components
 from routeshift.primitives.polygons import containing_zone
 from routeshift.primitives.proximity import nearest_within, pairs_within
-from routeshift.primitives.text_joins import EditRule, edit_distance_pairs
+from routeshift.primitives.text_joins import EditRule, edit_distance_pairs, trigram_pairs
 from routeshift.session import temporary_settings
 from routeshift.sources.geojson import parse_zones
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, edits, frame
 
 
 def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
@@ -24,15 +24,6 @@ def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6_371_000 * math.asin(math.sqrt(min(haversine, 1)))
 
 
-def edits(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for index, letter in enumerate(a, 1):
-        previous, row = row, [index]
-        for other, diagonal, above in zip(b, previous, previous[1:]):
-            row.append(min(row[-1] + 1, above + 1, diagonal + (letter != other)))
-    return row[-1]
-
-
 @pytest.fixture(scope="module")
 def scored(spark):
     random = Random(1)
@@ -73,7 +64,9 @@ def test_dense_ranks_and_successors_span_the_whole_integer_range(scored):
 
 
 @pytest.mark.parametrize("rule", [EditRule(0.8), EditRule(0.85), EditRule(0.3, max_distance=3, max_length_gap=2)])
-def test_edit_distance_join_finds_exactly_the_brute_force_pairs(spark, rule):
+@pytest.mark.parametrize("tailored_from", [2, 256])
+def test_edit_distance_join_finds_exactly_the_brute_force_pairs(spark, monkeypatch, rule, tailored_from):
+    monkeypatch.setattr(text_joins, "_MIN_TAILORED_GROUP", tailored_from)
     random = Random(2)
     letters = "abAB é\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\U0001f68c"
     names = set()
@@ -96,6 +89,23 @@ def test_edit_distance_join_finds_exactly_the_brute_force_pairs(spark, rule):
     assert_same_rows(edit_distance_pairs(rows, rule).drop("similarity"), expected)
 
 
+@pytest.mark.parametrize("shape", ["GRAND CENTRAL AVENUE / {}", "G{} / GRAND CENTRAL AVENUE"])
+def test_names_that_share_most_of_their_text_pair_as_by_brute_force(spark, shape):
+    random = Random(7)
+    tails = sorted({"".join(random.choices("ABCDEFGH", k=random.choice([9] * 8 + [7, 10]))) for _ in range(400)})
+    names = frame(
+        spark, "name string, on_left boolean, on_right boolean", [(shape.format(tail), True, True) for tail in tails]
+    )
+    near = ((*sorted(map(shape.format, pair)), edits(*pair)) for pair in combinations(tails, 2))
+    assert_same_rows(
+        edit_distance_pairs(names, EditRule(0.8)).drop("similarity"), [pair for pair in near if pair[2] <= 5]
+    )
+
+    sets = {name: set(zip(name, name[1:], name[2:])) for name in map(shape.format, tails)}
+    scored = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in permutations(sets, 2))
+    assert_same_rows(trigram_pairs(names, 0.6), [pair for pair in scored if pair[2] >= 0.6])
+
+
 def scattered(random: Random, count: int) -> list[tuple[float, float]]:
     """Positions in a town, in a knot of a few metres, around the pole and astride the date line."""
     spots = [

@@ -1,17 +1,21 @@
 """Hot keys: results stay whole, and the plans spread the work."""
 
+from datetime import date, timedelta
 from random import Random
 
 from routeshift import DEFAULT_STUDY, Model
-from routeshift.operators import name_matching, reconcile, routes
+from routeshift.operators import lookups, name_matching, reconcile, routes
 from routeshift.operators.headways import headways
+from routeshift.primitives import skew
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
-from routeshift.primitives.skew import ROWS_PER_SALT, pair_join, split_crowded
+from routeshift.primitives.skew import ROWS_PER_SALT, pair_join, salted_join
+from routeshift.queries import service
 from routeshift.session import temporary_settings
 from routeshift.workspace import stage
-from tests.support import NO_BROADCAST, assert_same_rows, final_plan, frame
+from tests.support import NO_BROADCAST, assert_same_rows, final_plan, frame, write_tables
 
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -37,25 +41,63 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
 def test_salting_keeps_every_pair_once_and_spreads_a_hot_bucket(spark):
     left = spark.range(60).selectExpr("nullif(id % 20, 7) AS key", "id AS a")
     right = spark.range(18 * ROWS_PER_SALT).selectExpr("if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key", "id AS b")
-    with temporary_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, NO_BROADCAST | NO_COALESCING):
         pairs = pair_join(left, right, ["key"]).selectExpr("*", "spark_partition_id() AS task").collect()
     assert_same_rows([row[:3] for row in pairs], left.join(right, "key"))
     assert len({row.task for row in pairs if row.key == 0}) > 2
 
 
-def test_crowded_groups_are_set_apart_null_keys_included(spark):
-    rows = spark.range(100).selectExpr("CASE WHEN id < 30 THEN NULL WHEN id < 60 THEN 0 ELSE id END AS key")
-    assert [part.count() for part in split_crowded(rows, ["key"], 10)] == [40, 60]
+def test_any_number_of_crowded_keys_is_salted_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1)
+    left, right = spark.range(12_000).selectExpr("id AS key"), spark.range(240_000).selectExpr(
+        "id % 12000 AS key", "id"
+    )
+    with temporary_settings(spark, NO_BROADCAST | NO_COALESCING):
+        pairs = pair_join(left, right, ["key"]).selectExpr("*", "spark_partition_id() AS task")
+        spreads = summarize(pairs, ["key"], n="count(*)", shared="min(task) < max(task)").groupBy("n", "shared").count()
+        assert "Broadcast" not in final_plan(spreads)
+        assert_same_rows(spreads, [(20, True, 12_000)])
 
 
-def test_both_ways_to_find_headways_agree(spark, odd_dir):
+def test_a_flood_of_copies_only_adds_zero_headways(spark, odd_dir):
     arrivals = stage(Model.from_folder(spark, odd_dir).coded_arrivals, "arrivals")
-    timed = arrivals.where("arrival_s IS NOT NULL").orderBy("trip_id", "stop_sequence").limit(1)
+    timed = arrivals.where("arrival_s IS NOT NULL").orderBy("trip_id", "stop_sequence", "arrival_s").limit(1)
     flooded = stage(arrivals.union(timed.selectExpr("*", "explode(sequence(1, 25000))").drop("col")), "arrivals")
-    plain = headways(flooded, DEFAULT_STUDY).drop("tie_break").collect()
-    assert len(plain) == flooded.count()
-    for max_sorted in (0, 2):
-        assert_same_rows(headways(flooded, DEFAULT_STUDY, max_sorted).drop("tie_break"), plain)
+    plain = headways(arrivals, DEFAULT_STUDY).drop("tie_break")
+    copy = timed.selectExpr("*", "0 AS s_until_next_arrival").select(*plain.columns).first()
+    assert_same_rows(headways(flooded, DEFAULT_STUDY).drop("tie_break"), plain.collect() + [copy] * 25_000)
+
+
+def test_the_calls_of_one_huge_trip_meet_its_platforms_in_several_tasks(spark):
+    calls = spark.range(6 * ROWS_PER_SALT).selectExpr(
+        "'hot' AS trip_id", "string(id) AS stop_id", "id AS stop_sequence"
+    )
+    with temporary_settings(spark, NO_BROADCAST | NO_COALESCING):
+        segments = lookups.journey_segment(calls, calls, after=0, before=3).selectExpr(
+            "*", "spark_partition_id() AS task"
+        )
+        rows = segments.collect()
+    assert_same_rows([row[:3] for row in rows], [(str(n), "hot", at) for n in range(6 * ROWS_PER_SALT) for at in "12"])
+    assert len({row.task for row in rows}) > 2
+
+
+def test_a_salted_join_parts_even_copies_of_one_row(spark):
+    copies = spark.range(2000).selectExpr("'hot' AS trip_id", "rand(0) AS lot")
+    with temporary_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(copies, frame(spark, "trips", [("hot", "7")]), ["trip_id"], "inner", by="lot", salts=8)
+        tasks = [row[0] for row in joined.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 2000 and len(set(tasks)) > 2
+
+
+def test_far_off_end_dates_make_each_date_once_in_several_tasks(spark, tmp_path):
+    starts = [date(2025, 1, 1) + timedelta(days) for days in range(300)]
+    calendar = [(str(day), 1, 1, 1, 1, 1, 1, 0, f"{day:%Y%m%d}", "20991231") for day in starts]
+    folder = write_tables(tmp_path, calendar=[*calendar, ("last", 0, 0, 0, 0, 1, 0, 0, "99991230", "99991231")])
+    rows = service.daily_service_levels(spark, folder).selectExpr("*", "spark_partition_id() AS task").collect()
+    days = (starts[0] + timedelta(days) for days in range((date(2100, 1, 1) - starts[0]).days))
+    expected = [(day, min((day - starts[0]).days + 1, 300)) for day in days if day.weekday() < 6]
+    assert_same_rows([row[:2] for row in rows], [*expected, (date.max, 1)])
+    assert len({row.task for row in rows if row.service_date.year == 2050}) > 2
 
 
 def test_a_very_common_name_needs_no_quadratic_pairs(spark):

@@ -4,7 +4,9 @@ import pytest
 
 from routeshift import Model, register_sql
 from routeshift.queries import lookups
-from tests.support import assert_same_rows, final_plan, write_tables
+from routeshift.queries.catalog import definition_sql
+from routeshift.session import temporary_settings
+from tests.support import NO_BROADCAST, assert_matches_sql, assert_same_rows, final_plan, recorded_jobs, write_tables
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -33,6 +35,11 @@ def test_sql_and_python_lookups_agree(spark, odd_dir, call, options):
     assert_same_rows(rows, getattr(lookups, call.split("(")[0])(spark, odd_dir, **options))
 
 
+@pytest.mark.parametrize("name", ["route_trip_details", "related_stops", "related_stops_ranked"])
+def test_the_plans_for_one_id_give_the_defined_rows_for_every_id(spark, odd_dir, name):
+    assert assert_matches_sql(spark.table(f"all_{name}"), odd_dir, definition_sql(name)) > 0
+
+
 def test_a_trip_is_listed_in_order_and_its_id_reaches_the_scan(spark, odd_dir):
     trip_id = spark.sql("SELECT mode(trip_id, true) FROM stop_times").first()[0]
     calls = lookups.trip_stop_details(spark, odd_dir, trip_id=trip_id).collect()
@@ -42,6 +49,26 @@ def test_a_trip_is_listed_in_order_and_its_id_reaches_the_scan(spark, odd_dir):
     assert f"EqualTo(trip_id,{trip_id})" in final_plan(from_sql)
 
 
+def test_registering_and_planning_a_lookup_read_no_data(spark, odd_dir):
+    with recorded_jobs(spark) as jobs, temporary_settings(spark, NO_BROADCAST):
+        register_sql(Model.from_folder(spark, odd_dir))
+        lookups.route_trip_details(spark, odd_dir, route_id="7")
+        lookups.related_stops(spark, odd_dir, stop_code="C9")
+        lookups.related_stops_ranked(spark, odd_dir, stop_code="C9")
+    assert jobs == []
+
+
+@pytest.mark.parametrize("name", ["route_trip_details", "related_stops", "related_stops_ranked"])
+def test_the_argument_restricts_the_calls_before_any_aggregate(spark, name):
+    nodes, over_calls = [spark.sql(f"SELECT * FROM {name}('needle')")._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += (node.children().apply(index) for index in range(node.children().size()))
+        if node.nodeName() in ("Aggregate", "Window") and "stop_sequence" in node.toString():
+            over_calls.append(node.toString())
+    assert over_calls and all("needle" in subtree for subtree in over_calls)
+
+
 def test_lookups_compose_with_pivots_and_views(spark, model):
     pivoted = spark.sql(
         """SELECT * FROM (SELECT service_id, source, n_stops FROM route_trip_details('10'))
