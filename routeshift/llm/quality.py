@@ -123,7 +123,8 @@ def assess_quality(
     of its language lies from ``min_perplexity`` to ``max_perplexity``: below is monotony, above is noise.
 
     Null and empty texts have no words, and fail. A language without any plain prose has null bounds and keeps
-    nothing. Copies count as often as they occur, and get the same verdict.
+    nothing. Copies count as often as they occur, and get the same verdict. Plain prose is part of the model that
+    scores it, so prose under the wrong label can pass; finding that is the job of language identification.
 
     Args:
         max_languages: This many of the most frequent labels get a model each. Rows with a null or any other label
