@@ -155,8 +155,10 @@ class _HashArray:
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         if not len(self.hashes):
             return np.full(len(hashes), default)
-        places = np.searchsorted(self.hashes[:-1], hashes)
-        return np.where(self.hashes[places] == hashes, self.values[places], default)
+        # Bisection is several times faster when it is asked in order.
+        asked, back = np.unique(hashes, return_inverse=True)
+        places = np.searchsorted(self.hashes[:-1], asked)
+        return np.where(self.hashes[places] == asked, self.values[places], default)[back]
 
 
 def _hash(language: np.ndarray, length: np.ndarray | int, gram: np.ndarray) -> np.ndarray:
