@@ -20,7 +20,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+))["']?)?""")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,}")
 _SEPARATORS = {f"{slash}{name}": "\0" for name in _BLOCKS for slash in ("", "/")}
 
 
@@ -33,7 +33,7 @@ class Page(NamedTuple):
 
 def _unescape(text: str) -> str:
     """Python refuses to read a number of thousands of digits, which names no character anyway."""
-    return html.unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_ENTITY.sub("&#0", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:

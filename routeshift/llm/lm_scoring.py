@@ -32,7 +32,7 @@ _END = ""
 _ENDING_BYTES = 3
 # Lanes are few enough for about this many updates per slice of training data, within these bounds.
 _UPDATES_PER_SLICE, _MIN_LANES, _MAX_LANES = 64, 8, 512
-# How finely documents are dealt into training rounds.
+# How finely documents are dealt into training phases.
 _LOTS = 1024
 
 
@@ -46,9 +46,9 @@ class ModelSettings:
         endings: The units into which all other words are hashed by their last three bytes.
         classes: The most classes of the output softmax.
         window: The steps through which errors are propagated back.
-        rounds: For each round, its part of the training documents and its learning rate. In a round every task
-            improves the weights on its own documents, and the results are averaged. Short first rounds let the
-            tasks agree on what the state means. Together the rounds cover every training document once.
+        phases: For each phase, its part of the training documents and its learning rate. In a phase every task
+            improves the weights on its own documents, and the results are averaged. Short first phases let the
+            tasks agree on what the state means. Together the phases cover every training document once.
         common_words: The most words whose counts are broadcast. The others get theirs by a join, so this changes
             the cost and never the result, as long as it is well above ``words``.
     """
@@ -58,7 +58,7 @@ class ModelSettings:
     endings: int = 512
     classes: int = 24
     window: int = 16
-    rounds: tuple[tuple[float, float], ...] = ((1, 0.03), (3, 0.015), (12, 0.005))
+    phases: tuple[tuple[float, float], ...] = ((1, 0.03), (3, 0.015), (12, 0.005))
     common_words: int = 2**19
     seed: int = 0
 
@@ -160,7 +160,7 @@ def _improve(trainer: partial, slices: Iterator[Sequence[pa.Array]]) -> Iterator
 def _train(documents: DataFrame, vocabulary: _Vocabulary, settings: ModelSettings) -> np.ndarray:
     """Local training with weight averaging. Spark sums the tasks' weights, so only their mean is collected."""
     weights = vocabulary.network.initial_weights(vocabulary.masses, settings.seed)
-    parts, rates = zip(*settings.rounds)
+    parts, rates = zip(*settings.phases)
     edges = np.rint(np.cumsum([0, *parts]) * _LOTS / sum(parts)).astype(int)
     for first, beyond, rate in zip(edges, edges[1:], rates):
         trainer = partial(Trainer, vocabulary.network, weights, rate, window=settings.window)

@@ -15,7 +15,7 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, run
 from tests.support import assert_same_rows, frame
 
 NETWORK = Network(hidden=5, class_bounds=(0, 1, 4, 9), end=2)
-SMALL = ModelSettings(hidden=8, words=12, endings=16, classes=4, rounds=((1, 0.03), (1, 0.01)))
+SMALL = ModelSettings(hidden=8, words=12, endings=16, classes=4, phases=((1, 0.03), (1, 0.01)))
 
 
 def random_weights(random: np.random.Generator) -> np.ndarray:
@@ -85,7 +85,7 @@ def test_an_untrained_network_shares_out_all_probability(spark):
     """With a rate of zero tokens are independent, so a one-word text reveals the probability of its word."""
     words = ["a", "b", "c", "d", "unseen"]
     docs = documents(spark, ["", *words, "a a a b b c d"])
-    settings = ModelSettings(words=2, endings=1, classes=2, rounds=((1, 0.0),))
+    settings = ModelSettings(words=2, endings=1, classes=2, phases=((1, 0.0),))
     end, *singles = (10**row.score for row in by_id(score_documents(docs, F.expr("doc_id = 6"), settings))[:-1])
     assert end + sum(singles) / end == pytest.approx(1, abs=1e-5)
 
