@@ -16,6 +16,7 @@ from routeshift.llm.piece_codec import encode_pieces
 from routeshift.llm.quality import assess_quality
 from routeshift.llm.queries import load_piece_model, read_table
 from routeshift.llm.simhash import near_duplicate_groups
+from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.workspace import ScratchFolder, stage, temporary_staging
 
@@ -31,9 +32,9 @@ def _boxed(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("key"), "text", "lang", F.struct("*").alias("document"))
 
 
-def _without(boxed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Staging the keys lets their true size decide whether the documents have to be shuffled."""
-    return lookup_join(boxed.select("key", "document"), stage(keys.toDF("key").distinct(), "rejected"), ["key"], "anti")
+def _select(boxed: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join. Staging the keys lets their true size decide whether the documents must be shuffled."""
+    return lookup_join(boxed.select("key", "document"), stage(keys.toDF("key"), "keys"), ["key"], how)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +58,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row of each group of near duplicates: that with the least id, and only once if it is repeated."""
     boxed = _boxed(docs)
     groups = near_duplicate_groups(boxed, doc_id="key", shingle_words=3, max_distance=2)
-    leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
-    # Both steps go by the key, so the documents are shuffled once.
-    once = boxed.select("key", "document").dropDuplicates(["key"])
-    return once.join(leaders.distinct(), "key", "semi").select("document.*")
+    fates = summarize(groups, ["doc_id"], leads="bool_and(doc_id = component_id)", repeated="count(*) > 1")
+    surplus = stage(fates.where("repeated OR NOT leads"), "surplus")
+    kept, repeated_leaders = _select(boxed, surplus.select("doc_id"), "anti"), surplus.where("leads").select("doc_id")
+    if not repeated_leaders.isEmpty():
+        kept = kept.union(_select(boxed, repeated_leaders, "semi").dropDuplicates(["key"]))
+    return kept.select("document.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the ``benchmark`` table."""
     boxed = _boxed(docs)
     overlaps = find_overlaps(boxed, read_table(spark, sf_dir, "benchmark"), doc_id="key")
-    return _without(boxed, overlaps.select("doc_id")).select("document.*")
+    return _select(boxed, overlaps.select("doc_id").distinct(), "anti").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
