@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,12 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit all actions at once, so that small writes fill the cores that a large one leaves idle.
 
-    The caller's job group and scheduler pool carry over. The first failure is raised once all have ended.
+    The caller's job group, scheduler pool and staging scope carry over. The first failure is raised once all have
+    ended.
     """
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: future.result() for name, future in running.items()}

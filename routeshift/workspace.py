@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark import SparkFiles
@@ -121,7 +122,7 @@ class ScratchFolder(OwnFolder):
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         super().__init__(spark, workspace(spark), purpose)
-        self._scope = _open_scopes[-1] if _open_scopes else set()
+        self._scope = _scope.get(set())
         self._scope.add(self)
 
     def discard(self) -> None:
@@ -142,7 +143,7 @@ class StagedTable(ScratchFolder):
         self.rows = self._spark.read.schema(rows.schema).parquet(self.path)
 
 
-_open_scopes: list[set[ScratchFolder]] = []
+_scope: ContextVar[set[ScratchFolder]] = ContextVar("staging_scope")
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -152,12 +153,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def temporary_staging() -> Iterator[None]:
-    """Remove the intermediate data that this process writes during the block. Consume results inside it."""
+    """Remove the intermediate data that the block writes when it ends. Consume results inside it.
+
+    Jobs that other threads run at the same time are not affected.
+    """
     scope: set[ScratchFolder] = set()
-    _open_scopes.append(scope)
+    outer = _scope.set(scope)
     try:
         yield
     finally:
-        _open_scopes.pop()
+        _scope.reset(outer)
         for folder in list(scope):
             folder.discard()

@@ -1,7 +1,9 @@
 """Readers, writers and the jobs that go from files to files."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from routeshift.operators.wards import ward_extents
 from routeshift.plans import load, stop_updates
 from routeshift.plans.export import DATASETS
 from routeshift.plans.ingest import ingest_wards
+from routeshift.primitives.concurrency import run_together
 from routeshift.queries import audits, intake, stations
 from routeshift.queries.catalog import definition_sql
 from routeshift.session import temporary_settings
@@ -23,7 +26,7 @@ from routeshift.sources.geojson import parse_zones
 from routeshift.sources.parquet_files import publish_parquet
 from routeshift.sources.releases import PendingRelease, list_releases
 from routeshift.sources.upserts import UpsertTable
-from routeshift.workspace import fresh_folder, stage, temporary_staging, workspace
+from routeshift.workspace import StagedTable, exists, fresh_folder, stage, temporary_staging, workspace
 from tests.support import assert_matches_sql, assert_same_rows, csv_lines, final_plan, frame
 
 # A made-up feed with shuffled, extra and missing columns, a byte-order mark, CRLF and no final line end.
@@ -141,6 +144,13 @@ def test_staged_tables_go_to_the_checkpoint_folder_and_only_they_are_removed(spa
     assert [path.name.split("-")[0] for path in tmp_path.glob("routeshift/*")] == ["earlier"]
 
 
+def test_a_staging_block_covers_its_own_side_jobs_but_not_those_of_other_threads(spark):
+    with ThreadPoolExecutor(1) as pool, temporary_staging():
+        theirs = pool.submit(StagedTable, spark.range(3), "theirs").result()
+        own = run_together(spark, {"own": partial(StagedTable, spark.range(3), "own")})["own"]
+    assert exists(spark, theirs.path) and not exists(spark, own.path)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
