@@ -19,6 +19,8 @@ from routeshift.workspace import lasting_folder, write_bytes
 SMALL_SLICE = 2**19
 # Work that is done once per distinct word of a slice gains from more text at a time.
 LARGE_SLICE = 2**22
+# Tokenizers and tries make objects of some hundreds of bytes per token, so they get this much text at a time.
+TINY_SLICE = 2**16
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -49,7 +51,7 @@ def batch_column(
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for arrays in _slices(batch if isinstance(batch, tuple) else (batch,), slice_bytes):
+            for arrays in slice_batch(batch if isinstance(batch, tuple) else (batch,), slice_bytes):
                 yield pa.record_batch(dict(shared.value(*arrays))).to_struct_array()
 
     # The mark only keeps the optimiser from copying the call into filters, which would compute it twice.
@@ -67,7 +69,7 @@ def map_slices(
     shared = _share(rows.sparkSession, function)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (arrays for batch in batches for arrays in _slices(batch.columns, slice_bytes))
+        slices = (arrays for batch in batches for arrays in slice_batch(batch.columns, slice_bytes))
         return (pa.record_batch(dict(columns)) for columns in shared.value(slices))
 
     return rows.mapInArrow(apply, schema)
@@ -96,15 +98,15 @@ def with_results(rows: DataFrame, keep: Sequence[str], results: Column) -> DataF
     return with_carried(rows.select(*carried(keep), results.alias("results")), keep, "results.*")
 
 
-def _slices(arrays: Sequence[pa.Array], limit: int) -> Iterator[Sequence[pa.Array]]:
+def slice_batch(arrays: Sequence[pa.Array], limit: int) -> Iterator[Sequence[pa.Array]]:
     """Cut a batch until every part has at most ``limit`` bytes or a single row."""
     rows = len(arrays[0])
     parts = min(rows, sum(array.nbytes for array in arrays) // limit + 1)
-    if parts == 1:
+    if parts <= 1:
         yield arrays
         return
     for part in range(parts):
-        yield from _slices([array[rows * part // parts : rows * (part + 1) // parts] for array in arrays], limit)
+        yield from slice_batch([array[rows * part // parts : rows * (part + 1) // parts] for array in arrays], limit)
 
 
 def _share(spark: SparkSession, function: Callable) -> Broadcast:

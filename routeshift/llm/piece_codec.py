@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 import numpy as np
@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from routeshift.llm.batches import LARGE_SLICE, Columns, batch_column, column, text_of, with_results
+from routeshift.llm.batches import (
+    LARGE_SLICE,
+    TINY_SLICE,
+    Columns,
+    batch_column,
+    column,
+    slice_batch,
+    text_of,
+    with_results,
+)
 from routeshift.llm.piece_model import METASPACE, Algorithm, PieceKind, PieceModel
 from routeshift.llm.ragged import Ragged, nest
 from routeshift.llm.word_cache import CLAUSE_ENDS, WordCache, clause_ends, cut_at, join_parts, spaces_after_words
 from routeshift.llm.words import distinct_runs
 
-# Both libraries make several objects per word, so they are given this many words at a time.
-_WORDS_PER_CALL = 4096
-
 
 def _cleaner(model: PieceModel) -> list[normalizers.Normalizer]:
     """The part of a model's normalisation that comes before spaces are marked."""
@@ -113,10 +119,6 @@ class PreTokenizer:
         return distinct.view(pa.string()), parts
 
 
-def _portions(items: pa.Array) -> Iterator[pa.Array]:
-    return (items[at : at + _WORDS_PER_CALL] for at in range(0, max(len(items), 1), _WORDS_PER_CALL))
-
-
 class PieceCodec:
     """Encodes and decodes batches, giving each distinct word or piece to the libraries once.
 
@@ -164,7 +166,7 @@ class PieceCodec:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         results = []
-        for portion in _portions(words):
+        for (portion,) in slice_batch([words], TINY_SLICE):
             strings = portion.to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             differs = np.fromiter(map(list.__ne__, ids, self._original.encode(strings, num_threads=1)), bool)
@@ -216,6 +218,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Each row's ``ids``, their number ``n_tokens``, and their ``parity`` with ``sentencepiece``, without a shuffle.
 
+    Parity means that the original library gives the same ids for every normalised word of the text.
+
     No control piece is added, and a text such as ``<s>`` is ordinary text. Null and empty texts have no ids. Under a
     unigram model, parity can fail where two segmentations score the same, since the libraries round differently.
 

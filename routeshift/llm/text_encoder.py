@@ -9,12 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
+from routeshift.llm.batches import TINY_SLICE, slice_batch
 from routeshift.llm.ragged import Ragged
 from routeshift.llm.word_cache import CLAUSE_ENDS, WordCache, clause_ends, cut_at, join_parts, spaces_after_words
 
 # The library has a high cost per text, so distinct words are handed to it as texts of this many words.
 _WORDS_PER_TEXT = 32
-_TEXTS_PER_CALL = 64
 # A space and Latin or Cyrillic letters, which the byte-level split pattern always leaves in one piece.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 
@@ -87,11 +87,13 @@ class TextEncoder:
         return join_parts(self._cache.get(distinct, self._encode_words), parts)
 
     def _encode_whole(self, tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-        strings, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(strings), _TEXTS_PER_CALL):
-            portion = strings[start : start + _TEXTS_PER_CALL]
-            ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(portion, add_special_tokens=False)]
-        return Ragged.of_lists(ids, np.min_scalar_type(self.largest_id))
+        values, lengths = [], []
+        for (portion,) in slice_batch([texts], TINY_SLICE):
+            encodings = tokenizer.encode_batch_fast(portion.to_pylist(), add_special_tokens=False)
+            ids = Ragged.of_lists([encoding.ids for encoding in encodings], np.min_scalar_type(self.largest_id))
+            values.append(ids.values)
+            lengths.append(ids.lengths)
+        return Ragged.of_lengths(np.concatenate(values), np.concatenate(lengths))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)

@@ -3,21 +3,23 @@
 import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from routeshift.llm.batches import LARGE_SLICE, Columns, batch_column, text_of, with_results
+from routeshift.llm.batches import LARGE_SLICE, TINY_SLICE, Columns, batch_column, slice_batch, text_of, with_results
 from routeshift.llm.piece_codec import PreTokenizer
 from routeshift.llm.piece_model import METASPACE, Algorithm, PieceModel
+from routeshift.llm.ragged import Ragged
 from routeshift.llm.word_cache import WordCache
 
 # How far below the worst piece SentencePiece scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
-# Sorted pre-tokens go into one trie in runs of this many, which bounds its size and loses few shared prefixes.
-_WORDS_PER_TRIE = 2048
+# Text without spaces makes long pre-tokens. Beyond this length they are cut wherever no piece could cross.
+_LONG_PRE_TOKEN = 64
 # The key under which a trie node holds the number of the pre-token that ends there.
 _TERMINAL = ""
 
@@ -53,20 +55,34 @@ class UnigramCounter:
             for text in beginnings
         }
 
+    @cached_property
+    def _bigrams(self) -> set[str]:
+        return {first + second for piece in self._scores for first, second in pairwise(piece)}
+
     def count(self, texts: pa.Array) -> Columns:
         distinct, parts = self._pre_tokenizer.split(texts)
         counts = self._counts.get(distinct, self.count_pre_tokens).to_numpy()
         return {"n_tokens": parts.translate(counts).sums(), "n_pre_tokens": parts.lengths}
 
     def count_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
-        marked = pc.replace_substring(pre_tokens, " ", METASPACE).dictionary_encode()
-        order = pc.sort_indices(marked.dictionary).to_numpy()
-        counts = np.zeros(len(order), np.int32)
-        for start in range(0, len(order), _WORDS_PER_TRIE):
-            run = order[start : start + _WORDS_PER_TRIE]
-            words = marked.dictionary.take(run).to_numpy(zero_copy_only=False)
-            counts[run] = self._terminal_counts(_trie(words), len(run))
-        return pa.array(counts).take(marked.indices)
+        """Sorted pre-tokens go into one trie a run at a time, which bounds its size and parts few shared prefixes."""
+        marked = pc.replace_substring(pre_tokens, " ", METASPACE).to_numpy(zero_copy_only=False)
+        parts = pa.array(map(self._parts, marked), pa.list_(pa.string()))
+        coded = parts.values.dictionary_encode()
+        order, counts = pc.sort_indices(coded.dictionary).to_numpy(), np.zeros(len(coded.dictionary), np.int32)
+        counts[order] = [
+            count
+            for (run,) in slice_batch([coded.dictionary.take(order)], TINY_SLICE)
+            for count in self._terminal_counts(_trie(run.to_numpy(zero_copy_only=False)), len(run))
+        ]
+        return pa.array(Ragged(counts[coded.indices.to_numpy()], parts.offsets.to_numpy()).sums(), pa.int32())
+
+    def _parts(self, word: str) -> list[str]:
+        if len(word) <= _LONG_PRE_TOKEN:
+            return [word]
+        known, crossed = self._scores, self._bigrams
+        cuts = [at for at in range(1, len(word)) if word[at] in known and word[at - 1 : at + 1] not in crossed]
+        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
 
     def _terminal_counts(self, root: dict, size: int) -> list[int]:
         """Walk the trie depth first, extending the Viterbi recursion by one character at each node.

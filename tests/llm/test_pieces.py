@@ -29,6 +29,7 @@ from tests.support import frame
 TEXTS = [
     *(text or "" for text in ODD_TEXTS),
     *random_texts(Random(1), "aabbé  ", 300),
+    *random_texts(Random(1), "aabbéé7日ᚠ", 30, longest=600),
     *random_texts(
         Random(2), ["a", "b", "é", " ", "    ", "\n", "\r", ".", ",", "=", "-", "ﬁ", "①", "日", "ᚠ", "\xa0"], 600
     ),
