@@ -10,10 +10,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from routeshift.config import Study
+from routeshift.functions.geo import distance_m
 from routeshift.functions.literals import literal
 from routeshift.operators.arrivals import with_windows
 from routeshift.operators.trips import LABEL
-from routeshift.primitives.groups import summarize
+from routeshift.primitives.groups import best_per_group, summarize
 from routeshift.primitives.joins import lookup_join, measured
 from routeshift.primitives.proximity import nearest_within
 from routeshift.workspace import stage
@@ -25,6 +26,8 @@ _FAULTS = ("mislabelled_calendar", "doubled_arrivals", "missing_code", "wrong_co
 
 # A platform that appears this close to a namesake that disappears is taken for the same one.
 _SAME_PLACE_M = 15
+# The platforms of one station lie no farther than this from its main one.
+_SAME_STATION_M = 300
 
 _SIDES = ("old", "new")
 _PEERS = ("entity_kind", "service_id")
@@ -65,17 +68,36 @@ def _platform_counts(
     return summarize(moments, ["service_id", "route_id", "stop_id"], **totals)
 
 
-def _recoded_platforms(platforms: DataFrame, counts: DataFrame) -> DataFrame:
-    """Platforms that replace one of their name and position but not of its ``station``, with that ``old_station``."""
-    served = summarize(counts, ["stop_id"], is_old="sum(single_old) > 0", is_new="sum(single_new) > 0")
+def _miscoded_platforms(platforms: DataFrame, counts: DataFrame) -> DataFrame:
+    """The platforms whose ``station`` looks wrong, with the ``true_station`` that they belong to, or null if unknown.
+
+    A platform may lie at a station whose code differs only in leading zeros, or far from the station whose code it
+    has. Or it may take the name and place of a sound platform that is no longer served, but not its code.
+    """
+    served = summarize(counts, ["stop_id"], old="sum(single_old)", new="sum(single_new)")
     placed = platforms.where("station IS NOT NULL AND stop_name IS NOT NULL AND (lat != 0 OR lon != 0)")
-    changed = stage(lookup_join(served.where("is_old != is_new"), placed, ["stop_id"], hot_keys=False), "platforms")
-    gone = changed.where("is_old")
-    strangers = lookup_join(
-        changed.where("is_new"), gone.select("station", "stop_name"), ["station", "stop_name"], "anti"
-    )
-    nearest = nearest_within(strangers, gone.selectExpr("*", "station AS label"), _SAME_PLACE_M, ["stop_name"])
-    return lookup_join(strangers, nearest, ["stop_name", "lat", "lon"]).selectExpr("stop_id", "label AS old_station")
+    known = stage(lookup_join(served, placed, ["stop_id"], hot_keys=False), "platforms")
+
+    twins = _beside_main_platform(known, "trim(LEADING '0' FROM station)").where("is_near AND station != main.station")
+    strays = _beside_main_platform(known, "station").where("NOT is_near AND stop_name != main.stop_name")
+    found = twins.selectExpr("stop_id", "main.station AS label").union(strays.selectExpr("stop_id", "NULL"))
+    found = stage(found, "miscoded")
+
+    labelled = known.withColumnRenamed("station", "label")
+    gone = lookup_join(labelled.where("old > 0 AND new = 0"), found, ["stop_id"], "anti")
+    arrived = labelled.where("old = 0 AND new > 0")
+    strangers = lookup_join(arrived, gone.select("label", "stop_name"), ["label", "stop_name"], "anti").drop("label")
+    nearest = nearest_within(strangers, gone, _SAME_PLACE_M, ["stop_name"])
+    reissued = lookup_join(strangers, nearest, ["stop_name", "lat", "lon"]).select("stop_id", "label")
+    return summarize(found.union(reissued), ["stop_id"], true_station="min(label)", miscoded="true")
+
+
+def _beside_main_platform(platforms: DataFrame, key: str) -> DataFrame:
+    """Add the platform ``main`` that has the most service in both versions among those with the same key."""
+    keyed = platforms.selectExpr("*", f"{key} AS key")
+    mains = best_per_group(keyed, ["key"], ["-least(old, new)", "-old", "-new", "stop_id"])
+    paired = lookup_join(keyed, mains.selectExpr("key", "struct(station, stop_name, lat, lon) AS main"), ["key"])
+    return paired.selectExpr("*", f"{distance_m('lat', 'lon', 'main.lat', 'main.lon')} <= {_SAME_STATION_M} AS is_near")
 
 
 def service_counts(
@@ -85,20 +107,19 @@ def service_counts(
 
     The two trip tables are ``arrival_trips`` of the model under review and of one with the exact calendar. In
     the last two views an uncoded platform counts for the station of the same name, if there is only one. In the last,
-    a platform that takes the name and place of one that is no longer served counts for that one's station, whatever
-    its own code says: it may have lost a leading zero, or been given another stop's code.
+    a platform that has lost a leading zero or been given another stop's code counts where it belongs.
     """
     namesakes = summarize(stops, ["stop_name"], sole_code="if(min(stop_code) = max(stop_code), min(stop_code), NULL)")
     platforms = lookup_join(stops, namesakes, ["stop_name"], "left").selectExpr(
         "*", "stop_lat AS lat", "stop_lon AS lon", "coalesce(stop_code, sole_code) AS station"
     )
     counts = stage(_platform_counts(stop_times, reported_trips, running_trips, study), "platform-counts")
-    recoded = lookup_join(platforms, _recoded_platforms(platforms, counts), ["stop_id"], "left", hot_keys=False)
+    recoded = lookup_join(platforms, _miscoded_platforms(platforms, counts), ["stop_id"], "left", hot_keys=False)
     entities = lookup_join(counts, recoded, ["stop_id"], "left").selectExpr(
         "*",
         """stack(3, 'route', route_id, true, true, true,
-                    'station', station, stop_code IS NOT NULL, true, old_station IS NULL,
-                    'station', old_station, false, false, true)
+                    'station', station, stop_code IS NOT NULL, true, miscoded IS NULL,
+                    'station', true_station, false, false, true)
            AS (entity_kind, entity_id, as_given, once_coded, once_repaired)""",
     )
     sums = {view: ("as_given", view) for view in _COUNTED_VIEWS}

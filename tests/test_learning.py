@@ -224,11 +224,12 @@ def test_wrong_codes_are_suspect_and_a_real_closure_is_not(spark, tmp_path):
         for service, code in zip(("old", "new"), codes[name])
     ]
     stops.append(("FORD SOUTH/old", "0901", "FORD", stops[-1][3], 7.0001))
+    # A new stop far away has the code of road 8, and a second platform of road 9 returns with a leading zero.
+    stops.append(("FAR/new", "8", "FAR", 46.0, 7.0))
+    stops += [("BAY/old", "9", "BAY 1", 45.0901, 7.0), ("WAY/new", "09", "BAY ONE", 45.0902, 7.0)]
     calls = [(f"{stop[0]}/{minute}", f"08:{minute:02}:00", None, stop[0], 1) for stop in stops for minute in range(20)]
     trips = [(call[0], "7", call[0].split("/")[1]) for call in calls]
     feed = write_tables(tmp_path, calendar=CALENDAR, stops=stops, trips=trips, stop_times=calls)
     flagged = learned.flag_suspect_service_changes(spark, feed).where("verdict != 'normal'")
-    assert_same_rows(
-        flagged.select("entity_id", "verdict", "likely_fault"),
-        [*((code, "suspect", "wrong_code") for code in ("0512", "512", "0777", "7")), ("0901", "withdrawn", None)],
-    )
+    suspect = [(code, "suspect", "wrong_code") for code in ("0512", "512", "0777", "7", "8", "9", "09")]
+    assert_same_rows(flagged.select("entity_id", "verdict", "likely_fault"), [*suspect, ("0901", "withdrawn", None)])
