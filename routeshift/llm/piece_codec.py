@@ -146,6 +146,10 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model.without_normalization())
 
+    @cached_property
+    def _whole_original(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._serialized)
+
     @cached_property
     def _piece_texts(self) -> pa.Array:
         return pa.array(self._tokenizer.decode_batch([[number] for number in range(len(self._model.pieces))]))
@@ -164,6 +168,11 @@ class PieceCodec:
         ids, differs = self._encoded.get(distinct, self._encode_words).flatten()
         return join_parts(ids, parts), parts.translate(differs.to_numpy(zero_copy_only=False)).sums() == 0
 
+    def agrees_on_whole(self, texts: pa.Array, ids: Ragged) -> np.ndarray:
+        """Whether ``sentencepiece`` gives these ids when it normalises and encodes each whole text by itself."""
+        theirs = map(self._whole_original.encode, texts.to_pylist())
+        return np.fromiter(map(np.array_equal, theirs, np.split(ids.values, ids.bounds[1:-1])), bool)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         results = []
         for (portion,) in slice_batch([words], TINY_SLICE):
@@ -196,8 +205,10 @@ class PieceCodec:
         return pa.concat_arrays([self._piece_texts, pa.array(decoded)]).take(places)
 
 
-def _encode(codec: PieceCodec, round_trip: bool, texts: pa.Array) -> Columns:
+def _encode(codec: PieceCodec, round_trip: bool, strict_parity: bool, texts: pa.Array) -> Columns:
     ids, parity = codec.encode(texts)
+    if strict_parity:
+        parity = codec.agrees_on_whole(texts, ids)
     columns = {"ids": ids.to_lists(), "n_tokens": ids.lengths, "parity": parity}
     return columns | {"round_trip": pc.equal(codec.decode(ids), texts)} if round_trip else columns
 
@@ -214,6 +225,7 @@ def encode_pieces(
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
     round_trip: bool = False,
+    strict_parity: bool = False,
     threads: int = 2,
 ) -> DataFrame:
     """Each row's ``ids``, their number ``n_tokens``, and their ``parity`` with ``sentencepiece``, without a shuffle.
@@ -226,9 +238,11 @@ def encode_pieces(
     Args:
         round_trip: Also decode the ids, and say in a column of this name whether the text came back. It does not
             where the model normalises it or lacks a character, nor if it holds U+2581, which turns into a space.
+        strict_parity: Compare whole texts instead of words, which also checks the normaliser and the cuts between
+            words. It doubles the cost, and is worth that when a model is first used.
     """
     fields = "ids array<int>, n_tokens long, parity boolean" + ", round_trip boolean" * round_trip
-    encode = partial(_encode, PieceCodec(model, threads), round_trip)
+    encode = partial(_encode, PieceCodec(model, threads), round_trip, strict_parity)
     return with_results(
         docs, keep, batch_column(docs.sparkSession, encode, fields, text_of(text), slice_bytes=LARGE_SLICE)
     )

@@ -95,7 +95,9 @@ def test_unigram_models_give_the_ids_and_texts_of_sentencepiece(unigram):
 def test_a_difference_from_sentencepiece_is_reported():
     """A run of unknown characters is one piece, unless it has to be cut because it spells a control piece."""
     codec = PieceCodec(unigram_model({"▁": -1.0, "a": -1.0}, byte_fallback=False, tidy_spaces=False))
-    assert codec.encode(pa.array(["a a", "a <s>"]))[1].tolist() == [True, False]
+    texts = pa.array(["a a", "a <s>"])
+    ids, parity = codec.encode(texts)
+    assert parity.tolist() == codec.agrees_on_whole(texts, ids).tolist() == [True, False]
 
 
 def test_control_unknown_and_byte_pieces_decode_as_in_sentencepiece(model):
@@ -109,7 +111,7 @@ def test_tables_of_odd_rows_round_trip(spark, model):
     texts = [*ODD_TEXTS, prose(Random(4), 700_000)]
     rows = [*enumerate(texts), (None, "a▁b"), (None, "a▁b")]
     docs = with_extra_columns(frame(spark, DOCUMENTS, rows), "ids", "parity")
-    encoded = encode_pieces(docs, model, keep=["doc_id", "ids"], round_trip=True)
+    encoded = encode_pieces(docs, model, keep=["doc_id", "ids"], round_trip=True, strict_parity=True)
     decoded = by_id(decode_pieces(encoded, model, keep=["doc_id", "n_tokens", "parity", "round_trip"]))
     assert [row.text for row in decoded] == [*(text or "" for text in texts), "a b", "a b"]
     assert [row.n_tokens for row in decoded[:2]] == [0, 0]
