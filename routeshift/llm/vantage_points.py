@@ -36,6 +36,8 @@ def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int) ->
     radius of 2 or 3 that takes a set of no more than a few thousand nearly equal fingerprints.
     """
     open_nodes = StagedTable(fingerprints.selectExpr("fingerprint", "1L AS node", "0L AS guest"), "shards")
+    if open_nodes.rows.count() <= shard_size:
+        return open_nodes.rows
     settled = []
     for level in range(_MAX_DEPTH):
         placed = open_nodes.rows.selectExpr("*", "bit_count(fingerprint ^ xxhash64(node)) AS distance")
@@ -105,7 +107,8 @@ def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 
 def _spanning_links(radius: int, shard: pa.Table) -> pa.Table:
-    fingerprints = shard["fingerprint"].to_numpy()
+    """Stars around the least fingerprint of each group, which is the form in which components are finished."""
+    fingerprints = np.sort(shard["fingerprint"].to_numpy())
     parents = np.arange(len(fingerprints))
     for left, right in search_tree(fingerprints.view(np.uint64), radius):
         while len(left):
