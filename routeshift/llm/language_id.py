@@ -1,24 +1,30 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from routeshift.llm.batches import Columns, batch_column, map_slices, text_of, with_results
-from routeshift.llm.languages import commonest_languages, language_number
+from routeshift.llm.batches import Columns, batch_column, carried, map_slices, text_of, with_carried
+from routeshift.llm.languages import MAX_LANGUAGES, commonest_languages, language_number
 from routeshift.llm.ragged import Ragged
 from routeshift.llm.words import code_points, in_categories
 from routeshift.primitives.groups import summarize
+from routeshift.workspace import StagedTable, stage
 
 UNDETERMINED = "und"
 
 # The odd number nearest to 2^32 over the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = 0x9E3779B9
+# A text's likeliest language so far, their log joint probability, and the sum over all languages relative to that.
+_STANDINGS = "leader string, log_joint double, mass double"
+_NO_STANDINGS = f"struct('{UNDETERMINED}' AS leader, double('-inf') AS log_joint, 0D AS mass) AS standings"
 
 
 @dataclass(frozen=True)
@@ -52,24 +58,45 @@ class Features:
 
 
 @dataclass(frozen=True)
-class LanguageClassifier:
-    """The log prior of each of the ``languages`` and a matrix of log probabilities by bucket and language."""
+class _Matrix:
+    """The log prior of each of some ``languages``, and their log probabilities by bucket and language."""
 
     features: Features
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def classify(self, texts: pa.Array) -> Columns:
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+    def challenge(self, texts: pa.Array, leaders: pa.Array, log_joints: pa.Array, masses: pa.Array) -> Columns:
+        """The standings of each text once these languages have joined the earlier ones, which win ties."""
         buckets, counts, has_letter = self.features.counts(texts)
         rows = map(slice, buckets.bounds[:-1], buckets.bounds[1:])
         likelihoods = np.array([counts[row] @ self.log_probabilities.take(buckets.values[row], 0) for row in rows])
-        joint = likelihoods + self.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(has_letter, joint.argmax(axis=1), len(self.languages))
-        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": posterior * has_letter}
+        joint, earlier = likelihoods + self.log_priors, log_joints.to_numpy()
+        best = np.maximum(joint.max(axis=1), earlier)
+        mass = np.exp(joint - best[:, None]).sum(axis=1) + masses.to_numpy() * np.exp(earlier - best)
+        challengers = pa.array(self.languages).take(joint.argmax(axis=1))
+        leader = pc.if_else(has_letter & (best > earlier), challengers, leaders)
+        return {"leader": leader, "log_joint": best, "mass": mass * has_letter}
+
+
+@dataclass(frozen=True)
+class LanguageClassifier:
+    """The number of training documents of each of the ``languages``, and their n-gram counts.
+
+    The counts are staged tables, one for each block of languages, so only one block is ever in memory.
+    """
+
+    features: Features
+    smoothing: float
+    languages: Mapping[str, int]
+    blocks: Mapping[tuple[str, ...], DataFrame]
+
+    def matrix(self, block: tuple[str, ...]) -> _Matrix:
+        cells = self.blocks[block].toArrow()
+        counts = np.full((1 << self.features.bits, len(block)), float(self.smoothing))
+        counts.flat[cells["cell"].to_numpy()] += cells["n"].to_numpy()
+        priors = np.array([self.languages[language] for language in block]) / sum(self.languages.values())
+        return _Matrix(self.features, block, np.log(priors), np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
 def _count(features: Features, languages: int, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
@@ -88,24 +115,29 @@ def train_language_classifier(
     lang: str = "lang",
     features: Features = Features(),
     smoothing: float = 0.1,
-    max_languages: int = 256,
+    block_languages: int = 256,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageClassifier:
     """Count the n-grams of every whole text that has a label; each task shuffles one row per language and bucket.
 
     Args:
         smoothing: The count added to every bucket of every language.
-        max_languages: Only this many of the most frequent labels become classes. The matrix therefore has at most
-            ``4 * max_languages * 2 ** features.bits`` bytes, which is 64 MiB by default.
+        block_languages: The languages that are counted or scored in one scan. It changes the cost and never the
+            result. A broadcast has at most ``4 * block_languages * 2 ** features.bits`` bytes, 64 MiB by default.
+        max_languages: Every label becomes a class. A column with more labels than this is taken for a mistake, and
+            raises ``ValueError``.
     """
-    sizes = commonest_languages(docs, lang, max_languages)
-    labelled = docs.select(text_of(text), language_number(lang, list(sizes)).alias("number")).where("number > 0")
-    partial_counts = map_slices(labelled, partial(_count, features, len(sizes)), "cell long, n long")
-    cells = summarize(partial_counts, ["cell"], n="sum(n)").toArrow()
-    counts = np.full((1 << features.bits, len(sizes)), float(smoothing))
-    counts.flat[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-    documents = np.array(list(sizes.values()), float)
-    log_probabilities = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-    return LanguageClassifier(features, tuple(sizes), np.log(documents / documents.sum()), log_probabilities)
+    sizes = commonest_languages(docs, lang, max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"Column {lang} has over {max_languages} labels; raise max_languages if all are languages")
+
+    def count(block: Sequence[str]) -> DataFrame:
+        labelled = docs.select(text_of(text), language_number(lang, block).alias("number")).where("number > 0")
+        partial_counts = map_slices(labelled, partial(_count, features, len(block)), "cell long, n long")
+        return stage(summarize(partial_counts, ["cell"], n="sum(n)"), "ngrams")
+
+    blocks = {block: count(block) for block in batched(sizes, block_languages)}
+    return LanguageClassifier(features, smoothing, sizes, blocks)
 
 
 def identify_languages(
@@ -114,7 +146,17 @@ def identify_languages(
     """Each row's likeliest language ``lang_pred`` and its posterior probability ``score``, without a shuffle.
 
     A tie goes to the language with more training documents, and then by name. A text that is null or has no letter
-    gets ``und`` and 0, as does every text if the classifier saw no label.
+    gets ``und`` and 0, as does every text if the classifier saw no label. If it has several blocks of languages, the
+    rows are staged from one to the next.
     """
-    verdict = batch_column(docs.sparkSession, classifier.classify, "lang_pred string, score double", text_of(text))
-    return with_results(docs, keep, verdict)
+    rows, staged = docs.select(*carried(keep), text_of(text).alias("text"), F.expr(_NO_STANDINGS)), None
+    for scan, block in enumerate(classifier.blocks):
+        if scan:
+            earlier, staged = staged, StagedTable(rows, "standings")
+            rows = staged.rows
+            if earlier:
+                earlier.discard()
+        inputs = ("text", "standings.leader", "standings.log_joint", "standings.mass")
+        standings = batch_column(docs.sparkSession, classifier.matrix(block).challenge, _STANDINGS, *inputs)
+        rows = rows.withColumn("standings", standings)
+    return with_carried(rows, keep, "standings.leader AS lang_pred", "nvl(try_divide(1, standings.mass), 0) AS score")

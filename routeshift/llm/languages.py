@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from routeshift.llm.batches import column
 
+# Twice the number of languages that ISO 639-3 has codes for.
+MAX_LANGUAGES = 2**14
+
 
 def commonest_languages(docs: DataFrame, lang: str, limit: int) -> dict[str, int]:
     """The number of documents of each of the ``limit`` most frequent non-null labels; ties go by name."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routeshift.llm import kneser_ney
 from routeshift.llm.batches import Columns, batch_column, carried, text_of, with_carried
-from routeshift.llm.languages import commonest_languages, language_number
+from routeshift.llm.languages import MAX_LANGUAGES, commonest_languages, language_number
 from routeshift.llm.ragged import Ragged
 from routeshift.llm.words import blank_separated
 from routeshift.primitives.groups import summarize
@@ -112,7 +112,7 @@ def assess_quality(
     text: str = "text",
     lang: str = "lang",
     keep: Sequence[str] = ("doc_id",),
-    max_languages: int = 256,
+    max_languages: int = MAX_LANGUAGES,
     broadcast_entries: int = 2**23,
 ) -> DataFrame:
     """Measure every document and decide whether it is ``kept``. The texts are read twice and never shuffled.

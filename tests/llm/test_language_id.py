@@ -58,6 +58,31 @@ def test_ties_go_by_name_and_without_labels_nothing_is_determined(spark):
     assert identify_languages(documents(spark, []), blind).collect() == []
 
 
+def test_scoring_languages_in_blocks_changes_nothing(spark):
+    random = Random(2)
+    training = [(0, prose(random, 30, lang), lang) for lang in ("en", "en", "fr", "ru")]
+    docs = frame(spark, DOCUMENTS, [*training, (0, "same", "b"), (0, "same", "a")])
+    texts = [*ODD_TEXTS, "same", *(prose(random, 1, lang) for lang in ("en", "fr", "ru") * 5)]
+    asked = with_extra_columns(documents(spark, texts), "standings")
+    together, apart = (
+        by_id(identify_languages(asked, train_language_classifier(docs, block_languages=size), keep=asked.columns))
+        for size in (5, 2)
+    )
+    assert [row[:-1] for row in apart] == [row[:-1] for row in together]
+    assert [row.score for row in apart] == pytest.approx([row.score for row in together], abs=1e-3)
+    assert {row.lang_pred for row in apart} == {"und", "en", "fr", "ru", "a"}
+
+
+def test_the_rarest_of_hundreds_of_labels_is_learned_and_too_many_are_refused(spark):
+    random = Random(3)
+    rows = [(number, prose(random, 40), f"made-up {number}") for number in range(300)]
+    docs = frame(spark, DOCUMENTS, rows)
+    identified = identify_languages(docs, train_language_classifier(docs, features=Features(bits=12)))
+    assert [row.lang_pred for row in by_id(identified)] == [label for *_, label in rows]
+    with pytest.raises(ValueError, match="over 299 labels"):
+        train_language_classifier(docs, max_languages=299)
+
+
 def test_held_out_documents_get_their_language(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents").select("doc_id", "lang")
     rows = queries.language_predictions(spark, data_dir).join(docs, "doc_id").collect()
