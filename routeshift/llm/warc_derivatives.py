@@ -1,10 +1,7 @@
 """Metadata and plain-text records for the responses of a web archive, in the manner of WAT and WET files."""
 
-import codecs
 import json
-import re
 import uuid
-import zlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.llm.batches import Columns, batch_column, column, with_results
 from routeshift.llm.html_text import Page, parse_page
+from routeshift.llm.http_payloads import dechunk, decode_text, inflate
 from routeshift.llm.warc import (
     Message,
     digest,
@@ -40,47 +38,6 @@ _COLUMNS = {
     "metadata_record": "binary",
     "conversion_record": "binary",
 }
-_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,15})(?:;[^\n]*)?\r?\n")
-_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
-# How far into a page browsers look for its character set.
-_SNIFFED_BYTES = 1024
-
-
-def _dechunk(body: bytes) -> bytes:
-    """Undo chunked transfer coding. Crawlers often have done so already, and left the header in place."""
-    chunks, at = [], 0
-    while (header := _CHUNK_SIZE.match(body, at)) and (size := int(header[1], 16)):
-        chunks.append(body[header.end() : header.end() + size])
-        at = header.end() + size
-    return b"".join(chunks) if chunks or header else body
-
-
-def _inflate(payload: bytes, coding: str, limit: int) -> bytes | None:
-    if coding in ("", "identity"):
-        return payload
-    # Either a gzip or zlib header, or none at all.
-    for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS) if coding in ("gzip", "x-gzip", "deflate") else ():
-        try:
-            content = zlib.decompressobj(window).decompress(payload, limit + 1)
-        except zlib.error:
-            continue
-        return content if len(content) <= limit else None
-    return None
-
-
-def _decode(content: bytes, content_type: str) -> str:
-    """Go by a byte order mark, then the header, then the page's own statement, and else take it for UTF-8."""
-    marked = [charset for mark, charset in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    stated = _CHARSET.findall(content_type) or _CHARSET.findall(content[:_SNIFFED_BYTES].decode("latin-1"))
-    for charset in [*marked, *stated]:
-        try:
-            text = content.decode(charset, "replace")
-        except (LookupError, UnicodeError):
-            continue
-        # A few codecs let lone surrogates through, which cannot be written.
-        return text if charset.lower() == "utf-8" else text.encode(errors="replace").decode()
-    return content.decode(errors="replace")
 
 
 def _read_page(http: Message, payload: bytes, limit: int) -> tuple[str, Page | None]:
@@ -89,10 +46,10 @@ def _read_page(http: Message, payload: bytes, limit: int) -> tuple[str, Page | N
     is_html = media_type in ("text/html", "application/xhtml+xml")
     if not is_html and media_type != "text/plain":
         return "not_text", None
-    content = _inflate(payload, (http.get("Content-Encoding") or "").lower(), limit)
+    content = inflate(payload, (http.get("Content-Encoding") or "").lower(), limit)
     if content is None:
         return "undecodable", None
-    text = _decode(content, content_type)
+    text = decode_text(content, content_type)
     return "converted", parse_page(text) if is_html else Page(None, text, [], [])
 
 
@@ -117,7 +74,7 @@ def _unwrap(response: Message) -> tuple[Message, bytes]:
         content_type = response.get("Content-Type") or "application/octet-stream"
         return Message("", [("Content-Type", content_type)], response.body), response.body
     http = Message.parse(response.body)
-    return http, _dechunk(http.body) if "chunked" in (http.get("Transfer-Encoding") or "").lower() else http.body
+    return http, dechunk(http.body) if "chunked" in (http.get("Transfer-Encoding") or "").lower() else http.body
 
 
 def _digests_hold(response: Message, http: Message, payload: bytes) -> bool | None:

@@ -7,8 +7,10 @@ import json
 import zlib
 
 import pytest
+import zstandard
 
 from routeshift.llm.html_text import parse_page
+from routeshift.llm.http_payloads import decode_text
 from routeshift.llm.warc import parse_record, read_archives, write_archives
 from routeshift.llm.warc_derivatives import build_derivatives, derive_archives
 from tests.llm.support import ODD_TEXTS, with_extra_columns
@@ -90,6 +92,7 @@ def test_codings_and_character_sets_are_undone(spark):
             response(chunked, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
             response("été".encode(), "Transfer-Encoding: chunked"),
             response(zlib.compress("été".encode(), wbits=-15), "Content-Encoding: deflate"),
+            response(zstandard.compress("ét".encode()) + zstandard.compress("é".encode()), "Content-Encoding: zstd"),
             response("été".encode("latin-1"), "Content-Type: text/plain; charset=ISO-8859-1"),
             response("<meta charset='windows-1252'>été".encode("cp1252")),
             response("été".encode("utf-16"), "Content-Type: text/html; charset=utf-8"),
@@ -99,6 +102,21 @@ def test_codings_and_character_sets_are_undone(spark):
     assert {(row.status, row.digests_ok, row.text) for row in rows} == {("converted", True, "été")}
 
 
+@pytest.mark.parametrize(
+    ("text", "actual", "content_type"),
+    [
+        ("<meta charset=koi8-r>лето", "koi8-r", "text/html; charset=none"),
+        ("<meta charset=koi8-r>лето", "cp1251", "text/html; charset=windows-1251"),
+        ("<meta charset=UTF-16>été", "utf-8", "text/html"),
+        ("“5 €”", "cp1252", "text/html; charset=ISO-8859-1"),
+        ("繁體", "gbk", "text/html; charset=GB2312"),
+        ("été", "utf-8", "text/html; charset=base64"),
+    ],
+)
+def test_misstated_character_sets_are_read_as_browsers_read_them(text, actual, content_type):
+    assert decode_text(text.encode(actual), content_type) == text
+
+
 def test_every_other_record_gets_a_status(spark):
     whole = response(b"<p>text</p>")
     cases = [
@@ -110,6 +128,8 @@ def test_every_other_record_gets_a_status(spark):
         (response(b"\x89PNG", "Content-Type: image/png"), "not_text", True),
         (response(b"\xff not gzip", "Content-Encoding: gzip"), "undecodable", True),
         (response(gzip.compress(bytes(2000)), "Content-Encoding: gzip"), "undecodable", True),
+        (response(b"\xff not zstandard", "Content-Encoding: zstd"), "undecodable", True),
+        (response(zstandard.compress(bytes(2000)), "Content-Encoding: zstd"), "undecodable", True),
         (whole.replace(b">text<", b">test<"), "converted", False),
         (whole.replace(b"Digest", b"Other").replace(b"WARC-Record-ID", b"X-Id"), "converted", None),
         (response(b"&#" + b"9" * 5000 + b"; &#xD800;"), "converted", True),
