@@ -3,9 +3,12 @@
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the rows that they keep with all their columns,
 whatever those are called. Rows are judged one by one, so null and repeated ids do no harm; null and empty texts fail
 the first two stages; and an empty table passes through every stage.
+
+``python corpus_pipeline.py DATA_DIR OUT_DIR`` keeps each stage's result, and resumes if it is started again.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,9 @@ from routeshift.llm.queries import load_piece_model, read_table
 from routeshift.llm.simhash import near_duplicate_groups
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
-from routeshift.workspace import ScratchFolder, stage, temporary_staging
+from routeshift.session import build_session
+from routeshift.sources.releases import publishing
+from routeshift.workspace import ScratchFolder, exists, stage, temporary_staging
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -98,3 +103,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.discard()
         docs, earlier = spark.read.parquet(folder.path), folder
     return docs
+
+
+def run_resumably(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep each stage's result as ``NAME.parquet`` in ``out_dir``, and return them all.
+
+    A result appears only once it is complete. Work begins at the first stage that has none, so use a new folder for
+    other documents.
+    """
+    docs, results, working = read_table(spark, data_dir, "documents"), {}, False
+    for name, function in STAGES:
+        working = working or not exists(spark, f"{out_dir}/{name}.parquet")
+        if working:
+            with temporary_staging(), publishing(spark, out_dir) as pending:
+                function(spark, docs, data_dir).write.parquet(f"{pending}/{name}.parquet")
+        docs = results[name] = read_table(spark, out_dir, name)
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("out_dir", help="gets the result of each stage; give it again to resume")
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    args = parser.parse_args(argv)
+    for name, docs in run_resumably(build_session(args.master), args.data_dir, args.out_dir).items():
+        print(f"{docs.count():>15,} documents in {args.out_dir}/{name}.parquet")
+
+
+if __name__ == "__main__":
+    main()
