@@ -1,5 +1,6 @@
 """Each stage on planted cases and odd rows, and the stages together."""
 
+import re
 from random import Random
 
 import pytest
@@ -70,3 +71,18 @@ def test_an_empty_table_passes_through(spark, corpus_dir, name):
 def test_only_clean_documents_come_out_and_each_of_them_once(spark, corpus_dir):
     decoded = decode_pieces(corpus_pipeline.run(spark, corpus_dir), queries.load_piece_model())
     assert_same_rows(decoded, {(doc_id, text) for doc_id, text, _, source in ROWS if source in ("clean", None)})
+
+
+def test_an_interrupted_run_resumes_at_the_stage_that_failed(spark, corpus_dir, tmp_path, monkeypatch, capsys):
+    def keeping(condition: str):
+        return lambda spark, docs, data_dir: docs.where(condition)
+
+    failing, arguments = keeping("raise_error('interrupted') IS NULL"), [corpus_dir, f"{tmp_path}/out"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("lang = 'fr'")), ("second", failing)])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.main(arguments)
+    assert [path.name for path in tmp_path.glob("out/*.parquet")] == ["first.parquet"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", keeping("doc_id < 10"))])
+    corpus_pipeline.main(arguments)
+    assert re.findall(r"(\d+) documents", capsys.readouterr().out) == ["20", "5"]
