@@ -4,6 +4,9 @@ Characters are folded into an alphabet of 48 symbols. However large the corpus,
 ``48 ** order`` n-grams, so all of them are counted and kept: nothing is sampled or pruned.
 
 An n-gram is coded as a number in base 48 whose lowest digit is its last symbol.
+
+A model finds whatever it has counted likely, even noise. To judge the very texts that were counted, use ``held_out``:
+language ``l`` then has the models ``2 * l`` and ``2 * l + 1``, each word is counted in one and scored by the other.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,6 +26,7 @@ from routeshift.primitives.groups import summarize
 
 ALPHABET = 48
 MAX_ORDER = 4
+FOLDS = 2
 # What is told apart besides small letters. Those share the remaining 37 symbols by code point, which keeps the
 # letters of an alphabet such as Latin, Greek or Cyrillic distinct.
 BOUNDARY, SPACE, LINE_END, DIGIT, CAPITAL, STOP, PAUSE, QUOTE, LINK, MARKUP, OTHER, FIRST_LETTER = range(12)
@@ -68,7 +72,27 @@ def _ngrams(texts: pa.Array, languages: pa.Array, order: int) -> Ragged:
     return Ragged.of_lengths(np.delete(codes, beyond_end.ravel()), folded.lengths + 1)
 
 
-def _count(order: int, usable: TextTest | None, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
+def _in_folds(ngrams: Ragged, order: int, shift: int = 0) -> Ragged:
+    """Give each n-gram the model of the fold in which its word lies, or of the one ``shift`` further.
+
+    The fold is a hash of the word and the one before it. So common words are in every fold, while a passage falls
+    into the same ones wherever it is repeated, and neither copies nor lightly edited ones vouch for each other.
+    """
+    codes, size = ngrams.values, ALPHABET**order
+    # A word ends with a space, a line end or the boundary that closes its text.
+    starts = np.flatnonzero(np.roll(codes - codes // ALPHABET * ALPHABET <= LINE_END, 1))
+    languages, lengths = codes[starts] // size, np.diff(starts, append=len(codes))
+    words = mix(np.add.reduceat(codes, starts) - languages * size * lengths)
+    previous = np.roll(words, 1)
+    previous[np.searchsorted(starts, ngrams.bounds[:-1])] = 0
+    folds = (mix(words + (previous >> 1)) % FOLDS).astype(np.int64)
+    models = languages * FOLDS + (folds + shift) % FOLDS
+    return Ragged(codes + np.repeat((models - languages) * size, lengths), ngrams.bounds)
+
+
+def _count(
+    order: int, usable: TextTest | None, held_out: bool, slices: Iterator[Sequence[pa.Array]]
+) -> Iterator[Columns]:
     """Count a partition's n-grams, merging the counts of many slices before handing them to Spark."""
     codes, counts = [], []
 
@@ -80,7 +104,8 @@ def _count(order: int, usable: TextTest | None, slices: Iterator[Sequence[pa.Arr
         if usable:
             chosen = usable(texts)
             texts, languages = texts.filter(chosen), languages.filter(chosen)
-        found = np.unique_counts(_ngrams(texts, languages, order).values)
+        ngrams = _ngrams(texts, languages, order)
+        found = np.unique_counts((_in_folds(ngrams, order) if held_out else ngrams).values)
         codes.append(found.values)
         counts.append(found.counts)
         if sum(map(len, codes)) >= _PENDING_COUNTS:
@@ -90,7 +115,7 @@ def _count(order: int, usable: TextTest | None, slices: Iterator[Sequence[pa.Arr
         yield merged()
 
 
-def estimate(corpus: DataFrame, order: int, usable: TextTest | None = None) -> DataFrame:
+def estimate(corpus: DataFrame, order: int, usable: TextTest | None = None, held_out: bool = False) -> DataFrame:
     """One model for each integer ``language`` of a table, from every ``text`` of it that is ``usable``.
 
     A row gives, for the ``gram`` of some ``length``, its discounted share ``direct`` of what follows its context,
@@ -98,7 +123,8 @@ def estimate(corpus: DataFrame, order: int, usable: TextTest | None = None) -> D
     """
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 2 and {MAX_ORDER}")
-    partial_counts = map_slices(corpus.select("text", "language"), partial(_count, order, usable), "code long, n long")
+    count = partial(_count, order, usable, held_out)
+    partial_counts = map_slices(corpus.select("text", "language"), count, "code long, n long")
     suffixes = ", ".join(f"{length}, code % {ALPHABET**length}" for length in range(2, order + 1))
     longer = summarize(
         partial_counts.selectExpr(
@@ -192,9 +218,11 @@ class NgramModel:
             probability += self.direct.get(_hash(language, length, gram), 0.0)
         return probability
 
-    def perplexities(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
-        """Perplexity per character, counting the end of the text as one."""
+    def perplexities(self, texts: pa.Array, languages: pa.Array, held_out: bool = False) -> np.ndarray:
+        """Perplexity per character, counting the end of the text as one. ``held_out`` must be as it was estimated."""
         ngrams = _ngrams(texts, languages, self.order)
+        if held_out:
+            ngrams = _in_folds(ngrams, self.order, shift=1)
         # Sorting n-grams together with their text's number lets each distinct one be looked up once.
         bits = len(texts).bit_length()
         ordered = np.sort(ngrams.values << bits | ngrams.owners)

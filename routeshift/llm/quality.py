@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeshift.llm import kneser_ney
+from routeshift.llm.bands import perplexity_bands
 from routeshift.llm.batches import Columns, batch_column, carried, text_of, with_carried
 from routeshift.llm.languages import MAX_LANGUAGES, commonest_languages, language_number
 from routeshift.llm.ragged import Ragged
@@ -21,6 +22,7 @@ from routeshift.workspace import StagedTable, stage
 
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW = 3
+_MODEL_LANGUAGE = f"language div {kneser_ney.FOLDS}"
 _SCORE_FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,"
     " plain boolean, perplexity double"
@@ -35,18 +37,19 @@ class QualityRules:
         min_words: Shorter documents fail the base rules.
         max_repeat_percent: So do those with a greater share of their words in repeated three-word windows.
         max_symbol_percent: A document that passes is plain prose if it has at most so many of ``#*$%&|<>`` per
-            hundred words. The models and bands are made from all plain prose, so junk cannot make itself normal.
+            hundred words. The models and bands are made from all plain prose.
         order: The number of characters in an n-gram.
-        quantiles: The range of the perplexities of a language's plain prose on which its band is based.
-        margin: The factor by which the band reaches beyond that range at both ends. Without one, a fixed share
-            of even the cleanest corpus would be rejected.
+        deviations: How many robust standard deviations of log perplexity a language's band reaches to each side of
+            the median of its distinct plain texts.
+        margin: The least factor by which it does so. Without one, a very uniform corpus would lose every text that
+            is a little unusual.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbol_percent: int = 10
     order: int = 4
-    quantiles: tuple[float, float] = (0.05, 0.95)
+    deviations: float = 3.0
     margin: float = 2.5
 
 
@@ -89,12 +92,12 @@ def _is_plain(rules: QualityRules, texts: pa.Array) -> np.ndarray:
 
 
 def _score(rules: QualityRules, model: kneser_ney.NgramModel, texts: pa.Array, languages: pa.Array) -> Columns:
-    return _measure(rules, texts) | {"perplexity": model.perplexities(texts, languages)}
+    return _measure(rules, texts) | {"perplexity": model.perplexities(texts, languages, held_out=True)}
 
 
 def _language_groups(entries: DataFrame, languages: int, limit: int) -> Iterator[list[int]]:
     """Deal the languages into groups whose models have at most ``limit`` entries together, or are a single one."""
-    sizes = dict(entries.groupBy("language").count().collect())
+    sizes = dict(entries.groupBy(F.expr(_MODEL_LANGUAGE)).count().collect())
     group, total = [], 0
     for language in range(languages):
         if total and total + sizes.get(language, 0) > limit:
@@ -123,31 +126,34 @@ def assess_quality(
     of its language lies from ``min_perplexity`` to ``max_perplexity``: below is monotony, above is noise.
 
     Null and empty texts have no words, and fail. A language without any plain prose has null bounds and keeps
-    nothing. Copies count as often as they occur, and get the same verdict. Plain prose is part of the model that
-    scores it, so prose under the wrong label can pass; finding that is the job of language identification.
+    nothing. Each word is scored by counts that leave out its own fold, and with it every copy of its passage, so
+    noise cannot be learned by heart. Copies count once in the band and get the same verdict. What makes up most of
+    a label's distinct plain texts is taken for its language, whatever it is.
 
     Args:
         max_languages: This many of the most frequent labels get a model each. Rows with a null or any other label
             share one more.
         broadcast_entries: The most n-grams that are broadcast at once, unless one language, which has fewer than
-            5.5 million, exceeds it alone. Larger sets of models are applied in several scans.
+            11 million, exceeds it alone. Larger sets of models are applied in several scans.
     """
     languages = list(commonest_languages(docs, lang, max_languages))
     corpus = docs.select(
         *carried(keep), text_of(text).alias("text"), language_number(lang, languages).alias("language")
     )
-    entries = StagedTable(kneser_ney.estimate(corpus, rules.order, partial(_is_plain, rules)), "ngrams")
+    entries = StagedTable(kneser_ney.estimate(corpus, rules.order, partial(_is_plain, rules), held_out=True), "ngrams")
 
     def scores(group: list[int]) -> DataFrame:
-        in_group = F.col("language").isin(group)
-        model = kneser_ney.NgramModel.of(entries.rows.where(in_group).toArrow(), rules.order)
+        own_entries = entries.rows.where(F.expr(_MODEL_LANGUAGE).isin(group))
+        model = kneser_ney.NgramModel.of(own_entries.toArrow(), rules.order)
         score = batch_column(docs.sparkSession, partial(_score, rules, model), _SCORE_FIELDS, "text", "language")
-        return corpus.where(in_group).withColumn("score", score).select("*", "score.*").drop("text", "score")
+        rows = corpus.where(F.col("language").isin(group)).withColumn("score", score)
+        return rows.select("*", "score.*", F.xxhash64("text").alias("digest")).drop("text", "score")
 
     groups = _language_groups(entries.rows, len(languages) + 1, broadcast_entries)
     scored = stage(union_all(map(scores, groups)), "perplexities")
     entries.discard()
-    judged = scored.join(F.broadcast(_bands(scored, rules)), "language", "left")
+    bands = perplexity_bands(scored.where("plain"), rules.deviations, rules.margin)
+    judged = scored.join(F.broadcast(stage(bands, "bands")), "language", "left")
     return with_carried(
         judged,
         keep,
@@ -155,10 +161,3 @@ def assess_quality(
         "NOT base_failed AND (perplexity BETWEEN min_perplexity AND max_perplexity) IS TRUE AS kept",
         *("perplexity", "min_perplexity", "max_perplexity"),
     )
-
-
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """One row per language. Rounding leaves a few thousand distinct values, which makes exact quantiles cheap."""
-    low, high = (f"percentile(round(ln(perplexity), 2), {quantile})" for quantile in rules.quantiles)
-    bounds = {"min_perplexity": f"exp({low}) / {rules.margin}", "max_perplexity": f"exp({high}) * {rules.margin}"}
-    return summarize(scored.where("plain"), ["language"], **bounds)

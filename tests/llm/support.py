@@ -6,6 +6,7 @@ import struct
 from collections.abc import Iterable, Mapping, Sequence
 from importlib.resources import files
 from random import Random
+from string import ascii_lowercase
 
 import duckdb
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -48,6 +49,11 @@ def prose(random: Random, n_words: int, lang: str = "en") -> str:
     return " ".join(word + random.choices(["", ",", "."], [20, 1, 2])[0] for word in words)
 
 
+def gibberish(random: Random, n_words: int) -> str:
+    """Noise made up for the tests: words of random letters, without any symbol."""
+    return " ".join("".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(n_words))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

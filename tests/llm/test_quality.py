@@ -12,7 +12,16 @@ import pytest
 from routeshift.llm import kneser_ney, queries
 from routeshift.llm.kneser_ney import ALPHABET, BOUNDARY, NgramModel
 from routeshift.llm.quality import assess_quality
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, run_definition, with_extra_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    gibberish,
+    prose,
+    run_definition,
+    with_extra_columns,
+)
 from tests.support import assert_same_rows, frame
 
 
@@ -102,6 +111,20 @@ def test_each_language_has_a_band_that_rejects_at_both_ends(verdicts):
     assert len({row.max_perplexity for row in of_kind["prose"]}) == 3
 
 
+@pytest.mark.parametrize(
+    ("n_texts", "endings"),
+    [(1, [""]), (100, [""]), (1, [""] * 500), (1, [" " + "e" * length for length in range(100)])],
+    ids=["one row", "a third", "mostly copies", "near copies"],
+)
+def test_noise_without_symbols_is_rejected_however_common(spark, n_texts, endings):
+    random = Random(4)
+    clean = [prose(random, 150) for _ in range(200)] + [prose(random, 60)] * 10
+    noise = [text + ending for text in [gibberish(random, 150) for _ in range(n_texts)] for ending in endings]
+    rows = by_id(assess_quality(documents(spark, clean + noise)))
+    assert [row.kept for row in rows] == [True] * len(clean) + [False] * len(noise)
+    assert all(row.perplexity > row.max_perplexity for row in rows[len(clean) :])
+
+
 def test_scoring_languages_in_separate_scans_and_extra_columns_change_nothing(mixed, verdicts):
     cluttered = with_extra_columns(mixed.repartition(3), "kept", "perplexity", "plain", "score")
     assert_same_rows(assess_quality(cluttered, keep=["doc_id", "source", "kept"], broadcast_entries=1), verdicts)
