@@ -14,8 +14,8 @@ from routeshift.config import Study
 from routeshift.functions.geo import distance_m, is_position
 from routeshift.functions.literals import is_in, literal
 from routeshift.functions.text import jaccard, sorted_words, trigrams
-from routeshift.primitives.groups import best_per_group, summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.groups import best_per_group, number_rows, summarize
+from routeshift.primitives.joins import lookup_join, union_all
 from routeshift.primitives.proximity import nearest_within
 from routeshift.workspace import stage
 
@@ -33,7 +33,8 @@ def match_vanished_stops(
     """Each old stop whose id is gone, with the new stop that most likely replaces it and a ``score``, or nulls.
 
     A new stop goes to the old one that claims it best, so a removed stop does not take over the successor of
-    the stop across the street.
+    the stop across the street. The stops that are left on both sides are then searched again, until a pass adds no
+    match, so a successor is also found behind any number of nearer stops that belong to others.
 
     Args:
         radius_m: How far a stop is looked for by position. Namesakes are found at any distance.
@@ -46,13 +47,22 @@ def match_vanished_stops(
     scores = _fit(record.sum(axis=0)).tolist()
     if min_score is None:
         min_score = _best_threshold(record)
-    likely = (
-        pairs.where(f"pool = {_UNMATCHED_POOL}")
-        .selectExpr("old_id", "new_id", "distance_m", f"array({', '.join(map(literal, scores))})[pattern] AS score")
-        .where(f"score >= {literal(float(min_score))}")
-    )
-    claims = best_per_group(likely, ["new_id"], ["-score", "distance_m", "old_id"])
-    matches = best_per_group(claims, ["old_id"], ["-score", "distance_m", "new_id"])
+    score = f"array({', '.join(map(literal, scores))})[pattern] AS score"
+    pairs, waiting, found = pairs.where(f"pool = {_UNMATCHED_POOL}"), _number_twins(stops.where("NOT kept")), []
+    while True:
+        scored = pairs.selectExpr("old_id", "new_id", "distance_m", score)
+        likely = scored.where(f"score >= {literal(float(min_score))}")
+        claims = best_per_group(likely, ["new_id"], ["-score", "distance_m", "old_id"])
+        best = stage(best_per_group(claims, ["old_id"], ["-score", "distance_m", "new_id"]), "matcher-claims")
+        if best.isEmpty():
+            break
+        found.append(stage(_with_twins(best, waiting), "matcher-matches"))
+        taken = found[-1].selectExpr("explode(array(old_id, new_id)) AS stop_id")
+        waiting = stage(lookup_join(waiting, taken, ["stop_id"], "anti"), "matcher-waiting")
+        if waiting.select("is_old").distinct().count() < 2:
+            break
+        pairs = _with_rivalry(stage(_compare(_candidates(waiting, radius_m), waiting), "matcher-pairs"))
+    matches = union_all(found or [best])
     vanished = stops.where("is_old AND NOT kept").selectExpr("stop_id AS old_id")
     return lookup_join(vanished, matches, ["old_id"], "left").selectExpr(
         f"old_id AS {study.old_source}_stop_id", f"new_id AS {study.new_source}_stop_id", "score"
@@ -74,6 +84,23 @@ def _describe(stop_versions: DataFrame, study: Study) -> DataFrame:
     )
 
 
+def _number_twins(stops: DataFrame) -> DataFrame:
+    """Stops of one version with the same ``looks`` cannot be told apart. ``twin`` numbers them in the order of ids."""
+    described = stops.selectExpr("*", "to_json(struct(is_old, name, lat, lon, platform)) AS looks")
+    return stage(number_rows(described, ["looks"], ["stop_id"], "twin"), "matcher-waiting")
+
+
+def _with_twins(matches: DataFrame, stops: DataFrame) -> DataFrame:
+    """Pair off the twins of both ends of each match too, so that a crowd of them does not take one pass each."""
+    for side in ("old", "new"):
+        ends = stops.selectExpr(f"stop_id AS {side}_id", f"looks AS {side}_looks", f"twin AS {side}_twin")
+        matches = lookup_join(matches, ends, [f"{side}_id"])
+    wanted = lookup_join(stops, matches.withColumnRenamed("old_looks", "looks"), ["looks"]).selectExpr(
+        "stop_id AS old_id", "new_looks AS looks", "twin - old_twin + new_twin AS twin", "score"
+    )
+    return lookup_join(wanted, stops, ["looks", "twin"]).selectExpr("old_id", "stop_id AS new_id", "score")
+
+
 def _candidates(stops: DataFrame, radius_m: float) -> DataFrame:
     """For each old stop, from its pool: a namesake anywhere, the nearest new stop, and the nearest with each trait.
 

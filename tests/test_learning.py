@@ -125,6 +125,24 @@ def test_a_removed_stop_does_not_take_the_successor_of_the_one_facing_it(spark):
     assert_same_rows(matches.drop("score"), [("north", "reissued"), ("south", None), ("blank", None)])
 
 
+def test_successors_are_found_behind_stops_that_others_claim(spark):
+    kept = [
+        (f"{n}", None, f"ROAD {n * 7919}", 45 + n / 200, 7 + moved * (n % 12) / 30_000, None, source)
+        for n in range(240)
+        for moved, source in enumerate(DEFAULT_STUDY.sources)
+    ]
+    # A facing pair moves east together, so the new western stop is the nearest to both old ones.
+    places = {"west": ("MILL / OAK", 46.0, 7.0), "east": ("MILL / OAK", 46.0, 7.0003)}
+    places |= {f"bay{n:02}": ("DEPOT", 47.0, 7.0) for n in range(40)}
+    shifts = {"west": 0.0001, "east": 0.00025}
+    changed = [(stop_id, None, *place, None, "legacy") for stop_id, place in places.items()] + [
+        (f"{stop_id}-new", None, name, lat, lon + shifts.get(stop_id, 0), None, "revised")
+        for stop_id, (name, lat, lon) in places.items()
+    ]
+    matches = stop_matcher.match_vanished_stops(frame(spark, "stop_versions", kept + changed), DEFAULT_STUDY)
+    assert_same_rows(matches.drop("score"), [(stop_id, f"{stop_id}-new") for stop_id in places])
+
+
 def test_platforms_at_one_position_are_told_apart_by_code_or_by_a_word_of_the_name(spark):
     def platform(station: int, letter: str, source: str) -> tuple:
         stop_id = f"{station}{letter}" + "-new" * (station < 20 and source == "revised")
