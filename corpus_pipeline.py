@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeshift.llm.decontamination import find_overlaps
-from routeshift.llm.language_id import UNDETERMINED, identify_languages, train_language_classifier
+from routeshift.llm.language_id import UNDETERMINED, assess_languages, train_language_classifier
 from routeshift.llm.piece_codec import encode_pieces
 from routeshift.llm.quality import assess_quality
 from routeshift.llm.queries import load_piece_model, read_table
@@ -50,13 +50,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the corpus's languages.
 
+    One language must be much likelier than the others, and the text must fit it about as well as its own texts do.
     If no document has a label there is nothing to go by, and only texts without a letter are dropped.
     """
     classifier = train_language_classifier(docs)
     if not classifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_languages(_boxed(docs), classifier, keep=["document"])
-    return identified.where(f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE}").select("document.*")
+    judged = assess_languages(_boxed(docs), classifier, keep=["document"])
+    clear = f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE} AND typical"
+    return judged.where(clear).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

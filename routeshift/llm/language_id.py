@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeshift.llm.batches import Columns, batch_column, carried, map_slices, text_of, with_carried
+from routeshift.llm.bands import perplexity_bands
+from routeshift.llm.batches import Columns, batch_column, carried, column, map_slices, text_of, with_carried
 from routeshift.llm.languages import MAX_LANGUAGES, commonest_languages, language_number
 from routeshift.llm.ragged import Ragged
 from routeshift.llm.words import code_points, in_categories
@@ -22,9 +23,13 @@ UNDETERMINED = "und"
 
 # The odd number nearest to 2^32 over the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = 0x9E3779B9
-# A text's likeliest language so far, their log joint probability, and the sum over all languages relative to that.
-_STANDINGS = "leader string, log_joint double, mass double"
-_NO_STANDINGS = f"struct('{UNDETERMINED}' AS leader, double('-inf') AS log_joint, 0D AS mass) AS standings"
+# A text's likeliest language so far, their log joint probability, the sum over all languages relative to that, and
+# the number of the text's n-grams.
+_STANDINGS = "leader string, log_joint double, mass double, n_grams long"
+_NO_STANDINGS = (
+    f"struct('{UNDETERMINED}' AS leader, double('-inf') AS log_joint, 0D AS mass, 0L AS n_grams) AS standings"
+)
+_PREDICTION = ("standings.leader AS lang_pred", "nvl(try_divide(1, standings.mass), 0) AS score")
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,8 @@ class _Matrix:
         mass = np.exp(joint - best[:, None]).sum(axis=1) + masses.to_numpy() * np.exp(earlier - best)
         challengers = pa.array(self.languages).take(joint.argmax(axis=1))
         leader = pc.if_else(has_letter & (best > earlier), challengers, leaders)
-        return {"leader": leader, "log_joint": best, "mass": mass * has_letter}
+        n_grams = Ragged(counts, buckets.bounds).sums()
+        return {"leader": leader, "log_joint": best, "mass": mass * has_letter, "n_grams": n_grams}
 
 
 @dataclass(frozen=True)
@@ -149,7 +155,45 @@ def identify_languages(
     gets ``und`` and 0, as does every text if the classifier saw no label. If it has several blocks of languages, the
     rows are staged from one to the next.
     """
-    rows, staged = docs.select(*carried(keep), text_of(text).alias("text"), F.expr(_NO_STANDINGS)), None
+    rows = _with_standings(docs.select(*carried(keep), text_of(text).alias("text")), classifier)
+    return with_carried(rows, keep, *_PREDICTION)
+
+
+def assess_languages(
+    docs: DataFrame,
+    classifier: LanguageClassifier,
+    *,
+    text: str = "text",
+    lang: str = "lang",
+    keep: Sequence[str] = ("doc_id",),
+    deviations: float = 3.0,
+    margin: float = 2.5,
+) -> DataFrame:
+    """Like :func:`identify_languages`, and whether each text is ``typical`` of the language that it is given.
+
+    The posterior only compares the learned languages, and is sure of a long text even if it is in none of them. A
+    typical text also has a perplexity per n-gram that is not above the band of those texts of ``docs`` which are both
+    labelled and predicted as its language. Without such texts nothing is typical. Rows are staged, never shuffled.
+
+    Args:
+        deviations: The reach of the band above its median, in robust standard deviations of log perplexity.
+        margin: Its least reach, as a factor.
+    """
+    rows = docs.select(*carried(keep), text_of(text).alias("text"), column(lang).cast("string").alias("label"))
+    scores = _with_standings(rows, classifier).selectExpr(
+        "* EXCEPT (text)",
+        "xxhash64(text) AS digest",
+        "standings.leader AS language",
+        "exp(try_divide(-standings.log_joint, standings.n_grams)) AS perplexity",
+    )
+    scored = stage(scores, "languages")
+    bands = perplexity_bands(scored.where("label = language AND standings.mass > 0"), deviations, margin)
+    judged = scored.join(F.broadcast(stage(bands, "bands")), "language", "left")
+    return with_carried(judged, keep, *_PREDICTION, "(perplexity <= max_perplexity) IS TRUE AS typical")
+
+
+def _with_standings(texts: DataFrame, classifier: LanguageClassifier) -> DataFrame:
+    rows, staged = texts.selectExpr("*", _NO_STANDINGS), None
     for scan, block in enumerate(classifier.blocks):
         if scan:
             earlier, staged = staged, StagedTable(rows, "standings")
@@ -157,6 +201,6 @@ def identify_languages(
             if earlier:
                 earlier.discard()
         inputs = ("text", "standings.leader", "standings.log_joint", "standings.mass")
-        standings = batch_column(docs.sparkSession, classifier.matrix(block).challenge, _STANDINGS, *inputs)
+        standings = batch_column(texts.sparkSession, classifier.matrix(block).challenge, _STANDINGS, *inputs)
         rows = rows.withColumn("standings", standings)
-    return with_carried(rows, keep, "standings.leader AS lang_pred", "nvl(try_divide(1, standings.mass), 0) AS score")
+    return rows

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from routeshift.llm import queries
 from routeshift.llm.piece_codec import decode_pieces
-from tests.llm.support import DOCUMENTS, documents, prose, with_extra_columns
+from tests.llm.support import DOCUMENTS, documents, gibberish, prose, with_extra_columns
 from tests.support import assert_same_rows, frame
 
 _RANDOM = Random(1)
@@ -55,6 +55,16 @@ def test_a_stage_drops_its_own_cases_and_leaves_all_columns_alone(spark, corpus_
     assert_same_rows(result, set(expected) if name == "simhash_near_dedup" else expected)
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_long_texts_in_none_of_the_languages_are_dropped(spark, corpus_dir, label):
+    random = Random(2)
+    clean = [(prose(random, 90, lang), lang) for lang in ["en", "fr"] * 100] + [(prose(random, 90), None)]
+    foreign = [(text, label) for _ in range(5) for text in (gibberish(random, 90), prose(random, 90, "ru"))]
+    docs = frame(spark, DOCUMENTS, [(number, *row) for number, row in enumerate(clean + foreign)])
+    kept = corpus_pipeline.filter_language(spark, docs, corpus_dir)
+    assert_same_rows(kept.select("doc_id"), [(number,) for number in range(len(clean))])
+
+
 def test_the_last_stage_encodes_every_row(spark, corpus_dir):
     docs = with_extra_columns(queries.read_table(spark, corpus_dir, "documents"), "ids", "n_tokens")
     encoded = corpus_pipeline.encode(spark, docs, corpus_dir).selectExpr(
