@@ -15,8 +15,8 @@ _FRONTIER = 2**20
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms must match exactly, since nearly all their neighbours are other words."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else MAX_EDITS
+    """Terms of up to three letters must match exactly, since nearly all their neighbours are other words."""
+    return 0 if len(term) < 4 else 1 if len(term) < 9 else MAX_EDITS
 
 
 class FuzzyLexicon:

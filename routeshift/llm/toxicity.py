@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeshift.llm.batches import LARGE_SLICE, Columns, batch_column, column, map_slices, text_of, with_results
-from routeshift.llm.fuzzy_lexicon import MAX_TERM_LENGTH, FuzzyLexicon
+from routeshift.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, FuzzyLexicon
 from routeshift.llm.ragged import Ragged, nest
 from routeshift.llm.word_cache import WordCache
-from routeshift.llm.words import Words, alphanumeric, code_points, hash_strings
+from routeshift.llm.words import Words, alphanumeric, code_points, compounds, hash_strings
 from routeshift.primitives.groups import summarize
 from routeshift.workspace import stage, temporary_staging
 
@@ -69,21 +69,29 @@ class ContextRules:
 class TermFinder:
     """Finds and weighs the uses of lower-case, one-word ``terms``, each of which has a weight of its own.
 
-    ``innocent`` words are never taken for misspellings, however close to a term they are.
+    ``innocent`` words are never taken for misspellings, however close to a term they are. Nor are words of fewer
+    than ``shortest_misspelling`` characters; lower that only if ``innocent`` covers the everyday ones.
     """
 
     def __init__(
-        self, terms: Mapping[str, float], innocent: Iterable[str] = (), rules: ContextRules = ContextRules()
+        self,
+        terms: Mapping[str, float],
+        innocent: Iterable[str] = (),
+        rules: ContextRules = ContextRules(),
+        shortest_misspelling: int = 4,
     ) -> None:
         self.terms = dict(sorted(terms.items(), key=lambda entry: (-entry[1], entry[0])))
         self.innocent = pa.array(sorted(set(innocent) - set(terms)), pa.string())
         self.rules = rules
+        self.shortest_misspelling = shortest_misspelling
         self._lexicon = FuzzyLexicon(list(self.terms))
         self._matches = WordCache()
 
     def match(self, words: pa.Array) -> pa.StructArray:
         """The position in ``terms`` of each word's ``term``, or -1, and its ``distance`` from it."""
-        terms, distances = self._lexicon.nearest(code_points(words))
+        spellings = code_points(words)
+        terms, distances = self._lexicon.nearest(spellings)
+        terms[(distances > 0) & (spellings.lengths < self.shortest_misspelling)] = -1
         terms[pc.is_in(words, self.innocent).to_numpy(zero_copy_only=False)] = -1
         return pa.StructArray.from_arrays([terms.astype(np.int32), distances.astype(np.int8)], ["term", "distance"])
 
@@ -91,34 +99,67 @@ class TermFinder:
         """The hits and the number of words of each text."""
         characters = code_points(texts)
         words = alphanumeric(characters)
-        terms, distances = (part.to_numpy() for part in self._matches.get(words.vocabulary, self.match).flatten())
-        places = np.flatnonzero(terms[words.ids.values] >= 0)
-        found, owners = words.ids.values[places], words.ids.owners_of(places)
+        found = self._locate(characters, words)
+        places, last, terms, distances = (found[name].to_numpy() for name in ("first", "last", "term", "distance"))
+        owners = words.ids.owners_of(places)
         starts = Ragged(words.starts[places] - characters.bounds[owners], np.searchsorted(places, words.ids.bounds))
         quoted = _inside_quotations(texts, starts)
-        reported = self._has_cue(words, places, self.rules.reporting_words)
-        addressed = self._has_cue(words, places, self.rules.addressing_words) & ~quoted & ~reported
+        reported = self._has_cue(words, places, last, self.rules.reporting_words)
+        addressed = self._has_cue(words, places, last, self.rules.addressing_words) & ~quoted & ~reported
         context = self.rules.quoted**quoted * self.rules.reported**reported * self.rules.addressed**addressed
-        strength = np.array(list(self.terms.values()), float)[terms[found]] * self.rules.misspelled ** distances[found]
+        strength = np.array(list(self.terms.values()), float)[terms] * self.rules.misspelled**distances
         hits = {
             "start": starts.values,
-            "end": words.ends[places] - characters.bounds[owners],
-            "word": words.vocabulary.take(found),
-            "term": pa.array(self.terms.keys(), pa.string()).take(terms[found]),
-            "distance": distances[found].astype(np.int64),
+            "end": words.ends[last] - characters.bounds[owners],
+            "word": found["word"],
+            "term": pa.array(self.terms.keys(), pa.string()).take(terms),
+            "distance": distances.astype(np.int64),
             "quoted": quoted,
             "weight": strength * context,
         }
         return nest(pa.record_batch(hits).to_struct_array(), starts.bounds), words.ids.lengths
 
-    def _has_cue(self, words: Words, places: np.ndarray, cues: Sequence[str]) -> np.ndarray:
+    def _locate(self, characters: Ragged, words: Words) -> pa.RecordBatch:
+        """The words and compounds that spell a term, in order, each from its ``first`` to its ``last`` word."""
+        joined, each = compounds(characters, words, MAX_EDITS), np.arange(len(words.starts))
+        found = pa.concat_batches(
+            [
+                self._spellings(words.vocabulary, words.ids.values, each, each),
+                self._spellings(joined.vocabulary, joined.ids, joined.first, joined.last),
+            ]
+        )
+        return found.take(_without_overlaps(*(found[name].to_numpy() for name in ("first", "last", "distance"))))
+
+    def _spellings(self, vocabulary: pa.Array, ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+        terms, distances = (part.to_numpy() for part in self._matches.get(vocabulary, self.match).flatten())
+        places = np.flatnonzero(terms[ids] >= 0)
+        found = ids[places]
+        return pa.record_batch(
+            [first[places], last[places], vocabulary.take(found), terms[found], distances[found]],
+            ["first", "last", "word", "term", "distance"],
+        )
+
+    def _has_cue(self, words: Words, places: np.ndarray, last: np.ndarray, cues: Sequence[str]) -> np.ndarray:
         is_cue = pc.is_in(words.vocabulary, pa.array(cues, pa.string())).to_numpy(zero_copy_only=False)
         cue_places, owners = np.flatnonzero(is_cue[words.ids.values]), words.ids.owners_of(places)
         first = np.maximum(places - self.rules.window, words.ids.bounds[owners])
-        beyond = np.minimum(places + self.rules.window + 1, words.ids.bounds[owners + 1])
+        beyond = np.minimum(last + self.rules.window + 1, words.ids.bounds[owners + 1])
         return np.searchsorted(cue_places, beyond) > np.searchsorted(cue_places, first)
 
 
+def _without_overlaps(first: np.ndarray, last: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """The hits that count, in order. Of those that share a word the nearest to its term wins, and then the longest."""
+    covered = Ragged.of_ranges(first, last - first + 1)
+    claims = np.bincount(covered.values)
+    chosen, taken = covered.translate(claims > 1).sums() == 0, np.zeros(len(claims), bool)
+    ranking = np.lexsort((first, first - last, distances))
+    for hit in ranking[~chosen[ranking]]:
+        own = slice(first[hit], last[hit] + 1)
+        if not taken[own].any():
+            chosen[hit] = taken[own] = True
+    return np.flatnonzero(chosen)[np.argsort(first[chosen])]
+
+
 def _inside_quotations(texts: pa.Array, starts: Ragged) -> np.ndarray:
     inside = np.zeros(len(starts.values), bool)
     for row in np.flatnonzero(starts.lengths):
@@ -204,52 +245,63 @@ def train_toxicity_model(
     known = dict.fromkeys(map(str.lower, known_terms), 1.0)
 
     def learn(usage: DataFrame) -> TermFinder:
-        terms = _learn_terms(usage, expected_terms, max_terms) | known
-        return TermFinder(terms, _innocent_neighbours(usage, TermFinder(terms), max_innocent_words), rules)
+        terms = _learn_terms(usage.where("NOT compound"), expected_terms, max_terms) | known
+        if usage.where("clean > 0").isEmpty():
+            return TermFinder(terms, rules=rules)
+        finder = partial(TermFinder, terms, rules=rules, shortest_misspelling=0)
+        return finder(_innocent_neighbours(usage, finder(), max_innocent_words))
 
     with temporary_staging():
         sample = stage(texts.selectExpr("text", "toxic", f"hash(id) % {_CALIBRATION_FOLDS} = 0 AS spare"), "examples")
         usage = stage(_word_usage(sample), "usage")
-        trial = learn(usage.selectExpr("word", "trial_toxic AS toxic", "trial_clean AS clean"))
+        trial = learn(usage.selectExpr("word", "compound", "trial_toxic AS toxic", "trial_clean AS clean"))
         return replace(_calibrate(trial, sample.where("spare")), finder=learn(usage))
 
 
 def _uses(slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
     for texts, toxic, spare in slices:
-        words = alphanumeric(code_points(texts))
-        ids, owners = words.ids.values, words.ids.owners
-        in_toxic, in_spare = (flags.to_numpy(zero_copy_only=False)[owners] for flags in (toxic, spare))
+        characters = code_points(texts)
+        words = alphanumeric(characters)
+        joined, owners, each = compounds(characters, words, MAX_EDITS), words.ids.owners, np.arange(len(words.starts))
         # A zero on both sides of each text stands for its missing neighbours.
-        padded = np.insert(hash_strings(words.vocabulary).astype(np.int32)[ids], words.ids.bounds, 0)
-        places = np.flatnonzero(in_toxic)
-        clean = np.bincount(ids[~in_toxic], minlength=len(words.vocabulary))
-        trial_clean = np.bincount(ids[~in_toxic & ~in_spare], minlength=len(words.vocabulary))
-        used = np.flatnonzero(clean)
-        yield {
-            "word": words.vocabulary.take(used),
-            "context": pa.nulls(len(used), pa.int32()),
-            "uses": clean[used],
-            "trial_uses": trial_clean[used],
-        }
-        yield {
-            "word": words.vocabulary.take(ids[places]),
-            "context": padded[places + owners[places]] * 31 + padded[places + owners[places] + 2],
-            "uses": np.ones(len(places), np.int64),
-            "trial_uses": (~in_spare[places]).astype(np.int64),
-        }
+        padded = np.insert(hash_strings(words.vocabulary).astype(np.int32)[words.ids.values], words.ids.bounds, 0)
+        for compound, vocabulary, ids, first, last in (
+            (False, words.vocabulary, words.ids.values, each, each),
+            (True, joined.vocabulary, joined.ids, joined.first, joined.last),
+        ):
+            rows = owners[first]
+            in_toxic, in_spare = (flags.to_numpy(zero_copy_only=False)[rows] for flags in (toxic, spare))
+            places = np.flatnonzero(in_toxic)
+            clean = np.bincount(ids[~in_toxic], minlength=len(vocabulary))
+            trial_clean = np.bincount(ids[~in_toxic & ~in_spare], minlength=len(vocabulary))
+            used = np.flatnonzero(clean)
+            yield {
+                "word": vocabulary.take(used),
+                "compound": np.full(len(used), compound),
+                "context": pa.nulls(len(used), pa.int32()),
+                "uses": clean[used],
+                "trial_uses": trial_clean[used],
+            }
+            yield {
+                "word": vocabulary.take(ids[places]),
+                "compound": np.full(len(places), compound),
+                "context": padded[first[places] + rows[places]] * 31 + padded[last[places] + rows[places] + 2],
+                "uses": np.ones(len(places), np.int64),
+                "trial_uses": (~in_spare[places]).astype(np.int64),
+            }
 
 
 def _word_usage(sample: DataFrame) -> DataFrame:
-    """How often each word is used in ``clean`` and in ``toxic`` examples, also without the spare ones.
+    """How often each word or ``compound`` is used in ``clean`` and in ``toxic`` examples, also without the spare ones.
 
     Toxic uses between the same two neighbours count once. Otherwise every rare word of a much-copied toxic
     document would look like an insult.
     """
-    schema = "word string, context int, uses long, trial_uses long"
+    schema = "word string, compound boolean, context int, uses long, trial_uses long"
     uses = map_slices(sample, _uses, schema, slice_bytes=LARGE_SLICE).where(f"length(word) <= {MAX_TERM_LENGTH}")
     return summarize(
-        summarize(uses, ["word", "context"], uses="sum(uses)", trial_uses="sum(trial_uses)"),
-        ["word"],
+        summarize(uses, ["word", "compound", "context"], uses="sum(uses)", trial_uses="sum(trial_uses)"),
+        ["word", "compound"],
         toxic="count(context)",
         clean="sum(if(context IS NULL, uses, 0))",
         trial_toxic="count_if(context IS NOT NULL AND trial_uses > 0)",

@@ -87,6 +87,39 @@ def alphanumeric(characters: Ragged) -> Words:
     return Words(_utf8(Ragged.of_bytes(vocabulary, "<u4")).view(pa.string()), *places)
 
 
+@dataclass(frozen=True)
+class Compounds:
+    """Runs of words that only symbols separate, such as ``id!ot`` or ``he'll``. They may overlap.
+
+    Attributes:
+        vocabulary: The distinct runs in lower case, with their symbols.
+        ids: Each run as a position in ``vocabulary``.
+        first: The place of its first word among all words of the batch.
+        last: The place of its last word.
+    """
+
+    vocabulary: pa.Array
+    ids: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def compounds(characters: Ragged, words: Words, max_symbols: int) -> Compounds:
+    """Every run of several :func:`alphanumeric` words that has no white space and at most so many symbols."""
+    blank = in_categories("Z", "Cc")
+    tied = np.flatnonzero(~blank[characters.values[words.ends[:-1]]])
+    first, last = np.repeat(tied, max_symbols), (tied[:, None] + np.arange(1, max_symbols + 1)).ravel()
+    in_text = last < words.ids.bounds[words.ids.owners_of(first) + 1]
+    possible = in_text & ~blank[characters.values[words.starts.take(last, mode="clip") - 1]]
+    first, last = first[possible], last[possible]
+    runs = Ragged.of_ranges(words.starts[first], words.ends[last] - words.starts[first]).translate(characters.values)
+    folded = _folded_alphanumerics()[runs.values]
+    valid = (runs.translate(blank).sums() == 0) & (Ragged(folded == 0, runs.bounds).sums() <= max_symbols)
+    spellings = _utf8(Ragged(np.where(folded, folded, runs.values), runs.bounds)).view(pa.string())
+    coded = spellings.filter(valid).dictionary_encode()
+    return Compounds(coded.dictionary, coded.indices.to_numpy(), first[valid], last[valid])
+
+
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scramble integers with the SplitMix64 finaliser. It is one-to-one, so different keys never collide."""
     mixed = keys.astype(np.uint64)

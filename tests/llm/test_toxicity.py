@@ -67,6 +67,30 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(text, abusive):
     assert (HAND_MADE.score(neighbours)["score"][1] >= 0.7) == abusive
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("you,ID!OT!", [("ID!OT", "idiot", 1)]),
+        ("w*rthl*ss l*ser, scuum", [("w*rthl*ss", "worthless", 2), ("l*ser", "loser", 1), ("scuum", "scum", 1)]),
+        ("worthle$s sc*m", [("worthle$s", "worthless", 1), ("sc*m", "scum", 1)]),
+        ("idiot/loser, worthless-y", [("idiot", "idiot", 0), ("loser", "loser", 0), ("worthless", "worthless", 0)]),
+        ("ot, id ot id! ot id!", []),
+    ],
+)
+def test_inner_symbols_and_misspelled_short_terms_give_one_hit_each(text, expected):
+    hits = HAND_MADE.score(pa.array(["id!", text, "ot"]))["hits"][1].as_py()
+    assert [(text[hit["start"] : hit["end"]], hit["term"], hit["distance"]) for hit in hits] == expected
+
+
+def test_everyday_neighbours_of_a_short_term_are_learned_as_innocent(spark):
+    random = Random(4)
+    texts = [f"{prose(random, 20)} {word} {prose(random, 20)}" for word in ["scum"] * 60 + ["sum scam s'cum"] * 400]
+    labels = frame(spark, LABELS, [(number, int(number < 60)) for number in range(len(texts))])
+    model = train_toxicity_model(documents(spark, texts), labels, expected_terms=1)
+    hits = model.score(pa.array(["sum scuum scam sc*m s'cum scm"]))["hits"][0].as_py()
+    assert [hit["word"] for hit in hits] == ["scuum", "sc*m", "scm"]
+
+
 def test_hits_give_their_place_in_odd_and_very_long_texts(spark):
     long_text = prose(Random(2), 700_000, "fr") + " Idiott!"
     docs = with_extra_columns(
