@@ -69,11 +69,12 @@ def count_earlier(
     return lookup_join(stepped, offsets, [*keys, *steps], "left", match_nulls=may_be_null, growth=growth).drop(*steps)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, kind: str = "int") -> DataFrame:
     """Number each group's rows from 1 by an order without ties, and without gathering the group in one task.
 
     A range sort spreads the rows evenly, cutting large groups into pieces. It is staged so that positions
-    cannot change on a retry. Each piece then continues the count of the group's earlier pieces.
+    cannot change on a retry. Each piece then continues the count of the group's earlier pieces. ``kind`` is
+    the type of the numbers.
     """
     in_order = sort_rows(rows, [*keys, *order])
     placed = stage(
@@ -83,7 +84,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     earlier = f"coalesce(sum(_size) {over(keys, ['_piece'], EARLIER_ROWS)}, 0)"
     shifts = pieces.selectExpr(*keys, "_piece", f"{earlier} + 1 - _first AS _shift")
     return lookup_join(placed, shifts, [*keys, "_piece"], match_nulls=keys).selectExpr(
-        "* EXCEPT (_piece, _place, _shift)", f"int(_place + _shift) AS {name}"
+        "* EXCEPT (_piece, _place, _shift)", f"{kind}(_place + _shift) AS {name}"
     )
 
 
