@@ -1,19 +1,14 @@
 """Running numpy and Arrow code over the partitions of a DataFrame, a bounded slice of rows at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeshift.workspace import lasting_folder, write_bytes
+from routeshift.primitives.python_tasks import ship_library
 
 # Per-character work takes some tens of bytes per byte of text, and is fastest while that fits the CPU's cache.
 SMALL_SLICE = 2**19
@@ -110,26 +105,5 @@ def slice_batch(arrays: Sequence[pa.Array], limit: int) -> Iterator[Sequence[pa.
 
 
 def _share(spark: SparkSession, function: Callable) -> Broadcast:
-    _ship_library(spark.sparkContext)
+    ship_library(spark)
     return spark.sparkContext.broadcast(function)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Send the library's source to the executors, where it need not be installed."""
-    spark = SparkSession.active()
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("routeshift"), "routeshift"):
-            archive.writestr(name, source)
-    path = f"{lasting_folder(spark, 'code')}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-
-
-def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{name}/{entry.name}", entry.read_bytes()
