@@ -21,6 +21,10 @@ JOBS = (
     queries.unigram_token_counts,
     queries.sentencepiece_ids,
     queries.stored_tokens,
+    queries.byte_pair_round_trip,
+    queries.source_divergence,
+    queries.dataset_manifest,
+    queries.manifest_check,
 )
 
 
@@ -33,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("input", help="the folder of tables, or the WARC files")
         options.add_argument("out_dir", help="gets the result as JOB.parquet, and the job's own files under JOB")
         options.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+        if "manifest_dir" in inspect.signature(job).parameters:
+            options.add_argument("--manifest-dir", required=True, help="the folder that dataset_manifest wrote")
     return parser
 
 
@@ -41,6 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark, name = build_session(args.master), args.job.__name__
     with temporary_staging(), publishing(spark, args.out_dir) as pending:
-        options = {"out_dir": f"{pending}/{name}"} if "out_dir" in inspect.signature(args.job).parameters else {}
+        offered = vars(args) | {"out_dir": f"{pending}/{name}"}
+        options = {option: offered[option] for option in inspect.signature(args.job).parameters if option in offered}
         args.job(spark, args.input, **options).write.parquet(f"{pending}/{name}.parquet")
     print(f"Wrote {args.out_dir}/{name}.parquet")

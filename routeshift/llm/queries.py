@@ -10,9 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeshift.llm.byte_pairs import BytePairCodec
+from routeshift.llm.chunked_bpe import decode_ids, encode_texts
 from routeshift.llm.decontamination import flag_contamination
+from routeshift.llm.divergence import audit_sources
 from routeshift.llm.language_id import identify_languages, train_language_classifier
 from routeshift.llm.lm_scoring import score_documents
+from routeshift.llm.merkle import Manifest, verify_documents, write_manifest
 from routeshift.llm.piece_codec import encode_pieces
 from routeshift.llm.piece_model import PieceModel
 from routeshift.llm.quality import assess_quality
@@ -100,3 +104,29 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the least id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a Merkle manifest of all documents, and give each source's subroot and the root."""
+    manifest = write_manifest(read_table(spark, data_dir, "documents"), out_dir or fresh_folder(spark, "manifest"))
+    return manifest.subroots().withColumnRenamed("group", "source").withColumn("root", F.lit(manifest.root or ""))
+
+
+def manifest_check(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Whether each document is still what a stored manifest vouches for."""
+    checked = verify_documents(read_table(spark, data_dir, "documents"), Manifest.read(spark, manifest_dir))
+    return checked.select("doc_id", "leaf", "verified")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, how far each other source's vocabulary is from its own, and what it overuses."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, and digests of its ids and of the bytes they decode to."""
+    codec = BytePairCodec.load(ranks_path or _tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), codec, packed=True)
+    described = encoded.selectExpr("*", "sha2(ids, 256) AS ids_sha256")
+    decoded = decode_ids(described, codec, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
