@@ -5,41 +5,31 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routeshift.functions.literals import literal
 from routeshift.primitives.concurrency import run_together
+from routeshift.sources.csv_records import has_open_quotes, read_records
 from routeshift.sources.parquet_files import order_for_export
 from routeshift.sources.releases import publishing
 from routeshift.sources.schemas import REQUIRED_COLUMNS, TABLES
 
 # Spark reads a quoted empty field as null unless some other text stands for null. U+FFFF is not a character.
 _NEVER_A_VALUE = chr(0xFFFF)
-_QUOTED = '"(?:[^"]++|"")*+'
-# A line that ends inside a quoted field.
-_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+{_QUOTED}\z'
+_WITH_HEADER = {"header": "true", "enforceSchema": "false"}
 
 
-def _options(multiline: bool, keep_empty_text: bool) -> dict[str, str | bool]:
-    return {
-        "header": True,
-        "escape": '"',
-        "enforceSchema": False,
-        "multiLine": multiline,
-        "nullValue": _NEVER_A_VALUE if keep_empty_text else "",
-    }
+def _options(keep_empty_text: bool) -> dict[str, str]:
+    return {"escape": '"', "nullValue": _NEVER_A_VALUE if keep_empty_text else ""}
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Scan the lines, which any number of tasks can do. A field that spans lines leaves two with unpaired quotes."""
-    quoting = spark.read.text(path).where("""contains(value, '"')""")
-    opened, unpaired = quoting.selectExpr(
-        f"count_if(value RLIKE {literal(_OPEN_QUOTE)})",
-        """count_if((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",
-    ).first()
-    if opened and unpaired % 2:
-        raise ValueError(f"{path} has a quoted field that is never closed")
-    return opened > 0
+def _read_text_columns(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
+    if not has_open_quotes(spark, path):
+        return spark.read.options(**_WITH_HEADER, **options).csv(path)
+    names, records = read_records(spark, path)
+    fields = F.from_csv("text", ", ".join(f"field{place} string" for place in range(len(names))), options)
+    return records.select(fields.alias("fields")).select("fields.*").toDF(*names)
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str, *, keep_empty_text: bool = False) -> DataFrame:
@@ -48,13 +38,13 @@ def read_csv_table(spark: SparkSession, path: str, table: str, *, keep_empty_tex
     Columns bind by header name and are cast to their declared types; nothing is inferred, so ``0512`` stays
     ``0512``. Extra columns are ignored. Missing optional columns and unreadable numbers become null.
 
-    A large file is split across tasks. Only if it has a line break inside a quoted field, which GTFS forbids, is it
-    read from start to end by one task, so that the field survives. A quote that is never closed is an error.
+    A large file is split across tasks, even if its quoted fields hold line breaks. No row is lost silently: a quote
+    that is never properly closed is an error that names its line. See :mod:`routeshift.sources.csv_records`.
 
     Args:
         keep_empty_text: Read ``""`` as empty text rather than null. A field left blank is always null.
     """
-    raw = spark.read.options(**_options(_has_quoted_line_breaks(spark, path), keep_empty_text)).csv(path)
+    raw = _read_text_columns(spark, path, _options(keep_empty_text))
     present = set(raw.columns)
     missing = [name for name in REQUIRED_COLUMNS[table] if name not in present]
     if missing:
@@ -100,7 +90,8 @@ def publish_csv_reports(spark: SparkSession, reports: Mapping[str, Report], fold
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_options(multiline=True, keep_empty_text=True), lineSep="\n").csv(path)
+    reader = spark.read.schema(schema).options(**_WITH_HEADER, **_options(keep_empty_text=True))
+    return reader.csv(path, multiLine=True, lineSep="\n")
 
 
 def parquet_to_csv(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -1,6 +1,12 @@
 """Ward maps in GeoJSON."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from routeshift.functions.literals import literal
+from routeshift.primitives.groups import summarize
+from routeshift.primitives.joins import input_bytes
+from routeshift.sources.split_scan import Effect, SplitScan, joined_text, read_pieces, with_latest
 
 # The feature properties that hold a ward's id, name and number.
 WARD_PROPERTIES = ("OBJECTID", "NAME", "WARD")
@@ -8,21 +14,77 @@ WARD_PROPERTIES = ("OBJECTID", "NAME", "WARD")
 # Polygons, rings, positions, and longitude then latitude.
 _MULTIPOLYGON = "array<array<array<array<double>>>>"
 
+# A file of up to this size is quicker to parse in one go than to cut up.
+WHOLE_FILE_BYTES = 2**23
+
+# The nesting before a feature's brace: one level for the file, one for the collection and one for its list.
+_FEATURE_DEPTH = 3
+_ESCAPE = literal(r"\\.")
+_OPENS_FEATURES = literal(r'"features"\s*+:\s*+\[(?:\s*+null\s*+,)*+\s*+\z')
+_CONTINUES_LIST = literal(r"\}\s*+,(?:\s*+null\s*+,)*+\s*+\z")
+
 
-def read_zones(spark: SparkSession, path: str, properties: tuple[str, str, str] = WARD_PROPERTIES) -> DataFrame:
-    """Read FeatureCollection files as the ``wards`` table, one row per feature.
+def read_zones(
+    spark: SparkSession,
+    path: str,
+    properties: tuple[str, str, str] = WARD_PROPERTIES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Read FeatureCollection files as the ``wards`` table, one row per feature. A damaged file is an error.
 
-    A damaged file is an error. One task parses each file, so a very large map should come as several.
+    A file larger than ``whole_file_bytes`` is read by many tasks and cut at its features, however it is laid out in
+    lines, so no task has to hold more than one feature.
     """
     key, name, number = (f"`{field}`" for field in properties)
-    feature = f"struct<properties: struct<{key}: string, {name}: string, {number}: string>, geometry: string>"
-    files = spark.read.schema(f"features array<{feature}>").json(path, multiLine=True, mode="FAILFAST")
-    return files.selectExpr("inline(features)").selectExpr(
-        f"bigint(properties.{key}) AS objectid",
-        f"properties.{name} AS name",
-        f"properties.{number} AS ward",
-        "geometry AS geometry_json",
+    kind = f"struct<properties: struct<{key}: string, {name}: string, {number}: string>, geometry: string>"
+    files = spark.read.schema(f"features array<{kind}>").json(path, multiLine=True, mode="FAILFAST")
+    small = files.where(f"_metadata.file_size <= {whole_file_bytes}")
+    features = small.selectExpr("explode(features) AS feature").where("feature IS NOT NULL")
+    if input_bytes(files) > whole_file_bytes:
+        texts = _feature_texts(read_pieces(spark, path, "{", whole_file_bytes + 1))
+        features = features.union(texts.select(F.from_json("text", kind, {"mode": "FAILFAST"})))
+    return features.selectExpr(
+        f"bigint(feature.properties.{key}) AS objectid",
+        f"feature.properties.{name} AS name",
+        f"feature.properties.{number} AS ward",
+        "feature.geometry AS geometry_json",
+    )
+
+
+def _scan_nesting(pieces: DataFrame) -> SplitScan:
+    """Each piece stands for an opening brace and its text. Quotes cut it into stretches in and out of strings."""
+    without = "octet_length(replace(stretch, '{}'))".format
+    nesting = f"{without(']')} + {without('}')} - {without('[')} - octet_length(stretch)"
+    stretches = f"""split(regexp_replace(text, {_ESCAPE}, ''), '"', -1)"""
+
+    def effect(quoted: bool) -> Effect:
+        outside_strings = f"filter(changes, (change, at) -> at % 2 = {int(quoted)})"
+        depth = f"aggregate({outside_strings}, {int(not quoted)}, (depth, change) -> depth + change)"
+        return Effect(f"size(changes) % 2 = {int(quoted)}", depth)
+
+    described = pieces.selectExpr("*", f"transform({stretches}, stretch -> {nesting}) AS changes")
+    return SplitScan.of(described, effect(False), effect(True))
+
+
+def _feature_texts(pieces: DataFrame) -> DataFrame:
+    """The ``text`` from the brace of each object in a collection's ``features`` up to the next object beside it."""
+    scan = _scan_nesting(pieces)
+    if damaged := scan.endings().where("quoted OR depth != 1").first():
+        raise ValueError(f"{damaged.file} is cut off, or its brackets or quotes do not pair up")
+    begins = f"NOT quoted AND depth <= {_FEATURE_DEPTH}"
+    new_member = f"NOT after.quoted AND after.depth = {_FEATURE_DEPTH} AND text NOT RLIKE {_CONTINUES_LIST}"
+    placed = with_latest(
+        scan.settled(),
+        begun=f"if({begins}, number, NULL)",
+        listed=f"if({new_member}, text RLIKE {_OPENS_FEATURES}, NULL)",
+    )
+    objects = summarize(
+        placed.selectExpr("*", f"if({begins}, number, begun) AS first"),
+        ["file", "first"],
+        is_feature=f"bool_or(number = first AND depth = {_FEATURE_DEPTH} AND listed)",
+        text=f"'{{' || {joined_text('{')}",
     )
+    return objects.where("is_feature").select("text")
 
 
 def parse_zones(wards: DataFrame) -> DataFrame:
