@@ -1,18 +1,25 @@
 """Similarity joins on text that never compare all pairs of a block."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
 from routeshift.functions.literals import as_ratio
 from routeshift.functions.text import rounded_similarity, trigrams
-from routeshift.primitives.groups import over, summarize
-from routeshift.primitives.joins import lookup_join, measured, spread
+from routeshift.primitives.graphs import stage_and_test
+from routeshift.primitives.groups import best_per_group, over, summarize
+from routeshift.primitives.joins import lookup_join, measured, spread, union_all
 from routeshift.primitives.skew import pair_join
 from routeshift.workspace import stage
 
-# Among fewer names of one initial and length, even comparing all with all costs less than tailoring their cuts.
-_MIN_TAILORED_GROUP = 256
+# Among fewer names in a bucket, comparing all with all costs less than cutting them again.
+CROWD_SIZE = 1_000
+# What one more row costs, as a share of comparing a name with the smallest crowd.
+_ROW_COST = 1 / 32
+# A bucket is cut again if that should leave less than this share of its work.
+_MAX_COST = 0.8
 # The masks of a name's characters tell up to this many occurrences apart.
 _COUNTED_OCCURRENCES = 4
 
@@ -37,50 +44,51 @@ class EditRule:
         return f"int(least({self.max_distance}, {length} * {slack.numerator}L DIV {slack.denominator}))"
 
 
-def edit_distance_pairs(names: DataFrame, rule: EditRule) -> DataFrame:
+def edit_distance_pairs(names: DataFrame, rule: EditRule, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """All pairs of different values of ``name`` that the rule accepts, with ``name1 < name2``.
 
     The result is exact. Following Li et al., "Pass-Join" (2011), the longer name of a pair is cut into one
     more segment than the edits allowed, so some segment must appear unchanged, and barely shifted, in the
-    other. Only names that share such a segment have their distance computed, and each distinct name is
-    handled once however many rows carry it. The cuts are placed where names differ, so that a prefix or suffix
-    which many of them share never makes a segment by itself.
+    other. Only names that share such a segment, a *bucket*, have their distance computed, and each distinct name is
+    handled once however many rows carry it.
+
+    Some such segment ``i`` moreover has at most ``i`` edits to its left, and at most the others to its right. So
+    where a street or a prefix brings ``crowd_size`` names into one bucket, what is left of them is cut again under
+    these smaller budgets, as often as that pays.
     """
     distinct = spread(names.select("name").where("name != ''").distinct(), "name")
-    folded = distinct.selectExpr("name", "left(name, 1) AS initial", "lower(name) AS folded")
-    cuts = _tailored_cuts(folded.selectExpr("*", "length(folded) AS full"), rule)
     masks = ["bits", *(f"seen{times}" for times in range(_COUNTED_OCCURRENCES))]
-    folded = folded.selectExpr("*", f"inline(array({_masks('folded')}))")
-    key = "xxhash64(initial, full, segment, substring(folded, {start} + 1, width)) AS segment_key"
+    folded = distinct.selectExpr("name", "lower(name) AS folded").selectExpr("*", f"inline(array({_masks('folded')}))")
 
-    index = _segments(folded.selectExpr("*", "length(folded) AS full"), cuts, rule).selectExpr(
-        "name AS other", *(f"{column} AS other_{column}" for column in ("folded", *masks)), key.format(start="start")
-    )
-    # A name probes for each length that a longer partner could have. Edits before a segment shift it by at
-    # most its number, and those after it must make up the rest of the difference in length.
-    partners = folded.selectExpr("*", f"explode(sequence(0, {rule.max_distance})) AS gap")
-    probes = (
-        _segments(partners.selectExpr("*", "length(folded) + gap AS full"), cuts, rule)
-        .where("gap <= edits")
-        .selectExpr(
+    def uncut(gaps: int) -> DataFrame:
+        lengths = folded.selectExpr("*", f"explode(sequence(length(folded), length(folded) + {gaps})) AS full")
+        return lengths.selectExpr(
             "*",
-            """explode_outer(sequence(greatest(-segment, segment - edits - gap),
-                                      least(segment, edits - segment - gap))) AS shift""",
+            "xxhash64(left(name, 1), full) AS bucket",
+            "folded AS text",
+            f"{rule.allowed_edits('full')} AS edits",
+            "CAST(NULL AS array<int>) AS cuts",
+            "CAST(array() AS array<struct<text: string, edits: int>>) AS parts",
         )
-        .where("start + shift >= 0 AND start + shift + width <= full - gap")
-        .selectExpr("name", *masks, "edits", "gap", "folded", key.format(start="start + shift"))
-    )
+
+    def matches(index: DataFrame, probes: DataFrame) -> DataFrame:
+        others = index.selectExpr("bucket", "name AS other", *(f"{own} AS other_{own}" for own in ("folded", *masks)))
+        asking = probes.select("bucket", "name", "folded", "gap", "budget", *masks)
+        return pair_join(asking, others, ["bucket"], where=alike, growth=rule.max_distance + 2).select("name", "other")
+
+    # A name probes for each length that a longer partner could have.
+    partners = uncut(rule.max_distance).selectExpr("*", "full - length(folded) AS gap", "edits AS budget")
     # The conditions run from cheap to dear. An edit destroys two bigrams and one character at most, which rules
     # out most candidates before any text is compared.
     allowed = rule.allowed_edits("greatest(length(name), length(other))")
     lost_characters = " + ".join(f"bit_count(other_{mask} & ~{mask})" for mask in masks[1:])
-    alike = f"""bit_count(bits & ~other_bits) <= 2 * edits AND bit_count(other_bits & ~bits) <= 2 * edits
-        AND {lost_characters} <= edits
+    alike = f"""bit_count(bits & ~other_bits) <= 2 * budget AND bit_count(other_bits & ~bits) <= 2 * budget
+        AND {lost_characters} <= budget
         AND (name < other OR gap > 0)
         AND startswith(other, left(name, 1)) AND abs(length(name) - length(other)) <= {rule.max_length_gap}
         AND levenshtein(folded, other_folded, {allowed}) >= 0"""
     return (
-        pair_join(probes, index, ["segment_key"], where=alike, growth=rule.max_distance + 2)
+        union_all(starmap(matches, _buckets(uncut(0), partners, crowd_size)))
         .selectExpr("least(name, other) AS name1", "greatest(name, other) AS name2")
         .distinct()
         .selectExpr("*", f"levenshtein(lower(name1), lower(name2), {rule.max_distance}) AS distance")
@@ -104,45 +112,88 @@ def _masks(text: str) -> str:
     return f"aggregate({bigrams}, struct({empty}), (masks, bigram) -> struct({', '.join(grown)}))"
 
 
-def _tailored_cuts(names: DataFrame, rule: EditRule) -> DataFrame:
-    """For each large group of one ``initial`` and ``full`` length, ``cuts`` that make its segments equally telling.
+def _buckets(index: DataFrame, probes: DataFrame, crowd_size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Level by level, the two sides of the buckets that are not cut again. Every level uses up a character."""
+    while True:
+        index, probes = _cut(index, shifting=False), _cut(probes, shifting=True)
+        plan = _plan_cuts(index, crowd_size)
+        if plan is None:
+            yield index, probes
+            return
+        yield lookup_join(index, plan, ["bucket"], "anti"), lookup_join(probes, plan, ["bucket"], "anti")
+        index, probes = (spread(stage(_take_part(side, plan), "crowds"), "name") for side in (index, probes))
 
-    A position tells as much as it parts the pairs of names that agree in the two characters before it.
-    """
-    group = ["initial", "full"]
-    large = summarize(names, group, n="count(*)").where(f"n >= {_MIN_TAILORED_GROUP}")
-    if large.isEmpty():
-        return large.selectExpr(*group, "array(0) AS cuts").where("false")
-    places = lookup_join(names, measured(large), group, "semi").selectExpr("*", "explode(sequence(1, full)) AS place")
-    before, through = (f"substring(concat('  ', folded), place, {width})" for width in (2, 3))
-    grams = places.selectExpr(*group, "place", f"stack(2, false, {before}, true, {through}) AS (inclusive, gram)")
-    told = summarize(
-        summarize(grams, [*group, "place", "inclusive", "gram"], pairs="count(*) * (count(*) - 1D)"),
-        [*group, "place"],
-        news="ln((sum(if(inclusive, 0, pairs)) + 1) / (sum(if(inclusive, pairs, 0)) + 1)) + 0.01",
-    )
-    whole = over(group, ["place"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    segments = f"({rule.allowed_edits('full')} + 1)"
-    share = f"(sum(news) {over(group, ['place'])} - news / 2) / sum(news) {whole}"
-    assigned = summarize(told.selectExpr(*group, f"int({share} * {segments}) AS at"), group, at="collect_list(at)")
-    cuts = f"transform(sequence(0, {segments}), cut -> size(filter(at, segment -> segment < cut))) AS cuts"
-    # Both sides of the join must see the very same cuts, which recomputed sums of floats would not promise.
-    return stage(assigned.selectExpr(*group, cuts), "cuts")
 
+def _cut(rows: DataFrame, shifting: bool) -> DataFrame:
+    """Put each row into the bucket of each segment of its ``text``, and add the two sides of that to its ``parts``.
 
-def _segments(rows: DataFrame, cuts: DataFrame, rule: EditRule) -> DataFrame:
-    """One row per ``segment``, with ``start`` and ``width``, of a name that is ``full`` characters long."""
+    The segments are those of a text of ``full`` characters: at the ``cuts``, or even. Edits before a segment shift it
+    by at most its number, and those after it must make up the rest of the difference in length.
+    """
 
     def cut(number: str) -> str:
         return f"coalesce(cuts[{number}], int(bigint(full) * ({number}) DIV (edits + 1)))"
 
+    shifts = """explode_outer(sequence(greatest(-segment, segment - edits - lack),
+                                       least(segment, edits - segment - lack)))"""
+    sides = """array(struct(left(text, start) AS text, segment AS edits),
+                     struct(substring(text, start + width + 1) AS text, edits - segment AS edits))"""
     return (
-        lookup_join(rows, cuts, ["initial", "full"], "left")
-        .selectExpr("*", f"{rule.allowed_edits('full')} AS edits")
+        rows.selectExpr("*", "full - length(text) AS lack")
+        .where("abs(lack) <= edits")
         .selectExpr("*", "explode(sequence(0, edits)) AS segment")
-        .selectExpr("*", f"{cut('segment')} AS start")
-        .selectExpr("*", f"{cut('segment + 1')} - start AS width")
+        .selectExpr("*", f"{shifts if shifting else 0} AS shift")
+        .selectExpr("*", f"{cut('segment')} + shift AS start", f"{cut('segment + 1')} - {cut('segment')} AS width")
+        .where("start >= 0 AND start + width <= full - lack")
+        .selectExpr(
+            *(column for column in rows.columns if column not in ("bucket", "parts", "text", "edits", "full", "cuts")),
+            "xxhash64(bucket, segment, substring(text, start + 1, width)) AS bucket",
+            f"concat(parts, {sides}) AS parts",
+        )
+    )
+
+
+def _take_part(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of the planned buckets, with the chosen part taken out of their ``parts`` to be cut."""
+    others = "concat(slice(parts, 1, part), slice(parts, part + 2, size(parts))) AS parts"
+    planned = lookup_join(rows, plan, ["bucket"])
+    chosen = "parts[part].text AS text", "parts[part].edits AS edits"
+    return planned.selectExpr("* EXCEPT (part, parts)", *chosen, others)
+
+
+def _plan_cuts(index: DataFrame, crowd_size: int) -> DataFrame | None:
+    """For each crowded bucket that gains by it, the ``part`` to cut, its ``full`` length and its ``cuts``.
+
+    The cuts make the segments equally telling, where a position tells the entropy of its character given the one
+    before. Each shift of a segment then leaves about ``exp(-entropy)`` of the bucket's comparisons, and adds a row.
+    """
+    crowds = summarize(index, ["bucket"], n="count(*)").where(f"n >= {crowd_size}")
+    if crowds.isEmpty():
+        return None
+    part = ["bucket", "n", "part", "edits", "full"]
+    places = (
+        lookup_join(index, stage(crowds, "crowd-sizes"), ["bucket"])
+        .selectExpr("bucket", "n", "posexplode(parts) AS (part, rest)")
+        .selectExpr("*", "rest.*", "length(rest.text) AS full")
+        .where("full > edits")
+        .selectExpr("*", "explode(sequence(1, full)) AS place")
     )
+    before, through = (f"substring(concat(' ', text), place, {width})" for width in (1, 2))
+    grams = places.selectExpr(*part, "place", f"stack(2, 1, {before}, -1, {through}) AS (sign, gram)")
+    counted = summarize(grams, [*part, "place", "sign", "gram"], uses="count(*)")
+    told = summarize(counted, [*part, "place"], news="sum(sign * uses * ln(uses) / n) + 0.01")
+    share = f"(sum(news) {over(part, ['place'])} - news / 2) / sum(news) OVER (PARTITION BY {', '.join(part)})"
+    assigned = told.selectExpr("*", f"int({share} * (edits + 1)) AS segment")
+    options = summarize(
+        summarize(assigned, [*part, "segment"], start="min(place) - 1", news="sum(news)"),
+        part,
+        cuts="array_append(sort_array(collect_list(start)), full)",
+        cost=f"sum((2 * least(segment, edits - segment) + 1) * (exp(-news) + {crowd_size * _ROW_COST}D / n))",
+    )
+    best = best_per_group(options.where(f"size(cuts) = edits + 2 AND cost < {_MAX_COST}"), ["bucket"], ["cost", "part"])
+    # Both sides of the join must see the very same cuts, which recomputed sums of floats would not promise.
+    plan, any_planned = stage_and_test(best.select("bucket", "part", "full", "cuts"), "cuts", "true")
+    return plan.rows if any_planned else None
 
 
 def trigram_pairs(names: DataFrame, min_jaccard: float) -> DataFrame:

@@ -4,7 +4,9 @@ import json
 import math
 from itertools import combinations, pairwise, permutations
 from random import Random
+from string import ascii_uppercase
 
+import duckdb
 import pytest
 
 from routeshift.primitives import groups, text_joins
@@ -12,10 +14,11 @@ from routeshift.primitives.diameters import diameters
 from routeshift.primitives.graphs import connected_components
 from routeshift.primitives.polygons import containing_zone
 from routeshift.primitives.proximity import nearest_within, pairs_within
+from routeshift.primitives.skew import pair_join
 from routeshift.primitives.text_joins import EditRule, edit_distance_pairs, trigram_pairs
 from routeshift.session import temporary_settings
 from routeshift.sources.geojson import parse_zones
-from tests.support import assert_same_rows, edits, frame
+from tests.support import NO_BROADCAST, assert_same_rows, edits, frame
 
 
 def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
@@ -64,9 +67,12 @@ def test_dense_ranks_and_successors_span_the_whole_integer_range(scored):
 
 
 @pytest.mark.parametrize("rule", [EditRule(0.8), EditRule(0.85), EditRule(0.3, max_distance=3, max_length_gap=2)])
-@pytest.mark.parametrize("tailored_from", [2, 256])
-def test_edit_distance_join_finds_exactly_the_brute_force_pairs(spark, monkeypatch, rule, tailored_from):
-    monkeypatch.setattr(text_joins, "_MIN_TAILORED_GROUP", tailored_from)
+@pytest.mark.parametrize("crowd_size", [3, 256])
+def test_edit_distance_join_finds_exactly_the_brute_force_pairs(spark, monkeypatch, rule, crowd_size):
+    plan_cuts, levels = text_joins._plan_cuts, iter(range(3))
+    # Cut twice more wherever that is possible, whether or not it pays.
+    monkeypatch.setattr(text_joins, "_MAX_COST", 100)
+    monkeypatch.setattr(text_joins, "_plan_cuts", lambda *sides: plan_cuts(*sides) if next(levels) < 2 else None)
     random = Random(2)
     letters = "abAB é\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\U0001f68c"
     names = set()
@@ -86,7 +92,7 @@ def test_edit_distance_join_finds_exactly_the_brute_force_pairs(spark, monkeypat
                 expected.append((a, b, distance))
     assert len(expected) > 200
     rows = frame(spark, "name string", [(name,) for name in [*names, *names, None]])
-    assert_same_rows(edit_distance_pairs(rows, rule).drop("similarity"), expected)
+    assert_same_rows(edit_distance_pairs(rows, rule, crowd_size).drop("similarity"), expected)
 
 
 @pytest.mark.parametrize("shape", ["GRAND CENTRAL AVENUE / {}", "G{} / GRAND CENTRAL AVENUE"])
@@ -106,6 +112,31 @@ def test_names_that_share_most_of_their_text_pair_as_by_brute_force(spark, shape
     assert_same_rows(trigram_pairs(names, 0.6), [pair for pair in scored if pair[2] >= 0.6])
 
 
+def test_a_prefix_crowd_and_a_suffix_crowd_in_one_group_are_cut_again_and_lose_no_pair(spark, monkeypatch):
+    random, names, comparisons = Random(8), set(), []
+    for shape in ["STATION GRAND AVENUE / {}", "STATION {} / GRAND AVENUE"] * 400:
+        name = list(shape.format("".join(random.choices(ascii_uppercase, k=14))))
+        for _ in range(3):
+            names.add("".join(name))
+            for at in random.sample(range(1, len(name)), random.randint(1, 3)):
+                name[at : at + random.randrange(2)] = random.choices(ascii_uppercase, k=random.randrange(2))
+
+    def counting_join(probes, index, keys, **options):
+        comparisons.append(probes.join(index, keys).count())
+        return pair_join(probes, index, keys, **options)
+
+    monkeypatch.setattr(text_joins, "pair_join", counting_join)
+    rows = frame(spark, "name string", zip(names))
+    with temporary_settings(spark, NO_BROADCAST):
+        found = edit_distance_pairs(rows, EditRule(0.8), crowd_size=40).drop("similarity").collect()
+    all_pairs = """SELECT a.name, b.name, levenshtein(a.name, b.name) AS distance FROM names a, names b
+        WHERE a.name < b.name AND abs(length(a.name) - length(b.name)) <= 3 AND distance <= 5"""
+    assert_same_rows(found, duckdb.connect().register("names", rows.toArrow()).execute(all_pairs).fetchall())
+    edit_distance_pairs(rows, EditRule(0.8), crowd_size=len(names) + 1)
+    *levels, uncut = comparisons
+    assert len(found) > 1500 and len(levels) > 2 and sum(levels) < uncut / 5
+
+
 def scattered(random: Random, count: int) -> list[tuple[float, float]]:
     """Positions in a town, in a knot of a few metres, around the pole and astride the date line."""
     spots = [
