@@ -8,12 +8,14 @@ and remove superseded output only if this same process wrote it. That of other r
 import logging
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from routeshift.workspace import OwnFolder, exists, list_files, list_names, move
+from routeshift.sources.commits import Commit
+from routeshift.workspace import OwnFolder, exists, file_sizes, list_names, move
 
 _log = logging.getLogger(__name__)
 
@@ -54,7 +56,8 @@ class PendingRelease(OwnFolder):
 
 # What this process has written: its releases by path, and the files behind each path that it published.
 _own_releases: dict[str, PendingRelease] = {}
-_own_files: dict[str, set[str]] = {}
+_own_files: dict[str, dict[str, int]] = {}
+_committing = Lock()
 
 
 @contextmanager
@@ -81,27 +84,52 @@ def new_release(spark: SparkSession, folder: str) -> Iterator[str]:
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a hidden folder to write to. If the block succeeds, each entry moves to its own name in ``folder``.
 
-    What had that name before goes to ``_superseded``. Spark and most other readers skip names that begin with an
+    The entries take effect together, at the moment their :class:`Commit` is recorded. A failure before that changes
+    nothing. After it they are safe, wherever they lie, and :func:`finish_publishing` or the next run moves the rest.
+
+    What had a name before goes to ``_superseded``. Spark and most other readers skip names that begin with an
     underscore, so they see exactly one copy of everything.
     """
     pending = OwnFolder(spark, folder, "_pending")
-    try:
+    with ExitStack() as until_committed:
+        until_committed.callback(pending.discard)
         yield pending.path
-        for name in list_names(spark, pending.path):
-            if not name.startswith(("_", ".")):
-                _replace(spark, f"{pending.path}/{name}", folder, name)
-    finally:
-        pending.discard()
+        with _committing:
+            commit = Commit.following(finish_publishing(spark, folder), spark, folder, pending.path)
+            commit.record()
+            until_committed.pop_all()
+            _move_into_place(commit)
+    pending.discard()
+
+
+def finish_publishing(spark: SparkSession, folder: str) -> Commit | None:
+    """Make the moves that an interrupted run had committed to, if any are left, and return the newest commit."""
+    commit = Commit.latest(spark, folder)
+    if commit:
+        _move_into_place(commit)
+    return commit
+
+
+def _move_into_place(commit: Commit) -> None:
+    spark, folder = commit.spark, commit.folder
+    for name, entry in commit.entries.items():
+        waiting = file_sizes(spark, commit.pending, name)
+        if waiting and waiting == entry.files:
+            _replace(spark, f"{commit.pending}/{name}", folder, name)
+            _own_files[f"{folder}/{name}"] = entry.files if commit.is_own else {}
+            continue
+        # An object store renames a folder file by file, so it can stop half way.
+        for path in waiting:
+            if not exists(spark, f"{folder}/{path}"):
+                move(spark, f"{commit.pending}/{path}", f"{folder}/{path}")
 
 
 def _replace(spark: SparkSession, source: str, folder: str, name: str) -> None:
     target, aside = f"{folder}/{name}", OwnFolder(spark, f"{folder}/_superseded", name)
-    is_own = False
+    is_own = bool(_own_files.get(target)) and file_sizes(spark, folder, name) == _own_files[target]
     if exists(spark, target):
-        is_own = list_files(spark, target) == _own_files.get(target)
         move(spark, target, aside.path)
     move(spark, source, target)
-    _own_files[target] = list_files(spark, target)
     if is_own:
         aside.discard()
     _log.info("Wrote %s", target)

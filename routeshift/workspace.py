@@ -50,16 +50,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def list_files(spark: SparkSession, path: str) -> set[str]:
-    """The URIs of all files at or below a path."""
-    file_system, hadoop_path = _open(spark, path)
-    found, statuses = set(), list(file_system.listStatus(hadoop_path))
-    while statuses:
-        if (status := statuses.pop()).isDirectory():
-            statuses += file_system.listStatus(status.getPath())
+def file_sizes(spark: SparkSession, folder: str, name: str) -> dict[str, int]:
+    """The size of each file at or below an entry of a folder, by its path from there; none if there is no entry."""
+    file_system, hadoop_path = _open(spark, f"{folder}/{name}")
+    if not file_system.exists(hadoop_path):
+        return {}
+    sizes, unvisited = {}, [(name, file_system.getFileStatus(hadoop_path))]
+    while unvisited:
+        path, status = unvisited.pop()
+        if status.isDirectory():
+            children = file_system.listStatus(status.getPath())
+            unvisited += [(f"{path}/{child.getPath().getName()}", child) for child in children]
         else:
-            found.add(status.getPath().toString())
-    return found
+            sizes[path] = status.getLen()
+    return sizes
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
