@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeshift.operators.timetable_repair import REPAIRED_COLUMNS, overruled_rows, repair_calls
 from routeshift.operators.validation import count_violations, find_violations
 from routeshift.primitives.concurrency import run_together
 from routeshift.sources.feed import Feed
-from routeshift.sources.geojson import parse_zones, read_zones
+from routeshift.sources.geojson import WHOLE_FILE_BYTES, parse_zones, read_zones
 from routeshift.sources.parquet_files import publish_parquet, write_parquet
-from routeshift.sources.releases import new_release
+from routeshift.sources.releases import new_release, publishing
 from routeshift.sources.schemas import GTFS_TABLES, TABLES
 
 
@@ -24,11 +25,24 @@ def ingest_feed(feed: Feed, out_dir: str) -> dict[str, DataFrame]:
     return {name: stored[name] for name in GTFS_TABLES}
 
 
-def ingest_wards(spark: SparkSession, geojson_path: str, out_dir: str) -> DataFrame:
+def ingest_wards(
+    spark: SparkSession, geojson_path: str, out_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Store a GeoJSON ward map, with its geometry parsed, as ``ward_shapes.parquet``; return it as stored."""
-    return publish_parquet(parse_zones(read_zones(spark, geojson_path)), out_dir, "ward_shapes")
+    wards = read_zones(spark, geojson_path, whole_file_bytes=whole_file_bytes)
+    return publish_parquet(parse_zones(wards), out_dir, "ward_shapes")
 
 
 def validate_feed(feed: Feed, quarantine_dir: str) -> DataFrame:
     """Write the rows that break a rule as ``violations.parquet``, and count the violations per rule."""
     return count_violations(publish_parquet(find_violations(feed), quarantine_dir, "violations"))
+
+
+def repair_timetable(feed: Feed, out_dir: str) -> DataFrame:
+    """Publish ``repaired_stop_times.parquet`` together with ``overruled_stop_times.parquet``; return the former."""
+    spark, calls = feed.spark, repair_calls(feed.stop_times)
+    tables = {"repaired": calls.select(*REPAIRED_COLUMNS), "overruled": overruled_rows(feed.stop_times, calls)}
+    with publishing(spark, out_dir) as pending:
+        paths = {name: f"{pending}/{name}_stop_times.parquet" for name in tables}
+        run_together(spark, {name: partial(rows.write.parquet, paths[name]) for name, rows in tables.items()})
+    return spark.read.schema(tables["repaired"].schema).parquet(f"{out_dir}/repaired_stop_times.parquet")

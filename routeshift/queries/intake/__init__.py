@@ -53,3 +53,12 @@ def validate_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The rules are listed in :data:`routeshift.operators.validation.RULES`.
     """
     return ingest.validate_feed(Feed.from_folder(spark, data_dir), output_folder(spark, out_dir))
+
+
+def repair_stop_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one row per call with a time that never runs backward, and quarantine the rows that were overruled.
+
+    Midnight wraps are undone, and missing, garbled and out-of-order times are estimated from their neighbours. See
+    :func:`routeshift.operators.timetable_repair.repair_calls`.
+    """
+    return ingest.repair_timetable(Feed.from_folder(spark, data_dir), output_folder(spark, out_dir))
