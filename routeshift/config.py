@@ -9,6 +9,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 WEEKDAY_FLAGS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+SERVICE_DAYS = ("weekday", "saturday", "sunday")
 CALENDAR_MODES = ("simple", "exact")
 
 

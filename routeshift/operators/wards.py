@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from routeshift.config import SERVICE_DAYS, Study
+from routeshift.functions.literals import literal
+from routeshift.primitives.coverage import covered_shares
+from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.polygons import bounding_box, containing_zone
+from routeshift.workspace import stage
 
 
 def ward_of_stops(stops: DataFrame, zones: DataFrame) -> DataFrame:
@@ -36,3 +41,26 @@ def locate_stations(stations: DataFrame, stop_wards: DataFrame) -> DataFrame:
     """Give each station the ``ward_number`` of the platform that represents it."""
     numbers = stop_wards.selectExpr("stop_id AS stop_id_normalized", "ward_number")
     return lookup_join(stations, numbers, ["stop_id_normalized"], "left")
+
+
+def walk_coverage(zones: DataFrame, stops: DataFrame, arrivals: DataFrame, study: Study, radius_m: float) -> DataFrame:
+    """Per ward and service day, the share of its area near a served stop under each version, and under the old only.
+
+    Stops outside the ward count too. A ward without an area has null shares.
+    """
+    served = {
+        f"{side}_{day}": f"bool_or(source = {literal(source)} AND service_id = '{day}')"
+        for side, source in zip(("old", "new"), study.sources)
+        for day in SERVICE_DAYS
+    }
+    platforms = lookup_join(summarize(arrivals, ["stop_id"], **served), stops, ["stop_id"], hot_keys=False)
+    positions = platforms.selectExpr("stop_lat AS lat", "stop_lon AS lon", *served)
+    sites = stage(summarize(positions, ["lat", "lon"], **{flag: f"bool_or({flag})" for flag in served}), "sites")
+    conditions = {"old": "old_{0}", "new": "new_{0}", "lost": "old_{0} AND NOT new_{0}"}
+    regions = {f"{day}_{kind}": sql.format(day) for day in SERVICE_DAYS for kind, sql in conditions.items()}
+    rows = ", ".join(", ".join([f"'{day}'", *(f"{day}_{kind}" for kind in conditions)]) for day in SERVICE_DAYS)
+    columns = ", ".join(f"share_{name}" for name in (*study.sources, "lost"))
+    shares = covered_shares(zones, sites, radius_m, regions)
+    return lookup_join(zones.select("id", "number"), shares, ["id"], "left", growth=None, hot_keys=False).selectExpr(
+        "id AS ward_id", "number AS ward_number", f"stack({len(SERVICE_DAYS)}, {rows}) AS (service_id, {columns})"
+    )

@@ -6,7 +6,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
-from routeshift.operators import changes, effort, frequency, headways, journeys, routes, services, stations, trips
+from routeshift.operators import (
+    changes,
+    effort,
+    frequency,
+    headways,
+    journeys,
+    routes,
+    services,
+    stations,
+    trip_changes,
+    trips,
+    wards,
+)
 from routeshift.operators.arrivals import public_trips, relabel_source
 from routeshift.plans.export import published_frequency
 from routeshift.plans.model import Model
@@ -14,6 +26,7 @@ from routeshift.plans.reports import HEADLINE_DAYS, HEADLINE_WINDOWS, station_co
 from routeshift.primitives.groups import summarize
 from routeshift.queries.output import with_csv_report
 from routeshift.sources.feed import Feed
+from routeshift.sources.geojson import parse_zones
 from routeshift.workspace import stage
 
 
@@ -193,3 +206,19 @@ def trip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different sequences of stops that each route runs: its usual journey, short turns and detours."""
     feed = Feed.from_folder(spark, data_dir)
     return journeys.trip_patterns(feed.trips, feed.stop_times)
+
+
+def timetable_changes(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, max_shift_s: int = 1800
+) -> DataFrame:
+    """What became of each trip: old and new ones paired by their starts, and retimed, rerouted, removed or added."""
+    model = Model.from_folder(spark, data_dir, study)
+    return trip_changes.timetable_changes(model.trips, model.feed.stop_times, model.stops, study, max_shift_s)
+
+
+def ward_walk_coverage(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, radius_m: float = 400
+) -> DataFrame:
+    """The share of each ward within a walk of a served stop, before and after the redesign, and the share lost."""
+    model = Model.from_folder(spark, data_dir, study)
+    return wards.walk_coverage(parse_zones(model.feed.wards), model.feed.stops, model.arrivals, study, radius_m)
