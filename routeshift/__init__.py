@@ -2,11 +2,12 @@
 
 from routeshift.config import DEFAULT_STUDY, ServiceWindow, Study
 from routeshift.plans.correction_loop import republish
-from routeshift.plans.export import export_to_csv, export_web
-from routeshift.plans.ingest import ingest_feed, validate_feed
+from routeshift.plans.export import audit_export, export_to_csv, export_web, read_export
+from routeshift.plans.ingest import ingest_feed, repair_timetable, validate_feed
 from routeshift.plans.load import load_model, store_model
 from routeshift.plans.model import Model, StoredModel
 from routeshift.plans.reports import write_reports
+from routeshift.plans.split import split_feed
 from routeshift.plans.sql_api import register_sql
 from routeshift.session import build_session
 from routeshift.sources.feed import Feed
@@ -19,13 +20,17 @@ __all__ = [
     "ServiceWindow",
     "StoredModel",
     "Study",
+    "audit_export",
     "build_session",
     "export_to_csv",
     "export_web",
     "ingest_feed",
     "load_model",
+    "read_export",
     "register_sql",
+    "repair_timetable",
     "republish",
+    "split_feed",
     "store_model",
     "temporary_staging",
     "validate_feed",

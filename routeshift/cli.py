@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators.profiling import profile_columns
-from routeshift.plans import export, ingest, reports
+from routeshift.plans import export, ingest, reports, split
 from routeshift.plans.load import store_model
 from routeshift.plans.model import Model, StoredModel, stored_study
 from routeshift.plans.sql_api import register_sql
@@ -21,6 +21,7 @@ from routeshift.queries.catalog import all_queries
 from routeshift.session import build_session
 from routeshift.sources.csv_files import write_csv_report
 from routeshift.sources.feed import Feed
+from routeshift.sources.releases import finish_publishing
 from routeshift.streaming import arrivals, stops
 from routeshift.streaming.files import StreamOptions, read_table_stream
 from routeshift.workspace import temporary_staging
@@ -68,6 +69,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _in_order(export.control_totals(tables))
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell whether the four fixed paths of an export hold one and the same commit."""
+    if args.finish:
+        finish_publishing(spark, args.export_dir)
+    return export.audit_export(spark, args.export_dir)
+
+
+def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Cut a feed into one self-contained GTFS feed per schedule version."""
+    return _in_order(split.split_feed(Model.from_folder(spark, args.data_dir, _study(spark, args)), args.out_dir))
+
+
 def _to_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert an export to CSV and profile the result."""
     tables = export.export_to_csv(spark, args.export_dir, args.csv_dir)
@@ -145,6 +158,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--windows", nargs="+", default=reports.HEADLINE_WINDOWS, help="the windows to compare")
     report.add_argument("--days", nargs="+", default=reports.HEADLINE_DAYS, help="the service days to compare")
     command("export", _export, "model_dir", "out_dir")
+    command("audit", _audit, "export_dir").add_argument(
+        "--finish", action="store_true", help="first make the moves that an interrupted export had committed to"
+    )
+    command("split", _split, "data_dir", "out_dir")
     command("to-csv", _to_csv, "export_dir", "csv_dir")
     command("sql", _sql, "data_dir", "statement")
     command("stream", _stream, "job", "data_dir", "landing_dir", "job_dir").add_argument(

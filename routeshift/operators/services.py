@@ -86,6 +86,31 @@ def _exception_effects(calendar_dates: DataFrame) -> DataFrame:
     )
 
 
+def calendars_between(
+    calendar: DataFrame, calendar_dates: DataFrame, first: date, last: date
+) -> tuple[DataFrame, DataFrame]:
+    """The valid ranges cut to the dates from ``first`` to ``last``, and the distinct valid exceptions on those."""
+    low, high = literal(first), literal(last)
+    overlapping = calendar.where(f"start_date <= end_date AND start_date <= {high} AND end_date >= {low}")
+    cut = f"greatest(start_date, {low}) AS start_date", f"least(end_date, {high}) AS end_date"
+    exceptions = calendar_dates.where(f"date BETWEEN {low} AND {high} AND exception_type IN ({ADDED}, {REMOVED})")
+    return overlapping.selectExpr("service_id", *WEEKDAY_FLAGS, *cut), exceptions.distinct()
+
+
+def services_that_run(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """Each ``service_id`` that runs at all, with its ``n_days``. Days are counted by arithmetic, never listed."""
+    regular_days = " + ".join(
+        f"if({flag} = 1, (datediff(end_date, start_date) + 7 - pmod({weekday} - weekday(start_date), 7)) DIV 7, 0)"
+        for weekday, flag in enumerate(WEEKDAY_FLAGS)
+    )
+    regular = calendar.where("start_date <= end_date").selectExpr("service_id", f"{regular_days} AS days")
+    exceptions = summarize(_exception_effects(calendar_dates), ["service_id", "service_date"], runs="bool_and(runs)")
+    corrections = lookup_join(exceptions, calendar, ["service_id"], "left").selectExpr(
+        "service_id", f"int(runs) - int({_pattern_covers('service_date')} IS TRUE) AS days"
+    )
+    return summarize(regular.union(corrections), ["service_id"], n_days="sum(days)").where("n_days > 0")
+
+
 def exact_service_days(calendar: DataFrame, calendar_dates: DataFrame, study: Study) -> DataFrame:
     """The services that really run on each sample date, with the date's service day and version."""
     running = running_services(calendar, calendar_dates, study.sample_dates)

@@ -1,13 +1,15 @@
 """The published datasets, singly and as a whole export."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators.profiling import profile_filled_cells
 from routeshift.operators.routes import order_routes
-from routeshift.plans import correction_loop, export, reports
+from routeshift.plans import correction_loop, export, reports, split
 from routeshift.plans.load import store_model
 from routeshift.plans.model import Model, StoredModel
 from routeshift.queries.output import output_folder
@@ -68,6 +70,15 @@ def export_web_datasets(
     return export.control_totals(_load_and_export(spark, data_dir, study, output_folder(spark, out_dir)))
 
 
+def audit_web_export(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
+) -> DataFrame:
+    """Run the export, and check its four fixed paths against the record of its commit."""
+    folder = output_folder(spark, out_dir)
+    _load_and_export(spark, data_dir, study, folder)
+    return export.audit_export(spark, f"{folder}/web")
+
+
 def web_datasets_to_csv(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
@@ -108,3 +119,19 @@ def republish_after_corrections(
 ) -> DataFrame:
     """Publish, extend the correction sheets, load and publish again, and show what changed for each station."""
     return correction_loop.republish(Model.from_folder(spark, data_dir, study), output_folder(spark, out_dir))
+
+
+def split_feed_by_version(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    out_dir: str | None = None,
+    cutover: str | None = None,
+) -> DataFrame:
+    """Write one self-contained GTFS feed per schedule version, with corrected codes, and return totals of the files.
+
+    ``cutover`` is an ISO date in place of the study's. ``total`` is a table's routes, seconds of all arrivals, codes,
+    days of all ranges or sum of exception types.
+    """
+    study = replace(study, cutover=date.fromisoformat(cutover)) if cutover else study
+    return split.split_feed(Model.from_folder(spark, data_dir, study), output_folder(spark, out_dir))
