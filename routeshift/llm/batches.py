@@ -73,7 +73,10 @@ def map_slices(
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Give ``function`` each group as one table. Only for groups whose size has a known bound."""
     shared = _share(rows.sparkSession, function)
-    return rows.groupBy(key).applyInArrow(lambda group: shared.value(group), schema)
+    # Left to itself, Spark would merge the groups into few tasks by their bytes, which say little about their work.
+    spark = rows.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, key).groupBy(key).applyInArrow(lambda group: shared.value(group), schema)
 
 
 def carried(keep: Sequence[str]) -> list[Column]:

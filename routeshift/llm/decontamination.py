@@ -2,6 +2,7 @@
 
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it survives substitutions
 there. Training and benchmark seeds are joined on their hashes, and each hit is verified on the words around it.
+Seeds that many items share are verified class by class; see :mod:`routeshift.llm.seed_classes`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,13 +13,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from routeshift.llm.batches import Columns, batch_column, column, text_of
-from routeshift.llm.ragged import nest
+from routeshift.llm.batches import Columns, batch_column, column, map_groups, text_of
+from routeshift.llm.ragged import Ragged, nest
+from routeshift.llm.seed_classes import CROWD, PROBES, distinct_pairs, extended_seeds, split_crowd
 from routeshift.llm.words import alphanumeric, code_points, hash_strings, mix
-from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.groups import number_rows, summarize
+from routeshift.primitives.joins import lookup_join, spread
 from routeshift.primitives.skew import pair_join
 from routeshift.workspace import stage
 
@@ -35,8 +36,10 @@ _SEEDS = "seeds array<struct<seed long, position int, context array<int>>>"
 class OverlapRule:
     """An overlap is ``window`` consecutive words of an item that a document repeats with few substitutions.
 
-    Words are runs of letters and digits, in any case. A shorter item must be repeated whole, with proportionally
-    fewer substitutions. An item of fewer than ``min_words`` is too short to be evidence, and matches nothing.
+    Words are runs of letters and digits, in any case; in scripts without spaces each character is one. A shorter item
+    must be repeated whole, with proportionally fewer substitutions, and a *short* one of fewer than ``min_words``
+    without any. Everyday phrases are among those of fewer than ``conclusive_words``, so such an overlap is only
+    *conclusive* if it is at least half of its document.
 
     Raises:
         ValueError: If some overlap could slip between the ``masks``.
@@ -46,6 +49,7 @@ class OverlapRule:
     max_substitutions: int = 3
     min_words: int = 6
     masks: tuple[str, ...] = MASKS
+    conclusive_words: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < self.min_words <= self.window <= 32:
@@ -62,7 +66,7 @@ class OverlapRule:
 
     def tolerance(self, length: int) -> int:
         """The substitutions allowed in so many words: their share of the maximum, as far as the masks find them all."""
-        share = length * self.max_substitutions // self.window
+        share = length * self.max_substitutions // self.window if length >= self.min_words else 0
         return max((allowed for allowed in range(share + 1) if self._finds_all(length, allowed)), default=0)
 
     @property
@@ -78,8 +82,8 @@ class _SeedFilter:
     blocks: np.ndarray
 
     @classmethod
-    def of(cls, seeds: DataFrame) -> "_SeedFilter":
-        size = min(4 << seeds.count().bit_length(), _MAX_FILTER_BLOCKS)
+    def of(cls, seeds: DataFrame, count: int) -> "_SeedFilter":
+        size = min(1 << count.bit_length(), _MAX_FILTER_BLOCKS)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
         filled = summarize(seeds.selectExpr("seed", f"seed & {size - 1} AS block"), ["block"], bits=f"bit_or({bits})")
         block, value = (values.to_numpy() for values in filled.toArrow().columns)
@@ -88,9 +92,9 @@ class _SeedFilter:
         return cls(blocks)
 
     def passing(self, seeds: np.ndarray) -> np.ndarray:
-        blocks = self.blocks[seeds.view(np.int64) & len(self.blocks) - 1]
-        places = np.flatnonzero(blocks)
-        for shift in _FILTER_SHIFTS:
+        blocks, seeds = self.blocks[seeds & len(self.blocks) - 1], seeds.view(np.uint64)
+        places = np.flatnonzero(blocks >> (seeds >> _FILTER_SHIFTS[-1]) & 1)
+        for shift in _FILTER_SHIFTS[:-1]:
             places = places[blocks[places] >> (seeds[places] >> shift & 63) & 1 == 1]
         return places
 
@@ -102,38 +106,75 @@ def _seed_hashes(hashes: np.ndarray, masks: Sequence[str]) -> Iterator[np.ndarra
         seeds = np.zeros(max(len(hashes) - len(mask) + 1, 0), np.uint64)
         for shift in (shift for shift, mark in enumerate(mask) if mark == "1"):
             seeds += hashes[shift : shift + len(seeds)] * factors[shift]
-        yield seeds
+        yield seeds.view(np.int64)
 
 
-def _seeds(rule: OverlapRule, wanted: _SeedFilter | None, texts: pa.Array) -> Columns:
-    """The seeds of each text, each with 32-bit hashes of the words around it; zero stands for no word."""
-    words = alphanumeric(code_points(texts))
-    hashes = words.ids.translate(hash_strings(words.vocabulary))
-    seeds, places = [], []
-    for mask, candidates in zip(rule.masks, _seed_hashes(hashes.values, rule.masks)):
-        passing = wanted.passing(candidates) if wanted else np.arange(len(candidates))
-        within = passing[passing + len(mask) <= hashes.bounds[hashes.owners_of(passing) + 1]]
-        seeds.append(candidates[within].view(np.int64))
-        places.append(within)
-    order = np.argsort(np.concatenate(places), kind="stable")
-    seed, place = np.concatenate(seeds)[order], np.concatenate(places)[order]
-    owners = hashes.owners_of(place)
+@dataclass(frozen=True)
+class _Wanted:
+    """What the benchmark asks of a document: its ``seeds``, the ``crowded`` ones among them, by how many words those
+    are extended at most, and the lengths of its short items."""
+
+    seeds: _SeedFilter
+    crowded: _SeedFilter | None
+    extensions: int
+    short_lengths: Sequence[int]
+
+    @classmethod
+    def of(cls, probes: DataFrame, rule: OverlapRule) -> "_Wanted":
+        short = f"collect_set(if(length < {rule.min_words}, length, NULL))"
+        figures = probes.selectExpr("count(*)", "count_if(extensions > 0)", "nvl(max(extensions), 0)", short)
+        size, crowds, extensions, short_lengths = figures.first()
+        crowded = _SeedFilter.of(probes.where("extensions > 0"), crowds) if crowds else None
+        return cls(_SeedFilter.of(probes, size), crowded, extensions, short_lengths)
+
+
+def _contexts(hashes: Ragged, places: np.ndarray, rule: OverlapRule) -> np.ndarray:
+    """Odd 32-bit hashes of the words around some places; zero stands for no word."""
+    owners = hashes.owners_of(places)
     first, beyond = hashes.bounds[owners], hashes.bounds[owners + 1]
-    short_hashes = hashes.values.astype(np.int32) | 1
-    context = np.empty((len(place), rule.lookbehind + rule.window), np.int32)
-    for offset in range(context.shape[1]):
-        near = place + offset - rule.lookbehind
-        context[:, offset] = short_hashes.take(near, mode="clip") * ((near >= first) & (near < beyond))
+    contexts = np.empty((len(places), rule.lookbehind + rule.window), np.int32)
+    for offset in range(contexts.shape[1]):
+        near = places + offset - rule.lookbehind
+        words = hashes.values.take(near, mode="clip").astype(np.int32) | 1
+        contexts[:, offset] = words * ((near >= first) & (near < beyond))
+    return contexts
+
+
+def _placed_seeds(hashes: Ragged, rule: OverlapRule, wanted: _Wanted | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and their seeds: for an item all, or one for the whole if it is short; for a document the wanted ones."""
+    short_lengths = wanted.short_lengths if wanted else range(1, rule.min_words)
+    for length, masks in ((0, rule.masks), *((length, ["1" * length]) for length in short_lengths)):
+        for mask, candidates in zip(masks, _seed_hashes(hashes.values, masks)):
+            places = wanted.seeds.passing(candidates) if wanted else np.arange(len(candidates))
+            owners = hashes.owners_of(places)
+            usable = places + len(mask) <= hashes.bounds[owners + 1]
+            if not wanted:
+                usable &= hashes.lengths[owners] == length if length else hashes.lengths[owners] >= rule.min_words
+            yield places[usable], candidates[places[usable]]
+
+
+def _seeds(rule: OverlapRule, wanted: _Wanted | None, texts: pa.Array) -> Columns:
+    """The seeds of each text, each with its position and context."""
+    words = alphanumeric(code_points(texts), cut_unspaced=True)
+    hashes = words.ids.translate(hash_strings(words.vocabulary))
+    levels = [tuple(map(np.concatenate, zip(*_placed_seeds(hashes, rule, wanted))))]
+    for _ in range(wanted.extensions if wanted else 0):
+        places, seeds = (values[wanted.crowded.passing(levels[-1][1])] for values in levels[-1])
+        longer = extended_seeds(seeds, _contexts(hashes, places, rule))
+        passing = wanted.seeds.passing(longer.ravel())
+        levels.append(distinct_pairs(places[passing // longer.shape[1]], longer.ravel()[passing]))
+    places, seeds = distinct_pairs(*map(np.concatenate, zip(*levels)))
+    contexts = _contexts(hashes, places, rule)
     found = {
-        "seed": seed,
-        "position": (place - first).astype(np.int32),
-        "context": nest(pa.array(context.ravel()), np.arange(len(place) + 1) * context.shape[1]),
+        "seed": seeds,
+        "position": (places - hashes.bounds[hashes.owners_of(places)]).astype(np.int32),
+        "context": nest(pa.array(contexts.ravel()), np.arange(len(places) + 1) * contexts.shape[1]),
     }
-    listed = nest(pa.record_batch(found).to_struct_array(), np.searchsorted(place, hashes.bounds))
+    listed = nest(pa.record_batch(found).to_struct_array(), np.searchsorted(places, hashes.bounds))
     return {"n_words": hashes.lengths, "seeds": listed}
 
 
-def _seed_rows(rows: DataFrame, key: str, text: str, rule: OverlapRule, wanted: _SeedFilter | None) -> DataFrame:
+def _seed_rows(rows: DataFrame, key: str, text: str, rule: OverlapRule, wanted: _Wanted | None) -> DataFrame:
     found = batch_column(rows.sparkSession, partial(_seeds, rule, wanted), f"n_words long, {_SEEDS}", text_of(text))
     keyed = rows.select(column(key).alias("key"), found.alias("found"))
     return keyed.selectExpr("key", "found.n_words", "inline(found.seeds)")
@@ -149,61 +190,108 @@ def _windows(rule: OverlapRule) -> str:
     return f"filter(sequence(0, {rule.lookbehind}), at -> {few} AND {ends})"
 
 
-def find_overlaps(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    rule: OverlapRule = OverlapRule(),
-    *,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    item_id: str = "item_id",
-    item_text: str = "text",
-) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` that overlap, with the ``first_word`` and ``last_word`` of the document,
-    counted from 0, that lie in an overlap.
-
-    Texts are read once and never shuffled: a filter of at most 32 MiB lets little more than the matching seeds into
-    the join, and the benchmark may have any size. Null and empty texts overlap nothing. Rows that share an id, or
-    have none, are searched one by one and reported together.
-    """
-    item_seeds = _seed_rows(benchmark, item_id, item_text, rule, None).where(f"n_words >= {rule.min_words}")
-    described = item_seeds.selectExpr(
-        "key AS item_id", "seed", "context AS item_context", f"int(least(n_words, {rule.window})) AS length"
-    )
-    items = stage(described.distinct(), "seeds")
-    seeds = _seed_rows(docs, doc_id, text, rule, _SeedFilter.of(items)).drop("n_words")
-    differs = " + ".join(
-        f"if(context[{at}] = item_context[{at}], 0L, {1 << at}L)" for at in range(rule.lookbehind + rule.window)
-    )
-    hits = pair_join(seeds, items, ["seed"]).selectExpr("*", f"{differs} AS differs")
-    overlaps = hits.selectExpr("*", f"explode({_windows(rule)}) AS at").selectExpr(
-        "key AS doc_id", "item_id", "length", f"position - {rule.lookbehind} + at AS start"
-    )
-    return summarize(overlaps, ["doc_id", "item_id"], first_word="min(start)", last_word="max(start + length - 1)")
-
+class BenchmarkIndex:
+    """The staged seeds of a benchmark of any size, against which any number of corpora can be searched.
 
-def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), *, doc_id: str = "doc_id", **columns: str
-) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, and with how many items ``n_items``.
-
-    ``first_item_id`` is the least of those items, and ``first_word`` and ``last_word`` enclose all overlaps; they are
-    null for a clean document. Further column names and the treatment of ids are those of :func:`find_overlaps`.
+    Texts are read once and never shuffled: filters of at most 32 MiB let little more than the matching seeds into the
+    join. Texts without a word overlap nothing. Rows that share an id, or have none, are searched one by one and
+    reported together, on either side.
     """
-    found = summarize(
-        find_overlaps(docs, benchmark, rule, doc_id=doc_id, **columns),
-        ["doc_id"],
-        n_items="count(*)",
-        first_item_id="min(item_id)",
-        first_word="min(first_word)",
-        last_word="max(last_word)",
-    )
-    ids = docs.select(column(doc_id).alias("doc_id"))
-    return lookup_join(ids, found, ["doc_id"], "left", match_nulls=["doc_id"], growth=None).select(
-        "doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
-        "first_item_id",
-        "first_word",
-        "last_word",
-    )
+
+    def __init__(
+        self, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), item_id: str = "item_id", item_text: str = "text"
+    ) -> None:
+        self.rule = rule
+        items = benchmark.select(column(item_id).alias("item_id"), column(item_text).alias("text"))
+        self._names = stage(number_rows(items.select("item_id").distinct(), [], ["item_id"], "item"), "items")
+        numbered = lookup_join(items, self._names, ["item_id"], match_nulls=["item_id"])
+        described = _seed_rows(numbered, "item", "text", rule, None).selectExpr(
+            "seed", "context", f"int(least(n_words, {rule.window})) AS length", "key AS item"
+        )
+        # The items of a class share one of Spark's bitmaps, which also bounds a crowd at 32,768 items.
+        seeds = stage(described.distinct().selectExpr("*", "xxhash64(seed, bitmap_bucket_number(item)) crowd"), "seeds")
+        crowds = stage(summarize(seeds, ["crowd"], n="count(*)").where(f"n > {CROWD}"), "crowds")
+        lone = lookup_join(seeds, crowds, ["crowd"], "anti").selectExpr("seed", "context", "length", "array(item)", "0")
+        classes = map_groups(lookup_join(seeds, crowds, ["crowd"], "semi"), "crowd", split_crowd, PROBES)
+        self._probes = stage(classes.union(lone).selectExpr("*", "xxhash64(items) AS members"), "probes")
+
+    def hits(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """Each seed of a document beside each class of items that has it, before verification."""
+        seeds = _seed_rows(docs, doc_id, text, self.rule, _Wanted.of(self._probes, self.rule))
+        return pair_join(seeds, self._probes.selectExpr("seed", "context item_context", "length", "members"), ["seed"])
+
+    def _matches(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+        """Per document and set of ``members`` that it overlaps: where, and whether conclusively and by a short item."""
+        rule, offsets = self.rule, range(self.rule.lookbehind + self.rule.window)
+        differs = " + ".join(f"if(context[{at}] = item_context[{at}], 0L, {1 << at}L)" for at in offsets)
+        overlaps = (
+            self.hits(docs, doc_id, text)
+            .selectExpr("*", f"{differs} AS differs")
+            .selectExpr("*", f"explode({_windows(rule)}) AS at")
+            .selectExpr("key AS doc_id", "members", "length", "n_words", f"position - {rule.lookbehind} + at AS start")
+        )
+        return summarize(
+            overlaps,
+            ["doc_id", "members"],
+            first_word="min(start)",
+            last_word="max(start + length - 1)",
+            conclusive=f"bool_or(length >= {rule.conclusive_words} OR 2 * length >= n_words)",
+            short=f"min(length) < {rule.min_words}",
+        )
+
+    def _memberships(self) -> DataFrame:
+        listed = self._probes.selectExpr("members", "explode(items) AS item").distinct()
+        return lookup_join(listed, self._names, ["item"])
+
+    def contaminated(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """Each ``doc_id`` that has a conclusive overlap, once. This never looks at single items."""
+        return self._matches(docs, doc_id, text).where("conclusive").select("doc_id").distinct()
+
+    def overlaps(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """One row per ``doc_id`` and ``item_id`` that overlap, however many those are.
+
+        ``first_word`` and ``last_word`` of the document, counted from 0, enclose their overlaps, and ``conclusive``
+        says whether any is.
+        """
+        pairs = pair_join(self._matches(docs, doc_id, text), stage(self._memberships(), "members"), ["members"])
+        spans = {"first_word": "min(first_word)", "last_word": "max(last_word)", "conclusive": "bool_or(conclusive)"}
+        return summarize(pairs, ["doc_id", "item_id"], **spans)
+
+    def flags(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """Each row's ``doc_id``, whether it is ``contaminated`` by a conclusive overlap, and with how many ``n_items``.
+
+        ``first_item_id`` is the least of those items, and ``first_word`` and ``last_word`` enclose their overlaps; they
+        are null for a clean document. ``n_short_items`` counts the short items found, conclusively or not. Items are
+        counted by uniting bitmaps, so a document that overlaps thousands of them is not paired with each.
+        """
+        bitmap = "bitmap_construct_agg(bitmap_bit_position(item))"
+        sets = summarize(self._memberships(), ["members"], least="min(item)", item_id="min(item_id)", bitmap=bitmap)
+        # Bitmaps are far larger than the lists that they come from, by which Spark would judge a broadcast.
+        matched = lookup_join(self._matches(docs, doc_id, text), sets.hint("merge"), ["members"], growth=None)
+        ends = {"first_item_id": "min(item_id)", "first_word": "min(first_word)", "last_word": "max(last_word)"}
+        per_bitmap = summarize(
+            matched.selectExpr("*", "bitmap_bucket_number(least) AS bucket"),
+            ["doc_id", "bucket"],
+            n_items="bitmap_count(bitmap_or_agg(bitmap) FILTER (WHERE conclusive))",
+            n_short="bitmap_count(bitmap_or_agg(bitmap) FILTER (WHERE short))",
+            **{name: f"{sql} FILTER (WHERE conclusive)" for name, sql in ends.items()},
+        ).withColumnRenamed("first_item_id", "item_id")
+        found = summarize(per_bitmap, ["doc_id"], n_items="sum(n_items)", n_short="sum(n_short)", **ends)
+        ids = docs.select(column(doc_id).alias("doc_id"))
+        return lookup_join(ids, found, ["doc_id"], "left", match_nulls=["doc_id"], growth=None).selectExpr(
+            "doc_id",
+            "nvl(n_items, 0) > 0 AS contaminated",
+            "nvl(n_items, 0) AS n_items",
+            *ends,
+            "nvl(n_short, 0) AS n_short_items",
+        )
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """:meth:`BenchmarkIndex.overlaps` for tables with the usual column names."""
+    return BenchmarkIndex(benchmark, rule).overlaps(docs)
+
+
+def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """:meth:`BenchmarkIndex.flags` for tables with the usual column names."""
+    return BenchmarkIndex(benchmark, rule).flags(docs)

@@ -7,9 +7,21 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from routeshift.llm.ragged import Ragged
 
+# Thai and Lao, Myanmar, Khmer, the Japanese syllabaries, and the blocks of Chinese ideographs.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
+
 
 @cache
 def categories() -> np.ndarray:
@@ -33,10 +45,18 @@ def _folded_alphanumerics() -> np.ndarray:
     return folded
 
 
+@cache
+def _unspaced() -> np.ndarray:
+    """For every code point, whether it belongs to a script that is written without spaces."""
+    table = np.zeros(sys.maxunicode + 1, bool)
+    for first, last in _UNSPACED_BLOCKS:
+        table[first : last + 1] = True
+    return table
+
+
 def code_points(texts: pa.Array) -> Ragged:
-    strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    values = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    return Ragged.of_lengths(values, np.fromiter(map(len, strings), np.int64))
+    joined = Ragged.of_bytes(texts).values.tobytes().decode()
+    return Ragged.of_lengths(np.frombuffer(joined.encode("utf-32-le"), "<u4"), pc.utf8_length(texts).to_numpy())
 
 
 def _utf8(characters: Ragged) -> pa.Array:
@@ -62,11 +82,16 @@ class Words:
     ends: np.ndarray
 
 
-def distinct_runs(units: Ragged, inside: np.ndarray) -> tuple[pa.Array, Ragged, np.ndarray, np.ndarray]:
-    """The fields of :class:`Words` for the longest runs of units that are ``inside``, with the runs as bytes."""
+def distinct_runs(
+    units: Ragged, inside: np.ndarray, cuts: np.ndarray | None = None
+) -> tuple[pa.Array, Ragged, np.ndarray, np.ndarray]:
+    """The fields of :class:`Words` for the longest runs of units that are ``inside``, with the runs as bytes.
+
+    A run also ends before each of the ``cuts``.
+    """
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
-    joined[units.bounds] = False
+    joined[units.bounds if cuts is None else np.append(units.bounds, cuts)] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
     coded = Ragged.of_lengths(units.values[inside], ends - starts).to_binary().dictionary_encode()
     return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(starts, units.bounds)), starts, ends
@@ -80,10 +105,22 @@ def blank_separated(texts: pa.Array) -> Words:
     return Words(vocabulary.view(pa.string()), *places)
 
 
-def alphanumeric(characters: Ragged) -> Words:
-    """Runs of letters, marks and digits in lower case, so that case and punctuation make no difference."""
+def _character_cuts(characters: np.ndarray) -> np.ndarray:
+    """The positions before and after each character of an unspaced script, with its marks."""
+    beyond_latin = np.flatnonzero(characters >= _UNSPACED_BLOCKS[0][0])
+    places = beyond_latin[_unspaced()[characters[beyond_latin]]]
+    cuts = np.append(places, places + 1)
+    return cuts[~in_categories("M")[characters.take(cuts, mode="clip")]]
+
+
+def alphanumeric(characters: Ragged, *, cut_unspaced: bool = False) -> Words:
+    """Runs of letters, marks and digits in lower case, so that case and punctuation make no difference.
+
+    With ``cut_unspaced``, each character of a script that has no spaces is a word by itself.
+    """
     folded = characters.translate(_folded_alphanumerics())
-    vocabulary, *places = distinct_runs(folded, folded.values != 0)
+    cuts = _character_cuts(characters.values) if cut_unspaced else None
+    vocabulary, *places = distinct_runs(folded, folded.values != 0, cuts)
     return Words(_utf8(Ragged.of_bytes(vocabulary, "<u4")).view(pa.string()), *places)
 
 

@@ -1,13 +1,13 @@
 """Spaced seeds against trying every alignment."""
 
 import re
-from itertools import combinations
+from itertools import combinations, groupby
 from random import Random
 
 import pytest
 
 from routeshift.llm import decontamination, queries
-from routeshift.llm.decontamination import OverlapRule, find_overlaps, flag_contamination
+from routeshift.llm.decontamination import BenchmarkIndex, OverlapRule, find_overlaps, flag_contamination
 from routeshift.session import temporary_settings
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_extra_columns
 from tests.support import NO_BROADCAST, assert_same_rows, frame
@@ -25,14 +25,15 @@ def every_alignment(texts: list[str], items: list[str], rule: OverlapRule) -> li
     for item_id, item in enumerate(map(words_in, items)):
         length = min(len(item), rule.window)
         tolerance = rule.tolerance(length)
-        for doc_id, words in enumerate(map(words_in, texts) if length >= rule.min_words else ()):
+        for doc_id, words in enumerate(map(words_in, texts) if length else ()):
             starts = [
                 start
                 for start in range(len(words) - length + 1)
                 for offset in range(len(item) - length + 1)
                 if sum(map(str.__ne__, words[start : start + length], item[offset:])) <= tolerance
             ]
-            overlaps += [(doc_id, item_id, starts[0], starts[-1] + length - 1)] if starts else []
+            conclusive = length >= rule.conclusive_words or 2 * length >= len(words)
+            overlaps += [(doc_id, item_id, starts[0], starts[-1] + length - 1, conclusive)] if starts else []
     return overlaps
 
 
@@ -42,7 +43,8 @@ def test_any_three_substitutions_are_found_and_four_are_not(spark):
 
     near, far = ([altered(places) for places in combinations(range(13), count)] for count in (3, 4))
     flags = by_id(flag_contamination(documents(spark, near + far), frame(spark, ITEMS, [(7, QUESTION)])))
-    assert [row[1:] for row in flags] == [(True, 1, 7, 0, 12)] * len(near) + [(False, 0, None, None, None)] * len(far)
+    found, clean = (True, 1, 7, 0, 12, 0), (False, 0, None, None, None, 0)
+    assert [row[1:] for row in flags] == [found] * len(near) + [clean] * len(far)
 
 
 @pytest.mark.parametrize(
@@ -59,6 +61,51 @@ def test_overlaps_equal_brute_force_even_with_a_saturated_filter(spark, monkeypa
         assert_same_rows(find_overlaps(documents(spark, texts), frame(spark, ITEMS, enumerate(items)), rule), expected)
 
 
+def test_items_that_share_instructions_overlap_as_by_brute_force(spark):
+    random, instructions = Random(3), [words_in(QUESTION)[:9], [f"rule{number}" for number in range(14)]]
+
+    def filler(longest: int) -> list[str]:
+        return random.choices([f"w{rank}" for rank in range(60)], [1 / rank for rank in range(4, 64)], k=longest)
+
+    def wrapped() -> str:
+        words = filler(random.randrange(2)) + random.choice(instructions) + filler(5)
+        if random.random() < 0.2:
+            words[random.randrange(len(words))] = "swapped"
+        return " ".join(words)
+
+    texts, items = [wrapped() for _ in range(40)], [wrapped() for _ in range(900)]
+    expected = every_alignment(texts, items, OverlapRule())
+    index = BenchmarkIndex(frame(spark, ITEMS, enumerate(items)))
+    assert index._probes.where("extensions > 1").count() > 0
+    assert_same_rows(index.overlaps(documents(spark, texts)), expected)
+    per_document = (list(zip(*own)) for _, own in groupby(sorted(expected), lambda overlap: overlap[0]))
+    assert_same_rows(
+        index.flags(documents(spark, texts)).where("contaminated"),
+        [(ids[0], True, len(ids), min(own), min(first), max(last), 0) for ids, own, first, last, _ in per_document],
+    )
+
+
+def test_one_instruction_on_both_sides_costs_few_comparisons_per_document(spark):
+    def table(key: str):
+        own_words = f"array_join(transform(sequence(1, 9), at -> hex(hash('{key}', id, at))), ' ')"
+        text = f"'{QUESTION} Give just one letter. ' || {own_words} AS text"
+        return spark.range(1000).selectExpr(f"id AS {key}", text)
+
+    index = BenchmarkIndex(table("item_id"))
+    assert index.hits(table("doc_id")).count() < 60 * 1000
+    assert_same_rows(index.flags(table("doc_id")).drop("doc_id").distinct(), [(True, 1000, 0, 0, 19, 0)])
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    chinese, short = "下列哪一条河流流经的首都比其他任何河流都多", "Who painted the Arnolfini Portrait?"
+    texts = [chinese, f"请问{chinese.replace('首都', '城市')}呢", short, f"I asked: {short} Nobody here knew the answer."]
+    texts += ["Paris", "We spent a week in Paris.", "Who painted the other portrait?", "河流很长"]
+    items = frame(spark, ITEMS, enumerate([chinese, short, "Paris"]))
+    flags = by_id(flag_contamination(documents(spark, texts), items))
+    expected = [(True, 0)] * 2 + [(True, 1)] * 3 + [(False, 1)] + [(False, 0)] * 2
+    assert [(row.contaminated, row.n_short_items) for row in flags] == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("111111",))
@@ -72,7 +119,7 @@ def test_odd_rows_on_both_sides(spark):
     flags = by_id(flag_contamination(docs, with_extra_columns(frame(spark, ITEMS, items), "doc_id")))
     assert len(flags) == len(rows)
     assert [tuple(row) for row in flags if row.contaminated] == [
-        (99, True, 2, 1, 200_000, 200_012), *[(None, True, 2, 1, 0, 12)] * 2
+        (5, True, 1, 4, 0, 1, 1), (99, True, 2, 1, 200_000, 200_012, 0), *[(None, True, 2, 1, 0, 12, 0)] * 2
     ]
 
 
