@@ -1,17 +1,15 @@
-"""Character n-gram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""N-gram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998), of any size.
 
-Characters are folded into an alphabet of 48 symbols. However large the corpus, a language thus has at most
-``48 ** order`` n-grams, so all of them are counted and kept: nothing is sampled or pruned.
+A symbol is any 32-bit number, such as a code point or a word's rank, and zero pads both ends of a sequence. Spark
+counts every n-gram and estimates all models at once; nothing is sampled or pruned. The result is a table from the hash
+of an n-gram to its surprise. Its most used rows are broadcast as sorted hash arrays, and the others are joined.
 
-An n-gram is coded as a number in base 48 whose lowest digit is its last symbol.
-
-A model finds whatever it has counted likely, even noise. To judge the very texts that were counted, use ``held_out``:
-language ``l`` then has the models ``2 * l`` and ``2 * l + 1``, each word is counted in one and scored by the other.
+A model finds whatever it has counted likely, even noise. So every use of an n-gram belongs to one of two *folds*, each
+fold is a model by itself, and a use is scored by the fold that has not seen it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cache, partial
 from typing import Self
 
 import numpy as np
@@ -19,214 +17,147 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeshift.llm.batches import Columns, map_slices
-from routeshift.llm.ragged import Ragged, run_starts
-from routeshift.llm.words import code_points, in_categories, mix
+from routeshift.llm.batches import Columns, batch_column
+from routeshift.llm.ragged import Ragged
+from routeshift.llm.tallies import tally
+from routeshift.llm.words import mix
 from routeshift.primitives.groups import summarize
-
-ALPHABET = 48
-MAX_ORDER = 4
-FOLDS = 2
-# What is told apart besides small letters. Those share the remaining 37 symbols by code point, which keeps the
-# letters of an alphabet such as Latin, Greek or Cyrillic distinct.
-BOUNDARY, SPACE, LINE_END, DIGIT, CAPITAL, STOP, PAUSE, QUOTE, LINK, MARKUP, OTHER, FIRST_LETTER = range(12)
-_PUNCTUATION = {
-    SPACE: " \t\xa0",
-    LINE_END: "\n\v\f\r",
-    STOP: ".!?。",
-    PAUSE: ",;:，、",
-    QUOTE: "\"'()«»‘’“”„",
-    LINK: "-–—/_@",
-    MARKUP: "#*$%&|<>",
-}
-
-_PENDING_COUNTS = 2**20
-
-TextTest = Callable[[pa.Array], np.ndarray]
-
-
-@cache
-def _symbols() -> np.ndarray:
-    letters = in_categories("L", "M")
-    table = np.where(letters, np.resize(np.arange(FIRST_LETTER, ALPHABET, dtype=np.uint8), len(letters)), OTHER)
-    table[in_categories("Lu")] = CAPITAL
-    table[in_categories("N")] = DIGIT
-    for symbol, characters in _PUNCTUATION.items():
-        table[list(map(ord, characters))] = symbol
-    return table
-
-
-def symbols(texts: pa.Array) -> Ragged:
-    return code_points(texts).translate(_symbols())
-
-
-def _ngrams(texts: pa.Array, languages: pa.Array, order: int) -> Ragged:
-    """The n-gram that ends at each character and at the end of each text, with its language as the top digit."""
-    folded = symbols(texts)
-    padded = np.insert(folded.values, np.repeat(folded.bounds, order - 1), BOUNDARY)
-    codes = np.repeat(languages.to_numpy().astype(np.int64), folded.lengths + order - 1)
-    for shift in range(order):
-        codes *= ALPHABET
-        codes += padded[shift : shift + len(codes)]
-    beyond_end = np.cumsum(folded.lengths + order - 1)[:, None] - np.arange(1, order - 1)
-    return Ragged.of_lengths(np.delete(codes, beyond_end.ravel()), folded.lengths + 1)
-
-
-def _in_folds(ngrams: Ragged, order: int, shift: int = 0) -> Ragged:
-    """Give each n-gram the model of the fold in which its word lies, or of the one ``shift`` further.
-
-    The fold is a hash of the word and the one before it. So common words are in every fold, while a passage falls
-    into the same ones wherever it is repeated, and neither copies nor lightly edited ones vouch for each other.
+from routeshift.primitives.joins import lookup_join
+from routeshift.workspace import StagedTable, stage
+
+FOLDS = (0, 1)
+# What no context explains is shared evenly among this many symbols, which leaves room for all code points.
+SYMBOLS = 2**21
+_WIDTH = 4
+
+
+class Grams:
+    """The n-gram that ends at each symbol of some sequences, and at the end of each sequence."""
+
+    def __init__(self, sequences: Ragged, models: np.ndarray, order: int) -> None:
+        self._order, self._models = order, models
+        self._padded = np.insert(sequences.values.astype("<u4"), np.repeat(sequences.bounds, order), 0)
+        starts = sequences.bounds[:-1] + order * np.arange(len(sequences)) + 1
+        self._starts = Ragged.of_ranges(starts, sequences.lengths + 1)
+        windows = np.zeros(len(self._padded) - order + 1, np.uint64)
+        for shift, factor in enumerate(mix(-np.arange(1, order + 1)) | 1):
+            windows += self._padded[shift : shift + len(windows)] * factor
+        keyed = windows[self._starts.values] + np.repeat(mix(models), self._starts.lengths)
+        coded = pa.array(keyed.view(np.int64)).dictionary_encode()
+        self.hashes = coded.dictionary.to_numpy()
+        self.ids = Ragged(coded.indices.to_numpy(), self._starts.bounds)
+
+    def counts(self, *weights: np.ndarray) -> Columns:
+        """A row per distinct n-gram, from each place's weight in the first fold, in the second, and among all uses."""
+        examples = np.empty(len(self.hashes), np.int64)
+        examples[self.ids.values] = np.arange(len(self.ids.values))
+        symbols = self._padded[self._starts.values[examples, None] + np.arange(self._order)]
+        sums = (np.bincount(self.ids.values, weight, len(examples)).astype(np.int64) for weight in weights)
+        return {
+            "gram": Ragged(symbols.ravel(), np.arange(len(examples) + 1) * self._order).to_binary(),
+            "model": self._models[self.ids.owners[examples]].astype(np.int32),
+            **dict(zip(("n0", "n1", "uses"), sums)),
+        }
+
+
+def gram_hashes(grams: pa.Array, models: pa.Array) -> Columns:
+    """The ``hashes`` of :class:`Grams`, from the rows of its counts."""
+    symbols = Ragged.of_bytes(grams, "<u4")
+    factors = mix(-Ragged.of_ranges(np.ones(len(symbols), np.int64), symbols.lengths).values) | 1
+    sums = Ragged((symbols.values * factors).view(np.int64), symbols.bounds).sums()
+    return {"hash": sums + mix(models.to_numpy()).view(np.int64)}
+
+
+def estimate(rows: DataFrame, count: Callable[..., Iterable[Columns]], max_order: int) -> DataFrame:
+    """Each n-gram that ``count`` reports, with its ``hash``, its ``uses`` and its surprise in nats under each fold.
+
+    ``count`` turns a slice of the rows into some :meth:`Grams.counts`. All n-grams of one model have the same order.
+    One that is used but has no weight in a fold is not learned there, and gets its surprise by backing off.
     """
-    codes, size = ngrams.values, ALPHABET**order
-    # A word ends with a space, a line end or the boundary that closes its text.
-    starts = np.flatnonzero(np.roll(codes - codes // ALPHABET * ALPHABET <= LINE_END, 1))
-    languages, lengths = codes[starts] // size, np.diff(starts, append=len(codes))
-    words = mix(np.add.reduceat(codes, starts) - languages * size * lengths)
-    previous = np.roll(words, 1)
-    previous[np.searchsorted(starts, ngrams.bounds[:-1])] = 0
-    folds = (mix(words + (previous >> 1)) % FOLDS).astype(np.int64)
-    models = languages * FOLDS + (folds + shift) % FOLDS
-    return Ragged(codes + np.repeat((models - languages) * size, lengths), ngrams.bounds)
-
-
-def _count(
-    order: int, usable: TextTest | None, held_out: bool, slices: Iterator[Sequence[pa.Array]]
-) -> Iterator[Columns]:
-    """Count a partition's n-grams, merging the counts of many slices before handing them to Spark."""
-    codes, counts = [], []
-
-    def merged() -> Columns:
-        distinct, places = np.unique(np.concatenate(codes), return_inverse=True)
-        return {"code": distinct, "n": np.bincount(places, np.concatenate(counts)).astype(np.int64)}
-
-    for texts, languages in slices:
-        if usable:
-            chosen = usable(texts)
-            texts, languages = texts.filter(chosen), languages.filter(chosen)
-        ngrams = _ngrams(texts, languages, order)
-        found = np.unique_counts((_in_folds(ngrams, order) if held_out else ngrams).values)
-        codes.append(found.values)
-        counts.append(found.counts)
-        if sum(map(len, codes)) >= _PENDING_COUNTS:
-            yield merged()
-            codes, counts = [], []
-    if codes:
-        yield merged()
-
-
-def estimate(corpus: DataFrame, order: int, usable: TextTest | None = None, held_out: bool = False) -> DataFrame:
-    """One model for each integer ``language`` of a table, from every ``text`` of it that is ``usable``.
-
-    A row gives, for the ``gram`` of some ``length``, its discounted share ``direct`` of what follows its context,
-    and the share ``backoff`` that this context leaves to the next shorter one.
-    """
-    if not 2 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be between 2 and {MAX_ORDER}")
-    count = partial(_count, order, usable, held_out)
-    partial_counts = map_slices(corpus.select("text", "language"), count, "code long, n long")
-    suffixes = ", ".join(f"{length}, code % {ALPHABET**length}" for length in range(2, order + 1))
-    longer = summarize(
-        partial_counts.selectExpr(
-            f"int(code div {ALPHABET**order}) AS language", f"stack({order - 1}, {suffixes}) AS (length, gram)", "n"
-        ),
-        ["language", "length", "gram"],
-        n="sum(n)",
+    counted = StagedTable(tally(rows, count, "gram binary, model int", ["n0", "n1", "uses"]), "ngram-counts")
+    suffixes = counted.rows.selectExpr("*", f"explode(sequence(1, length(gram) DIV {_WIDTH})) AS size").selectExpr(
+        "*", f"substring(gram, -{_WIDTH} * size) AS suffix"
     )
+    steps = {
+        f"{name}{fold}_{size}": f"nvl(max(if(size = {size}, {name}{fold}, NULL)), {neutral})"
+        for size in range(1, max_order + 1)
+        for fold in FOLDS
+        for name, neutral in (("direct", 0), ("backoff", 1))
+    }
+
+    def surprise(fold: int) -> str:
+        probability = f"{1 / SYMBOLS}D"
+        for size in range(1, max_order + 1):
+            probability = f"(direct{fold}_{size} + backoff{fold}_{size} * {probability})"
+        return f"float(-ln({probability})) AS surprise{fold}"
+
+    weighted = lookup_join(suffixes.drop("n0", "n1"), _weights(suffixes), ["model", "suffix"], growth=None)
+    hashed = batch_column(rows.sparkSession, gram_hashes, "hash long", "gram", "model")["hash"]
+    table = summarize(weighted, ["model", "gram", "uses"], **steps).withColumn("hash", hashed)
+    surprises = stage(table.selectExpr("hash", "uses", *map(surprise, FOLDS)), "ngrams")
+    counted.discard()
+    return surprises
+
+
+def _weights(suffixes: DataFrame) -> DataFrame:
+    """Per ``suffix`` and fold, its discounted share ``direct`` of its context, and what that leaves to the next."""
+    longest = suffixes.where("suffix = gram").select("model", "suffix", "n0", "n1")
     # The longest n-grams keep their counts. A shorter one counts the different symbols that precede it.
-    votes = longer.selectExpr(
-        "language",
-        f"stack(2, length, gram, if(length = {order}, n, 0L),"
-        f" length - 1, gram % bigint(pow({ALPHABET}, length - 1)), 1L) AS (length, gram, n)",
-    )
-    adjusted = summarize(votes, ["language", "length", "gram"], n="sum(n)")
-    # The discounts have one row per language and length, and a context at most one row per symbol.
-    discounted = adjusted.join(F.broadcast(_discounts(adjusted)), ["language", "length"])
-    discount = "element_at(discounts, int(least(n, 3)))"
-    context = f"OVER (PARTITION BY language, length, gram div {ALPHABET})"
-    return discounted.selectExpr(
-        "language",
-        "length",
-        "gram",
-        f"float((n - {discount}) / sum(n) {context}) AS direct",
-        f"float(sum({discount}) {context} / sum(n) {context}) AS backoff",
-    )
+    seen = summarize(suffixes.where("size > 1"), ["model", "suffix"], **{f"n{k}": f"max(n{k})" for k in FOLDS})
+    tails = seen.selectExpr("model", f"substring(suffix, {_WIDTH + 1}) AS suffix", "n0", "n1")
+    adjusted = longest.union(summarize(tails, ["model", "suffix"], **{f"n{k}": f"count_if(n{k} > 0)" for k in FOLDS}))
+    sized = adjusted.selectExpr("*", "length(suffix) AS bytes", f"substring(suffix, 1, bytes - {_WIDTH}) AS context")
+    # The discounts have one row per model and length, and a context at most one row per symbol.
+    discounted = sized.join(F.broadcast(_discounts(sized)), ["model", "bytes"])
+
+    def shares(fold: int) -> list[str]:
+        discount, context = f"discounts{fold}[least(n{fold}, 3)]", "OVER (PARTITION BY model, context)"
+        return [
+            f"float(try_divide(n{fold} - {discount}, sum(n{fold}) {context})) AS direct{fold}",
+            f"float(try_divide(sum({discount}) {context}, sum(n{fold}) {context})) AS backoff{fold}",
+        ]
+
+    return discounted.selectExpr("model", "suffix", *shares(0), *shares(1))
 
 
 def _discounts(adjusted: DataFrame) -> DataFrame:
-    """What is taken from counts of one, two and more. Half the count stands in where rare n-grams are too few."""
-    seen = summarize(
-        adjusted, ["language", "length"], **{f"n{count}": f"count_if(n = {count})" for count in range(1, 5)}
-    )
+    """What is taken from counts of none, one, two and more. Half the count stands in where rare n-grams are too few."""
 
-    def discount(count: int) -> str:
-        value = f"{count} - {count + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{count + 1}, n{count})"
+    def discount(fold: int, count: int) -> str:
+        once, twice, own, following = (f"count_if(n{fold} = {times})" for times in (1, 2, count, count + 1))
+        value = f"{count} - {count + 1} * try_divide({once}, {once} + 2 * {twice}) * try_divide({following}, {own})"
         return f"if({value} > 0 AND {value} < {count}, {value}, {count} / 2)"
 
-    return seen.selectExpr("language", "length", f"array({', '.join(map(discount, (1, 2, 3)))}) AS discounts")
+    arrays = {f"discounts{k}": f"array(0D, {', '.join(discount(k, count) for count in (1, 2, 3))})" for k in FOLDS}
+    return summarize(adjusted, ["model", "bytes"], **arrays)
 
 
 @dataclass(frozen=True)
-class _HashArray:
-    """Values beside their sorted 64-bit hashes: twelve bytes an entry, searched by bisection."""
+class HashArray:
+    """Rows of values beside their sorted 64-bit hashes, searched by bisection."""
 
     hashes: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, values: np.ndarray) -> Self:
-        ordered, first = np.unique(hashes, return_index=True)
-        return cls(ordered, values[first])
-
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(hashes), default)
-        # Bisection is several times faster when it is asked in order.
-        asked, back = np.unique(hashes, return_inverse=True)
-        places = np.searchsorted(self.hashes[:-1], asked)
-        return np.where(self.hashes[places] == asked, self.values[places], default)[back]
-
-
-def _hash(language: np.ndarray, length: np.ndarray | int, gram: np.ndarray) -> np.ndarray:
-    return mix((language.astype(np.int64) * (MAX_ORDER + 1) + length) * ALPHABET**MAX_ORDER + gram)
-
-
-@dataclass(frozen=True)
-class NgramModel:
-    """Rows of :func:`estimate` as sorted hash arrays. A language without rows finds all symbols equally likely."""
-
-    order: int
-    direct: _HashArray
-    backoff: _HashArray
+    def of(cls, hashes: np.ndarray, *columns: np.ndarray) -> Self:
+        order = np.argsort(hashes)
+        return cls(hashes[order], np.column_stack([np.append(values[order], np.float32("nan")) for values in columns]))
 
     @classmethod
-    def of(cls, rows: pa.Table, order: int) -> Self:
-        language, length, gram, direct, backoff = (values.to_numpy() for values in rows.columns)
-        return cls(
-            order,
-            _HashArray.of(_hash(language, length, gram), direct),
-            _HashArray.of(_hash(language, length, gram // ALPHABET), backoff),
-        )
-
-    def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """How likely the last symbol of each full-length n-gram is after the others."""
-        language = codes // ALPHABET**self.order
-        probability = np.full(len(codes), 1 / ALPHABET)
-        for length in range(1, self.order + 1):
-            gram = codes % ALPHABET**length
-            probability *= self.backoff.get(_hash(language, length, gram // ALPHABET), 1.0)
-            probability += self.direct.get(_hash(language, length, gram), 0.0)
-        return probability
-
-    def perplexities(self, texts: pa.Array, languages: pa.Array, held_out: bool = False) -> np.ndarray:
-        """Perplexity per character, counting the end of the text as one. ``held_out`` must be as it was estimated."""
-        ngrams = _ngrams(texts, languages, self.order)
-        if held_out:
-            ngrams = _in_folds(ngrams, self.order, shift=1)
-        # Sorting n-grams together with their text's number lets each distinct one be looked up once.
-        bits = len(texts).bit_length()
-        ordered = np.sort(ngrams.values << bits | ngrams.owners)
-        starts = run_starts(ordered >> bits)
-        surprise = -np.log(self.probabilities(ordered[starts] >> bits))
-        totals = np.bincount(ordered & (1 << bits) - 1, np.repeat(surprise, np.diff(starts, append=len(ordered))))
-        return np.exp(totals / ngrams.lengths)
+    def most_used(cls, surprises: DataFrame, limit: int) -> Self:
+        """The rows of :func:`estimate` above a number of uses that, by a histogram, leaves at most ``limit``."""
+        level = "int(8 * log2(uses))"
+        histogram = sorted(surprises.groupBy(F.expr(level)).count().collect(), reverse=True)
+        totals = np.cumsum([size for _, size in histogram])
+        too_low = max((value for (value, _), total in zip(histogram, totals) if total > limit), default=-1)
+        head = surprises.where(f"{level} > {too_low}").drop("uses").toArrow()
+        return cls.of(*(values.to_numpy() for values in head.columns))
+
+    def get(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash, or NaNs. Bisection is several times faster when it is asked in order."""
+        places, order = np.full(len(hashes), -1), np.argsort(hashes)
+        if len(self.hashes):
+            slots = np.searchsorted(self.hashes[:-1], hashes[order])
+            places[order] = np.where(self.hashes[slots] == hashes[order], slots, -1)
+        return self.values[places]

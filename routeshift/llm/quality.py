@@ -7,26 +7,29 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeshift.llm import kneser_ney
 from routeshift.llm.bands import perplexity_bands
-from routeshift.llm.batches import Columns, batch_column, carried, text_of, with_carried
+from routeshift.llm.batches import LARGE_SLICE, Columns, batch_column, carried, column, text_of, with_carried
+from routeshift.llm.kneser_ney import HashArray, estimate
 from routeshift.llm.languages import MAX_LANGUAGES, commonest_languages, language_number
+from routeshift.llm.prose_model import PENDING, VIEWS, ProseModel
 from routeshift.llm.ragged import Ragged
-from routeshift.llm.words import blank_separated
+from routeshift.llm.words import Words, blank_separated, mix
 from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import union_all
-from routeshift.workspace import StagedTable, stage
+from routeshift.primitives.joins import lookup_join
+from routeshift.workspace import stage
 
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW = 3
-_MODEL_LANGUAGE = f"language div {kneser_ney.FOLDS}"
+_BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 _SCORE_FIELDS = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,"
-    " plain boolean, perplexity double"
+    "n_words long, n_symbols long, n_repeat_words long, base_failed boolean, plain boolean, word_chars long,"
+    f" n_dup_lines long, language int, {', '.join(f'`{view}` double' for view in VIEWS)}, pending {PENDING}"
 )
+# Unlabelled rows may be in any language, so they are only taken for one if they are this much of the corpus.
+_UNLABELLED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -38,25 +41,49 @@ class QualityRules:
         max_repeat_percent: So do those with a greater share of their words in repeated three-word windows.
         max_symbol_percent: A document that passes is plain prose if it has at most so many of ``#*$%&|<>`` per
             hundred words. The models and bands are made from all plain prose.
-        order: The number of characters in an n-gram.
+        order: The number of characters in an n-gram of the spelling model.
+        word_order: The number of words in an n-gram of the word model.
+        vocabulary: How many of a language's words stand for themselves in the word model, and not for their shape.
         deviations: How many robust standard deviations of log perplexity a language's band reaches to each side of
             the median of its distinct plain texts.
         margin: The least factor by which it does so. Without one, a very uniform corpus would lose every text that
             is a little unusual.
+        disorder_margin: The same for the upper bound on disorder.
+        min_documents: A label is an established language if it has this many documents,
+        min_share: or this share of all.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbol_percent: int = 10
     order: int = 4
+    word_order: int = 2
+    vocabulary: int = 1_000
     deviations: float = 3.0
     margin: float = 2.5
+    disorder_margin: float = 1.45
+    min_documents: int = 200
+    min_share: float = 0.05
+
+    def __post_init__(self) -> None:
+        if min(self.order, self.word_order) < 2 or not 0 < self.vocabulary <= 2**20:
+            raise ValueError("An n-gram needs at least two symbols, and a vocabulary between 1 and 2**20 words")
 
 
 def _repeated_words(ids: Ragged) -> np.ndarray:
-    """For each text, the number of words that lie in a window which the text has more than once."""
-    owners = ids.owners
+    """For each text, the number of words that lie in a window which the text has more than once.
+
+    Sorting short hashes rules out most windows, and only the others are compared exactly.
+    """
+    owners, bits = ids.owners, len(ids.values).bit_length()
     starts = np.flatnonzero(owners[: 1 - _WINDOW] == owners[_WINDOW - 1 :])
+    hashes = mix(owners[starts])
+    for shift, factor in enumerate(mix(-np.arange(1, _WINDOW + 1))):
+        hashes += ids.values[starts + shift].astype(np.uint64) * factor
+    ordered = np.sort(hashes.view(np.int64) >> bits << bits | starts)
+    twins = np.flatnonzero(ordered[1:] >> bits == ordered[:-1] >> bits)
+    starts = np.union1d(ordered[twins], ordered[twins + 1]) & (1 << bits) - 1
+
     windows = np.column_stack([owners[starts], *(ids.values[starts + shift] for shift in range(_WINDOW))])
     packed = Ragged(windows.ravel(), np.arange(len(starts) + 1) * (_WINDOW + 1))
     kinds = packed.to_binary().dictionary_encode().indices.to_numpy()
@@ -70,42 +97,72 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measure(rules: QualityRules, texts: pa.Array) -> dict[str, np.ndarray]:
-    words = blank_separated(texts)
+def _apply_base_rules(rules: QualityRules, words: Words) -> dict[str, np.ndarray]:
     spellings = Ragged.of_bytes(words.vocabulary)
     n_symbols = words.ids.translate(spellings.translate(np.isin(np.arange(256), list(_SYMBOLS))).sums()).sums()
     n_words, n_repeat_words = words.ids.lengths, _repeated_words(words.ids)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
     return {
         "n_words": n_words,
-        "word_chars": words.ids.translate(pc.utf8_length(words.vocabulary).to_numpy()).sums(),
         "n_symbols": n_symbols,
-        "n_dup_lines": np.fromiter(map(_duplicate_lines, texts.cast(pa.large_binary()).to_pylist()), np.int64),
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
         "plain": ~base_failed & (100 * n_symbols <= rules.max_symbol_percent * n_words),
     }
 
 
-def _is_plain(rules: QualityRules, texts: pa.Array) -> np.ndarray:
-    return _measure(rules, texts)["plain"]
+def _count(rules: QualityRules, model: ProseModel, texts: pa.Array, labels: pa.Array) -> Iterator[Columns]:
+    words = blank_separated(texts)
+    return model.count(words, model.settle(texts, labels), _apply_base_rules(rules, words)["plain"])
+
+
+def _score(rules: QualityRules, model: ProseModel, surprises: HashArray, texts: pa.Array, labels: pa.Array) -> Columns:
+    words, languages = blank_separated(texts), model.settle(texts, labels)
+    return {
+        **_apply_base_rules(rules, words),
+        "word_chars": words.ids.translate(pc.utf8_length(words.vocabulary).to_numpy()).sums(),
+        "n_dup_lines": np.fromiter(map(_duplicate_lines, texts.cast(pa.large_binary()).to_pylist()), np.int64),
+        "language": languages,
+        **model.score(words, languages, surprises),
+    }
 
 
-def _score(rules: QualityRules, model: kneser_ney.NgramModel, texts: pa.Array, languages: pa.Array) -> Columns:
-    return _measure(rules, texts) | {"perplexity": model.perplexities(texts, languages, held_out=True)}
+def _established(docs: DataFrame, lang: str, rules: QualityRules, max_languages: int) -> tuple[Column, int]:
+    """Each row's number among the established languages, or 0, and how many there are."""
+    total, labelled = docs.select(F.count("*"), F.count(column(lang))).first()
+    least = min(rules.min_documents, rules.min_share * total)
+    labels = [label for label, size in commonest_languages(docs, lang, max_languages + 1).items() if size >= least]
+    if len(labels) > max_languages:
+        raise ValueError(f"The column {lang} has more than {max_languages} established labels")
+    if not labels:
+        return F.lit(1), 1
+    if total - labelled < _UNLABELLED_SHARE * total:
+        return language_number(lang, labels), len(labels)
+    return F.when(column(lang).isNull(), len(labels) + 1).otherwise(language_number(lang, labels)), len(labels) + 1
+
+
+def _perplexities(scored: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Join the n-grams that the broadcast left pending, and turn the total surprises into perplexities."""
+    asked = scored.selectExpr("row", "inline(pending)").hint("merge")
+    sums = {f"rest{at}": f"sum(if(view = {at}, if(fold = 0, surprise0, surprise1), 0))" for at in range(len(VIEWS))}
+    rest = summarize(lookup_join(asked, surprises, ["hash"]), ["row"], **sums)
+    spelling, order, commonness = (f"(`{view}` + nvl(rest{at}, 0))" for at, view in enumerate(VIEWS))
+    return lookup_join(scored.drop("pending"), rest, ["row"], "left", growth=None, hot_keys=False).selectExpr(
+        *(name for name in scored.columns if name not in (*VIEWS, "pending", "row")),
+        f"exp({spelling} / greatest(word_chars + n_words, 1)) AS perplexity",
+        f"exp({order} / (n_words + 1)) AS word_perplexity",
+        f"exp(({order} - {commonness}) / (n_words + 1)) AS disorder",
+    )
 
 
-def _language_groups(entries: DataFrame, languages: int, limit: int) -> Iterator[list[int]]:
-    """Deal the languages into groups whose models have at most ``limit`` entries together, or are a single one."""
-    sizes = dict(entries.groupBy(F.expr(_MODEL_LANGUAGE)).count().collect())
-    group, total = [], 0
-    for language in range(languages):
-        if total and total + sizes.get(language, 0) > limit:
-            yield group
-            group, total = [], 0
-        group.append(language)
-        total += sizes.get(language, 0)
-    yield group
+def _bands(plain: DataFrame, rules: QualityRules) -> DataFrame:
+    disorders = plain.withColumn("perplexity", F.col("disorder"))
+    bounds = perplexity_bands(disorders, rules.deviations, rules.disorder_margin).selectExpr(
+        "language",
+        f"least(min_perplexity, sqrt(min_perplexity * max_perplexity) / {rules.margin}D) AS min_disorder",
+        "max_perplexity AS max_disorder",
+    )
+    return perplexity_bands(plain, rules.deviations, rules.margin).join(F.broadcast(bounds), "language")
 
 
 def assess_quality(
@@ -116,48 +173,51 @@ def assess_quality(
     lang: str = "lang",
     keep: Sequence[str] = ("doc_id",),
     max_languages: int = MAX_LANGUAGES,
-    broadcast_entries: int = 2**23,
+    broadcast_entries: int = 2**20,
 ) -> DataFrame:
-    """Measure every document and decide whether it is ``kept``. The texts are read twice and never shuffled.
+    """Measure every document and decide whether it is ``kept``. The texts are read three times and never shuffled.
 
     Words stand between ASCII white space. The result has ``n_words``, their code points ``word_chars``,
     ``n_symbols``, the lines with a word that repeat an earlier one ``n_dup_lines``, ``n_repeat_words`` and
-    ``base_failed``. A document that passes the base rules is kept if its ``perplexity`` under the Kneser-Ney model
-    of its language lies from ``min_perplexity`` to ``max_perplexity``: below is monotony, above is noise.
+    ``base_failed``. A document that passes the base rules must also fit the Kneser-Ney models of its language:
 
-    Null and empty texts have no words, and fail. A language without any plain prose has null bounds and keeps
-    nothing. Each word is scored by counts that leave out its own fold, and with it every copy of its passage, so
-    noise cannot be learned by heart. Copies count once in the band and get the same verdict. What makes up most of
-    a label's distinct plain texts is taken for its language, whatever it is.
+    - its ``perplexity`` per character lies from ``min_perplexity``, below which is monotony, to ``max_perplexity``,
+      above which is noise or another script;
+    - its ``disorder`` lies from ``min_disorder`` to ``max_disorder``. That is its ``word_perplexity`` divided by that
+      of the same words without their context, which cancels how rare they are. Above is shuffled text, and below is
+      text that only fits because it has taught the model a script or language of its own.
+
+    Null and empty texts have no words, and fail. Rows whose label is null or not established are judged as the
+    established language that fits them best; if there is none, all rows are one language. One without any plain prose
+    has null bounds and keeps nothing. Each word is scored by counts that leave out its own fold, and with it every
+    copy of its passage. Copies count once in the bands and get the same verdict. What makes up most of an established
+    label's distinct plain texts is taken for its language, whatever it is.
 
     Args:
-        max_languages: This many of the most frequent labels get a model each. Rows with a null or any other label
-            share one more.
-        broadcast_entries: The most n-grams that are broadcast at once, unless one language, which has fewer than
-            11 million, exceeds it alone. Larger sets of models are applied in several scans.
+        max_languages: More established labels than this are an error, as each one's vocabulary is broadcast.
+        broadcast_entries: The most n-grams that are broadcast. The others are joined, with the same result.
     """
-    languages = list(commonest_languages(docs, lang, max_languages))
-    corpus = docs.select(
-        *carried(keep), text_of(text).alias("text"), language_number(lang, languages).alias("language")
+    label, languages = _established(docs, lang, rules, max_languages)
+    corpus = docs.select(*carried(keep), text_of(text).alias("text"), label.alias("language"))
+    model = ProseModel.of(corpus, languages, rules.vocabulary, rules.order, rules.word_order)
+    longest = max(rules.order, rules.word_order)
+    surprises = estimate(corpus.select("text", "language"), partial(_count, rules, model), longest)
+
+    scorer = partial(_score, rules, model, HashArray.most_used(surprises, broadcast_entries))
+    score = batch_column(docs.sparkSession, scorer, _SCORE_FIELDS, "text", "language", slice_bytes=LARGE_SLICE)
+    described = corpus.withColumns(
+        {"score": score, "digest": F.xxhash64("text"), "row": F.monotonically_increasing_id()}
     )
-    entries = StagedTable(kneser_ney.estimate(corpus, rules.order, partial(_is_plain, rules), held_out=True), "ngrams")
-
-    def scores(group: list[int]) -> DataFrame:
-        own_entries = entries.rows.where(F.expr(_MODEL_LANGUAGE).isin(group))
-        model = kneser_ney.NgramModel.of(own_entries.toArrow(), rules.order)
-        score = batch_column(docs.sparkSession, partial(_score, rules, model), _SCORE_FIELDS, "text", "language")
-        rows = corpus.where(F.col("language").isin(group)).withColumn("score", score)
-        return rows.select("*", "score.*", F.xxhash64("text").alias("digest")).drop("text", "score")
-
-    groups = _language_groups(entries.rows, len(languages) + 1, broadcast_entries)
-    scored = stage(union_all(map(scores, groups)), "perplexities")
-    entries.discard()
-    bands = perplexity_bands(scored.where("plain"), rules.deviations, rules.margin)
-    judged = scored.join(F.broadcast(stage(bands, "bands")), "language", "left")
+    partly_scored = stage(described.selectExpr("* EXCEPT (text, language, score)", "score.*"), "surprises")
+    judged = stage(_perplexities(partly_scored, surprises), "perplexities")
+
+    bands = stage(_bands(judged.where("plain"), rules), "bands")
+    fits = " AND ".join(f"{name} BETWEEN min_{name} AND max_{name}" for name in ("perplexity", "disorder"))
     return with_carried(
-        judged,
+        judged.join(F.broadcast(bands), "language", "left"),
         keep,
-        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        "NOT base_failed AND (perplexity BETWEEN min_perplexity AND max_perplexity) IS TRUE AS kept",
+        *_BASE_COLUMNS,
+        f"NOT base_failed AND ({fits}) IS TRUE AS kept",
         *("perplexity", "min_perplexity", "max_perplexity"),
+        *("word_perplexity", "disorder", "min_disorder", "max_disorder"),
     )

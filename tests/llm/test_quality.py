@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from functools import cache
 from random import Random
 from statistics import mean
 
@@ -9,9 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from routeshift.llm import kneser_ney, queries
-from routeshift.llm.kneser_ney import ALPHABET, BOUNDARY, NgramModel
-from routeshift.llm.quality import assess_quality
+from routeshift.llm import queries
+from routeshift.llm.kneser_ney import SYMBOLS
+from routeshift.llm.prose_model import ProseModel, shapes, word_folds
+from routeshift.llm.quality import QualityRules, assess_quality
+from routeshift.llm.words import blank_separated, code_points, hash_strings
 from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -21,17 +25,18 @@ from tests.llm.support import (
     prose,
     run_definition,
     with_extra_columns,
+    words_of,
 )
 from tests.support import assert_same_rows, frame
 
 
-def ngrams_of(text: str, order: int) -> list[tuple[int, ...]]:
-    padded = [BOUNDARY] * (order - 1) + kneser_ney.symbols(pa.array([text])).values.tolist() + [BOUNDARY]
-    return [tuple(padded[start : start + order]) for start in range(len(text) + 1)]
+def ngrams_of(symbols: Sequence, order: int) -> list[tuple]:
+    padded = [None] * (order - 1) + list(symbols) + [None]
+    return [tuple(padded[start : start + order]) for start in range(len(symbols) + 1)]
 
 
-def textbook_perplexities(training: list[str], texts: list[str], order: int) -> list[float]:
-    counts = {order: Counter(gram for text in training for gram in ngrams_of(text, order))}
+def textbook_model(training: list[tuple], order: int) -> Callable[[tuple], float]:
+    counts = {order: Counter(training)}
     for length in range(order - 1, 0, -1):
         counts[length] = Counter(gram[1:] for gram in counts[length + 1])
     followers, discounts = defaultdict(list), {}
@@ -44,46 +49,77 @@ def textbook_perplexities(training: list[str], texts: list[str], order: int) ->
         for gram, count in grams.items():
             followers[gram[:-1]].append(count)
 
-    def probability(gram: tuple[int, ...]) -> float:
+    @cache
+    def probability(gram: tuple) -> float:
         if not gram:
-            return 1 / ALPHABET
+            return 1 / SYMBOLS
         seen, count, discount = followers[gram[:-1]], counts[len(gram)][gram], discounts[len(gram)]
         if not seen:
             return probability(gram[1:])
         reserved = sum(discount[min(other, 3)] for other in seen)
         return (count - discount[min(count, 3)] + reserved * probability(gram[1:])) / sum(seen)
 
-    return [math.exp(-mean(math.log(probability(gram)) for gram in ngrams_of(text, order))) for text in texts]
+    return probability
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_the_model_is_modified_kneser_ney_and_sums_to_one(spark, order):
+def held_out_perplexities(uses: list[list[tuple]], learned: list[bool], order: int) -> np.ndarray:
+    """Each text is a list of n-grams with their folds, and each of those is scored by the model of the other fold."""
+    training = [use for own, wanted in zip(uses, learned) if wanted for use in own]
+    models = [textbook_model([gram for gram, own in training if own == fold], order) for fold in (0, 1)]
+    seen = {gram[-1] for gram, _ in training}
+    for context in (gram[:-1] for gram, _ in training[:9]):
+        unseen = (SYMBOLS - len(seen)) * models[0]((*context, "never seen"))
+        assert sum(models[0]((*context, symbol)) for symbol in seen) + unseen == pytest.approx(1)
+    return np.exp([mean([-math.log(models[1 - fold](gram)) for gram, fold in own] or [0]) for own in uses])
+
+
+@pytest.mark.parametrize(("order", "word_order", "broadcast_entries"), [(2, 3, 2**20), (4, 2, 300)])
+def test_the_models_are_modified_kneser_ney_in_two_folds(spark, order, word_order, broadcast_entries):
     random = Random(1)
-    training = {1: [prose(random, 60) for _ in range(9)] + ["", "Aa"], 2: [prose(random, 5, "ru")]}
-    corpus = frame(spark, "text string, language int", [(text, key) for key in training for text in training[key]])
-    model = NgramModel.of(kneser_ney.estimate(corpus.repartition(3), order).toArrow(), order)
-    texts = ["", prose(random, 30), prose(random, 9, "ru"), "Unseen 42 #!"]
-    for language in (1, 2, 3):
-        found = model.perplexities(pa.array(texts), pa.array([language] * len(texts)))
-        assert found == pytest.approx(textbook_perplexities(training.get(language, []), texts, order), rel=1e-5)
-    for gram in ngrams_of("The thing, #1", order):
-        context = np.polyval([1, *gram[:-1], 0], ALPHABET)
-        assert model.probabilities(context + np.arange(ALPHABET)).sum() == pytest.approx(1)
+    corpus = {
+        "en": [prose(random, 60) for _ in range(9)] + ["", "Aa", "Unseen 42 #! 語\0", prose(random, 9, "ru")],
+        "ru": [prose(random, 50, "ru")],
+        "xx": ["too short to learn from"],
+    }
+    rows = [(text, lang, number) for number, lang in enumerate(corpus, 1) for text in corpus[lang]]
+    docs = frame(spark, "text string, lang string, language int", rows).repartition(3)
+    vocabularies, expected = ProseModel.of(docs, 3, 20, order, word_order), {}
+    for number, texts in enumerate(corpus.values(), 1):
+        uses = defaultdict(list)
+        for text in texts:
+            words = blank_separated(pa.array([text]))
+            hashes, spellings = hash_strings(words.vocabulary), words.vocabulary.to_pylist()
+            rare = np.isnan(vocabularies.ranks(hashes, np.array([number])))
+            outlines = shapes(code_points(words.vocabulary))
+            symbols = [outlines[at] if rare[at] else spellings[at] for at in words.ids.values]
+            folds = word_folds(words.ids.translate(hashes)).tolist()
+            uses["spelling", order].append([(g, k) for w, k in zip(words_of(text), folds) for g in ngrams_of(w, order)])
+            for size in (word_order, 1):
+                uses["words", size].append(list(zip(ngrams_of(symbols, size), folds + (folds[-1:] or [0]))))
+        learned = [len(words_of(text)) >= 50 for text in texts]
+        letters, in_order, alone = (held_out_perplexities(own, learned, size) for (_, size), own in uses.items())
+        expected |= dict(zip(texts, zip(letters, in_order, in_order / alone)))
+    rules = QualityRules(order=order, word_order=word_order, vocabulary=20)
+    for row in assess_quality(docs, rules, keep=["text"], broadcast_entries=broadcast_entries).collect():
+        assert (row.perplexity, row.word_perplexity, row.disorder) == pytest.approx(expected.pop(row.text), rel=1e-5)
+    assert not expected
 
 
 @pytest.fixture(scope="module")
 def mixed(spark):
     """Prose in two languages and under a null label, made-up junk, and odd rows; ``source`` says which is which."""
     random = Random(2)
-    rows = [(prose(random, 80, lang or "ru"), lang, "prose") for lang in ("en", "fr", None) for _ in range(40)]
+    rows = [(prose(random, 80, lang or "ru"), lang, "prose") for lang in ("en", "fr", None, None) for _ in range(30)]
     unique = [f"w{number}" for number in range(60)]
     rows += [
         (prose(random, 150_000), "en", "prose"),
         (prose(random, 80).replace(" ", " | "), "en", "noise"),
         ("".join(random.choices("abcdefghijklmnopqrstuvwxyz<>    ", k=700)), "en", "noise"),
         (" ".join("z" * length for length in range(200, 252)), "en", "monotony"),
-        (prose(random, 80).replace(" ", "## "), "xx", "no model"),
-        (" ".join(unique[:45] + unique[:15]), "zz", "half repeated"),
+        *[(prose(random, 80).replace(" ", "## "), "xx", "no model")] * 10,
+        *[(" ".join(unique[:45] + unique[:15]), "zz", "half repeated")] * 10,
+        (prose(random, 80, "fr"), "rare", "prose"),
+        (gibberish(random, 80), "rare", "noise"),
         (" ".join(unique[:44] + unique[:16]), "zz", "odd"),
         *((text, "en", "odd") for text in ODD_TEXTS),
     ]
@@ -107,7 +143,7 @@ def test_each_language_has_a_band_that_rejects_at_both_ends(verdicts):
     assert [row for row in verdicts if row.kept != (row.source in ("prose", "half repeated"))] == []
     assert all(row.perplexity > row.max_perplexity for row in of_kind["noise"])
     assert all(row.perplexity < row.min_perplexity for row in of_kind["monotony"])
-    assert [row.max_perplexity for row in of_kind["no model"]] == [None]
+    assert [row.max_perplexity for row in of_kind["no model"]] == [None] * 10
     assert len({row.max_perplexity for row in of_kind["prose"]}) == 3
 
 
@@ -125,21 +161,34 @@ def test_noise_without_symbols_is_rejected_however_common(spark, n_texts, ending
     assert all(row.perplexity > row.max_perplexity for row in rows[len(clean) :])
 
 
-def test_scoring_languages_in_separate_scans_and_extra_columns_change_nothing(mixed, verdicts):
+def test_joining_every_ngram_and_extra_columns_change_nothing(mixed, verdicts):
     cluttered = with_extra_columns(mixed.repartition(3), "kept", "perplexity", "plain", "score")
     assert_same_rows(assess_quality(cluttered, keep=["doc_id", "source", "kept"], broadcast_entries=1), verdicts)
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = frame(spark, DOCUMENTS, [(None, prose(Random(3), 60), "en")] * 2 + [(None, None)])
-    assert_same_rows(
-        assess_quality(rows, max_languages=0).select("doc_id", "kept"), [(None, True)] * 2 + [(None, False)]
-    )
+    assert_same_rows(assess_quality(rows).select("doc_id", "kept"), [(None, True)] * 2 + [(None, False)])
+    with pytest.raises(ValueError, match="more than 0"):
+        assess_quality(rows, max_languages=0)
     assert assess_quality(documents(spark, [])).count() == 0
 
 
-def test_verdicts_agree_with_the_quality_labels(spark, data_dir):
-    judged = queries.perplexity_quality(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
-    rows = judged.where("NOT base_failed").collect()
-    assert mean(row.kept for row in rows if row.quality == 1) >= 0.99
-    assert mean(row.kept for row in rows if row.quality == 0) <= 0.1
+def test_verdicts_agree_with_the_quality_labels_and_reject_planted_damage(spark, data_dir, tmp_path):
+    docs, random = queries.read_table(spark, data_dir, "documents"), Random(5)
+    english = [row.text.split() for row in docs.where("lang = 'en' AND n_chars > 600").collect()[:40]]
+    # Damaged texts, made up for the test.
+    damaged = [(" ".join(random.sample(words, len(words))), "en", "shuffled") for words in english[:20]]
+    ideographs = {letter: 0x4E00 + letter for letter in range(ord("a"), ord("z") + 1)}
+    damaged += [(" ".join(words).translate(ideographs), "en", "other script") for words in english[20:]]
+    damaged += [(gibberish(random, 150), label, f"noise as {label}") for label in (None, "own") for _ in range(20)]
+    damaged += [(" ".join(words), None, "merely unlabelled") for words in english if "#" not in "".join(words)]
+    planted = frame(spark, DOCUMENTS, [(-number, *row) for number, row in enumerate(damaged, 1)])
+    docs.union(planted).write.parquet(f"{tmp_path}/documents.parquet")
+    judged = queries.perplexity_quality(spark, str(tmp_path)).where("NOT base_failed")
+    rows = {row.doc_id: row.kept for row in judged.collect()}
+    kinds = {row.doc_id: row.quality for row in queries.read_table(spark, data_dir, "labels").collect()}
+    kinds |= dict(planted.select("doc_id", "source").collect())
+    kept = {kind: mean(rows[key] for key in rows if kinds.get(key) == kind) for kind in set(kinds.values())}
+    assert kept.pop(1) >= 0.99 and kept.pop("merely unlabelled") >= 0.9
+    assert max(kept.values()) <= 0.1, kept
