@@ -17,6 +17,8 @@ from routeshift.llm.ragged import Ragged
 _STATES_PER_WINDOW = 2**13
 # Adam's decay rates and its guard against dividing by zero.
 _MOMENTUM, _VARIANCE_MOMENTUM, _EPSILON = 0.9, 0.99, 1e-7
+# AdaGrad's step for the rows of units, and the squared gradient that a row starts with, which damps its first steps.
+_ROW_RATE, _INITIAL_ENERGY = 0.25, 0.1
 
 
 class Weights(NamedTuple):
@@ -28,6 +30,20 @@ class Weights(NamedTuple):
     units: np.ndarray
 
 
+class Gradient(NamedTuple):
+    """Gradients of :class:`Weights`, with only those rows of ``inputs`` and ``units`` that a window touches.
+
+    These are the units that it ``reads``, and the ``rivals``: all units in the classes of those that it predicts.
+    """
+
+    inputs: np.ndarray
+    recurrent: np.ndarray
+    classes: np.ndarray
+    units: np.ndarray
+    reads: np.ndarray
+    rivals: np.ndarray
+
+
 @dataclass(frozen=True)
 class Network:
     """The shape of a network; its methods take the weights as a flat vector.
@@ -93,10 +109,13 @@ class Network:
 
     def gradient(
         self, flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
-    ) -> tuple[float, np.ndarray, np.ndarray]:
+    ) -> tuple[float, Gradient, np.ndarray]:
         """The summed loss of a window of steps by lanes, its gradient as far back as ``state``, and the last state."""
-        weights, flat_gradient = self.unpack(flat), np.zeros_like(flat)
-        gradient = self.unpack(flat_gradient)
+        weights, (reads, read) = self.unpack(flat), np.unique(inputs, return_inverse=True)
+        predicted_classes = np.bincount(self._class_of[targets.ravel()], minlength=len(weights.classes)) > 0
+        rivals = np.flatnonzero(predicted_classes[self._class_of])
+        shapes = (3, len(reads), self.hidden), *self._shapes[1:3], (len(rivals), self.hidden + 1)
+        gradient = Gradient(*(np.zeros(shape, flat.dtype) for shape in shapes), reads, rivals)
         gates = weights.inputs.take(inputs, axis=1)
         before, after, recalled = np.empty((3, *inputs.shape, self.hidden), flat.dtype)
         restarts = [np.flatnonzero(step == self.end) for step in inputs]
@@ -113,17 +132,17 @@ class Network:
             carried, through = _retreat(backwards, gates[:, step], before[step], recalled[step], carried)
             carried[restarts[step]] = 0
             gradient.recurrent[:] += before[step].T @ through
-        cells = (inputs.astype(np.intp)[..., None] * self.hidden + np.arange(self.hidden)).ravel()
+        cells = (read[..., None] * self.hidden + np.arange(self.hidden)).ravel()
         for table, gate in zip(gradient.inputs, gates):
             np.add.at(table.ravel(), cells, gate.ravel())
-        return float(loss), flat_gradient, state
+        return float(loss), gradient, state
 
     def _predict(
         self,
         weights: Weights,
         states: np.ndarray,
         targets: np.ndarray,
-        gradient: Weights | None = None,
+        gradient: Gradient | None = None,
         pulls: np.ndarray | None = None,
     ) -> np.ndarray:
         """The log probability of each target. When training, also the ``gradient`` and the ``pulls`` on the states."""
@@ -142,7 +161,8 @@ class Network:
                 within, errors = _softmax(members, features[rows], targets[rows] - first, gradient is not None)
                 predicted[rows] += within
                 if gradient is not None:
-                    gradient.units[first:beyond] = errors @ features[rows]
+                    at = gradient.rivals.searchsorted(first)
+                    gradient.units[at : at + len(members)] = errors @ features[rows]
                     pulled[rows] += errors.T @ members[:, :-1]
         unsorted = np.empty_like(order)
         unsorted[order] = np.arange(len(order))
@@ -207,13 +227,21 @@ def _softmax(
 
 
 class Trainer:
-    """Truncated backpropagation through time with Adam, on a private copy of some weights."""
+    """Truncated backpropagation through time, on a private copy of some weights.
+
+    The few weights that every step uses follow Adam. The rows of units follow AdaGrad, which needs one number of
+    ``energy`` per row and leaves untouched rows alone, so a window costs no more for the words that it lacks.
+    """
 
-    def __init__(self, network: Network, weights: np.ndarray, learning_rate: float, window: int) -> None:
+    def __init__(
+        self, network: Network, weights: np.ndarray, learning_rate: float, window: int, energy: np.ndarray | None = None
+    ) -> None:
         self.weights = weights.copy()
+        self.energy = np.zeros(2 * network.class_bounds[-1], np.float32) if energy is None else energy.copy()
         self._network, self._learning_rate, self._window = network, learning_rate, window
-        self._mean, self._variance = np.zeros_like(weights), np.zeros_like(weights)
-        self._updates = 0
+        self._views, self._updates = network.unpack(self.weights), 0
+        shared = self._views.recurrent, self._views.classes
+        self._moments = [np.zeros((2, *part.shape), part.dtype) for part in shared]
 
     def learn(self, units: np.ndarray, lanes: int) -> None:
         """Pass once over whole documents laid end to end, which are cut into lanes that advance side by side."""
@@ -225,11 +253,22 @@ class Trainer:
         for start in range(0, steps, self._window):
             window = slice(start, start + self._window)
             _, gradient, state = self._network.gradient(self.weights, inputs[window], targets[window], state)
-            self._update(gradient / (lanes * self._window))
+            self._update(gradient)
 
-    def _update(self, gradient: np.ndarray) -> None:
+    def _update(self, gradient: Gradient) -> None:
         self._updates += 1
-        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
-        self._variance += (1 - _VARIANCE_MOMENTUM) * (gradient * gradient - self._variance)
+        weights, (of_inputs, of_units) = self._views, self.energy.reshape(2, -1)
         rate = self._learning_rate * math.sqrt(1 - _VARIANCE_MOMENTUM**self._updates) / (1 - _MOMENTUM**self._updates)
-        self.weights -= rate * self._mean / (np.sqrt(self._variance) + _EPSILON)
+        for part, slope, (mean, variance) in zip(weights[1:3], gradient[1:3], self._moments):
+            mean += (1 - _MOMENTUM) * (slope - mean)
+            variance += (1 - _VARIANCE_MOMENTUM) * (slope * slope - variance)
+            part -= rate * mean / (np.sqrt(variance) + _EPSILON)
+        _update_rows(weights.inputs, of_inputs, gradient.reads, gradient.inputs)
+        _update_rows(weights.units[None], of_units, gradient.rivals, gradient.units[None])
+
+
+def _update_rows(tables: np.ndarray, energy: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    energy[rows] = spent = energy[rows] + np.einsum("trw,trw->r", slopes, slopes) / slopes.shape[2]
+    slopes *= (_ROW_RATE / np.sqrt(spent + _INITIAL_ENERGY))[:, None]
+    for table, step in zip(tables, slopes):
+        table[rows] = table.take(rows, axis=0) - step

@@ -12,6 +12,8 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeshift.llm.batches import LARGE_SLICE, Columns, batch_column, carried, map_slices, text_of, with_carried
+from routeshift.llm.batches import (
+    LARGE_SLICE,
+    Columns,
+    batch_column,
+    carried,
+    column,
+    map_groups,
+    map_slices,
+    text_of,
+    with_carried,
+)
 from routeshift.llm.gru import Network, Trainer
 from routeshift.llm.ragged import Ragged, nest, run_starts
+from routeshift.llm.tallies import tally
 from routeshift.llm.words import blank_separated, mix
 from routeshift.primitives.groups import summarize
 from routeshift.primitives.joins import lookup_join
@@ -30,10 +43,13 @@ from routeshift.workspace import stage
 # The end of a document is counted as the empty word, which no text can contain.
 _END = ""
 _ENDING_BYTES = 3
-# Lanes are few enough for about this many updates per slice of training data, within these bounds.
-_UPDATES_PER_SLICE, _MIN_LANES, _MAX_LANES = 64, 8, 512
-# How finely documents are dealt into training phases.
-_LOTS = 1024
+# A longer word goes by its digest, so that a number of words bounds their size.
+_LONGEST_SPELLING = 64
+# Each round of training reads this many times as much as the one before, at a lower learning rate.
+_GROWTH, _COOLING = 4, 0.6
+_FIRST_LANES, _MAX_LANES = 8, 512
+# The most tasks' weights that are averaged in one place.
+_FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -42,32 +58,40 @@ class ModelSettings:
 
     Attributes:
         hidden: The width of the recurrent state.
-        words: The most frequent words, each of which is a unit by itself.
+        words: The most frequent words, each of which is a unit by itself. The cost grows with its square root.
         endings: The units into which all other words are hashed by their last three bytes.
         classes: The most classes of the output softmax.
         window: The steps through which errors are propagated back.
-        phases: For each phase, its part of the training documents and its learning rate. In a phase every task
-            improves the weights on its own documents, and the results are averaged. Short first phases let the
-            tasks agree on what the state means. Together the phases cover every training document once.
+        updates: About how many updates a task makes before weights are averaged.
+        learning_rate: That of the first round.
         common_words: The most words whose counts are broadcast. The others get theirs by a join, so this changes
             the cost and never the result, as long as it is well above ``words``.
     """
 
     hidden: int = 16
-    words: int = 255
+    words: int = 2**13
     endings: int = 512
-    classes: int = 24
+    classes: int = 72
     window: int = 16
-    phases: tuple[tuple[float, float], ...] = ((1, 0.03), (3, 0.015), (12, 0.005))
+    updates: int = 256
+    learning_rate: float = 0.03
     common_words: int = 2**19
     seed: int = 0
 
 
+def _abridged(words: pa.Array) -> pa.Array:
+    """The space keeps a digest from equalling any word."""
+    long = pc.greater(pc.binary_length(words), _LONGEST_SPELLING)
+    digests = [f" {sha256(word.encode()).hexdigest()}" for word in words.filter(long).to_pylist()]
+    return pc.replace_with_mask(words, long, pa.array(digests)) if digests else words
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct tokens of some texts, and each text as positions among them."""
     words = blank_separated(pc.ascii_lower(texts))
-    ids = np.insert(words.ids.values, words.ids.bounds[1:], len(words.vocabulary))
-    return pa.concat_arrays([words.vocabulary, pa.array([_END])]), Ragged.of_lengths(ids, words.ids.lengths + 1)
+    ended = np.insert(words.ids.values, words.ids.bounds[1:], len(words.vocabulary))
+    ids = Ragged.of_lengths(ended, words.ids.lengths + 1)
+    return pa.concat_arrays([_abridged(words.vocabulary), pa.array([_END])]), ids
 
 
 def _endings(words: pa.Array, endings: int) -> np.ndarray:
@@ -80,10 +104,9 @@ def _endings(words: pa.Array, endings: int) -> np.ndarray:
     return np.where(lengths > 0, mix(last_bytes) % endings, endings).astype(np.int32)
 
 
-def _count(endings: int, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
-    for (texts,) in slices:
-        words, ids = _tokens(texts)
-        yield {"word": words, "ending": _endings(words, endings), "n": np.bincount(ids.values)}
+def _count(endings: int, texts: pa.Array) -> Iterator[Columns]:
+    words, ids = _tokens(texts)
+    yield {"word": words, "ending": _endings(words, endings), "n": np.bincount(ids.values)}
 
 
 class _Vocabulary:
@@ -143,37 +166,70 @@ def _common_words(counts: DataFrame, limit: int) -> pa.Table:
     histogram = sorted(counts.selectExpr(f"{level} AS level").groupBy("level").count().collect(), reverse=True)
     totals = np.cumsum([size for _, size in histogram])
     too_low = max((value for (value, _), total in zip(histogram, totals) if total > limit), default=-1)
-    return counts.where(f"{level} > {too_low} AND octet_length(word) <= 64").toArrow()
+    return counts.where(f"{level} > {too_low}").toArrow()
+
+
+def _improve(trainer: partial, lanes: int, stretch: int, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
+    """Learn a shard a fixed ``stretch`` of tokens at a time, so that it does not matter how it arrives in slices."""
+    learner, waiting, tokens = trainer(), np.zeros(0, "<u2"), 0
+    for shards, documents in slices:
+        arrived = Ragged.of_bytes(documents, "<u2").values
+        shard, waiting, tokens = shards[:1], np.append(waiting, arrived), tokens + len(arrived)
+        while len(waiting) >= 2 * stretch:
+            learner.learn(waiting[:stretch], lanes)
+            waiting = waiting[stretch:]
+    if tokens:
+        learner.learn(waiting, lanes)
+        yield {"shard": shard, "tokens": [tokens], "state": [np.append(learner.weights, learner.energy).tobytes()]}
 
 
-def _improve(trainer: partial, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
-    learner, tokens = trainer(), 0
-    for (documents,) in slices:
-        units = Ragged.of_bytes(documents, "<u2").values
-        lanes = len(units) // (_UPDATES_PER_SLICE * trainer.keywords["window"])
-        learner.learn(units, min(max(lanes, _MIN_LANES), _MAX_LANES))
-        tokens += len(units)
-    if tokens:
-        yield {"tokens": [tokens], "weights": [learner.weights]}
+def _average(group: pa.Table) -> pa.Table:
+    ordered = group.sort_by("shard")
+    tokens = ordered["tokens"].to_numpy()
+    shares = (np.frombuffer(state.as_py(), np.float32) * own for state, own in zip(ordered["state"], tokens))
+    mean = (sum(shares) / tokens.sum()).astype(np.float32)
+    return pa.table({"shard": ordered["pool"][:1], "tokens": [tokens.sum()], "state": [mean.tobytes()]})
+
+
+def _rounds(tokens: int, settings: ModelSettings) -> Iterator[tuple[float, float, int, int, float]]:
+    """For each round, the range of lots that it learns, its shards, their lanes and their learning rate.
+
+    The first rounds are single tasks with ever more lanes, so that all later tasks agree on what the state means.
+    """
+    done = 0
+    for number in count():
+        if done >= tokens:
+            return
+        width, per_lane = _FIRST_LANES * _GROWTH**number, settings.window * settings.updates
+        size, lanes = min(width * per_lane, tokens - done), min(width, _MAX_LANES)
+        rate = settings.learning_rate * max(_COOLING**number, 0.1)
+        yield done / tokens, (done + size) / tokens, math.ceil(size / (lanes * per_lane)), lanes, rate
+        done += size
 
 
 def _train(documents: DataFrame, vocabulary: _Vocabulary, settings: ModelSettings) -> np.ndarray:
-    """Local training with weight averaging. Spark sums the tasks' weights, so only their mean is collected."""
-    weights = vocabulary.network.initial_weights(vocabulary.masses, settings.seed)
-    parts, rates = zip(*settings.phases)
-    edges = np.rint(np.cumsum([0, *parts]) * _LOTS / sum(parts)).astype(int)
-    for first, beyond, rate in zip(edges, edges[1:], rates):
-        trainer = partial(Trainer, vocabulary.network, weights, rate, window=settings.window)
-        improved = map_slices(
-            documents.where(f"lot >= {first} AND lot < {beyond}").select("units"),
-            partial(_improve, trainer),
-            "tokens long, weights array<float>",
+    """Local training with weight averaging. A tree of small groups takes the mean, which alone is collected.
+
+    A document's ``lot``, a hash between 0 and 1, settles its round, its shard and its place there. Every document is
+    learned once, and the weights do not depend on how the table is partitioned.
+    """
+    weights, energy = vocabulary.network.initial_weights(vocabulary.masses, settings.seed), None
+    for first, beyond, shards, lanes, rate in _rounds(vocabulary.tokens if settings.learning_rate else 0, settings):
+        shard = f"least(int((lot - {first}D) * {shards / (beyond - first)}D), {shards - 1}) AS shard"
+        dealt = documents.where(f"lot >= {first}D AND lot < {beyond}D").selectExpr(shard, "lot", "units")
+        trainer = partial(Trainer, vocabulary.network, weights, rate, settings.window, energy)
+        schema = "shard int, tokens long, state binary"
+        states = map_slices(
+            dealt.repartitionById(shards, "shard").sortWithinPartitions("lot").drop("lot"),
+            partial(_improve, trainer, lanes, lanes * settings.window * settings.updates),
+            schema,
             slice_bytes=LARGE_SLICE,
         )
-        cells = improved.selectExpr("tokens", "posexplode(weights) AS (place, weight)")
-        means = summarize(cells, ["place"], weight="sum(tokens * double(weight)) / sum(tokens)").toArrow()
-        weights = weights.copy()
-        weights[means["place"].to_numpy()] = means["weight"].to_numpy()
+        while shards > 1:
+            states = map_groups(states.selectExpr("*", f"int(shard DIV {_FAN_IN}) AS pool"), "pool", _average, schema)
+            shards = math.ceil(shards / _FAN_IN)
+        for mean in states.collect():
+            weights, energy = np.split(np.frombuffer(mean.state, np.float32), [len(weights)])
     return weights
 
 
@@ -187,6 +243,7 @@ def score_documents(
     settings: ModelSettings = ModelSettings(),
     *,
     text: str = "text",
+    doc_id: str = "doc_id",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Learn from every row for which ``training`` is true, or from all, and give each row its log10 ``score``.
@@ -197,30 +254,26 @@ def score_documents(
     rows no token is known, the base score is 0, and the network finds all units equally likely.
 
     The texts are read twice and never shuffled; training and scoring read a copy with two bytes per token. The
-    counts are exact. The trained weights, and so ``score``, vary a little with the partitioning.
+    counts are exact. The order of training is a hash of the text and of ``doc_id``, which spreads copies over the
+    tasks, so no result depends on the partitioning.
     """
     if settings.words + settings.endings >= 2**16:
         raise ValueError("Units must fit 16 bits")
     spark = docs.sparkSession
     learned = F.lit(True) if training is None else training
-    corpus = docs.select(*carried(keep), text_of(text).alias("text"), learned.alias("training"))
-    partial_counts = map_slices(
-        corpus.where("training").select("text"),
-        partial(_count, settings.endings),
-        "word string, ending int, n long",
-        slice_bytes=LARGE_SLICE,
-    )
-    counts = stage(summarize(partial_counts, ["word", "ending"], n="sum(n)"), "word-counts")
+    lot = F.when(learned, F.shiftrightunsigned(F.xxhash64(text_of(text), column(doc_id)), 11) / 2**53)
+    corpus = docs.select(*carried(keep), text_of(text).alias("text"), lot.alias("lot"))
+    texts = docs.where(learned).select(text_of(text))
+    counts = stage(tally(texts, partial(_count, settings.endings), "word string, ending int", ["n"]), "word-counts")
     vocabulary = _Vocabulary(counts, settings)
 
     described = corpus.withColumns(
         {
             "row": F.monotonically_increasing_id(),
-            "lot": F.expr(f"if(training, pmod(xxhash64(text), {_LOTS}), NULL)"),
             "encoded": batch_column(spark, vocabulary.encode, _ENCODED, "text", slice_bytes=LARGE_SLICE),
         }
     )
-    documents = stage(described.select("*", "encoded.*").drop("text", "training", "encoded"), "units")
+    documents = stage(described.select("*", "encoded.*").drop("text", "encoded"), "units")
     weights = _train(documents, vocabulary, settings)
 
     rare = lookup_join(documents.selectExpr("row", "explode(rare) AS word").hint("merge"), counts, ["word"])

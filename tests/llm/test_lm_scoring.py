@@ -15,7 +15,7 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, run
 from tests.support import assert_same_rows, frame
 
 NETWORK = Network(hidden=5, class_bounds=(0, 1, 4, 9), end=2)
-SMALL = ModelSettings(hidden=8, words=12, endings=16, classes=4, phases=((1, 0.03), (1, 0.01)))
+SMALL = ModelSettings(hidden=8, words=12, endings=16, classes=4, updates=32)
 
 
 def random_weights(random: np.random.Generator) -> np.ndarray:
@@ -55,7 +55,26 @@ def test_backpropagation_gives_the_numerical_gradient():
         (NETWORK.gradient(flat + nudge, *window)[0] - NETWORK.gradient(flat - nudge, *window)[0]) / 2e-6
         for nudge in np.eye(len(flat)) * 1e-6
     ]
-    assert NETWORK.gradient(flat, *window)[1] == pytest.approx(numerical, abs=1e-6)
+    sparse, dense = NETWORK.gradient(flat, *window)[1], np.zeros_like(flat)
+    inputs, recurrent, classes, units = NETWORK.unpack(dense)
+    inputs[:, sparse.reads], recurrent[:], classes[:], units[sparse.rivals] = sparse[:4]
+    assert dense == pytest.approx(numerical, abs=1e-6)
+
+
+def test_an_update_leaves_the_rows_of_absent_units_alone():
+    trainer = Trainer(NETWORK, random_weights(np.random.default_rng(5)), learning_rate=0.03, window=16)
+    trainer.learn(np.arange(9, dtype=np.uint16), lanes=1)
+    before = NETWORK.unpack(trainer.weights.copy())
+    trainer.learn(np.array([1, 3, NETWORK.end] * 20, np.uint16), lanes=1)
+    after = NETWORK.unpack(trainer.weights)
+    assert np.flatnonzero((before.inputs != after.inputs).any(axis=(0, 2))).tolist() == [1, 2, 3]
+    assert np.flatnonzero((before.units != after.units).any(axis=1)).tolist() == [1, 2, 3]
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark):
+    random = Random(6)
+    docs, settings = documents(spark, [prose(random, 40) for _ in range(900)]), replace(SMALL, updates=1)
+    assert_same_rows(*(score_documents(docs.repartition(parts), settings=settings) for parts in (1, 64)))
 
 
 def test_training_learns_to_remember_across_several_steps():
@@ -85,7 +104,7 @@ def test_an_untrained_network_shares_out_all_probability(spark):
     """With a rate of zero tokens are independent, so a one-word text reveals the probability of its word."""
     words = ["a", "b", "c", "d", "unseen"]
     docs = documents(spark, ["", *words, "a a a b b c d"])
-    settings = ModelSettings(words=2, endings=1, classes=2, phases=((1, 0.0),))
+    settings = ModelSettings(words=2, endings=1, classes=2, learning_rate=0)
     end, *singles = (10**row.score for row in by_id(score_documents(docs, F.expr("doc_id = 6"), settings))[:-1])
     assert end + sum(singles) / end == pytest.approx(1, abs=1e-5)
 
