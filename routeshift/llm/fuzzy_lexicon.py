@@ -7,6 +7,8 @@ import numpy as np
 from routeshift.llm.ragged import Ragged, run_starts
 
 MAX_EDITS = 2
+# The lengths from which a term allows one edit and two. Nearly all neighbours of a shorter one are other words.
+EDIT_LENGTHS = (4, 9)
 # An automaton keeps one bit of a 64-bit integer for each prefix of its word.
 MAX_TERM_LENGTH = 63 - MAX_EDITS
 
@@ -14,32 +16,35 @@ MAX_TERM_LENGTH = 63 - MAX_EDITS
 _FRONTIER = 2**20
 
 
-def allowed_edits(term: str) -> int:
-    """Terms of up to three letters must match exactly, since nearly all their neighbours are other words."""
-    return 0 if len(term) < 4 else 1 if len(term) < 9 else MAX_EDITS
+def allowed_edits(term: str, edit_lengths: Sequence[int] = EDIT_LENGTHS) -> int:
+    """One edit for each of the lengths that the term reaches; none if it is too long for an automaton."""
+    return sum(least <= len(term) <= MAX_TERM_LENGTH for least in edit_lengths)
 
 
 class FuzzyLexicon:
-    """Distinct non-empty terms in a trie whose nodes are numbered level by level."""
+    """Distinct non-empty terms in a trie whose nodes are numbered level by level. Overlong ones match exactly."""
 
-    def __init__(self, terms: Sequence[str]) -> None:
-        if not all(0 < len(term) <= MAX_TERM_LENGTH for term in terms):
-            raise ValueError(f"A term must have between 1 and {MAX_TERM_LENGTH} characters")
+    def __init__(self, terms: Sequence[str], edit_lengths: Sequence[int] = EDIT_LENGTHS) -> None:
+        if not all(terms) or len(edit_lengths) > MAX_EDITS:
+            raise ValueError(f"A term must have some characters, and can allow {MAX_EDITS} edits at most")
+        self._edits = np.array([allowed_edits(term, edit_lengths) for term in terms], int)
+        self._overlong = {term: number for number, term in enumerate(terms) if len(term) > MAX_TERM_LENGTH}
+        numbers = [number for number, term in enumerate(terms) if term not in self._overlong]
+        terms, budgets = [terms[number] for number in numbers], self._edits[numbers]
         prefixes = {"", *(term[:end] for term in terms for end in range(1, len(term) + 1))}
         nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda prefix: (len(prefix), prefix)))}
         parents = [nodes[prefix[:-1]] for prefix in nodes if prefix]
         self._first_child = 1 + np.searchsorted(parents, np.arange(len(nodes) + 1))
         self._alphabet, self._letter = np.unique([ord(prefix[-1:] or "\0") for prefix in nodes], return_inverse=True)
         self._term = np.full(len(nodes), -1)
-        self._term[[nodes[term] for term in terms]] = np.arange(len(terms))
-        self._edits = np.array([allowed_edits(term) for term in terms], int)
+        self._term[[nodes[term] for term in terms]] = numbers
         # The most edits that any term below a node allows.
         self._slack = np.zeros(len(nodes), int)
-        for term, edits in zip(terms, self._edits):
+        for term, edits in zip(terms, budgets):
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
             self._slack[path] = np.maximum(self._slack[path], edits)
         self._lengths = sorted(
-            {len(term) + change for term, edits in zip(terms, self._edits) for change in range(-edits, edits + 1)}
+            {len(term) + change for term, edits in zip(terms, budgets) for change in range(-edits, edits + 1)}
         )
 
     def nearest(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +64,10 @@ class FuzzyLexicon:
             order = np.lexsort((term, distance, word))
             best = order[run_starts(word[order])]
             terms[group[word[best]]], distances[group[word[best]]] = term[best], distance[best]
+        for at in np.flatnonzero(np.isin(lengths, list(map(len, self._overlong)))):
+            spelling = "".join(map(chr, words.values[words.bounds[at] : words.bounds[at + 1]]))
+            if spelling in self._overlong:
+                terms[at], distances[at] = self._overlong[spelling], 0
         return terms, distances
 
     def _letter_masks(self, words: Ragged) -> np.ndarray:

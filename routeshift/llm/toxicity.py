@@ -8,11 +8,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from routeshift.llm.batches import LARGE_SLICE, Columns, batch_column, column, map_slices, text_of, with_results
-from routeshift.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, FuzzyLexicon
+from routeshift.llm.fuzzy_lexicon import EDIT_LENGTHS, MAX_EDITS, FuzzyLexicon
 from routeshift.llm.ragged import Ragged, nest
 from routeshift.llm.word_cache import WordCache
 from routeshift.llm.words import Words, alphanumeric, code_points, compounds, hash_strings
@@ -33,16 +33,17 @@ _QUOTATION = re.compile(
     r"""(?<!\w)"[^"\n]+"|(?<!\w)'[^'\n]+'(?!\w)|“[^“”\n]+”|‘[^‘’\n]+’|„[^„“\n]+“|«[^«»\n]+»|^> .*""", re.MULTILINE
 )
 
-# The intercept and the weights of the evidence features that hold until labels say otherwise.
-_PRIOR_COEFFICIENTS = (-4.0, 3.0, 3.0, 0.0, 0.0)
-# Added to the length of a text when evidence is taken per word, so that a very short one is not all extremes.
-_PADDING_WORDS = 50
+# A text is judged by its worst stretch of about a paragraph and of about a page, in words.
+STRETCHES = (64, 512)
+# The intercept and the weights of those two that hold until labels say otherwise.
+_PRIOR_COEFFICIENTS = (-4.0, 4.0, 4.0)
 # The share of a toxic term's uses that are expected in documents labelled toxic.
 _TERM_PURITY = 0.9
 _MIN_TERM_WEIGHT = 0.3
 _CALIBRATION_FOLDS = 4
 
-_HITS = "array<struct<start long, end long, word string, term string, distance long, quoted boolean, weight double>>"
+_HITS = """array<struct<
+    start long, end long, position long, word string, term string, distance long, quoted boolean, weight double>>"""
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,7 @@ class ContextRules:
         reported: The factor for a hit with one of the ``reporting_words`` in its window.
         addressed: The factor for a hit that is neither, and has one of the ``addressing_words`` in its window.
         misspelled: The factor for each edit between the word and its term.
+        edit_lengths: The lengths from which a term allows one edit, and two.
     """
 
     window: int = 5
@@ -62,6 +64,7 @@ class ContextRules:
     reported: float = 0.5
     addressed: float = 1.5
     misspelled: float = 0.7
+    edit_lengths: tuple[int, ...] = EDIT_LENGTHS
     reporting_words: tuple[str, ...] = REPORTING_WORDS
     addressing_words: tuple[str, ...] = ADDRESSING_WORDS
 
@@ -84,7 +87,7 @@ class TermFinder:
         self.innocent = pa.array(sorted(set(innocent) - set(terms)), pa.string())
         self.rules = rules
         self.shortest_misspelling = shortest_misspelling
-        self._lexicon = FuzzyLexicon(list(self.terms))
+        self._lexicon = FuzzyLexicon(list(self.terms), rules.edit_lengths)
         self._matches = WordCache()
 
     def match(self, words: pa.Array) -> pa.StructArray:
@@ -95,8 +98,8 @@ class TermFinder:
         terms[pc.is_in(words, self.innocent).to_numpy(zero_copy_only=False)] = -1
         return pa.StructArray.from_arrays([terms.astype(np.int32), distances.astype(np.int8)], ["term", "distance"])
 
-    def find(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The hits and the number of words of each text."""
+    def find(self, texts: pa.Array) -> pa.ListArray:
+        """The hits of each text."""
         characters = code_points(texts)
         words = alphanumeric(characters)
         found = self._locate(characters, words)
@@ -111,13 +114,14 @@ class TermFinder:
         hits = {
             "start": starts.values,
             "end": words.ends[last] - characters.bounds[owners],
+            "position": places - words.ids.bounds[owners],
             "word": found["word"],
             "term": pa.array(self.terms.keys(), pa.string()).take(terms),
             "distance": distances.astype(np.int64),
             "quoted": quoted,
             "weight": strength * context,
         }
-        return nest(pa.record_batch(hits).to_struct_array(), starts.bounds), words.ids.lengths
+        return nest(pa.record_batch(hits).to_struct_array(), starts.bounds)
 
     def _locate(self, characters: Ragged, words: Words) -> pa.RecordBatch:
         """The words and compounds that spell a term, in order, each from its ``first`` to its ``last`` word."""
@@ -169,13 +173,14 @@ def _inside_quotations(texts: pa.Array, starts: Ragged) -> np.ndarray:
     return inside
 
 
-def _features(hits: pa.ListArray, n_words: np.ndarray) -> np.ndarray:
-    """A constant, then the weight of a text's hits in all and per hundred words, and the same for exact hits."""
-    weights, bounds = hits.values.field("weight").to_numpy(), hits.offsets.to_numpy()
-    exact = weights * (hits.values.field("distance").to_numpy() == 0)
-    totals = [Ragged(part, bounds).sums() for part in (weights, exact)]
-    scales = (1, 100 / (n_words + _PADDING_WORDS))
-    return np.column_stack([np.ones(len(hits)), *(np.log1p(total * scale) for total in totals for scale in scales)])
+def _features(hits: pa.ListArray) -> np.ndarray:
+    """A constant, and for each of the ``STRETCHES`` the most that the hits in so many consecutive words weigh."""
+    weights = Ragged(hits.values.field("weight").to_numpy(), hits.offsets.to_numpy())
+    places = weights.owners.astype(np.int64) << 40 | hits.values.field("position").to_numpy()
+    so_far, heaviest = np.append(0, np.cumsum(weights.values)), np.zeros((len(STRETCHES), len(hits)))
+    for words, best in zip(STRETCHES, heaviest):
+        np.maximum.at(best, weights.owners, so_far[np.searchsorted(places, places + words)] - so_far[:-1])
+    return np.column_stack([np.ones(len(hits)), *np.log1p(heaviest)])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -193,8 +198,8 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = _PRIOR_COEFFICIENTS
 
     def score(self, texts: pa.Array) -> Columns:
-        hits, n_words = self.finder.find(texts)
-        return {"score": _logistic(_features(hits, n_words) @ self.coefficients), "hits": hits}
+        hits = self.finder.find(texts)
+        return {"score": _logistic(_features(hits) @ self.coefficients), "hits": hits}
 
 
 def score_toxicity(
@@ -202,8 +207,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Each row's ``score`` from 0 to 1 and the ``hits`` behind it, without a shuffle.
 
-    A hit has its ``start`` and ``end`` in code points, the ``word`` in lower case, its ``term``, their edit
-    ``distance``, whether it is ``quoted``, and its ``weight``. Null and empty texts score like any text without hits.
+    A hit has its ``start`` and ``end`` in code points, its ``position`` in words, the ``word`` in lower case, its
+    ``term``, their edit ``distance``, whether it is ``quoted``, and its ``weight``. The score goes by the heaviest
+    stretches of the text, so no amount of clean text around abuse dilutes it. Null and empty texts score like any
+    text without hits.
     """
     fields = f"score double, hits {_HITS}"
     return with_results(
@@ -222,21 +229,23 @@ def train_toxicity_model(
     rules: ContextRules = ContextRules(),
     expected_terms: int = 100,
     max_examples: int = 200_000,
-    max_terms: int = 2_000,
-    max_innocent_words: int = 100_000,
+    max_terms: int = 100_000,
+    max_innocent_words: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn a lexicon, the innocent words close to it, and what its hits are worth, from labels of 0 and 1.
 
     Other and null labels are ignored, as are null ids, and a document with both labels counts as toxic. Without
     examples of both kinds only the ``known_terms`` are found. The scores are calibrated on a quarter of the examples,
-    against a lexicon that was learned without them.
+    against a lexicon that was learned without them. Labelled abuse is seldom misspelled, so each toxic example of
+    that quarter counts a second time with a typing error in every term.
 
     Args:
         expected_terms: A rough guess at the number of toxic words, which sets how much evidence a term needs.
         max_examples: The most labelled documents to learn from, chosen by a hash of their ids. Their ids are
             broadcast, so that no text is shuffled.
-        max_terms: The size of the model: it has this many of the best attested terms at most.
-        max_innocent_words: And this many of the commonest words that are close to a term without being toxic.
+        max_terms: Every word with enough evidence becomes a term. As the model is broadcast, more than this many
+            are an error.
+        max_innocent_words: The same for the words that are close to a term without being toxic.
     """
     marks = labels.select(column(doc_id).alias("id"), column(label).try_cast("int").alias("label"))
     examples = summarize(marks.where("id IS NOT NULL AND label IN (0, 1)"), ["id"], toxic="max(label) = 1")
@@ -298,7 +307,7 @@ def _word_usage(sample: DataFrame) -> DataFrame:
     document would look like an insult.
     """
     schema = "word string, compound boolean, context int, uses long, trial_uses long"
-    uses = map_slices(sample, _uses, schema, slice_bytes=LARGE_SLICE).where(f"length(word) <= {MAX_TERM_LENGTH}")
+    uses = map_slices(sample, _uses, schema, slice_bytes=LARGE_SLICE)
     return summarize(
         summarize(uses, ["word", "compound", "context"], uses="sum(uses)", trial_uses="sum(trial_uses)"),
         ["word", "compound"],
@@ -319,8 +328,14 @@ def _learn_terms(usage: DataFrame, expected_terms: int, max_terms: int) -> dict[
     prior_odds = expected_terms / (words + 100 * expected_terms)
     log_odds = f"ln({prior_odds}D) + toxic * ln({purity / share}D) + clean * ln({1 - _TERM_PURITY}D)"
     weighed = usage.selectExpr("word", f"{log_odds} AS log_odds", "1 / (1 + exp(-log_odds)) AS weight")
-    best = weighed.where(f"weight >= {_MIN_TERM_WEIGHT}").orderBy(F.desc("log_odds"), "word").limit(max_terms)
-    return dict(best.select("word", "weight").collect())
+    return dict(_all_rows(weighed.where(f"weight >= {_MIN_TERM_WEIGHT}").drop("log_odds"), max_terms, "max_terms"))
+
+
+def _all_rows(rows: DataFrame, limit: int, name: str) -> list[Row]:
+    staged = stage(rows, name)
+    if (size := staged.count()) > limit:
+        raise ValueError(f"The model needs {name} to be at least {size}")
+    return staged.collect()
 
 
 def _near_a_term(finder: TermFinder, words: pa.Array) -> Columns:
@@ -330,19 +345,30 @@ def _near_a_term(finder: TermFinder, words: pa.Array) -> Columns:
 def _innocent_neighbours(usage: DataFrame, finder: TermFinder, limit: int) -> list[str]:
     near = batch_column(usage.sparkSession, partial(_near_a_term, finder), "near boolean", "word")["near"]
     neighbours = usage.where("clean > 0 AND clean >= toxic").where(near)
-    return [row.word for row in neighbours.orderBy(F.desc("clean"), "word").limit(limit).select("word").collect()]
+    return [row.word for row in _all_rows(neighbours.select("word"), limit, "max_innocent_words")]
+
 
+def _mistyped(text: str, hits: Sequence[Mapping]) -> str:
+    """The text with the middle letter of each correctly spelled hit doubled, starred or left out, in turn."""
+    middles = [(hit["start"] + hit["end"]) // 2 for hit in hits if not hit["distance"]]
+    errors = [(text[at] * 2, "*", "")[number % 3] for number, at in enumerate(middles)]
+    stretches = (text[after + 1 : before] for after, before in zip([-1, *middles], [*middles, len(text)]))
+    return "".join(stretch + error for stretch, error in zip(stretches, [*errors, ""]))
 
-def _evidence(finder: TermFinder, texts: pa.Array) -> Columns:
-    return {"features": _features(*finder.find(texts)).round(2).tolist()}
+
+def _evidence(finder: TermFinder, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
+    for texts, toxic in slices:
+        hits = finder.find(texts)
+        copies = pa.array(map(_mistyped, texts.filter(toxic).to_pylist(), hits.filter(toxic).to_pylist()), pa.string())
+        for found, labels in ((hits, toxic), (finder.find(copies), toxic.filter(toxic))):
+            yield {"features": pa.array(_features(found).round(2).tolist(), pa.list_(pa.float64())), "toxic": labels}
 
 
 def _calibrate(finder: TermFinder, examples: DataFrame) -> ToxicityModel:
     """Logistic regression with a unit normal prior around the default coefficients, by damped Newton steps."""
-    evidence = batch_column(
-        examples.sparkSession, partial(_evidence, finder), "features array<double>", "text", slice_bytes=LARGE_SLICE
-    )
-    described = examples.select(evidence["features"].alias("features"), "toxic")
+    schema = "features array<double>, toxic boolean"
+    labelled = examples.select("text", "toxic")
+    described = map_slices(labelled, partial(_evidence, finder), schema, slice_bytes=LARGE_SLICE)
     cells = summarize(described, ["features"], n="count(*)", toxic="count_if(toxic)").collect()
     if not cells:
         return ToxicityModel(finder)

@@ -3,6 +3,8 @@
 All insults here are made up for the tests.
 """
 
+import math
+import re
 import zlib
 from random import Random
 from statistics import mean
@@ -12,7 +14,7 @@ import pytest
 
 from routeshift.llm import queries
 from routeshift.llm.fuzzy_lexicon import MAX_TERM_LENGTH, FuzzyLexicon, allowed_edits
-from routeshift.llm.toxicity import TermFinder, ToxicityModel, score_toxicity, train_toxicity_model
+from routeshift.llm.toxicity import STRETCHES, TermFinder, ToxicityModel, score_toxicity, train_toxicity_model
 from routeshift.llm.words import code_points
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_extra_columns
 from tests.support import edits, frame
@@ -41,9 +43,27 @@ def test_the_automata_find_what_comparing_every_term_finds():
     assert list(zip(*FuzzyLexicon(terms).nearest(code_points(pa.array(words)))[::-1])) == expected
 
 
-def test_terms_that_no_automaton_can_hold_are_refused():
-    with pytest.raises(ValueError, match="characters"):
-        FuzzyLexicon(["x" * (MAX_TERM_LENGTH + 1)])
+def test_overlong_terms_match_exactly_and_the_edit_rule_can_be_changed():
+    long = "x" * (MAX_TERM_LENGTH + 9)
+    words = code_points(pa.array([long, long[1:], "rot", "worthles", "wrthles"]))
+    assert FuzzyLexicon([long, "rat", "worthless"], edit_lengths=[3]).nearest(words)[0].tolist() == [0, -1, 1, 2, -1]
+
+
+def test_the_score_equals_a_word_by_word_version():
+    random, terms, rules = Random(5), HAND_MADE.finder.terms, HAND_MADE.finder.rules
+    choices = [*terms, "idiott", "wrthles", "closer", "you", "said", '"loser"', *["calm"] * 150]
+    texts, expected = [random.choices(choices, k=random.randrange(900)) for _ in range(30)], []
+    for words in texts:
+        weights = [0.0] * len(words)
+        for at, word in ((at, word) for at, word in enumerate(words) if word not in ("calm", "closer")):
+            distance, term = min((edits(word.strip('"'), term), term) for term in terms)
+            near, quoted = words[max(at - rules.window, 0) : at + rules.window + 1], word.startswith('"')
+            context = rules.quoted**quoted * rules.reported ** ("said" in near)
+            context *= rules.addressed if context == 1 and "you" in near else 1
+            weights[at] = (distance <= allowed_edits(term)) * rules.misspelled**distance * context
+        heaviest = (max((sum(weights[at : at + size]) for at in range(len(words))), default=0) for size in STRETCHES)
+        expected.append(1 / (1 + math.exp(4 - 4 * sum(map(math.log1p, heaviest)))))
+    assert HAND_MADE.score(pa.array(map(" ".join, texts)))["score"] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -112,6 +132,8 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_much_copied_document(
     assert set(model.finder.terms) == {"dunderhead", "nitwit"}
     scores = model.score(pa.array([f"{prose(random, 30)} {word}" for word in ("nitwit", "you dundrhead", "nitwig")]))
     assert (scores["score"] >= 0.7).tolist() == [True, True, False]
+    with pytest.raises(ValueError, match="max_terms to be at least 2"):
+        train_toxicity_model(documents(spark, texts), frame(spark, LABELS, labels), expected_terms=2, max_terms=1)
 
 
 def test_without_examples_only_the_known_terms_count(spark):
@@ -131,3 +153,26 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, data_dir
     assert all(row.held_out and row.predicted == (row.score >= 0.7) for row in rows)
     assert mean(row.predicted for row in rows if truth[row.doc_id]) >= 0.7
     assert mean(row.predicted for row in rows if not truth[row.doc_id]) <= 0.02
+
+
+def test_held_out_abuse_is_still_caught_when_misspelled_or_diluted_but_not_when_quoted(spark, data_dir):
+    docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = "crc32(string(doc_id)) % 3 = 1"
+    model = train_toxicity_model(docs, labels.where(f"NOT {held_out}"))
+    rows = docs.join(labels, "doc_id").where(held_out)
+    toxic, clean = ([row.text for row in rows.where(f"toxic = {label}").collect()] for label in (1, 0))
+
+    def flagged(texts: list[str]) -> int:
+        return (model.score(pa.array(texts))["score"] >= 0.7).sum()
+
+    def respelled(change) -> list[str]:
+        """Corrupted copies, made up for the test."""
+        terms = model.finder.terms
+        return [re.sub(r"\w+", lambda m: change(m[0]) if m[0].lower() in terms else m[0], text) for text in toxic]
+
+    padding = " ".join(" ".join(clean).split()[:6000])
+    doubled, starred = respelled(lambda word: word + word[-1]), respelled(lambda word: f"{word[0]}*{word[2:]}")
+    for altered in (doubled, starred, [f"{text} {padding}" for text in toxic]):
+        assert flagged(altered) >= 0.9 * flagged(toxic) > 9
+    assert flagged([*clean, padding]) <= 0.01 * len(clean)
+    assert flagged(respelled('the word "{}"'.format)) <= 0.3 * flagged(toxic)
