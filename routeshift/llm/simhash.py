@@ -55,7 +55,7 @@ def near_duplicate_groups(
     text: str = "text",
     shingle_words: int = 3,
     max_distance: int = 2,
-    shard_size: int = 2**17,
+    shard_size: int | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``fingerprint``, and the least id ``component_id`` that links lead to.
 
@@ -65,8 +65,8 @@ def near_duplicate_groups(
     repeat. A null id links like any other, but is never the least unless a group has no other.
 
     Args:
-        shard_size: The most fingerprints that one task searches. It changes the cost and never the result: each
-            halving adds about a quarter more copies at the boundaries, so raise it for billions of documents.
+        shard_size: The most fingerprints that one task searches. It changes the cost and never the result, and by
+            default follows their number.
     """
     fingerprint = simhash(docs.sparkSession, text, shingle_words).alias("fingerprint")
     prints = stage(docs.select(column(doc_id).alias("doc_id"), fingerprint), "fingerprints")

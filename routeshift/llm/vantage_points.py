@@ -1,50 +1,67 @@
 """All pairs of 64-bit fingerprints within a Hamming radius, by a vantage-point tree (Yianilos, 1993).
 
 Two fingerprints that differ in ``r`` bits lie at distances from any vantage point that differ by at most ``r``.
-The top of the tree uses this to deal fingerprints into overlapping shards with Spark, and the bottom to prune the
-search inside each shard.
+The top of the tree uses this to deal fingerprints into overlapping shards with Spark.
+
+On 64 even bits one such bound prunes little, since most distances are close to 32. So inside a shard every level has
+a vantage point of its own, and measures the distance from it on its own few bits. A bit in which two fingerprints
+differ then counts at one level only: the bounds along a path add up, and their sum must stay within ``r``.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from routeshift.llm.batches import map_groups
+from routeshift.llm.ragged import Ragged, run_starts
 from routeshift.primitives.graphs import stage_and_test
 from routeshift.primitives.groups import over, summarize
 from routeshift.primitives.joins import lookup_join, union_all
 from routeshift.workspace import StagedTable, stage
 
-_LEAF_SIZE = 64
+# Each halving adds about a quarter more copies, so shards are as large as the cores and a task's memory allow.
+MIN_SHARD_SIZE, MAX_SHARD_SIZE = 2**16, 2**22
+# The vantage points that are tried for each split into shards.
+_CANDIDATES = 4
+_LEVEL_BITS, _LEVELS = 4, 16
+# The vantage points of all levels side by side: arbitrary bits.
+_VANTAGE_POINTS = 0x9E3779B97F4A7C15
+# Two nodes are compared member by member once that takes no more than this many comparisons.
+_LEAF_PAIRS = 24
+_PAIRS_AT_ONCE = 2**16
 # A split is only worth its overlap if neither side keeps more than this share of the node.
 _MAX_SIDE = 0.9
 # Node numbers, and the masks of the levels at which a fingerprint was copied, must fit a signed 64-bit integer.
 _MAX_DEPTH = 61
 
 
-def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
+def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int | None = None) -> DataFrame:
     """Deal distinct values of ``fingerprint`` into shards, so that every close pair meets in at least one ``node``.
 
-    Each pass splits every node that is too large, by the distance from a pseudo-random vantage point. Fingerprints
-    up to ``radius`` beyond the boundary are also copied inside, and get that level's bit in ``guest``. Of the shards
-    that hold both ends of a pair, there is exactly one in which the two have no such bit in common.
+    Each pass splits every node that is too large, by the distance from the best of a few pseudo-random vantage points.
+    Fingerprints up to ``radius`` beyond the boundary are also copied inside, and get that level's bit in ``guest``. Of
+    the shards that hold both ends of a pair, there is exactly one in which the two have no such bit in common.
 
-    A shard stays larger than ``shard_size`` only if four fifths of it lie within ``radius`` of the boundary. At a
-    radius of 2 or 3 that takes a set of no more than a few thousand nearly equal fingerprints.
+    By default a shard is twice a core's share of the fingerprints, within fixed bounds. It stays larger only if four
+    fifths of it lie within ``radius`` of every boundary tried, which at a small radius takes nearly equal fingerprints.
     """
     open_nodes = StagedTable(fingerprints.selectExpr("fingerprint", "1L AS node", "0L AS guest"), "shards")
-    if open_nodes.rows.count() <= shard_size:
+    size, cores = open_nodes.rows.count(), fingerprints.sparkSession.sparkContext.defaultParallelism
+    shard_size = shard_size or min(max(2 * size // cores, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
+    if size <= shard_size:
         return open_nodes.rows
-    settled = []
+    settled, distance = [], "bit_count(fingerprint ^ xxhash64(node, vantage)) AS distance"
     for level in range(_MAX_DEPTH):
-        placed = open_nodes.rows.selectExpr("*", "bit_count(fingerprint ^ xxhash64(node)) AS distance")
-        nodes, splitting = stage_and_test(_boundaries(placed, radius, shard_size), "nodes", "boundary IS NOT NULL")
+        tried = open_nodes.rows.selectExpr("*", f"explode(sequence(1, {_CANDIDATES})) AS vantage")
+        boundaries = _boundaries(tried.selectExpr("*", distance), radius, shard_size)
+        nodes, splitting = stage_and_test(boundaries, "nodes", "boundary IS NOT NULL")
         if not splitting:
             break
-        judged = lookup_join(placed, nodes.rows, ["node"])
+        judged = lookup_join(open_nodes.rows, nodes.rows, ["node"]).selectExpr("*", distance)
         if not nodes.rows.where("boundary IS NULL").isEmpty():
             settled.append(stage(judged.where("boundary IS NULL").select(*open_nodes.rows.columns), "shards"))
         sides = judged.selectExpr("*", "explode(array(true, false)) AS inside")
@@ -59,35 +76,79 @@ def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int) ->
 
 
 def _boundaries(placed: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """For each node the distance that splits it most evenly, or null to leave it whole. A window has 65 rows."""
-    histogram = summarize(placed, ["node", "distance"], n="count(*)")
-    inside = over(["node"], ["distance"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {radius} FOLLOWING")
-    outside = over(["node"], ["distance"], "RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
-    options = histogram.selectExpr("*", f"greatest(sum(n) {inside}, sum(n) {outside}) AS larger")
-    worthwhile = f"sum(n) > {shard_size} AND min(larger) <= {_MAX_SIDE} * sum(n)"
-    return summarize(options, ["node"], boundary=f"if({worthwhile}, min_by(distance, larger * 65 + distance), NULL)")
+    """For each node the ``vantage`` and ``boundary`` that split it most evenly, or nulls. A window has 65 rows."""
+    option = ["node", "vantage"]
+    histogram = summarize(placed, [*option, "distance"], n="count(*)")
+    inside = over(option, ["distance"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {radius} FOLLOWING")
+    outside = over(option, ["distance"], "RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
+    options = histogram.repartition("node").selectExpr("*", f"greatest(sum(n) {inside}, sum(n) {outside}) AS larger")
+    size = f"sum(n) / {_CANDIDATES}"
+    worthwhile = f"{size} > {shard_size} AND min(larger) <= {_MAX_SIDE} * {size}"
+    chosen = summarize(options, ["node"], best=f"if({worthwhile}, min(struct(larger, vantage, distance)), NULL)")
+    return chosen.selectExpr("node", "best.vantage", "best.distance AS boundary")
+
+
+class _Level(NamedTuple):
+    """The nodes of one level. Each has a range of ``members``, and a child for every distance that occurs in it."""
+
+    members: np.ndarray
+    first_child: np.ndarray
+    occurring: np.ndarray
+    child_distance: np.ndarray
+
+    @classmethod
+    def of(cls, paths: np.ndarray, level: int) -> "_Level":
+        prefixes = paths >> max(64 - _LEVEL_BITS * (level + 1), 0)
+        starts = run_starts(prefixes)
+        first_child = run_starts(prefixes[starts] >> (_LEVEL_BITS if level < _LEVELS else 0))
+        distances = (prefixes[starts] & 2**_LEVEL_BITS - 1).astype(np.int8)
+        members = np.append(starts[first_child], len(paths)).astype(np.int32)
+        occurring = np.bitwise_or.reduceat(1 << distances, first_child)
+        return cls(members, first_child.astype(np.int32), occurring, distances)
+
+    def children_nearer(self, nodes: np.ndarray, distance: np.ndarray | int) -> np.ndarray:
+        return np.bitwise_count(self.occurring[nodes] & (1 << np.clip(distance, 0, _LEVEL_BITS + 1)) - 1).astype(int)
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's number beside every number of its range, a bounded amount at a time."""
+    edges = [*run_starts(np.cumsum(lengths) // _PAIRS_AT_ONCE), len(starts)]
+    for first, beyond in zip(edges, edges[1:]):
+        ranges = Ragged.of_ranges(starts[first:beyond], lengths[first:beyond])
+        yield first + ranges.owners, ranges.values
 
 
 def search_tree(fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions ``i < j`` of all close pairs, a leaf at a time.
+    """The positions ``i < j`` of all close pairs among one or more fingerprints, some at a time.
 
-    Every fingerprint is both a member of the tree and a query. Members are halved at their median distance from
-    the node's vantage point, and a query enters a half only if the triangle inequality allows a match in it.
+    A fingerprint's path is its distance from each level's vantage point, so sorting the paths builds the tree. The
+    tree is searched against itself: two nodes descend together, with the ``slack`` that their distances have left.
     """
-    everything = np.arange(len(fingerprints))
-    nodes = [(everything, everything)]
-    while nodes:
-        members, queries = nodes.pop()
-        if len(members) <= _LEAF_SIZE:
-            query, member = np.nonzero(np.bitwise_count(fingerprints[queries, None] ^ fingerprints[members]) <= radius)
-            ordered = queries[query] < members[member]
-            yield queries[query[ordered]], members[member[ordered]]
-            continue
-        vantage = fingerprints[members[-1]]
-        own, asked = (np.bitwise_count(fingerprints[rows] ^ vantage).astype(np.int16) for rows in (members, queries))
-        for half in np.array_split(np.argsort(own, kind="stable"), 2):
-            reachable = (asked >= own[half[0]] - radius) & (asked <= own[half[-1]] + radius)
-            nodes.append((members[half], queries[reachable]))
+    paths, apart = np.zeros_like(fingerprints), fingerprints ^ _VANTAGE_POINTS
+    for shift in range(0, 64, _LEVEL_BITS):
+        paths |= np.bitwise_count(apart >> shift & 2**_LEVEL_BITS - 1).astype(np.uint64) << shift
+    order = np.argsort(paths)
+    ordered, level_of = fingerprints[order], cache(partial(_Level.of, paths[order]))
+    pending = [(0, np.zeros(1, int), np.zeros(1, int), np.array([min(radius, 64)], np.int8))]
+    while pending:
+        depth, left, right, slack = pending.pop()
+        level = level_of(depth)
+        sizes = [level.members[nodes + 1] - level.members[nodes].astype(int) for nodes in (left, right)]
+        leaves = (sizes[0] * sizes[1] <= _LEAF_PAIRS) | (depth == _LEVELS)
+        for pair, ones in _spans(level.members[left], sizes[0] * leaves):
+            for at, others in _spans(level.members[right[pair]], sizes[1][pair]):
+                close = np.flatnonzero(np.bitwise_count(ordered[ones][at] ^ ordered[others]) <= radius)
+                close = close[ones[at[close]] < others[close]]
+                ends = order[ones[at[close]]], order[others[close]]
+                yield np.minimum(*ends), np.maximum(*ends)
+        for pair, ones in _spans(level.first_child[left], level.children_nearer(left, _LEVEL_BITS + 1) * ~leaves):
+            distance, spare, partner = level.child_distance[ones], slack[pair], right[pair]
+            skipped = level.children_nearer(partner, distance - spare)
+            beyond = level.children_nearer(partner, distance + spare + 1)
+            for at, others in _spans(level.first_child[partner] + skipped, beyond - skipped):
+                at, others = (values[ones[at] <= others] for values in (at, others))
+                left_over = spare[at] - abs(distance[at] - level.child_distance[others])
+                pending.append((depth + 1, ones[at], others, left_over))
 
 
 def _pairs(radius: int, shard: pa.Table) -> pa.Table:
@@ -120,13 +181,13 @@ def _spanning_links(radius: int, shard: pa.Table) -> pa.Table:
     return pa.table({"a": fingerprints[_roots(parents, linked)], "b": fingerprints[linked]})
 
 
-def close_pairs(fingerprints: DataFrame, radius: int, shard_size: int = 2**17) -> DataFrame:
+def close_pairs(fingerprints: DataFrame, radius: int, shard_size: int | None = None) -> DataFrame:
     """Each pair ``a < b`` of the distinct values of ``fingerprint`` that differ in at most ``radius`` bits, once."""
     shards = shard_fingerprints(fingerprints, radius, shard_size)
     return map_groups(shards, "node", partial(_pairs, radius), "a long, b long")
 
 
-def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int = 2**17) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int | None = None) -> DataFrame:
     """Links ``a``, ``b`` that connect the same fingerprints as :func:`close_pairs`, but at most one per shard row."""
     shards = shard_fingerprints(fingerprints, radius, shard_size).drop("guest")
     return map_groups(shards, "node", partial(_spanning_links, radius), "a long, b long")
