@@ -9,19 +9,22 @@ _BLOCKS = frozenset(
     """address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     head header hr li main nav ol option p pre section table td th tr ul""".split()
 )
+# Elements whose content is not shown, each with the pattern that finds its end.
+_HIDDEN = {name: re.compile(rf"</{name}\s*+>|\Z", re.IGNORECASE) for name in ("script", "style", "template", "title")}
+# Elements inside which the rules of XML hold even in HTML.
+_FOREIGN = ("svg", "math")
 # Whatever is opened runs to the end of the page if it is not closed, so that no match is ever given up.
 _MARKUP = re.compile(
     r"""<(?:
-        !--.*?(?:-->|\Z)
-      | (?i:(script|style|template|title)(?=[\s/>])[^>]*+>?(.*?)(?:</\1\s*+>|\Z))
-      | (/?[A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+        (/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | !--.*?(?:-->|\Z)
+      | !\[CDATA\[(.*?)(?:\]\]>|\Z)
       | [!?/][^>]*+>?
     )""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+))["']?)?""")
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,}")
-_SEPARATORS = {f"{slash}{name}": "\0" for name in _BLOCKS for slash in ("", "/")}
 
 
 class Page(NamedTuple):
@@ -46,19 +49,45 @@ def _squeeze(text: str) -> str:
     return text.strip() if "  " not in text and text.isprintable() else " ".join(text.split())
 
 
-def parse_page(markup: str) -> Page:
-    """One line per block of text, the title first. Scripts, styles and comments go; links stay as written."""
-    parts = _MARKUP.split(markup.replace("\0", "�"))
-    texts, raw_names, raw_contents, tags, attributes = (parts[group::5] for group in range(5))
-    names = [tag and tag.lower() for tag in tags]
-    titles = [content for name, content in zip(raw_names, raw_contents) if name and name.lower() == "title"]
-    title = _squeeze(_unescape(titles[0])) if titles else None
-    flow = "".join([text + _SEPARATORS.get(name, "") for text, name in zip(texts, [*names, None])])
-    lines = [title, *map(_squeeze, filter(None, _unescape(flow).split("\0")))]
-    anchors = [_attributes(source) for name, source in zip(names, attributes) if name == "a"]
-    return Page(
-        title,
-        "\n".join(filter(None, lines)),
-        [_attributes(source) for name, source in zip(names, attributes) if name == "meta"],
-        [anchor["href"] for anchor in anchors if "href" in anchor],
-    )
+def _line(parts: list[str], preformatted: bool) -> str:
+    text = "".join(parts)
+    return text.replace("\r\n", "\n").strip("\n") if preformatted and not text.isspace() else _squeeze(text)
+
+
+def parse_page(markup: str, xml: bool = False) -> Page:
+    """One line per block of text, the title first. Scripts, styles and comments go; links stay as written.
+
+    ``pre`` keeps its line breaks and indentation. A tag closes itself, and a CDATA section is text, only where a
+    browser would agree: inside SVG and MathML, and anywhere in an ``xml`` page. The title is that of the head.
+    """
+    markup = markup.replace("\0", "\N{REPLACEMENT CHARACTER}")
+    title, lines, parts, metas, links = None, [], [], [], []
+    at, foreign, preformatted, in_body = 0, 0, 0, False
+    while found := _MARKUP.search(markup, at):
+        if found.start() > at:
+            parts.append(_unescape(markup[at : found.start()]))
+        at, (closing, tag, attributes, section) = found.end(), found.groups()
+        if not tag:
+            parts.append(section if section and (xml or foreign) else "")
+            continue
+        name = tag.lower()
+        nesting = -1 if closing else 0 if (xml or foreign or name in _FOREIGN) and attributes.endswith("/") else 1
+        if name == "br" and preformatted:
+            parts.append("\n")
+        elif name in _BLOCKS:
+            lines.append(parts and _line(parts, preformatted > 0))
+            parts, in_body = [], in_body or name != "head"
+            preformatted = max(preformatted + nesting * (name == "pre"), 0)
+        elif name in _FOREIGN:
+            foreign = max(foreign + nesting, 0)
+        elif name in _HIDDEN and nesting > 0:
+            end = _HIDDEN[name].search(markup, at)
+            if name == "title" and title is None and not foreign and not in_body:
+                title = _squeeze(_unescape(markup[at : end.start()]))
+            at = end.end()
+        elif name == "meta" and not closing:
+            metas.append(_attributes(attributes))
+        elif name == "a" and not closing and (link := _attributes(attributes).get("href")) is not None:
+            links.append(link)
+    lines.append(_line([*parts, _unescape(markup[at:])], preformatted > 0))
+    return Page(title, "\n".join(filter(None, [title, *lines])), metas, links)

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import zstandard
 
@@ -13,6 +14,7 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,15})(?:;[^\n]*)?\r?\n")
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 # How far into a page browsers look for its character set.
 _SNIFFED_BYTES = 1024
+_PART_BYTES = 2**20
 # The larger character sets that browsers read in place of these, by Python's names for them.
 _SUPERSETS = {
     "ascii": "cp1252",
@@ -34,29 +36,48 @@ def dechunk(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or header else body
 
 
-def _from_zlib(window: int, payload: bytes, size: int) -> bytes:
-    return zlib.decompressobj(window).decompress(payload, size)
+def _from_zlib(window: int, payload: bytes) -> Iterator[bytes]:
+    stream = zlib.decompressobj(window)
+    while not stream.eof and (part := stream.decompress(payload, _PART_BYTES)):
+        payload = stream.unconsumed_tail
+        yield part
 
 
-def _from_zstandard(payload: bytes, size: int) -> bytes:
-    return zstandard.ZstdDecompressor().stream_reader(payload, read_across_frames=True).read(size)
+def _from_zstandard(payload: bytes) -> Iterator[bytes]:
+    stream = zstandard.ZstdDecompressor().stream_reader(payload, read_across_frames=True)
+    return iter(partial(stream.read, _PART_BYTES), b"")
 
 
 # Whichever of these a server names, it may send a gzip or zlib header, or none at all.
 _ZLIB_FORMS = partial(_from_zlib, 32 + zlib.MAX_WBITS), partial(_from_zlib, -zlib.MAX_WBITS)
-_DECOMPRESSORS = {"gzip": _ZLIB_FORMS, "x-gzip": _ZLIB_FORMS, "deflate": _ZLIB_FORMS, "zstd": (_from_zstandard,)}
+_DECOMPRESSORS = {
+    **dict.fromkeys(("gzip", "x-gzip", "deflate"), _ZLIB_FORMS),
+    "zstd": (_from_zstandard,),
+    "identity": (lambda payload: iter([payload]),),
+}
+
+
+class TooLargeError(ValueError):
+    """A payload is, or inflates to, more than was allowed."""
 
 
 def inflate(payload: bytes, coding: str, limit: int) -> bytes | None:
-    """Undo a content coding as far as the payload goes; ``None`` if it is unknown, damaged or beyond ``limit``."""
-    if coding in ("", "identity"):
-        return payload
-    for decompress in _DECOMPRESSORS.get(coding, ()):
+    """Undo a content coding as far as the payload goes; ``None`` if it is unknown or damaged.
+
+    A payload of more than a few parts is first measured as a stream, so one beyond ``limit`` is never held in memory.
+    """
+    for decompress in _DECOMPRESSORS.get(coding or "identity", ()):
         try:
-            content = decompress(payload, limit + 1)
+            parts = decompress(payload)
+            beginning, rest = b"".join(islice(parts, 4)), 0
+            for part in parts:
+                if (rest := rest + len(part)) > limit:
+                    break
         except (zlib.error, zstandard.ZstdError):
             continue
-        return content if len(content) <= limit else None
+        if len(beginning) + rest > limit:
+            raise TooLargeError(f"The content has more than {limit} bytes")
+        return b"".join(decompress(payload)) if rest else beginning
     return None
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.llm.batches import Columns, batch_column, column, with_results
 from routeshift.llm.html_text import Page, parse_page
-from routeshift.llm.http_payloads import dechunk, decode_text, inflate
+from routeshift.llm.http_payloads import TooLargeError, dechunk, decode_text, inflate
 from routeshift.llm.warc import (
     Message,
     digest,
@@ -23,6 +23,9 @@ from routeshift.llm.warc import (
 from routeshift.primitives.groups import summarize
 from routeshift.workspace import StagedTable, stage
 
+# A row holds its text twice, and no row of Spark's can reach 2 GiB.
+_LARGEST_TEXT = 2**30 - 2**24
+
 _COLUMNS = {
     "status": "string",
     "record_id": "string",
@@ -46,11 +49,14 @@ def _read_page(http: Message, payload: bytes, limit: int) -> tuple[str, Page | N
     is_html = media_type in ("text/html", "application/xhtml+xml")
     if not is_html and media_type != "text/plain":
         return "not_text", None
-    content = inflate(payload, (http.get("Content-Encoding") or "").lower(), limit)
+    try:
+        content = inflate(payload, (http.get("Content-Encoding") or "").lower(), limit)
+    except TooLargeError:
+        return "too_large", None
     if content is None:
         return "undecodable", None
     text = decode_text(content, content_type)
-    return "converted", parse_page(text) if is_html else Page(None, text, [], [])
+    return "converted", parse_page(text, xml=media_type != "text/html") if is_html else Page(None, text, [], [])
 
 
 def _derived_id(name: str) -> str:
@@ -137,7 +143,7 @@ def _derive_all(limit: int, records: pa.Array) -> Columns:
 
 
 def build_derivatives(
-    records: DataFrame, *, record: str = "record", keep: Sequence[str] = (), max_inflated_bytes: int = 2**26
+    records: DataFrame, *, record: str = "record", keep: Sequence[str] = (), max_inflated_bytes: int = _LARGEST_TEXT
 ) -> DataFrame:
     """For each WARC record, the ``metadata_record`` and ``conversion_record`` that describe it, without a shuffle.
 
@@ -151,7 +157,9 @@ def build_derivatives(
 
     - ``converted``: both records were made. An empty page gives an empty text.
     - ``not_text``: only metadata, since the payload is neither HTML nor plain text.
-    - ``undecodable``: only metadata, since its compression is unknown, damaged or beyond ``max_inflated_bytes``.
+    - ``undecodable``: only metadata, since its compression is unknown or damaged.
+    - ``too_large``: only metadata, since the content, compressed or not, has more than ``max_inflated_bytes``. By
+      default that is all that a row can hold; lower it to guard small executors against hostile pages.
     - ``not_response``: neither, since this is another type of record.
     - ``malformed``: neither, since the value is null, cut off or no record at all.
     """

@@ -4,12 +4,13 @@ import base64
 import gzip
 import hashlib
 import json
+from html.parser import HTMLParser
 import zlib
 
 import pytest
 import zstandard
 
-from routeshift.llm.html_text import parse_page
+from routeshift.llm.html_text import _BLOCKS, parse_page
 from routeshift.llm.http_payloads import decode_text
 from routeshift.llm.warc import parse_record, read_archives, write_archives
 from routeshift.llm.warc_derivatives import build_derivatives, derive_archives
@@ -55,6 +56,46 @@ def test_markup_that_never_closes_takes_linear_time(opening):
     assert parse_page("kept" + opening * 200_000).text == "kept"
 
 
+@pytest.mark.parametrize(
+    ("markup", "as_html", "as_xml"),
+    [
+        ("<script src='x'/><p>body text</p>", "", "body text"),
+        ("<p>a</p><svg><title/></svg><p>body text</p>", "a\nbody text", "a\nbody text"),
+        ("<svg><title>icon</title><text><![CDATA[1 < 2]]></text></svg><![CDATA[!]]>", "1 < 2", "1 < 2!"),
+        ("<p>a  b<pre>\nif x &lt; 1:\n    <b>y</b>()<br>  z</pre> c  d", *["a b\nif x < 1:\n    y()\n  z\nc d"] * 2),
+    ],
+)
+def test_self_closing_tags_foreign_content_and_preformatted_text(markup, as_html, as_xml):
+    assert [parse_page(markup, xml)[:2] for xml in (False, True)] == [(None, as_html), (None, as_xml)]
+
+
+def test_the_sample_pages_read_as_with_the_standard_library(spark, data_dir):
+    class Reader(HTMLParser):
+        flow = ""
+
+        def handle_starttag(self, tag: str, attrs=()) -> None:
+            self.flow += "\0" * (tag in _BLOCKS or tag == "title")
+
+        handle_endtag = handle_starttag
+
+        def handle_data(self, data: str) -> None:
+            self.flow += data * (self.cdata_elem not in ("script", "style"))
+
+    for page in spark.read.parquet(f"{data_dir}/pages.parquet").collect():
+        reader = Reader()
+        reader.feed(page.html)
+        reader.close()
+        lines = (" ".join(line.split()) for line in reader.flow.split("\0"))
+        assert parse_page(page.html).text == "\n".join(filter(None, lines))
+
+
+def test_a_page_that_inflates_a_thousandfold_and_an_xhtml_page_are_converted(spark):
+    swollen = response(gzip.compress(b"<p>a<!" + b" " * 2**26 + b">b"), "Content-Encoding: gzip")
+    xhtml = response(b"<script/><p>c</p>", "Content-Type: application/xhtml+xml")
+    rows = derive(spark, [swollen, xhtml])
+    assert [(row.status, row.text) for row in rows] == [("converted", "ab"), ("converted", "c")]
+
+
 def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
     source = response(PAGE.encode(), "Content-Type: text/html", "Set-Cookie: a=1", "Set-Cookie: b=2")
     row, repeated, other = derive(spark, [source, source, response(PAGE.encode(), name="2")])
@@ -127,9 +168,10 @@ def test_every_other_record_gets_a_status(spark):
         (response(b"", kind="request"), "not_response", None),
         (response(b"\x89PNG", "Content-Type: image/png"), "not_text", True),
         (response(b"\xff not gzip", "Content-Encoding: gzip"), "undecodable", True),
-        (response(gzip.compress(bytes(2000)), "Content-Encoding: gzip"), "undecodable", True),
+        (response(gzip.compress(bytes(2000)), "Content-Encoding: gzip"), "too_large", True),
         (response(b"\xff not zstandard", "Content-Encoding: zstd"), "undecodable", True),
-        (response(zstandard.compress(bytes(2000)), "Content-Encoding: zstd"), "undecodable", True),
+        (response(zstandard.compress(bytes(2000)), "Content-Encoding: zstd"), "too_large", True),
+        (response(bytes(2000)), "too_large", True),
         (whole.replace(b">text<", b">test<"), "converted", False),
         (whole.replace(b"Digest", b"Other").replace(b"WARC-Record-ID", b"X-Id"), "converted", None),
         (response(b"&#" + b"9" * 5000 + b"; &#xD800;"), "converted", True),
