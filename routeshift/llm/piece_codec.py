@@ -2,6 +2,7 @@
 
 import os
 import re
+from array import array
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -125,9 +126,11 @@ class PieceCodec:
     Args:
         threads: The size of the ``tokenizers`` thread pool in each Python worker. The first use in a process
             settles it, and the environment variable ``RAYON_NUM_THREADS`` takes precedence.
+        strict: Check parity on whole texts instead of words.
     """
 
-    def __init__(self, model: PieceModel, threads: int = 2) -> None:
+    def __init__(self, model: PieceModel, threads: int = 2, strict: bool = False) -> None:
+        self._strict = strict
         self._serialized = model.serialized
         self._threads = threads
         self._pre_tokenizer = PreTokenizer(model)
@@ -163,14 +166,17 @@ class PieceCodec:
         return np.array([piece.kind for piece in self._model.pieces], np.uint8)
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The ids of each text, and whether ``sentencepiece`` gives the same ones for all its words."""
+        """The ids of each text, and whether ``sentencepiece`` gives the same ones for it, or for all its words."""
         distinct, parts = self._pre_tokenizer.split(texts)
-        ids, differs = self._encoded.get(distinct, self._encode_words).flatten()
-        return join_parts(ids, parts), parts.translate(differs.to_numpy(zero_copy_only=False)).sums() == 0
+        by_word, differs = self._encoded.get(distinct, self._encode_words).flatten()
+        ids = join_parts(by_word, parts)
+        if self._strict:
+            return ids, self.agrees_on_whole(texts, ids)
+        return ids, parts.translate(differs.to_numpy(zero_copy_only=False)).sums() == 0
 
     def agrees_on_whole(self, texts: pa.Array, ids: Ragged) -> np.ndarray:
         """Whether ``sentencepiece`` gives these ids when it normalises and encodes each whole text by itself."""
-        theirs = map(self._whole_original.encode, texts.to_pylist())
+        theirs = (array("i", self._whole_original.encode(text)) for text in texts.to_pylist())
         return np.fromiter(map(np.array_equal, theirs, np.split(ids.values, ids.bounds[1:-1])), bool)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -178,7 +184,8 @@ class PieceCodec:
         for (portion,) in slice_batch([words], TINY_SLICE):
             strings = portion.to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            differs = np.fromiter(map(list.__ne__, ids, self._original.encode(strings, num_threads=1)), bool)
+            theirs = ids if self._strict else self._original.encode(strings, num_threads=1)
+            differs = np.fromiter(map(list.__ne__, ids, theirs), bool)
             results.append(
                 pa.StructArray.from_arrays([Ragged.of_lists(ids, np.int32).to_lists(), differs], ["ids", "differs"])
             )
@@ -205,10 +212,8 @@ class PieceCodec:
         return pa.concat_arrays([self._piece_texts, pa.array(decoded)]).take(places)
 
 
-def _encode(codec: PieceCodec, round_trip: bool, strict_parity: bool, texts: pa.Array) -> Columns:
+def _encode(codec: PieceCodec, round_trip: bool, texts: pa.Array) -> Columns:
     ids, parity = codec.encode(texts)
-    if strict_parity:
-        parity = codec.agrees_on_whole(texts, ids)
     columns = {"ids": ids.to_lists(), "n_tokens": ids.lengths, "parity": parity}
     return columns | {"round_trip": pc.equal(codec.decode(ids), texts)} if round_trip else columns
 
@@ -225,12 +230,12 @@ def encode_pieces(
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
     round_trip: bool = False,
-    strict_parity: bool = False,
+    strict_parity: bool = True,
     threads: int = 2,
 ) -> DataFrame:
     """Each row's ``ids``, their number ``n_tokens``, and their ``parity`` with ``sentencepiece``, without a shuffle.
 
-    Parity means that the original library gives the same ids for every normalised word of the text.
+    Parity means that the original library gives the same ids when it normalises and encodes the whole text.
 
     No control piece is added, and a text such as ``<s>`` is ordinary text. Null and empty texts have no ids. Under a
     unigram model, parity can fail where two segmentations score the same, since the libraries round differently.
@@ -238,11 +243,11 @@ def encode_pieces(
     Args:
         round_trip: Also decode the ids, and say in a column of this name whether the text came back. It does not
             where the model normalises it or lacks a character, nor if it holds U+2581, which turns into a space.
-        strict_parity: Compare whole texts instead of words, which also checks the normaliser and the cuts between
-            words. It doubles the cost, and is worth that when a model is first used.
+        strict_parity: If false, only compare each distinct normalised word. That costs less than half, but checks
+            neither the normaliser nor the cuts between words.
     """
     fields = "ids array<int>, n_tokens long, parity boolean" + ", round_trip boolean" * round_trip
-    encode = partial(_encode, PieceCodec(model, threads), round_trip, strict_parity)
+    encode = partial(_encode, PieceCodec(model, threads, strict_parity), round_trip)
     return with_results(
         docs, keep, batch_column(docs.sparkSession, encode, fields, text_of(text), slice_bytes=LARGE_SLICE)
     )

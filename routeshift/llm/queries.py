@@ -63,7 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, whether they equal the original library's, and whether they decode back."""
-    return encode_pieces(read_table(spark, data_dir, "documents"), load_piece_model(model_path), round_trip=True)
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, load_piece_model(model_path), round_trip=True, strict_parity=True)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
