@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeshift.llm.decontamination import find_overlaps
+from routeshift.llm.decontamination import BenchmarkIndex
 from routeshift.llm.language_id import UNDETERMINED, assess_languages, train_language_classifier
 from routeshift.llm.piece_codec import encode_pieces
 from routeshift.llm.quality import assess_quality
@@ -76,13 +76,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the ``benchmark`` table."""
     boxed = _boxed(docs)
-    overlaps = find_overlaps(boxed, read_table(spark, sf_dir, "benchmark"), doc_id="key")
-    return _select(boxed, overlaps.select("doc_id").distinct(), "anti").select("document.*")
+    leaks = BenchmarkIndex(read_table(spark, sf_dir, "benchmark")).contaminated(boxed, doc_id="key")
+    return _select(boxed, leaks, "anti").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its SentencePiece ids, checked for parity and by decoding them again."""
-    return encode_pieces(docs, load_piece_model(), keep=["doc_id", "lang", "source"], round_trip=True)
+    """Give each document its SentencePiece ids, and say whether they decode to it again.
+
+    The stage fails if the original library gives any whole text other ids, since a model trained on these would then
+    be served with different ones. Of ``doc_id``, ``lang`` and ``source``, it keeps those that the table has.
+    """
+    keep = [name for name in ("doc_id", "lang", "source") if name in docs.columns]
+    encoded = encode_pieces(docs, load_piece_model(), keep=keep, round_trip=True, strict_parity=True)
+    complaint = F.concat(F.lit("No parity with sentencepiece for "), F.to_json(F.struct(*keep, "n_tokens")))
+    return encoded.where(F.assert_true("parity", complaint).isNull())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
