@@ -1,6 +1,7 @@
 """Each stage on planted cases and odd rows, and the stages together."""
 
 import re
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -29,7 +30,7 @@ ROWS = [
     (106, "", "en", "blank copy"),
 ]
 DROPPED = {
-    "quality_rules": {"junk", "blank", "blank copy"},
+    "quality_rules": {"junk", "digits", "blank", "blank copy"},
     "language_id": {"digits", "blank", "blank copy"},
     "simhash_near_dedup": {"copy", "blank copy"},
     "benchmark_decontamination": {"leak"},
@@ -73,6 +74,15 @@ def test_the_last_stage_encodes_every_row(spark, corpus_dir):
     assert_same_rows(encoded, [(doc_id, bool(text), True) for doc_id, text, *_ in ROWS])
 
 
+def test_the_last_stage_needs_no_source_and_fails_on_a_broken_normaliser(spark, corpus_dir, monkeypatch):
+    docs = documents(spark, ["Hello world"]).drop("source")
+    assert corpus_pipeline.encode(spark, docs, corpus_dir).first().parity
+    broken = replace(queries.load_piece_model(), add_dummy_prefix=False)
+    monkeypatch.setattr(corpus_pipeline, "load_piece_model", lambda: broken)
+    with pytest.raises(Exception, match="No parity"):
+        corpus_pipeline.encode(spark, docs, corpus_dir).collect()
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_passes_through(spark, corpus_dir, name):
     assert STAGES[name](spark, documents(spark, []), corpus_dir).collect() == []
