@@ -11,6 +11,7 @@ term, and is summed over a frequent-pattern tree of the terms' rows, in which te
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from routeshift.primitives.joins import lookup_join
 from routeshift.primitives.skew import pair_join
 from routeshift.workspace import stage
 
+# While terms are counted, a source goes by a 64-bit hash of its name.
 _GROUP = ["lang", "source"]
+_CELL = np.dtype([("source", "<i8"), ("n", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,12 @@ class AuditSettings:
         return f"(1 + {scaled} DIV greatest({total} + {self.smoothing} * terms, 1))"
 
 
+def _packed(cells: np.ndarray, sources: pa.Array, uses: np.ndarray) -> pa.Array:
+    """One binary value per term, from ascending ``cells``: a term's number above a position in ``sources``."""
+    records = np.rec.fromarrays([sources.to_numpy()[cells & 2**32 - 1], uses], _CELL)
+    return Ragged(records, np.append(run_starts(cells >> 32), len(cells))).to_binary()
+
+
 def _count_terms(slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
     """Per slice, language and term: in how many documents it occurs, and how often in each source."""
     for texts, langs, sources in slices:
@@ -66,32 +75,66 @@ def _count_terms(slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
             term, owners = ids.values.astype(np.int64) << 32, ids.owners
             appearances = np.sort(term | owners)
             cells, uses = np.unique(term | coded.indices.to_numpy()[owners], return_counts=True)
-            bounds = np.searchsorted(cells >> 32, np.arange(len(terms) + 1)).astype(np.int32)
             yield {
-                "lang": pa.repeat(lang, len(terms)),
                 "term": terms.view(pa.string()),
+                "lang": pa.repeat(lang, len(terms)),
                 "documents": np.bincount(appearances[run_starts(appearances)] >> 32),
-                "uses": pa.MapArray.from_arrays(bounds, coded.dictionary.take(cells & 2**32 - 1), pa.array(uses)),
+                "uses": _packed(cells, coded.dictionary, uses),
             }
 
 
+def _summed(terms: pa.Array, langs: pa.Array, documents: pa.Array, uses: pa.Array) -> list[pa.Array]:
+    """Sorted rows of :func:`_count_terms` with each term's rows added up into one."""
+    repeats = pc.and_(pc.equal(terms[1:], terms[:-1]), pc.equal(langs[1:], langs[:-1]))
+    opens = np.append(True, ~repeats.to_numpy(zero_copy_only=False))
+    starts, given = np.flatnonzero(opens), Ragged.of_bytes(uses, _CELL)
+    coded = pa.array(given.values["source"]).dictionary_encode()
+    cells, cell = np.unique(np.cumsum(opens)[given.owners] << 32 | coded.indices.to_numpy(), return_inverse=True)
+    totals = np.zeros(len(cells), np.int64)
+    np.add.at(totals, cell, given.values["n"])
+    reach = pa.array(np.add.reduceat(documents.to_numpy(), starts))
+    return [terms.take(starts), langs.take(starts), reach, _packed(cells, coded.dictionary, totals).cast(uses.type)]
+
+
+def _keep_terms(min_documents: int, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
+    """Sum a sorted partition as it streams by. A slice's last term may go on in the next, and is held back."""
+
+    def kept(columns: Sequence[pa.Array]) -> Columns:
+        terms, langs, _, uses = (values.filter(pc.greater_equal(columns[2], min_documents)) for values in columns)
+        cells = Ragged.of_bytes(uses, _CELL)
+        counts = {name: cells.values[name] for name in _CELL.names}
+        return {"lang": langs.take(cells.owners), "term": terms.take(cells.owners)} | counts
+
+    held = None
+    for columns in slices:
+        summed = _summed(*(map(pa.concat_arrays, zip(held, columns)) if held else columns))
+        held = [values[-1:] for values in summed]
+        yield kept([values[:-1] for values in summed])
+    if held:
+        yield kept(held)
+
+
 def _kept_counts(corpus: DataFrame, settings: AuditSettings) -> DataFrame:
-    """The non-zero count ``n`` of each kept ``term`` in each group. One shuffle serves the window and the sum."""
-    schema = "lang string, term string, documents long, uses map<string, long>"
-    counted = map_slices(corpus, _count_terms, schema, slice_bytes=4 * LARGE_SLICE)
-    kept = counted.selectExpr("*", "sum(documents) OVER (PARTITION BY lang, term) AS reach")
-    cells = kept.where(f"reach >= {settings.min_documents}").selectExpr("lang", "term", "explode(uses) AS (source, n)")
-    return summarize(cells, ["lang", "term", "source"], n="sum(n)")
+    """The non-zero count ``n`` of each kept ``term`` in each group. To Spark, a term's counts are one value."""
+    schema = "term string, lang string, documents long, uses binary"
+    counted = map_slices(corpus.select("text", *_GROUP), _count_terms, schema, slice_bytes=4 * LARGE_SLICE)
+    return map_slices(
+        counted.repartition("term", "lang").sortWithinPartitions("term", "lang"),
+        partial(_keep_terms, settings.min_documents),
+        "lang string, term string, source long, n long",
+        slice_bytes=LARGE_SLICE,
+    )
 
 
 def _groups(corpus: DataFrame, counts: DataFrame, settings: AuditSettings) -> DataFrame:
     """Each group's totals, ``floor`` and ``number``. Small sources come first, as their counts vary the least."""
-    present = corpus.selectExpr(*_GROUP, "0L AS n").union(counts.select(*_GROUP, "n"))
+    totals = summarize(counts, _GROUP, used="sum(n)")
+    present = lookup_join(corpus.select(*_GROUP, "name").distinct(), totals, _GROUP, "left", growth=None)
     langs = summarize(summarize(counts, ["lang", "term"], n="sum(n)"), ["lang"], kept="count(*)", lang_total="sum(n)")
     return (
-        lookup_join(summarize(present, _GROUP, total="sum(n)"), langs, ["lang"], "left", growth=None)
-        .selectExpr("* EXCEPT (kept)", "nvl(kept, 0) AS terms")
-        .orderBy("lang", "total", "source")
+        lookup_join(present, langs, ["lang"], "left", growth=None)
+        .selectExpr("* EXCEPT (kept, used)", "nvl(kept, 0) AS terms", "nvl(used, 0) AS total")
+        .orderBy("lang", "total", "name")
         .selectExpr("*", f"{settings.share('0', 'total')} AS floor", "monotonically_increasing_id() AS number")
     )
 
@@ -157,7 +200,8 @@ def audit_sources(
     distribution, and in a language without kept terms all distances are 0. An empty table gives no rows. The texts
     are read once and never shuffled.
     """
-    corpus = docs.select(text_of(text).alias("text"), text_of(lang).alias("lang"), text_of(source).alias("source"))
+    named = docs.select(text_of(text).alias("text"), text_of(lang).alias("lang"), text_of(source).alias("name"))
+    corpus = named.selectExpr("*", "xxhash64(name) AS source")
     counts = stage(_kept_counts(corpus, settings), "term-counts")
     groups = stage(_groups(corpus, counts, settings), "groups")
     shares = lookup_join(counts, groups, _GROUP).selectExpr("*", f"{settings.share('n', 'total')} AS share")
@@ -174,7 +218,7 @@ def audit_sources(
     distances = summarize(parts, ["first", "second"], value="sum(value)").selectExpr(
         "stack(2, first, second, second, first) AS (number, other)", "value"
     )
-    pairs = lookup_join(distances, groups.selectExpr("number AS other", "source AS item"), ["other"])
+    pairs = lookup_join(distances, groups.selectExpr("number AS other", "name AS item"), ["other"])
     excesses = term_rows.selectExpr("term AS item", "overall", "inline(path)").where("share > overall")
 
     def ranked(part: str, items: DataFrame, value: str) -> DataFrame:
@@ -183,4 +227,4 @@ def audit_sources(
 
     top_terms = ranked("term", excesses, "share - overall").where(f"rank <= {settings.top_terms}")
     report = lookup_join(ranked("pair", pairs, "value").union(top_terms), groups, ["number"])
-    return report.select(*_GROUP, "part", "item", "value", "rank")
+    return report.selectExpr("lang", "name AS source", "part", "item", "value", "rank")
