@@ -22,7 +22,7 @@ from routeshift.llm.ragged import Ragged
 from routeshift.llm.tallies import tally
 from routeshift.llm.words import mix
 from routeshift.primitives.groups import summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import lookup_join, union_all
 from routeshift.workspace import StagedTable, stage
 
 FOLDS = (0, 1)
@@ -47,16 +47,15 @@ class Grams:
         self.hashes = coded.dictionary.to_numpy()
         self.ids = Ragged(coded.indices.to_numpy(), self._starts.bounds)
 
-    def counts(self, *weights: np.ndarray) -> Columns:
-        """A row per distinct n-gram, from each place's weight in the first fold, in the second, and among all uses."""
-        examples = np.empty(len(self.hashes), np.int64)
+    def counts(self, n0: np.ndarray, n1: np.ndarray, uses: np.ndarray) -> Columns:
+        """A row for each distinct n-gram that has some ``uses``, with its weights in the two folds."""
+        examples, used = np.empty(len(self.hashes), np.int64), np.flatnonzero(uses)
         examples[self.ids.values] = np.arange(len(self.ids.values))
-        symbols = self._padded[self._starts.values[examples, None] + np.arange(self._order)]
-        sums = (np.bincount(self.ids.values, weight, len(examples)).astype(np.int64) for weight in weights)
+        symbols = self._padded[self._starts.values[examples[used], None] + np.arange(self._order)]
         return {
-            "gram": Ragged(symbols.ravel(), np.arange(len(examples) + 1) * self._order).to_binary(),
-            "model": self._models[self.ids.owners[examples]].astype(np.int32),
-            **dict(zip(("n0", "n1", "uses"), sums)),
+            "gram": Ragged(symbols.ravel(), np.arange(len(used) + 1) * self._order).to_binary(),
+            "model": self._models[self.ids.owners[examples[used]]].astype(np.int32),
+            **{name: sums[used].astype(np.int64) for name, sums in (("n0", n0), ("n1", n1), ("uses", uses))},
         }
 
 
@@ -75,49 +74,63 @@ def estimate(rows: DataFrame, count: Callable[..., Iterable[Columns]], max_order
     One that is used but has no weight in a fold is not learned there, and gets its surprise by backing off.
     """
     counted = StagedTable(tally(rows, count, "gram binary, model int", ["n0", "n1", "uses"]), "ngram-counts")
-    suffixes = counted.rows.selectExpr("*", f"explode(sequence(1, length(gram) DIV {_WIDTH})) AS size").selectExpr(
-        "*", f"substring(gram, -{_WIDTH} * size) AS suffix"
-    )
-    steps = {
-        f"{name}{fold}_{size}": f"nvl(max(if(size = {size}, {name}{fold}, NULL)), {neutral})"
-        for size in range(1, max_order + 1)
-        for fold in FOLDS
-        for name, neutral in (("direct", 0), ("backoff", 1))
-    }
-
-    def surprise(fold: int) -> str:
-        probability = f"{1 / SYMBOLS}D"
-        for size in range(1, max_order + 1):
-            probability = f"(direct{fold}_{size} + backoff{fold}_{size} * {probability})"
-        return f"float(-ln({probability})) AS surprise{fold}"
-
-    weighted = lookup_join(suffixes.drop("n0", "n1"), _weights(suffixes), ["model", "suffix"], growth=None)
-    hashed = batch_column(rows.sparkSession, gram_hashes, "hash long", "gram", "model")["hash"]
-    table = summarize(weighted, ["model", "gram", "uses"], **steps).withColumn("hash", hashed)
-    surprises = stage(table.selectExpr("hash", "uses", *map(surprise, FOLDS)), "ngrams")
+    weights = StagedTable(_weights(_adjusted_counts(counted.rows)), "ngram-weights")
     counted.discard()
-    return surprises
+    shorter = weights.rows.where("uses IS NULL")
+    levels = [_interpolate(shorter.where(f"bytes = {_WIDTH}"), None)]
+    for size in range(2, max_order):
+        levels.append(_interpolate(shorter.where(f"bytes = {size * _WIDTH}"), levels[-1]))
+    longest = weights.rows.where("uses IS NOT NULL")
+    probabilities = _interpolate(longest.where(f"bytes > {_WIDTH}"), stage(union_all(levels), "shorter-ngrams")).union(
+        _interpolate(longest.where(f"bytes = {_WIDTH}"), None)
+    )
+    hashed = batch_column(rows.sparkSession, gram_hashes, "hash long", "gram", "model")["hash"].alias("hash")
+    surprises = (F.expr(f"float(-ln(p{fold})) AS surprise{fold}") for fold in FOLDS)
+    table = stage(probabilities.select(hashed, "uses", *surprises), "ngrams")
+    weights.discard()
+    return table
+
+
+def _adjusted_counts(longest: DataFrame) -> DataFrame:
+    """The longest n-grams keep their counts. A shorter one counts the different symbols that precede it."""
+    suffixes = (
+        longest.where(f"length(gram) > {_WIDTH}")
+        .selectExpr("*", f"explode(sequence(2, length(gram) DIV {_WIDTH})) AS size")
+        .selectExpr("*", f"substring(gram, -{_WIDTH} * size) AS suffix")
+    )
+    inner = summarize(suffixes.where("suffix != gram"), ["model", "suffix"], **{f"n{k}": f"max(n{k})" for k in FOLDS})
+    seen = inner.union(suffixes.where("suffix = gram").select(*inner.columns))
+    tails = seen.selectExpr("model", f"substring(suffix, {_WIDTH + 1}) AS gram", "n0", "n1")
+    shorter = summarize(tails, ["model", "gram"], **{f"n{k}": f"count_if(n{k} > 0)" for k in FOLDS})
+    return longest.unionByName(stage(shorter, "continuations"), allowMissingColumns=True)
 
 
-def _weights(suffixes: DataFrame) -> DataFrame:
-    """Per ``suffix`` and fold, its discounted share ``direct`` of its context, and what that leaves to the next."""
-    longest = suffixes.where("suffix = gram").select("model", "suffix", "n0", "n1")
-    # The longest n-grams keep their counts. A shorter one counts the different symbols that precede it.
-    seen = summarize(suffixes.where("size > 1"), ["model", "suffix"], **{f"n{k}": f"max(n{k})" for k in FOLDS})
-    tails = seen.selectExpr("model", f"substring(suffix, {_WIDTH + 1}) AS suffix", "n0", "n1")
-    adjusted = longest.union(summarize(tails, ["model", "suffix"], **{f"n{k}": f"count_if(n{k} > 0)" for k in FOLDS}))
-    sized = adjusted.selectExpr("*", "length(suffix) AS bytes", f"substring(suffix, 1, bytes - {_WIDTH}) AS context")
+def _weights(adjusted: DataFrame) -> DataFrame:
+    """Per n-gram and fold, its discounted share ``direct`` of its context, and what that leaves to the next shorter."""
+    sized = adjusted.selectExpr("*", "length(gram) AS bytes", f"substring(gram, 1, bytes - {_WIDTH}) AS context")
     # The discounts have one row per model and length, and a context at most one row per symbol.
-    discounted = sized.join(F.broadcast(_discounts(sized)), ["model", "bytes"])
+    discounted = sized.join(F.broadcast(_discounts(sized)), ["model", "bytes"]).selectExpr(
+        *sized.columns, *(f"discounts{fold}[least(n{fold}, 3)] AS discount{fold}" for fold in FOLDS)
+    )
 
     def shares(fold: int) -> list[str]:
-        discount, context = f"discounts{fold}[least(n{fold}, 3)]", "OVER (PARTITION BY model, context)"
+        context = "OVER (PARTITION BY model, context)"
         return [
-            f"float(try_divide(n{fold} - {discount}, sum(n{fold}) {context})) AS direct{fold}",
-            f"float(try_divide(sum({discount}) {context}, sum(n{fold}) {context})) AS backoff{fold}",
+            f"float(nvl(try_divide(n{fold} - discount{fold}, sum(n{fold}) {context}), 0)) AS direct{fold}",
+            f"float(nvl(try_divide(sum(discount{fold}) {context}, sum(n{fold}) {context}), 1)) AS backoff{fold}",
         ]
 
-    return discounted.selectExpr("model", "suffix", *shares(0), *shares(1))
+    return discounted.selectExpr("model", "gram", "bytes", "uses", *shares(0), *shares(1))
+
+
+def _interpolate(weights: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """The probabilities ``p0`` and ``p1`` of some n-grams, from those of the n-grams without their first symbol."""
+    if shorter is None:
+        backed = weights.selectExpr("*", *(f"{1 / SYMBOLS}D AS p{fold}" for fold in FOLDS))
+    else:
+        tailed = weights.selectExpr("*", f"substring(gram, {_WIDTH + 1}) AS tail")
+        backed = lookup_join(tailed, shorter.selectExpr("model", "gram AS tail", "p0", "p1"), ["model", "tail"])
+    return backed.selectExpr("model", "gram", "uses", *(f"direct{k} + backoff{k} * p{k} AS p{k}" for k in FOLDS))
 
 
 def _discounts(adjusted: DataFrame) -> DataFrame:

@@ -48,15 +48,22 @@ def shapes(spellings: Ragged) -> np.ndarray:
 
 
 def _in_language(hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    return (hashes + mix(languages)).view(np.int64)
+    """Forty bits are enough to tell the few frequent words from all others, and fewer to shuffle."""
+    return (hashes + mix(languages) >> 24).view(np.int64)
 
 
 def _per_language(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, Ragged]:
     """The word and the language of each distinct pair of them, and each text as positions among those pairs."""
-    keys = np.repeat(languages.astype(np.int64) << 32, words.ids.lengths) | words.ids.values
-    coded = pa.array(keys).dictionary_encode()
-    pairs = coded.dictionary.to_numpy()
-    return pairs & 2**32 - 1, pairs >> 32, Ragged(coded.indices.to_numpy(), words.ids.bounds)
+    present, numbers = np.unique(languages, return_inverse=True)
+    size = max(len(words.vocabulary), 1)
+    keys = np.repeat(numbers * size, words.ids.lengths) + words.ids.values
+    if len(present) * size > 4 * len(keys):
+        pairs, ids = np.unique(keys, return_inverse=True)
+    else:
+        occurring = np.zeros(len(present) * size, bool)
+        occurring[keys] = True
+        pairs, ids = np.flatnonzero(occurring), (np.cumsum(occurring, dtype=np.int32) - 1)[keys]
+    return pairs % size, present[pairs // size].astype(np.int64), Ragged(ids, words.ids.bounds)
 
 
 def _count_words(texts: pa.Array, languages: pa.Array) -> Iterator[Columns]:
@@ -74,6 +81,11 @@ class _View(NamedTuple):
     steps: Ragged
     folds: np.ndarray
 
+    @classmethod
+    def of_single_grams(cls, grams: Grams, steps: Ragged, folds: np.ndarray) -> "_View":
+        each = np.arange(len(grams.hashes) + 1)
+        return cls(grams, Ragged(each[:-1], each), steps, folds)
+
 
 @dataclass(frozen=True)
 class ProseModel:
@@ -117,32 +129,38 @@ class ProseModel:
         yield _View(letters, letters.ids, ids, folds)
 
         ranks = self.ranks(hashes[word], language)
-        symbols = ids.translate(np.where(np.isnan(ranks), shapes(spellings), SHAPES + ranks).astype(np.uint32))
+        symbols = ids.translate(np.where(np.isnan(ranks), shapes(spellings), SHAPES + ranks).astype(np.int32))
         # The end of a text is one more step, in the fold of its last word.
         last_folds = np.append(folds, 0)[np.where(ids.lengths > 0, ids.bounds[1:] - 1, -1)]
         folds = np.insert(folds, ids.bounds[1:], last_folds)
-        each = np.arange(len(folds) + 1)
-        for view, order in ((1, self.word_order), (2, 1)):
-            grams = Grams(symbols, languages * len(VIEWS) + view, order)
-            yield _View(grams, Ragged(grams.ids.values, each), Ragged(each[:-1], grams.ids.bounds), folds)
+        in_order = Grams(symbols, languages * len(VIEWS) + 1, self.word_order)
+        yield _View.of_single_grams(in_order, in_order.ids, folds)
+
+        # Without context there are so few n-grams that it is quicker to list them all, with the end last.
+        (present, numbers), end = np.unique(languages, return_inverse=True), SHAPES + self.size + 1
+        alphabets = Ragged.of_ranges(np.ones(len(present), int), np.full(len(present), end - 1))
+        alone = Grams(alphabets, present * len(VIEWS) + 2, 1)
+        places = np.insert(symbols.values, ids.bounds[1:], end) + np.repeat(numbers * end - 1, in_order.ids.lengths)
+        yield _View.of_single_grams(alone, Ragged(alone.ids.values[places], in_order.ids.bounds), folds)
 
     def count(self, words: Words, languages: np.ndarray, learned: np.ndarray) -> Iterator[Columns]:
         """The n-grams that some texts use, with weight only in the texts that are ``learned`` from."""
         for grams, rows, steps, folds in self._views(words, languages):
             kinds = np.where(np.repeat(learned, steps.lengths), folds, len(FOLDS))
-            uses = np.bincount(kinds * np.int64(len(rows)) + steps.values, minlength=3 * len(rows)).reshape(3, -1)
-            yield grams.counts(*(np.repeat(weights, rows.lengths) for weights in (uses[0], uses[1], uses.sum(axis=0))))
+            uses = np.bincount(3 * steps.values + kinds, minlength=3 * len(rows)).reshape(-1, 3).T.astype(float)
+            weights = (np.repeat(own, rows.lengths) for own in (uses[0], uses[1], uses.sum(axis=0)))
+            yield grams.counts(*(np.bincount(rows.values, own, len(grams.hashes)) for own in weights))
 
     def score(self, words: Words, languages: np.ndarray, surprises: HashArray) -> Columns:
         """Each text's surprise in each view as far as these arrays tell it, and its n-grams that are ``pending``."""
         totals, pending = {}, []
         for view, (grams, rows, steps, folds) in enumerate(self._views(words, languages)):
             found = surprises.get(grams.hashes)
-            sums = np.array([rows.translate(values).sums() for values in np.nan_to_num(found.T.copy())])
-            totals[VIEWS[view]] = Ragged(sums[1 - folds, steps.values], steps.bounds).sums()
+            held_out = np.column_stack([rows.translate(np.nan_to_num(found[:, 1 - fold])).sums() for fold in FOLDS])
+            totals[VIEWS[view]] = Ragged(held_out.take(2 * steps.values + folds), steps.bounds).sums()
             missing = rows.translate(np.isnan(found[:, 0]))
             lacking = missing.sums()
-            step = np.flatnonzero(lacking[steps.values])
+            step = np.flatnonzero((lacking > 0)[steps.values])
             own = Ragged.of_ranges(*(values[steps.values[step]] for values in (np.cumsum(lacking) - lacking, lacking)))
             step, hashes = step[own.owners], grams.hashes[rows.values[missing.values]][own.values]
             pending.append([steps.owners_of(step), hashes, np.full(len(step), view, np.int8), 1 - folds[step]])
