@@ -43,8 +43,10 @@ def _select(boxed: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or outside the perplexity band of their language."""
-    return assess_quality(_boxed(docs), keep=["document"]).where("kept").select("document.*")
+    """Drop documents that are short, repetitive, or outside the perplexity bands of their language."""
+    boxed = _boxed(docs).withColumn("key", F.struct("key", "lang"))
+    rejected = assess_quality(boxed, keep=["key"]).where("NOT kept").select("key").distinct()
+    return _select(boxed, rejected, "anti").select("document.*")
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
