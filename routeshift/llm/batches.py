@@ -48,6 +48,7 @@ def batch_column(
         for batch in batches:
             for arrays in slice_batch(batch if isinstance(batch, tuple) else (batch,), slice_bytes):
                 yield pa.record_batch(dict(shared.value(*arrays))).to_struct_array()
+        _release_memory()
 
     # The mark only keeps the optimiser from copying the call into filters, which would compute it twice.
     return F.arrow_udf(apply, fields).asNondeterministic()(*inputs)
@@ -65,7 +66,8 @@ def map_slices(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (arrays for batch in batches for arrays in slice_batch(batch.columns, slice_bytes))
-        return (pa.record_batch(dict(columns)) for columns in shared.value(slices))
+        yield from (pa.record_batch(dict(columns)) for columns in shared.value(slices))
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -107,6 +109,11 @@ def slice_batch(arrays: Sequence[pa.Array], limit: int) -> Iterator[Sequence[pa.
         yield from slice_batch([array[rows * part // parts : rows * (part + 1) // parts] for array in arrays], limit)
 
 
+def _release_memory() -> None:
+    """A worker lives on after its task, and Arrow would keep all the memory that the task needed at its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def _share(spark: SparkSession, function: Callable) -> Broadcast:
     ship_library(spark)
     return spark.sparkContext.broadcast(function)
