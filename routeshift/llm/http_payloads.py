@@ -50,15 +50,11 @@ def _from_zstandard(payload: bytes) -> Iterator[bytes]:
 
 # Whichever of these a server names, it may send a gzip or zlib header, or none at all.
 _ZLIB_FORMS = partial(_from_zlib, 32 + zlib.MAX_WBITS), partial(_from_zlib, -zlib.MAX_WBITS)
-_DECOMPRESSORS = {
-    **dict.fromkeys(("gzip", "x-gzip", "deflate"), _ZLIB_FORMS),
-    "zstd": (_from_zstandard,),
-    "identity": (lambda payload: iter([payload]),),
-}
+_DECOMPRESSORS = {"gzip": _ZLIB_FORMS, "x-gzip": _ZLIB_FORMS, "deflate": _ZLIB_FORMS, "zstd": (_from_zstandard,)}
 
 
 class TooLargeError(ValueError):
-    """A payload is, or inflates to, more than was allowed."""
+    """A payload inflates to more than was allowed."""
 
 
 def inflate(payload: bytes, coding: str, limit: int) -> bytes | None:
@@ -66,7 +62,9 @@ def inflate(payload: bytes, coding: str, limit: int) -> bytes | None:
 
     A payload of more than a few parts is first measured as a stream, so one beyond ``limit`` is never held in memory.
     """
-    for decompress in _DECOMPRESSORS.get(coding or "identity", ()):
+    if coding in ("", "identity"):
+        return payload
+    for decompress in _DECOMPRESSORS.get(coding, ()):
         try:
             parts = decompress(payload)
             beginning, rest = b"".join(islice(parts, 4)), 0

@@ -158,8 +158,8 @@ def build_derivatives(
     - ``converted``: both records were made. An empty page gives an empty text.
     - ``not_text``: only metadata, since the payload is neither HTML nor plain text.
     - ``undecodable``: only metadata, since its compression is unknown or damaged.
-    - ``too_large``: only metadata, since the content, compressed or not, has more than ``max_inflated_bytes``. By
-      default that is all that a row can hold; lower it to guard small executors against hostile pages.
+    - ``too_large``: only metadata, since the payload inflates to more than ``max_inflated_bytes``. By default that is
+      all that a row can hold; lower it to guard small executors against hostile pages.
     - ``not_response``: neither, since this is another type of record.
     - ``malformed``: neither, since the value is null, cut off or no record at all.
     """

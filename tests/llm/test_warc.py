@@ -171,7 +171,6 @@ def test_every_other_record_gets_a_status(spark):
         (response(gzip.compress(bytes(2000)), "Content-Encoding: gzip"), "too_large", True),
         (response(b"\xff not zstandard", "Content-Encoding: zstd"), "undecodable", True),
         (response(zstandard.compress(bytes(2000)), "Content-Encoding: zstd"), "too_large", True),
-        (response(bytes(2000)), "too_large", True),
         (whole.replace(b">text<", b">test<"), "converted", False),
         (whole.replace(b"Digest", b"Other").replace(b"WARC-Record-ID", b"X-Id"), "converted", None),
         (response(b"&#" + b"9" * 5000 + b"; &#xD800;"), "converted", True),
