@@ -15,6 +15,7 @@ from routeshift.llm.ragged import Ragged
 
 # The softmax is applied to about this many states at a time.
 _STATES_PER_WINDOW = 2**13
+_SAFE_SCORE = 70
 # Adam's decay rates and its guard against dividing by zero.
 _MOMENTUM, _VARIANCE_MOMENTUM, _EPSILON = 0.9, 0.99, 1e-7
 # AdaGrad's step for the rows of units, and the squared gradient that a row starts with, which damps its first steps.
@@ -111,7 +112,8 @@ class Network:
         self, flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, Gradient, np.ndarray]:
         """The summed loss of a window of steps by lanes, its gradient as far back as ``state``, and the last state."""
-        weights, (reads, read) = self.unpack(flat), np.unique(inputs, return_inverse=True)
+        weights, is_read = self.unpack(flat), np.bincount(inputs.ravel()) > 0
+        reads, read = np.flatnonzero(is_read), (np.cumsum(is_read) - 1).take(inputs)
         predicted_classes = np.bincount(self._class_of[targets.ravel()], minlength=len(weights.classes)) > 0
         rivals = np.flatnonzero(predicted_classes[self._class_of])
         shapes = (3, len(reads), self.hidden), *self._shapes[1:3], (len(rivals), self.hidden + 1)
@@ -132,9 +134,11 @@ class Network:
             carried, through = _retreat(backwards, gates[:, step], before[step], recalled[step], carried)
             carried[restarts[step]] = 0
             gradient.recurrent[:] += before[step].T @ through
-        cells = (read[..., None] * self.hidden + np.arange(self.hidden)).ravel()
+        # A scattered addition costs the same for one number as for a pair, so pairs go as complex numbers.
+        kind, width = (flat.dtype, self.hidden) if self.hidden % 2 else (np.result_type(flat, 1j), self.hidden // 2)
+        cells = np.arange(len(reads) * width).reshape(-1, width).take(read, axis=0).ravel()
         for table, gate in zip(gradient.inputs, gates):
-            np.add.at(table.ravel(), cells, gate.ravel())
+            np.add.at(table.ravel().view(kind), cells, gate.ravel().view(kind))
         return float(loss), gradient, state
 
     def _predict(
@@ -216,10 +220,12 @@ def _softmax(
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each row's target, and the probabilities less the targets, with a column per row."""
     scores = matrix @ features.T
-    scores -= scores.max(axis=0)
+    # No feature exceeds 1, so moderate weights cannot overflow, and two passes over the scores are spared.
+    if np.abs(matrix).sum(axis=1).max() > _SAFE_SCORE:
+        scores -= scores.max(axis=0)
     cells = targets * len(targets) + np.arange(len(targets))
     chosen = scores.take(cells)
-    totals = np.exp(scores, out=scores).sum(axis=0)
+    totals = np.ones(len(scores), scores.dtype) @ np.exp(scores, out=scores)
     if with_errors:
         scores *= 1 / totals
         scores.ravel()[cells] -= 1
@@ -271,4 +277,7 @@ def _update_rows(tables: np.ndarray, energy: np.ndarray, rows: np.ndarray, slope
     energy[rows] = spent = energy[rows] + np.einsum("trw,trw->r", slopes, slopes) / slopes.shape[2]
     slopes *= (_ROW_RATE / np.sqrt(spent + _INITIAL_ENERGY))[:, None]
     for table, step in zip(tables, slopes):
-        table[rows] = table.take(rows, axis=0) - step
+        if len(rows) == len(table):
+            table -= step
+        else:
+            table[rows] = table.take(rows, axis=0) - step
