@@ -15,7 +15,14 @@ from routeshift.sources.geojson import parse_zones
 from tests.support import NO_BROADCAST, final_plan, write_tables
 
 # Queries that report on fixed subjects, with their number of rows.
-FIXED_ROWS = {"validate_feed": 10, "sql_lookups": 8, "web_datasets_to_csv": 27, "analyze_stored_model": 57}
+FIXED_ROWS = {
+    "validate_feed": 10,
+    "sql_lookups": 8,
+    "web_datasets_to_csv": 27,
+    "analyze_stored_model": 57,
+    "audit_web_export": 4,
+    "split_feed_by_version": 10,
+}
 
 CORE_PLANS = {
     **{name: dataset.build for name, dataset in export.DATASETS.items()},
