@@ -5,8 +5,10 @@ It reads and predicts integer units. Units are numbered so that each class is a
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,9 @@ from routeshift.llm.ragged import Ragged
 
 # The softmax is applied to about this many states at a time.
 _STATES_PER_WINDOW = 2**13
+_STATES_PER_BLOCK = 2**9
 _SAFE_SCORE = 70
+_BITS_PER_NAT = 1 / math.log(2)
 # Adam's decay rates and its guard against dividing by zero.
 _MOMENTUM, _VARIANCE_MOMENTUM, _EPSILON = 0.9, 0.99, 1e-7
 # AdaGrad's step for the rows of units, and the squared gradient that a row starts with, which damps its first steps.
@@ -150,28 +154,20 @@ class Network:
         pulls: np.ndarray | None = None,
     ) -> np.ndarray:
         """The log probability of each target. When training, also the ``gradient`` and the ``pulls`` on the states."""
-        order = np.argsort(self._class_of[targets], kind="stable")
-        targets = targets[order].astype(np.intp)
-        classes = self._class_of[targets].astype(np.intp)
-        features = np.ones((len(order), self.hidden + 1), states.dtype)
-        features[:, :-1] = states.take(order, axis=0)
-        predicted, errors = _softmax(weights.classes, features, classes, gradient is not None)
+        classes, bounds = self._class_of.take(targets), np.array(self.class_bounds)
+        order = np.argsort(classes, kind="stable")
+        classes = classes.take(order).astype(np.intp)
+        ranks, edges = targets.take(order) - bounds.take(classes), classes.searchsorted(np.arange(len(bounds)))
+        softmax, members, of_classes, of_units = _Softmax(states.take(order, axis=0)), weights.units, None, None
         if gradient is not None:
-            gradient.classes[:], pulled = errors @ features, errors.T @ weights.classes[:, :-1]
-        edges = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
-        for rows, first, beyond in zip(map(slice, edges, edges[1:]), self.class_bounds, self.class_bounds[1:]):
-            if beyond - first > 1 and rows.stop > rows.start:
-                members = weights.units[first:beyond]
-                within, errors = _softmax(members, features[rows], targets[rows] - first, gradient is not None)
-                predicted[rows] += within
-                if gradient is not None:
-                    at = gradient.rivals.searchsorted(first)
-                    gradient.units[at : at + len(members)] = errors @ features[rows]
-                    pulled[rows] += errors.T @ members[:, :-1]
+            members, bounds = members.take(gradient.rivals, axis=0), gradient.rivals.searchsorted(bounds)
+            of_classes, of_units = gradient.classes, gradient.units
+        predicted = softmax.among_all(weights.classes, classes, of_classes)
+        predicted += softmax.in_blocks(members, ranks, edges, pairwise(bounds.tolist()), of_units)
         unsorted = np.empty_like(order)
         unsorted[order] = np.arange(len(order))
         if gradient is not None:
-            pulled.take(unsorted, axis=0, out=pulls.reshape(pulled.shape), mode="clip")
+            softmax.pulls.take(unsorted, axis=0, out=pulls.reshape(states.shape), mode="clip")
         return predicted[unsorted]
 
 
@@ -215,21 +211,62 @@ def _retreat(
     return kept, through
 
 
-def _softmax(
-    matrix: np.ndarray, features: np.ndarray, targets: np.ndarray, with_errors: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each row's target, and the probabilities less the targets, with a column per row."""
-    scores = matrix @ features.T
-    # No feature exceeds 1, so moderate weights cannot overflow, and two passes over the scores are spared.
-    if np.abs(matrix).sum(axis=1).max() > _SAFE_SCORE:
-        scores -= scores.max(axis=0)
-    cells = targets * len(targets) + np.arange(len(targets))
-    chosen = scores.take(cells)
-    totals = np.ones(len(scores), scores.dtype) @ np.exp(scores, out=scores)
-    if with_errors:
-        scores *= 1 / totals
-        scores.ravel()[cells] -= 1
-    return chosen - np.log(totals), scores if with_errors else None
+class _Softmax:
+    """Softmax layers over some states, computed a block of states at a time so that the scores stay in the cache.
+
+    Given ``slopes``, a layer adds the gradient of its matrix to them, and that of the states to ``pulls``.
+    """
+
+    def __init__(self, states: np.ndarray) -> None:
+        self._states = states
+        # Scores are taken in bits, since a power of two costs less than one of e. The last feature meets the bias.
+        self._features = np.full((states.shape[1] + 1, len(states)), _BITS_PER_NAT, states.dtype)
+        for start in range(0, len(states), _STATES_PER_BLOCK):
+            block = slice(start, start + _STATES_PER_BLOCK)
+            self._features[:-1, block] = (states[block] * _BITS_PER_NAT).T
+
+    @cached_property
+    def pulls(self) -> np.ndarray:
+        return np.zeros_like(self._states)
+
+    @cached_property
+    def _with_bias(self) -> np.ndarray:
+        return np.column_stack([self._states, np.ones(len(self._states), self._states.dtype)])
+
+    def among_all(self, matrix: np.ndarray, targets: np.ndarray, slopes: np.ndarray | None) -> np.ndarray:
+        """The log probability of each state's target among all rows of the matrix."""
+        edges = np.append(np.arange(0, len(targets), _STATES_PER_BLOCK), len(targets))
+        return self.in_blocks(matrix, targets, edges, repeat((0, len(matrix))), slopes)
+
+    def in_blocks(
+        self,
+        matrix: np.ndarray,
+        targets: np.ndarray,
+        edges: np.ndarray,
+        choices: Iterable[tuple[int, int]],
+        slopes: np.ndarray | None,
+    ) -> np.ndarray:
+        """The same where the states between two ``edges`` choose in a range of rows, from whose start targets count."""
+        sizes, ones = np.diff(edges), np.ones(max(matrix.shape), matrix.dtype)
+        cells = targets * np.repeat(sizes, sizes) + np.arange(len(targets)) - np.repeat(edges[:-1], sizes)
+        chosen, totals = np.zeros(len(targets), matrix.dtype), np.ones(len(targets), matrix.dtype)
+        # No state exceeds 1, so moderate weights cannot overflow, and two passes over the scores are spared.
+        steep = (np.abs(matrix) @ ones[: matrix.shape[1]]).max() > _SAFE_SCORE
+        for (start, stop), (first, beyond) in zip(pairwise(edges.tolist()), choices):
+            if stop == start or beyond - first == 1:
+                continue
+            block, members = slice(start, stop), matrix[first:beyond]
+            scores = members @ self._features[:, block]
+            if steep:
+                scores -= scores.max(axis=0)
+            chosen[block] = scores.take(cells[block])
+            totals[block] = total = ones[: len(members)] @ np.exp2(scores, out=scores)
+            if slopes is not None:
+                scores *= np.reciprocal(total)
+                scores.ravel()[cells[block]] -= 1
+                slopes[first:beyond] += scores @ self._with_bias[block]
+                self.pulls[block] += scores.T @ members[:, :-1]
+        return chosen / _BITS_PER_NAT - np.log(totals)
 
 
 class Trainer:

@@ -46,7 +46,17 @@ def test_states_carry_across_windows_and_never_across_documents(monkeypatch, sta
     assert found == pytest.approx([plain_log_likelihood(flat, row) for row in rows])
 
 
-def test_backpropagation_gives_the_numerical_gradient():
+def test_steep_weights_do_not_overflow_single_precision():
+    flat, row = random_weights(np.random.default_rng(7)), [0, 8, 3, 4, 1, NETWORK.end]
+    for matrix in NETWORK.unpack(flat)[2:]:
+        matrix[:, -1] += 150
+    (found,) = NETWORK.log_likelihoods(flat.astype(np.float32), Ragged.of_lists([row], np.uint16))
+    assert found == pytest.approx(plain_log_likelihood(flat, row), abs=1e-3)
+
+
+@pytest.mark.parametrize("states_per_block", [5, 512])
+def test_backpropagation_gives_the_numerical_gradient(monkeypatch, states_per_block):
+    monkeypatch.setattr(gru, "_STATES_PER_BLOCK", states_per_block)
     random = np.random.default_rng(2)
     flat = random_weights(random)
     window = (*random.integers(0, 9, (2, 6, 4)), random.normal(0, 0.5, (4, NETWORK.hidden)))
