@@ -247,11 +247,11 @@ class _Softmax:
         slopes: np.ndarray | None,
     ) -> np.ndarray:
         """The same where the states between two ``edges`` choose in a range of rows, from whose start targets count."""
-        sizes, ones = np.diff(edges), np.ones(max(matrix.shape), matrix.dtype)
+        sizes = np.diff(edges)
         cells = targets * np.repeat(sizes, sizes) + np.arange(len(targets)) - np.repeat(edges[:-1], sizes)
         chosen, totals = np.zeros(len(targets), matrix.dtype), np.ones(len(targets), matrix.dtype)
         # No state exceeds 1, so moderate weights cannot overflow, and two passes over the scores are spared.
-        steep = (np.abs(matrix) @ ones[: matrix.shape[1]]).max() > _SAFE_SCORE
+        steep = (np.abs(matrix) @ np.ones(matrix.shape[1], matrix.dtype)).max() > _SAFE_SCORE
         for (start, stop), (first, beyond) in zip(pairwise(edges.tolist()), choices):
             if stop == start or beyond - first == 1:
                 continue
@@ -260,7 +260,8 @@ class _Softmax:
             if steep:
                 scores -= scores.max(axis=0)
             chosen[block] = scores.take(cells[block])
-            totals[block] = total = ones[: len(members)] @ np.exp2(scores, out=scores)
+            # A product with ones would round each column's sum by its place in the block.
+            totals[block] = total = np.add.reduce(np.exp2(scores, out=scores))
             if slopes is not None:
                 scores *= np.reciprocal(total)
                 scores.ravel()[cells[block]] -= 1

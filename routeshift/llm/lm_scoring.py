@@ -255,7 +255,7 @@ def score_documents(
 
     The texts are read twice and never shuffled; training and scoring read a copy with two bytes per token. The
     counts are exact. The order of training is a hash of the text and of ``doc_id``, which spreads copies over the
-    tasks, so no result depends on the partitioning.
+    tasks, so the partitioning changes no result beyond the rounding of single precision.
     """
     if settings.words + settings.endings >= 2**16:
         raise ValueError("Units must fit 16 bits")

@@ -46,6 +46,14 @@ def test_states_carry_across_windows_and_never_across_documents(monkeypatch, sta
     assert found == pytest.approx([plain_log_likelihood(flat, row) for row in rows])
 
 
+def test_a_score_does_not_depend_on_the_place_in_the_batch():
+    random = np.random.default_rng(8)
+    flat, order = random_weights(random).astype(np.float32), random.permutation(900)
+    rows = np.column_stack([random.integers(3, 9, (900, 40)), np.full(900, NETWORK.end)])
+    given, shuffled = (NETWORK.log_likelihoods(flat, Ragged.of_lists(part, np.uint16)) for part in (rows, rows[order]))
+    assert shuffled == pytest.approx(given[order], rel=0, abs=1e-10)
+
+
 def test_steep_weights_do_not_overflow_single_precision():
     flat, row = random_weights(np.random.default_rng(7)), [0, 8, 3, 4, 1, NETWORK.end]
     for matrix in NETWORK.unpack(flat)[2:]:
