@@ -10,22 +10,19 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import chain
-from typing import BinaryIO, Self
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.llm.batches import LARGE_SLICE, Columns, column, map_slices
 from routeshift.llm.task_files import create_file, new_folder, open_file, part_name
+from routeshift.llm.warc_ranges import GZIP_MAGIC, SPLIT_BYTES, VERSION, record_ranges, split_records
 
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 _LINE_END = re.compile(r"\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_LENGTH = re.compile(rb"content-length:[ \t]*(\d{1,18})\s*", re.IGNORECASE)
-_VERSION = b"WARC/"
-_GZIP_MAGIC = b"\x1f\x8b"
-_MAX_LINE = 2**16
 
 
 @dataclass(frozen=True)
@@ -57,7 +54,7 @@ def parse_record(data: bytes) -> Message:
     """A record whose body is exactly its block. Raises ``ValueError`` if this is no record, or is cut off."""
     record = Message.parse(data)
     length = record.get("Content-Length") or ""
-    if not data.startswith(_VERSION) or not length.isdecimal() or int(length) > len(record.body):
+    if not data.startswith(VERSION) or not length.isdecimal() or int(length) > len(record.body):
         raise ValueError("Not a complete WARC record")
     return Message(record.first_line, record.fields, record.body[: int(length)])
 
@@ -82,37 +79,20 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of a stream. Bytes between records are skipped, and a record that is cut off is given as it is."""
-    for line in iter(partial(stream.readline, _MAX_LINE), b""):
-        if not line.startswith(_VERSION):
-            continue
-        head, length = [line], 0
-        while head[-1].strip():
-            head.append(stream.readline(_MAX_LINE))
-            if stated := _LENGTH.fullmatch(head[-1]):
-                length = int(stated[1])
-        # A damaged length must not decide how much memory is asked for.
-        while length and (part := stream.read(min(length, LARGE_SLICE))):
-            head.append(part)
-            length -= len(part)
-        yield b"".join(head) + (b"" if length else b"\r\n\r\n")
-
-
-def _file_records(uri: str) -> Iterator[bytes | None]:
+def _range_records(uri: str, start: int, stop: int) -> Iterator[bytes | None]:
     with open_file(uri) as source:
-        stream = io.BufferedReader(source, 2**20)
-        if stream.peek(2).startswith(_GZIP_MAGIC):
+        stream = io.BufferedReader(source.get_stream(start, stop - start), 2**20)
+        if stream.peek(2).startswith(GZIP_MAGIC):
             stream = gzip.GzipFile(fileobj=stream)
         try:
-            yield from split_records(stream)
+            yield from (record for _, record in split_records(stream))
         except (EOFError, gzip.BadGzipFile, zlib.error):
             yield None
 
 
 def _read(slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
-    for uri in chain.from_iterable(uris.to_pylist() for (uris,) in slices):
-        records = _file_records(uri)
+    for uri, start, stop in (row for columns in slices for row in zip(*(values.to_pylist() for values in columns))):
+        records = _range_records(uri, start, stop)
         for first in records:
             batch, size = [], 0
             for record in chain([first], records):
@@ -122,14 +102,15 @@ def _read(slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
             yield {"file": [uri] * len(batch), "record": pa.array(batch, pa.binary())}
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, *, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The ``file`` and ``record`` of every record of the plain or gzipped WARC files at a path or pattern.
 
-    Files are streamed, so their size does not matter. Where a file's compression breaks off, one null record
-    stands for its unreadable rest.
+    Files are streamed, and those of more than ``split_bytes`` are shared among tasks, with the same result. Where a
+    file's compression breaks off, one null record stands for its unreadable rest.
     """
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    return map_slices(files, _read, "file string, record binary")
+    listed = spark.read.format("binaryFile").load(path)
+    files = listed.selectExpr("_metadata.file_path AS file", "length AS size")
+    return map_slices(record_ranges(files, split_bytes), _read, "file string, record binary")
 
 
 def _write(folder: str, level: int, file_bytes: int, slices: Iterator[Sequence[pa.Array]]) -> Iterator[Columns]:
