@@ -2,7 +2,6 @@
 
 import os
 import re
-from array import array
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -25,6 +24,7 @@ from routeshift.llm.batches import (
     with_results,
 )
 from routeshift.llm.piece_model import METASPACE, Algorithm, PieceKind, PieceModel
+from routeshift.llm.piece_parity import OriginalEncoder
 from routeshift.llm.ragged import Ragged, nest
 from routeshift.llm.word_cache import CLAUSE_ENDS, WordCache, clause_ends, cut_at, join_parts, spaces_after_words
 from routeshift.llm.words import distinct_runs
@@ -135,6 +135,7 @@ class PieceCodec:
         self._threads = threads
         self._pre_tokenizer = PreTokenizer(model)
         self._encoded = WordCache()
+        self._whole_original = OriginalEncoder(model)
 
     @cached_property
     def _model(self) -> PieceModel:
@@ -149,10 +150,6 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model.without_normalization())
 
-    @cached_property
-    def _whole_original(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._serialized)
-
     @cached_property
     def _piece_texts(self) -> pa.Array:
         return pa.array(self._tokenizer.decode_batch([[number] for number in range(len(self._model.pieces))]))
@@ -176,8 +173,7 @@ class PieceCodec:
 
     def agrees_on_whole(self, texts: pa.Array, ids: Ragged) -> np.ndarray:
         """Whether ``sentencepiece`` gives these ids when it normalises and encodes each whole text by itself."""
-        theirs = (array("i", self._whole_original.encode(text)) for text in texts.to_pylist())
-        return np.fromiter(map(np.array_equal, theirs, np.split(ids.values, ids.bounds[1:-1])), bool)
+        return self._whole_original.agrees(texts, ids)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         results = []
@@ -243,8 +239,8 @@ def encode_pieces(
     Args:
         round_trip: Also decode the ids, and say in a column of this name whether the text came back. It does not
             where the model normalises it or lacks a character, nor if it holds U+2581, which turns into a space.
-        strict_parity: If false, only compare each distinct normalised word. That costs less than half, but checks
-            neither the normaliser nor the cuts between words.
+        strict_parity: If false, only compare each distinct normalised word. That costs less, but checks neither
+            the normaliser nor the cuts between words.
     """
     fields = "ids array<int>, n_tokens long, parity boolean" + ", round_trip boolean" * round_trip
     encode = partial(_encode, PieceCodec(model, threads, strict_parity), round_trip)
