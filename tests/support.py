@@ -4,8 +4,9 @@ import csv
 import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
+from threading import Event, Thread
 from uuid import uuid4
 
 import duckdb
@@ -78,6 +79,34 @@ def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that holds, once the block has ended, the sizes of the shuffle files that it wrote."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def watch() -> None:
+        # Spark removes the files of a finished job at its next garbage collection, so they are noted as they appear.
+        last_look = False
+        while not last_look:
+            last_look = ended.wait(0.2)
+            for path in files() - earlier - seen.keys():
+                with suppress(FileNotFoundError):
+                    seen[path] = path.stat().st_size
+
+    earlier, seen, sizes, ended = files(), {}, [], Event()
+    watcher = Thread(target=watch)
+    watcher.start()
+    try:
+        yield sizes
+    finally:
+        ended.set()
+        watcher.join()
+    sizes += seen.values()
+
+
 def csv_lines(folder: str | Path) -> list[list[str]]:
     """The header and then the records of a CSV report, with its files in the order of their names."""
     texts = (part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
