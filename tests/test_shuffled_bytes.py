@@ -20,6 +20,7 @@ BYTES_PER_CALL = {
 # The most bytes that a micro-batch of one call may shuffle.
 BYTES_PER_BATCH = {
     "split_arrivals": 15_000,
+    "keep_stop_frequency": 15_000,
 }
 
 
