@@ -21,6 +21,7 @@ BYTES_PER_CALL = {
 BYTES_PER_BATCH = {
     "split_arrivals": 15_000,
     "keep_stop_frequency": 15_000,
+    "keep_headway_spans": 15_000,
 }
 
 
