@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeshift.config import DEFAULT_STUDY, Study
 from routeshift.operators import arrivals, services, stations, wards
-from routeshift.plans.load import write_arrival_tables
+from routeshift.plans.load import store_arrivals
 from routeshift.plans.model import Model, read_model_table
 from routeshift.queries.output import output_folder
 from routeshift.sources.feed import Feed
@@ -78,7 +78,7 @@ def model_stop_times(
     """
     folder = output_folder(spark, out_dir)
     with publishing(spark, folder) as pending:
-        write_arrival_tables(Model.from_folder(spark, data_dir, study).enriched_stop_times, pending)
+        store_arrivals(Model.from_folder(spark, data_dir, study), pending)
     return read_model_table(spark, folder, "stop_times")
 
 

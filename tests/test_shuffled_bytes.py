@@ -15,6 +15,7 @@ TRIPS, STOPS = 600, 50
 
 # The most bytes that a query may shuffle per call of the feed.
 BYTES_PER_CALL = {
+    "model_stop_times": 12,
 }
 
 # The most bytes that a micro-batch of one call may shuffle.
