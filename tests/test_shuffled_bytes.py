@@ -16,6 +16,7 @@ TRIPS, STOPS = 600, 50
 # The most bytes that a query may shuffle per call of the feed.
 BYTES_PER_CALL = {
     "republish_after_corrections": 110,
+    "web_datasets_to_csv": 55,
     "export_web_datasets": 55,
     "web_headways": 55,
     "model_stop_times": 12,
