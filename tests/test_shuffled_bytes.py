@@ -17,6 +17,7 @@ TRIPS, STOPS = 600, 50
 BYTES_PER_CALL = {
     "republish_after_corrections": 110,
     "web_datasets_to_csv": 55,
+    "trip_stop_details": 12,
     "audit_web_export": 55,
     "export_web_datasets": 55,
     "web_headways": 55,
