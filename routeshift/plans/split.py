@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from routeshift.functions.clock import clock_seconds
 from routeshift.functions.literals import literal
+from routeshift.operators.arrivals import distinct_calls
 from routeshift.operators.services import calendars_between, services_that_run
 from routeshift.plans.model import Model
 from routeshift.primitives.concurrency import run_together
@@ -43,7 +44,7 @@ def feed_between(model: Model, first: date, last: date) -> Feed:
 
     calendar, exceptions = calendars_between(feed.calendar, feed.calendar_dates, first, last)
     running = used(feed.trips, "service_id", services_that_run(calendar, exceptions))
-    calls = stage(used(used(feed.stop_times, "trip_id", running), "stop_id", feed.stops).distinct(), "calls")
+    calls = stage(distinct_calls(used(used(model.calls, "trip_id", running), "stop_id", feed.stops)), "calls")
     trips = stage(used(running, "trip_id", calls), "trips")
     return Feed.from_tables(
         model.spark,
@@ -93,9 +94,9 @@ def split_feed(model: Model, out_dir: str) -> DataFrame:
     The old version owns the dates before the study's cutover and the new one the rest, so a trip whose service spans
     the cutover is in both. Both feeds appear together, and only if each holds everything that it refers to.
     """
-    study = model.study
+    study, bulk = model.study, model.in_bulk()
     spans = zip(study.sources, ((date.min, study.cutover - timedelta(days=1)), (study.cutover, date.max)))
     with publishing(model.spark, out_dir) as pending:
-        jobs = {source: partial(_write_version, model, *span, f"{pending}/{source}") for source, span in spans}
+        jobs = {source: partial(_write_version, bulk, *span, f"{pending}/{source}") for source, span in spans}
         totals = run_together(model.spark, jobs)
     return union_all(rows.selectExpr(f"{literal(source)} AS source", "*") for source, rows in totals.items())

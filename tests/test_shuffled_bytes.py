@@ -20,6 +20,7 @@ BYTES_PER_CALL = {
     "trip_stop_details": 12,
     "audit_web_export": 55,
     "export_web_datasets": 55,
+    "split_feed_by_version": 12,
     "web_headways": 55,
     "model_stop_times": 12,
 }
