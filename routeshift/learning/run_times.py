@@ -7,8 +7,9 @@ from routeshift.config import Study
 from routeshift.functions.geo import distance_m, is_position
 from routeshift.operators.arrivals import window_of_seconds
 from routeshift.operators.trips import LABEL
+from routeshift.primitives.blocks import block_key
 from routeshift.primitives.groups import summarize, with_successor
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import by_group, lookup_join, measured
 from routeshift.workspace import stage
 
 MAX_RUN_S = 3600
@@ -18,32 +19,37 @@ _FEATURES = ("distance_band", "service_window", "service_id")
 _MIN_EXAMPLES = 5
 
 _CALL_DETAILS = ("arrival_time", "departure_time", "stop_id", "pickup_type", "drop_off_type")
+_TRIP = ("trip_id", *LABEL)
 
 
-def hops(arrivals: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
-    """Each move from a call to its trip's next, with ``run_s`` and the features that predict it.
-
-    Both ends need a valid time and position, and the run must last from 0 to ``MAX_RUN_S`` seconds. Copies of
-    a row count once. A trip with two different rows at one sequence has no known order and gives no hops.
-    """
-    trip = ["trip_id", *LABEL]
+def _linked_calls(placed: DataFrame) -> DataFrame:
+    """One ``call`` per trip and sequence, with the ``next`` one and whether its rows are ``ambiguous``."""
+    trip = [*_TRIP, *block_key(placed)]
     content = f"xxhash64({', '.join(f'isnull({name}), {name}' for name in _CALL_DETAILS)})"
-    positions = stops.where(is_position("stop_lat", "stop_lon")).select("stop_id", "stop_lat", "stop_lon")
-    placed = lookup_join(arrivals, positions, ["stop_id"], "left")
     calls = summarize(
         placed.selectExpr("*", f"{content} AS content"),
         [*trip, "stop_sequence"],
         call="struct(min(arrival_s) AS time, min(stop_lat) AS lat, min(stop_lon) AS lon)",
         ambiguous="min(content) != max(content)",
     )
-    linked = with_successor(calls, trip, "stop_sequence", "call", "next")
-    ambiguous_trips = linked.where("ambiguous").select("trip_id").distinct()
+    return with_successor(calls, trip, "stop_sequence", "call", "next")
+
+
+def hops(arrivals: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
+    """Each move from a call to its trip's next, with ``run_s`` and the features that predict it.
+
+    Both ends need a valid time and position, and the run must last from 0 to ``MAX_RUN_S`` seconds. Copies of
+    a row count once. A trip with two different rows at one sequence has no known order and gives no hops.
+    """
+    positions = stops.where(is_position("stop_lat", "stop_lon")).select("stop_id", "stop_lat", "stop_lon")
+    linked = by_group(lookup_join(arrivals, positions, ["stop_id"], "left"), ["trip_id"], _linked_calls)
+    ambiguous_trips = measured(linked.where("ambiguous").select("trip_id").distinct())
     distance = distance_m("call.lat", "call.lon", "next.lat", "next.lon")
     return (
         lookup_join(linked, ambiguous_trips, ["trip_id"], "anti")
         .where("call.lat IS NOT NULL AND next.lat IS NOT NULL")
         .selectExpr(
-            *trip,
+            *_TRIP,
             "stop_sequence",
             "call.time AS arrival_s",
             "next.time - call.time AS run_s",

@@ -20,7 +20,7 @@ def learned_run_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT
     A large difference between ``run_s`` and ``predicted_s`` marks a hop that is timed unusually tightly or
     loosely.
     """
-    model = Model.from_folder(spark, data_dir, study)
+    model = Model.from_folder(spark, data_dir, study).in_bulk()
     hops = run_times.hops(model.arrivals, model.feed.stops, study)
     old, new = (hops.where(f"source = {literal(source)}") for source in study.sources)
     predicted = run_times.predict_run_times(new, run_times.fit_run_times(old))

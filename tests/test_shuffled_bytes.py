@@ -21,6 +21,7 @@ BYTES_PER_CALL = {
     "audit_web_export": 55,
     "export_web_datasets": 55,
     "split_feed_by_version": 12,
+    "learned_run_times": 20,
     "web_headways": 55,
     "model_stop_times": 12,
 }
