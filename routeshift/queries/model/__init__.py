@@ -84,7 +84,7 @@ def model_stop_times(
 
 def unused_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The calls that the sample sets aside, with their window and corrected code."""
-    return Model.from_folder(spark, data_dir, study).stop_times_unused
+    return Model.from_folder(spark, data_dir, study).in_bulk().stop_times_unused
 
 
 def restore_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -23,6 +23,7 @@ BYTES_PER_CALL = {
     "split_feed_by_version": 12,
     "learned_run_times": 20,
     "web_headways": 55,
+    "unused_stop_times": 12,
     "model_stop_times": 12,
 }
 
