@@ -89,7 +89,7 @@ def unused_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
 def restore_stop_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The distinct calls of the whole feed, put back together from the model's two halves."""
-    return arrivals.restore_unfiltered(*Model.from_folder(spark, data_dir, study).call_tables)
+    return arrivals.restore_unfiltered(*Model.from_folder(spark, data_dir, study).in_bulk().call_tables)
 
 
 def model_stations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -22,6 +22,7 @@ BYTES_PER_CALL = {
     "export_web_datasets": 55,
     "split_feed_by_version": 12,
     "learned_run_times": 20,
+    "restore_stop_times": 12,
     "web_headways": 55,
     "unused_stop_times": 12,
     "model_stop_times": 12,
