@@ -24,6 +24,10 @@ def station_comparison(model: Model, windows: Sequence[str], days: Sequence[str]
     return frequency.compare_stop_frequency(model.stops_normalized, counts, windows, days, model.study)
 
 
+def _unused_stops(model: Model) -> DataFrame:
+    return audits.unused_stops(model.stops, model.feed.stop_times, model.selected_trips)
+
+
 @dataclass
 class _Inputs:
     """What the reports draw on. Those about stations share one count of the arrivals."""
@@ -58,9 +62,7 @@ REPORTS: dict[str, Callable[[Model, _Inputs], Report]] = {
         ["route_id", "service_id"],
     ),
     "busiest_stops": lambda model, inputs: Report(stations.busiest_stops(inputs.usage, model.stop_versions)),
-    "unused_stops": lambda model, _: Report(
-        audits.unused_stops(model.stops, model.feed.stop_times, model.selected_trips), ["stop_id"]
-    ),
+    "unused_stops": lambda model, _: Report(_unused_stops(model.in_bulk()), ["stop_id"]),
     "uncoded_stops": lambda model, _: Report(audits.uncoded_stops(model.stops), ["stop_id"]),
     "renamed_stations": lambda model, inputs: Report(
         stations.renamed_stops(inputs.version_stations, model.study), ["stop_code"]

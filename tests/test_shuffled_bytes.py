@@ -25,6 +25,7 @@ BYTES_PER_CALL = {
     "restore_stop_times": 12,
     "web_headways": 55,
     "unused_stop_times": 12,
+    "analyze_stored_model": 20,
     "model_stop_times": 12,
 }
 
