@@ -8,8 +8,9 @@ from routeshift.functions.clock import clock_seconds, feed_date, is_clock_time
 from routeshift.functions.geo import is_position
 from routeshift.functions.literals import literal
 from routeshift.operators.services import ADDED, REMOVED
+from routeshift.primitives.blocks import block_key, blocked
 from routeshift.primitives.groups import over, stretch, summarize
-from routeshift.primitives.joins import lookup_join, measured, union_all
+from routeshift.primitives.joins import by_group, lookup_join, measured, union_all
 from routeshift.sources.feed import Feed
 from routeshift.sources.schemas import GTFS_TABLES, STOP_TIMES
 from routeshift.workspace import stage
@@ -37,13 +38,14 @@ def find_violations(feed: Feed) -> DataFrame:
     services = feed.calendar.select("service_id").union(feed.calendar_dates.select("service_id")).distinct()
     in_order = f"{feed_date('start_date')} <= {feed_date('end_date')}"
     usable = f"{feed_date('date')} IS NOT NULL AND exception_type IN ({ADDED}, {REMOVED})"
+    calls = blocked(feed.stop_times)
     parts = [
         _breaking(feed.raw_table("calendar"), "calendar", {"bad_date_range": f"({in_order}) IS NOT TRUE"}),
         _breaking(feed.raw_table("calendar_dates"), "calendar_dates", {"bad_exception": f"({usable}) IS NOT TRUE"}),
         _breaking(feed.stops, "stops", {"bad_position": f"NOT {is_position('stop_lat', 'stop_lon')}"}),
         _breaking(lookup_join(feed.trips, services, ["service_id"], "anti"), "trips", {"unknown_service": "true"}),
-        _bad_calls(feed),
-        _inconsistent_calls(feed.stop_times),
+        _bad_calls(calls, feed),
+        _inconsistent_calls(calls),
     ]
     return union_all(parts)
 
@@ -76,9 +78,9 @@ def _breaking(
     )
 
 
-def _bad_calls(feed: Feed) -> DataFrame:
+def _bad_calls(stop_times: DataFrame, feed: Feed) -> DataFrame:
     """The rules that judge each call alone, in one pass."""
-    calls = lookup_join(feed.stop_times, feed.trips.selectExpr("trip_id", "true AS has_trip"), ["trip_id"], "left")
+    calls = lookup_join(stop_times, feed.trips.selectExpr("trip_id", "true AS has_trip"), ["trip_id"], "left")
     calls = lookup_join(calls, feed.stops.selectExpr("stop_id", "true AS has_stop"), ["stop_id"], "left")
     rules = {
         "unknown_trip": "has_trip IS NULL",
@@ -90,7 +92,7 @@ def _bad_calls(feed: Feed) -> DataFrame:
 
 def _inconsistent_calls(stop_times: DataFrame) -> DataFrame:
     """The rules that compare the calls of a trip. Whole rows are compared only for suspect trips."""
-    suspects = lookup_join(stop_times, measured(_suspect_trips(stop_times)), ["trip_id"])
+    suspects = lookup_join(stop_times, measured(by_group(stop_times, ["trip_id"], _suspect_trips)), ["trip_id"])
     variants = stage(summarize(suspects, [*STOP_TIMES, "backward"], copies="count(*)"), "suspect-calls")
     place = ["trip_id", "stop_sequence"]
     return _breaking(
@@ -109,11 +111,12 @@ def _suspect_trips(stop_times: DataFrame) -> DataFrame:
     Time spans are merged from single sequences to stretches and from stretches to the trip, so that no window
     holds more than 65,536 rows even if one trip id is on a third of all calls.
     """
-    timed = stop_times.selectExpr("trip_id", "stop_sequence", f"{clock_seconds('arrival_time')} AS arrival_s")
+    trip = ["trip_id", *block_key(stop_times)]
+    timed = stop_times.selectExpr(*trip, "stop_sequence", f"{clock_seconds('arrival_time')} AS arrival_s")
     spans = summarize(
-        timed, ["trip_id", "stop_sequence"], first_s="min(arrival_s)", last_s="max(arrival_s)", crowded="count(*) > 1"
+        timed, [*trip, "stop_sequence"], first_s="min(arrival_s)", last_s="max(arrival_s)", crowded="count(*) > 1"
     ).selectExpr("*", f"{stretch('stop_sequence')} AS stretch", "false AS backward")
-    for keys, order in ((["trip_id", "stretch"], "stop_sequence"), (["trip_id"], "stretch")):
+    for keys, order in (([*trip, "stretch"], "stop_sequence"), (trip, "stretch")):
         spans = summarize(
             spans.selectExpr("*", f"lag(last_s) IGNORE NULLS {over(keys, [order])} AS previous_s"),
             keys,

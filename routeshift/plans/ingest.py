@@ -35,7 +35,8 @@ def ingest_wards(
 
 def validate_feed(feed: Feed, quarantine_dir: str) -> DataFrame:
     """Write the rows that break a rule as ``violations.parquet``, and count the violations per rule."""
-    return count_violations(publish_parquet(find_violations(feed), quarantine_dir, "violations"))
+    violations = find_violations(feed.in_bulk(feed.trips, feed.stops))
+    return count_violations(publish_parquet(violations, quarantine_dir, "violations"))
 
 
 def repair_timetable(feed: Feed, out_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ BYTES_PER_CALL = {
     "web_headways": 55,
     "unused_stop_times": 12,
     "analyze_stored_model": 20,
+    "validate_feed": 12,
     "model_stop_times": 12,
 }
 
