@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from routeshift.functions.clock import clock_seconds
 from routeshift.functions.geo import distance_m, is_position
 from routeshift.operators.trips import LABEL
+from routeshift.primitives.blocks import block_key, blocked
 from routeshift.primitives.groups import over, stretch, summarize
-from routeshift.primitives.joins import lookup_join
+from routeshift.primitives.joins import by_group, lookup_join
 
 # A sequence number times this, plus the seconds of a clock time, orders calls by both in one integer.
 _CLOCK_RANGE = 2**20
@@ -18,16 +19,21 @@ def _trip_runs(calls: DataFrame, stops: DataFrame) -> DataFrame:
     Hops are summed within each stretch of a trip's sequence numbers and then between its stretches, so that no window
     holds all of a huge trip. Stops at (0, 0) or without a position sort last, where they make no hop.
     """
-    moment = f"bigint(stop_sequence) * {_CLOCK_RANGE} + {clock_seconds('arrival_time')}"
     placed = stops.where(f"{is_position('stop_lat', 'stop_lon')} AND (stop_lat != 0 OR stop_lon != 0)")
     located = lookup_join(calls, placed.select("stop_id", "stop_lat", "stop_lon"), ["stop_id"], "left")
-    visit = ["trip_id", "stop_sequence", "stop_id", "stop_lat", "stop_lon"]
+    return by_group(located, ["trip_id"], _measure_trips)
+
+
+def _measure_trips(located: DataFrame) -> DataFrame:
+    moment = f"bigint(stop_sequence) * {_CLOCK_RANGE} + {clock_seconds('arrival_time')}"
+    trip = ["trip_id", *block_key(located)]
+    visit = [*trip, "stop_sequence", "stop_id", "stop_lat", "stop_lon"]
     position = "if(stop_lat IS NULL, NULL, struct(stop_lat AS lat, stop_lon AS lon))"
     visits = summarize(located, visit, first=f"min({moment})", last=f"max({moment})").selectExpr(
         "*", f"{stretch('stop_sequence')} AS stretch", f"{position} AS entry", f"{position} AS exit", "0D AS metres"
     )
-    stretches = _chain(visits, ["trip_id", "stretch"], ["stop_sequence", "stop_id"])
-    return _chain(stretches, ["trip_id"], ["stretch"]).selectExpr(
+    stretches = _chain(visits, [*trip, "stretch"], ["stop_sequence", "stop_id"])
+    return _chain(stretches, trip, ["stretch"]).selectExpr(
         "trip_id",
         f"pmod(first, {_CLOCK_RANGE}) AS start_s",
         f"pmod(last, {_CLOCK_RANGE}) AS end_s",
@@ -56,7 +62,8 @@ def operating_effort(trips: DataFrame, stop_times: DataFrame, stops: DataFrame)
     A trip runs from its first valid time up to its last, and takes no time unless that is later. Starts and ends are
     netted per second before they are summed up, so the clock bounds the window even for the whole network.
     """
-    sampled = lookup_join(stop_times, trips.select("trip_id"), ["trip_id"], "semi")
+    calls = blocked(stop_times.select("trip_id", "arrival_time", "stop_id", "stop_sequence"))
+    sampled = lookup_join(calls, trips.select("trip_id"), ["trip_id"], "semi")
     runs = lookup_join(_trip_runs(sampled, stops), trips, ["trip_id"], hot_keys=False).selectExpr(
         "* EXCEPT (route_id)", "int((end_s > start_s) IS TRUE) AS moves", "explode(array(route_id, NULL)) AS route_id"
     )

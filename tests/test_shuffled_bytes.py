@@ -27,6 +27,7 @@ BYTES_PER_CALL = {
     "unused_stop_times": 12,
     "analyze_stored_model": 20,
     "validate_feed": 12,
+    "route_operating_effort": 12,
     "model_stop_times": 12,
 }
 
