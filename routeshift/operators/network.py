@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from routeshift.functions.literals import literal
 from routeshift.operators.trips import LABEL
+from routeshift.primitives.blocks import blocked
 from routeshift.primitives.graphs import connected_components, least_costs
 from routeshift.primitives.groups import EARLIER_ROWS, over, stretch, summarize
 from routeshift.primitives.joins import lookup_join, measured
@@ -61,11 +62,12 @@ def earliest_arrivals(arrivals: DataFrame, origins: DataFrame, day: str, start_s
     usable = arrivals.where(f"service_id = {literal(day)} AND stop_code IS NOT NULL AND arrival_s IS NOT NULL")
     calls = stage(usable.select(*trip, "stop_sequence", "stop_code", "arrival_s"), "timed-calls")
     later_calls = calls.where(f"arrival_s >= {start_s}")
+    departures = blocked(later_calls)
 
     def ride(frontier: DataFrame) -> DataFrame:
         # A call is boarded only in the pass in which it first comes within reach.
         in_reach = "arrival_s >= cost AND (previous_cost IS NULL OR arrival_s < previous_cost)"
-        boardable = lookup_join(later_calls, frontier, station, where=in_reach)
+        boardable = lookup_join(departures, frontier, station, where=in_reach)
         boardings = summarize(boardable, [*trip, "stop_sequence"], boarded_s="min(arrival_s)")
         # A boarding adds nothing unless it is earlier than all those before it. Pruning stretch by stretch
         # bounds the window and at worst keeps a few needless ones.

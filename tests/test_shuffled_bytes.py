@@ -29,6 +29,7 @@ BYTES_PER_CALL = {
     "validate_feed": 12,
     "route_operating_effort": 12,
     "model_stop_times": 12,
+    "earliest_arrivals": 60,
 }
 
 # The most bytes that a micro-batch of one call may shuffle.
