@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from routeshift import Model
+from routeshift.plans.sql_api import heaviest_arguments
 from routeshift.queries.catalog import all_queries
 from routeshift.session import temporary_settings
 from routeshift.streaming import arrivals
@@ -87,3 +88,11 @@ def test_a_micro_batch_shuffles_no_copies_of_trips_and_stops(spark, line_dir, tm
         finally:
             query.stop()
     assert sum(sizes) < BYTES_PER_BATCH[job]
+
+
+def test_the_heaviest_arguments_are_found_without_shuffling_the_calls(spark, line_dir):
+    model = Model.from_folder(spark, line_dir)
+    with temporary_settings(spark, NO_BROADCAST), recorded_shuffles(spark) as sizes:
+        arguments = heaviest_arguments(model, model.feed.stops.where("stop_code IS NULL"))
+    assert sum(sizes) / (TRIPS * STOPS) < 12
+    assert (arguments["trip_stop_details"], arguments["related_stops_ranked"]) == ("0", "C0")
