@@ -1,5 +1,7 @@
 """Running numpy and Arrow code over the partitions of a DataFrame, a bounded slice of rows at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -45,9 +47,8 @@ def batch_column(
     shared = _share(spark, function)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for arrays in slice_batch(batch if isinstance(batch, tuple) else (batch,), slice_bytes):
-                yield pa.record_batch(dict(shared.value(*arrays))).to_struct_array()
+        for arrays in _slices((batch if isinstance(batch, tuple) else (batch,) for batch in batches), slice_bytes):
+            yield pa.record_batch(dict(shared.value(*arrays))).to_struct_array()
         _release_memory()
 
     # The mark only keeps the optimiser from copying the call into filters, which would compute it twice.
@@ -65,7 +66,7 @@ def map_slices(
     shared = _share(rows.sparkSession, function)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (arrays for batch in batches for arrays in slice_batch(batch.columns, slice_bytes))
+        slices = _slices((batch.columns for batch in batches), slice_bytes)
         yield from (pa.record_batch(dict(columns)) for columns in shared.value(slices))
         _release_memory()
 
@@ -109,9 +110,18 @@ def slice_batch(arrays: Sequence[pa.Array], limit: int) -> Iterator[Sequence[pa.
         yield from slice_batch([array[rows * part // parts : rows * (part + 1) // parts] for array in arrays], limit)
 
 
+def _slices(batches: Iterable[Sequence[pa.Array]], limit: int) -> Iterator[Sequence[pa.Array]]:
+    """Before each batch, give back what the previous one needed, or the model of the worker's previous job."""
+    for arrays in batches:
+        _release_memory()
+        yield from slice_batch(arrays, limit)
+
+
 def _release_memory() -> None:
-    """A worker lives on after its task, and Arrow would keep all the memory that the task needed at its peak."""
+    """A worker lives on after its task. Arrow and the C heap would each keep their peak, and cannot share it."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def _share(spark: SparkSession, function: Callable) -> Broadcast:

@@ -1,11 +1,15 @@
 """The helpers that all corpus operators share."""
 
+import platform
 import re
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
+from routeshift.llm import batches
 from routeshift.llm.batches import batch_column, text_of, with_results
 from routeshift.llm.word_cache import WordCache
 from routeshift.llm.words import Words, alphanumeric, blank_separated, code_points, hash_strings
@@ -67,3 +71,16 @@ def test_results_replace_kept_columns_of_their_name_and_bad_bytes_are_replaced(s
     described = batch_column(spark, describe, "text string, slice_rows long", text_of("text"))
     row = with_results(docs, ["a.b", "results", "SLICE_ROWS"], described).first()
     assert row.asDict() == {"a.b": "extra", "results": "extra", "text": "a�", "slice_rows": 1}
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only the GNU C library can trim its heap")
+def test_a_worker_gives_back_the_holes_that_a_dropped_model_leaves_in_its_heap():
+    def resident_mb() -> int:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+    batches._release_memory()
+    pieces = [b"x" * 50_000 for _ in range(2_000)]
+    pieces = pieces[49::50]
+    before = resident_mb()
+    batches._release_memory()
+    assert before - resident_mb() > 50 and len(pieces) == 40
