@@ -45,6 +45,18 @@ def test_groups_stay_whole_across_blocks_and_a_hot_one_is_spread(session, rows):
     assert len({row[3] for row in counted if row.key == 0}) > 2
 
 
+def test_a_group_moves_only_if_two_blocks_hold_the_same_position(session):
+    # Both groups run through two blocks. Group 1 has position 1 in each, and group 0 has no position twice.
+    rows = session.range(0, 100, 1, 1).selectExpr("id % 2 AS key", "if(id = 99, 1, id DIV 2) AS step")
+
+    def count(part):
+        counts = summarize(part, ["key", "step", *block_key(part)], n="count(*)")
+        return counts.selectExpr("*", f"{not block_key(part)} AS moved")
+
+    counts = by_group(blocked(rows), ["key"], count, position="step")
+    assert_same_rows(counts, count(rows).selectExpr("key", "step", "n", "key = 1"))
+
+
 def test_tasks_grow_in_number_with_the_table_and_the_callers_session_is_untouched(spark, rows):
     settings, tables = spark.conf.getAll, spark.sql("SHOW TABLES").collect()
     small, large = (int(block_session(spark, size).conf.get("spark.sql.shuffle.partitions")) for size in (2**30, 2**33))

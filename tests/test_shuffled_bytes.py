@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from routeshift import Model
+from routeshift import Model, export_web
 from routeshift.plans.sql_api import heaviest_arguments
 from routeshift.queries.catalog import all_queries
 from routeshift.session import temporary_settings
@@ -72,6 +72,12 @@ def test_calls_are_not_shuffled_to_meet_their_trips_and_stops(spark, line_dir, n
     assert_same_rows(rows, query(spark, line_dir))
 
 
+def test_an_export_does_not_shuffle_a_stations_columns_with_each_arrival(spark, line_dir, tmp_path):
+    with temporary_settings(spark, NO_BROADCAST), recorded_shuffles(spark) as sizes:
+        export_web(Model.from_folder(spark, line_dir), str(tmp_path), ["stop_times"])
+    assert sum(sizes) / (TRIPS * STOPS) < 8
+
+
 @pytest.mark.parametrize("job", BYTES_PER_BATCH)
 def test_a_micro_batch_shuffles_no_copies_of_trips_and_stops(spark, line_dir, tmp_path, job):
     landing = tmp_path / "landing"
